@@ -1,0 +1,118 @@
+"""Folders and small files on any file system that Spark can reach."""
+
+import json
+import re
+import tempfile
+import uuid
+from contextlib import closing
+from typing import Any
+from urllib.parse import quote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_SIGNS_OF_DAMAGE = ("ChecksumException", "EOFException")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all machines share, which is also made Spark's checkpoint folder.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="paireval-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """Where a job writes: the folder asked for, or else a new one in the shared folder."""
+    if out_dir:
+        return str(out_dir).rstrip("/")
+    return f"{shared_folder(spark)}/paireval/{job}-{uuid.uuid4().hex}"
+
+
+def folder_name(value: object) -> str:
+    """Any value as a single path segment that is neither hidden nor a step upwards."""
+    return re.sub(r"\A[._]|\A\Z", r"%\g<0>", quote(str(value), safe=""))
+
+
+class OwnFolder:
+    """A folder under a name that nothing had before, and so the only kind that may be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self._spark = spark
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        file_system, location = _locate(self._spark, self.path)
+        file_system.delete(location, True)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file. One that fails its file system's checksum is a ValueError."""
+    file_system, location = _locate(spark, path)
+    try:
+        with closing(file_system.open(location)) as stream:
+            return bytes(stream.readAllBytes())
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in _SIGNS_OF_DAMAGE:
+            raise ValueError(f"{path} is damaged") from error
+        raise
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folder."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(content)
+
+
+def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
+    """A small JSON file."""
+    return json.loads(read_bytes(spark, path))
+
+
+def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
+    """Write a small JSON file for people to read."""
+    write_bytes(spark, path, json.dumps(record, indent=2, ensure_ascii=False).encode())
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
