@@ -3,6 +3,7 @@
 from paireval.plans.datasets.checks import (
     bad_labels,
     empty_text_rows,
+    label_distribution,
     label_spellings,
     split_size_check,
     unmapped_labels,
@@ -45,6 +46,7 @@ __all__ = [
     "encode_pairs",
     "export_splits",
     "first_n_cap",
+    "label_distribution",
     "label_spellings",
     "native_overlap",
     "normalise_text",

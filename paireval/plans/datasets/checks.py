@@ -3,15 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paireval.domain import CLASSES, CORPUS_SPLIT, TEXT_COLUMNS
-from paireval.functions.labels import class_by_alias, class_by_map, integer_value
+from paireval.functions.labels import class_by_alias, class_by_map, class_name, integer_value
 from paireval.functions.literals import one_of
 from paireval.functions.text import is_blank
 from paireval.operators.basics import aggregate, project
+from paireval.operators.metrics import class_counts
 from paireval.operators.ordered import top_rows
 from paireval.settings import DEFAULT_LABEL_MAP
 from paireval.sources.tables import Tables
 
 
+def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how balanced each split is: every class's count and share of the labelled examples."""
+    counts = aggregate(
+        Tables(spark, data_dir).examples(),
+        CORPUS_SPLIT,
+        by_class=class_counts("gold"),
+        n_labelled="count(gold)",
+    )
+    return project(
+        counts.selectExpr("*", "posexplode(by_class) AS (label_id, n)"),
+        *(*CORPUS_SPLIT, "label_id"),
+        label_name=class_name("label_id"),
+        n="n",
+        share="try_divide(n, n_labelled)",
+    )
+
+
 def bad_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each benchmark split's null and out-of-range labels, and list the stray values."""
     out_of_range = f"NOT {one_of('label', CLASSES)}"

@@ -1,5 +1,7 @@
 """Evaluation on raw text with an explicit label map, and unrounded results."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paireval.domain import PAIR_COLUMNS, TEST
@@ -14,7 +16,7 @@ from paireval.operators.metrics import as_results, summarise
 from paireval.settings import DEFAULT_LABEL_MAP, Target
 from paireval.sources import sinks
 from paireval.sources.decoding import decode_files
-from paireval.sources.storage import output_folder
+from paireval.sources.storage import exists, output_folder
 from paireval.sources.tables import Tables
 
 
@@ -42,14 +44,15 @@ def predict_both_sets(
     native = project(native, "*", gold=class_by_map("label", label_map))
     coverage = aggregate(native, ["corpus"], n_native="count(*)", n_unmapped="count_if(gold IS NULL)")
 
-    def score(examples: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    def score(examples: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
         scored = materialise(predict(frozen, examples))
-        predictions = project(scored, *columns, predicted_label="predicted")
-        sinks.write(predictions, f"{folder}/predictions_{name}", "csv", by=["corpus"])
+        # Folders go by a copy of the corpus, so that the files keep every source column.
+        predictions = project(scored, *columns, predicted_label="predicted", of_corpus="corpus")
+        sinks.write(predictions, f"{folder}/predictions_{name}", "csv", by=["of_corpus"])
         return as_results(summarise(scored, ["corpus"]), "corpus")
 
     def benchmark_half() -> DataFrame:
-        results = score(test.where("gold IS NOT NULL"), "benchmark", ["corpus", *PAIR_COLUMNS])
+        results = score(test.where("gold IS NOT NULL"), "benchmark", PAIR_COLUMNS)
         results = project(results, "*", difference_pts=f"accuracy - {literal(target.accuracy)}")
         return sinks.write_and_read(results, f"{folder}/benchmark_results", "json", by=["corpus"])
 
@@ -113,10 +116,7 @@ def evaluate_native_files(
         if benchmark_result is None:
             test = tables.examples([TEST]).where("gold IS NOT NULL")
             sinks.write(as_results(summarise(predict(frozen, test), [])), path, "json")
-        saved = sinks.read(spark, path, "accuracy DOUBLE", "json").take(2)
-        if len(saved) > 1:
-            raise ValueError(f"{path} holds several results: name the one to compare with")
-        return saved[0].accuracy if saved else None
+        return _saved_accuracy(spark, path)
 
     files, baseline = concurrently(
         spark,
@@ -141,3 +141,12 @@ def evaluate_native_files(
     )
     joined = counts.join(saved.select("file_id", "accuracy"), "file_id", "left")
     return project(joined, *counts.columns, native_accuracy="accuracy", **comparison)
+
+
+def _saved_accuracy(spark: SparkSession, path: str) -> float | None:
+    if not exists(spark, path):
+        return None
+    saved = spark.read.json(path, "accuracy DOUBLE", multiLine=True, mode="FAILFAST").take(2)
+    if len(saved) > 1:
+        raise ValueError(f"{path} holds several results: name the one to compare with")
+    return saved[0].accuracy if saved else None
