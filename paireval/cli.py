@@ -1,4 +1,4 @@
-"""The command line. Every job is a command, and its keyword arguments are that command's options."""
+"""The command line. Every job is a command, with its keyword arguments as options."""
 
 import argparse
 import inspect
@@ -64,7 +64,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("paireval", description="Check, score and evaluate text pairs.")
+    parser = argparse.ArgumentParser("paireval", description="Check and evaluate sentence pairs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         summary = inspect.getdoc(job).partition("\n")[0].replace("%", "%%")
@@ -73,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.add_argument("data_dir", help="the folder that holds the tables")
         command.add_argument("--config", help="a JSON or YAML file of options; flags override it")
-        command.add_argument("--save-result", help="a new folder to write the result to, as Parquet")
+        command.add_argument("--save-result", help="a new folder for the result, as Parquet")
         command.add_argument("--show", type=int, default=30, help="how many result rows to print")
         for option, annotation, default in _options(job):
             flag = f"--{option.replace('_', '-')}"

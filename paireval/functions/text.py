@@ -5,6 +5,7 @@ from paireval.settings import ScriptRule
 # White space, for use in a character class under the (?U) flag: the Unicode White_Space
 # property and the four information separators. Zero-width characters are not white space.
 _SPACE = r"\s\x1c-\x1f"
+_NEVER_SPACE = r"[\xa1-\x{167f}]"
 
 SCRIPT_BLOCK_SIZE = 128
 # The blocks up to U+0FFF hold Latin, Greek, Cyrillic, Arabic and all the Indic scripts.
@@ -20,9 +21,19 @@ def nfc(text: str) -> str:
     return f"reflect('com.ibm.icu.text.Normalizer', 'compose', coalesce({text}, ''), false)"
 
 
+def single_spaced(text: str) -> str:
+    """Each run of white space made one space, trimmed; null becomes empty.
+
+    Most texts have only single plain spaces, and seeing that costs half as much as replacing.
+    """
+    is_plain = rf"{text} RLIKE r'\A(?:{_NEVER_SPACE}*+[ -~]*+)*+\z' AND NOT contains({text}, '  ')"
+    replaced = rf"regexp_replace(coalesce({text}, ''), r'(?U)[{_SPACE}]+', ' ')"
+    return f"trim(IF({is_plain}, {text}, {replaced}))"
+
+
 def normalised(text: str) -> str:
-    """NFC, with each run of white space made one space, trimmed; null becomes empty."""
-    return rf"trim(regexp_replace({nfc(text)}, r'(?U)[{_SPACE}]+', ' '))"
+    """The text single-spaced and in NFC, the form in which sentences are compared."""
+    return nfc(single_spaced(text))
 
 
 def trimmed(text: str) -> str:
@@ -45,9 +56,10 @@ def words(text: str) -> str:
     return rf"regexp_extract_all(coalesce({text}, ''), r'(?U)[^{_SPACE}]+', 0)"
 
 
-def word_count(text: str) -> str:
-    """The number of words."""
-    return f"size({words(text)})"
+def word_count(spaced: str) -> str:
+    """The number of words in a text that is already single-spaced."""
+    n_spaces = f"octet_length({spaced}) - octet_length(replace({spaced}, ' '))"
+    return f"IF({spaced} = '', 0, {n_spaces} + 1)"
 
 
 def letters(text: str) -> str:
@@ -60,10 +72,11 @@ def script_ratio(text: str, script: ScriptRule = ScriptRule()) -> str:
 
     Most texts have no foreign letter, which one search establishes without counting anything.
     """
-    outside = f"[^{_code_points(script.first_code_point, script.last_code_point)}]"
-    own_letters = rf"regexp_replace({text}, r'[{outside}\PL]+', '')"
+    block = _code_points(script.first_code_point, script.last_code_point)
+    own_letters = rf"regexp_replace({text}, r'[[^{block}]\PL]+', '')"
     return rf"""CASE
-        WHEN {text} RLIKE r'[{outside}&&\pL]' THEN length({own_letters}) / length({letters(text)})
+        WHEN {text} NOT RLIKE r'\A(?:[{block}]*+\PL*+)*+\z'
+            THEN length({own_letters}) / length({letters(text)})
         WHEN {text} RLIKE r'\pL' THEN 1D
         ELSE 0D
     END"""

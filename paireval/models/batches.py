@@ -15,14 +15,26 @@ class Bags(NamedTuple):
     size: int
 
 
+class Words(NamedTuple):
+    """The words of some texts, flattened; the text of each; and where each text starts and ends."""
+
+    values: pa.Array
+    rows: np.ndarray
+    offsets: np.ndarray
+
+
 def as_bags(features: pa.ListArray) -> Bags:
     """Flatten a column of feature ids."""
-    return Bags(features.flatten().to_numpy(), row_of_each(features), len(features))
+    return Bags(features.flatten().to_numpy(), _row_of_each(features), len(features))
 
 
-def row_of_each(lists: pa.ListArray) -> np.ndarray:
-    """For each element of a column of lists, the number of its row."""
-    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+def as_words(texts: pa.Array) -> Words:
+    """Split texts at Unicode white space, which is far cheaper than receiving lists of words."""
+    parts = pc.utf8_split_whitespace(texts.fill_null(""))
+    is_word = pc.not_equal(parts.flatten(), "")
+    rows = _row_of_each(parts)[is_word.to_numpy(zero_copy_only=False)]
+    offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+    return Words(parts.flatten().filter(is_word), rows, offsets)
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -48,3 +60,7 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
 def logit_errors(logits: np.ndarray, gold: np.ndarray) -> np.ndarray:
     """The gradient of each row's cross-entropy with respect to its logits."""
     return np.exp(log_softmax(logits)) - np.eye(logits.shape[1])[gold]
+
+
+def _row_of_each(lists: pa.ListArray) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())

@@ -111,8 +111,8 @@ def pretrain_embeddings(pairs: DataFrame, encoder: SubwordEncoder, seed: int) ->
     """
     tokenised = with_tokens(pairs, encoder.vocabulary, budget=None)
     texts = project(tokenised, tokens="explode(array(premise_tokens, hypothesis_tokens))")
-    places = texts.selectExpr("tokens", "posexplode_outer(tokens) AS (place, token)")
-    adjacent = project(places, "token", follower="get(tokens, place + 1)").dropna()
+    neighbours = "inline(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (token, follower)"
+    adjacent = texts.selectExpr(neighbours).dropna()
     counted = aggregate(adjacent, ["token", "follower"], n="count(*)")
     both_ways = counted.selectExpr("n", "stack(2, token, follower, follower, token) AS (a, b)")
     together = materialise(aggregate(both_ways, ["a", "b"], n="double(sum(n))"))

@@ -14,9 +14,8 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from paireval.domain import CLASSES, LENGTH_BUDGET, TEXT_COLUMNS
 from paireval.functions.logits import prediction
-from paireval.models.batches import as_lists, row_of_each, sum_by
+from paireval.models.batches import Words, as_lists, as_words, sum_by
 from paireval.operators.basics import fetch_small, project
-from paireval.operators.text import with_words
 
 _MAX_WORDS = 2_000_000
 
@@ -52,15 +51,14 @@ class WordWeightsModel:
 
     def with_logits(self, pairs: DataFrame) -> DataFrame:
         """Add ``logits``."""
-        table = self._table
+        table, budget = self._table, self._budget
 
         @F.arrow_udf(ArrayType(DoubleType()))
         def word_logits(premises: pa.Array, hypotheses: pa.Array) -> pa.Array:
-            return as_lists(_sum_word_weights(*table.value, premises, hypotheses))
+            words = as_words(premises), as_words(hypotheses)
+            return as_lists(_sum_word_weights(*table.value, *words, budget))
 
-        words = ("premise_words", "hypothesis_words")
-        scored = with_words(pairs, self._budget).withColumn("logits", word_logits(*words))
-        return scored.drop(*words)
+        return pairs.withColumn("logits", word_logits(*TEXT_COLUMNS))
 
 
 @dataclass(frozen=True)
@@ -84,13 +82,20 @@ class BatchModel:
 
 
 def _sum_word_weights(
-    words: pa.Array, weights: np.ndarray, premises: pa.ListArray, hypotheses: pa.ListArray
+    listed: pa.Array, weights: np.ndarray, premises: Words, hypotheses: Words, budget: int
 ) -> np.ndarray:
-    def occurrences(texts: pa.ListArray) -> np.ndarray:
-        ids = pc.index_in(texts.flatten(), words).fill_null(-1).to_numpy()
-        return (row_of_each(texts) * len(words) + ids)[ids >= 0]
-
-    in_hypotheses = occurrences(hypotheses)
-    is_shared = np.isin(in_hypotheses, occurrences(premises))
-    rows, ids = np.divmod(in_hypotheses, len(words))
-    return sum_by(rows, weights[is_shared.astype(int), ids], len(hypotheses))
+    n_premise, n_hypothesis = np.diff(premises.offsets), np.diff(hypotheses.offsets)
+    half = np.where(n_premise <= n_hypothesis, budget // 2, budget - budget // 2)
+    premise_share = np.minimum(n_premise, np.maximum(budget - n_hypothesis, half))
+
+    def occurrences(words: Words, share: np.ndarray) -> np.ndarray:
+        """Each listed word within the text's share of the budget, coded together with its row."""
+        ids = pc.index_in(words.values, listed).fill_null(-1).to_numpy()
+        positions = np.arange(len(ids)) - words.offsets[words.rows]
+        return (words.rows * len(listed) + ids)[(ids >= 0) & (positions < share[words.rows])]
+
+    in_hypotheses = occurrences(hypotheses, budget - premise_share)
+    in_premises = pa.array(occurrences(premises, premise_share))
+    is_shared = pc.is_in(in_hypotheses, in_premises).cast(pa.int8()).to_numpy()
+    rows, ids = np.divmod(in_hypotheses, len(listed))
+    return sum_by(rows, weights[is_shared, ids], len(n_hypothesis))

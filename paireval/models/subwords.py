@@ -4,12 +4,11 @@ from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache, partial
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paireval.domain import TEXT_COLUMNS
-from paireval.functions.text import words
+from paireval.models.batches import as_words
 from paireval.operators.basics import fetch_small, project
 from paireval.operators.text import cut_to_budget
 
@@ -44,7 +43,7 @@ def with_tokens(pairs: DataFrame, vocabulary: Mapping[str, int], budget: int | N
 
     both = "concat(tokens.premise, tokens.hypothesis)"
     whole = project(
-        pairs.withColumn("tokens", tokenise(*(F.expr(words(text)) for text in TEXT_COLUMNS))),
+        pairs.withColumn("tokens", tokenise(*TEXT_COLUMNS)),
         *pairs.columns,
         premise_tokens="tokens.premise",
         hypothesis_tokens="tokens.hypothesis",
@@ -56,13 +55,13 @@ def with_tokens(pairs: DataFrame, vocabulary: Mapping[str, int], budget: int | N
     return cut_to_budget(whole, "premise_tokens", "hypothesis_tokens", budget - _MARKERS_PER_PAIR)
 
 
-def _cut_all(texts: pa.ListArray, cut: Callable[[str], list[int]]) -> pa.ListArray:
-    """Turn lists of words into lists of token ids, cutting each distinct word once."""
-    coded = texts.flatten().dictionary_encode()
+def _cut_all(texts: pa.Array, cut: Callable[[str], list[int]]) -> pa.ListArray:
+    """Turn texts into lists of token ids, cutting each distinct word once."""
+    words = as_words(texts)
+    coded = words.values.dictionary_encode()
     distinct = pa.array([cut(word) for word in coded.dictionary.to_pylist()], pa.list_(pa.int64()))
     per_word = distinct.take(coded.indices)
-    first_words = pc.subtract(texts.offsets, texts.offsets[0])
-    return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
+    return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
 
 
 def _cut_word(vocabulary: Mapping[str, int], word: str) -> list[int]:

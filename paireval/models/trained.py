@@ -63,7 +63,8 @@ class ModelPerGroup:
         """Add ``logits``."""
         (network,) = {model.network for model in self.models.values()}
         packed = {name: pack(model.weights) for name, model in self.models.items()}
-        logits = logits_column(network, pairs.sparkSession.sparkContext.broadcast(packed), self.choice)
+        weights = pairs.sparkSession.sparkContext.broadcast(packed)
+        logits = logits_column(network, weights, self.choice)
         return network.with_features(pairs).withColumn("logits", logits).drop("features")
 
 

@@ -1,4 +1,4 @@
-"""The facts about each split that the integrity gate judges, and its checks."""
+"""The facts about each split that the integrity gate rests on, and its checks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

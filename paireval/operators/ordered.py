@@ -99,7 +99,9 @@ def _scan(
     totals: Mapping[str, Total],
 ) -> DataFrame:
     if blocks:
-        rows = rows.join(_before_blocks(rows, keys, blocks, totals), [*keys, *blocks])
+        # The window shuffles by block anyway, so a join on the same columns moves no more rows.
+        earlier_blocks = _before_blocks(rows, keys, blocks, totals).hint("shuffle_hash")
+        rows = rows.join(earlier_blocks, [*keys, *blocks])
     else:
         rows = project(rows, "*", **dict.fromkeys(totals, "NULL"))
     return _add_within_blocks(rows, [*keys, *blocks], order_by, totals)

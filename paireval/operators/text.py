@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from paireval.domain import TEXT_COLUMNS
-from paireval.functions.text import normalised, words
-from paireval.operators.basics import derive
+from paireval.functions.text import normalised, single_spaced, word_count, words
+from paireval.operators.basics import derive, project
 
 
 def normalise(pairs: DataFrame) -> DataFrame:
@@ -12,21 +12,36 @@ def normalise(pairs: DataFrame) -> DataFrame:
     return derive(pairs, **{text: normalised(text) for text in TEXT_COLUMNS})
 
 
+def single_space(pairs: DataFrame) -> DataFrame:
+    """Normalise only the white space of both texts."""
+    return derive(pairs, **{text: single_spaced(text) for text in TEXT_COLUMNS})
+
+
+def with_word_counts(spaced_pairs: DataFrame) -> DataFrame:
+    """Add ``n_premise`` and ``n_hypothesis`` to pairs that are single-spaced or normalised."""
+    return project(spaced_pairs, "*", **{f"n_{text}": word_count(text) for text in TEXT_COLUMNS})
+
+
 def with_words(pairs: DataFrame, budget: int | None = None) -> DataFrame:
     """Add the arrays ``premise_words`` and ``hypothesis_words``, cut to a budget if given."""
-    pairs = derive(pairs, premise_words=words("premise"), hypothesis_words=words("hypothesis"))
+    pairs = project(pairs, "*", **{f"{text}_words": words(text) for text in TEXT_COLUMNS})
     if budget is None:
         return pairs
     return cut_to_budget(pairs, "premise_words", "hypothesis_words", budget)
 
 
 def cut_to_budget(pairs: DataFrame, first: str, second: str, budget: int) -> DataFrame:
-    """Cut two arrays to ``budget`` elements together, sparing the shorter.
+    """Cut two arrays to their shares of a budget of elements."""
+    shares = budget_shares(f"size({first})", f"size({second})", budget)
+    return derive(pairs, **{c: f"slice({c}, 1, {n})" for c, n in zip((first, second), shares)})
+
+
+def budget_shares(n_first: str, n_second: str, budget: int) -> tuple[str, str]:
+    """How many elements each of two sequences may keep, sparing the shorter.
 
-    If they exceed the budget, the shorter (on a tie the first) keeps at most half of it, rounded
-    down, and the other keeps its first elements up to the whole.
+    If together they exceed the budget, the shorter (on a tie the first) keeps at most half of it,
+    rounded down, and the other gets the rest.
     """
-    fair_share = f"IF(size({first}) <= size({second}), {budget // 2}, {budget - budget // 2})"
-    kept = f"least(size({first}), greatest({budget} - size({second}), {fair_share}))"
-    cut = {first: f"slice({first}, 1, {kept})", second: f"slice({second}, 1, {budget} - {kept})"}
-    return derive(pairs, **cut)
+    half = f"IF({n_first} <= {n_second}, {budget // 2}, {budget - budget // 2})"
+    first = f"least({n_first}, greatest({budget} - {n_second}, {half}))"
+    return first, f"{budget} - {first}"

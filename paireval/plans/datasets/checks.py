@@ -62,9 +62,9 @@ def split_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     batch = [*CORPUS_SPLIT, "batch_id"]
     delivered = project(tables.read("benchmark_pairs"), *batch, actual="1L", expected="0L")
-    announced = project(tables.read("batch_manifest"), *batch, actual="0L", expected="expected_rows")
+    listed = project(tables.read("batch_manifest"), *batch, actual="0L", expected="expected_rows")
     batches = aggregate(
-        delivered.union(announced), batch, actual="sum(actual)", expected="sum(expected)"
+        delivered.union(listed), batch, actual="sum(actual)", expected="sum(expected)"
     )
     return aggregate(
         batches,

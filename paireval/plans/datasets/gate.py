@@ -1,11 +1,13 @@
 """The integrity gate that a corpus must pass before training, and the evidence it leaves."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from paireval.domain import CLASS_NAMES, NATIVE_TEST, SPLITS, TRAIN
-from paireval.functions.literals import literal
 from paireval.operators.basics import aggregate, concurrently, materialise, project
 from paireval.operators.integrity import profile_splits, run_checks
 from paireval.operators.script import passes
@@ -73,9 +75,12 @@ class Inspection:
             examples = tables.examples(splits, normalised=True)
             return materialise(profile_splits(examples, tables.read("batch_manifest"), script))
 
-        def fingerprint() -> DataFrame:
+        def fingerprint() -> Column:
             files = fingerprint_files(self._spark, [tables.path(name) for name in sources])
-            return sinks.write_and_read(files, f"{folder}/input_files", "json")
+            saved = sinks.write_and_read(files, f"{folder}/input_files", "json")
+            listed = [file.asDict() for file in sorted(saved.take(_MOST_FILES_IN_A_DOCUMENT + 1))]
+            text = json.dumps(listed) if len(listed) <= _MOST_FILES_IN_A_DOCUMENT else None
+            return F.from_json(F.lit(text).cast("string"), ArrayType(saved.schema))
 
         self.profile, self._input_files = concurrently(self._spark, profile, fingerprint)
 
@@ -111,8 +116,5 @@ class Inspection:
 
     def _with_inputs(self, documents: DataFrame) -> DataFrame:
         """Point to the list of fingerprints, and repeat it inside unless it is very long."""
-        documents = project(documents, "*", input_files_at=literal(f"{self._folder}/input_files"))
-        if self._input_files.count() > _MOST_FILES_IN_A_DOCUMENT:
-            return documents
-        listed = self._input_files.selectExpr("sort_array(collect_list(struct(*)))")
-        return documents.withColumn("input_files", listed.scalar())
+        location = F.lit(f"{self._folder}/input_files")
+        return documents.withColumns({"input_files_at": location, "input_files": self._input_files})

@@ -30,7 +30,7 @@ _SCREENING_KEY = "xxhash64(corpus, premise, hypothesis)"
 
 
 def pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the distinct pairs that every two splits share; any shared with train fail the corpus."""
+    """Count the distinct pairs that every two splits share; any in train fail the corpus."""
     pairs = Tables(spark, data_dir).pairs(normalised=True)
     distinct = aggregate(pairs, ["corpus", PAIR_DIGEST], seen=SPLITS_SEEN)
     overlaps = ", ".join(
@@ -103,13 +103,13 @@ def decontaminate_train(
     )
     removals = broadcast_if_small(project(leaked, "pair_id", leaked="true"))
     train = tables.read("benchmark_pairs").where(f"split = '{TRAIN}'")
-    judged = project(
+    assessed = project(
         train.join(removals, "pair_id", "left"),
         *("pair_id", "corpus", *PAIR_COLUMNS),
         outcome="IF(leaked, 'removed', 'kept')",
     )
     path = f"{storage.output_folder(spark, out_dir, 'decontaminate_train')}/train"
-    stored = sinks.write_and_read(judged, path, by=["outcome", "corpus"])
+    stored = sinks.write_and_read(assessed, path, by=["outcome", "corpus"])
     return stored.where("outcome = 'kept'").drop("outcome")
 
 

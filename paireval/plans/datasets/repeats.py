@@ -17,7 +17,7 @@ _SKETCH_BITS = 16
 def unique_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each split's distinct pairs, as stored and once normalised, and distinct premises."""
     tables = Tables(spark, data_dir)
-    pairs = tables.spread(tables.pairs(), "benchmark_pairs", "pair_id")
+    pairs = tables.spread(tables.pairs())
     counts = aggregate(
         normalise(project(pairs, "*", raw_digest=PAIR_DIGEST)),
         CORPUS_SPLIT,
@@ -51,7 +51,7 @@ def approx_unique_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pairs that repeat within a split, and flag those whose copies disagree on the label."""
+    """List the pairs that repeat within a split, and flag those with conflicting labels."""
     groups = aggregate(
         Tables(spark, data_dir).examples(normalised=True),
         [*CORPUS_SPLIT, *TEXT_COLUMNS],

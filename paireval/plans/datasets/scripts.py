@@ -1,4 +1,4 @@
-"""Is the data in the language it should be in? These jobs judge by the script of its letters."""
+"""Whether the data is in the language it should be in, going by the script of its letters."""
 
 from pyspark.sql import DataFrame, SparkSession
 

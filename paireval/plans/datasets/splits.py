@@ -40,8 +40,9 @@ def export_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, out_dir, "export_splits")
     path = f"{folder}/splits"
-    rows = project(tables.read("benchmark_pairs"), "*", reason=example_fault(class_by_number("label")))
-    sound = tables.spread(rows.where("reason IS NULL"), "benchmark_pairs", "pair_id")
+    fault = example_fault(class_by_number("label"))
+    rows = project(tables.read("benchmark_pairs"), "*", reason=fault)
+    sound = tables.spread(rows.where("reason IS NULL"))
     exported = normalise(sound).selectExpr(*CORPUS_SPLIT, *PAIR_COLUMNS)
 
     def write(part: DataFrame, to: str, **options) -> set[tuple[str, str]]:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paireval.domain import CORPUS_SPLIT, LENGTH_BUDGET, TEXT_COLUMNS
-from paireval.functions.text import word_count
 from paireval.models.subwords import SEPARATOR, START, load_vocabulary, with_tokens
 from paireval.operators.basics import aggregate, project
-from paireval.operators.text import cut_to_budget, normalise, with_words
+from paireval.operators.text import budget_shares, normalise, single_space, with_word_counts
 from paireval.sources.tables import Tables
 
 
@@ -17,7 +16,7 @@ def normalise_text(spark: SparkSession, data_dir: str) -> DataFrame:
     differ from their source.
     """
     tables = Tables(spark, data_dir)
-    pairs = tables.spread(tables.pairs(), "benchmark_pairs", "pair_id")
+    pairs = tables.spread(tables.pairs())
     return project(
         normalise(project(pairs, "*", raw_premise="premise", raw_hypothesis="hypothesis")),
         *("split", "pair_id", *TEXT_COLUMNS),
@@ -30,15 +29,12 @@ def truncate_pairs(spark: SparkSession, data_dir: str, *, budget: int = LENGTH_B
 
     The word counts are those before cutting.
     """
-    worded = with_words(Tables(spark, data_dir).pairs(normalised=True))
-    counted = project(
-        worded, "*", n_premise="size(premise_words)", n_hypothesis="size(hypothesis_words)"
-    )
+    premise_share, hypothesis_share = budget_shares("n_premise", "n_hypothesis", budget)
     return project(
-        cut_to_budget(counted, "premise_words", "hypothesis_words", budget),
+        with_word_counts(Tables(spark, data_dir).pairs(normalised=True)),
         *("split", "pair_id"),
-        premise="concat_ws(' ', premise_words)",
-        hypothesis="concat_ws(' ', hypothesis_words)",
+        premise=f"substring_index(premise, ' ', {premise_share})",
+        hypothesis=f"substring_index(hypothesis, ' ', {hypothesis_share})",
         premise_words="n_premise",
         hypothesis_words="n_hypothesis",
         truncated=f"n_premise + n_hypothesis > {budget}",
@@ -72,8 +68,8 @@ def token_budget_stats(
         _lengths(Tables(spark, data_dir)),
         CORPUS_SPLIT,
         n_rows="count(*)",
-        mean_premise_words="avg(premise_words)",
-        mean_hypothesis_words="avg(hypothesis_words)",
+        mean_premise_words="avg(n_premise)",
+        mean_hypothesis_words="avg(n_hypothesis)",
         max_pair_words="max(pair_words)",
         n_truncated=f"count_if(pair_words > {budget})",
         share_truncated=f"count_if(pair_words > {budget}) / count(*)",
@@ -96,6 +92,5 @@ def approx_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lengths(tables: Tables) -> DataFrame:
-    counts = {f"{text}_words": word_count(text) for text in TEXT_COLUMNS}
-    counted = project(tables.pairs(), *CORPUS_SPLIT, **counts)
-    return project(counted, "*", pair_words="premise_words + hypothesis_words")
+    counted = with_word_counts(single_space(tables.pairs()))
+    return project(counted, "*", pair_words="n_premise + n_hypothesis")

@@ -29,7 +29,7 @@ def import_corpus(
     """Add split files to a data folder as one corpus, and count the rows added to each split.
 
     Files are Parquet, CSV, TSV, JSON or JSON lines. Rows are stored as they are, for the gate to
-    judge; a benchmark label that is no whole number becomes null. ``published_sizes`` are those of
+    assess; a benchmark label that is no whole number becomes null. ``published_sizes`` are those of
     train, validation and test. A split that the corpus already has is refused.
     """
     paths = {split: path for split, path in zip(SPLITS, (train, validation, test, native)) if path}

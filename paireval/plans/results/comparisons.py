@@ -1,5 +1,10 @@
 """Telling real differences between checkpoints and runs from noise."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from paireval.domain import CLASSES, TEST_SPLITS
@@ -8,31 +13,25 @@ from paireval.operators.basics import aggregate, project
 from paireval.plans.results.scored import read_scored_pairs, read_summaries
 from paireval.sources.tables import Tables
 
+_AGREEMENT_SCHEMA = """split STRING, run_a BIGINT, step_a INT, run_b BIGINT, step_b INT,
+    n_shared BIGINT, n_agree BIGINT, only_a_right BIGINT, only_b_right BIGINT"""
+
 
 def compare_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every two evaluations of a split on the pairs both scored, with McNemar's statistic.
 
-    Predictions are never joined to each other. Each pair is reduced to its pattern of answers,
-    one per evaluation, equal patterns are counted, and only the distinct patterns are compared.
+    Predictions are never joined to each other. Each pair becomes one row with an answer per
+    evaluation, and a batch of such rows yields the counts for all evaluations as matrix products.
     """
     answers = aggregate(
         read_scored_pairs(Tables(spark, data_dir)),
         ["split", "pair_id"],
-        # An answer is the prediction's offset from the gold class, so 0 means right.
-        answers=f"""sort_array(collect_list(
-            struct(run_id, step, pmod(predicted - gold, {len(CLASSES)}) AS answer)
-        ))""",
-    )
-    patterns = aggregate(answers, ["split", "answers"], n="count(*)")
-    firsts = patterns.selectExpr("*", "posexplode(answers) AS (place, a)")
-    counts = aggregate(
-        project(firsts, "split", "n", "a", b="explode(slice(answers, place + 2, size(answers)))"),
-        ["split", "a.run_id AS run_a", "a.step AS step_a", "b.run_id AS run_b", "b.step AS step_b"],
-        n_shared="sum(n)",
-        n_agree="sum(IF(a.answer = b.answer, n, 0))",
-        only_a_right="sum(IF(a.answer = 0 AND b.answer <> 0, n, 0))",
-        only_b_right="sum(IF(b.answer = 0 AND a.answer <> 0, n, 0))",
+        answers="collect_list(struct(run_id, step, predicted, predicted = gold AS correct))",
     )
+    compared = ["split", "run_a", "step_a", "run_b", "step_b"]
+    partial_counts = answers.drop("pair_id").mapInArrow(_count_agreements, _AGREEMENT_SCHEMA)
+    sums = {name: f"sum({name})" for name in partial_counts.columns if name not in compared}
+    counts = aggregate(partial_counts, compared, **sums)
     return project(
         counts,
         "*",
@@ -65,3 +64,41 @@ def run_to_run_variation(spark: SparkSession, data_dir: str) -> DataFrame:
         **spread,
     )
     return groups.selectExpr("split", "first_run_id", *settings, *spread)
+
+
+def _count_agreements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for split in batch["split"].unique():
+            counts = _agreements(batch["answers"].filter(pc.equal(batch["split"], split)))
+            yield pa.record_batch({"split": pa.repeat(split, len(counts["run_a"])), **counts})
+
+
+def _agreements(pairs: pa.ListArray) -> dict[str, np.ndarray]:
+    runs, steps, predicted, correct = (
+        field.to_numpy(zero_copy_only=False) for field in pairs.flatten().flatten()
+    )
+    by_run_and_step = (np.unique(runs, return_inverse=True)[1] << 32) + steps
+    _, first_of, columns = np.unique(by_run_and_step, return_index=True, return_inverse=True)
+    rows = np.repeat(np.arange(len(pairs)), pairs.value_lengths())
+
+    def matrix(marked: np.ndarray | bool) -> np.ndarray:
+        """A row per pair and a column per checkpoint, with 1 for the marked answers."""
+        cells = np.zeros((len(pairs), len(first_of)), np.float32)
+        cells[rows, columns] = marked
+        return cells
+
+    scored, right, wrong = matrix(True), matrix(correct), matrix(~correct)
+    products = {
+        "n_shared": scored.T @ scored,
+        "n_agree": sum(said.T @ said for said in (matrix(predicted == k) for k in CLASSES)),
+        "only_a_right": right.T @ wrong,
+        "only_b_right": wrong.T @ right,
+    }
+    a, b = np.nonzero(np.triu(products["n_shared"], 1))
+    return {
+        "run_a": runs[first_of[a]],
+        "step_a": steps[first_of[a]],
+        "run_b": runs[first_of[b]],
+        "step_b": steps[first_of[b]],
+        **{name: product[a, b].astype(np.int64) for name, product in products.items()},
+    }

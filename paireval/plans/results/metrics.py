@@ -60,7 +60,7 @@ def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy_margin(spark: SparkSession, data_dir: str, *, target: Target = Target()) -> DataFrame:
-    """Give each accuracy with its 95% margin and, on benchmark tests, its distance from the target."""
+    """Give each accuracy with its 95% margin and, on test splits, its distance from the target."""
     on_test = f"IF(split = '{TEST}', accuracy, NULL)"
     return project(
         read_summaries(Tables(spark, data_dir)),

@@ -28,14 +28,14 @@ def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ``idx`` numbers an evaluation's pairs by ``pair_id``. The texts join on after the numbering.
     """
     tables = Tables(spark, data_dir)
-    scored = project(read_scored_pairs(tables), *EVALUATION, "pair_id", "gold", "predicted", "logits")
+    scored = read_scored_pairs(tables).select(*EVALUATION, "pair_id", "gold", "predicted", "logits")
     numbered = with_position(materialise(scored), EVALUATION, BY_PAIR_ID)
     texts = tables.pairs(EVALUATION_SPLITS, normalised=True)
     return as_evidence(numbered.join(texts, ["split", "pair_id"]), *EVALUATION, "pair_id", "idx")
 
 
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each evaluation has one usable prediction for every example of its set, and no more.
+    """Check that each evaluation has exactly one usable prediction per example of its set.
 
     Its set is that split of the run's registered corpus; an unregistered run expects nothing.
     """
@@ -68,7 +68,7 @@ def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescoring_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that scoring a pair again gave the same answer, from its first to its last usable attempt."""
+    """Check that rescoring changed nothing between each pair's first and last usable attempt."""
     attempts = project(
         Tables(spark, data_dir).read("model_logits"),
         "*",
@@ -115,7 +115,7 @@ def upsert_latest_logits(
         version=["attempt"],
         folders={column: column for column in EVALUATION},
     )
-    for increment in increments(predictions, "unix_micros(scored_at)", n_increments):
+    for increment in increments(predictions, "scored_at", n_increments):
         latest.merge(increment)
     return latest.read()
 

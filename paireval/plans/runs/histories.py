@@ -11,7 +11,9 @@ from paireval.sources.storage import output_folder
 from paireval.sources.tables import Tables
 
 _LAST_ATTEMPT_FIRST = Order(("-bigint(attempt)",), ("shiftright(-bigint(attempt), 16)",))
-_BY_STEP_AND_ENTRY = Order(("step", "entry_id"), ("shiftright(step, 10)",))
+_BY_STEP_AND_ENTRY = Order(
+    ("step", "entry_id"), ("shiftright(step, 12)", "struct(step, shiftright(entry_id, 16))")
+)
 
 
 def stage_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -20,12 +20,12 @@ _BEST_SCORE_FIRST = Order(("-best_score", "best_run_id"), ("floor(-best_score *
 
 
 def early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where patience stops each run, which checkpoint that keeps, and what it saves and misses.
+    """Find where patience stops each run, which checkpoint it keeps and what that saves or misses.
 
     A run stops once as many validations in a row as its patience bring no new best accuracy.
     """
     tables = Tables(spark, data_dir)
-    steps = validations(tables.read("trainer_log")).selectExpr(*CHECKPOINT, "epoch", "eval_accuracy")
+    steps = validations(tables.read("trainer_log")).drop("eval_macro_f1", "eval_loss")
     runs = tables.read("training_runs").selectExpr("run_id", "patience")
     steps = salted_join(materialise(steps), runs, ["run_id"], "left", spread_by="step")
     waiting = with_preceding(
@@ -54,7 +54,7 @@ def early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each run's best checkpoint whose weights survived, and show what the lost ones cost."""
+    """Choose each run's best checkpoint whose weights survived, and show what lost ones cost."""
     tables = Tables(spark, data_dir)
     contents = checkpoint_contents(tables.read("checkpoint_files"))
     choices = aggregate(
@@ -77,7 +77,7 @@ def recover_best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit checkpoint folders: which lost their weights, and from which step each run can resume."""
+    """Audit checkpoint folders: which lost their weights, and where each run can resume."""
     runs = aggregate(
         checkpoint_contents(Tables(spark, data_dir).read("checkpoint_files")),
         ["run_id"],
@@ -92,7 +92,7 @@ def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def settings_leaderboard(
     spark: SparkSession, data_dir: str, *, collapsed_below: float = 0.40
 ) -> DataFrame:
-    """Rank each corpus's training settings by their best run, and count the runs that fell to chance.
+    """Rank each corpus's training settings by their best run, and count collapses to chance.
 
     A run's score is its best validation accuracy; it collapsed if its last is below the threshold.
     """

@@ -124,8 +124,8 @@ def evaluate(
     The examples are normalised and have their script ratios. ``fault`` is SQL for a reason to
     quarantine an example instead of counting it.
     """
-    judged = project(examples, "*", reason=fault or "string(NULL)")
-    scored = materialise(derive(predict(model, judged), gold="IF(reason IS NULL, gold, NULL)"))
+    assessed = project(examples, "*", reason=fault or "string(NULL)")
+    scored = materialise(derive(predict(model, assessed), gold="IF(reason IS NULL, gold, NULL)"))
     summaries = summarise(
         scored,
         CORPUS_SPLIT,

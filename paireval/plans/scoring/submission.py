@@ -10,7 +10,7 @@ from paireval.functions.literals import literal
 from paireval.models.frozen import PairModel, predict
 from paireval.models.trained import load_model
 from paireval.operators.basics import aggregate, concurrently, materialise, project
-from paireval.operators.conform import ACCEPTED, Reading, judge_files, records_of, rejections
+from paireval.operators.conform import ACCEPTED, Reading, assess_files, records_of, rejections
 from paireval.operators.joins import broadcast_if_small
 from paireval.operators.metrics import as_results, summarise
 from paireval.settings import DEFAULT_LABEL_MAP, Target
@@ -42,7 +42,9 @@ def predict_both_sets(
     test = project(test, "*", gold=class_by_number("label"))
     native = tables.read_if_present("native_pairs")
     native = project(native, "*", gold=class_by_map("label", label_map))
-    coverage = aggregate(native, ["corpus"], n_native="count(*)", n_unmapped="count_if(gold IS NULL)")
+    coverage = aggregate(
+        native, ["corpus"], n_native="count(*)", n_unmapped="count_if(gold IS NULL)"
+    )
 
     def score(examples: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
         scored = materialise(predict(frozen, examples))
@@ -120,12 +122,12 @@ def evaluate_native_files(
 
     files, baseline = concurrently(
         spark,
-        lambda: materialise(judge_files(decode_files(tables.read("uploaded_files")), reading)),
+        lambda: materialise(assess_files(decode_files(tables.uploads()), reading)),
         benchmark_accuracy,
     )
     benchmark = "double(NULL)" if baseline is None else literal(baseline)
     comparison = {"benchmark_accuracy": benchmark, "gap": f"{benchmark} - accuracy"}
-    records = records_of(files.where(ACCEPTED), "file_id", "path").withColumnRenamed("label", "gold")
+    records = project(records_of(files.where(ACCEPTED), "file_id", "path"), "*", gold="label")
     summaries = summarise(predict(frozen, records), ["file_id", "path"])
     results = as_results(summaries, "file_id", "path", **comparison)
     saved, _ = concurrently(

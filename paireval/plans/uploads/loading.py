@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paireval.domain import PAIR_COLUMNS
 from paireval.operators.basics import concurrently, materialise
-from paireval.operators.conform import ACCEPTED, Reading, judge_files, records_of, rejections
+from paireval.operators.conform import ACCEPTED, Reading, assess_files, records_of, rejections
 from paireval.operators.text import normalise
 from paireval.sources import sinks
 from paireval.sources.decoding import decode_files
@@ -36,11 +36,11 @@ def load_native_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def upload_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each upload how its columns map, and whether the tolerant loader takes it or why not."""
+    """Tell for each upload how its columns map, and what the tolerant loader makes of it."""
     tables = Tables(spark, data_dir)
-    judged = judge_files(decode_files(tables.read("uploaded_files")), _tolerant(tables))
+    assessed = assess_files(decode_files(tables.uploads()), _tolerant(tables))
     sources = (f"{column}_column" for column in PAIR_COLUMNS)
-    return judged.selectExpr("file_id", "status", "n_records", "missing_columns", *sources)
+    return assessed.selectExpr("file_id", "status", "n_records", "missing_columns", *sources)
 
 
 def upsert_native_files(
@@ -58,7 +58,7 @@ def upsert_native_files(
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, out_dir, "upsert_native_files")
-    judged = materialise(judge_files(decode_files(tables.read("uploaded_files")), _tolerant(tables)))
+    assessed = materialise(assess_files(decode_files(tables.uploads()), _tolerant(tables)))
     current = KeyedTable(
         spark,
         f"{folder}/current_files",
@@ -69,13 +69,13 @@ def upsert_native_files(
     )
 
     def apply_increments() -> None:
-        for increment in increments(judged.where(ACCEPTED), "file_id", n_increments):
+        for increment in increments(assessed.where(ACCEPTED), "file_id", n_increments):
             current.merge(increment)
 
     concurrently(
         spark,
         apply_increments,
-        lambda: sinks.write(rejections(judged), f"{folder}/quarantine", "json"),
+        lambda: sinks.write(rejections(assessed), f"{folder}/quarantine", "json"),
     )
     records = normalise(records_of(current.read(), "path", "file_id"))
     return records.selectExpr("path", "idx", "file_id", *PAIR_COLUMNS)
@@ -86,11 +86,11 @@ def _tolerant(tables: Tables) -> Reading:
 
 
 def _load(tables: Tables, reading: Reading, folder: str) -> DataFrame:
-    judged = materialise(judge_files(decode_files(tables.read("uploaded_files")), reading))
-    records = normalise(records_of(judged.where(ACCEPTED), "file_id"))
+    assessed = materialise(assess_files(decode_files(tables.uploads()), reading))
+    records = normalise(records_of(assessed.where(ACCEPTED), "file_id"))
     accepted, _ = concurrently(
         tables.spark,
         lambda: sinks.write_and_read(records, f"{folder}/accepted"),
-        lambda: sinks.write(rejections(judged), f"{folder}/quarantine", "json"),
+        lambda: sinks.write(rejections(assessed), f"{folder}/quarantine", "json"),
     )
     return accepted

@@ -65,7 +65,7 @@ def file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cells(tables: Tables, formats: Sequence[str], folder: str) -> DataFrame:
-    uploads = tables.read("uploaded_files").where(one_of(FILE_FORMAT, formats))
+    uploads = tables.uploads().where(one_of(FILE_FORMAT, formats))
     files = materialise(decode_files(uploads))
     unreadable = files.where("problem IS NOT NULL")
     reasons = unreadable.selectExpr("file_id", "path", "problem AS reason", "error")

@@ -25,6 +25,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def describe_environment(spark: SparkSession) -> dict[str, str]:
     """The versions behind a result, to help explain one that does not reproduce."""
     return {

@@ -1,6 +1,6 @@
 """Decoding files that arrive as rows of a table, each with its own format and columns.
 
-Spark's readers take paths and one schema for all files, so they cannot judge uploads one by one.
+Spark's readers take paths and one schema for all files, so they cannot assess uploads one by one.
 Here every task decodes its own files, and all that follows is Spark SQL.
 """
 
@@ -26,6 +26,7 @@ Cells = tuple[list[str], list[list[str | None]]]
 # Valid UTF-8 never decodes to a lone surrogate, so one can stand in for another character.
 _STAND_IN = "\ud800"
 _LARGEST_FIELD = 2**31 - 1
+_FAULTS = (ValueError, OverflowError, RecursionError, OSError, csv.Error, pa.ArrowException)
 
 _DECODED_FIELDS = pa.struct(
     {
@@ -71,7 +72,7 @@ def _decode(file_format: str, content: bytes | None) -> pa.StructArray:
         if not content:
             raise ValueError("the file is empty")
         return pa.array([(None, *_DECODERS[file_format](content))], _DECODED_FIELDS)
-    except (ValueError, OverflowError, RecursionError, OSError, csv.Error, pa.ArrowException) as error:
+    except _FAULTS as error:
         return pa.array([(ascii(str(error))[1:-1], None, None)], _DECODED_FIELDS)
 
 

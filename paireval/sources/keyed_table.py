@@ -106,14 +106,14 @@ class KeyedTable:
 
 
 def increments(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """Divide rows into up to ``count`` consecutive ranges of a whole-number expression."""
+    """Divide all rows into up to ``count`` consecutive ranges of an id or a timestamp column."""
     if count < 1:
         raise ValueError("There must be at least one increment")
-    first, last = rows.selectExpr(f"min({arrival})", f"max({arrival})").first()
+    is_time = dict(rows.dtypes)[arrival] == "timestamp"
+    number, value = ("unix_micros", "timestamp_micros") if is_time else ("bigint", "bigint")
+    first, last = rows.selectExpr(f"{number}(min({arrival}))", f"{number}(max({arrival}))").first()
     if first is None:
         return []
     width = (last - first) // count + 1
-    return [
-        rows.where(f"{arrival} BETWEEN {start} AND {min(start + width - 1, last)}")
-        for start in range(first, last + 1, width)
-    ]
+    ranges = ((low, min(low + width - 1, last)) for low in range(first, last + 1, width))
+    return [rows.where(f"{arrival} BETWEEN {value}({a}) AND {value}({b})") for a, b in ranges]

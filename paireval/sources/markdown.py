@@ -11,7 +11,7 @@ from paireval.sources import sinks, storage
 
 
 def write_reports(cards: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    """Write ``scorecards`` and one page per scorecard in ``reports``; return the saved scorecards."""
+    """Write ``scorecards`` and a page for each in ``reports``, and return them as saved."""
     saved = sinks.write_and_read(cards, f"{folder}/scorecards", "json")
     for card in project(saved, "*", **DISPLAY_COLUMNS).toLocalIterator():
         name = "-".join(f"{key}-{storage.folder_name(card[key])}" for key in keys)
@@ -55,8 +55,8 @@ def _breakdown(result: Row | None) -> list[str]:
     if result is None:
         return [PENDING]
     scores = (
-        [row.label, f"{row.precision:.2%}", f"{row.recall:.2%}", f"{row.f1:.2%}", f"{row.support:,}"]
-        for row in result.class_report.classes
+        [name, f"{precision:.2%}", f"{recall:.2%}", f"{f1:.2%}", f"{support:,}"]
+        for name, precision, recall, f1, support in result.class_report.classes
     )
     counts = ([name, *(f"{n:,}" for n in row)] for name, row in zip(CLASS_NAMES, result.confusion))
     return [

@@ -11,6 +11,8 @@ from urllib.parse import quote
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from paireval.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SIGNS_OF_DAMAGE = ("ChecksumException", "EOFException")
@@ -25,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="paireval-")
     if not in_use:

@@ -1,14 +1,14 @@
 """The tables of a data folder. Each is ``NAME.parquet``, a single file or a folder of parts."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paireval.domain import BENCHMARK_SPLITS, NATIVE_TEST, SPLITS
 from paireval.functions.labels import class_by_alias, class_by_number
 from paireval.functions.literals import one_of
-from paireval.operators.basics import derive, empty_frame, fetch_small
+from paireval.operators.basics import concurrently, derive, empty_frame, fetch_small
 from paireval.operators.text import normalise
 from paireval.sources import aliases, storage
 
@@ -87,11 +87,14 @@ class Tables:
 
     def check_columns(self, *names: str) -> None:
         """Fail if one of the tables that exist lacks a column, which would read as all null."""
-        for name in filter(self.has, names):
+
+        def check(name: str) -> None:
             declared = (field.split()[0] for field in SCHEMAS[name].split(","))
             required = [column for column in declared if column not in _OPTIONAL_COLUMNS]
             require_columns(self.spark.read.parquet(self.path(name)).columns, required, name)
 
+        concurrently(self.spark, *(partial(check, name) for name in names if self.has(name)))
+
     @cached_property
     def label_aliases(self) -> Mapping[str, int]:
         """The class of each accepted label spelling."""
@@ -114,7 +117,13 @@ class Tables:
         spellings = self.label_aliases if NATIVE_TEST in splits else {}
         return self._collection(splits, normalised, class_by_alias("label", spellings))
 
-    def spread(self, rows: DataFrame, name: str, key: str) -> DataFrame:
+    def uploads(self) -> DataFrame:
+        """The uploaded files, ready to be decoded."""
+        return self.spread(self.read("uploaded_files"), "uploaded_files", "file_id")
+
+    def spread(
+        self, rows: DataFrame, name: str = "benchmark_pairs", key: str = "pair_id"
+    ) -> DataFrame:
         """Share rows among the cores if their table is too small for its scan to occupy them.
 
         Text costs far more to process than to move. Tables of any real size are left alone.
@@ -136,7 +145,7 @@ class Tables:
         if NATIVE_TEST in splits and self.has("native_pairs"):
             native = derive(self.read("native_pairs"), split=f"'{NATIVE_TEST}'", gold=native_gold)
             rows = rows.union(native.selectExpr(*columns))
-        return normalise(self.spread(rows, "benchmark_pairs", "pair_id")) if normalised else rows
+        return normalise(self.spread(rows)) if normalised else rows
 
     def _aliases(self, name: str, default: Mapping) -> Mapping:
         if not self.has(name):

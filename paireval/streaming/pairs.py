@@ -38,9 +38,9 @@ def stream_native_intake(
         annotated_on=utc_date("annotated_at"),
         raw="struct(*)",
     )
-    judged = project(labelled, "*", status=f"coalesce({example_fault('label_id')}, 'accepted')")
-    accepted = normalise(judged.where("status = 'accepted'")).drop("raw")
-    rejected = normalise(judged.where("status <> 'accepted'"))
+    assessed = project(labelled, "*", status=f"coalesce({example_fault('label_id')}, 'accepted')")
+    accepted = normalise(assessed.where("status = 'accepted'")).drop("raw")
+    rejected = normalise(assessed.where("status <> 'accepted'"))
     run_streams(
         spark,
         folder,
@@ -96,7 +96,7 @@ def stream_split_gate(
         mean_ratio=MEAN_RATIO,
     )
 
-    def judge(splits: DataFrame) -> DataFrame:
+    def with_readiness(splits: DataFrame) -> DataFrame:
         sizes = published_sizes(tables.read("batch_manifest"))
         return project(
             splits.join(sizes, list(CORPUS_SPLIT), "left"),
@@ -107,12 +107,13 @@ def stream_split_gate(
         )
 
     by_corpus = {"corpus": "corpus"}
-    status = versioned_table(judge(totals), f"{folder}/split_status", CORPUS_SPLIT, by_corpus)
-    writer = updating(totals, lambda changed: status.merge(judge(changed)))
-    run_streams(spark, folder, every, split_status=writer)
-    return status.read().selectExpr(
-        *CORPUS_SPLIT, "n_rows", "rows_outstanding", "n_bad_labels", "n_empty", "mean_ratio", "ready"
+    status = versioned_table(
+        with_readiness(totals), f"{folder}/split_status", CORPUS_SPLIT, by_corpus
     )
+    writer = updating(totals, lambda changed: status.merge(with_readiness(changed)))
+    run_streams(spark, folder, every, split_status=writer)
+    figures = ("n_rows", "rows_outstanding", "n_bad_labels", "n_empty", "mean_ratio")
+    return status.read().selectExpr(*CORPUS_SPLIT, *figures, "ready")
 
 
 def stream_leakage_watch(
@@ -143,4 +144,4 @@ def stream_leakage_watch(
 
 
 def _benchmark_stream(tables: Tables) -> DataFrame:
-    return normalise(tables.spread(tables.stream("benchmark_pairs"), "benchmark_pairs", "pair_id"))
+    return normalise(tables.spread(tables.stream("benchmark_pairs")))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from paireval.operators.basics import project
+from paireval.session import is_local
 from paireval.sources.keyed_table import KeyedTable
 
 # State grows with the keys seen, so it lives on disk, and only its changes are checkpointed.
@@ -26,9 +27,13 @@ def run_streams(
 ) -> None:
     """Run queries side by side until the input is worked off or, given an interval, one fails."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never coalesced, and one machine has no use for Spark's 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with ExitStack() as cleanup:
         queries = []
-        with _defaults(spark, _STATE_DEFAULTS):
+        with _defaults(spark, defaults):
             for name, writer in writers.items():
                 progress = f"{folder}/progress/{name}"
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=progress))

@@ -64,7 +64,7 @@ def stream_running_metrics(
 def stream_scoring_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Count each run's rows, broken outputs and predicted classes by the hour, in ``hourly_health``.
+    """Count each run's rows, broken outputs and predictions by the hour, in ``hourly_health``.
 
     It needs no labels. Repeated rows count once, and a late row counts in the hour it was scored.
     """
@@ -99,5 +99,5 @@ def _count_changes(
         known = known[np.argsort(known["attempt"])[::-1]]
         latest = known[np.unique(known["offset"], return_index=True)[1]]
     state.update((latest.tobytes(),))
-    old, new = (np.bincount(each["cell"], minlength=_N_CELLS)[:_N_CELLS] for each in (before, latest))
-    yield pd.DataFrame([(*key[:-1], new - old)], columns=[*EVALUATION, "changes"])
+    old, new = (np.bincount(each["cell"], minlength=_N_CELLS + 1) for each in (before, latest))
+    yield pd.DataFrame([(*key[:-1], (new - old)[:_N_CELLS])], columns=[*EVALUATION, "changes"])

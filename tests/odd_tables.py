@@ -19,14 +19,14 @@ from paireval.sources.tables import SCHEMAS
 START = datetime(2025, 3, 1, 22, 30, tzinfo=UTC)
 WHITE_SPACE = [chr(code) for code in range(0x3001) if chr(code).isspace()]
 
-ODIA_WORDS = [f"{chr(0x0B15 + a)}ା{chr(0x0B15 + b)}" for a in range(6) for b in range(5)]
+ODIA_WORDS = [f"{chr(0x0B15 + a)}\u0b3e{chr(0x0B15 + b)}" for a in range(6) for b in range(5)]
 # The first two change under NFC: one decomposes and the other composes.
-ODD_WORDS = ["ଡ଼କ", "କୋ", "\U0001d4b3y", "कख", "42", "␟"]
+ODD_WORDS = ["\u0b5c\u0b15", "\u0b15\u0b47\u0b3e", "\U0001d4b3y", "\u0915\u0916", "42", "\u241f"]
 AWKWARD_TEXTS = [
     None,
     "",
-    " 　\t",
-    "​",
+    " \u3000\t",
+    "\u200b",
     "NA",
     "null",
     "12 ?",
@@ -38,8 +38,8 @@ AWKWARD_TEXTS = [
     "two\nlines",
     "crlf\r\ninside\rand cr\r",
     "# no comment",
-    "﻿mark",
-    "\U0001f642 \U0001d4b3କ",
+    "\ufeffmark",
+    "\U0001f642 \U0001d4b3\u0b15",
     "'; ${x} {0} %s",
 ]
 # "sound" passes every check. The other names test folder naming and type inference.
@@ -109,7 +109,9 @@ def encode_file(file_format: str, header: list[str], records: list[list[Any]]) -
     """A table as the bytes of a file."""
     if file_format in ("csv", "tsv"):
         text = io.StringIO()
-        csv.writer(text, delimiter="," if file_format == "csv" else "\t").writerows([header, *records])
+        csv.writer(text, delimiter="," if file_format == "csv" else "\t").writerows(
+            [header, *records]
+        )
         return text.getvalue().encode()
     if file_format == "parquet":
         content = io.BytesIO()
@@ -145,7 +147,7 @@ def _dirty_texts(rng: random.Random, earlier: Rows) -> dict[str, str | None]:
     if earlier and rng.random() < 0.4:
         source = rng.choice(earlier)
         for name in rng.choice([["premise"], ["premise", "hypothesis"]]):
-            texts[name] = source[name] and source[name].replace("ଡ଼", "ଡ଼") + " "
+            texts[name] = source[name] and source[name].replace("\u0b5c", "\u0b21\u0b3c") + " "
     return texts
 
 
@@ -158,7 +160,11 @@ def _benchmark(rng: random.Random, ids: list[int]) -> tuple[Rows, Rows]:
     for corpus in ["sound", *DIRTY_CORPORA, "announced only"]:
         own: Rows = []
         for split in ["train", "train", "validation", "test"]:
-            batch = {"batch_id": len(manifest) + 1000 * len(rows + own), "corpus": corpus, "split": split}
+            batch = {
+                "batch_id": len(manifest) + 1000 * len(rows + own),
+                "corpus": corpus,
+                "split": split,
+            }
             absent = corpus == "announced only" or (corpus, split) == ("", "validation")
             for _ in range(0 if absent else 32):
                 if corpus == "sound":
@@ -173,14 +179,16 @@ def _benchmark(rng: random.Random, ids: list[int]) -> tuple[Rows, Rows]:
                 manifest.append({**batch, "expected_rows": rng.choice([31, 32, 33])})
         rows += own
     # Two different pairs that would be equal if their texts were joined by a separator.
-    for split, texts in [("train", ("a␟b", "c")), ("test", ("a", "b␟c"))]:
+    for split, texts in [("train", ("a\u241fb", "c")), ("test", ("a", "b\u241fc"))]:
         values = {"premise": texts[0], "hypothesis": texts[1], "label": 0}
-        rows.append({"pair_id": ids.pop(), "batch_id": -1, "corpus": "keys", "split": split, **values})
+        rows.append(
+            {"pair_id": ids.pop(), "batch_id": -1, "corpus": "keys", "split": split, **values}
+        )
     return rows, manifest
 
 
 def _native(rng: random.Random, ids: list[int], benchmark: Rows) -> Rows:
-    spellings = [" Entail\xa0", "N", "neutral", "2.0", "+1", "-0.00", "1.5", "1\n", "3", "୧"]
+    spellings = [" Entail\xa0", "N", "neutral", "2.0", "+1", "-0.00", "1.5", "1\n", "3", "\u0b67"]
     rows = []
     for corpus in ["sound", *DIRTY_CORPORA[:2], "native only"]:
         own = [row for row in benchmark if row["corpus"] == corpus]
@@ -192,7 +200,7 @@ def _native(rng: random.Random, ids: list[int], benchmark: Rows) -> Rows:
                 values = {**_dirty_texts(rng, own), "label": label}
             moment = START + timedelta(minutes=rng.randrange(300), microseconds=rng.randrange(999))
             extras = {
-                "genre": rng.choice([None, "", " ", "News", " news\xa0", "forum"]),
+                "genre": rng.choice([None, "", "\u2003", "News", " news\xa0", "forum"]),
                 "annotator": AWKWARD_TEXTS[number % len(AWKWARD_TEXTS)],
                 "annotated_at": rng.choice([None, moment, moment.replace(year=1969)]),
             }
@@ -210,7 +218,9 @@ def _uploads(rng: random.Random) -> Rows:
     rows = []
     for file_id in _scattered_ids(rng, 60):
         file_format = rng.choice(["csv", "tsv", "json", "jsonl", "parquet"])
-        labels = rng.choice([["0", "1.0", "2"], ["neutral", "entailment"], [" C", "e"], ["1", None]])
+        labels = rng.choice(
+            [["0", "1.0", "2"], ["neutral", "entailment"], [" C", "e"], ["1", None]]
+        )
         records = [
             [*_dirty_texts(rng, []).values(), rng.choice(labels)] for _ in range(rng.randrange(4))
         ]
@@ -291,7 +301,9 @@ def _model_logits(rng: random.Random, benchmark: Rows, native: Rows) -> Rows:
         own = [row for row in examples if row["corpus"] == corpus and row["split"] != skipped]
         strays = [{**row, "split": "validation"} for row in rng.sample(benchmark + native, 6)]
         for split, pair_id in {(row["split"], row["pair_id"]): 0 for row in own + strays}:
-            for attempt in [1] if run_id == 7 else rng.sample(range(1, 5), rng.choice([0, 1, 1, 3])):
+            for attempt in [1] if run_id == 7 else rng.sample(
+                range(1, 5), rng.choice([0, 1, 1, 3])
+            ):
                 usual = [rng.gauss(0, 2) for _ in range(3)]
                 logits = rng.choice([rng.choice(broken), rng.choice(awkward), usual, usual, usual])
                 row = {
@@ -311,7 +323,7 @@ def _fixed_tables(rng: random.Random) -> dict[str, Rows]:
     def weights() -> list[float]:
         return [rng.randrange(-40, 40) / 64 for _ in range(3)]
 
-    listed = [*ODIA_WORDS[:-3], "ଡ଼କ", "କୋ", "NA", "\U0001d4b3y"]
+    listed = [*ODIA_WORDS[:-3], "\u0b21\u0b3c\u0b15", "\u0b15\u0b4b", "NA", "\U0001d4b3y"]
     pieces = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "\U0001d4b3", "##y", "a", "##a", "##aa", "4"]
     pieces += ODIA_WORDS[:8] + [word[:2] for word in ODIA_WORDS[::5]]
     pieces += [f"##{word[2]}" for word in ODIA_WORDS[:4]]

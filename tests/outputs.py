@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 
 def json_documents(folder: Path) -> list[dict[str, Any]]:
     """The documents in all JSON parts under a folder."""
-    lines = (line for part in folder.rglob("part-*.json") for line in part.read_bytes().splitlines())
+    lines = (
+        line for part in folder.rglob("part-*.json") for line in part.read_bytes().splitlines()
+    )
     return [json.loads(line) for line in lines]
 
 

@@ -22,7 +22,14 @@ def by_split(rows):
 
 def pair(pair_id, split, label=0):
     texts = {"premise": f"p{pair_id}", "hypothesis": "h"}
-    return {"pair_id": pair_id, "batch_id": 0, "corpus": "a:b", "split": split, **texts, "label": label}
+    return {
+        "pair_id": pair_id,
+        "batch_id": 0,
+        "corpus": "a:b",
+        "split": split,
+        **texts,
+        "label": label,
+    }
 
 
 def test_the_gate_records_its_verdicts_and_the_bytes_it_saw(spark, odd_dir, out):
@@ -38,7 +45,9 @@ def test_the_gate_records_its_verdicts_and_the_bytes_it_saw(spark, odd_dir, out)
 
 @pytest.mark.parametrize("job", [datasets.verify_data, datasets.combine_splits])
 def test_missing_columns_are_named(spark, tmp_path, job):
-    row = {name: value for name, value in pair(1, "test").items() if name not in ("premise", "label")}
+    row = {
+        name: value for name, value in pair(1, "test").items() if name not in ("premise", "label")
+    }
     pq.write_table(pa.Table.from_pylist([row]), tmp_path / "benchmark_pairs.parquet")
     with pytest.raises(MissingColumnsError, match=r"\['premise', 'label'\]"):
         job(spark, str(tmp_path))
@@ -56,9 +65,13 @@ def test_an_export_accounts_for_every_row_and_a_rerun_leaves_none_behind(spark,
     first = [pair(1, "train"), pair(2, "test"), pair(3, "test", label=None)]
     datasets.export_splits(spark, write_tables(tmp_path / "first", benchmark_pairs=first), out)
     assert len(parquet_rows(out / "splits")) == 2
-    assert [(r["pair_id"], r["reason"]) for r in parquet_rows(out / "quarantine")] == [(3, "bad_label")]
+    assert [(r["pair_id"], r["reason"]) for r in parquet_rows(out / "quarantine")] == [
+        (3, "bad_label")
+    ]
 
-    second = write_tables(tmp_path / "second", benchmark_pairs=[pair(4, "train"), pair(5, "test", 9)])
+    second = write_tables(
+        tmp_path / "second", benchmark_pairs=[pair(4, "train"), pair(5, "test", 9)]
+    )
     assert datasets.export_splits(spark, second, out).count() == 1
     assert parquet_rows(out / "splits") == [{"premise": "p4", "hypothesis": "h", "label": 0}]
 
@@ -115,12 +128,15 @@ def test_distinct_counts_are_estimated_closely(spark, data_dir):
     counts = """count(*) AS n_rows, count(DISTINCT (premise, hypothesis)) AS unique_pairs,
         count(DISTINCT premise) AS unique_premises"""
     scopes = "SELECT * REPLACE (unnest([split, 'all']) AS split) FROM examples"
-    exact = by_split(query(f"SELECT corpus, split, {counts} FROM ({scopes}) GROUP BY ALL", data_dir))
+    exact = by_split(
+        query(f"SELECT corpus, split, {counts} FROM ({scopes}) GROUP BY ALL", data_dir)
+    )
     estimated = by_split(rows_of(datasets.approx_unique_pairs(spark, data_dir)))
     assert estimated.keys() == exact.keys()
     for split, row in estimated.items():
         assert row["n_rows"] == exact[split]["n_rows"]
-        assert row == pytest.approx(exact[split], rel=0.02, abs=1)
+        for count in ("unique_pairs", "unique_premises"):
+            assert row[count] == pytest.approx(exact[split][count], rel=0.02, abs=1)
 
 
 def test_length_percentiles_have_about_the_right_rank(spark, data_dir):
@@ -144,8 +160,12 @@ def test_the_screen_finds_every_leak_from_the_saved_summary_alone(spark, data_di
 
     without_train = write_tables(
         tmp_path / "data",
-        benchmark_pairs=[p for p in read_rows(data_dir, "benchmark_pairs") if p["split"] != "train"],
+        benchmark_pairs=[
+            p for p in read_rows(data_dir, "benchmark_pairs") if p["split"] != "train"
+        ],
         native_pairs=read_rows(data_dir, "native_pairs"),
     )
     summary = str(out / "train_summary")
-    assert_same_rows(datasets.approx_leakage_screen(spark, without_train, summary=summary), screened)
+    assert_same_rows(
+        datasets.approx_leakage_screen(spark, without_train, summary=summary), screened
+    )

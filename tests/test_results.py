@@ -43,7 +43,13 @@ def known_dir(tmp_path_factory):
         native_pairs=native,
         model_logits=logits,
         trainer_log=[
-            {"entry_id": step, "run_id": 1, "step": step, "epoch": step / 12270, "eval_accuracy": score}
+            {
+                "entry_id": step,
+                "run_id": 1,
+                "step": step,
+                "epoch": step / 12270,
+                "eval_accuracy": score,
+            }
             for step, score in VALIDATIONS.items()
         ],
         checkpoint_files=[
@@ -83,7 +89,11 @@ def test_gap_and_margins_of_known_matrices(spark, known_dir):
 
 def test_lost_weights_cost_the_best_checkpoint(spark, known_dir):
     choice = runs.recover_best_checkpoint(spark, known_dir).first()
-    assert (choice.best_step, choice.chosen_step, round(choice.points_lost, 2)) == (30675, 18405, 2.09)
+    assert (choice.best_step, choice.chosen_step, round(choice.points_lost, 2)) == (
+        30675,
+        18405,
+        2.09,
+    )
 
 
 def test_display_rounds_halves_to_even_and_signs_zero(spark, known_dir):

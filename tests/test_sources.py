@@ -56,7 +56,9 @@ def test_a_stop_halfway_through_replacing_a_folder_loses_nothing(table, out, mon
 
 def test_a_table_keeps_its_layout(spark, table):
     merge(table, ("a", 1, 1))
-    other = KeyedTable(spark, table.path, SCHEMA, table.keys, table.version, hash_buckets("item", 4))
+    other = KeyedTable(
+        spark, table.path, SCHEMA, table.keys, table.version, hash_buckets("item", 4)
+    )
     with pytest.raises(ValueError, match="laid out by"):
         merge(other, ("a", 1, 2))
 
@@ -73,7 +75,7 @@ def test_large_files_are_hashed_in_chunks_to_the_same_result(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["csv", "tsv", "jsonl", "json", "parquet"])
 def test_split_files_read_back_intact(spark, tmp_path, file_format):
-    texts = [' "quoted", and\\ ', "two\nlines\tand a tab", "NA", "# ଡ଼ ", None]
+    texts = [' "quoted", and\\ ', "two\nlines\tand a tab", "NA", "# \u0b21\u0b3c ", None]
     records = [[number, text, "h", "extra"] for number, text in enumerate(texts)]
     headers = {
         "test": ["label", "premise", "hypothesis", "a.b"],

@@ -15,9 +15,9 @@ from paireval.settings import ScriptRule
 from tests.comparing import assert_same_rows, query, rows_of
 from tests.odd_tables import AWKWARD_TEXTS, WHITE_SPACE, read_rows, write_tables
 
-MARKS = "଼ା୍ୖୌ̣́"
-LETTERS = "କଡଡ଼ଢ଼eEéÅﬁ가क़\U0001d4b3\U0002f800"
-OTHERS = "᠎​‌‍﻿\x00୧1.\U0001f642"
+MARKS = "\u0b3c\u0b3e\u0b4d\u0b56\u0b47\u0b57\u0323\u0301"
+LETTERS = "\u0b15\u0b21\u0b21\u0b3c\u0b22\u0b3ceE\xe9\xc5\ufb01\uac00\u0915\u093c\U0001d4b3\U0002f800"
+OTHERS = "\u180e\u200b\u200c\u200d\ufeff\x00\u0b671.\U0001f642"
 
 
 def evaluate(spark, texts, **expressions):
@@ -29,7 +29,9 @@ def evaluate(spark, texts, **expressions):
 def texts():
     rng = random.Random(3)
     alphabet = [*MARKS, *LETTERS, *OTHERS, *WHITE_SPACE]
-    return AWKWARD_TEXTS + ["".join(rng.choices(alphabet, k=rng.randrange(12))) for _ in range(3000)]
+    return AWKWARD_TEXTS + [
+        "".join(rng.choices(alphabet, k=rng.randrange(12))) for _ in range(3000)
+    ]
 
 
 def test_normalisation_words_and_trimming_follow_unicode(spark, texts):
@@ -86,7 +88,9 @@ def cut(first, second, budget):
 @pytest.mark.parametrize("budget", [6, 7])
 def test_cutting_spares_the_shorter_side(spark, budget):
     pairs = [{"a": list(range(a)), "b": list(range(b))} for a in range(10) for b in range(10)]
-    result = cut_to_budget(local_frame(spark, pairs, "a ARRAY<INT>, b ARRAY<INT>"), "a", "b", budget)
+    result = cut_to_budget(
+        local_frame(spark, pairs, "a ARRAY<INT>, b ARRAY<INT>"), "a", "b", budget
+    )
     assert_same_rows(result, [dict(zip("ab", cut(*pair.values(), budget))) for pair in pairs])
 
 
@@ -99,7 +103,9 @@ def expected_encodings(data_dir):
     def tokens(words):
         return [ids[token.value] for word in words for token in tokenizer.tokenize(word)]
 
-    for row in query("SELECT split, pair_id, premise_words, hypothesis_words FROM examples", data_dir):
+    for row in query(
+        "SELECT split, pair_id, premise_words, hypothesis_words FROM examples", data_dir
+    ):
         whole = tokens(row["premise_words"]), tokens(row["hypothesis_words"])
         premise, hypothesis = cut(*whole, 125)
         yield {

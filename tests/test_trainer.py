@@ -31,7 +31,9 @@ def run_through(accuracies, store=None, **settings):
     return run
 
 
-@pytest.mark.parametrize("network", [WordClassifier(n_features=12), SubwordEncoder(tuple("abcd"), 3)])
+@pytest.mark.parametrize(
+    "network", [WordClassifier(n_features=12), SubwordEncoder(tuple("abcd"), 3)]
+)
 def test_gradients_match_finite_differences(network):
     bags, gold = as_bags(pa.array([[0, 4, 5, 5], [], [7, 2]])), np.array([2, 0, 1])
     weights = np.random.default_rng(0).normal(size=network.initial_weights(0).shape)

@@ -26,7 +26,9 @@ def accuracy(rows, gold, predicted):
 
 def labelled(data_dir, split):
     pairs = read_rows(data_dir, "benchmark_pairs")
-    return {p["pair_id"]: p["label"] for p in pairs if p["split"] == split and p["label"] in (0, 1, 2)}
+    return {
+        p["pair_id"]: p["label"] for p in pairs if p["split"] == split and p["label"] in (0, 1, 2)
+    }
 
 
 @pytest.mark.parametrize("job", [training.train_and_select, training.fine_tune_encoder])
@@ -58,7 +60,9 @@ def test_training_records_its_checks_and_sets_unlabelled_rows_aside(spark, odd_d
 def test_fine_tuning_can_start_from_given_embeddings(spark, odd_dir, tmp_path, out):
     path = tmp_path / "embeddings.parquet"
     pq.write_table(pa.table({"piece": ["a", "unlisted"], "vector": [[3.0, 4.0], [1.0, 0.0]]}), path)
-    training.fine_tune_encoder(spark, odd_dir, out, training=Training(epochs=1), embeddings=str(path))
+    training.fine_tune_encoder(
+        spark, odd_dir, out, training=Training(epochs=1), embeddings=str(path)
+    )
     saved = json.loads((out / "model" / "model.json").read_text(encoding="utf-8"))
     assert (saved["width"], saved["origin"]) == (2, str(path))
 
@@ -69,7 +73,9 @@ def test_every_test_row_comes_back_unchanged_with_a_prediction(spark, sample_dir
     assert result["accuracy"] == pytest.approx(100 * accuracy(rows, "label", "predicted_label"))
     assert result["accuracy"] > 100 * LEARNED
     assert [entry["epoch"] for entry in result["log_history"][:2]] == [0.5, 1]
-    source = {p["pair_id"]: p for p in read_rows(sample_dir, "benchmark_pairs") if p["split"] == "test"}
+    source = {
+        p["pair_id"]: p for p in read_rows(sample_dir, "benchmark_pairs") if p["split"] == "test"
+    }
     assert len(rows) == len(source) == len(csv_rows(out / "test_predictions"))
     for row in rows:
         assert row.pop("predicted_label") in (0, 1, 2)
@@ -152,7 +158,9 @@ def test_native_pairs_outscore_translated_ones_out_of_fold(spark, sample_dir, ou
 
 def test_the_experiment_carries_on_only_with_corpora_that_pass(spark, sample_dir, out):
     corpora = training.reproduce_end_to_end(spark, sample_dir, out).collect()
-    verdicts = {r["corpus"]: r["corpus_passed"] for r in stated_rows(datasets.verify_data, sample_dir)}
+    verdicts = {
+        r["corpus"]: r["corpus_passed"] for r in stated_rows(datasets.verify_data, sample_dir)
+    }
     assert {row.corpus: row.gate_passed for row in corpora} == verdicts
     assert set(verdicts.values()) == {True, False}
     for row in corpora:
