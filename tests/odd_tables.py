@@ -2,6 +2,7 @@
 
 import csv
 import io
+import itertools
 import json
 import math
 import random
@@ -109,9 +110,8 @@ def encode_file(file_format: str, header: list[str], records: list[list[Any]]) -
     """A table as the bytes of a file."""
     if file_format in ("csv", "tsv"):
         text = io.StringIO()
-        csv.writer(text, delimiter="," if file_format == "csv" else "\t").writerows(
-            [header, *records]
-        )
+        separator = "," if file_format == "csv" else "\t"
+        csv.writer(text, delimiter=separator).writerows([header, *records])
         return text.getvalue().encode()
     if file_format == "parquet":
         content = io.BytesIO()
@@ -156,15 +156,11 @@ def _sound_texts(rng: random.Random) -> dict[str, str]:
 
 
 def _benchmark(rng: random.Random, ids: list[int]) -> tuple[Rows, Rows]:
-    rows, manifest = [], []
+    rows, manifest, batch_ids = [], [], itertools.count()
     for corpus in ["sound", *DIRTY_CORPORA, "announced only"]:
         own: Rows = []
         for split in ["train", "train", "validation", "test"]:
-            batch = {
-                "batch_id": len(manifest) + 1000 * len(rows + own),
-                "corpus": corpus,
-                "split": split,
-            }
+            batch = {"batch_id": next(batch_ids), "corpus": corpus, "split": split}
             absent = corpus == "announced only" or (corpus, split) == ("", "validation")
             for _ in range(0 if absent else 32):
                 if corpus == "sound":
@@ -301,9 +297,8 @@ def _model_logits(rng: random.Random, benchmark: Rows, native: Rows) -> Rows:
         own = [row for row in examples if row["corpus"] == corpus and row["split"] != skipped]
         strays = [{**row, "split": "validation"} for row in rng.sample(benchmark + native, 6)]
         for split, pair_id in {(row["split"], row["pair_id"]): 0 for row in own + strays}:
-            for attempt in [1] if run_id == 7 else rng.sample(
-                range(1, 5), rng.choice([0, 1, 1, 3])
-            ):
+            n_attempts = 1 if run_id == 7 else rng.choice([0, 1, 1, 3])
+            for attempt in rng.sample(range(1, 5), n_attempts):
                 usual = [rng.gauss(0, 2) for _ in range(3)]
                 logits = rng.choice([rng.choice(broken), rng.choice(awkward), usual, usual, usual])
                 row = {

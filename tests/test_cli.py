@@ -18,14 +18,9 @@ pytestmark = pytest.mark.usefixtures("spark")
 def imported(tmp_path):
     rng = random.Random(5)
     flags = []
-    for split, kind in {"train": "parquet", "validation": "tsv", "test": "jsonl", "native": "csv"}.items(
-        
-    ):
-        header = ["sent1", "sent2", "gold"] if split == "native" else [
-            "premise",
-            "hypothesis",
-            "label",
-        ]
+    formats = {"train": "parquet", "validation": "tsv", "test": "jsonl", "native": "csv"}
+    for split, kind in formats.items():
+        header = ["premise", "hypothesis", "gold" if split == "native" else "label"]
         records = [[*(" ".join(rng.sample(ODIA_WORDS, 5)) for _ in "ph"), n % 3] for n in range(6)]
         path = tmp_path / f"{split}.{kind}"
         path.write_bytes(encode_file(kind, header, records))

@@ -65,9 +65,8 @@ def test_an_export_accounts_for_every_row_and_a_rerun_leaves_none_behind(spark,
     first = [pair(1, "train"), pair(2, "test"), pair(3, "test", label=None)]
     datasets.export_splits(spark, write_tables(tmp_path / "first", benchmark_pairs=first), out)
     assert len(parquet_rows(out / "splits")) == 2
-    assert [(r["pair_id"], r["reason"]) for r in parquet_rows(out / "quarantine")] == [
-        (3, "bad_label")
-    ]
+    (rejected,) = parquet_rows(out / "quarantine")
+    assert (rejected["pair_id"], rejected["reason"]) == (3, "bad_label")
 
     second = write_tables(
         tmp_path / "second", benchmark_pairs=[pair(4, "train"), pair(5, "test", 9)]

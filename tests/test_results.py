@@ -89,11 +89,8 @@ def test_gap_and_margins_of_known_matrices(spark, known_dir):
 
 def test_lost_weights_cost_the_best_checkpoint(spark, known_dir):
     choice = runs.recover_best_checkpoint(spark, known_dir).first()
-    assert (choice.best_step, choice.chosen_step, round(choice.points_lost, 2)) == (
-        30675,
-        18405,
-        2.09,
-    )
+    assert (choice.best_step, choice.chosen_step) == (30675, 18405)
+    assert choice.points_lost == pytest.approx(2.09)
 
 
 def test_display_rounds_halves_to_even_and_signs_zero(spark, known_dir):

@@ -16,7 +16,7 @@ from tests.comparing import assert_same_rows, query, rows_of
 from tests.odd_tables import AWKWARD_TEXTS, WHITE_SPACE, read_rows, write_tables
 
 MARKS = "\u0b3c\u0b3e\u0b4d\u0b56\u0b47\u0b57\u0323\u0301"
-LETTERS = "\u0b15\u0b21\u0b21\u0b3c\u0b22\u0b3ceE\xe9\xc5\ufb01\uac00\u0915\u093c\U0001d4b3\U0002f800"
+LETTERS = "\u0b15\u0b21\u0b5c\u0b5deE\xe9\u212b\ufb01\u1100\u1161\u0958\U0001d4b3\U0002f800"
 OTHERS = "\u180e\u200b\u200c\u200d\ufeff\x00\u0b671.\U0001f642"
 
 
