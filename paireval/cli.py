@@ -53,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if "save_result" in given:
             result.write.parquet(given["save_result"])
             result = spark.read.parquet(given["save_result"])
-    except (ValueError, FileNotFoundError, AnalysisException) as error:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         print(f"{name}: {error}", file=sys.stderr)
         return 2
     result.show(given["show"], truncate=40)

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from paireval import storage
 from paireval.models.batches import as_bags, as_lists
 from paireval.models.encoder import SubwordEncoder
 from paireval.models.frozen import PairModel, WordWeightsModel
 from paireval.models.linear import WordClassifier
-from paireval.sources import storage
 from paireval.sources.tables import SCHEMAS, Tables
 
 Network = WordClassifier | SubwordEncoder

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paireval.sources.storage import shared_folder
+from paireval.storage import shared_folder
 
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:

@@ -26,7 +26,7 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: str,
-    hot_rows: int = 50_000,
+    hot_rows: int = 10_000,
 ) -> DataFrame:
     """Join rows to a lookup with one row per key, however many rows share a key.
 

@@ -14,8 +14,8 @@ from paireval.operators.script import passes
 from paireval.settings import ScriptRule
 from paireval.sources import sinks
 from paireval.sources.fingerprints import fingerprint_files
-from paireval.sources.storage import output_folder
 from paireval.sources.tables import Tables
+from paireval.storage import output_folder
 
 _MOST_FILES_IN_A_DOCUMENT = 10_000
 

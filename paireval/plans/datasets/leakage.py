@@ -4,6 +4,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paireval import storage
 from paireval.domain import (
     BENCHMARK_SPLITS,
     CORPUS_SPLIT,
@@ -23,7 +24,7 @@ from paireval.operators.overlap import (
     matching_pairs,
     with_text_keys,
 )
-from paireval.sources import sinks, storage
+from paireval.sources import sinks
 from paireval.sources.tables import Tables
 
 _SCREENING_KEY = "xxhash64(corpus, premise, hypothesis)"

@@ -11,8 +11,8 @@ from paireval.operators.ordered import BY_PAIR_ID, first_rows, with_position
 from paireval.operators.sampling import sample_per_group
 from paireval.operators.text import normalise
 from paireval.sources import sinks
-from paireval.sources.storage import output_folder
 from paireval.sources.tables import Tables
+from paireval.storage import output_folder
 
 
 def combine_splits(spark: SparkSession, data_dir: str) -> DataFrame:

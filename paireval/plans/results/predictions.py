@@ -18,8 +18,8 @@ from paireval.operators.predictions import as_evidence, latest_attempts
 from paireval.plans.results.scored import read_scored_pairs
 from paireval.sources import sinks
 from paireval.sources.keyed_table import KeyedTable, increments
-from paireval.sources.storage import output_folder
 from paireval.sources.tables import Tables
+from paireval.storage import output_folder
 
 
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:

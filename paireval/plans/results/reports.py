@@ -13,8 +13,8 @@ from paireval.plans.results.scored import read_summaries
 from paireval.settings import Target
 from paireval.sources import sinks
 from paireval.sources.markdown import write_reports
-from paireval.sources.storage import output_folder
 from paireval.sources.tables import Tables
+from paireval.storage import output_folder
 
 _METRICS_SCHEMA = f"run_id BIGINT, step INT, split STRING, {DOCUMENT_SCHEMA}"
 

@@ -7,8 +7,8 @@ from paireval.operators.history import BEST_VALIDATION, validations, with_progre
 from paireval.operators.joins import salted_join
 from paireval.operators.ordered import Order, Total, with_position, with_preceding
 from paireval.sources import sinks
-from paireval.sources.storage import output_folder
 from paireval.sources.tables import Tables
+from paireval.storage import output_folder
 
 _LAST_ATTEMPT_FIRST = Order(("-bigint(attempt)",), ("shiftright(-bigint(attempt), 16)",))
 _BY_STEP_AND_ENTRY = Order(

@@ -8,8 +8,8 @@ from paireval.operators.basics import aggregate, project
 from paireval.operators.history import BEST_VALIDATION, checkpoint_contents, validations
 from paireval.operators.joins import broadcast_if_small
 from paireval.sources import sinks
-from paireval.sources.storage import output_folder
 from paireval.sources.tables import Tables
+from paireval.storage import output_folder
 
 _SETTINGS = (
     "corpus",

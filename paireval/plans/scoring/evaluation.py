@@ -4,28 +4,21 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paireval.domain import CORPUS_SPLIT, EVALUATION_SPLITS, MAX_CORPORA, TEST
+from paireval.domain import CORPUS_SPLIT, EVALUATION_SPLITS, TEST
 from paireval.functions.labels import example_fault
-from paireval.functions.literals import one_of
 from paireval.functions.numbers import rounded
 from paireval.models.frozen import PairModel, predict
 from paireval.models.trained import load_model
-from paireval.operators.basics import (
-    aggregate,
-    concurrently,
-    derive,
-    fetch_small,
-    materialise,
-    project,
-)
+from paireval.operators.basics import aggregate, concurrently, derive, materialise, project
 from paireval.operators.integrity import published_sizes
+from paireval.operators.joins import broadcast_if_small
 from paireval.operators.metrics import against_target, as_documents, summarise
 from paireval.operators.predictions import as_evidence
 from paireval.operators.script import MEAN_RATIO, passes, with_script_ratios
 from paireval.settings import ScriptRule, Target
 from paireval.sources import sinks
-from paireval.sources.storage import output_folder
 from paireval.sources.tables import Tables
+from paireval.storage import output_folder
 
 
 def evaluate_benchmark_test(
@@ -64,14 +57,9 @@ def evaluate_benchmark_test(
             END""",
         )
     )
-    passed = fetch_small(gate.where("status = 'ok'"), MAX_CORPORA, "the list of corpora")
-    metrics = evaluate(
-        frozen,
-        examples.where(one_of("corpus", passed["corpus"].to_pylist())),
-        output_folder(spark, out_dir, "evaluate_benchmark_test"),
-        script,
-        target,
-    )
+    admitted = examples.join(broadcast_if_small(gate.where("status = 'ok'")), "corpus", "left_semi")
+    folder = output_folder(spark, out_dir, "evaluate_benchmark_test")
+    metrics = evaluate(frozen, admitted, folder, script, target)
     figures = ("accuracy", "macro_f1", "confusion", "difference_from_target", "within_tolerance")
     return gate.join(metrics.selectExpr("corpus", *figures), "corpus", "left")
 

@@ -16,8 +16,8 @@ from paireval.operators.metrics import as_results, summarise
 from paireval.settings import DEFAULT_LABEL_MAP, Target
 from paireval.sources import sinks
 from paireval.sources.decoding import decode_files
-from paireval.sources.storage import exists, output_folder
 from paireval.sources.tables import Tables
+from paireval.storage import exists, output_folder
 
 
 def predict_both_sets(

@@ -10,7 +10,7 @@ from paireval.functions.literals import one_of
 from paireval.models.frozen import PairModel
 from paireval.models.linear import WordClassifier
 from paireval.models.trained import ModelPerGroup
-from paireval.models.trainer import save_selected, train
+from paireval.models.trainer import Trainer, save_selected
 from paireval.operators.basics import (
     aggregate,
     concurrently,
@@ -27,8 +27,8 @@ from paireval.plans.datasets.gate import Inspection
 from paireval.plans.scoring.evaluation import evaluate
 from paireval.settings import ScriptRule, Target, Training
 from paireval.sources.markdown import write_reports
-from paireval.sources.storage import folder_name, output_folder
 from paireval.sources.tables import Tables
+from paireval.storage import folder_name, output_folder
 
 _SIZES = dict(zip(("n_train", "n_validation", "n_test", "n_native"), SPLITS))
 _FIGURES = """corpus STRING, validation_accuracy DOUBLE, benchmark_accuracy DOUBLE,
@@ -91,13 +91,10 @@ def _train_each(
     tables: Tables, corpora: Sequence[str], training: Training, folder: str
 ) -> tuple[PairModel, DataFrame]:
     """The saved copies of the selected models, and a row per corpus about its selection."""
-    runs = train(
-        _examples(tables, [TRAIN, VALIDATION], corpora),
-        WordClassifier(),
-        dict.fromkeys(corpora, training),
-        f"{folder}/checkpoints",
-        used_by="corpus = model",
-    )
+    examples = _examples(tables, [TRAIN, VALIDATION], corpora)
+    per_corpus = dict.fromkeys(corpora, training)
+    with Trainer(examples, WordClassifier(), per_corpus, used_by="corpus = model") as trainer:
+        runs = trainer.fit(folder)
     models = {
         corpus: save_selected(tables.spark, run, f"{folder}/models/{folder_name(corpus)}")
         for corpus, run in runs.items()

@@ -9,8 +9,8 @@ from paireval.operators.text import normalise
 from paireval.sources import sinks
 from paireval.sources.decoding import decode_files
 from paireval.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, hash_buckets, increments
-from paireval.sources.storage import output_folder
 from paireval.sources.tables import Tables
+from paireval.storage import output_folder
 
 _CURRENT_FILES = """path STRING, uploaded_at TIMESTAMP, file_id BIGINT,
     examples ARRAY<STRUCT<premise: STRING, hypothesis: STRING, label: STRING, gold: INT>>"""

@@ -10,8 +10,8 @@ from paireval.operators.joins import salted_join
 from paireval.operators.ordered import Order, Total, with_preceding
 from paireval.sources import sinks
 from paireval.sources.decoding import FILE_FORMAT, decode_files
-from paireval.sources.storage import output_folder
 from paireval.sources.tables import Tables
+from paireval.storage import output_folder
 
 # The second level keeps even a flood of uploads with one timestamp from meeting in one task.
 _BY_UPLOAD_TIME = Order(

@@ -6,10 +6,10 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paireval import storage
 from paireval.domain import NATIVE_TEST, PAIR_COLUMNS
 from paireval.functions.literals import literal
 from paireval.operators.basics import project
-from paireval.sources import storage
 from paireval.sources.aliases import HEADER_ALIASES
 from paireval.sources.tables import require_columns
 
@@ -27,7 +27,8 @@ _READERS = {
 def read_file(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """A file, or a folder of parts, in the format that its extension names.
 
-    Values in text formats are read as text, and a malformed record is an error.
+    Values in text formats are read as text, and a malformed record is an error. Only Parquet and
+    JSON lines can be split among tasks, so large inputs in other formats should come in parts.
     """
     file_format = file_format or PurePosixPath(path).suffix.lower().removeprefix(".")
     if file_format not in _READERS:

@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from paireval import storage
 from paireval.functions.literals import one_of
 from paireval.operators.basics import derive, empty_frame, materialise, project
 from paireval.operators.ordered import top_rows
-from paireval.sources import sinks, storage
+from paireval.sources import sinks
 
 DEFAULT_BUCKETS = 8
 
@@ -22,6 +23,14 @@ def hash_buckets(column: str, buckets: int) -> dict[str, str]:
     return {"bucket": f"pmod(xxhash64({column}), {buckets})"}
 
 
+def id_ranges(column: str) -> dict[str, str]:
+    """A table layout of up to 4,096 folders, in which neighbouring ids lie together.
+
+    Ids that are in use at the same time are mostly neighbours, so a merge touches few folders.
+    """
+    return {"bucket": f"pmod(shiftright({column}, 10), 4096)"}
+
+
 class KeyedTable:
     """A table that holds, for each key, the row with the highest version.
 
@@ -71,7 +80,7 @@ class KeyedTable:
         recovered = (sinks.read(self.spark, folder, self.schema) for folder in interrupted)
         changes = materialise(reduce(DataFrame.unionByName, recovered, increment))
         copy = storage.OwnFolder(self.spark, staging, "merge")
-        sinks.write(self._newest(self.read_beside(changes).unionByName(changes)), copy.path)
+        self._newest(self.read_beside(changes).unionByName(changes)).write.parquet(copy.path)
         storage.write_bytes(self.spark, f"{copy.path}/{_READY}", b"")
         self._publish(sinks.read(self.spark, copy.path, self.schema))
         copy.remove()
@@ -100,6 +109,7 @@ class KeyedTable:
         """A key that moved to another folder would be stored twice, so the layout is fixed."""
         path = f"{self.path}/{_LAYOUT_FILE}"
         if not storage.exists(self.spark, path):
+            storage.claim(self.spark, self.path)
             storage.write_record(self.spark, path, dict(self.folders))
         elif (layout := storage.read_record(self.spark, path)) != self.folders:
             raise ValueError(f"{self.path} is laid out by {layout}, not by {self.folders}")

@@ -4,10 +4,11 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row
 
+from paireval import storage
 from paireval.domain import CLASS_NAMES
 from paireval.operators.basics import project
 from paireval.operators.scorecards import DISPLAY_COLUMNS, PENDING
-from paireval.sources import sinks, storage
+from paireval.sources import sinks
 
 
 def write_reports(cards: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:

@@ -6,8 +6,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from paireval import storage
 from paireval.operators.basics import empty_frame
-from paireval.sources import storage
 
 # RFC 4180 quoting, with padding, line breaks and microseconds left as they are.
 _CSV_OPTIONS = {
@@ -44,6 +44,7 @@ def write(
     options["partitionOverwriteMode"] = "dynamic" if keep_others else "static"
     if file_format == "csv":
         options["maxRecordsPerFile"] = _CSV_RECORDS_PER_FILE
+    storage.claim(rows.sparkSession, path)
     rows.write.save(path, file_format, "overwrite", list(by) or None, **options)
 
 
@@ -77,9 +78,10 @@ def write_and_read(
 
 def write_no_rows(like: DataFrame, path: str, partition: Mapping[str, str]) -> None:
     """Replace one folder of a Parquet result, if it exists, by one without rows."""
+    storage.claim(like.sparkSession, path)
     for column, value in partition.items():
         names = {unquote(name): name for name in storage.child_names(like.sparkSession, path)}
         if f"{column}={value}" not in names:
             return
         path = f"{path}/{names[f'{column}={value}']}"
-    write(like.drop(*partition).limit(0), path)
+    like.drop(*partition).limit(0).write.parquet(path, mode="overwrite")

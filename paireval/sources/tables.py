@@ -5,12 +5,13 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paireval import storage
 from paireval.domain import BENCHMARK_SPLITS, NATIVE_TEST, SPLITS
 from paireval.functions.labels import class_by_alias, class_by_number
 from paireval.functions.literals import one_of
 from paireval.operators.basics import concurrently, derive, empty_frame, fetch_small
 from paireval.operators.text import normalise
-from paireval.sources import aliases, storage
+from paireval.sources import aliases
 
 SCHEMAS = {
     "benchmark_pairs": """pair_id BIGINT, batch_id BIGINT, corpus STRING, split STRING,

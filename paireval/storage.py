@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from contextlib import closing
 from typing import Any
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -30,9 +30,10 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="paireval-")
-    if not in_use:
+    folder = folder.rstrip("/")
+    if not in_use or urlsplit(folder).path not in in_use:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
@@ -47,6 +48,20 @@ def folder_name(value: object) -> str:
     return re.sub(r"\A[._]|\A\Z", r"%\g<0>", quote(str(value), safe=""))
 
 
+def claim(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as one of this library's results, which reruns may replace.
+
+    The mark is a hidden file beside it. A folder that holds anything without it is refused.
+    """
+    parent, separator, name = folder.rpartition("/")
+    mark = f"{parent}{separator}.{name}.paireval"
+    if exists(spark, mark):
+        return
+    if child_names(spark, folder):
+        raise FileExistsError(f"{folder} holds files from elsewhere: choose another output folder")
+    write_bytes(spark, mark, b"")
+
+
 class OwnFolder:
     """A folder under a name that nothing had before, and so the only kind that may be removed."""
 

@@ -16,8 +16,8 @@ from paireval.operators.text import normalise
 from paireval.settings import ScriptRule
 from paireval.sources import sinks
 from paireval.sources.keyed_table import DEFAULT_BUCKETS, hash_buckets
-from paireval.sources.storage import output_folder
 from paireval.sources.tables import Tables
+from paireval.storage import output_folder
 from paireval.streaming.runner import appending, run_streams, updating, versioned_table
 
 

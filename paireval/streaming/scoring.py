@@ -12,9 +12,9 @@ from paireval.functions.logits import prediction
 from paireval.functions.times import utc_date, utc_hour
 from paireval.operators.basics import aggregate, project
 from paireval.operators.metrics import class_counts, with_scores
-from paireval.sources.keyed_table import DEFAULT_BUCKETS, hash_buckets
-from paireval.sources.storage import output_folder
+from paireval.sources.keyed_table import id_ranges
 from paireval.sources.tables import Tables
+from paireval.storage import output_folder
 from paireval.streaming.runner import run_streams, thin_copies, updating, versioned_table
 
 _ATTEMPT = (*EVALUATION, "pair_id", "attempt")
@@ -55,7 +55,7 @@ def stream_running_metrics(
     confusion = f"array({', '.join(f'array({row})' for row in rows)})"
     scores = with_scores(aggregate(changes, EVALUATION, confusion=confusion))
     current = scores.selectExpr(*EVALUATION, "n", "accuracy", "confusion")
-    layout = hash_buckets("run_id", DEFAULT_BUCKETS)
+    layout = id_ranges("run_id")
     metrics = versioned_table(current, f"{folder}/running_metrics", EVALUATION, layout)
     run_streams(spark, folder, every, running_metrics=updating(current, metrics.merge))
     return metrics.read().where("n > 0").drop("batch_id")

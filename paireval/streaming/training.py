@@ -6,9 +6,9 @@ from paireval.domain import CHECKPOINT
 from paireval.operators.basics import aggregate, materialise, project
 from paireval.operators.history import BEST_VALIDATION, IS_VALIDATION, PATIENCE
 from paireval.operators.joins import salted_join
-from paireval.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, hash_buckets
-from paireval.sources.storage import output_folder
+from paireval.sources.keyed_table import KeyedTable, id_ranges
 from paireval.sources.tables import Tables
+from paireval.storage import output_folder
 from paireval.streaming.runner import run_streams, updating, versioned_table
 
 _STATUS_SCHEMA = """run_id BIGINT, last_step INT, last_attempt INT, n_validations BIGINT,
@@ -17,12 +17,7 @@ _STATUS_SCHEMA = """run_id BIGINT, last_step INT, last_attempt INT, n_validation
 
 
 def stream_training_monitor(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    buckets: int = DEFAULT_BUCKETS,
-    every: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Keep each run's progress, best checkpoint and remaining patience current in ``run_status``.
 
@@ -43,7 +38,7 @@ def stream_training_monitor(
         last_attempt="max_by(attempt, entry_id)",
         saw_nan="bool_or(isnan(loss) OR isnan(eval_loss))",
     )
-    layout = hash_buckets("run_id", buckets)
+    layout = id_ranges("run_id")
     steps = versioned_table(per_step, f"{folder}/run_steps", CHECKPOINT, layout)
     status = KeyedTable(
         spark, f"{folder}/run_status", _STATUS_SCHEMA, ["run_id"], ["batch_id"], layout

@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from paireval import storage
 from paireval.operators.basics import local_frame
-from paireval.sources import storage
+from paireval.sources import sinks
 from paireval.sources.files import read_file, read_splits
 from paireval.sources.fingerprints import fingerprint_files
 from paireval.sources.keyed_table import KeyedTable, hash_buckets
@@ -109,10 +110,21 @@ def test_other_formats_and_absent_files_are_refused(spark, tmp_path):
         read_file(spark, str(tmp_path / "pairs.csv"))
 
 
-def test_output_goes_to_the_shared_folder_by_default(spark):
-    folders = {storage.output_folder(spark, None, "job") for _ in range(2)}
-    assert len(folders) == 2
-    assert all(folder.startswith(spark.conf.get("spark.checkpoint.dir")) for folder in folders)
+def test_a_folder_that_someone_else_filled_is_never_replaced(spark, out):
+    (out / "train").mkdir(parents=True)
+    (out / "train" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        sinks.write(spark.range(1), str(out / "train"))
+    assert (out / "train" / "notes.txt").read_text() == "mine"
+
+
+def test_the_setting_names_the_folder_for_checkpoints_and_default_output():
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: "/old/1", setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    folders = {storage.output_folder(session, None, "job") for _ in range(2)}
+    assert len(folders) == 2 and all(folder.startswith("hdfs:///shared/") for folder in folders)
+    assert set(chosen) == {"hdfs:///shared"}
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -10,7 +10,7 @@ from paireval.models.batches import as_bags, log_softmax
 from paireval.models.checkpoints import CheckpointStore, Run
 from paireval.models.encoder import SubwordEncoder
 from paireval.models.linear import WordClassifier
-from paireval.models.trainer import train, train_one
+from paireval.models.trainer import Trainer, train_one
 from paireval.operators.basics import derive
 from paireval.settings import Training
 from paireval.sources.tables import Tables
@@ -91,7 +91,8 @@ def test_a_resumed_run_reaches_the_same_weights_whatever_else_differs(spark, odd
     examples = Tables(spark, odd_dir).examples()
     settings = Training(epochs=1, validations_per_epoch=2)
     rivals = {"model": settings, "other seed": replace(settings, seed=7)}
-    unbroken = train(examples, SMALL, rivals, str(tmp_path / "a"))
+    with Trainer(examples, SMALL, rivals) as trainer:
+        unbroken = trainer.fit(str(tmp_path / "a"))
     train_one(examples, SMALL, settings, str(tmp_path / "b"), pause_after_epoch=0.5)
     relabelled = derive(examples, gold="IF(split LIKE '%test', 0, gold)").repartition(3)
     resumed = train_one(relabelled, SMALL, settings, str(tmp_path / "b"))

@@ -82,6 +82,11 @@ def test_every_test_row_comes_back_unchanged_with_a_prediction(spark, sample_dir
         assert row.items() <= source[row["pair_id"]].items()
 
 
+def test_a_smoke_run_trains_on_only_the_first_rows(spark, odd_dir, out):
+    training.train_and_benchmark(spark, odd_dir, out, training=Training(epochs=1), smoke_rows=20)
+    assert 0 < json.loads((out / "benchmark_results.json").read_text())["n_train"] <= 20
+
+
 def test_an_interrupted_run_ends_where_an_unbroken_one_does(spark, sample_dir, out):
     rows = rows_of(training.resume_training(spark, sample_dir, out))
     assert {row["pair_id"]: row["label"] for row in rows} == labelled(sample_dir, "validation")
