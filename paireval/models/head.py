@@ -1,6 +1,7 @@
 """A new classification layer over a frozen model's logits, fitted by Newton's method."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -9,8 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from paireval.domain import CLASSES
+from paireval.functions.literals import literal
 from paireval.models.batches import log_softmax
-from paireval.operators.basics import aggregate, materialise
+from paireval.models.frozen import PairModel
+from paireval.operators.basics import aggregate, derive, materialise
+from paireval.storage import read_record
 
 _INPUTS = [f"logit_{k}" for k in CLASSES]
 _SHAPE = (len(CLASSES), 1 + len(CLASSES))
@@ -27,6 +31,23 @@ class Head(NamedTuple):
     objective: float
 
 
+@dataclass(frozen=True)
+class RefittedModel:
+    """A frozen model under the layer that ``refit_model_head`` saved for it, as ``head.json``."""
+
+    base: PairModel
+    head_file: str
+
+    def with_logits(self, pairs: DataFrame) -> DataFrame:
+        """Add ``logits``."""
+        layer = read_record(pairs.sparkSession, self.head_file)["layer"]
+        logits = []
+        for row in layer:
+            products = (f"{literal(row['weights'][k])} * logits[{k}]" for k in CLASSES)
+            logits.append(" + ".join([literal(row["bias"]), *products]))
+        return derive(self.base.with_logits(pairs), logits=f"array({', '.join(logits)})")
+
+
 def fit_head(examples: DataFrame, weight_decay: float) -> Head | None:
     """Minimise mean cross-entropy plus ``weight_decay / 2`` times the squares of all parameters.
 

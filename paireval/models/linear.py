@@ -11,31 +11,25 @@ from paireval.models.batches import Bags, logit_errors, sum_by
 from paireval.operators.basics import project
 from paireval.operators.text import with_words
 
-_NOVEL = "array_except(hypothesis_words, premise_words)"
-
-
-def _size_class(words: str) -> str:
-    return f"array(int(3 * log2(1 + size({words}))))"
-
-
-# What a model sees of a pair: groups of features, each an array of values that are hashed.
+_WORD_SETS = {
+    "shared": "array_intersect(hypothesis_words, premise_words)",
+    "novel": "novel_words",
+    "in_hypothesis": "array_distinct(hypothesis_words)",
+    "in_either": "array_union(premise_words, hypothesis_words)",
+}
+# Counts are put in classes that widen as they grow, three to each doubling.
+_MEASURES = {
+    "premise_length": "int(3 * log2(1 + size(premise_words)))",
+    "hypothesis_length": "int(3 * log2(1 + size(hypothesis_words)))",
+    "novel_count": "int(3 * log2(1 + size(novel_words)))",
+    "novel_tenths": "10 * size(novel_words) DIV greatest(size(hypothesis_words), 1)",
+}
+# What a model sees of a pair. Every word of these sets and every value of these measures is
+# hashed to one feature.
 _VIEWS = {
-    "pair": {
-        "shared": "array_intersect(hypothesis_words, premise_words)",
-        "novel": _NOVEL,
-        "novel_count": _size_class(_NOVEL),
-        "novel_tenths": f"array(10 * size({_NOVEL}) DIV greatest(size(hypothesis_words), 1))",
-        "hypothesis_length": _size_class("hypothesis_words"),
-    },
-    "hypothesis": {
-        "word": "array_distinct(hypothesis_words)",
-        "hypothesis_length": _size_class("hypothesis_words"),
-    },
-    "style": {
-        "word": "array_union(premise_words, hypothesis_words)",
-        "premise_length": _size_class("premise_words"),
-        "hypothesis_length": _size_class("hypothesis_words"),
-    },
+    "pair": (["shared", "novel"], ["novel_count", "novel_tenths", "hypothesis_length"]),
+    "hypothesis": (["in_hypothesis"], ["hypothesis_length"]),
+    "style": (["in_either"], ["premise_length", "hypothesis_length"]),
 }
 
 
@@ -55,12 +49,17 @@ class WordClassifier:
 
     def with_features(self, pairs: DataFrame) -> DataFrame:
         """Add ``features``, the rows of the weight matrix that apply to each pair."""
-        groups = ", ".join(
-            f"transform({values}, value -> pmod(hash('{name}', value), {self.n_features}))"
-            for name, values in _VIEWS[self.view].items()
-        )
-        worded = with_words(pairs, self.word_budget)
-        return project(worded, *pairs.columns, features=f"concat({groups})")
+
+        def feature(name: str, value: str) -> str:
+            return f"pmod(hash('{name}', {value}), {self.n_features})"
+
+        sets, measures = _VIEWS[self.view]
+        of_words = [f"transform({_WORD_SETS[name]}, w -> {feature(name, 'w')})" for name in sets]
+        of_measures = [feature(name, _MEASURES[name]) for name in measures]
+        features = f"concat({', '.join(of_words)}, array({', '.join(of_measures)}))"
+        novel = "array_except(hypothesis_words, premise_words)"
+        worded = project(with_words(pairs, self.word_budget), "*", novel_words=novel)
+        return project(worded, *pairs.columns, features=features)
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """All zero: the problem is convex, so the start needs no randomness."""

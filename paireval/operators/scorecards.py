@@ -39,10 +39,7 @@ def as_scorecards(results: DataFrame, target: Target) -> DataFrame:
 
 
 def with_training(cards: DataFrame, training: DataFrame, key: str) -> DataFrame:
-    """Add the best validation, from rows with ``best_accuracy`` and ``selected_epoch``, if any."""
-    return project(
-        cards.join(training.select(key, "best_accuracy", "selected_epoch"), key, "left"),
-        *cards.columns,
-        best_validation_accuracy=rounded("100 * best_accuracy", 2),
-        selected_epoch="selected_epoch",
-    )
+    """Add what is known of the training, which has ``best_accuracy`` and ``selected_epoch``."""
+    joined = cards.join(training, key, "left")
+    best = rounded("100 * best_accuracy", 2)
+    return project(joined, "*", best_validation_accuracy=best).drop("best_accuracy")

@@ -1,6 +1,7 @@
 """The whole experiment, from the integrity gate to the report."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,11 @@ from paireval.storage import folder_name, output_folder
 _SIZES = dict(zip(("n_train", "n_validation", "n_test", "n_native"), SPLITS))
 _FIGURES = """corpus STRING, validation_accuracy DOUBLE, benchmark_accuracy DOUBLE,
     native_accuracy DOUBLE, difference_from_target DOUBLE, within_tolerance BOOLEAN, gap DOUBLE"""
+_SELECTION = """corpus STRING, best_accuracy DOUBLE, selected_epoch DOUBLE,
+    training STRUCT<
+        n_train: BIGINT, n_validation: BIGINT, seed: BIGINT, epochs: INT, patience: INT,
+        learning_rate: DOUBLE, weight_decay: DOUBLE, batch_size: INT
+    >"""
 
 
 def reproduce_end_to_end(
@@ -99,12 +105,16 @@ def _train_each(
         corpus: save_selected(tables.spark, run, f"{folder}/models/{folder_name(corpus)}")
         for corpus, run in runs.items()
     }
-    selections = local_frame(
-        tables.spark,
-        [{"corpus": corpus, **run.summary()} for corpus, run in runs.items()],
-        "corpus STRING, best_accuracy DOUBLE, selected_epoch DOUBLE",
-    )
-    return ModelPerGroup(models, "corpus"), selections
+    selections = [
+        {
+            "corpus": corpus,
+            "best_accuracy": run.best.eval_accuracy,
+            "selected_epoch": run.best.epoch,
+            "training": dict(asdict(training), n_train=run.n_train, n_validation=run.n_validation),
+        }
+        for corpus, run in runs.items()
+    ]
+    return ModelPerGroup(models, "corpus"), local_frame(tables.spark, selections, _SELECTION)
 
 
 def _examples(tables: Tables, splits: Sequence[str], corpora: Sequence[str]) -> DataFrame:

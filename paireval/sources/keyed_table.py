@@ -71,11 +71,12 @@ class KeyedTable:
         """
         self._check_layout()
         increment = increment.selectExpr(*self.schema.names)
-        staging = f"{self.path}/_staging"
-        if storage.child_names(self.spark, self.path) == [_LAYOUT_FILE]:
+        holds_only_its_layout = storage.count_children(self.spark, self.path) == 1
+        if holds_only_its_layout:
             self._publish(self._newest(increment))
             return
 
+        staging = f"{self.path}/_staging"
         interrupted = list(self._interrupted(staging))
         recovered = (sinks.read(self.spark, folder, self.schema) for folder in interrupted)
         changes = materialise(reduce(DataFrame.unionByName, recovered, increment))

@@ -42,6 +42,9 @@ def _render(card: Row, subject: str) -> str:
         "## Native test by class",
         *_breakdown(card.native),
     ]
+    if "training" in card:
+        settings = ([name, str(value)] for name, value in card.training.asDict().items())
+        blocks += ["## Training", _table(["Setting", "Value"], settings)]
     return "\n\n".join(blocks) + "\n"
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from paireval import storage
@@ -92,7 +93,12 @@ class Tables:
         def check(name: str) -> None:
             declared = (field.split()[0] for field in SCHEMAS[name].split(","))
             required = [column for column in declared if column not in _OPTIONAL_COLUMNS]
-            require_columns(self.spark.read.parquet(self.path(name)).columns, required, name)
+            try:
+                require_columns(self.spark.read.parquet(self.path(name)).columns, required, name)
+            except AnalysisException as error:
+                has_no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+                if not has_no_files_yet:
+                    raise
 
         concurrently(self.spark, *(partial(check, name) for name in names if self.has(name)))
 

@@ -4,6 +4,7 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 from typing import Any
 from urllib.parse import quote, urlsplit
@@ -57,7 +58,7 @@ def claim(spark: SparkSession, folder: str) -> None:
     mark = f"{parent}{separator}.{name}.paireval"
     if exists(spark, mark):
         return
-    if child_names(spark, folder):
+    if count_children(spark, folder):
         raise FileExistsError(f"{folder} holds files from elsewhere: choose another output folder")
     write_bytes(spark, mark, b"")
 
@@ -95,10 +96,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(status.getPath().getName() for status in _children(spark, folder))
+
+
+def count_children(spark: SparkSession, folder: str) -> int:
+    """How many names a folder holds, without fetching them."""
+    return len(_children(spark, folder))
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -130,6 +133,11 @@ def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None
     write_bytes(spark, path, json.dumps(record, indent=2, ensure_ascii=False).encode())
 
 
+def _children(spark: SparkSession, folder: str) -> Sequence[Any]:
+    file_system, location = _locate(spark, folder)
+    return file_system.listStatus(location) if file_system.exists(location) else []
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -13,12 +13,14 @@ from paireval.operators.basics import project
 from paireval.session import is_local
 from paireval.sources.keyed_table import KeyedTable
 
-# State grows with the keys seen, so it lives on disk, and only its changes are checkpointed.
+# State grows with the keys seen, so it lives on disk and only its changes are checkpointed. Its
+# rows are not counted, which would cost a lookup for every write.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

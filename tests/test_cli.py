@@ -57,6 +57,11 @@ def test_an_inbox_is_imported_once(tmp_path):
     assert len({row["file_id"] for row in verdicts}) == 2
 
 
+def test_a_stream_can_start_before_its_first_file(tmp_path):
+    (tmp_path / "native_pairs.parquet").mkdir()
+    assert main(["stream_native_intake", str(tmp_path)]) == 0
+
+
 def test_rejected_examples_fail_an_evaluation(odd_dir, out):
     assert main(["evaluate_all_splits", odd_dir, "--split", "test", "--out-dir", str(out)]) == 1
     assert [path.name for path in out.iterdir()] == ["test"]

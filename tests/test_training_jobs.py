@@ -8,8 +8,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from paireval.models.head import RefittedModel
+from paireval.models.trained import load_model
 from paireval.plans import datasets, scoring, training
 from paireval.settings import Training
+from paireval.sources.tables import Tables
 from tests.comparing import query, rows_of, stated_rows
 from tests.odd_tables import read_rows, write_tables
 from tests.outputs import csv_rows, json_documents, parquet_rows
@@ -110,7 +113,11 @@ def test_the_refitted_head_is_the_minimum(spark, data_dir, out):
     gradient = (np.exp(log_p) - truth).T @ inputs / len(rows) + 0.01 * parameters
     assert (head[0].n_train, head[0].objective) == (len(rows), pytest.approx(objective, abs=1e-10))
     assert np.abs(gradient).max() < 1e-4
-    assert json.loads((out / "head.json").read_text())["layer"][2]["bias"] == head[2].bias
+
+    refitted = RefittedModel(load_model(Tables(spark, data_dir)), str(out / "head.json"))
+    scored = scoring.score_pairs(spark, data_dir, model=refitted)
+    applied = dict(scored.select("pair_id", "logits").collect())
+    np.testing.assert_allclose([applied[row["pair_id"]] for row in rows], logits, atol=1e-12)
 
 
 def test_only_the_best_candidate_is_tested(spark, sample_dir, out):
@@ -179,3 +186,5 @@ def test_the_experiment_carries_on_only_with_corpora_that_pass(spark, sample_dir
         assert len(csv_rows(out / "test" / "predictions" / f"corpus={row.corpus}")) == row.n_test
         gap = round(row.benchmark_accuracy - row.native_accuracy, 2) if row.n_native else None
         assert row.gap == gap
+        report = (out / "reports" / f"corpus-{row.corpus}.md").read_text()
+        assert f"| n_train | {row.n_train} |" in report and "| seed | 42 |" in report
