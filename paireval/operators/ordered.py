@@ -88,7 +88,9 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order_by: str, limit: int) ->
 
 def _with_blocks(rows: DataFrame, order: Order) -> tuple[DataFrame, list[str]]:
     blocks = {f"_block_{level}": sql for level, sql in enumerate(order.blocks)}
-    return project(rows, "*", **blocks), list(blocks)
+    # Stating what the joins imply keeps the plan's branches alike, so they share one shuffle.
+    not_null = " AND ".join(f"{block} IS NOT NULL" for block in blocks)
+    return project(rows, "*", **blocks).where(not_null), list(blocks)
 
 
 def _scan(

@@ -26,10 +26,15 @@ def includes(seen: str, *splits: str) -> str:
     return f"(({seen} & {bits}) = {bits})"
 
 
-def with_text_keys(pairs: DataFrame, *kept: str) -> DataFrame:
+def with_digests(pairs: DataFrame) -> DataFrame:
+    """Add ``pair_digest`` and ``premise_digest``."""
+    return project(pairs, "*", pair_digest=PAIR_DIGEST, premise_digest=PREMISE_DIGEST)
+
+
+def by_level(digested: DataFrame, *kept: str) -> DataFrame:
     """Two rows per pair: ``level`` is ``pair`` or ``premise`` and ``key`` the digest of that."""
-    keys = f"stack(2, 'pair', {PAIR_DIGEST}, 'premise', {PREMISE_DIGEST}) AS (level, key)"
-    return pairs.selectExpr("corpus", *kept, keys)
+    keys = "stack(2, 'pair', pair_digest, 'premise', premise_digest) AS (level, key)"
+    return digested.selectExpr("corpus", *kept, keys)
 
 
 def matching_pairs(probes: DataFrame, others: DataFrame) -> DataFrame:

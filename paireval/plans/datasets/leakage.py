@@ -20,9 +20,10 @@ from paireval.operators.joins import broadcast_if_small
 from paireval.operators.overlap import (
     PAIR_DIGEST,
     SPLITS_SEEN,
+    by_level,
     includes,
     matching_pairs,
-    with_text_keys,
+    with_digests,
 )
 from paireval.sources import sinks
 from paireval.sources.tables import Tables
@@ -58,7 +59,7 @@ def pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def native_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the native rows whose premise, or whole pair, is also in each benchmark split."""
     keys = aggregate(
-        with_text_keys(Tables(spark, data_dir).pairs(normalised=True), "split"),
+        by_level(with_digests(Tables(spark, data_dir).pairs(normalised=True)), "split"),
         ["corpus", "level", "key"],
         seen=SPLITS_SEEN,
         n_native=f"count_if(split = '{NATIVE_TEST}')",

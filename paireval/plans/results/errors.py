@@ -18,7 +18,7 @@ from paireval.operators.basics import aggregate, project
 from paireval.operators.joins import broadcast_if_small
 from paireval.operators.metrics import confusion_cells
 from paireval.operators.ordered import top_rows
-from paireval.operators.overlap import PAIR_DIGEST, PREMISE_DIGEST, with_text_keys
+from paireval.operators.overlap import by_level, with_digests
 from paireval.operators.predictions import scored_pairs
 from paireval.operators.script import is_pure, with_script_ratios
 from paireval.plans.results.scored import read_scored_pairs, read_summaries
@@ -118,15 +118,11 @@ def accuracy_by_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     text_key = ["corpus", "level", "key"]
-    in_train = with_text_keys(tables.pairs([TRAIN], normalised=True)).distinct()
-    examples = project(
-        tables.examples(EVALUATION_SPLITS, normalised=True),
-        *(*CORPUS_SPLIT, "pair_id", "gold"),
-        keys=f"map('pair', {PAIR_DIGEST}, 'premise', {PREMISE_DIGEST})",
-    )
+    in_train = by_level(with_digests(tables.pairs([TRAIN], normalised=True))).distinct()
+    examples = with_digests(tables.examples(EVALUATION_SPLITS, normalised=True))
     scored = scored_pairs(tables.read("model_logits"), examples)
     per_key = aggregate(
-        scored.selectExpr("*", "explode(keys) AS (level, key)"), [*EVALUATION, *text_key], **_COUNTS
+        by_level(scored, *EVALUATION, "gold", "predicted"), [*EVALUATION, *text_key], **_COUNTS
     )
     marked = per_key.join(project(in_train, "*", seen="true"), text_key, "left")
     shares = """stack(3,

@@ -8,7 +8,7 @@ from paireval.operators.conform import ACCEPTED, Reading, assess_files, records_
 from paireval.operators.text import normalise
 from paireval.sources import sinks
 from paireval.sources.decoding import decode_files
-from paireval.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, hash_buckets, increments
+from paireval.sources.keyed_table import KeyedTable, hash_buckets, increments
 from paireval.sources.tables import Tables
 from paireval.storage import output_folder
 
@@ -49,7 +49,7 @@ def upsert_native_files(
     out_dir: str | None = None,
     *,
     n_increments: int = 3,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep the records of each path's latest accepted upload, applying uploads in increments.
 
@@ -65,7 +65,7 @@ def upsert_native_files(
         _CURRENT_FILES,
         keys=["path"],
         version=["uploaded_at", "file_id"],
-        folders=hash_buckets("path", buckets),
+        folders=hash_buckets("path", tables.size("uploaded_files"), buckets),
     )
 
     def apply_increments() -> None:

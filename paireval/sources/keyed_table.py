@@ -12,31 +12,34 @@ from paireval.operators.basics import derive, empty_frame, materialise, project
 from paireval.operators.ordered import top_rows
 from paireval.sources import sinks
 
-DEFAULT_BUCKETS = 8
+_FEWEST_BUCKETS, _MOST_BUCKETS = 8, 4_096
+_BYTES_PER_BUCKET = 256 << 20
 
-_LAYOUT_FILE = "_layout.json"
 _READY, _PUBLISHED = "_READY", "_PUBLISHED"
 
 
-def hash_buckets(column: str, buckets: int) -> dict[str, str]:
-    """A table layout with a fixed number of folders, chosen by the hash of a key column."""
+def hash_buckets(column: str, expected_bytes: int, buckets: int | None = None) -> dict[str, str]:
+    """A table layout by the hash of a key column, in as many folders as suit the size."""
+    if buckets is None:
+        buckets = min(max(expected_bytes // _BYTES_PER_BUCKET, _FEWEST_BUCKETS), _MOST_BUCKETS)
     return {"bucket": f"pmod(xxhash64({column}), {buckets})"}
 
 
 def id_ranges(column: str) -> dict[str, str]:
-    """A table layout of up to 4,096 folders, in which neighbouring ids lie together.
+    """A table layout in which neighbouring ids lie together.
 
     Ids that are in use at the same time are mostly neighbours, so a merge touches few folders.
     """
-    return {"bucket": f"pmod(shiftright({column}, 10), 4096)"}
+    return {"bucket": f"pmod(shiftright({column}, 10), {_MOST_BUCKETS})"}
 
 
 class KeyedTable:
     """A table that holds, for each key, the row with the highest version.
 
-    ``folders`` names the partition columns, each an expression over the keys. A merge rewrites
-    only the folders that it has rows for. Since the highest version always wins, increments may
-    come in any order and any number of times. There must be only one writer at a time.
+    ``folders`` is the layout of a new table: its partition columns, each an expression over the
+    keys. An existing table keeps the layout that it has. A merge rewrites only the folders that it
+    has rows for. Since the highest version always wins, increments may come in any order and any
+    number of times. There must be only one writer at a time.
     """
 
     def __init__(
@@ -50,13 +53,16 @@ class KeyedTable:
     ) -> None:
         self.spark, self.path = spark, path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keys, self.version, self.folders = keys, version, folders
+        self.keys, self.version, self.folders = keys, version, dict(folders)
+        self._layout_file = f"{path}/_layout.json"
+        if storage.exists(spark, self._layout_file):
+            self.folders = storage.read_record(spark, self._layout_file)
 
     def read(self) -> DataFrame:
         """The current rows; none before the first merge."""
         return self._stored().selectExpr(*self.schema.names)
 
-    def read_beside(self, rows: DataFrame) -> DataFrame:
+    def read_folders_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of just the folders that these rows belong in."""
         folder_id = f"xxhash64({', '.join(self.folders)})"
         wanted = project(derive(rows, **self.folders), id=folder_id).distinct().collect()
@@ -69,10 +75,10 @@ class KeyedTable:
         Replacing a folder is not atomic, so its new content is first saved aside. If a stop
         interrupts the replacement, the next merge finds that copy and takes it in.
         """
-        self._check_layout()
         increment = increment.selectExpr(*self.schema.names)
-        holds_only_its_layout = storage.count_children(self.spark, self.path) == 1
-        if holds_only_its_layout:
+        if not storage.exists(self.spark, self._layout_file):
+            storage.claim(self.spark, self.path)
+            storage.write_record(self.spark, self._layout_file, self.folders)
             self._publish(self._newest(increment))
             return
 
@@ -81,7 +87,7 @@ class KeyedTable:
         recovered = (sinks.read(self.spark, folder, self.schema) for folder in interrupted)
         changes = materialise(reduce(DataFrame.unionByName, recovered, increment))
         copy = storage.OwnFolder(self.spark, staging, "merge")
-        self._newest(self.read_beside(changes).unionByName(changes)).write.parquet(copy.path)
+        self._newest(self.read_folders_of(changes).unionByName(changes)).write.parquet(copy.path)
         storage.write_bytes(self.spark, f"{copy.path}/{_READY}", b"")
         self._publish(sinks.read(self.spark, copy.path, self.schema))
         copy.remove()
@@ -106,15 +112,6 @@ class KeyedTable:
             if _READY in content and _PUBLISHED not in content:
                 yield f"{staging}/{name}"
 
-    def _check_layout(self) -> None:
-        """A key that moved to another folder would be stored twice, so the layout is fixed."""
-        path = f"{self.path}/{_LAYOUT_FILE}"
-        if not storage.exists(self.spark, path):
-            storage.claim(self.spark, self.path)
-            storage.write_record(self.spark, path, dict(self.folders))
-        elif (layout := storage.read_record(self.spark, path)) != self.folders:
-            raise ValueError(f"{self.path} is laid out by {layout}, not by {self.folders}")
-
 
 def increments(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     """Divide all rows into up to ``count`` consecutive ranges of an id or a timestamp column."""

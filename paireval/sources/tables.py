@@ -70,6 +70,10 @@ class Tables:
         """Whether the folder holds a table."""
         return storage.exists(self.spark, self.path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes that a table takes up."""
+        return storage.size_in_bytes(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
         """A table that must exist."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
@@ -135,7 +139,7 @@ class Tables:
 
         Text costs far more to process than to move. Tables of any real size are left alone.
         """
-        size = storage.size_in_bytes(self.spark, self.path(name))
+        size = self.size(name)
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
         if tasks > 2 * (size // _SMALLEST_FILE_SPLIT + 1):

@@ -58,7 +58,7 @@ def claim(spark: SparkSession, folder: str) -> None:
     mark = f"{parent}{separator}.{name}.paireval"
     if exists(spark, mark):
         return
-    if count_children(spark, folder):
+    if len(_children(spark, folder)):
         raise FileExistsError(f"{folder} holds files from elsewhere: choose another output folder")
     write_bytes(spark, mark, b"")
 
@@ -99,11 +99,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in _children(spark, folder))
 
 
-def count_children(spark: SparkSession, folder: str) -> int:
-    """How many names a folder holds, without fetching them."""
-    return len(_children(spark, folder))
-
-
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file. One that fails its file system's checksum is a ValueError."""
     file_system, location = _locate(spark, path)

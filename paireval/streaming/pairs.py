@@ -15,7 +15,7 @@ from paireval.operators.script import MEAN_RATIO, passes, with_script_ratios
 from paireval.operators.text import normalise
 from paireval.settings import ScriptRule
 from paireval.sources import sinks
-from paireval.sources.keyed_table import DEFAULT_BUCKETS, hash_buckets
+from paireval.sources.keyed_table import hash_buckets
 from paireval.sources.tables import Tables
 from paireval.storage import output_folder
 from paireval.streaming.runner import appending, run_streams, updating, versioned_table
@@ -121,23 +121,25 @@ def stream_leakage_watch(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Enter a pair in ``leaks`` as soon as both train and an evaluation split have received it.
 
-    The state holds a digest and five numbers per distinct pair, and never forgets one.
+    The state holds a digest and five numbers per distinct pair, and never forgets one. Unless
+    ``buckets`` is given, the table is laid out for a thousandth of the input's present size.
     """
+    tables = Tables(spark, data_dir)
     folder = output_folder(spark, out_dir, "stream_leakage_watch")
     arrivals = aggregate(
-        _benchmark_stream(Tables(spark, data_dir)),
+        _benchmark_stream(tables),
         ["corpus", f"{PAIR_DIGEST} AS digest"],
         first_train_id=f"min(IF(split = '{TRAIN}', pair_id, NULL))",
         first_eval_id=f"min(IF(split <> '{TRAIN}', pair_id, NULL))",
         **{f"n_{split}": f"count_if(split = '{split}')" for split in BENCHMARK_SPLITS},
     )
     leaked = arrivals.where("first_train_id IS NOT NULL AND first_eval_id IS NOT NULL")
-    layout = hash_buckets("digest", buckets)
+    layout = hash_buckets("digest", tables.size("benchmark_pairs") // 1000, buckets)
     leaks = versioned_table(leaked, f"{folder}/leaks", ["corpus", "digest"], layout)
     run_streams(spark, folder, every, leaks=updating(leaked, leaks.merge))
     return leaks.read().drop("digest", "batch_id")

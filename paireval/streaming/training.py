@@ -48,7 +48,7 @@ def stream_training_monitor(
         changes = materialise(changes)
         steps.merge(changes)
         runs = changes.select("run_id").distinct()
-        status.merge(_status(steps.read_beside(runs), runs, tables.read("training_runs")))
+        status.merge(_status(steps.read_folders_of(runs), runs, tables.read("training_runs")))
 
     run_streams(spark, folder, every, run_status=updating(per_step, update))
     return status.read().drop("batch_id")
