@@ -5,7 +5,7 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import fields, is_dataclass, replace
+from dataclasses import asdict, fields, is_dataclass, replace
 from pathlib import Path
 from typing import Any, get_args, get_origin
 
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from paireval import streaming
 from paireval.plans import datasets, results, runs, scoring, training, uploads
 from paireval.plans.importing import import_corpus, import_uploads
-from paireval.session import build_session
+from paireval.session import build_session, describe_environment
 from paireval.sources.tables import SCHEMAS, Tables
+from paireval.storage import write_record
 
 Job = Callable[..., DataFrame]
 
@@ -50,6 +51,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         spark = build_session()
         Tables(spark, data_dir).check_columns(*SCHEMAS)
         result = JOBS[name](spark, data_dir, **options)
+        if out_dir := options.get("out_dir"):
+            used = {key: asdict(v) if is_dataclass(v) else v for key, v in options.items()}
+            invocation = {"job": name, "data_dir": data_dir, **used, **describe_environment(spark)}
+            write_record(spark, f"{out_dir}/invocation.json", invocation)
         if "save_result" in given:
             result.write.parquet(given["save_result"])
             result = spark.read.parquet(given["save_result"])

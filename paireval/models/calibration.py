@@ -44,9 +44,7 @@ def fit_temperatures(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     return project(
         measured,
-        *keys,
-        "n",
-        "loss_before",
+        [*keys, "n", "loss_before"],
         loss_after="least(loss, loss_before)",
         temperature="IF(loss < loss_before, temperature, 1D)",
     )

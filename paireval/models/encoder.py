@@ -48,7 +48,7 @@ class SubwordEncoder:
             for number, tokens in enumerate(_GROUPS)
         )
         tokenised = with_tokens(pairs, self.vocabulary, self.token_budget)
-        return project(tokenised, *pairs.columns, features=f"concat({groups})")
+        return project(tokenised, pairs.columns, features=f"concat({groups})")
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """Small random values."""
@@ -118,7 +118,9 @@ def pretrain_embeddings(pairs: DataFrame, encoder: SubwordEncoder, seed: int) ->
     together = materialise(aggregate(both_ways, ["a", "b"], n="double(sum(n))"))
     total = together.selectExpr("coalesce(sum(n), 0)").first()[0]
     by_chance = "sum(n) OVER (PARTITION BY a) * sum(n) OVER (PARTITION BY b)"
-    weighted = project(together, "a", "b", weight=f"greatest(ln(n * {total}D / ({by_chance})), 0)")
+    weighted = project(
+        together, ["a", "b"], weight=f"greatest(ln(n * {total}D / ({by_chance})), 0)"
+    )
     axes = ", ".join(
         f"sum(weight * signum(xxhash64({seed}, {axis}, b)))" for axis in range(encoder.width)
     )

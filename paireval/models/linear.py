@@ -59,7 +59,7 @@ class WordClassifier:
         features = f"concat({', '.join(of_words)}, array({', '.join(of_measures)}))"
         novel = "array_except(hypothesis_words, premise_words)"
         worded = project(with_words(pairs, self.word_budget), "*", novel_words=novel)
-        return project(worded, *pairs.columns, features=features)
+        return project(worded, pairs.columns, features=features)
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """All zero: the problem is convex, so the start needs no randomness."""

@@ -44,7 +44,7 @@ def with_tokens(pairs: DataFrame, vocabulary: Mapping[str, int], budget: int | N
     both = "concat(tokens.premise, tokens.hypothesis)"
     whole = project(
         pairs.withColumn("tokens", tokenise(*TEXT_COLUMNS)),
-        *pairs.columns,
+        pairs.columns,
         premise_tokens="tokens.premise",
         hypothesis_tokens="tokens.hypothesis",
         n_tokens=f"size({both})",

@@ -19,8 +19,9 @@ def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
-def project(rows: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
-    """Keep some columns and follow them with new ones, given as ``name="SQL expression"``."""
+def project(rows: DataFrame, kept: str | Sequence[str] = (), /, **columns: str) -> DataFrame:
+    """Keep some columns, or ``"*"``, and add new ones, each given as ``name="SQL expression"``."""
+    kept = [kept] if isinstance(kept, str) else kept
     return rows.selectExpr(*kept, *(f"{sql} AS `{name}`" for name, sql in columns.items()))
 
 

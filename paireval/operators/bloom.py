@@ -35,4 +35,4 @@ def probe(pairs: DataFrame, blocks: DataFrame, n_blocks: int) -> DataFrame:
     located = materialise(project(pairs, "*", block=f"pmod(key, {n_blocks}L)"))
     joined = salted_join(located, blocks, ["block"], "left", spread_by="pair_id")
     all_set = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in _BITS.items())
-    return project(joined, *pairs.columns, maybe_present=f"coalesce({all_set}, false)")
+    return project(joined, pairs.columns, maybe_present=f"coalesce({all_set}, false)")

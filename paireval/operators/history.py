@@ -54,8 +54,7 @@ def with_progress(validated: DataFrame) -> DataFrame:
     )
     return project(
         looking_back,
-        *validated.columns,
-        "position",
+        [*validated.columns, "position"],
         accuracy_change="eval_accuracy - previous.eval_accuracy",
         best_so_far="greatest(eval_accuracy, best_before)",
         improved="coalesce(eval_accuracy > best_before, true)",

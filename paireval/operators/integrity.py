@@ -42,10 +42,7 @@ def profile_splits(examples: DataFrame, manifest: DataFrame, script: ScriptRule)
     }
     facts = project(
         with_script_ratios(examples, script),
-        *CORPUS_SPLIT,
-        "gold",
-        "premise_ratio",
-        "hypothesis_ratio",
+        [*CORPUS_SPLIT, "gold", "premise_ratio", "hypothesis_ratio"],
         is_empty="premise = '' OR hypothesis = ''",
         key=PAIR_DIGEST,
     )

@@ -110,7 +110,7 @@ def as_documents(summaries: DataFrame, /, *kept: str, **further: str) -> DataFra
     """Summaries as they are saved: the kept columns, ``DOCUMENT_SCHEMA`` and further columns."""
     return project(
         summaries,
-        *kept,
+        kept,
         n_examples="n",
         accuracy=rounded("accuracy", 2),
         macro_f1=rounded("macro_f1", 2),
@@ -126,7 +126,7 @@ def as_results(summaries: DataFrame, /, *kept: str, **further: str) -> DataFrame
     """As ``as_documents``, but unrounded and with a matrix of only the classes that occur."""
     return project(
         summaries,
-        *kept,
+        kept,
         n_examples="n",
         accuracy="accuracy",
         class_report=class_report(),

@@ -43,9 +43,9 @@ def matching_pairs(probes: DataFrame, others: DataFrame) -> DataFrame:
     Columns: corpus, split, pair_id, ``n_matches`` and ``first_match_id``, the lowest ``pair_id``
     among the matches.
     """
-    keyed = materialise(project(probes, "corpus", "split", "pair_id", key=PAIR_DIGEST))
+    keyed = materialise(project(probes, ["corpus", "split", "pair_id"], key=PAIR_DIGEST))
     matches = aggregate(
-        project(others, "corpus", "pair_id", key=PAIR_DIGEST),
+        project(others, ["corpus", "pair_id"], key=PAIR_DIGEST),
         ["corpus", "key"],
         n_matches="count(*)",
         first_match_id="min(pair_id)",

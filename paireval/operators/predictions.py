@@ -39,9 +39,7 @@ def as_evidence(predictions: DataFrame, *leading: str) -> DataFrame:
     """The per-example table that backs a score: texts, classes, correctness and probabilities."""
     return project(
         project(predictions, "*", probabilities=softmax("logits")),
-        *leading,
-        "premise",
-        "hypothesis",
+        [*leading, "premise", "hypothesis"],
         gold_label_id="gold",
         gold_label=class_name("gold"),
         pred_label_id="predicted",
@@ -57,7 +55,7 @@ def side_by_side(results: DataFrame, keys: Sequence[str]) -> DataFrame:
     The input has one row per group and ``split``. A result that is absent is null.
     """
     return aggregate(
-        project(results, *keys, "split", result="struct(*)"),
+        project(results, [*keys, "split"], result="struct(*)"),
         keys,
         benchmark=f"first(result) FILTER (WHERE split = '{TEST}')",
         native=f"first(result) FILTER (WHERE split = '{NATIVE_TEST}')",

@@ -44,7 +44,7 @@ def script_statistics(pairs: DataFrame, keys: Sequence[str], script: ScriptRule)
     """
     ratios = project(
         with_script_ratios(pairs, script),
-        *keys,
+        keys,
         ratio="explode(array(premise_ratio, hypothesis_ratio))",
     )
     counts = materialise(aggregate(ratios, [*keys, "ratio"], n="count(*)"))

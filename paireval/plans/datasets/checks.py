@@ -23,7 +23,7 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return project(
         counts.selectExpr("*", "posexplode(by_class) AS (label_id, n)"),
-        *(*CORPUS_SPLIT, "label_id"),
+        [*CORPUS_SPLIT, "label_id"],
         label_name=class_name("label_id"),
         n="n",
         share="try_divide(n, n_labelled)",
@@ -51,7 +51,7 @@ def empty_text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         for text in TEXT_COLUMNS
     }
     faulty = Tables(spark, data_dir).pairs().where(" OR ".join(map(is_blank, TEXT_COLUMNS)))
-    return project(faulty, *CORPUS_SPLIT, "pair_id", **states)
+    return project(faulty, [*CORPUS_SPLIT, "pair_id"], **states)
 
 
 def split_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +61,8 @@ def split_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     batch = [*CORPUS_SPLIT, "batch_id"]
-    delivered = project(tables.read("benchmark_pairs"), *batch, actual="1L", expected="0L")
-    listed = project(tables.read("batch_manifest"), *batch, actual="0L", expected="expected_rows")
+    delivered = project(tables.read("benchmark_pairs"), batch, actual="1L", expected="0L")
+    listed = project(tables.read("batch_manifest"), batch, actual="0L", expected="expected_rows")
     batches = aggregate(
         delivered.union(listed), batch, actual="sum(actual)", expected="sum(expected)"
     )
@@ -114,7 +114,7 @@ def unmapped_labels(
     )
     return project(
         counts.join(shown, "corpus", "left"),
-        *counts.columns,
+        counts.columns,
         example_ids="coalesce(shown.pair_id, array())",
         example_labels="coalesce(shown.label, array())",
     )

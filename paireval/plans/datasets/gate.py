@@ -53,7 +53,7 @@ def dataset_stats(
     documents = Inspection(Tables(spark, data_dir), folder, script).record_statistics()
     return project(
         documents.selectExpr("corpus", "inline(splits)"),
-        *("corpus", "split", "n_rows", "expected_rows", "labels.*", "unique_pairs"),
+        ["corpus", "split", "n_rows", "expected_rows", "labels.*", "unique_pairs"],
         pairs_in_train=f"pairs_shared_with.{TRAIN}",
         mean_ratio="script.mean_ratio",
     )

@@ -50,7 +50,7 @@ def pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return project(
         corpora.selectExpr("corpus", "leaks", "inline(overlaps)").where("both_exist"),
-        *("corpus", "split_a", "split_b", "n_shared"),
+        ["corpus", "split_a", "split_b", "n_shared"],
         contaminating=f"split_a = '{TRAIN}' AND n_shared > 0",
         verdict="IF(leaks, 'FAIL', 'PASS')",
     )
@@ -86,7 +86,10 @@ def contaminated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.pairs(EVALUATION_SPLITS, normalised=True), tables.pairs([TRAIN], normalised=True)
     )
     return project(
-        leaked, *CORPUS_SPLIT, "pair_id", n_train_rows="n_matches", first_train_id="first_match_id"
+        leaked, [
+            *CORPUS_SPLIT,
+            "pair_id",
+        ], n_train_rows="n_matches", first_train_id="first_match_id"
     )
 
 
@@ -107,7 +110,7 @@ def decontaminate_train(
     train = tables.read("benchmark_pairs").where(f"split = '{TRAIN}'")
     assessed = project(
         train.join(removals, "pair_id", "left"),
-        *("pair_id", "corpus", *PAIR_COLUMNS),
+        ["pair_id", "corpus", *PAIR_COLUMNS],
         outcome="IF(leaked, 'removed', 'kept')",
     )
     path = f"{storage.output_folder(spark, out_dir, 'decontaminate_train')}/train"
@@ -135,6 +138,6 @@ def approx_leakage_screen(
     n_blocks = storage.read_record(spark, f"{summary}/summary.json")["n_blocks"]
     blocks = spark.read.parquet(f"{summary}/blocks-{n_blocks}")
     pairs = tables.pairs(EVALUATION_SPLITS, normalised=True)
-    probes = project(pairs, *CORPUS_SPLIT, "pair_id", key=_SCREENING_KEY)
+    probes = project(pairs, [*CORPUS_SPLIT, "pair_id"], key=_SCREENING_KEY)
     screened = bloom.probe(probes, blocks, n_blocks)
-    return project(screened, *CORPUS_SPLIT, "pair_id", suspect="maybe_present")
+    return project(screened, [*CORPUS_SPLIT, "pair_id"], suspect="maybe_present")

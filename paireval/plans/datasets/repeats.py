@@ -61,7 +61,7 @@ def duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return project(
         groups.where("n_rows > 1"),
-        *(*CORPUS_SPLIT, "first_pair_id"),
+        [*CORPUS_SPLIT, "first_pair_id"],
         pair_key=pair_key("premise", "hypothesis"),
         n_rows="n_rows",
         gold_labels=f"filter({ALL_CLASSES}, k -> getbit(classes_seen, k) = 1)",

@@ -19,7 +19,7 @@ def script_ratio(
     ratios = with_script_ratios(Tables(spark, data_dir).pairs(normalised=True), script)
     return project(
         ratios,
-        *(*CORPUS_SPLIT, "pair_id", "premise_ratio", "hypothesis_ratio"),
+        [*CORPUS_SPLIT, "pair_id", "premise_ratio", "hypothesis_ratio"],
         in_script=is_pure(script),
     )
 
@@ -48,7 +48,7 @@ def sampled_script_gate(
 def script_block_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each split's letters by block of 128 code points, to tell which script it holds."""
     pairs = Tables(spark, data_dir).pairs(normalised=True)
-    runs = project(pairs, *CORPUS_SPLIT, run=f"explode({letter_runs('premise || hypothesis')})")
+    runs = project(pairs, CORPUS_SPLIT, run=f"explode({letter_runs('premise || hypothesis')})")
     block_start = f"ascii(run) - ascii(run) % {SCRIPT_BLOCK_SIZE} AS block_start"
     blocks = aggregate(runs, [*CORPUS_SPLIT, block_start], n_letters="sum(length(run))")
     split = "PARTITION BY corpus, split"

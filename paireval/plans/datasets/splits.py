@@ -24,7 +24,7 @@ def combine_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.check_columns("benchmark_pairs", "native_pairs")
     return project(
         with_position(tables.examples(), CORPUS_SPLIT, BY_PAIR_ID),
-        *(*CORPUS_SPLIT, "pair_id", "idx", *TEXT_COLUMNS),
+        [*CORPUS_SPLIT, "pair_id", "idx", *TEXT_COLUMNS],
         label_id="gold",
         label_name=class_name("gold"),
     )

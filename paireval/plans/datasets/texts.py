@@ -19,7 +19,7 @@ def normalise_text(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = tables.spread(tables.pairs())
     return project(
         normalise(project(pairs, "*", raw_premise="premise", raw_hypothesis="hypothesis")),
-        *("split", "pair_id", *TEXT_COLUMNS),
+        ["split", "pair_id", *TEXT_COLUMNS],
         changed="NOT (premise <=> raw_premise AND hypothesis <=> raw_hypothesis)",
     )
 
@@ -32,7 +32,7 @@ def truncate_pairs(spark: SparkSession, data_dir: str, *, budget: int = LENGTH_B
     premise_share, hypothesis_share = budget_shares("n_premise", "n_hypothesis", budget)
     return project(
         with_word_counts(Tables(spark, data_dir).pairs(normalised=True)),
-        *("split", "pair_id"),
+        ["split", "pair_id"],
         premise=f"substring_index(premise, ' ', {premise_share})",
         hypothesis=f"substring_index(hypothesis, ' ', {hypothesis_share})",
         premise_words="n_premise",
@@ -52,7 +52,7 @@ def encode_pairs(spark: SparkSession, data_dir: str, *, budget: int = LENGTH_BUD
     start, separator = f"array({vocabulary[START]}L)", f"array({vocabulary[SEPARATOR]}L)"
     return project(
         with_tokens(tables.pairs(normalised=True), vocabulary, budget),
-        *("split", "pair_id"),
+        ["split", "pair_id"],
         token_ids=f"concat({start}, premise_tokens, {separator}, hypothesis_tokens, {separator})",
         first_segment="size(premise_tokens) + 2",
         n_unknown="n_unknown",
@@ -88,7 +88,7 @@ def approx_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         n_rows="count(*)",
         at="percentile_approx(pair_words, array(0.5, 0.9, 0.99), 10000)",
     )
-    return project(sketched, *CORPUS_SPLIT, "n_rows", p50="at[0]", p90="at[1]", p99="at[2]")
+    return project(sketched, [*CORPUS_SPLIT, "n_rows"], p50="at[0]", p90="at[1]", p99="at[2]")
 
 
 def _lengths(tables: Tables) -> DataFrame:

@@ -34,7 +34,7 @@ def top_confusions(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataF
     patterns = cells.where("gold <> predicted AND n_pairs > 0")
     return project(
         top_rows(patterns, EVALUATION, "n_pairs DESC, gold, predicted", top),
-        *(*EVALUATION, "place"),
+        [*EVALUATION, "place"],
         gold_label=class_name("gold"),
         pred_label=class_name("predicted"),
         n="n_pairs",
@@ -52,17 +52,15 @@ def confident_errors(spark: SparkSession, data_dir: str, *, top: int = 20) -> Da
     tables = Tables(spark, data_dir)
     errors = project(
         read_scored_pairs(tables).where("predicted <> gold"),
-        *(*EVALUATION, "pair_id"),
+        [*EVALUATION, "pair_id"],
         gold_label_id="gold",
         pred_label_id="predicted",
         logit_margin="logits[predicted] - logits[gold]",
     )
     worst = broadcast_if_small(top_rows(errors, EVALUATION, "logit_margin DESC, pair_id", top))
-    return project(
-        tables.pairs(EVALUATION_SPLITS).join(worst, ["split", "pair_id"]),
-        *(*EVALUATION, "place", "pair_id", *TEXT_COLUMNS),
-        *("gold_label_id", "pred_label_id", "logit_margin"),
-    )
+    with_texts = tables.pairs(EVALUATION_SPLITS).join(worst, ["split", "pair_id"])
+    mistake = ["gold_label_id", "pred_label_id", "logit_margin"]
+    return with_texts.selectExpr(*EVALUATION, "place", "pair_id", *TEXT_COLUMNS, *mistake)
 
 
 def always_wrong_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +85,7 @@ def accuracy_by_slice(
     tables = Tables(spark, data_dir)
     measured = project(
         with_script_ratios(tables.examples(EVALUATION_SPLITS, normalised=True), script),
-        *("split", "pair_id", "gold"),
+        ["split", "pair_id", "gold"],
         n_words=f"{word_count('premise')} + {word_count('hypothesis')}",
         is_pure=is_pure(script),
         genre=folded("genre"),

@@ -24,7 +24,7 @@ def translationese_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     variances = (sampling_variance(f"{s}.n_correct", f"{s}.n") for s in ("benchmark", "native"))
     gaps = project(
         _tested(Tables(spark, data_dir)),
-        *CHECKPOINT,
+        CHECKPOINT,
         benchmark_accuracy="benchmark.accuracy",
         native_accuracy="native.accuracy",
         gap=_GAP,
@@ -39,7 +39,7 @@ def gap_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = (percent(f"{s}.hits[label_id]", f"{s}.n") for s in ("benchmark", "native"))
     return project(
         project(both, "*", label_id=f"explode({ALL_CLASSES})"),
-        *(*CHECKPOINT, "label_id"),
+        [*CHECKPOINT, "label_id"],
         benchmark_f1="benchmark.class_f1[label_id]",
         native_f1="native.class_f1[label_id]",
         f1_gap="benchmark.class_f1[label_id] - native.class_f1[label_id]",
@@ -63,7 +63,7 @@ def bootstrap_gap_interval(
         array(benchmark.n_correct, native.n_correct) AS n_correct
     )"""
     bounded = both.withColumn("bounds", F.arrow_udf(_intervals, "array<double>")(F.expr(counts)))
-    return project(bounded, *CHECKPOINT, gap=_GAP, gap_low="bounds[0]", gap_high="bounds[1]")
+    return project(bounded, CHECKPOINT, gap=_GAP, gap_low="bounds[0]", gap_high="bounds[1]")
 
 
 def _tested(tables: Tables) -> DataFrame:

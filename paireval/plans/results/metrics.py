@@ -21,7 +21,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return project(
         metrics.confusion_cells(read_summaries(Tables(spark, data_dir))),
-        *EVALUATION,
+        EVALUATION,
         gold_label_id="gold",
         pred_label_id="predicted",
         n="n_pairs",
@@ -51,7 +51,7 @@ def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = read_summaries(Tables(spark, data_dir))
     return project(
         project(summaries, "*", label_id=f"explode({metrics.ALL_CLASSES})"),
-        *(*EVALUATION, "label_id"),
+        [*EVALUATION, "label_id"],
         n_gold="gold_counts[label_id]",
         n_predicted="predicted_counts[label_id]",
         shift_pts=percent("predicted_counts[label_id] - gold_counts[label_id]", "n"),
@@ -64,7 +64,7 @@ def accuracy_margin(spark: SparkSession, data_dir: str, *, target: Target = Targ
     on_test = f"IF(split = '{TEST}', accuracy, NULL)"
     return project(
         read_summaries(Tables(spark, data_dir)),
-        *(*EVALUATION, "n", "n_correct", "accuracy"),
+        [*EVALUATION, "n", "n_correct", "accuracy"],
         margin_pts=margin_points(sampling_variance("n_correct", "n")),
         difference_pts=f"{on_test} - {literal(target.accuracy)}",
         within_tolerance=metrics.is_within_tolerance(on_test, target),
@@ -86,7 +86,7 @@ def select_on_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     is_best = "row_number() OVER (PARTITION BY run_id ORDER BY n_correct / n DESC, step) = 1"
     return project(
         project(paired.where(f"split = '{VALIDATION}'"), "*", selected=is_best),
-        *(*CHECKPOINT, "n"),
+        [*CHECKPOINT, "n"],
         eval_accuracy="n_correct / n",
         eval_macro_f1=metrics.macro_average("class_f1"),
         eval_loss="eval_loss",

@@ -57,7 +57,7 @@ def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     set_sizes = aggregate(examples, CORPUS_SPLIT, set_size="count(*)")
     counts = project(
         evaluations.join(set_sizes, list(CORPUS_SPLIT), "left"),
-        *EVALUATION,
+        EVALUATION,
         n_expected="coalesce(set_size, 0)",
         n_predicted="n_predicted",
         n_missing="coalesce(set_size, 0) - n_matched",
@@ -133,7 +133,7 @@ def export_native_predictions(
     attempts = latest_attempts(tables.read("model_logits").where(f"split = '{NATIVE_TEST}'"))
     rows = project(
         attempts.join(native, "pair_id"),
-        *(*CHECKPOINT, *native.columns),
+        [*CHECKPOINT, *native.columns],
         gold=class_by_alias("label", tables.label_aliases),
         predicted_label="predicted",
     )

@@ -39,7 +39,7 @@ def metrics_documents(
     saved = _save_metrics(summaries, output_folder(spark, out_dir, "metrics_documents"))
     return project(
         saved,
-        *(*EVALUATION, "n_examples", "accuracy", "macro_f1"),
+        [*EVALUATION, "n_examples", "accuracy", "macro_f1"],
         class_f1="class_report.classes.f1",
         confusion="confusion",
     )
@@ -70,11 +70,10 @@ def final_report(
         lambda: write_reports(cards, CHECKPOINT, folder),
         lambda: sinks.write(untested, f"{folder}/without_benchmark", "json"),
     )
-    return saved.selectExpr(
-        *(*CHECKPOINT, "n_test", "benchmark_accuracy", "difference_from_target"),
-        *("within_tolerance", "n_native", "native_accuracy", "gap"),
-        *("best_validation_accuracy", "selected_epoch"),
-    )
+    benchmark = ["n_test", "benchmark_accuracy", "difference_from_target", "within_tolerance"]
+    native = ["n_native", "native_accuracy", "gap"]
+    selection = ["best_validation_accuracy", "selected_epoch"]
+    return saved.selectExpr(*CHECKPOINT, *benchmark, *native, *selection)
 
 
 def scorecard_display(
@@ -83,7 +82,7 @@ def scorecard_display(
     """Format each tested checkpoint's headline figures as the report shows them."""
     documents = as_documents(read_summaries(Tables(spark, data_dir), TEST_SPLITS), *EVALUATION)
     cards = as_scorecards(side_by_side(documents, CHECKPOINT), target)
-    return project(cards, *CHECKPOINT, **DISPLAY_COLUMNS)
+    return project(cards, CHECKPOINT, **DISPLAY_COLUMNS)
 
 
 def read_metrics(spark: SparkSession, out_dir: str) -> DataFrame:

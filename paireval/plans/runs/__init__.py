@@ -1,7 +1,7 @@
 """Jobs over the logs and checkpoint folders that training runs leave behind."""
 
 from paireval.plans.runs.histories import merge_resumed_logs, stage_stats, validation_trajectory
-from paireval.plans.runs.provenance import checkpoint_provenance
+from paireval.plans.runs.provenance import checkpoint_provenance, schedule_audit
 from paireval.plans.runs.selection import (
     early_stop,
     recover_best_checkpoint,
@@ -15,6 +15,7 @@ __all__ = [
     "merge_resumed_logs",
     "recover_best_checkpoint",
     "resume_points",
+    "schedule_audit",
     "settings_leaderboard",
     "stage_stats",
     "validation_trajectory",

@@ -50,7 +50,10 @@ def stage_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         "run_id",
         "validations.step AS eval_steps",
         "validations.eval_accuracy AS eval_accuracies",
-        *("selected_step", "selected_epoch", "best_accuracy", "runtime_minutes"),
+        "selected_step",
+        "selected_epoch",
+        "best_accuracy",
+        "runtime_minutes",
     )
 
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paireval.domain import CHECKPOINT, TEST_SPLITS
+from paireval.domain import CHECKPOINT, TEST_SPLITS, TRAIN
 from paireval.functions.literals import one_of
+from paireval.functions.numbers import is_finite
 from paireval.operators.basics import aggregate, project
 from paireval.operators.history import BEST_VALIDATION, checkpoint_contents, validations
 from paireval.operators.joins import broadcast_if_small
@@ -49,7 +50,7 @@ def checkpoint_provenance(
         tested.join(steps, list(CHECKPOINT), "left")
         .join(choices, "run_id", "left")
         .join(of_tested_runs("training_runs"), "run_id", "left"),
-        *CHECKPOINT,
+        CHECKPOINT,
         settings=f"struct({', '.join(_SETTINGS)})",
         missing_settings=f"array_compact(array({unrecorded}))",
         epoch="epoch",
@@ -59,3 +60,29 @@ def checkpoint_provenance(
     )
     path = f"{output_folder(spark, out_dir, 'checkpoint_provenance')}/provenance"
     return sinks.write_and_read(documents, path, "json").drop("settings")
+
+
+def schedule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from each run's step counts whether it saw the whole training split, for all epochs.
+
+    A run's last logged step and epoch give its steps per epoch, and with its batch size the rows
+    per epoch. ``share_of_split`` well below 1 marks a smoke run, and ``share_of_epochs`` below 1 a
+    run that ended early. Figures are null where the record does not allow them.
+    """
+    tables = Tables(spark, data_dir)
+    entries = tables.read("trainer_log").where(f"epoch > 0 AND {is_finite('epoch')}")
+    progress = aggregate(
+        entries,
+        ["run_id"],
+        epochs_run="max_by(epoch, entry_id)",
+        steps_per_epoch="max_by(step / epoch, entry_id)",
+    )
+    sizes = broadcast_if_small(aggregate(tables.pairs([TRAIN]), ["corpus"], n_train="count(*)"))
+    runs = tables.read("training_runs").join(sizes, "corpus", "left")
+    return project(
+        runs.join(progress, "run_id", "left"),
+        ["run_id", "corpus", "n_train", "epochs_run"],
+        rows_per_epoch="steps_per_epoch * batch_size",
+        share_of_split="steps_per_epoch * batch_size / n_train",
+        share_of_epochs="try_divide(epochs_run, max_epochs)",
+    )

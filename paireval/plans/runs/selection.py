@@ -44,7 +44,7 @@ def early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return project(
         outcomes,
-        *("run_id", "patience"),
+        ["run_id", "patience"],
         stop_step="stop.step",
         kept_step="coalesce(stop.last_gain.step, best.step)",
         kept_accuracy="coalesce(stop.last_gain.eval_accuracy, best.eval_accuracy)",
@@ -115,4 +115,4 @@ def settings_leaderboard(
     # Runs without a recorded corpus are ranked too; wrapped in an array, null is a key like any.
     leagues = materialise(project(board, "*", league="array(corpus)"))
     placed = with_position(leagues, ["league"], _BEST_SCORE_FIRST)
-    return project(placed, *board.columns, place="int(idx + 1)")
+    return project(placed, board.columns, place="int(idx + 1)")

@@ -48,7 +48,7 @@ def evaluate_benchmark_test(
     gate = materialise(
         project(
             facts.join(published_sizes(tables.read("batch_manifest")), list(CORPUS_SPLIT), "left"),
-            *("corpus", "n_examples"),
+            ["corpus", "n_examples"],
             status=f"""CASE
                 WHEN n_labelled < n_examples THEN 'bad_labels'
                 WHEN n_examples <> coalesce(expected_rows, 0) THEN 'wrong_size'
@@ -93,8 +93,15 @@ def evaluate_all_splits(
     metrics = concurrently(spark, *(partial(evaluate_split, name) for name in chosen))
     return project(
         reduce(DataFrame.union, metrics),
-        *(*CORPUS_SPLIT, "n_examples", "n_rejected", "accuracy", "macro_f1"),
-        *("gold_counts", "predicted_counts"),
+        [
+            *CORPUS_SPLIT,
+            "n_examples",
+            "n_rejected",
+            "accuracy",
+            "macro_f1",
+            "gold_counts",
+            "predicted_counts",
+        ],
         script_ok="script.passed",
     )
 

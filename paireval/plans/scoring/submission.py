@@ -49,7 +49,7 @@ def predict_both_sets(
     def score(examples: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
         scored = materialise(predict(frozen, examples))
         # Folders go by a copy of the corpus, so that the files keep every source column.
-        predictions = project(scored, *columns, predicted_label="predicted", of_corpus="corpus")
+        predictions = project(scored, columns, predicted_label="predicted", of_corpus="corpus")
         sinks.write(predictions, f"{folder}/predictions_{name}", "csv", by=["of_corpus"])
         return as_results(summarise(scored, ["corpus"]), "corpus")
 
@@ -80,7 +80,7 @@ def predict_both_sets(
     natives = coverage.join(saved.drop("benchmark_accuracy"), "corpus", "left")
     return project(
         benchmark.join(natives, "corpus", "left"),
-        *benchmark.columns,
+        benchmark.columns,
         n_native="coalesce(n_native, 0)",
         n_unmapped="coalesce(n_unmapped, 0)",
         native_accuracy="accuracy",
@@ -142,7 +142,7 @@ def evaluate_native_files(
         n_unmapped="n_records - size(array_compact(examples.gold))",
     )
     joined = counts.join(saved.select("file_id", "accuracy"), "file_id", "left")
-    return project(joined, *counts.columns, native_accuracy="accuracy", **comparison)
+    return project(joined, counts.columns, native_accuracy="accuracy", **comparison)
 
 
 def _saved_accuracy(spark: SparkSession, path: str) -> float | None:

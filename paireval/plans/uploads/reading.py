@@ -49,7 +49,7 @@ def file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     hashed = materialise(
         project(
             uploads,
-            *("file_id", "path", "uploaded_at"),
+            ["file_id", "path", "uploaded_at"],
             size_bytes="bigint(length(content))",
             sha256="sha2(content, 256)",
         )
@@ -59,7 +59,7 @@ def file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = Total("max", "struct(uploaded_at, file_id, sha256)")
     return project(
         with_preceding(materialise(counted), ["path"], _BY_UPLOAD_TIME, previous=latest),
-        *("file_id", "path", "size_bytes", "sha256", "n_copies"),
+        ["file_id", "path", "size_bytes", "sha256", "n_copies"],
         changed="nvl2(previous, NOT previous.sha256 <=> sha256, NULL)",
     )
 

@@ -43,7 +43,7 @@ def decode_files(uploads: DataFrame) -> DataFrame:
     If those are null, ``problem`` is ``unsupported`` (the extension) or ``unreadable`` (the
     content), and ``error`` tells more. A bad file never affects another.
     """
-    described = project(uploads, "file_id", "path", "uploaded_at", "content", format=FILE_FORMAT)
+    described = project(uploads, ["file_id", "path", "uploaded_at", "content"], format=FILE_FORMAT)
     decoded = described.mapInArrow(
         _decode_batches,
         """file_id BIGINT, path STRING, uploaded_at TIMESTAMP, format STRING,

@@ -33,7 +33,7 @@ def stream_native_intake(
     folder = output_folder(spark, out_dir, "stream_native_intake")
     labelled = project(
         tables.stream("native_pairs"),
-        *("pair_id", "corpus", *TEXT_COLUMNS),
+        ["pair_id", "corpus", *TEXT_COLUMNS],
         label_id=class_by_alias("label", tables.label_aliases),
         annotated_on=utc_date("annotated_at"),
         raw="struct(*)",
@@ -65,7 +65,7 @@ def stream_score_pairs(
     folder = output_folder(spark, out_dir, "stream_score_pairs")
     predictions = project(
         predict(load_model(tables, model), normalise(tables.stream("native_pairs"))),
-        *("pair_id", "corpus"),
+        ["pair_id", "corpus"],
         pred_label=class_name("predicted"),
         probabilities=softmax("logits"),
     )
@@ -100,7 +100,7 @@ def stream_split_gate(
         sizes = published_sizes(tables.read("batch_manifest"))
         return project(
             splits.join(sizes, list(CORPUS_SPLIT), "left"),
-            *splits.columns,
+            splits.columns,
             rows_outstanding="coalesce(expected_rows, 0) - n_rows",
             ready=f"""n_rows <=> expected_rows AND n_bad_labels + n_empty = 0
                 AND {passes("mean_ratio", script)}""",

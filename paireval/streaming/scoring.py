@@ -39,7 +39,7 @@ def stream_running_metrics(
     labels = tables.examples(EVALUATION_SPLITS).where("gold IS NOT NULL")
     attempts = project(
         _attempts(tables).join(labels, ["split", "pair_id"]),
-        *(*EVALUATION, "attempt"),
+        [*EVALUATION, "attempt"],
         id_range=f"shiftright(pair_id, {_RANGE_BITS})",
         offset=f"pmod(pair_id, {1 << _RANGE_BITS})",
         cell=f"coalesce(gold * {len(CLASSES)} + predicted, {_N_CELLS})",
@@ -84,7 +84,7 @@ def stream_scoring_health(
 
 def _attempts(tables: Tables) -> DataFrame:
     logits = tables.stream("model_logits")
-    attempts = project(logits, *_ATTEMPT, "scored_at", predicted=prediction("logits"))
+    attempts = project(logits, [*_ATTEMPT, "scored_at"], predicted=prediction("logits"))
     return thin_copies(attempts, _ATTEMPT)
 
 

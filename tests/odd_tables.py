@@ -241,6 +241,7 @@ def _training_runs(rng: random.Random) -> Rows:
             "learning_rate": rng.choice([None, 3e-5, 3e-5, 3e-5]),
             "weight_decay": 0.01,
             "batch_size": rng.choice([None, 32, 32, 32]),
+            "max_epochs": [None, 0, 4, 6, 6][run_id % 5],
             "patience": rng.choice([None, -1, 0, 1, 2, 3, 5]),
             "fp16": rng.choice([None, True, False]),
             "started_at": START,

@@ -1,5 +1,6 @@
 """The command line, from importing files to exit statuses."""
 
+import json
 import random
 from pathlib import Path
 
@@ -64,7 +65,9 @@ def test_a_stream_can_start_before_its_first_file(tmp_path):
 
 def test_rejected_examples_fail_an_evaluation(odd_dir, out):
     assert main(["evaluate_all_splits", odd_dir, "--split", "test", "--out-dir", str(out)]) == 1
-    assert [path.name for path in out.iterdir()] == ["test"]
+    assert [path.name for path in out.iterdir() if path.is_dir()] == ["test"]
+    invocation = json.loads((out / "invocation.json").read_text())
+    assert (invocation["split"], invocation["target"]["accuracy"]) == ("test", 72.6)
 
 
 def test_a_mistyped_option_in_the_config_is_refused(odd_dir, tmp_path, capsys):

@@ -87,12 +87,13 @@ def test_an_incomplete_checkpoint_is_passed_over(spark, tmp_path, file, harm):
     assert (run.resumed_from_epoch, len(run.history), run.state[0, 0]) == (2, 2, 2)
 
 
-def test_a_resumed_run_reaches_the_same_weights_whatever_else_differs(spark, odd_dir, tmp_path):
+def test_only_its_own_rows_and_settings_shape_a_model(spark, odd_dir, tmp_path, configure):
     examples = Tables(spark, odd_dir).examples()
-    settings = Training(epochs=1, validations_per_epoch=2)
+    settings = Training(epochs=1, validations_per_epoch=2, batch_size=4)
     rivals = {"model": settings, "other seed": replace(settings, seed=7)}
     with Trainer(examples, SMALL, rivals) as trainer:
         unbroken = trainer.fit(str(tmp_path / "a"))
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     train_one(examples, SMALL, settings, str(tmp_path / "b"), pause_after_epoch=0.5)
     relabelled = derive(examples, gold="IF(split LIKE '%test', 0, gold)").repartition(3)
     resumed = train_one(relabelled, SMALL, settings, str(tmp_path / "b"))
