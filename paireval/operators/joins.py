@@ -7,26 +7,22 @@ from pyspark.sql import DataFrame
 from paireval.functions.literals import one_of
 from paireval.operators.basics import aggregate, materialise, project
 
+# The most rows that are broadcast, and the fewest that make a key hot.
 BROADCAST_ROWS = 500_000
+HOT_ROWS = 10_000
 
 _SAMPLED_SHARE = 0.01
 _MOST_HOT_KEYS = 1_000
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count narrow rows and mark them for broadcast if they are few; more join by shuffle."""
     rows = materialise(rows)
-    return rows.hint("broadcast") if rows.count() <= max_rows else rows
+    return rows.hint("broadcast") if rows.count() <= BROADCAST_ROWS else rows
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    spread_by: str,
-    hot_rows: int = 10_000,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
 ) -> DataFrame:
     """Join rows to a lookup with one row per key, however many rows share a key.
 
@@ -38,7 +34,7 @@ def salted_join(
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     sampled = aggregate(rows.sample(_SAMPLED_SHARE, seed=0), [f"{key_hash} AS key"], n="count(*)")
-    common = sampled.where(f"n >= {hot_rows * _SAMPLED_SHARE}").orderBy("n", ascending=False)
+    common = sampled.where(f"n >= {HOT_ROWS * _SAMPLED_SHARE}").orderBy("n", ascending=False)
     hot_keys = [row.key for row in common.take(_MOST_HOT_KEYS)]
     if not hot_keys:
         return rows.join(lookup, list(keys), how)

@@ -3,6 +3,7 @@
 import pytest
 
 from paireval.cli import JOBS
+from paireval.operators import joins
 from paireval.plans.plain_sql import plain_sql
 from tests.comparing import assert_same_rows, stated_rows
 
@@ -16,6 +17,27 @@ def test_awkward_rows(spark, odd_dir, name):
     assert_same_rows(JOBS[name](spark, odd_dir), expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "confident_errors",
+        "contaminated_rows",
+        "decontaminate_train",
+        "early_stop",
+        "file_fingerprints",
+        "first_n_cap",
+        "merge_resumed_logs",
+        "stream_training_monitor",
+    ],
+)
+def test_as_if_keys_were_hot_and_nothing_small(spark, odd_dir, name, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "_SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(joins, "HOT_ROWS", 2)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert_same_rows(JOBS[name](spark, odd_dir), stated_rows(JOBS[name], odd_dir))
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_sample_data(spark, sample_dir, name):
