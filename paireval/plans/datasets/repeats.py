@@ -16,8 +16,7 @@ _SKETCH_BITS = 16
 
 def unique_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each split's distinct pairs, as stored and once normalised, and distinct premises."""
-    tables = Tables(spark, data_dir)
-    pairs = tables.spread(tables.pairs())
+    pairs = Tables(spark, data_dir).pairs(spread=True)
     counts = aggregate(
         normalise(project(pairs, "*", raw_digest=PAIR_DIGEST)),
         CORPUS_SPLIT,

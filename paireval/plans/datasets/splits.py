@@ -41,8 +41,8 @@ def export_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None
     folder = output_folder(spark, out_dir, "export_splits")
     path = f"{folder}/splits"
     fault = example_fault(class_by_number("label"))
-    rows = project(tables.read("benchmark_pairs"), "*", reason=fault)
-    sound = tables.spread(rows.where("reason IS NULL"))
+    sound = tables.read("benchmark_pairs", spread=True).where(f"{fault} IS NULL")
+    rejected = project(tables.read("benchmark_pairs"), "*", reason=fault).dropna(subset="reason")
     exported = normalise(sound).selectExpr(*CORPUS_SPLIT, *PAIR_COLUMNS)
 
     def write(part: DataFrame, to: str, **options) -> set[tuple[str, str]]:
@@ -54,7 +54,7 @@ def export_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None
     written, faulty = concurrently(
         spark,
         lambda: write(exported, path, by=CORPUS_SPLIT, keep_others=True),
-        lambda: write(rows.where("reason IS NOT NULL"), f"{folder}/quarantine"),
+        lambda: write(rejected, f"{folder}/quarantine"),
     )
     for split in faulty - written:
         sinks.write_no_rows(exported, path, dict(zip(CORPUS_SPLIT, split)))

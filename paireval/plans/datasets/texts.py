@@ -15,8 +15,7 @@ def normalise_text(spark: SparkSession, data_dir: str) -> DataFrame:
     Case and zero-width characters stay, and null becomes empty. ``changed`` marks the pairs that
     differ from their source.
     """
-    tables = Tables(spark, data_dir)
-    pairs = tables.spread(tables.pairs())
+    pairs = Tables(spark, data_dir).pairs(spread=True)
     return project(
         normalise(project(pairs, "*", raw_premise="premise", raw_hypothesis="hypothesis")),
         ["split", "pair_id", *TEXT_COLUMNS],

@@ -118,5 +118,4 @@ def _train_each(
 
 
 def _examples(tables: Tables, splits: Sequence[str], corpora: Sequence[str]) -> DataFrame:
-    chosen = tables.examples(splits).where(one_of("corpus", corpora))
-    return normalise(tables.spread(chosen))
+    return normalise(tables.examples(splits, spread=True).where(one_of("corpus", corpora)))

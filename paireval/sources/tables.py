@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from paireval import storage
-from paireval.domain import BENCHMARK_SPLITS, NATIVE_TEST, SPLITS
+from paireval.domain import NATIVE_TEST, SPLITS
 from paireval.functions.labels import class_by_alias, class_by_number
 from paireval.functions.literals import one_of
 from paireval.operators.basics import concurrently, derive, empty_frame, fetch_small
@@ -40,7 +40,11 @@ _OPTIONAL_COLUMNS = ("genre", "annotator", "annotated_at")
 
 _MAX_ALIASES = 1_000
 _SMALLEST_FILE_SPLIT = 4 << 20
-_BYTES_WORTH_A_TASK = 512 << 10
+_BYTES_WORTH_A_TASK = {
+    "benchmark_pairs": 512 << 10,
+    "native_pairs": 512 << 10,
+    "uploaded_files": 128 << 10,
+}
 _BYTES_PER_TRIGGER = 256 << 30
 
 
@@ -74,22 +78,28 @@ class Tables:
         """The bytes that a table takes up."""
         return storage.size_in_bytes(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        """A table that must exist."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+    def read(self, name: str, *, spread: bool = False) -> DataFrame:
+        """A table that must exist.
+
+        Text costs far more to process than to move, so ``spread`` shares the rows among the cores,
+        by id, if the table is too small for its scan to occupy them. Larger tables are left alone.
+        """
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._spread(rows, name) if spread else rows
 
     def read_if_present(self, name: str) -> DataFrame:
         """A table that reads as no rows where it is absent."""
         return self.read(name) if self.has(name) else empty_frame(self.spark, SCHEMAS[name])
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, *, spread: bool = False) -> DataFrame:
         """A table as a stream of its files, the present ones first and then those that arrive."""
         path = self.path(name)
         if storage.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{self.folder}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.option("maxBytesPerTrigger", _BYTES_PER_TRIGGER).parquet(path)
+        rows = reader.option("maxBytesPerTrigger", _BYTES_PER_TRIGGER).parquet(path)
+        return self._spread(rows, name) if spread else rows
 
     def check_columns(self, *names: str) -> None:
         """Fail if one of the tables that exist lacks a column, which would read as all null."""
@@ -116,47 +126,45 @@ class Tables:
         """The meaning of each accepted column name."""
         return self._aliases("header_aliases", aliases.HEADER_ALIASES)
 
-    def pairs(self, splits: Sequence[str] = SPLITS, *, normalised: bool = False) -> DataFrame:
+    def pairs(
+        self, splits: Sequence[str] = SPLITS, *, normalised: bool = False, spread: bool = False
+    ) -> DataFrame:
         """The texts of some splits as one collection; native pairs are split ``native_test``.
 
         Columns: corpus, split, pair_id, premise, hypothesis and genre (native pairs only).
         """
-        return self._collection(splits, normalised, native_gold="int(NULL)").drop("gold")
+        return self._collection(splits, "int(NULL)", normalised, spread).drop("gold")
 
-    def examples(self, splits: Sequence[str] = SPLITS, *, normalised: bool = False) -> DataFrame:
+    def examples(
+        self, splits: Sequence[str] = SPLITS, *, normalised: bool = False, spread: bool = False
+    ) -> DataFrame:
         """As ``pairs``, with ``gold``: the class of the label, null if it has none."""
         spellings = self.label_aliases if NATIVE_TEST in splits else {}
-        return self._collection(splits, normalised, class_by_alias("label", spellings))
+        return self._collection(splits, class_by_alias("label", spellings), normalised, spread)
 
     def uploads(self) -> DataFrame:
         """The uploaded files, ready to be decoded."""
-        return self.spread(self.read("uploaded_files"), "uploaded_files", "file_id")
+        return self.read("uploaded_files", spread=True)
 
-    def spread(
-        self, rows: DataFrame, name: str = "benchmark_pairs", key: str = "pair_id"
+    def _collection(
+        self, splits: Sequence[str], native_gold: str, normalised: bool, spread: bool
     ) -> DataFrame:
-        """Share rows among the cores if their table is too small for its scan to occupy them.
-
-        Text costs far more to process than to move. Tables of any real size are left alone.
-        """
-        size = self.size(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        if tasks > 2 * (size // _SMALLEST_FILE_SPLIT + 1):
-            return rows.repartition(tasks, key)
-        return rows
-
-    def _collection(self, splits: Sequence[str], normalised: bool, native_gold: str) -> DataFrame:
         columns = ("corpus", "split", "pair_id", "premise", "hypothesis", "genre", "gold")
-        rows = self.read("benchmark_pairs")
-        if not set(BENCHMARK_SPLITS) <= set(splits):
-            rows = rows.where(one_of("split", splits))
+        rows = self.read("benchmark_pairs", spread=spread or normalised)
+        rows = rows.where(one_of("split", [split for split in splits if split != NATIVE_TEST]))
         rows = derive(rows, genre="string(NULL)", gold=class_by_number("label"))
         rows = rows.selectExpr(*columns)
         if NATIVE_TEST in splits and self.has("native_pairs"):
-            native = derive(self.read("native_pairs"), split=f"'{NATIVE_TEST}'", gold=native_gold)
+            native = self.read("native_pairs", spread=spread or normalised)
+            native = derive(native, split=f"'{NATIVE_TEST}'", gold=native_gold)
             rows = rows.union(native.selectExpr(*columns))
-        return normalise(self.spread(rows)) if normalised else rows
+        return normalise(rows) if normalised else rows
+
+    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+        size = self.size(name)
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK[name])
+        scan_tasks = size // _SMALLEST_FILE_SPLIT + 1
+        return rows.repartition(tasks, rows.columns[0]) if tasks > scan_tasks else rows
 
     def _aliases(self, name: str, default: Mapping) -> Mapping:
         if not self.has(name):

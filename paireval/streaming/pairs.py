@@ -146,4 +146,4 @@ def stream_leakage_watch(
 
 
 def _benchmark_stream(tables: Tables) -> DataFrame:
-    return normalise(tables.spread(tables.stream("benchmark_pairs")))
+    return normalise(tables.stream("benchmark_pairs", spread=True))
