@@ -28,8 +28,13 @@ class PairModel(Protocol):
 
 
 def predict(model: PairModel, pairs: DataFrame) -> DataFrame:
-    """Add ``logits`` and the class ``predicted``. It works on streams too."""
-    return project(model.with_logits(pairs), "*", predicted=prediction("logits"))
+    """Add ``logits`` and the class ``predicted``. It works on streams too.
+
+    Unusable logits are an error, because leaving those pairs out would flatter the model.
+    """
+    failure = "raise_error('The model must give one finite logit per class')"
+    predicted = f"coalesce({prediction('logits')}, {failure})"
+    return project(model.with_logits(pairs), "*", predicted=predicted)
 
 
 class WordWeightsModel:

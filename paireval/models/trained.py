@@ -88,10 +88,10 @@ def load_model(tables: Tables, model: PairModel | str | None = None) -> PairMode
 
     A path holds either a model that a training job saved or a Parquet table of word weights.
     """
-    if model is not None and not isinstance(model, str):
+    if hasattr(model, "with_logits"):
         return model
-    spark, path = tables.spark, model or tables.path("frozen_model")
-    if not storage.exists(spark, path):
+    spark, path = tables.spark, str(model or tables.path("frozen_model"))
+    if not (storage.exists(spark, path) and storage.size_in_bytes(spark, path)):
         raise FileNotFoundError(f"There is no saved model at {path}: train one or name another")
     if not storage.is_file(spark, path) and storage.exists(spark, f"{path}/{_DESCRIPTION_FILE}"):
         return TrainedModel.load(spark, path)

@@ -19,6 +19,21 @@ from paireval.storage import output_folder
 
 _MOST_FILES_IN_A_DOCUMENT = 10_000
 
+_STATISTICS_SCHEMA = """
+    corpus STRING,
+    splits ARRAY<STRUCT<
+        split: STRING, n_rows: BIGINT, expected_rows: BIGINT, n_empty: BIGINT, unique_pairs: BIGINT,
+        labels: STRUCT<
+            n_entailment: BIGINT, n_neutral: BIGINT, n_contradiction: BIGINT, n_unlabelled: BIGINT
+        >,
+        script: STRUCT<mean_ratio: DOUBLE, min_ratio: DOUBLE, pct_pure: DOUBLE, passed: BOOLEAN>,
+        shared_with: STRUCT<train: BIGINT, validation: BIGINT, test: BIGINT, native_test: BIGINT>
+    >>,
+    leakage STRING,
+    input_files_at STRING,
+    input_files ARRAY<STRUCT<path: STRING, size_bytes: BIGINT, sha256: STRING>>
+"""
+
 
 def verify_data(
     spark: SparkSession,
@@ -50,15 +65,20 @@ def dataset_stats(
     read back from there.
     """
     folder = output_folder(spark, out_dir, "dataset_stats")
-    documents = Inspection(Tables(spark, data_dir), folder, script).record_statistics()
+    Inspection(Tables(spark, data_dir), folder, script).record_statistics()
     return project(
-        documents.selectExpr("corpus", "inline(splits)"),
+        read_statistics(spark, folder).selectExpr("corpus", "inline(splits)"),
         ["corpus", "split", "n_rows", "expected_rows", "labels.*", "unique_pairs"],
-        pairs_in_train=f"pairs_shared_with.{TRAIN}",
+        pairs_in_train=f"shared_with.{TRAIN}",
         mean_ratio="script.mean_ratio",
     )
 
 
+def read_statistics(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The documents that ``dataset_stats`` saved in an output folder."""
+    return sinks.read(spark, f"{out_dir}/dataset_stats", _STATISTICS_SCHEMA, "json", by=["corpus"])
+
+
 class Inspection:
     """One pass over the examples and their files, from which all the gate's outputs follow."""
 
@@ -95,8 +115,8 @@ class Inspection:
         sinks.write(self._with_inputs(verdicts), f"{self._folder}/gate", "json", by=["corpus"])
         return checks
 
-    def record_statistics(self) -> DataFrame:
-        """Write each corpus's statistics, and return the documents as read back."""
+    def record_statistics(self) -> None:
+        """Write each corpus's statistics."""
         label_counts = ", ".join(f"n_{name}" for name in (*CLASS_NAMES, "unlabelled"))
         shared = ", ".join(f"IF(split = '{s}', NULL, shared_with_{s}) AS {s}" for s in SPLITS)
         script_passed = passes("mean_ratio", self._script)
@@ -107,12 +127,12 @@ class Inspection:
                 split, n_rows, expected_rows, n_empty, unique_pairs,
                 struct({label_counts}) AS labels,
                 struct(mean_ratio, min_ratio, pct_pure, {script_passed} AS passed) AS script,
-                struct({shared}) AS pairs_shared_with
+                struct({shared}) AS shared_with
             )))""",
             leakage=f"IF(bool_or(split = '{TRAIN}' AND shared_with_any > 0), 'FAIL', 'PASS')",
         )
         path = f"{self._folder}/dataset_stats"
-        return sinks.write_and_read(self._with_inputs(documents), path, "json", by=["corpus"])
+        sinks.write(self._with_inputs(documents), path, "json", by=["corpus"])
 
     def _with_inputs(self, documents: DataFrame) -> DataFrame:
         """Point to the list of fingerprints, and repeat it inside unless it is very long."""

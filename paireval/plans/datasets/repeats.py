@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paireval.domain import CORPUS_SPLIT, TEXT_COLUMNS
+from paireval.domain import CORPUS_SPLIT
 from paireval.functions.text import pair_key
 from paireval.operators.basics import aggregate, project
+from paireval.operators.joins import broadcast_if_small
 from paireval.operators.metrics import ALL_CLASSES
 from paireval.operators.overlap import PAIR_DIGEST, PREMISE_DIGEST
 from paireval.operators.text import normalise
@@ -12,6 +13,8 @@ from paireval.sources.tables import Tables
 
 # A HyperLogLog sketch of 2^16 registers has a standard error of 0.4%.
 _SKETCH_BITS = 16
+# Every task makes a sketch per split, so they are merged in this many parts before the whole.
+_MERGE_PARTS = 1024
 
 
 def unique_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +38,7 @@ def approx_unique_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sketches = aggregate(
         Tables(spark, data_dir).pairs(normalised=True),
-        CORPUS_SPLIT,
+        [*CORPUS_SPLIT, f"spark_partition_id() % {_MERGE_PARTS} AS part"],
         n_rows="count(*)",
         pairs=f"hll_sketch_agg(xxhash64(premise, hypothesis), {_SKETCH_BITS})",
         premises=f"hll_sketch_agg(xxhash64(premise), {_SKETCH_BITS})",
@@ -50,17 +53,23 @@ def approx_unique_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pairs that repeat within a split, and flag those with conflicting labels."""
+    """List the pairs that repeat within a split, and flag those with conflicting labels.
+
+    Copies are counted by digest, and only the first of each has its texts fetched.
+    """
+    tables = Tables(spark, data_dir)
     groups = aggregate(
-        Tables(spark, data_dir).examples(normalised=True),
-        [*CORPUS_SPLIT, *TEXT_COLUMNS],
-        first_pair_id="min(pair_id)",
+        tables.examples(normalised=True),
+        [*CORPUS_SPLIT, f"{PAIR_DIGEST} AS digest"],
+        pair_id="min(pair_id)",
         n_rows="count(*)",
         classes_seen="coalesce(bit_or(shiftleft(1, gold)), 0)",
     )
+    repeated = broadcast_if_small(groups.where("n_rows > 1").drop("corpus", "digest"))
     return project(
-        groups.where("n_rows > 1"),
-        [*CORPUS_SPLIT, "first_pair_id"],
+        normalise(tables.pairs().join(repeated, ["split", "pair_id"])),
+        CORPUS_SPLIT,
+        first_pair_id="pair_id",
         pair_key=pair_key("premise", "hypothesis"),
         n_rows="n_rows",
         gold_labels=f"filter({ALL_CLASSES}, k -> getbit(classes_seen, k) = 1)",

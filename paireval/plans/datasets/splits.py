@@ -1,5 +1,7 @@
 """Combining, exporting, capping and sampling splits."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from paireval.sources import sinks
 from paireval.sources.tables import Tables
 from paireval.storage import output_folder
 
+_EXPORT_SCHEMA = "corpus STRING, split STRING, premise STRING, hypothesis STRING, label BIGINT"
+
 
 def combine_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all splits and the native set as one collection, numbered and with class names.
@@ -58,8 +62,15 @@ def export_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
     for split in faulty - written:
         sinks.write_no_rows(exported, path, dict(zip(CORPUS_SPLIT, split)))
-    named = [f"(corpus = {literal(corpus)} AND split = '{split}')" for corpus, split in written]
-    stored = sinks.read(spark, path, exported.schema, by=CORPUS_SPLIT)
+    return read_exported_splits(spark, folder, written)
+
+
+def read_exported_splits(
+    spark: SparkSession, out_dir: str, splits: Iterable[tuple[str, str]]
+) -> DataFrame:
+    """Exported splits, each named by its corpus and split, as one collection."""
+    stored = sinks.read(spark, f"{out_dir}/splits", _EXPORT_SCHEMA, by=CORPUS_SPLIT)
+    named = (f"corpus = {literal(corpus)} AND split = {literal(split)}" for corpus, split in splits)
     return stored.where(" OR ".join(named) or "false")
 
 

@@ -77,17 +77,24 @@ def token_budget_stats(
 
 
 def approx_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each split's median, 90th and 99th percentile of words per pair.
+    """Give each split's median, 90th and 99th percentile of words per pair.
 
-    The estimates are lengths that occur, and their rank is off by about 0.01% at most.
+    Pairs have few distinct lengths, so a count per length is smaller than a quantile sketch and
+    loses nothing. A percentile is the shortest length that covers that share of the pairs.
     """
-    sketched = aggregate(
-        _lengths(Tables(spark, data_dir)),
-        CORPUS_SPLIT,
-        n_rows="count(*)",
-        at="percentile_approx(pair_words, array(0.5, 0.9, 0.99), 10000)",
+    lengths = _lengths(Tables(spark, data_dir))
+    counts = aggregate(lengths, [*CORPUS_SPLIT, "pair_words"], n="count(*)")
+    covered = project(
+        counts,
+        "*",
+        n_rows="sum(n) OVER (PARTITION BY corpus, split)",
+        n_covered="sum(n) OVER (PARTITION BY corpus, split ORDER BY pair_words)",
     )
-    return project(sketched, [*CORPUS_SPLIT, "n_rows"], p50="at[0]", p90="at[1]", p99="at[2]")
+    percentiles = {
+        f"p{share}": f"min(pair_words) FILTER (WHERE 100 * n_covered >= {share} * n_rows)"
+        for share in (50, 90, 99)
+    }
+    return aggregate(covered, [*CORPUS_SPLIT, "n_rows"], **percentiles)
 
 
 def _lengths(tables: Tables) -> DataFrame:

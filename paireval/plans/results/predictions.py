@@ -18,9 +18,13 @@ from paireval.operators.predictions import as_evidence, latest_attempts
 from paireval.plans.results.scored import read_scored_pairs
 from paireval.sources import sinks
 from paireval.sources.keyed_table import KeyedTable, increments
-from paireval.sources.tables import Tables
+from paireval.sources.tables import SCHEMAS, Tables
 from paireval.storage import output_folder
 
+_NATIVE_PREDICTIONS_SCHEMA = (
+    f"run_id BIGINT, step INT, {SCHEMAS['native_pairs']}, gold INT, predicted_label INT"
+)
+
 
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the evidence behind each score: texts, gold and predicted classes, and probabilities.
@@ -138,4 +142,5 @@ def export_native_predictions(
         predicted_label="predicted",
     )
     path = f"{output_folder(spark, out_dir, 'export_native_predictions')}/native_predictions"
-    return sinks.write_and_read(rows, path, "csv", by=CHECKPOINT)
+    sinks.write(rows, path, "csv", by=CHECKPOINT)
+    return sinks.read(spark, path, _NATIVE_PREDICTIONS_SCHEMA, "csv", by=CHECKPOINT)
