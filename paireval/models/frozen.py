@@ -68,7 +68,7 @@ class WordWeightsModel:
 
 @dataclass(frozen=True)
 class BatchModel:
-    """Wraps any Python model, such as an ONNX session or a transformer.
+    """Wraps any Python model that works on texts.
 
     ``load`` runs once in each worker. It returns a function from two arrays of texts, premises
     and hypotheses, to a matrix with one row of logits per pair.

@@ -12,7 +12,7 @@ from paireval.models.batches import as_words
 from paireval.operators.basics import fetch_small, project
 from paireval.operators.text import cut_to_budget
 
-UNKNOWN, START, SEPARATOR = "[UNK]", "[CLS]", "[SEP]"
+PADDING, UNKNOWN, START, SEPARATOR = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
 
 _CONTINUATION = "##"
 _LONGEST_WORD = 100
@@ -55,6 +55,23 @@ def with_tokens(pairs: DataFrame, vocabulary: Mapping[str, int], budget: int | N
     return cut_to_budget(whole, "premise_tokens", "hypothesis_tokens", budget - _MARKERS_PER_PAIR)
 
 
+def with_encoding(pairs: DataFrame, vocabulary: Mapping[str, int], budget: int) -> DataFrame:
+    """Add ``token_ids``, the unpadded ids of ``[CLS] premise [SEP] hypothesis [SEP]``.
+
+    Also adds ``first_segment``, the number of ids up to the first separator, ``n_unknown`` and
+    ``truncated``.
+    """
+    start, separator = f"array({vocabulary[START]}L)", f"array({vocabulary[SEPARATOR]}L)"
+    return project(
+        with_tokens(pairs, vocabulary, budget),
+        pairs.columns,
+        token_ids=f"concat({start}, premise_tokens, {separator}, hypothesis_tokens, {separator})",
+        first_segment="size(premise_tokens) + 2",
+        n_unknown="n_unknown",
+        truncated="n_tokens > size(premise_tokens) + size(hypothesis_tokens)",
+    )
+
+
 def _cut_all(texts: pa.Array, cut: Callable[[str], list[int]]) -> pa.ListArray:
     """Turn texts into lists of token ids, cutting each distinct word once."""
     words = as_words(texts)

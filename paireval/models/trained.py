@@ -18,6 +18,8 @@ from paireval.models.batches import as_bags, as_lists
 from paireval.models.encoder import SubwordEncoder
 from paireval.models.frozen import PairModel, WordWeightsModel
 from paireval.models.linear import WordClassifier
+from paireval.models.subwords import load_vocabulary
+from paireval.models.transformer import OnnxModel
 from paireval.sources.tables import SCHEMAS, Tables
 
 Network = WordClassifier | SubwordEncoder
@@ -86,13 +88,16 @@ def logits_column(network: Network, packed_weights: Broadcast, choice: str) -> C
 def load_model(tables: Tables, model: PairModel | str | None = None) -> PairModel:
     """The model to score with: the one given, the one saved at a path, or the folder's own.
 
-    A path holds either a model that a training job saved or a Parquet table of word weights.
+    A path holds a model that a training job saved, a Parquet table of word weights, or an ``.onnx``
+    file of a model that reads the data folder's ``subword_vocab``.
     """
     if hasattr(model, "with_logits"):
         return model
     spark, path = tables.spark, str(model or tables.path("frozen_model"))
     if not (storage.exists(spark, path) and storage.size_in_bytes(spark, path)):
         raise FileNotFoundError(f"There is no saved model at {path}: train one or name another")
+    if path.endswith(".onnx"):
+        return OnnxModel(path, load_vocabulary(tables.read("subword_vocab")))
     if not storage.is_file(spark, path) and storage.exists(spark, f"{path}/{_DESCRIPTION_FILE}"):
         return TrainedModel.load(spark, path)
     return WordWeightsModel(spark.read.schema(SCHEMAS["frozen_model"]).parquet(path))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paireval.domain import CORPUS_SPLIT, LENGTH_BUDGET, TEXT_COLUMNS
-from paireval.models.subwords import SEPARATOR, START, load_vocabulary, with_tokens
+from paireval.models.subwords import load_vocabulary, with_encoding
 from paireval.operators.basics import aggregate, project
 from paireval.operators.text import budget_shares, normalise, single_space, with_word_counts
 from paireval.sources.tables import Tables
@@ -48,15 +48,8 @@ def encode_pairs(spark: SparkSession, data_dir: str, *, budget: int = LENGTH_BUD
     """
     tables = Tables(spark, data_dir)
     vocabulary = load_vocabulary(tables.read("subword_vocab"))
-    start, separator = f"array({vocabulary[START]}L)", f"array({vocabulary[SEPARATOR]}L)"
-    return project(
-        with_tokens(tables.pairs(normalised=True), vocabulary, budget),
-        ["split", "pair_id"],
-        token_ids=f"concat({start}, premise_tokens, {separator}, hypothesis_tokens, {separator})",
-        first_segment="size(premise_tokens) + 2",
-        n_unknown="n_unknown",
-        truncated="n_tokens > size(premise_tokens) + size(hypothesis_tokens)",
-    )
+    encoded = with_encoding(tables.pairs(normalised=True), vocabulary, budget)
+    return encoded.drop("corpus", "genre", *TEXT_COLUMNS)
 
 
 def token_budget_stats(
