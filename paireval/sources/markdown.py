@@ -14,6 +14,8 @@ from paireval.sources import sinks
 def write_reports(cards: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """Write ``scorecards`` and a page for each in ``reports``, and return them as saved."""
     saved = sinks.write_and_read(cards, f"{folder}/scorecards", "json")
+    # The list of subjects replaces the folder, so no page outlives its scorecard.
+    sinks.write(saved.selectExpr(*keys), f"{folder}/reports", "json")
     for card in project(saved, "*", **DISPLAY_COLUMNS).toLocalIterator():
         name = "-".join(f"{key}-{storage.folder_name(card[key])}" for key in keys)
         page = _render(card, ", ".join(f"{key} {card[key]}" for key in keys))

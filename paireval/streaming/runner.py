@@ -1,5 +1,6 @@
 """Running streaming queries, and what their sinks and inputs have in common."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import partial
@@ -22,6 +23,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Queries read their settings from the session as they start, so only one job starts at a time.
+_STARTING = threading.Lock()
 
 
 def run_streams(
@@ -35,7 +38,7 @@ def run_streams(
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with ExitStack() as cleanup:
         queries = []
-        with _defaults(spark, defaults):
+        with _STARTING, _defaults(spark, defaults):
             for name, writer in writers.items():
                 progress = f"{folder}/progress/{name}"
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=progress))

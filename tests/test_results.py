@@ -118,6 +118,13 @@ def test_the_report_shows_results_and_what_is_pending(spark, known_dir, out):
     assert len(json_documents(out / "scorecards")) == 6
 
 
+def test_a_rerun_leaves_no_page_without_a_scorecard(spark, known_dir, out):
+    results.final_report(spark, known_dir, out)
+    (out / "reports" / "run_id-9-step-9.md").write_text("outdated")
+    results.final_report(spark, known_dir, out)
+    assert len(list(out.glob("reports/*.md"))) == len(json_documents(out / "scorecards"))
+
+
 def test_rewriting_one_document_leaves_the_others(spark, known_dir, out):
     assert read_metrics(spark, str(out)).count() == 0
     results.metrics_documents(spark, known_dir, out)

@@ -1,5 +1,7 @@
 """Every job whose result is stated in SQL returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from paireval.cli import JOBS
@@ -10,11 +12,27 @@ from tests.comparing import assert_same_rows, stated_rows
 STATED_JOBS = [name for name, job in JOBS.items() if plain_sql(job)]
 
 
+@pytest.fixture(
+    scope="module", params=["odd_dir", pytest.param("sample_dir", marks=pytest.mark.slow)]
+)
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folder):
+    """Runs the selected jobs side by side, since one at a time they leave most cores idle."""
+    tests = (test for test in request.session.items if "outcomes" in test.fixturenames)
+    names = sorted({test.callspec.params["name"] for test in tests})
+    with ThreadPoolExecutor(4) as pool:
+        return {n: pool.submit(lambda job: rows_of(job(spark, folder)), JOBS[n]) for n in names}
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_awkward_rows(spark, odd_dir, name):
-    expected = stated_rows(JOBS[name], odd_dir)
+def test_the_result_is_as_stated(folder, outcomes, name):
+    expected = stated_rows(JOBS[name], folder)
     assert expected
-    assert_same_rows(JOBS[name](spark, odd_dir), expected)
+    assert_same_rows(outcomes[name].result(), expected)
 
 
 @pytest.mark.parametrize(
@@ -36,9 +54,3 @@ def test_as_if_keys_were_hot_and_nothing_small(spark, odd_dir, name, configure,
     monkeypatch.setattr(joins, "HOT_ROWS", 2)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     assert_same_rows(JOBS[name](spark, odd_dir), stated_rows(JOBS[name], odd_dir))
-
-
-@pytest.mark.slow
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_sample_data(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir), stated_rows(JOBS[name], sample_dir))
