@@ -7,7 +7,7 @@ import pytest
 from paireval.cli import JOBS
 from paireval.operators import joins
 from paireval.plans.plain_sql import plain_sql
-from tests.comparing import assert_same_rows, stated_rows
+from tests.comparing import assert_same_rows, rows_of, stated_rows
 
 STATED_JOBS = [name for name, job in JOBS.items() if plain_sql(job)]
 
