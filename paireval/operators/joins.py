@@ -21,6 +21,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast") if rows.count() <= BROADCAST_ROWS else rows
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """Join rows to a narrow lookup: by broadcast if it counts few rows, else by ``salted_join``."""
+    lookup = materialise(lookup)
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(lookup.hint("broadcast"), list(keys), how)
+    return salted_join(rows, lookup, keys, how, spread_by=spread_by)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
 ) -> DataFrame:

@@ -76,6 +76,12 @@ class OwnFolder:
         file_system.delete(location, True)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, with the file system and working folder that Spark assumes."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
