@@ -27,6 +27,7 @@ from paireval.llm.texts import (
     ODD_MULTIPLIER,
     Ragged,
     bounds_of,
+    counted,
     distinct,
     eight_byte_windows,
     encoded,
@@ -84,10 +85,8 @@ def code_lengths(
     def counted_grams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         keys = _gram_keys(batch["text"], depth)
         learn = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), keys.sizes())
-        learnt, only_asked = np.sort(keys.values[learn]), distinct(keys.values[~learn])
-        starts = run_starts(learnt)
-        counts = np.pad(np.diff(starts, append=len(learnt)), (0, len(only_asked)))
-        return np.concatenate([learnt[starts], only_asked]), counts.astype(np.uint32)
+        (learnt, counts), only_asked = counted(keys.values[learn]), distinct(keys.values[~learn])
+        return np.concatenate([learnt, only_asked]), np.pad(counts, (0, len(only_asked)))
 
     def code(batch: pa.RecordBatch, bits_of: ValuesOf) -> dict:
         keys = _gram_keys(batch["text"], depth)

@@ -133,6 +133,13 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct values, and how often each occurs."""
+    ordered = np.sort(values)
+    starts = run_starts(ordered)
+    return ordered[starts], np.diff(starts, append=len(ordered)).astype(np.uint32)
+
+
 def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash eight bytes at a time: the first eight of every span, then the rest of the long ones."""
     windows = eight_byte_windows(data)

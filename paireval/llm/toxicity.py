@@ -2,9 +2,10 @@
 
 As in Wang and Manning (2012), a feature is the presence of an n-gram times the log of how much
 likelier that is in toxic than in clean documents, and a linear model is fitted on those features.
+N-grams lie within one word, with the spaces around it, and are known by 64-bit hashes.
 
 Only n-grams that clearly point to toxicity become features, and no weight is negative. So harmless
-text cannot dilute abuse, however much of it there is, and long texts do not gather noise.
+text cannot dilute abuse, however much of it there is, and long texts gather little noise.
 """
 
 import math
@@ -20,40 +21,47 @@ from pyspark.sql import functions as F
 from paireval.llm.frames import bounded_sample, settle
 from paireval.llm.logistic import Indicators, Linear, fit_logistic, probability
 from paireval.llm.tables import id_and_text, usable_labels
-from paireval.llm.texts import BY_WHITE_SPACE, bounds_of, by_slice, distinct, encoded, slices
+from paireval.llm.tally import Tally
+from paireval.llm.texts import (
+    BY_WHITE_SPACE,
+    ODD_MULTIPLIER,
+    Ragged,
+    bounds_of,
+    by_slice,
+    counted,
+    distinct,
+    encoded,
+    slices,
+)
 from paireval.operators.basics import aggregate, fetch_small, project
 from paireval.operators.joins import broadcast_if_small
 
-NGRAM_LENGTHS = (3, 4, 5)
+NGRAM_LENGTHS = (3, 5, 7, 9)
 
-_HASH_BITS = 22
-_MULTIPLIER = np.uint32(0x9E3779B1)
-# Where an n-gram would run past the end of its text. Every text has it, so it counts documents.
-_TEXT_END = 1 << _HASH_BITS
 _SMOOTHING = 1.0
-# A feature has a G statistic that chance reaches once in ten thousand tries, and a ratio of e².
-_LEAST_EVIDENCE = 15.0
+# A feature has a G statistic that chance reaches once in a thousand tries, and a ratio of e².
+_LEAST_EVIDENCE = 11.0
 _LEAST_LOG_RATIO = 2.0
-_PENALTY = 1.0
+_PENALTY = 0.5
 
 
 @dataclass(frozen=True)
 class Ngrams:
-    """The hashed n-grams that serve as features, with their log-count ratios."""
+    """The n-grams that serve as features, with their log-count ratios."""
 
     lengths: Sequence[int]
-    buckets: np.ndarray
+    hashes: np.ndarray
     log_ratios: np.ndarray
 
     def features(self, texts: pa.Array) -> Indicators:
         """A row for each text, with the ratios of the n-grams that it holds."""
-        buckets, bounds = _ngram_buckets(texts, self.lengths)
-        is_feature = np.zeros(_TEXT_END + 1, bool)
-        is_feature[self.buckets] = True
-        hits = np.flatnonzero(is_feature[buckets])
-        rows = np.searchsorted(bounds, hits % buckets.shape[1], "right") - 1
-        rows, found = np.divmod(distinct(rows * _TEXT_END + buckets.ravel()[hits]), _TEXT_END)
-        return Indicators(rows, np.searchsorted(self.buckets, found), len(texts), self.log_ratios)
+        known, entries = pa.array(self.hashes), []
+        for hashes, bounds in _ngrams(texts, self.lengths):
+            columns = pc.index_in(hashes, known)
+            rows = np.searchsorted(bounds, np.flatnonzero(columns.is_valid()), "right") - 1
+            entries.append(rows << 32 | columns.drop_null().to_numpy())
+        rows, columns = np.divmod(distinct(np.concatenate(entries)), 1 << 32)
+        return Indicators(rows, columns, len(texts), self.log_ratios)
 
 
 @dataclass(frozen=True)
@@ -92,7 +100,7 @@ def fit_toxicity(
     *,
     label_column: str = "toxic",
     ngram_lengths: Sequence[int] = NGRAM_LENGTHS,
-    max_features: int = 16_384,
+    max_features: int = 65_536,
     max_fit_rows: int = 50_000,
     max_fit_entries: int = 3_000_000,
     seed: int = 0,
@@ -105,13 +113,14 @@ def fit_toxicity(
     Null and contradictory labels are ignored, as are those without a document. If the labels are
     too few to show any toxic n-gram, the model gives every text the same score below 0.5.
     """
-    documents, labels = id_and_text(documents), settle(usable_labels(labels, label_column))
+    documents = id_and_text(documents)
+    labels = settle(usable_labels(labels, label_column).join(documents, "doc_id", "left_semi"))
     labelled = documents.join(broadcast_if_small(labels), "doc_id")
-    counts = settle(_count_ngrams(labelled, ngram_lengths))
-    _, n_clean, n_toxic = counts.where(f"bucket = {_TEXT_END}").first() or (None, 0, 0)
-    telling = _telling_ngrams(counts, n_clean, n_toxic).limit(max_features)
-    telling = fetch_small(telling, max_features, "the n-grams").sort_by("bucket")
-    ngrams = Ngrams(ngram_lengths, telling["bucket"].to_numpy(), telling["log_ratio"].to_numpy())
+    n_clean, n_toxic = labelled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+    telling = _telling_ngrams(_count_ngrams(labelled, ngram_lengths), n_clean, n_toxic)
+    telling = fetch_small(settle(telling.limit(max_features)), max_features, "the n-grams")
+    hashes = telling["ngram"].to_numpy().view(np.uint64)
+    ngrams = Ngrams(ngram_lengths, hashes, telling["log_ratio"].to_numpy())
     if not len(telling):
         return ToxicityModel(ngrams, Linear(np.zeros(0), -math.log(2 + n_clean / (n_toxic + 1))))
 
@@ -124,20 +133,17 @@ def fit_toxicity(
 
 
 def _count_ngrams(labelled: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """For each ``bucket`` of n-grams, how many ``clean`` and ``toxic`` documents hold it."""
+    """For each ``ngram``, how many ``clean`` and ``toxic`` documents hold it."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * (_TEXT_END + 1), np.int32)
-        for batch in slices(batches):
-            buckets, bounds = _ngram_buckets(batch["text"], lengths)
-            for label, start, stop in zip(batch["label"].to_pylist(), bounds, bounds[1:]):
-                counts[2 * distinct(buckets[:, start:stop]) + label] += 1
-        seen = distinct(np.flatnonzero(counts > 0) // 2)
-        clean, toxic = counts[2 * seen], counts[2 * seen + 1]
-        yield pa.record_batch({"bucket": seen, "clean": clean, "toxic": toxic})
+    def marked_ngrams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        by_text = zip(*(ngrams.lists() for ngrams in _ngrams(batch["text"], lengths)))
+        held = (distinct(np.concatenate(of_all_lengths)) for of_all_lengths in by_text)
+        labels = batch["label"].to_pylist()
+        return counted(np.concatenate([own | label for own, label in zip(held, labels)]))
 
-    per_task = labelled.mapInArrow(count, "bucket BIGINT, clean INT, toxic INT")
-    return aggregate(per_task, ["bucket"], clean="sum(clean)", toxic="sum(toxic)")
+    totals = Tally.of(labelled, marked_ngrams).totals(at_least=1)
+    toxic = "sum(n * (key & 1))"
+    return aggregate(totals, ["key & -2 AS ngram"], clean=f"sum(n) - {toxic}", toxic=toxic)
 
 
 def _telling_ngrams(counts: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
@@ -152,13 +158,13 @@ def _telling_ngrams(counts: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
 
     apart = f"{log_likelihood('clean', n_clean)} + {log_likelihood('toxic', n_toxic)}"
     rated = project(
-        counts.where(f"bucket < {_TEXT_END}"),
+        counts.where("toxic > 1"),
         "*",
         log_ratio=f"{log_rate('toxic', n_toxic)} - {log_rate('clean', n_clean)}",
         evidence=f"2 * ({apart} - ({log_likelihood('clean + toxic', n_clean + n_toxic)}))",
     )
     telling = rated.where(f"log_ratio >= {_LEAST_LOG_RATIO} AND evidence >= {_LEAST_EVIDENCE}")
-    return telling.orderBy(F.desc("evidence"), "bucket")
+    return telling.orderBy(F.desc("evidence"), "ngram")
 
 
 def _fetch_features(sample: DataFrame, ngrams: Ngrams, limit: int) -> tuple[Indicators, np.ndarray]:
@@ -180,20 +186,21 @@ def _fetch_features(sample: DataFrame, ngrams: Ngrams, limit: int) -> tuple[Indi
     return features, table["label"].to_numpy()
 
 
-def _ngram_buckets(texts: pa.Array, lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram of each length at each character of the lower-cased texts, and their bounds."""
+def _ngrams(texts: pa.Array, lengths: Sequence[int]) -> Iterator[Ragged]:
+    """For each length, the n-grams of the lower-cased texts. The lowest bit of a hash is 0."""
     spaced = (text.translate(BY_WHITE_SPACE) for text in encoded(texts))
-    padded = [f" {text.decode(errors='replace').lower()} " for text in spaced]
-    bounds = bounds_of([len(text) for text in padded])
-    joined = "".join(padded) + " " * max(lengths)
+    lowered = [text.decode(errors="replace").lower() for text in spaced]
+    bounds = bounds_of([len(text) + 1 for text in lowered])
+    joined = " ".join(["", *lowered, " " * max(lengths)])
     characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-    buckets = np.empty((len(lengths), bounds[-1]), np.uint32)
-    hashes = np.ones(bounds[-1], np.uint32)
+    in_word, doubled = characters != ord(" "), 2 * characters.astype(np.uint64)
+    hashes, unbroken = np.full(bounds[-1], 2, np.uint64), np.ones(bounds[-1], bool)
     for length in range(1, max(lengths) + 1):
-        hashes += characters[length - 1 :][: len(hashes)]
-        hashes *= _MULTIPLIER
-        hashes ^= hashes >> 15
+        last = slice(length - 1, length - 1 + len(hashes))
+        hashes += doubled[last]
+        hashes *= np.uint64(ODD_MULTIPLIER)
         if length in lengths:
-            row = np.right_shift(hashes, 32 - _HASH_BITS, out=buckets[lengths.index(length)])
-            row[np.maximum(bounds[1:, None] - np.arange(1, max(length, 2)), 0)] = _TEXT_END
-    return buckets, bounds
+            starts = np.flatnonzero(unbroken)
+            yield Ragged(hashes[starts], np.searchsorted(starts, bounds))
+        if length > 1:
+            unbroken &= in_word[last]
