@@ -1,7 +1,7 @@
 """Packing documents into training sequences by best fit, under conflict constraints.
 
 As in Ding et al. (2024), a document is cut only if it is longer than a sequence, and the pieces go,
-longest first, into the bin that they fill most tightly. Here a bin also carries two bitmaps: the
+hardest first, into the bin that they fill most tightly. Here a bin also carries two bitmaps: the
 duplicate clusters that it holds, and the sources of which it may take no more. The search starts
 at the tightest bin with room, and goes on through its successors until one is compatible.
 
@@ -24,9 +24,11 @@ from paireval.llm.texts import word_count, word_list
 from paireval.operators.basics import aggregate, project
 
 CAPACITY = 2048
-MAX_PER_SOURCE = 4
+MAX_PER_SOURCE = 2
 POOL_PIECES = 8192
 
+_CONFLICT_WEIGHT = 2.0
+
 _PIECE_COLUMNS = ("doc_id", "text_hash", "copy", "first_word", "n_words", "source", "cluster_id")
 _PLACEMENTS = """doc_id BIGINT, text_hash BIGINT, copy BIGINT, first_word BIGINT, n_words BIGINT,
     source STRING, cluster_id BIGINT, bin_id BIGINT, bin_offset BIGINT"""
@@ -80,10 +82,12 @@ def pack_best_fit(
     pieces = project(pieces, "*", n_words=f"least(size - first_word, {capacity})", pool=pool)
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in _PIECE_COLUMNS if name != "n_words"]
-        pool = pool.sort_by([("n_words", "descending"), *ties])
-        columns = (pool[name].to_pylist() for name in ("n_words", "source", "cluster_id"))
-        bins, offsets = np.array(list(best_fit(*columns, capacity, max_per_source)), np.int64).T
+        def described() -> Iterator[list]:
+            return (pool[name].to_pylist() for name in ("n_words", "source", "cluster_id"))
+
+        pool = pool.sort_by([(name, "ascending") for name in _PIECE_COLUMNS])
+        pool = pool.take(hardest_first(*described(), capacity, max_per_source))
+        bins, offsets = np.array(list(best_fit(*described(), capacity, max_per_source)), np.int64).T
         bin_ids = pa.array(pool["pool"].to_numpy() << 32 | bins)
         placed = pool.select(_PIECE_COLUMNS).append_column("bin_id", bin_ids)
         return placed.append_column("bin_offset", pa.array(offsets))
@@ -116,6 +120,30 @@ def packed_sequences(documents: DataFrame, placements: DataFrame) -> DataFrame:
     return project(bins, ["bin_id", "n_words"], doc_ids="pieces.doc_id", texts="pieces.text")
 
 
+def hardest_first(
+    sizes: Sequence[int],
+    sources: Sequence[Hashable],
+    clusters: Sequence[Hashable],
+    capacity: int,
+    max_per_source: int | None,
+) -> list[int]:
+    """The order in which to place pieces: by size plus conflicts (Muritiba et al., 2010).
+
+    A large cluster or source needs many bins, however small its pieces are. Placed last, they
+    would find all bins full and open new ones; placed early, they leave room that others fill.
+    """
+    fewest_bins = sum(sizes) / capacity
+    in_source, in_cluster = Counter(sources), Counter(clusters)
+    in_source[None] = in_cluster[None] = 0
+
+    def hardness(piece: int) -> float:
+        for_source = in_source[sources[piece]] / max_per_source if max_per_source else 0
+        bins_needed = max(for_source, in_cluster[clusters[piece]])
+        return sizes[piece] / capacity + _CONFLICT_WEIGHT * bins_needed / fewest_bins
+
+    return sorted(range(len(sizes)), key=hardness, reverse=True)
+
+
 def best_fit(
     sizes: Sequence[int],
     sources: Sequence[Hashable],
