@@ -41,7 +41,8 @@ _WORD_BUCKETS = 64
 # ASCII characters one by one and all other bytes together, hashed words, and five measures.
 _CONTENT_WIDTH = 129 + _WORD_BUCKETS + 5
 _METADATA_BUCKETS = 1 << 14
-_LEAST_SPREAD = 0.05
+# Shares vary far less than indicators do, so they are stretched to bear the same penalty.
+_CONTENT_SCALE = 10.0
 _PENALTY = 3.0
 _PSEUDO_LABEL_IMPORTANCE = 0.3
 _CALIBRATING_ONE_IN = 4
@@ -147,12 +148,12 @@ def _fit_view(view: str, known: pa.Table, lessons: pa.Table, held_back: pa.Table
     labels = np.concatenate([rows["label"].to_numpy() for rows in (known, lessons)])
     importance = np.repeat([1.0, _PSEUDO_LABEL_IMPORTANCE], [len(known), len(lessons)])
     features = _features(view, described)
-    centre, spread = np.zeros(features.shape[1]), 1.0
+    centre = np.zeros(features.shape[1])
     if isinstance(features, np.ndarray) and len(features):
-        centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), _LEAST_SPREAD)
-        features = (features - centre) / spread
+        centre = features.mean(axis=0)
+        features -= centre
     fitted = fit_logistic(features, labels, importance=importance, penalty=_PENALTY)
-    raw = Linear(fitted.weights / spread, fitted.intercept - centre @ (fitted.weights / spread))
+    raw = Linear(fitted.weights, fitted.intercept - centre @ fitted.weights)
 
     log_odds = raw(_features(view, held_back[view].combine_chunks()))
     scaling = _corrected(Linear(np.ones(1), 0.0), log_odds[:, None], held_back)
@@ -204,7 +205,7 @@ def _confident(
 def _features(view: str, described: pa.Array) -> Features:
     if view == "content":
         levels = np.frombuffer(b"".join(described.to_pylist()), np.uint8)
-        return levels.reshape(-1, _CONTENT_WIDTH) / 255
+        return levels.reshape(-1, _CONTENT_WIDTH) * (_CONTENT_SCALE / 255)
     rows, buckets = pc.list_parent_indices(described).to_numpy(), described.flatten().to_numpy()
     return Indicators(rows, buckets, len(described), np.ones(_METADATA_BUCKETS))
 
