@@ -1,7 +1,8 @@
 """Small building blocks: named SQL expressions, durable intermediates and bounded collects."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -13,6 +14,10 @@ from pyspark.sql.types import StructType
 
 from paireval.storage import shared_folder
 
+Record = dict[str, Any]
+
+_RECORDS_PER_BATCH = 256
+
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, each given as ``name="SQL expression"``."""
@@ -60,6 +65,25 @@ def fetch_small(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
+def map_records(
+    rows: DataFrame, convert: Callable[[Iterator[Record]], Iterator[Record]], schema: str
+) -> DataFrame:
+    """Stream each partition through a function, for work such as file access that goes by row."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (
+            record
+            for batch in batches
+            for start in range(0, len(batch), _RECORDS_PER_BATCH)
+            for record in batch.slice(start, _RECORDS_PER_BATCH).to_pylist()
+        )
+        for converted in batched(convert(records), _RECORDS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(converted, fields)
+
+    return rows.mapInArrow(run, schema)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -21,7 +21,7 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
-_OPTIONS = {"parquet": {}, "csv": _CSV_OPTIONS, "json": {"ignoreNullFields": False}}
+_OPTIONS = {"parquet": {}, "csv": _CSV_OPTIONS, "json": {"ignoreNullFields": False}, "text": {}}
 
 # A CSV file with line breaks in its fields is read by a single task, so none may grow large.
 _CSV_RECORDS_PER_FILE = 500_000
@@ -76,12 +76,14 @@ def write_and_read(
     return read(rows.sparkSession, path, rows.schema, file_format, by=by)
 
 
-def write_no_rows(like: DataFrame, path: str, partition: Mapping[str, str]) -> None:
-    """Replace one folder of a Parquet result, if it exists, by one without rows."""
+def write_no_rows(
+    like: DataFrame, path: str, partition: Mapping[str, object], file_format: str = "parquet"
+) -> None:
+    """Replace one folder of a result, if it exists, by one without rows."""
     storage.claim(like.sparkSession, path)
     for column, value in partition.items():
         names = {unquote(name): name for name in storage.child_names(like.sparkSession, path)}
         if f"{column}={value}" not in names:
             return
         path = f"{path}/{names[f'{column}={value}']}"
-    like.drop(*partition).limit(0).write.parquet(path, mode="overwrite")
+    like.drop(*partition).limit(0).write.save(path, file_format, "overwrite")

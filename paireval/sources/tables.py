@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paireval import storage
 from paireval.domain import NATIVE_TEST, SPLITS
 from paireval.functions.labels import class_by_alias, class_by_number
-from paireval.functions.literals import one_of
+from paireval.functions.literals import literal, one_of
 from paireval.operators.basics import concurrently, derive, empty_frame, fetch_small
 from paireval.operators.text import normalise
 from paireval.sources import aliases
@@ -21,6 +21,8 @@ SCHEMAS = {
     "native_pairs": """pair_id BIGINT, corpus STRING, premise STRING, hypothesis STRING,
         label STRING, genre STRING, annotator STRING, annotated_at TIMESTAMP""",
     "uploaded_files": "file_id BIGINT, path STRING, uploaded_at TIMESTAMP, content BINARY",
+    "corpus_files": "file_id BIGINT, corpus STRING, split STRING, path STRING",
+    "corpus_file_blocks": "file_id BIGINT, block_no BIGINT, content BINARY",
     "training_runs": """run_id BIGINT, corpus STRING, random_state INT, learning_rate DOUBLE,
         weight_decay DOUBLE, batch_size INT, max_epochs INT, patience INT, fp16 BOOLEAN,
         started_at TIMESTAMP""",
@@ -33,6 +35,7 @@ SCHEMAS = {
         logits ARRAY<FLOAT>, scored_at TIMESTAMP""",
     "frozen_model": "word STRING, shared_weights ARRAY<DOUBLE>, novel_weights ARRAY<DOUBLE>",
     "subword_vocab": "token_id BIGINT, piece STRING",
+    "pretrained_vectors": "piece STRING, vector ARRAY<FLOAT>",
     "label_aliases": "spelling STRING, label INT",
     "header_aliases": "spelling STRING, canonical STRING",
 }
@@ -60,11 +63,16 @@ def require_columns(present: Sequence[str], required: Iterable[str], source: str
 
 
 class Tables:
-    """Reads the tables of one data folder under their declared schemas."""
+    """Reads the tables of one data folder under their declared schemas.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    Given a ``corpus``, the rows of all others are left out at the scan. A filter on a job's result
+    cannot do that once texts have been normalised.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, corpus: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.corpus = corpus
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -85,6 +93,8 @@ class Tables:
         by id, if the table is too small for its scan to occupy them. Larger tables are left alone.
         """
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if self.corpus is not None and "corpus" in rows.columns:
+            rows = rows.where(f"corpus = {literal(self.corpus)}")
         return self._spread(rows, name) if spread else rows
 
     def read_if_present(self, name: str) -> DataFrame:

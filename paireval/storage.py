@@ -1,7 +1,9 @@
 """Folders and small files on any file system that Spark can reach."""
 
+import atexit
 import json
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -10,6 +12,7 @@ from typing import Any
 from urllib.parse import quote, urlsplit
 
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from paireval.session import is_local
@@ -22,7 +25,8 @@ _SIGNS_OF_DAMAGE = ("ChecksumException", "EOFException")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines share, which is also made Spark's checkpoint folder.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which is
+    removed when the program ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -31,6 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="paireval-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     folder = folder.rstrip("/")
     if not in_use or urlsplit(folder).path not in in_use:
         context.setCheckpointDir(folder)
@@ -82,6 +87,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def reach(uri: str) -> tuple[FileSystem, str]:
+    """pyarrow's file system for a full URI, and the path in it. This works inside tasks too."""
+    return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
