@@ -1,23 +1,26 @@
-"""The integrity gate that a corpus must pass before training, and the evidence it leaves."""
+"""The integrity gate that a corpus must pass before training, and the evidence it leaves.
+
+Evidence is saved as a set of JSON documents: one per corpus in ``corpora``, and one with the
+SHA-256 of each input file in ``input_files``. That is the layout for any number of files.
+"""
 
-import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql import DataFrame, SparkSession
 
-from paireval.domain import CLASS_NAMES, NATIVE_TEST, SPLITS, TRAIN
+from paireval.domain import BENCHMARK_SPLITS, CLASS_NAMES, NATIVE_TEST, SPLITS, TRAIN
 from paireval.operators.basics import aggregate, concurrently, materialise, project
 from paireval.operators.integrity import profile_splits, run_checks
 from paireval.operators.script import passes
 from paireval.settings import ScriptRule
 from paireval.sources import sinks
-from paireval.sources.fingerprints import fingerprint_files
+from paireval.sources.fingerprints import FINGERPRINTS, fingerprint_files
 from paireval.sources.tables import Tables
 from paireval.storage import output_folder
 
-_MOST_FILES_IN_A_DOCUMENT = 10_000
+_VERDICT_SCHEMA = """corpus STRING, corpus_passed BOOLEAN,
+    checks ARRAY<STRUCT<check_name: STRING, violations: BIGINT, passed: BOOLEAN>>"""
 
 _STATISTICS_SCHEMA = """
     corpus STRING,
@@ -29,27 +32,37 @@ _STATISTICS_SCHEMA = """
         script: STRUCT<mean_ratio: DOUBLE, min_ratio: DOUBLE, pct_pure: DOUBLE, passed: BOOLEAN>,
         shared_with: STRUCT<train: BIGINT, validation: BIGINT, test: BIGINT, native_test: BIGINT>
     >>,
+    split_sizes ARRAY<BIGINT>,
+    published_sizes ARRAY<BIGINT>,
     leakage STRING,
-    input_files_at STRING,
-    input_files ARRAY<STRUCT<path: STRING, size_bytes: BIGINT, sha256: STRING>>
+    n_input_files BIGINT,
+    input_files_at STRING
 """
 
 
+class DocumentSet(NamedTuple):
+    """Saved evidence: a row for each corpus, and one for each file that it was read from."""
+
+    corpora: DataFrame
+    input_files: DataFrame
+
+
 def verify_data(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
+    corpus: str | None = None,
     script: ScriptRule = ScriptRule(),
 ) -> DataFrame:
     """Check each corpus's labels, empty texts, published sizes, script and leakage.
 
     Every check sees all examples and counts its violations. Only a training pair that recurs in
-    another split of its own corpus is leakage. Writes the verdicts, with the SHA-256 of every
-    input file, as one JSON document per corpus in ``gate``.
+    another split of its own corpus is leakage. Writes each corpus's verdict, and the SHA-256 of
+    every input file, to ``gate``.
     """
     folder = output_folder(spark, out_dir, "verify_data")
-    return Inspection(Tables(spark, data_dir), folder, script).record_checks()
+    return Inspection(Tables(spark, data_dir, corpus), folder, script).record_checks()
 
 
 def dataset_stats(
@@ -57,26 +70,39 @@ def dataset_stats(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    corpus: str | None = None,
     script: ScriptRule = ScriptRule(),
 ) -> DataFrame:
     """Document each split's size, labels, distinct pairs, script and overlap with training data.
 
-    Writes one nested JSON document per corpus in ``dataset_stats``, and returns the splits as
-    read back from there.
+    Writes one nested JSON document per corpus, and the SHA-256 of every input file, to
+    ``dataset_stats``. Returns the splits as read back from there.
     """
     folder = output_folder(spark, out_dir, "dataset_stats")
-    Inspection(Tables(spark, data_dir), folder, script).record_statistics()
+    Inspection(Tables(spark, data_dir, corpus), folder, script).record_statistics()
     return project(
-        read_statistics(spark, folder).selectExpr("corpus", "inline(splits)"),
+        read_statistics(spark, folder).corpora.selectExpr("corpus", "inline(splits)"),
         ["corpus", "split", "n_rows", "expected_rows", "labels.*", "unique_pairs"],
         pairs_in_train=f"shared_with.{TRAIN}",
         mean_ratio="script.mean_ratio",
     )
 
 
-def read_statistics(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_statistics(spark: SparkSession, out_dir: str) -> DocumentSet:
     """The documents that ``dataset_stats`` saved in an output folder."""
-    return sinks.read(spark, f"{out_dir}/dataset_stats", _STATISTICS_SCHEMA, "json", by=["corpus"])
+    return _read_documents(spark, f"{out_dir}/dataset_stats", _STATISTICS_SCHEMA)
+
+
+def read_verdicts(spark: SparkSession, out_dir: str) -> DocumentSet:
+    """The documents that ``verify_data`` saved in an output folder."""
+    return _read_documents(spark, f"{out_dir}/gate", _VERDICT_SCHEMA)
+
+
+def read_evidence(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each corpus with its saved statistics and verdict together, as the struct ``integrity``."""
+    statistics, verdicts = read_statistics(spark, out_dir), read_verdicts(spark, out_dir)
+    both = statistics.corpora.join(verdicts.corpora, "corpus")
+    return project(both, "corpus", integrity="struct(*)")
 
 
 class Inspection:
@@ -95,12 +121,8 @@ class Inspection:
             examples = tables.examples(splits, normalised=True)
             return materialise(profile_splits(examples, tables.read("batch_manifest"), script))
 
-        def fingerprint() -> Column:
-            files = fingerprint_files(self._spark, [tables.path(name) for name in sources])
-            saved = sinks.write_and_read(files, f"{folder}/input_files", "json")
-            listed = [file.asDict() for file in sorted(saved.take(_MOST_FILES_IN_A_DOCUMENT + 1))]
-            text = json.dumps(listed) if len(listed) <= _MOST_FILES_IN_A_DOCUMENT else None
-            return F.from_json(F.lit(text).cast("string"), ArrayType(saved.schema))
+        def fingerprint() -> DataFrame:
+            return materialise(fingerprint_files(self._spark, list(map(tables.path, sources))))
 
         self.profile, self._input_files = concurrently(self._spark, profile, fingerprint)
 
@@ -112,7 +134,7 @@ class Inspection:
             ["corpus", "corpus_passed"],
             checks="sort_array(collect_list(struct(check_name, violations, passed)))",
         )
-        sinks.write(self._with_inputs(verdicts), f"{self._folder}/gate", "json", by=["corpus"])
+        self._write_documents(verdicts, "gate")
         return checks
 
     def record_statistics(self) -> None:
@@ -120,21 +142,40 @@ class Inspection:
         label_counts = ", ".join(f"n_{name}" for name in (*CLASS_NAMES, "unlabelled"))
         shared = ", ".join(f"IF(split = '{s}', NULL, shared_with_{s}) AS {s}" for s in SPLITS)
         script_passed = passes("mean_ratio", self._script)
+
+        def per_split(size: str, splits: Sequence[str]) -> str:
+            sizes = (f"coalesce(sum({size}) FILTER (WHERE split = '{s}'), 0)" for s in splits)
+            return f"array({', '.join(sizes)})"
+
+        leaks = f"count_if(split = '{TRAIN}' AND shared_with_any > 0) > 0"
         documents = aggregate(
-            self.profile.where("n_rows > 0"),
+            self.profile,
             ["corpus"],
             splits=f"""sort_array(collect_list(struct(
                 split, n_rows, expected_rows, n_empty, unique_pairs,
                 struct({label_counts}) AS labels,
                 struct(mean_ratio, min_ratio, pct_pure, {script_passed} AS passed) AS script,
                 struct({shared}) AS shared_with
-            )))""",
-            leakage=f"IF(bool_or(split = '{TRAIN}' AND shared_with_any > 0), 'FAIL', 'PASS')",
+            )) FILTER (WHERE n_rows > 0))""",
+            split_sizes=per_split("n_rows", SPLITS),
+            published_sizes=per_split("expected_rows", BENCHMARK_SPLITS),
+            leakage=f"IF({leaks}, 'FAIL', 'PASS')",
         )
-        path = f"{self._folder}/dataset_stats"
-        sinks.write(self._with_inputs(documents), path, "json", by=["corpus"])
+        self._write_documents(documents.where("size(splits) > 0"), "dataset_stats")
+
+    def _write_documents(self, corpora: DataFrame, name: str) -> None:
+        files, folder = self._input_files, f"{self._folder}/{name}"
+        inputs = {"n_input_files": f"{files.count()}L", "input_files_at": f"'{name}/input_files'"}
+        corpora = project(corpora, "*", **inputs)
+        concurrently(
+            self._spark,
+            lambda: sinks.write(corpora, f"{folder}/corpora", "json", by=["corpus"]),
+            lambda: sinks.write(files, f"{folder}/input_files", "json"),
+        )
+
 
-    def _with_inputs(self, documents: DataFrame) -> DataFrame:
-        """Point to the list of fingerprints, and repeat it inside unless it is very long."""
-        location = F.lit(f"{self._folder}/input_files")
-        return documents.withColumns({"input_files_at": location, "input_files": self._input_files})
+def _read_documents(spark: SparkSession, folder: str, schema: str) -> DocumentSet:
+    return DocumentSet(
+        sinks.read(spark, f"{folder}/corpora", schema, "json", by=["corpus"]),
+        sinks.read(spark, f"{folder}/input_files", FINGERPRINTS, "json"),
+    )
