@@ -22,8 +22,5 @@ CORPUS_SPLIT = ("corpus", "split")
 CHECKPOINT = ("run_id", "step")
 EVALUATION = ("run_id", "step", "split")
 
-# Corpora are few however large they grow, so a list of them may be collected.
-MAX_CORPORA = 256
-
 # The most words, or sub-word tokens, that a model reads of one pair.
 LENGTH_BUDGET = 128

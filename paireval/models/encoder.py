@@ -1,26 +1,26 @@
-"""A sub-word encoder with a classification head, and the pretraining of its embeddings.
+"""A small encoder over pretrained sub-word vectors, with a classification head.
 
 The encoder is a deep averaging network (Iyyer et al., 2015). It pools the embeddings of three
 groups of tokens: the premise's, the hypothesis's that the premise shares, and its novel ones.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from paireval.domain import CLASS_NAMES, LENGTH_BUDGET
+from paireval.domain import CLASS_NAMES
 from paireval.models.batches import Bags, logit_errors, sum_by
 from paireval.models.subwords import with_tokens
-from paireval.operators.basics import aggregate, fetch_small, materialise, project
+from paireval.operators.basics import project
 
 _GROUPS = (
     "array_distinct(premise_tokens)",
     "array_intersect(hypothesis_tokens, premise_tokens)",
     "array_except(hypothesis_tokens, premise_tokens)",
 )
-_EMBEDDING_NORM = 0.5
 
 
 @dataclass(frozen=True)
@@ -31,10 +31,11 @@ class SubwordEncoder:
     """
 
     pieces: tuple[str, ...]
-    width: int = 16
-    token_budget: int = LENGTH_BUDGET
+    width: int
     class_names: tuple[str, ...] = CLASS_NAMES
-    origin: str = "training texts"
+    origin: str = "random values"
+
+    length_budget: ClassVar[str] = "none"
 
     @property
     def vocabulary(self) -> dict[str, int]:
@@ -47,7 +48,7 @@ class SubwordEncoder:
             f"transform({tokens}, token -> int(token * {len(_GROUPS)} + {number}))"
             for number, tokens in enumerate(_GROUPS)
         )
-        tokenised = with_tokens(pairs, self.vocabulary, self.token_budget)
+        tokenised = with_tokens(pairs, self.vocabulary, budget=None)
         return project(tokenised, pairs.columns, features=f"concat({groups})")
 
     def initial_weights(self, seed: int) -> np.ndarray:
@@ -56,13 +57,13 @@ class SubwordEncoder:
         shape = (len(self.pieces) + n_inputs + len(self.class_names), self.width)
         return np.random.default_rng(seed).normal(0, n_inputs**-0.5, shape)
 
-    def pretrained_weights(self, embeddings: DataFrame, seed: int) -> np.ndarray:
-        """A fresh head over embeddings given as ``row`` and ``vector``, scaled to one length."""
-        table = fetch_small(embeddings, len(self.pieces), "the embeddings")
-        vectors = pc.list_flatten(table["vector"]).to_numpy().reshape(table.num_rows, self.width)
-        lengths = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    def pretrained_weights(self, vectors: Mapping[str, Sequence[float]], seed: int) -> np.ndarray:
+        """A fresh head over the vectors of pieces; a piece without one starts at random."""
+        rows = {piece: row for piece, row in self.vocabulary.items() if piece in vectors}
+        if not rows:
+            raise ValueError(f"{self.origin} has a vector for no piece of the vocabulary")
         weights = self.initial_weights(seed)
-        weights[table["row"].to_numpy()] = _EMBEDDING_NORM * vectors / lengths
+        weights[list(rows.values())] = [vectors[piece] for piece in rows]
         return weights
 
     def logits(self, weights: np.ndarray, bags: Bags) -> np.ndarray:
@@ -100,28 +101,3 @@ class SubwordEncoder:
         novelty = n_novel / np.maximum(n_shared + n_novel, 1)
         inputs = np.column_stack([pooled, novelty, np.ones(bags.size)])
         return tokens, pools, scales, inputs, np.tanh(inputs @ hidden_layer)
-
-
-def pretrain_embeddings(pairs: DataFrame, encoder: SubwordEncoder, seed: int) -> DataFrame:
-    """A ``vector`` per embedding ``row``, learned from texts alone: alike where neighbours are.
-
-    A vector is a random projection of the token's positive pointwise mutual information with the
-    tokens beside it (Levy and Goldberg, 2014). After the first count, sizes depend only on the
-    vocabulary.
-    """
-    tokenised = with_tokens(pairs, encoder.vocabulary, budget=None)
-    texts = project(tokenised, tokens="explode(array(premise_tokens, hypothesis_tokens))")
-    neighbours = "inline(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (token, follower)"
-    adjacent = texts.selectExpr(neighbours).dropna()
-    counted = aggregate(adjacent, ["token", "follower"], n="count(*)")
-    both_ways = counted.selectExpr("n", "stack(2, token, follower, follower, token) AS (a, b)")
-    together = materialise(aggregate(both_ways, ["a", "b"], n="double(sum(n))"))
-    total = together.selectExpr("coalesce(sum(n), 0)").first()[0]
-    by_chance = "sum(n) OVER (PARTITION BY a) * sum(n) OVER (PARTITION BY b)"
-    weighted = project(
-        together, ["a", "b"], weight=f"greatest(ln(n * {total}D / ({by_chance})), 0)"
-    )
-    axes = ", ".join(
-        f"sum(weight * signum(xxhash64({seed}, {axis}, b)))" for axis in range(encoder.width)
-    )
-    return aggregate(weighted, ["a AS row"], vector=f"array({axes})")

@@ -21,7 +21,10 @@ _MAX_WORDS = 2_000_000
 
 
 class PairModel(Protocol):
-    """Anything that scores pairs. Jobs that take a ``model`` accept any such object."""
+    """Anything that scores pairs. Jobs that take a ``model`` accept any such object.
+
+    It may have a text ``length_budget``, which saved metrics then record.
+    """
 
     def with_logits(self, pairs: DataFrame) -> DataFrame:
         """Add ``logits``, one double per class, from ``premise`` and ``hypothesis``."""
@@ -52,7 +55,7 @@ class WordWeightsModel:
         ]
         context = weights.sparkSession.sparkContext
         self._table = context.broadcast((table["word"].combine_chunks(), np.stack(matrices)))
-        self._budget = budget
+        self._budget, self.length_budget = budget, f"{budget} words"
 
     def with_logits(self, pairs: DataFrame) -> DataFrame:
         """Add ``logits``."""

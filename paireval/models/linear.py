@@ -47,19 +47,25 @@ class WordClassifier:
     class_names: tuple[str, ...] = CLASS_NAMES
     n_features: int = 1 << 18
 
-    def with_features(self, pairs: DataFrame) -> DataFrame:
-        """Add ``features``, the rows of the weight matrix that apply to each pair."""
-
-        def feature(name: str, value: str) -> str:
-            return f"pmod(hash('{name}', {value}), {self.n_features})"
+    @property
+    def length_budget(self) -> str:
+        """How much of a pair the model reads."""
+        return f"{self.word_budget} words" if self.word_budget else "none"
 
+    def with_terms(self, pairs: DataFrame) -> DataFrame:
+        """Add ``terms``, a 32-bit hash of everything that the model sees of each pair."""
         sets, measures = _VIEWS[self.view]
-        of_words = [f"transform({_WORD_SETS[name]}, w -> {feature(name, 'w')})" for name in sets]
-        of_measures = [feature(name, _MEASURES[name]) for name in measures]
-        features = f"concat({', '.join(of_words)}, array({', '.join(of_measures)}))"
+        of_words = [f"transform({_WORD_SETS[name]}, w -> hash('{name}', w))" for name in sets]
+        of_measures = [f"hash('{name}', {_MEASURES[name]})" for name in measures]
+        terms = f"concat({', '.join(of_words)}, array({', '.join(of_measures)}))"
         novel = "array_except(hypothesis_words, premise_words)"
         worded = project(with_words(pairs, self.word_budget), "*", novel_words=novel)
-        return project(worded, pairs.columns, features=features)
+        return project(worded, pairs.drop("terms").columns, terms=terms)
+
+    def with_features(self, pairs: DataFrame) -> DataFrame:
+        """Add ``features``, the weight rows of the terms, just as ``HashingTF`` numbers them."""
+        features = f"transform(terms, term -> pmod(hash(term), {self.n_features}))"
+        return project(self.with_terms(pairs), pairs.columns, features=features)
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """All zero: the problem is convex, so the start needs no randomness."""

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache, partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,12 @@ def load_vocabulary(subword_vocab: DataFrame) -> dict[str, int]:
     return dict(zip(table["piece"].to_pylist(), table["token_id"].to_pylist()))
 
 
+def load_vectors(pretrained_vectors: DataFrame) -> dict[str, np.ndarray]:
+    """The vector of each piece."""
+    table = fetch_small(pretrained_vectors.select("piece", "vector"), _MAX_PIECES, "the vectors")
+    return dict(zip(table["piece"].to_pylist(), table["vector"].to_numpy()))
+
+
 def with_tokens(pairs: DataFrame, vocabulary: Mapping[str, int], budget: int | None) -> DataFrame:
     """Add the arrays ``premise_tokens`` and ``hypothesis_tokens``.
 

@@ -1,9 +1,10 @@
 """Trained models: applying them, saving them and loading any kind of saved model."""
 
 import io
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
-from typing import Any
+from functools import cache
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ Network = WordClassifier | SubwordEncoder
 _NETWORKS = {kind.__name__: kind for kind in (WordClassifier, SubwordEncoder)}
 _DESCRIPTION_FILE = "model.json"
 _WEIGHTS_FILE = "weights.npz"
+_MOST_BYTES_SHARED = 512 << 20
 
 
 @dataclass(frozen=True)
@@ -36,18 +38,24 @@ class TrainedModel:
     network: Network
     weights: np.ndarray
 
+    @property
+    def length_budget(self) -> str:
+        """How much of a pair the model reads."""
+        return self.network.length_budget
+
     def with_logits(self, pairs: DataFrame) -> DataFrame:
         """Add ``logits``."""
         return ModelPerGroup({"all": self}, "'all'").with_logits(pairs)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the weights and then a description, which holds the class names."""
+    def saved(self, spark: SparkSession, folder: str) -> Self:
+        """Write the weights and a description with the class names, and read the model back."""
         storage.write_bytes(spark, f"{folder}/{_WEIGHTS_FILE}", pack(self.weights))
         storage.write_record(spark, f"{folder}/{_DESCRIPTION_FILE}", describe(self.network))
+        return self.load(spark, folder)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TrainedModel":
-        """Read what ``save`` wrote."""
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read what ``saved`` wrote."""
         saved = storage.read_record(spark, f"{folder}/{_DESCRIPTION_FILE}")
         fields = {name: tuple(v) if isinstance(v, list) else v for name, v in saved.items()}
         network = _NETWORKS[fields.pop("kind")](**fields)
@@ -64,27 +72,42 @@ class ModelPerGroup:
     def with_logits(self, pairs: DataFrame) -> DataFrame:
         """Add ``logits``."""
         (network,) = {model.network for model in self.models.values()}
-        packed = {name: pack(model.weights) for name, model in self.models.items()}
-        weights = pairs.sparkSession.sparkContext.broadcast(packed)
+        weights = share_weights(pairs.sparkSession, self.models)
         logits = logits_column(network, weights, self.choice)
         return network.with_features(pairs).withColumn("logits", logits).drop("features")
 
 
-def logits_column(network: Network, packed_weights: Broadcast, choice: str) -> Column:
+def share_weights(spark: SparkSession, models: Mapping[str, TrainedModel]) -> Broadcast:
+    """Broadcast the packed weights of some models by name, unless they are too large for that."""
+    packed = {name: pack(model.weights) for name, model in models.items()}
+    if (size := sum(map(len, packed.values()))) > _MOST_BYTES_SHARED:
+        raise ValueError(f"{len(models)} models of {size:,} bytes are too many to use at once")
+    return spark.sparkContext.broadcast(packed)
+
+
+def logits_column(network: Network, shared_weights: Broadcast, choice: str) -> Column:
     """The logits for the column ``features``, under the weights that ``choice`` names."""
 
     @F.arrow_udf(ArrayType(DoubleType()))
-    def network_logits(names: pa.Array, features: pa.Array) -> pa.Array:
-        logits = np.zeros((len(names), len(network.class_names)))
-        for name in names.unique().to_pylist():
-            rows = pc.indices_nonzero(pc.equal(names, name)).to_numpy()
-            weights = unpack(packed_weights.value[name])
-            logits[rows] = network.logits(weights, as_bags(features.take(rows)))
-        return as_lists(logits)
+    def network_logits(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        weights_of = cache(lambda name: unpack(shared_weights.value[name]))
+        for names, features in batches:
+            logits = np.zeros((len(names), len(network.class_names)))
+            for name in names.unique().to_pylist():
+                rows = pc.indices_nonzero(pc.equal(names, name)).to_numpy()
+                logits[rows] = network.logits(weights_of(name), as_bags(features.take(rows)))
+            yield as_lists(logits)
 
     return network_logits(F.expr(choice), "features")
 
 
+def model_origin(tables: Tables, model: PairModel | str | None = None) -> str:
+    """Where ``load_model`` takes the model from."""
+    if hasattr(model, "with_logits"):
+        return f"a {type(model).__name__} given by the caller"
+    return str(model or tables.path("frozen_model"))
+
+
 def load_model(tables: Tables, model: PairModel | str | None = None) -> PairModel:
     """The model to score with: the one given, the one saved at a path, or the folder's own.
 
@@ -93,7 +116,7 @@ def load_model(tables: Tables, model: PairModel | str | None = None) -> PairMode
     """
     if hasattr(model, "with_logits"):
         return model
-    spark, path = tables.spark, str(model or tables.path("frozen_model"))
+    spark, path = tables.spark, model_origin(tables, model)
     if not (storage.exists(spark, path) and storage.size_in_bytes(spark, path)):
         raise FileNotFoundError(f"There is no saved model at {path}: train one or name another")
     if path.endswith(".onnx"):

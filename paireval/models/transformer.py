@@ -32,6 +32,11 @@ class OnnxModel:
     batch_size: int = 128
     token_budget: int = LENGTH_BUDGET
 
+    @property
+    def length_budget(self) -> str:
+        """How much of a pair the model reads."""
+        return f"{self.token_budget} sub-word tokens"
+
     def with_logits(self, pairs: DataFrame) -> DataFrame:
         """Add ``logits``. Pairs of similar length share a batch, which keeps padding short."""
         pairs.sparkSession.sparkContext.addFile(self.path)

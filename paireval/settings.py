@@ -27,8 +27,9 @@ class Target:
 class Training:
     """How one model is trained.
 
-    ``patience`` is the number of validations in a row without a new best accuracy after which
-    training stops; None never stops early.
+    An epoch is ``updates_per_epoch`` batches, each a Spark job over its share of all training rows;
+    more of them suit more data. ``patience`` is the number of validations in a row without a new
+    best accuracy after which training stops; None never stops early.
     """
 
     seed: int = 42
@@ -37,11 +38,18 @@ class Training:
     patience: int | None = 2
     learning_rate: float = 0.4
     weight_decay: float = 0.01
-    batch_size: int = 128
+    updates_per_epoch: int = 4
 
     def __post_init__(self) -> None:
-        for name in ("epochs", "validations_per_epoch", "batch_size"):
+        for name in ("epochs", "validations_per_epoch", "updates_per_epoch"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
+        if self.updates_per_epoch % self.validations_per_epoch:
+            raise ValueError("updates_per_epoch must be a multiple of validations_per_epoch")
         if self.patience is not None and self.patience < 1:
             raise ValueError("patience must be at least 1, or None")
+
+    @property
+    def updates_per_validation(self) -> int:
+        """How many batches lie between two validations."""
+        return self.updates_per_epoch // self.validations_per_epoch

@@ -1,15 +1,19 @@
 """Gradients, early stopping, checkpoints and resumption."""
 
+import json
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from paireval import storage
+from paireval.models import trained
 from paireval.models.batches import as_bags, log_softmax
 from paireval.models.checkpoints import CheckpointStore, Run
 from paireval.models.encoder import SubwordEncoder
 from paireval.models.linear import WordClassifier
+from paireval.models.regression import fit_regression
 from paireval.models.trainer import Trainer, train_one
 from paireval.operators.basics import derive
 from paireval.settings import Training
@@ -21,6 +25,8 @@ SMALL = WordClassifier(n_features=512)
 def run_through(accuracies, store=None, **settings):
     """A run whose state after step n is all n, validated with the given accuracies."""
     run = Run(SMALL, Training(**settings), 1, 1, np.zeros((2, 4)), np.zeros((2, 4)))
+    if store:
+        store.restore(run)
     for accuracy in accuracies:
         if run.finished:
             break
@@ -66,41 +72,100 @@ def test_training_stops_without_strict_gains(accuracies, settings, steps, best):
     assert (len(run.history), run.best.step, run.best_state[0, 0]) == (steps, best, best)
 
 
-def test_only_the_best_and_the_latest_checkpoint_are_kept(spark, tmp_path):
-    (tmp_path / "step-000001-of-another-run").mkdir()
-    run_through([0.1, 0.7, 0.2, 0.3], CheckpointStore(spark, str(tmp_path)))
-    kept = sorted(path.name[:11] for path in tmp_path.iterdir())
-    assert kept == ["step-000001", "step-000002", "step-000004"]
+def store_in(spark, folder):
+    return CheckpointStore(spark, str(folder), "this run")
+
+
+def steps_kept(folder):
+    saved = folder.glob("*/progress.json")
+    return {path.parent.name: len(json.loads(path.read_text())["history"]) for path in saved}
+
+
+def test_only_the_best_and_the_latest_checkpoint_are_kept_also_after_a_resume(spark, tmp_path):
+    (tmp_path / "of-another-run").mkdir()
+    run_through([0.7, 0.1], store_in(spark, tmp_path), patience=None)
+    assert steps_kept(tmp_path) == {"best": 1, "latest": 2}
+    resumed = run_through([0.2, 0.3], store_in(spark, tmp_path), patience=None)
+    assert steps_kept(tmp_path) == {"best": 1, "latest": 4}
+    assert (resumed.resumed_from_epoch, resumed.best_state[0, 0], resumed.state[0, 0]) == (2, 1, 4)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["best", "latest", "of-another-run"]
 
 
 @pytest.mark.parametrize("file", ["state.npz", "progress.json"])
 @pytest.mark.parametrize("harm", ["lost", "cut short"])
 def test_an_incomplete_checkpoint_is_passed_over(spark, tmp_path, file, harm):
-    run_through([0.1, 0.7, 0.2], CheckpointStore(spark, str(tmp_path)))
-    (path,) = tmp_path.glob(f"step-000003-*/{file}")
+    run_through([0.1, 0.7, 0.2], store_in(spark, tmp_path))
+    path = tmp_path / "latest" / file
     if harm == "lost":
         path.unlink()
     else:
         path.write_bytes(path.read_bytes()[:40])
-    run = run_through([])
-    CheckpointStore(spark, str(tmp_path)).restore(run)
+    run = run_through([], store_in(spark, tmp_path))
     assert (run.resumed_from_epoch, len(run.history), run.state[0, 0]) == (2, 2, 2)
 
 
+@pytest.mark.parametrize("interrupted", ["latest", "best"])
+def test_a_stop_while_a_checkpoint_is_written_over_repeats_no_epoch(
+    spark, tmp_path, monkeypatch, interrupted
+):
+    write_record = storage.write_record
+
+    def die_halfway(session, path, record):
+        if path.endswith(f"{interrupted}/progress.json") and len(record["history"]) == 3:
+            raise OSError("power cut")
+        write_record(session, path, record)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(storage, "write_record", die_halfway)
+        run_through([0.2, 0.1, 0.7], store_in(spark, tmp_path))
+    run = run_through([], store_in(spark, tmp_path))
+    assert (run.resumed_from_epoch, run.state[0, 0], run.best_state[0, 0]) == (3, 3, 3)
+
+
 def test_only_its_own_rows_and_settings_shape_a_model(spark, odd_dir, tmp_path, configure):
     examples = Tables(spark, odd_dir).examples()
-    settings = Training(epochs=1, validations_per_epoch=2, batch_size=4)
-    rivals = {"model": settings, "other seed": replace(settings, seed=7)}
-    with Trainer(examples, SMALL, rivals) as trainer:
-        unbroken = trainer.fit(str(tmp_path / "a"))
+    settings = Training(epochs=1, validations_per_epoch=2, updates_per_epoch=2)
+    model_of = "IF(corpus = 'sound', 'own', 'other')"
+    with Trainer(examples, SMALL, settings, ["own", "other"], model_of) as trainer:
+        unbroken = trainer.fit(str(tmp_path / "a"))["own"]
+    own = examples.where("corpus = 'sound'")
+    other_seed = train_one(own, SMALL, replace(settings, seed=7), str(tmp_path / "c"))
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    train_one(examples, SMALL, settings, str(tmp_path / "b"), pause_after_epoch=0.5)
-    relabelled = derive(examples, gold="IF(split LIKE '%test', 0, gold)").repartition(3)
+    train_one(own, SMALL, settings, str(tmp_path / "b"), pause_after_epoch=0.5)
+    relabelled = derive(own, gold="IF(split LIKE '%test', 0, gold)").repartition(3)
     resumed = train_one(relabelled, SMALL, settings, str(tmp_path / "b"))
     assert resumed.resumed_from_epoch == 0.5
     assert [entry.epoch for entry in resumed.history] == [0.5, 1]
-    np.testing.assert_allclose(resumed.state, unbroken["model"].state, atol=1e-6)
-    assert not np.allclose(resumed.state, unbroken["other seed"].state, atol=1e-6)
+    assert resumed.history[0].loss == pytest.approx(np.log(3))
+    np.testing.assert_allclose(resumed.state, unbroken.state, atol=1e-6)
+    assert not np.allclose(resumed.state, other_seed.state, atol=1e-6)
+
+
+@pytest.mark.slow
+def test_the_number_of_partitions_does_not_change_the_model(spark, sample_dir, tmp_path):
+    examples = Tables(spark, sample_dir).examples(["train", "validation"])
+    settings = Training(epochs=2, updates_per_epoch=2)
+    few, many = (
+        train_one(examples.repartition(n), SMALL, settings, str(tmp_path / str(n))) for n in (4, 64)
+    )
+    assert few.best.epoch == many.best.epoch
+    assert [v.eval_accuracy for v in few.history] == [v.eval_accuracy for v in many.history]
+    np.testing.assert_allclose(few.last_model.weights, many.last_model.weights, atol=1e-6)
+
+
+def test_spark_ml_fits_the_weights_that_the_network_applies(spark, odd_dir):
+    train = Tables(spark, odd_dir).examples(["train"]).where("gold IS NOT NULL")
+    weights = fit_regression(SMALL.with_terms(train), SMALL, penalty=50.0).weights
+    rows = SMALL.with_features(train).toArrow()
+    bags, gold = as_bags(rows["features"].combine_chunks()), rows["gold"].to_numpy()
+    touched, gradient = SMALL.gradient(weights, bags, gold)
+    assert np.abs(gradient).max() > 1 and np.abs(gradient + 50 * weights[touched]).max() < 0.1
+
+
+def test_models_too_large_to_broadcast_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(trained, "_MOST_BYTES_SHARED", 1_000)
+    with pytest.raises(ValueError, match="too many"):
+        trained.share_weights(spark, {"dense": trained.TrainedModel(SMALL, np.ones((512, 3)))})
 
 
 def test_checkpoints_of_other_data_are_not_resumed(spark, odd_dir, tmp_path):
