@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paireval.domain import CHECKPOINT, EVALUATION, TEST_SPLITS
 from paireval.functions.literals import literal
-from paireval.operators.basics import concurrently, project
+from paireval.operators.basics import concurrently, fetch_small, materialise, project
 from paireval.operators.history import best_validations
 from paireval.operators.metrics import DOCUMENT_SCHEMA, as_documents
 from paireval.operators.predictions import side_by_side
@@ -17,6 +17,8 @@ from paireval.sources.tables import Tables
 from paireval.storage import output_folder
 
 _METRICS_SCHEMA = f"run_id BIGINT, step INT, split STRING, {DOCUMENT_SCHEMA}"
+# Beyond this many documents to withdraw one by one, all must be rewritten.
+_MOST_WITHDRAWN = 10_000
 
 
 def metrics_documents(
@@ -30,13 +32,14 @@ def metrics_documents(
 ) -> DataFrame:
     """Save each evaluation's metrics as a nested JSON document, and return all that are saved.
 
-    Naming a run, step or split rewrites only those documents in ``metrics``.
+    A run over everything replaces all of ``metrics``. Naming a run, step or split rewrites only
+    those documents, and withdraws any whose evaluation no longer has scored pairs.
     """
     summaries = read_summaries(Tables(spark, data_dir))
-    for column, value in zip(EVALUATION, (run_id, step, split)):
-        if value is not None:
-            summaries = summaries.where(f"{column} = {literal(value)}")
-    saved = _save_metrics(summaries, output_folder(spark, out_dir, "metrics_documents"))
+    folder = output_folder(spark, out_dir, "metrics_documents")
+    named = zip(EVALUATION, (run_id, step, split))
+    chosen = " AND ".join(f"{key} = {literal(value)}" for key, value in named if value is not None)
+    saved = _save_some(summaries, folder, chosen) if chosen else _save_all(summaries, folder)
     return project(
         saved,
         [*EVALUATION, "n_examples", "accuracy", "macro_f1"],
@@ -52,14 +55,15 @@ def final_report(
 
     The results are first saved in ``metrics`` and ``training`` and the scorecards built from those
     files; native or training results that are absent are pending. Writes ``scorecards``, Markdown
-    ``reports``, and ``without_benchmark``, the checkpoints that have only a native result.
+    ``reports``, and ``without_benchmark``, the checkpoints that have only a native result. A rerun
+    replaces all of these.
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, out_dir, "final_report")
     selections = best_validations(tables.read_if_present("trainer_log"))
     metrics, training = concurrently(
         spark,
-        lambda: _save_metrics(read_summaries(tables, TEST_SPLITS), folder),
+        lambda: _save_all(read_summaries(tables, TEST_SPLITS), folder),
         lambda: sinks.write_and_read(selections, f"{folder}/training", "json"),
     )
     results = side_by_side(metrics, CHECKPOINT)
@@ -90,7 +94,17 @@ def read_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
     return sinks.read(spark, f"{out_dir}/metrics", _METRICS_SCHEMA, "json", by=EVALUATION)
 
 
-def _save_metrics(summaries: DataFrame, folder: str) -> DataFrame:
-    documents = as_documents(summaries, *EVALUATION)
-    sinks.write(documents, f"{folder}/metrics", "json", by=EVALUATION, keep_others=True)
+def _save_all(summaries: DataFrame, folder: str) -> DataFrame:
+    sinks.write(as_documents(summaries, *EVALUATION), f"{folder}/metrics", "json", by=EVALUATION)
     return read_metrics(summaries.sparkSession, folder)
+
+
+def _save_some(summaries: DataFrame, folder: str, chosen: str) -> DataFrame:
+    spark, path = summaries.sparkSession, f"{folder}/metrics"
+    documents = materialise(as_documents(summaries.where(chosen), *EVALUATION))
+    saved = read_metrics(spark, folder).where(chosen).select(*EVALUATION)
+    withdrawn = saved.join(documents, list(EVALUATION), "left_anti")
+    for evaluation in fetch_small(withdrawn, _MOST_WITHDRAWN, "the withdrawals").to_pylist():
+        sinks.write_no_rows(documents, path, evaluation, "json")
+    sinks.write(documents, path, "json", by=EVALUATION, keep_others=True)
+    return read_metrics(spark, folder)

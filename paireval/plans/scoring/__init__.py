@@ -1,6 +1,10 @@
 """Jobs that apply a frozen model."""
 
-from paireval.plans.scoring.evaluation import evaluate_all_splits, evaluate_benchmark_test
+from paireval.plans.scoring.evaluation import (
+    evaluate_all_splits,
+    evaluate_benchmark_test,
+    publish_evidence,
+)
 from paireval.plans.scoring.pairs import normalisation_effect, sampled_accuracy, score_pairs
 from paireval.plans.scoring.submission import evaluate_native_files, predict_both_sets
 
@@ -10,6 +14,7 @@ __all__ = [
     "evaluate_native_files",
     "normalisation_effect",
     "predict_both_sets",
+    "publish_evidence",
     "sampled_accuracy",
     "score_pairs",
 ]

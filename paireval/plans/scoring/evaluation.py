@@ -1,25 +1,94 @@
 """Evaluation on normalised text: one path for every set, so that only the data can differ."""
 
+from dataclasses import dataclass
 from functools import partial, reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paireval.domain import CORPUS_SPLIT, EVALUATION_SPLITS, TEST
+from paireval.domain import CORPUS_SPLIT, EVALUATION_SPLITS, TEST, TEST_SPLITS
 from paireval.functions.labels import example_fault
+from paireval.functions.literals import literal
 from paireval.functions.numbers import rounded
 from paireval.models.frozen import PairModel, predict
-from paireval.models.trained import load_model
-from paireval.operators.basics import aggregate, concurrently, derive, materialise, project
+from paireval.models.trained import load_model, model_origin
+from paireval.operators.basics import aggregate, concurrently, materialise, project
 from paireval.operators.integrity import published_sizes
 from paireval.operators.joins import broadcast_if_small
 from paireval.operators.metrics import against_target, as_documents, summarise
-from paireval.operators.predictions import as_evidence
+from paireval.operators.predictions import as_evidence, side_by_side
+from paireval.operators.scorecards import as_scorecards
 from paireval.operators.script import MEAN_RATIO, passes, with_script_ratios
+from paireval.operators.text import normalise
+from paireval.plans.datasets.gate import Inspection, read_evidence
 from paireval.settings import ScriptRule, Target
 from paireval.sources import sinks
+from paireval.sources.markdown import write_reports
 from paireval.sources.tables import Tables
 from paireval.storage import output_folder
 
+_NORMALISATION = "Unicode NFC, white space collapsed and trimmed, case kept"
+
+
+@dataclass(frozen=True)
+class Evaluator:
+    """A model, where it came from, and the rules by which it is scored on any split."""
+
+    tables: Tables
+    model: PairModel
+    origin: str
+    script: ScriptRule
+    target: Target
+
+    @classmethod
+    def of(
+        cls, tables: Tables, model: PairModel | str | None, script: ScriptRule, target: Target
+    ) -> Self:
+        """For a model that is given, saved at a path, or the data folder's own."""
+        return cls(tables, load_model(tables, model), model_origin(tables, model), script, target)
+
+    def evaluate_split(self, split: str, folder: str) -> DataFrame:
+        """Evaluate a whole split, less its faulty examples, into a folder of its name."""
+        examples = self.tables.examples([split], spread=True)
+        return self.evaluate(examples, f"{folder}/{split}", example_fault())
+
+    def evaluate(self, examples: DataFrame, folder: str, fault: str | None = None) -> DataFrame:
+        """Normalise and score a split, write predictions and metrics by corpus, and return those.
+
+        ``fault`` is SQL for a reason to quarantine an example, which the model then never sees.
+        """
+        assessed = project(examples, "*", reason=fault or "string(NULL)")
+        sound = with_script_ratios(normalise(assessed.where("reason IS NULL")), self.script)
+        faulty = normalise(assessed.where("reason IS NOT NULL"))
+        scored = predict(self.model, sound).unionByName(faulty, allowMissingColumns=True)
+        scored = materialise(scored)
+        documents = self._documents(scored)
+        evidence = as_evidence(scored.where("reason IS NULL"), "corpus", "pair_id")
+        writes = [
+            lambda: sinks.write_and_read(documents, f"{folder}/metrics", "json", by=["corpus"]),
+            lambda: sinks.write(evidence, f"{folder}/predictions", "csv", by=["corpus"]),
+        ]
+        if fault:
+            rejected = scored.where("reason IS NOT NULL")
+            reasons = rejected.selectExpr("corpus", "pair_id", "premise", "hypothesis", "reason")
+            writes.append(lambda: sinks.write(reasons, f"{folder}/quarantine"))
+        return concurrently(self.tables.spark, *writes)[0]
+
+    def _documents(self, scored: DataFrame) -> DataFrame:
+        measures = {"n_rejected": "count(reason)", "mean_ratio": MEAN_RATIO}
+        test_accuracy = f"IF(split = '{TEST}', {rounded('accuracy', 2)}, NULL)"
+        budget = getattr(self.model, "length_budget", "the model's own")
+        return as_documents(
+            summarise(scored, CORPUS_SPLIT, **measures),
+            *CORPUS_SPLIT,
+            n_rejected="n_rejected",
+            script=f"struct(mean_ratio, {passes('mean_ratio', self.script)} AS passed)",
+            **against_target(test_accuracy, self.target),
+            model=literal(self.origin),
+            source=literal(self.tables.folder),
+            preprocessing=literal(f"{_NORMALISATION}; length budget: {budget}"),
+        )
+
 
 def evaluate_benchmark_test(
     spark: SparkSession,
@@ -36,10 +105,10 @@ def evaluate_benchmark_test(
     corpora that are ok are scored and get files in ``predictions`` and ``metrics``.
     """
     tables = Tables(spark, data_dir)
-    frozen = load_model(tables, model)
-    examples = materialise(with_script_ratios(tables.examples([TEST], normalised=True), script))
+    evaluator = Evaluator.of(tables, model, script, target)
+    examples = tables.examples([TEST], spread=True)
     facts = aggregate(
-        examples,
+        with_script_ratios(normalise(examples), script),
         CORPUS_SPLIT,
         n_examples="count(*)",
         n_labelled="count(gold)",
@@ -59,7 +128,7 @@ def evaluate_benchmark_test(
     )
     admitted = examples.join(broadcast_if_small(gate.where("status = 'ok'")), "corpus", "left_semi")
     folder = output_folder(spark, out_dir, "evaluate_benchmark_test")
-    metrics = evaluate(frozen, admitted, folder, script, target)
+    metrics = evaluator.evaluate(admitted, folder)
     figures = ("accuracy", "macro_f1", "confusion", "difference_from_target", "within_tolerance")
     return gate.join(metrics.selectExpr("corpus", *figures), "corpus", "left")
 
@@ -69,6 +138,7 @@ def evaluate_all_splits(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    corpus: str | None = None,
     split: str | None = None,
     model: PairModel | str | None = None,
     script: ScriptRule = ScriptRule(),
@@ -81,16 +151,10 @@ def evaluate_all_splits(
     """
     if split not in (None, *EVALUATION_SPLITS):
         raise ValueError(f"The split must be one of {EVALUATION_SPLITS}, not {split!r}")
-    tables = Tables(spark, data_dir)
-    frozen = load_model(tables, model)
+    evaluator = Evaluator.of(Tables(spark, data_dir, corpus), model, script, target)
     folder = output_folder(spark, out_dir, "evaluate_all_splits")
-
-    def evaluate_split(name: str) -> DataFrame:
-        examples = with_script_ratios(tables.examples([name], normalised=True), script)
-        return evaluate(frozen, examples, f"{folder}/{name}", script, target, example_fault())
-
     chosen = [split] if split else EVALUATION_SPLITS
-    metrics = concurrently(spark, *(partial(evaluate_split, name) for name in chosen))
+    metrics = concurrently(spark, *(partial(evaluator.evaluate_split, s, folder) for s in chosen))
     return project(
         reduce(DataFrame.union, metrics),
         [
@@ -106,42 +170,50 @@ def evaluate_all_splits(
     )
 
 
-def evaluate(
-    model: PairModel,
-    examples: DataFrame,
-    folder: str,
-    script: ScriptRule,
-    target: Target,
-    fault: str | None = None,
+def publish_evidence(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: PairModel | str | None = None,
+    script: ScriptRule = ScriptRule(),
+    target: Target = Target(),
 ) -> DataFrame:
-    """Score one split, write its predictions and metrics by corpus, and return the metrics.
+    """Publish each corpus's test scores together with the evidence that lets a reader trust them.
 
-    The examples are normalised and have their script ratios. ``fault`` is SQL for a reason to
-    quarantine an example instead of counting it.
+    Saves ``gate`` and ``dataset_stats``, and predictions and metrics in ``test`` and
+    ``native_test``. From those files it builds ``scorecards`` and ``reports``, which show sizes
+    against the published ones, script, leakage, input hashes, model and preprocessing. A failed
+    check is shown as failed and stops nothing. Returns the scorecards as saved.
     """
-    assessed = project(examples, "*", reason=fault or "string(NULL)")
-    scored = materialise(derive(predict(model, assessed), gold="IF(reason IS NULL, gold, NULL)"))
-    summaries = summarise(
-        scored,
-        CORPUS_SPLIT,
-        n_rejected="count(reason)",
-        mean_ratio=f"{MEAN_RATIO} FILTER (WHERE reason IS NULL)",
+    tables = Tables(spark, data_dir)
+    evaluator = Evaluator.of(tables, model, script, target)
+    folder = output_folder(spark, out_dir, "publish_evidence")
+    inspection = Inspection(tables, folder, script)
+    benchmark, native, *_ = concurrently(
+        spark,
+        *(partial(evaluator.evaluate_split, split, folder) for split in TEST_SPLITS),
+        inspection.record_checks,
+        inspection.record_statistics,
     )
-    comparison = against_target(f"IF(split = '{TEST}', {rounded('accuracy', 2)}, NULL)", target)
-    documents = as_documents(
-        summaries,
-        *CORPUS_SPLIT,
-        n_rejected="n_rejected",
-        script=f"struct(mean_ratio, {passes('mean_ratio', script)} AS passed)",
-        **comparison,
+    cards = as_scorecards(side_by_side(benchmark.union(native), ["corpus"]), target)
+    saved = write_reports(cards.join(read_evidence(spark, folder), "corpus"), ["corpus"], folder)
+
+    def passed(check: str) -> str:
+        return f"exists(integrity.checks, each -> each.check_name = '{check}' AND each.passed)"
+
+    return project(
+        saved,
+        ["corpus", "integrity.split_sizes", "integrity.published_sizes"],
+        sizes_match=passed("size"),
+        script_ok=passed("script"),
+        leakage_free=passed("leakage"),
+        gate_passed="integrity.corpus_passed",
+        n_test_scored="n_test",
+        benchmark_accuracy="benchmark_accuracy",
+        n_native_scored="coalesce(n_native, 0)",
+        native_accuracy="native_accuracy",
+        gap="gap",
+        model="benchmark.model",
+        preprocessing="benchmark.preprocessing",
     )
-    evidence = as_evidence(scored.where("reason IS NULL"), "corpus", "pair_id")
-    writes = [
-        lambda: sinks.write_and_read(documents, f"{folder}/metrics", "json", by=["corpus"]),
-        lambda: sinks.write(evidence, f"{folder}/predictions", "csv", by=["corpus"]),
-    ]
-    if fault:
-        rejected = scored.where("reason IS NOT NULL")
-        reasons = rejected.selectExpr("corpus", "pair_id", "premise", "hypothesis", "reason")
-        writes.append(lambda: sinks.write(reasons, f"{folder}/quarantine"))
-    return concurrently(examples.sparkSession, *writes)[0]

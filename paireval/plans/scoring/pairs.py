@@ -14,14 +14,18 @@ from paireval.sources.tables import Tables
 
 
 def score_pairs(
-    spark: SparkSession, data_dir: str, *, model: PairModel | str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    corpus: str | None = None,
+    model: PairModel | str | None = None,
 ) -> DataFrame:
     """Give every pair's logits and predicted class under a frozen model.
 
     ``model`` is the path of a saved model or any ``PairModel``; by default it is the data
     folder's ``frozen_model``. The other scoring jobs take it alike.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, corpus)
     scored = predict(load_model(tables, model), tables.pairs(normalised=True))
     return scored.selectExpr("split", "pair_id", "logits", "predicted AS predicted_label")
 
@@ -48,10 +52,14 @@ def sampled_accuracy(
 
 
 def normalisation_effect(
-    spark: SparkSession, data_dir: str, *, model: PairModel | str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    corpus: str | None = None,
+    model: PairModel | str | None = None,
 ) -> DataFrame:
     """Score each evaluation set raw and normalised, to see whether that changes its accuracy."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, corpus)
     frozen = load_model(tables, model)
     examples = tables.examples(EVALUATION_SPLITS).where("gold IS NOT NULL")
     raw = predict(frozen, examples).withColumnsRenamed(

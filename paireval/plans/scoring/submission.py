@@ -1,5 +1,6 @@
 """Evaluation on raw text with an explicit label map, and unrounded results."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,9 +147,17 @@ def evaluate_native_files(
 
 
 def _saved_accuracy(spark: SparkSession, path: str) -> float | None:
+    """The accuracy in the one result at a path: a JSON document, array or lines, or a folder."""
     if not exists(spark, path):
         return None
-    saved = spark.read.json(path, "accuracy DOUBLE", multiLine=True, mode="FAILFAST").take(2)
-    if len(saved) > 1:
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    results, decoder = [], json.JSONDecoder()
+    for (text,) in files.where(r"value RLIKE r'\S'").take(2):
+        while len(results) < 2 and (text := text.lstrip()):
+            value, end = decoder.raw_decode(text)
+            results += value if isinstance(value, list) else [value]
+            text = text[end:]
+    if len(results) > 1:
         raise ValueError(f"{path} holds several results: name the one to compare with")
-    return saved[0].accuracy if saved else None
+    accuracy = results[0].get("accuracy") if results else None
+    return None if accuracy is None else float(accuracy)

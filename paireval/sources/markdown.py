@@ -1,70 +1,113 @@
 """Scorecards as JSON for programs and as Markdown for people."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import zip_longest
+from typing import Any
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from paireval import storage
-from paireval.domain import CLASS_NAMES
+from paireval.domain import CLASS_NAMES, SPLITS
 from paireval.operators.basics import project
 from paireval.operators.scorecards import DISPLAY_COLUMNS, PENDING
 from paireval.sources import sinks
 
+Card = Mapping[str, Any]
+
+_PROVENANCE = ("model", "source", "preprocessing")
+
 
 def write_reports(cards: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    """Write ``scorecards`` and a page for each in ``reports``, and return them as saved."""
+    """Write ``scorecards``, and return them as saved.
+
+    Each also gets a folder in ``reports``, by its keys, whose one text file is a Markdown page.
+    A page shows whatever its card has of validation, training, provenance and integrity.
+    """
+
+    @F.arrow_udf("STRING")
+    def page(shown: pa.Array) -> pa.Array:
+        return pa.array([_render(card, keys) for card in shown.to_pylist()], pa.string())
+
     saved = sinks.write_and_read(cards, f"{folder}/scorecards", "json")
-    # The list of subjects replaces the folder, so no page outlives its scorecard.
-    sinks.write(saved.selectExpr(*keys), f"{folder}/reports", "json")
-    for card in project(saved, "*", **DISPLAY_COLUMNS).toLocalIterator():
-        name = "-".join(f"{key}-{storage.folder_name(card[key])}" for key in keys)
-        page = _render(card, ", ".join(f"{key} {card[key]}" for key in keys))
-        storage.write_bytes(cards.sparkSession, f"{folder}/reports/{name}.md", page.encode())
+    pages = project(saved, "*", **DISPLAY_COLUMNS).select(*keys, page(F.struct("*")).alias("page"))
+    sinks.write(pages, f"{folder}/reports", "text", by=keys)
     return saved
 
 
-def _render(card: Row, subject: str) -> str:
-    native_size = PENDING if card.native is None else f"{card.n_native:,}"
-    against_target = [f"{card.published_target}%", card.difference_text, card.tolerance_text]
+def _render(card: Card, keys: Sequence[str]) -> str:
+    native_size = f"{card['n_native']:,}" if card["n_native"] else PENDING
+    benchmark, target = card["benchmark_text"] or PENDING, f"{card['published_target']}%"
+    comparison = [card["difference_text"], card["tolerance_text"]] if card["n_test"] else ["", ""]
     headline = [
-        ["Benchmark test", card.size_text, card.benchmark_text, *against_target],
-        ["Native test", native_size, card.native_text, "", "", ""],
+        ["Benchmark test", card["size_text"], benchmark, target, *comparison],
+        ["Native test", native_size, card["native_text"], "", "", ""],
     ]
-    gap = [[card.benchmark_text, card.native_text, f"**{card.gap_text}**"]]
+    gap = [[benchmark, card["native_text"], f"**{card['gap_text']}**"]]
     blocks = [
-        f"# Results for {subject}",
+        f"# Results for {', '.join(f'{key} {card[key]}' for key in keys)}",
         "## Headline",
         _table(["Set", "Examples", "Accuracy", "Target", "Difference", "Tolerance"], headline),
         "## Translationese gap",
         _table(["Benchmark", "Native", "Benchmark minus native"], gap),
-        "## Selection on validation",
-        _selection(card),
-        "## Benchmark test by class",
-        *_breakdown(card.benchmark),
-        "## Native test by class",
-        *_breakdown(card.native),
     ]
+    if "integrity" in card:
+        blocks += ["## Integrity of the data", *_integrity(card["integrity"])]
+    if "best_validation_accuracy" in card:
+        blocks += ["## Selection on validation", _selection(card)]
+    blocks += ["## Benchmark test by class", *_breakdown(card["benchmark"])]
+    blocks += ["## Native test by class", *_breakdown(card["native"])]
+    if "model" in card["benchmark"]:
+        facts = ([name, card["benchmark"][name]] for name in _PROVENANCE)
+        blocks += ["## What produced the scores", _table(["Item", "Value"], facts)]
     if "training" in card:
-        settings = ([name, str(value)] for name, value in card.training.asDict().items())
+        settings = ([name, str(value)] for name, value in card["training"].items())
         blocks += ["## Training", _table(["Setting", "Value"], settings)]
-    return "\n\n".join(blocks) + "\n"
+    return "\n\n".join(blocks)
+
+
+def _integrity(evidence: Card) -> list[str]:
+    checks = (
+        [check["check_name"], f"{check['violations']:,}", _verdict(check["passed"])]
+        for check in evidence["checks"]
+    )
+    scripts = {
+        each["split"]: [f"{each['script']['mean_ratio']:.4f}", _verdict(each["script"]["passed"])]
+        for each in evidence["splits"]
+    }
+    published = (f"{size:,}" for size in evidence["published_sizes"])
+    splits = (
+        [split, f"{size:,}", expected or "", *scripts.get(split, ["", ""])]
+        for split, size, expected in zip_longest(SPLITS, evidence["split_sizes"], published)
+    )
+    return [
+        f"Gate: **{_verdict(evidence['corpus_passed'])}**",
+        _table(["Check", "Violations", "Verdict"], checks),
+        _table(["Split", "Examples", "Published size", "Mean script ratio", "Script"], splits),
+        f"Leakage of training pairs into other splits: **{evidence['leakage']}**",
+        f"The SHA-256 of all {evidence['n_input_files']:,} input files are in "
+        f"`{evidence['input_files_at']}`, beside `reports`.",
+    ]
 
 
-def _selection(card: Row) -> str:
-    if card.best_validation_accuracy is None:
+def _selection(card: Card) -> str:
+    accuracy, epoch = card["best_validation_accuracy"], card["selected_epoch"]
+    if accuracy is None:
         return PENDING
-    epoch = "not logged" if card.selected_epoch is None else f"{card.selected_epoch:g}"
-    return _table(["Best accuracy", "Epoch"], [[f"{card.best_validation_accuracy:.2f}%", epoch]])
+    shown = [f"{accuracy:.2f}%", "not logged" if epoch is None else f"{epoch:g}"]
+    return _table(["Best accuracy", "Epoch"], [shown])
 
 
-def _breakdown(result: Row | None) -> list[str]:
-    if result is None:
+def _breakdown(result: Card | None) -> list[str]:
+    if result is None or not result["n_examples"]:
         return [PENDING]
     scores = (
-        [name, f"{precision:.2%}", f"{recall:.2%}", f"{f1:.2%}", f"{support:,}"]
-        for name, precision, recall, f1, support in result.class_report.classes
+        [row["label"], *(f"{row[s]:.2%}" for s in ("precision", "recall", "f1")), f"{n:,}"]
+        for row, n in zip(result["class_report"]["classes"], result["gold_counts"])
+    )
+    counts = (
+        [name, *(f"{n:,}" for n in row)] for name, row in zip(CLASS_NAMES, result["confusion"])
     )
-    counts = ([name, *(f"{n:,}" for n in row)] for name, row in zip(CLASS_NAMES, result.confusion))
     return [
         _table(["Class", "Precision", "Recall", "F1", "Support"], scores),
         "Confusion matrix, with gold classes in rows and predicted classes in columns:",
@@ -72,5 +115,9 @@ def _breakdown(result: Row | None) -> list[str]:
     ]
 
 
+def _verdict(passed: bool) -> str:
+    return "PASS" if passed else "FAIL"
+
+
 def _table(header: Sequence[str], rows: Iterable[Sequence[str]]) -> str:
     return "\n".join(f"| {' | '.join(row)} |" for row in (header, ["---"] * len(header), *rows))

@@ -34,3 +34,18 @@ def parquet_rows(folder: Path) -> list[dict[str, Any]]:
 def part_files(folder: Path) -> set[Path]:
     """The data files under a folder; their names change whenever they are rewritten."""
     return set(folder.rglob("part-*"))
+
+
+def page(folder: Path) -> str:
+    """The Markdown report in a folder."""
+    (part,) = folder.glob("part-*")
+    return part.read_text(encoding="utf-8")
+
+
+def result_lines(folder: Path) -> list[tuple[Path, bytes]]:
+    """Every line of the text parts under a folder, with the subfolder that it is in."""
+    return sorted(
+        (part.parent.relative_to(folder), line)
+        for part in part_files(folder)
+        for line in part.read_bytes().splitlines()
+    )

@@ -7,7 +7,7 @@ from paireval.plans import results, runs
 from paireval.plans.results.reports import read_metrics
 from tests.comparing import query, rows_of
 from tests.odd_tables import START, write_tables
-from tests.outputs import csv_rows, json_documents, part_files
+from tests.outputs import csv_rows, json_documents, page, part_files
 
 CONFUSIONS = {
     (1, 18405, "test"): [[1141, 348, 181], [161, 1311, 198], [70, 284, 1316]],
@@ -87,6 +87,21 @@ def test_gap_and_margins_of_known_matrices(spark, known_dir):
     assert margins[2, 2, "test"].within_tolerance and margins[2, 3, "test"].within_tolerance
 
 
+def test_top_confusions_of_known_matrices(spark, known_dir):
+    patterns = results.top_confusions(spark, known_dir).where("split = 'native_test'").collect()
+    assert sorted((row.run_id, *row[3:]) for row in patterns) == [
+        (1, 1, "entailment", "neutral", 21, 88, 21 / 88),
+        (1, 2, "contradiction", "entailment", 8, 88, 8 / 88),
+        (1, 3, "entailment", "contradiction", 5, 88, 5 / 88),
+        (2, 1, "entailment", "neutral", 274, 1000, 0.274),
+    ]
+
+
+def test_confusion_matrix_of_a_known_evaluation(spark, known_dir):
+    cells = results.confusion_matrix(spark, known_dir).where("run_id = 1 AND split = 'native_test'")
+    assert [cell.n for cell in sorted(cells.collect())] == [62, 21, 5, 2, 84, 2, 8, 2, 78]
+
+
 def test_lost_weights_cost_the_best_checkpoint(spark, known_dir):
     choice = runs.recover_best_checkpoint(spark, known_dir).first()
     assert (choice.best_step, choice.chosen_step) == (30675, 18405)
@@ -107,22 +122,23 @@ def test_display_rounds_halves_to_even_and_signs_zero(spark, known_dir):
 def test_the_report_shows_results_and_what_is_pending(spark, known_dir, out):
     card = results.final_report(spark, known_dir, out).where("run_id = 1").first()
     assert tuple(card) == (1, 18405, 5010, 75.21, 2.61, False, 264, 84.85, -9.64, 76.79, 2.5)
-    page = (out / "reports" / "run_id-1-step-18405.md").read_text()
-    assert "| Benchmark test | 5,010 | 75.21% | 72.6% | +2.61 pts | OUTSIDE |" in page
-    assert "| 75.21% | 84.85% | **-9.64 pts** |" in page
-    assert "| entailment | 83.16% | 68.32% | 75.02% | 1,670 |" in page
-    assert "| entailment | 62 | 21 | 5 |" in page
-    assert "_pending_" not in page
-    assert "_pending_" in (out / "reports" / "run_id-2-step-2.md").read_text()
+    report = page(out / "reports" / "run_id=1" / "step=18405")
+    assert "| Benchmark test | 5,010 | 75.21% | 72.6% | +2.61 pts | OUTSIDE |" in report
+    assert "| 75.21% | 84.85% | **-9.64 pts** |" in report
+    assert "| entailment | 83.16% | 68.32% | 75.02% | 1,670 |" in report
+    assert "| entailment | 62 | 21 | 5 |" in report
+    assert "_pending_" not in report
+    assert "_pending_" in page(out / "reports" / "run_id=2" / "step=2")
     assert json_documents(out / "without_benchmark") == [{"run_id": 3, "step": 1}]
     assert len(json_documents(out / "scorecards")) == 6
 
 
 def test_a_rerun_leaves_no_page_without_a_scorecard(spark, known_dir, out):
     results.final_report(spark, known_dir, out)
-    (out / "reports" / "run_id-9-step-9.md").write_text("outdated")
+    (out / "reports" / "run_id=9").mkdir()
+    (out / "reports" / "run_id=9" / "part-0.txt").write_text("outdated")
     results.final_report(spark, known_dir, out)
-    assert len(list(out.glob("reports/*.md"))) == len(json_documents(out / "scorecards"))
+    assert len(part_files(out / "reports")) == len(json_documents(out / "scorecards"))
 
 
 def test_rewriting_one_document_leaves_the_others(spark, known_dir, out):
