@@ -8,6 +8,7 @@ from paireval.plans.training.classifiers import (
     train_and_select,
 )
 from paireval.plans.training.experiment import reproduce_end_to_end
+from paireval.plans.training.per_corpus import record_training_runs, zero_shot_transfer
 from paireval.plans.training.studies import (
     hypothesis_only_baseline,
     native_vs_translated,
@@ -19,6 +20,7 @@ __all__ = [
     "fine_tune_encoder",
     "hypothesis_only_baseline",
     "native_vs_translated",
+    "record_training_runs",
     "refit_model_head",
     "reproduce_end_to_end",
     "resume_training",
@@ -26,4 +28,5 @@ __all__ = [
     "smoke_learning_curve",
     "train_and_benchmark",
     "train_and_select",
+    "zero_shot_transfer",
 ]

@@ -1,43 +1,37 @@
 """The whole experiment, from the integrity gate to the report."""
 
-from collections.abc import Sequence
 from dataclasses import asdict
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paireval.domain import MAX_CORPORA, NATIVE_TEST, SPLITS, TEST, TEST_SPLITS, TRAIN, VALIDATION
-from paireval.functions.literals import one_of
-from paireval.models.frozen import PairModel
+from paireval.domain import NATIVE_TEST, SPLITS, TEST_SPLITS
 from paireval.models.linear import WordClassifier
-from paireval.models.trained import ModelPerGroup
-from paireval.models.trainer import Trainer, save_selected
-from paireval.operators.basics import (
-    aggregate,
-    concurrently,
-    empty_frame,
-    fetch_small,
-    local_frame,
-    materialise,
-)
+from paireval.operators.basics import aggregate, concurrently, local_frame, materialise
+from paireval.operators.joins import broadcast_if_small
 from paireval.operators.predictions import side_by_side
 from paireval.operators.scorecards import as_scorecards, with_training
-from paireval.operators.script import with_script_ratios
-from paireval.operators.text import normalise
-from paireval.plans.datasets.gate import Inspection
-from paireval.plans.scoring.evaluation import evaluate
+from paireval.plans.datasets.gate import Inspection, read_evidence
+from paireval.plans.scoring.evaluation import Evaluator
+from paireval.plans.training.per_corpus import CorpusModels
 from paireval.settings import ScriptRule, Target, Training
 from paireval.sources.markdown import write_reports
 from paireval.sources.tables import Tables
-from paireval.storage import folder_name, output_folder
+from paireval.storage import output_folder
 
 _SIZES = dict(zip(("n_train", "n_validation", "n_test", "n_native"), SPLITS))
-_FIGURES = """corpus STRING, validation_accuracy DOUBLE, benchmark_accuracy DOUBLE,
-    native_accuracy DOUBLE, difference_from_target DOUBLE, within_tolerance BOOLEAN, gap DOUBLE"""
+_FIGURES = (
+    "best_validation_accuracy AS validation_accuracy",
+    "benchmark_accuracy",
+    "native_accuracy",
+    "difference_from_target",
+    "within_tolerance",
+    "gap",
+)
 _SELECTION = """corpus STRING, best_accuracy DOUBLE, selected_epoch DOUBLE,
     training STRUCT<
         n_train: BIGINT, n_validation: BIGINT, seed: BIGINT, epochs: INT, patience: INT,
-        learning_rate: DOUBLE, weight_decay: DOUBLE, batch_size: INT
+        learning_rate: DOUBLE, weight_decay: DOUBLE, updates_per_epoch: INT
     >"""
 
 
@@ -55,28 +49,36 @@ def reproduce_end_to_end(
     A corpus that fails the gate or lacks a benchmark split stops there, and its figures are null.
     The stages write ``gate`` and ``dataset_stats``; ``checkpoints`` and ``models``; ``test`` and
     ``native_test``; ``scorecards`` and ``reports``. Started again with the same output folder,
-    training resumes from its last checkpoints.
+    training resumes from its last checkpoints, and all results are replaced, even by none.
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, out_dir, "reproduce_end_to_end")
     corpora = _run_gate(tables, folder, script)
-    fit_for_training = corpora.where("gate_passed AND least(n_train, n_validation, n_test) > 0")
-    admitted = fetch_small(fit_for_training, MAX_CORPORA, "the list of corpora").to_pydict()
-    figures = empty_frame(spark, _FIGURES)
-    if names := sorted(admitted["corpus"]):
-        models, selections = _train_each(tables, names, training, folder)
+    admitted = corpora.where("gate_passed AND least(n_train, n_validation, n_test) > 0")
+    models = CorpusModels(tables, folder, WordClassifier())
+    selections = [
+        {
+            "corpus": corpus,
+            "best_accuracy": run.best.eval_accuracy,
+            "selected_epoch": run.best.epoch,
+            "training": dict(asdict(training), n_train=run.n_train, n_validation=run.n_validation),
+        }
+        for runs in models.train(admitted, training)
+        for corpus, run in runs.items()
+    ]
+
+    evaluator = Evaluator(tables, models, "the corpus's own, saved in models", script, target)
+    tested = broadcast_if_small(admitted.select("corpus"))
 
-        def test_on(split: str) -> DataFrame:
-            examples = with_script_ratios(_examples(tables, [split], names), script)
-            return evaluate(models, examples, f"{folder}/{split}", script, target)
+    def test_on(split: str) -> DataFrame:
+        examples = tables.examples([split], spread=True).join(tested, "corpus", "left_semi")
+        return evaluator.evaluate(examples, f"{folder}/{split}")
 
-        test_splits = TEST_SPLITS if any(admitted["n_native"]) else [TEST]
-        metrics = concurrently(spark, *(partial(test_on, split) for split in test_splits))
-        cards = as_scorecards(side_by_side(reduce(DataFrame.union, metrics), ["corpus"]), target)
-        saved = write_reports(with_training(cards, selections, "corpus"), ["corpus"], folder)
-        saved = saved.withColumnRenamed("best_validation_accuracy", "validation_accuracy")
-        figures = saved.select(*figures.columns)
-    return corpora.join(figures, "corpus", "left")
+    benchmark, native = concurrently(spark, *(partial(test_on, split) for split in TEST_SPLITS))
+    cards = as_scorecards(side_by_side(benchmark.union(native), ["corpus"]), target)
+    cards = with_training(cards, local_frame(spark, selections, _SELECTION), "corpus")
+    saved = write_reports(cards.join(read_evidence(spark, folder), "corpus"), ["corpus"], folder)
+    return corpora.join(saved.selectExpr("corpus", *_FIGURES), "corpus", "left")
 
 
 def _run_gate(tables: Tables, folder: str, script: ScriptRule) -> DataFrame:
@@ -91,31 +93,3 @@ def _run_gate(tables: Tables, folder: str, script: ScriptRule) -> DataFrame:
     )
     verdicts = aggregate(checks, ["corpus"], gate_passed="bool_and(passed)")
     return materialise(sizes.where("in_benchmark").drop("in_benchmark").join(verdicts, "corpus"))
-
-
-def _train_each(
-    tables: Tables, corpora: Sequence[str], training: Training, folder: str
-) -> tuple[PairModel, DataFrame]:
-    """The saved copies of the selected models, and a row per corpus about its selection."""
-    examples = _examples(tables, [TRAIN, VALIDATION], corpora)
-    per_corpus = dict.fromkeys(corpora, training)
-    with Trainer(examples, WordClassifier(), per_corpus, used_by="corpus = model") as trainer:
-        runs = trainer.fit(folder)
-    models = {
-        corpus: save_selected(tables.spark, run, f"{folder}/models/{folder_name(corpus)}")
-        for corpus, run in runs.items()
-    }
-    selections = [
-        {
-            "corpus": corpus,
-            "best_accuracy": run.best.eval_accuracy,
-            "selected_epoch": run.best.epoch,
-            "training": dict(asdict(training), n_train=run.n_train, n_validation=run.n_validation),
-        }
-        for corpus, run in runs.items()
-    ]
-    return ModelPerGroup(models, "corpus"), local_frame(tables.spark, selections, _SELECTION)
-
-
-def _examples(tables: Tables, splits: Sequence[str], corpora: Sequence[str]) -> DataFrame:
-    return normalise(tables.examples(splits, spread=True).where(one_of("corpus", corpora)))

@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from paireval.models.head import RefittedModel
-from paireval.models.trained import load_model
-from paireval.plans import datasets, scoring, training
+from paireval.models.trained import TrainedModel, load_model
+from paireval.plans import datasets, runs, scoring, training
+from paireval.plans.training import per_corpus
 from paireval.settings import Training
 from paireval.sources.tables import Tables
-from tests.comparing import query, rows_of, stated_rows
+from tests.comparing import assert_same_rows, query, rows_of, stated_rows
 from tests.odd_tables import read_rows, write_tables
-from tests.outputs import csv_rows, json_documents, parquet_rows
+from tests.outputs import csv_rows, json_documents, page, parquet_rows
 
 pytestmark = pytest.mark.slow
 
@@ -42,6 +43,9 @@ def test_the_saved_model_is_the_selected_one(spark, sample_dir, out, job):
     assert selected.eval_accuracy > LEARNED
     assert selected.n_train == len(labelled(sample_dir, "train"))
     assert json.loads((out / "train_results.json").read_text())["selected_epoch"] == selected.epoch
+    summary, stop = runs.stage_stats(spark, out).first(), runs.early_stop(spark, out).first()
+    assert (summary.selected_epoch, summary.selected_step) == (selected.epoch, stop.kept_step)
+    assert summary.runtime_minutes > 0
 
     gold = labelled(sample_dir, "validation")
     scored = scoring.score_pairs(spark, sample_dir, model=str(out / "model")).collect()
@@ -56,18 +60,28 @@ def test_training_records_its_checks_and_sets_unlabelled_rows_aside(spark, odd_d
     (epoch,) = training.train_and_select(spark, odd_dir, out, training=Training(epochs=1)).collect()
     n_rows = sum(pair["split"] != "test" for pair in read_rows(odd_dir, "benchmark_pairs"))
     assert epoch.n_train + epoch.n_validation + len(parquet_rows(out / "quarantine")) == n_rows
-    assert {verdict["corpus_passed"] for verdict in json_documents(out / "gate")} == {True, False}
+    verdicts = json_documents(out / "gate" / "corpora")
+    assert {verdict["corpus_passed"] for verdict in verdicts} == {True, False}
     assert "contradiction" in json.loads((out / "model" / "model.json").read_text())["class_names"]
 
 
 def test_fine_tuning_can_start_from_given_embeddings(spark, odd_dir, tmp_path, out):
     path = tmp_path / "embeddings.parquet"
     pq.write_table(pa.table({"piece": ["a", "unlisted"], "vector": [[3.0, 4.0], [1.0, 0.0]]}), path)
-    training.fine_tune_encoder(
-        spark, odd_dir, out, training=Training(epochs=1), embeddings=str(path)
-    )
-    saved = json.loads((out / "model" / "model.json").read_text(encoding="utf-8"))
-    assert (saved["width"], saved["origin"]) == (2, str(path))
+    still = Training(epochs=1, updates_per_epoch=1, learning_rate=0)
+    training.fine_tune_encoder(spark, odd_dir, out, training=still, embeddings=str(path))
+    saved = TrainedModel.load(spark, str(out / "model"))
+    assert (saved.network.width, saved.network.origin) == (2, str(path))
+    assert saved.weights[saved.network.vocabulary["a"]].tolist() == [3, 4]
+
+    # A word far beyond any length budget still reaches the model.
+    endings = [{"premise": "4 " * 500 + ending, "hypothesis": "4"} for ending in ("4", "a")]
+    without, with_a = saved.with_logits(spark.createDataFrame(endings)).collect()
+    assert without.logits != with_a.logits
+
+    pq.write_table(pa.table({"piece": ["unlisted"], "vector": [[1.0, 0.0]]}), path)
+    with pytest.raises(ValueError, match="no piece"):
+        training.fine_tune_encoder(spark, odd_dir, out, embeddings=str(path))
 
 
 def test_every_test_row_comes_back_unchanged_with_a_prediction(spark, sample_dir, out):
@@ -87,7 +101,7 @@ def test_every_test_row_comes_back_unchanged_with_a_prediction(spark, sample_dir
 
 def test_a_smoke_run_trains_on_only_the_first_rows(spark, odd_dir, out):
     training.train_and_benchmark(spark, odd_dir, out, training=Training(epochs=1), smoke_rows=20)
-    assert 0 < json.loads((out / "benchmark_results.json").read_text())["n_train"] <= 20
+    assert json.loads((out / "benchmark_results.json").read_text())["n_train"] == 20
 
 
 def test_an_interrupted_run_ends_where_an_unbroken_one_does(spark, sample_dir, out):
@@ -98,6 +112,11 @@ def test_an_interrupted_run_ends_where_an_unbroken_one_does(spark, sample_dir, o
     assert accuracy(rows, "label", "predicted_resumed") > LEARNED
     log = json.loads((out / "resumed" / "train_results.json").read_text())["log_history"]
     assert [entry["epoch"] for entry in log] == [1, 2, 3, 4]
+    assert {path.name for path in out.glob("resumed/checkpoints/model/*")} == {"best", "latest"}
+
+    saved = {path: path.read_bytes() for path in out.rglob("*.json")}
+    assert_same_rows(training.resume_training(spark, sample_dir, out), rows)
+    assert {path: path.read_bytes() for path in out.rglob("*.json")} == saved
 
 
 def test_the_refitted_head_is_the_minimum(spark, data_dir, out):
@@ -165,7 +184,7 @@ def test_native_pairs_outscore_translated_ones_out_of_fold(spark, sample_dir, ou
     area = (np.sign(np.subtract.outer(native, translated)).mean() + 1) / 2
     assert area > 0.55
     reported = json.loads((out / "separability.json").read_text())
-    assert reported["area_under_roc"] == pytest.approx(area, abs=0.005)
+    assert reported["area_under_roc"] == pytest.approx(area, abs=1e-9)
 
 
 def test_the_experiment_carries_on_only_with_corpora_that_pass(spark, sample_dir, out):
@@ -176,7 +195,7 @@ def test_the_experiment_carries_on_only_with_corpora_that_pass(spark, sample_dir
     assert {row.corpus: row.gate_passed for row in corpora} == verdicts
     assert set(verdicts.values()) == {True, False}
     for row in corpora:
-        assert (out / "reports" / f"corpus-{row.corpus}.md").exists() == row.gate_passed
+        assert (out / "reports" / f"corpus={row.corpus}").exists() == row.gate_passed
         assert (out / "models" / row.corpus).exists() == row.gate_passed
         if not row.gate_passed:
             assert set(row[6:]) == {None}
@@ -186,5 +205,61 @@ def test_the_experiment_carries_on_only_with_corpora_that_pass(spark, sample_dir
         assert len(csv_rows(out / "test" / "predictions" / f"corpus={row.corpus}")) == row.n_test
         gap = round(row.benchmark_accuracy - row.native_accuracy, 2) if row.n_native else None
         assert row.gap == gap
-        report = (out / "reports" / f"corpus-{row.corpus}.md").read_text()
+        report = page(out / "reports" / f"corpus={row.corpus}")
         assert f"| n_train | {row.n_train} |" in report and "| seed | 42 |" in report
+        assert f"| train | {row.n_train:,} | {row.n_train:,} | 0.9" in report
+        assert "| script | 0 | PASS |" in report and "into other splits: **PASS**" in report
+        assert "dataset_stats/input_files" in report and "| preprocessing | Unicode NFC" in report
+
+
+def test_recorded_runs_are_what_the_run_analyses_read(spark, sample_dir, out):
+    log = sorted(training.record_training_runs(spark, sample_dir, out).collect())
+    corpora = {pair["corpus"] for pair in read_rows(sample_dir, "benchmark_pairs")}
+    registered = {run["corpus"]: run for run in read_rows(out, "training_runs")}
+    assert registered.keys() == corpora and len({row.entry_id for row in log}) == len(log)
+    summaries, stops = (
+        {row["run_id"]: row for row in json_documents(out / name)}
+        for name in ("stage_stats", "early_stop")
+    )
+    for corpus, run in registered.items():
+        own = [row for row in log if row.corpus == corpus]
+        trained, validated = own[0::2], own[1::2]
+        assert {row.run_id for row in own} == {run["run_id"]}
+        assert [(row.epoch, row.step) for row in trained] == [(r.epoch, r.step) for r in validated]
+        assert [row.step for row in trained] == [4 * epoch for epoch in range(1, len(trained) + 1)]
+        assert own == sorted(own, key=lambda row: (row.logged_at, row.entry_id))
+        assert trained[-1].loss < trained[0].loss < np.log(3) + 0.1
+        assert {row.eval_loss for row in trained} == {row.loss for row in validated} == {None}
+
+        best = max(validated, key=lambda row: row.eval_accuracy)
+        assert [row for row in own if row.selected] == [best]
+        assert summaries[best.run_id]["selected_step"] == best.step
+        assert stops[best.run_id]["kept_step"] == best.step
+        assert best.eval_accuracy > LEARNED or trained[0].n_rows < 2_000
+        assert (out / "models" / corpus / "model" / "weights.npz").exists()
+
+
+def test_every_corpus_is_tested_on_every_other_in_waves(spark, sample_dir, out, monkeypatch):
+    monkeypatch.setattr(per_corpus, "MODELS_PER_WAVE", 4)
+    rows = rows_of(training.zero_shot_transfer(spark, sample_dir, out, training=Training(epochs=2)))
+    gold = labelled(sample_dir, "test")
+    sources = {pair["corpus"] for pair in read_rows(sample_dir, "benchmark_pairs")}
+    assert len(sources) > 4 and len(rows) == len(sources) * len(gold)
+    assert all(row["zero_shot"] == (row["source_corpus"] != row["corpus"]) for row in rows)
+
+    largest = [row for row in rows if row["source_corpus"] == "amber"]
+    assert {row["pair_id"]: row["label"] for row in largest} == gold
+    assert accuracy(largest, "label", "predicted_label") > LEARNED
+    saved = scoring.score_pairs(spark, sample_dir, model=str(out / "models" / "amber" / "model"))
+    answers = dict(saved.select("pair_id", "predicted_label").collect())
+    assert all(row["predicted_label"] == answers[row["pair_id"]] for row in largest)
+
+    table = {(row["source_corpus"], row["corpus"]): row for row in json_documents(out / "transfer")}
+    assert len(table) == len(sources) ** 2
+    for (source, corpus), cell in table.items():
+        tested = [row for row in rows if (row["source_corpus"], row["corpus"]) == (source, corpus)]
+        score = 100 * accuracy(tested, "label", "predicted_label")
+        assert cell["protocol"] == ("same_corpus" if source == corpus else "zero_shot")
+        assert cell["difference_from_target"] == pytest.approx(score - 72.6)
+        own_score = table[corpus, corpus]["accuracy"]
+        assert cell["difference_from_own_model"] == pytest.approx(score - own_score, abs=1e-9)
