@@ -1,4 +1,4 @@
-"""Upserts into a partitioned Parquet table."""
+"""Upserts into a partitioned Parquet table, at a cost that follows the size of the change."""
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
@@ -8,12 +8,15 @@ from pyspark.sql.types import StructType
 
 from paireval import storage
 from paireval.functions.literals import one_of
-from paireval.operators.basics import derive, empty_frame, materialise, project
+from paireval.operators.basics import aggregate, derive, empty_frame, fetch_small, project
 from paireval.operators.ordered import top_rows
 from paireval.sources import sinks
 
+MERGES_PER_COMPACTION = 32
+
 _FEWEST_BUCKETS, _MOST_BUCKETS = 8, 4_096
 _BYTES_PER_BUCKET = 256 << 20
+_SMALL_FILE_BYTES, _MOST_SMALL_FILES = 1 << 20, 256
 
 _READY, _PUBLISHED = "_READY", "_PUBLISHED"
 
@@ -25,21 +28,23 @@ def hash_buckets(column: str, expected_bytes: int, buckets: int | None = None) -
     return {"bucket": f"pmod(xxhash64({column}), {buckets})"}
 
 
-def id_ranges(column: str) -> dict[str, str]:
-    """A table layout in which neighbouring ids lie together.
+def id_ranges(column: str, bits: int = 10) -> dict[str, str]:
+    """A table layout in which ``2 ** bits`` neighbouring ids lie together.
 
     Ids that are in use at the same time are mostly neighbours, so a merge touches few folders.
     """
-    return {"bucket": f"pmod(shiftright({column}, 10), {_MOST_BUCKETS})"}
+    return {"bucket": f"pmod(shiftright({column}, {bits}), {_MOST_BUCKETS})"}
 
 
 class KeyedTable:
-    """A table that holds, for each key, the row with the highest version.
+    """A table that gives, for each key, the row with the highest version.
+
+    A merge only adds files, and reading picks the newest rows, so increments may come in any order
+    and any number of times. Now and then a merge also compacts the folders that have grown
+    wasteful. Read the table through this class, since its files hold superseded rows too.
 
     ``folders`` is the layout of a new table: its partition columns, each an expression over the
-    keys. An existing table keeps the layout that it has. A merge rewrites only the folders that it
-    has rows for. Since the highest version always wins, increments may come in any order and any
-    number of times. There must be only one writer at a time.
+    keys. An existing table keeps the layout that it has. There must be only one writer at a time.
     """
 
     def __init__(
@@ -54,45 +59,77 @@ class KeyedTable:
         self.spark, self.path = spark, path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys, self.version, self.folders = keys, version, dict(folders)
-        self._layout_file = f"{path}/_layout.json"
+        self._layout_file, self._staging = f"{path}/_layout.json", f"{path}/_staging"
         if storage.exists(spark, self._layout_file):
             self.folders = storage.read_record(spark, self._layout_file)
+        self._folder_id = f"xxhash64({', '.join(self.folders)})"
 
     def read(self) -> DataFrame:
         """The current rows; none before the first merge."""
-        return self._stored().selectExpr(*self.schema.names)
+        return self._current("true")
 
     def read_folders_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of just the folders that these rows belong in."""
-        folder_id = f"xxhash64({', '.join(self.folders)})"
-        wanted = project(derive(rows, **self.folders), id=folder_id).distinct().collect()
-        found = self._stored().where(one_of(folder_id, [folder.id for folder in wanted]))
-        return found.selectExpr(*self.schema.names)
+        """The current rows of just the buckets that these rows belong in."""
+        wanted = project(derive(rows, **self.folders), id=self._folder_id).distinct()
+        ids = fetch_small(wanted, _MOST_BUCKETS, "the list of folders")["id"].to_pylist()
+        return self._current(one_of(self._folder_id, ids))
 
     def merge(self, increment: DataFrame) -> None:
-        """Apply an increment.
-
-        Replacing a folder is not atomic, so its new content is first saved aside. If a stop
-        interrupts the replacement, the next merge finds that copy and takes it in.
-        """
-        increment = increment.selectExpr(*self.schema.names)
+        """Apply an increment. One that a stop cuts short can simply be applied again."""
         if not storage.exists(self.spark, self._layout_file):
             storage.claim(self.spark, self.path)
             storage.write_record(self.spark, self._layout_file, self.folders)
-            self._publish(self._newest(increment))
-            return
+        added = self._placed(self._newest(increment.selectExpr(*self.schema.names)))
+        added.write.parquet(self.path, mode="append", partitionBy=list(self.folders))
+        if self._count_merge() % MERGES_PER_COMPACTION == 0:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the folders in which half the rows are superseded, or many files are tiny.
 
-        staging = f"{self.path}/_staging"
-        interrupted = list(self._interrupted(staging))
-        recovered = (sinks.read(self.spark, folder, self.schema) for folder in interrupted)
-        changes = materialise(reduce(DataFrame.unionByName, recovered, increment))
-        copy = storage.OwnFolder(self.spark, staging, "merge")
-        self._newest(self.read_folders_of(changes).unionByName(changes)).write.parquet(copy.path)
+        Replacing a folder is not atomic, so its new content is first saved aside. If a stop
+        interrupts the replacement, that copy counts as part of the table until the next compaction.
+        """
+        for folder in list(self._interrupted()):
+            recovered = self._placed(sinks.read(self.spark, folder, self.schema))
+            recovered.write.parquet(self.path, mode="append", partitionBy=list(self.folders))
+            storage.write_bytes(self.spark, f"{folder}/{_PUBLISHED}", b"")
+        if not (wasteful := self._wasteful_folders()):
+            return
+        copy = storage.OwnFolder(self.spark, self._staging, "compaction")
+        self._current(one_of(self._folder_id, wasteful)).write.parquet(copy.path)
         storage.write_bytes(self.spark, f"{copy.path}/{_READY}", b"")
         self._publish(sinks.read(self.spark, copy.path, self.schema))
         copy.remove()
-        for folder in interrupted:
-            storage.write_bytes(self.spark, f"{folder}/{_PUBLISHED}", b"")
+
+    def _wasteful_folders(self) -> list[int]:
+        """The worst of them; any others have their turn at the next compaction."""
+        is_small = f"input_file_block_length() < {_SMALL_FILE_BYTES}"
+        folders = aggregate(
+            project(self._stored(), "*", small_file=f"IF({is_small}, input_file_name(), NULL)"),
+            [f"{self._folder_id} AS id"],
+            rows_per_key=f"count(*) / approx_count_distinct(xxhash64({', '.join(self.keys)}))",
+            n_small_files="approx_count_distinct(small_file)",
+        )
+        waste = f"greatest(rows_per_key / 2, n_small_files / {_MOST_SMALL_FILES})"
+        wasteful = project(folders, "id", waste=waste).where("waste >= 1")
+        return [row.id for row in wasteful.orderBy("waste", ascending=False).take(_MOST_BUCKETS)]
+
+    def _count_merge(self) -> int:
+        """The count only paces compaction, so it starts afresh if a stop has damaged it."""
+        path = f"{self.path}/_merges"
+        try:
+            before = storage.exists(self.spark, path) and int(storage.read_bytes(self.spark, path))
+        except ValueError:
+            before = 0
+        storage.write_bytes(self.spark, path, b"%d" % (before + 1))
+        return before + 1
+
+    def _current(self, in_folders: str) -> DataFrame:
+        aside = (sinks.read(self.spark, folder, self.schema) for folder in self._interrupted())
+        parts = [self._stored(), *(derive(rows, **self.folders) for rows in aside)]
+        rows = reduce(DataFrame.unionByName, parts).where(in_folders)
+        return self._newest(rows.selectExpr(*self.schema.names))
 
     def _stored(self) -> DataFrame:
         schema = derive(empty_frame(self.spark, self.schema), **self.folders).schema
@@ -102,15 +139,17 @@ class KeyedTable:
         newest_first = ", ".join(f"{column} DESC" for column in self.version)
         return top_rows(rows, self.keys, newest_first, 1).drop("place")
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return derive(rows, **self.folders).hint("rebalance", *self.folders)
+
     def _publish(self, rows: DataFrame) -> None:
-        placed = derive(rows, **self.folders).hint("rebalance", *self.folders)
-        sinks.write(placed, self.path, by=list(self.folders), keep_others=True)
+        sinks.write(self._placed(rows), self.path, by=list(self.folders), keep_others=True)
 
-    def _interrupted(self, staging: str) -> Iterator[str]:
-        for name in storage.child_names(self.spark, staging):
-            content = storage.child_names(self.spark, f"{staging}/{name}")
+    def _interrupted(self) -> Iterator[str]:
+        for name in storage.child_names(self.spark, self._staging):
+            content = storage.child_names(self.spark, f"{self._staging}/{name}")
             if _READY in content and _PUBLISHED not in content:
-                yield f"{staging}/{name}"
+                yield f"{self._staging}/{name}"
 
 
 def increments(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:

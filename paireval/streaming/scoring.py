@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paireval.domain import CLASSES, EVALUATION, EVALUATION_SPLITS
+from paireval.functions.literals import one_of
 from paireval.functions.logits import prediction
 from paireval.functions.times import utc_date, utc_hour
-from paireval.operators.basics import aggregate, project
+from paireval.operators.basics import aggregate, materialise, project
 from paireval.operators.metrics import class_counts, with_scores
-from paireval.sources.keyed_table import id_ranges
+from paireval.sources.keyed_table import KeyedTable, id_ranges
 from paireval.sources.tables import Tables
 from paireval.storage import output_folder
 from paireval.streaming.runner import run_streams, thin_copies, updating, versioned_table
@@ -21,9 +22,12 @@ _ATTEMPT = (*EVALUATION, "pair_id", "attempt")
 
 # One state row covers 16,384 consecutive pair ids of one evaluation, which bounds its size.
 _RANGE_BITS = 14
-_LATEST = np.dtype([("offset", "<u2"), ("attempt", "<i4"), ("cell", "u1")])
-# Cells of the confusion matrix are numbered row by row, and unusable attempts come after them.
-_N_CELLS = len(CLASSES) ** 2
+_LATEST = np.dtype([("offset", "<u2"), ("attempt", "<i4"), ("predicted", "i1")])
+_UNUSABLE = -1
+
+_CHANGES = "run_id BIGINT, step INT, split STRING, pair_id BIGINT, predicted INT, change INT"
+_METRICS = """run_id BIGINT, step INT, split STRING, n BIGINT, accuracy DOUBLE,
+    confusion ARRAY<ARRAY<BIGINT>>, batch_id BIGINT"""
 
 
 def stream_running_metrics(
@@ -32,35 +36,42 @@ def stream_running_metrics(
     """Keep each evaluation's accuracy and confusion matrix current in ``running_metrics``.
 
     The state remembers each pair's highest attempt in seven bytes. A higher attempt takes back
-    what the pair counted for before, and a lower or repeated one changes nothing.
+    what the pair counted for before, and a lower or repeated one changes nothing. A batch reads
+    only the labels in its own range of pair ids.
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, out_dir, "stream_running_metrics")
-    labels = tables.examples(EVALUATION_SPLITS).where("gold IS NOT NULL")
     attempts = project(
-        _attempts(tables).join(labels, ["split", "pair_id"]),
+        _attempts(tables),
         [*EVALUATION, "attempt"],
         id_range=f"shiftright(pair_id, {_RANGE_BITS})",
         offset=f"pmod(pair_id, {1 << _RANGE_BITS})",
-        cell=f"coalesce(gold * {len(CLASSES)} + predicted, {_N_CELLS})",
+        predicted=f"coalesce(predicted, {_UNUSABLE})",
     )
     changes = attempts.groupBy(*EVALUATION, "id_range").applyInPandasWithState(
-        _count_changes,
-        "run_id BIGINT, step INT, split STRING, changes ARRAY<BIGINT>",
-        "latest BINARY",
-        "append",
-        GroupStateTimeout.NoTimeout,
+        _changed_predictions, _CHANGES, "latest BINARY", "update", GroupStateTimeout.NoTimeout
     )
-    rows = (", ".join(f"sum(changes[{g * len(CLASSES) + p}])" for p in CLASSES) for g in CLASSES)
-    confusion = f"array({', '.join(f'array({row})' for row in rows)})"
-    scores = with_scores(aggregate(changes, EVALUATION, confusion=confusion))
-    current = scores.selectExpr(*EVALUATION, "n", "accuracy", "confusion")
-    layout = id_ranges("run_id")
-    metrics = versioned_table(current, f"{folder}/running_metrics", EVALUATION, layout)
-    run_streams(spark, folder, every, running_metrics=updating(current, metrics.merge))
+    path = f"{folder}/running_metrics"
+    metrics = KeyedTable(spark, path, _METRICS, EVALUATION, ["batch_id"], id_ranges("run_id"))
+
+    def update(batch: DataFrame) -> None:
+        batch = materialise(batch)
+        labelled = batch.join(labels_in_reach(tables, batch), ["split", "pair_id"])
+        metrics.merge(_updated_metrics(metrics.read_folders_of(batch), labelled))
+
+    run_streams(spark, folder, every, running_metrics=updating(changes, update))
     return metrics.read().where("n > 0").drop("batch_id")
 
 
+def labels_in_reach(tables: Tables, pairs: DataFrame) -> DataFrame:
+    """The gold labels between the lowest and the highest ``pair_id`` of each ``split``."""
+    known = pairs.where(one_of("split", EVALUATION_SPLITS))
+    ranges = aggregate(known, ["split"], low="min(pair_id)", high="max(pair_id)").collect()
+    within = (f"split = '{r.split}' AND pair_id BETWEEN {r.low} AND {r.high}" for r in ranges)
+    labels = tables.examples(EVALUATION_SPLITS).where(" OR ".join(within) or "false")
+    return labels.where("gold IS NOT NULL").select("split", "pair_id", "gold")
+
+
 def stream_scoring_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
@@ -88,10 +99,10 @@ def _attempts(tables: Tables) -> DataFrame:
     return thin_copies(attempts, _ATTEMPT)
 
 
-def _count_changes(
+def _changed_predictions(
     key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Keep the highest attempts of one id range, and yield how the cells' counts change."""
+    """Keep the highest attempts of one id range; yield -1 for each it drops and 1 for each new."""
     before = latest = np.frombuffer(state.get[0] if state.exists else b"", _LATEST)
     for rows in arrivals:
         arrived = np.rec.fromarrays([rows[name] for name in _LATEST.names], dtype=_LATEST)
@@ -99,5 +110,28 @@ def _count_changes(
         known = known[np.argsort(known["attempt"])[::-1]]
         latest = known[np.unique(known["offset"], return_index=True)[1]]
     state.update((latest.tobytes(),))
-    old, new = (np.bincount(each["cell"], minlength=_N_CELLS + 1) for each in (before, latest))
-    yield pd.DataFrame([(*key[:-1], (new - old)[:_N_CELLS])], columns=[*EVALUATION, "changes"])
+
+    def identities(attempts: np.ndarray) -> np.ndarray:
+        return attempts["attempt"].astype(np.int64) << _RANGE_BITS | attempts["offset"]
+
+    *evaluation, id_range = key
+    for change, own, other in ((-1, before, latest), (1, latest, before)):
+        own = own[~np.isin(identities(own), identities(other)) & (own["predicted"] != _UNUSABLE)]
+        pair_ids = own["offset"].astype(np.int64) + (int(id_range) << _RANGE_BITS)
+        changed = {"pair_id": pair_ids, "predicted": own["predicted"].astype(int), "change": change}
+        yield pd.DataFrame(dict(zip(EVALUATION, evaluation)) | changed)
+
+
+def _updated_metrics(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add a batch's changes to the matrices, except to those that have had that batch already."""
+
+    def matrix(cell: str) -> str:
+        rows = (", ".join(cell.format(g=g, p=p) for p in CLASSES) for g in CLASSES)
+        return f"array({', '.join(f'array({row})' for row in rows)})"
+
+    added = matrix("sum(IF(gold = {g} AND predicted = {p}, change, 0))")
+    earlier = project(current, EVALUATION, earlier="confusion", applied="batch_id")
+    due = aggregate(changes, [*EVALUATION, "batch_id"], added=added)
+    due = due.join(earlier, list(EVALUATION), "left").where("(applied >= batch_id) IS NOT TRUE")
+    confusion = matrix("coalesce(earlier[{g}][{p}], 0) + added[{g}][{p}]")
+    return with_scores(project(due, "*", confusion=confusion))

@@ -7,13 +7,13 @@ import pytest
 
 from paireval import storage
 from paireval.operators.basics import local_frame
-from paireval.sources import sinks
+from paireval.sources import keyed_table, sinks
 from paireval.sources.files import read_file, read_splits
 from paireval.sources.fingerprints import fingerprint_files
 from paireval.sources.keyed_table import KeyedTable, hash_buckets
 from tests.comparing import assert_same_rows
 from tests.odd_tables import encode_file
-from tests.outputs import part_files
+from tests.outputs import parquet_rows, part_files
 
 SCHEMA = "shelf STRING, item INT, version INT"
 
@@ -29,13 +29,25 @@ def merge(table, *rows):
     return sorted(map(tuple, table.read().collect()))
 
 
-def test_the_highest_version_wins_and_other_folders_stay(table, out):
+def test_the_highest_version_wins_and_no_file_is_rewritten(table, out):
     merge(table, ("a", 1, 2), ("a", 1, 1), ("b", 1, 1))
-    untouched = part_files(out / "shelf=b")
+    first, untouched = part_files(out), part_files(out / "shelf=b")
     expected = [("a", 1, 2), ("a", 2, 1), ("b", 1, 1)]
     assert merge(table, ("a", 1, 1), ("a", 2, 1)) == expected
     assert merge(table, ("a", 1, 1), ("a", 2, 1)) == expected
     assert merge(table) == expected
+    assert part_files(out / "shelf=b") == untouched and first < part_files(out)
+    assert len(parquet_rows(out)) == 6
+
+
+def test_only_wasteful_folders_are_compacted(table, out, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGES_PER_COMPACTION", 3)
+    large = [("b", item, 1) for item in range(20)]
+    merge(table, ("a", 1, 1), *large)
+    merge(table, ("a", 1, 2), ("b", 0, 1))
+    untouched = part_files(out / "shelf=b")
+    assert merge(table, ("a", 1, 3)) == [("a", 1, 3), *large]
+    assert parquet_rows(out / "shelf=a") == [{"item": 1, "version": 3}]
     assert part_files(out / "shelf=b") == untouched
 
 
@@ -46,13 +58,16 @@ def test_a_stop_halfway_through_replacing_a_folder_loses_nothing(table, out, mon
         raise OSError("power cut")
 
     merge(table, ("a", 1, 1), ("a", 2, 1))
+    merge(table, ("a", 1, 1), ("a", 2, 2))
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(KeyedTable, "_publish", remove_the_old_files_and_die)
-        merge(table, ("a", 2, 2))
-    assert merge(table, ("b", 1, 1)) == [("a", 1, 1), ("a", 2, 2), ("b", 1, 1)]
+        table.compact()
+    expected = [("a", 1, 1), ("a", 2, 2), ("b", 1, 1)]
+    assert merge(table, ("b", 1, 1)) == expected
+    table.compact()
     restored = part_files(out / "shelf=a")
-    merge(table, ("b", 1, 2))
-    assert part_files(out / "shelf=a") == restored
+    table.compact()
+    assert restored and part_files(out / "shelf=a") == restored and merge(table) == expected
 
 
 def test_a_table_keeps_its_layout(spark, table):
@@ -63,14 +78,17 @@ def test_a_table_keeps_its_layout(spark, table):
     assert merge(other, ("a", 1, 2)) == [("a", 1, 2)]
 
 
-def test_large_files_are_hashed_in_chunks_to_the_same_result(spark, tmp_path):
-    contents = {"small.bin": b"abc", "a large 100%.gz": bytes(range(256)) * 50_000}
+def test_files_of_any_size_that_spark_can_hold_are_hashed(spark, tmp_path, configure):
+    contents = {"small.bin": b"abc", "a large 100%.gz": bytes(range(256)) * 300_000}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    found = fingerprint_files(spark, [str(tmp_path)], in_memory_bytes=100).collect()
+    found = fingerprint_files(spark, [str(tmp_path)]).collect()
     assert {row.size_bytes: row.sha256 for row in found} == {
         len(content): hashlib.sha256(content).hexdigest() for content in contents.values()
     }
+    configure("spark.sql.sources.binaryFile.maxLength", "100")
+    with pytest.raises(ValueError, match="large.*smaller parts"):
+        fingerprint_files(spark, [str(tmp_path)])
 
 
 @pytest.mark.parametrize("file_format", ["csv", "tsv", "jsonl", "json", "parquet"])
