@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from paireval import streaming
 from paireval.plans import datasets, results, runs, scoring, training, uploads
-from paireval.plans.importing import import_corpus, import_uploads
+from paireval.plans.importing import add_corpus, add_uploads
 from paireval.session import build_session, describe_environment
 from paireval.sources.tables import SCHEMAS, Tables
 from paireval.storage import write_record
@@ -22,8 +22,8 @@ from paireval.storage import write_record
 Job = Callable[..., DataFrame]
 
 JOBS: dict[str, Job] = {
-    "import_corpus": import_corpus,
-    "import_uploads": import_uploads,
+    "add_corpus": add_corpus,
+    "add_uploads": add_uploads,
     **{
         name: getattr(package, name)
         for package in (datasets, uploads, scoring, results, runs, training, streaming)
@@ -38,6 +38,7 @@ _FAILURES = {
     "evaluate_all_splits": "n_rejected > 0 OR NOT script_ok",
     "evaluate_native_files": "n_unmapped > 0",
     "predict_both_sets": "n_unmapped > 0",
+    "publish_evidence": "NOT gate_passed",
     "reproduce_end_to_end": "NOT gate_passed",
 }
 

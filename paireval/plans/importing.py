@@ -15,7 +15,7 @@ from paireval.sources.tables import SCHEMAS, Tables
 _BATCH_ID = "xxhash64(corpus, split)"
 
 
-def import_corpus(
+def add_corpus(
     spark: SparkSession,
     data_dir: str,
     *,
@@ -41,11 +41,13 @@ def import_corpus(
     stored = tables.read_if_present("benchmark_pairs").select(*CORPUS_SPLIT, "pair_id")
     stored_native = derive(tables.read_if_present("native_pairs"), split=literal(NATIVE_TEST))
     stored = stored.union(stored_native.select(*stored.columns))
-    present = aggregate(stored, CORPUS_SPLIT, last_id="max(pair_id)").collect()
-    if repeated := [row.split for row in present if row.corpus == corpus and row.split in paths]:
-        raise ValueError(f"The corpus {corpus!r} already has the splits {sorted(repeated)}")
+    present, first_id = stored.selectExpr(
+        f"collect_set(split) FILTER (WHERE corpus = {literal(corpus)})",
+        "coalesce(max(pair_id) + 1, 0)",
+    ).first()
+    if repeated := sorted(paths.keys() & set(present)):
+        raise ValueError(f"The corpus {corpus!r} already has the splits {repeated}")
 
-    first_id = max((row.last_id + 1 for row in present), default=0)
     rows = materialise(
         derive(
             read_splits(spark, paths, tables.header_aliases),
@@ -66,7 +68,7 @@ def import_corpus(
     return aggregate(rows, CORPUS_SPLIT, n_rows="count(*)")
 
 
-def import_uploads(spark: SparkSession, data_dir: str, *, inbox: str) -> DataFrame:
+def add_uploads(spark: SparkSession, data_dir: str, *, inbox: str) -> DataFrame:
     """Add the files under a folder to ``uploaded_files``, and list those added.
 
     A file is new unless the table has the same path with the same modification time.

@@ -1,5 +1,6 @@
 """Jobs that take in files as people hand them in."""
 
+from paireval.plans.uploads.corpus_files import import_corpus
 from paireval.plans.uploads.loading import (
     load_native_files,
     load_split_files,
@@ -10,6 +11,7 @@ from paireval.plans.uploads.reading import file_fingerprints, read_delimited_fil
 
 __all__ = [
     "file_fingerprints",
+    "import_corpus",
     "load_native_files",
     "load_split_files",
     "read_delimited_files",

@@ -23,10 +23,12 @@ FILE_FORMAT = r"lower(regexp_extract(path, r'\.([^./]*)\z', 1))"
 
 Cells = tuple[list[str], list[list[str | None]]]
 
+# What the decoders raise when a file is at fault.
+FAULTS = (ValueError, OverflowError, RecursionError, OSError, csv.Error, pa.ArrowException)
+
 # Valid UTF-8 never decodes to a lone surrogate, so one can stand in for another character.
 _STAND_IN = "\ud800"
 _LARGEST_FIELD = 2**31 - 1
-_FAULTS = (ValueError, OverflowError, RecursionError, OSError, csv.Error, pa.ArrowException)
 
 _DECODED_FIELDS = pa.struct(
     {
@@ -50,12 +52,37 @@ def decode_files(uploads: DataFrame) -> DataFrame:
         error STRING, columns ARRAY<STRING>, records ARRAY<ARRAY<STRING>>""",
     )
     problem = f"""CASE
-        WHEN NOT {one_of("format", _DECODERS)} THEN 'unsupported'
+        WHEN NOT {is_supported("format")} THEN 'unsupported'
         WHEN error IS NOT NULL THEN 'unreadable'
     END"""
     return project(decoded, "*", problem=problem)
 
 
+def is_supported(file_format: str) -> str:
+    """The condition that there is a decoder for a format."""
+    return one_of(file_format, _DECODERS)
+
+
+def decode(file_format: str, content: bytes | None) -> Cells:
+    """The column names and records of a file, or one of ``FAULTS``."""
+    if file_format not in _DECODERS:
+        raise ValueError(f"the extension is none of {', '.join(_DECODERS)}")
+    if not content:
+        raise ValueError("the file is empty")
+    return _DECODERS[file_format](content)
+
+
+def cells_of(table: pa.Table | pa.RecordBatch) -> Cells:
+    """The column names and records of a flat table, with every value as text."""
+    records = zip(*(column.to_pylist() for column in table.columns))
+    return table.column_names, [[_cell(value) for value in record] for record in records]
+
+
+def explain(fault: Exception) -> str:
+    """A fault's message in ASCII, since it may quote bytes that are no text."""
+    return ascii(str(fault))[1:-1]
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         files = zip(batch["format"].to_pylist(), batch["content"])
@@ -67,13 +94,9 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _decode(file_format: str, content: bytes | None) -> pa.StructArray:
     try:
-        if file_format not in _DECODERS:
-            raise ValueError(f"the extension is none of {', '.join(_DECODERS)}")
-        if not content:
-            raise ValueError("the file is empty")
-        return pa.array([(None, *_DECODERS[file_format](content))], _DECODED_FIELDS)
-    except _FAULTS as error:
-        return pa.array([(ascii(str(error))[1:-1], None, None)], _DECODED_FIELDS)
+        return pa.array([(None, *decode(file_format, content))], _DECODED_FIELDS)
+    except FAULTS as error:
+        return pa.array([(explain(error), None, None)], _DECODED_FIELDS)
 
 
 def _delimited(content: bytes, separator: str) -> Cells:
@@ -115,9 +138,7 @@ def _objects(objects: Any) -> Cells:
 
 
 def _parquet(content: bytes) -> Cells:
-    table = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
-    records = zip(*(column.to_pylist() for column in table.columns))
-    return table.column_names, [[_cell(value) for value in record] for record in records]
+    return cells_of(pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False))
 
 
 def _cell(value: Any) -> str | None:

@@ -1,0 +1,168 @@
+"""Restoring and decoding files that are too large for one row, each with a verdict of its own.
+
+Spark's readers cannot tell which of many files is unreadable, nor split a CSV file with quoted line
+breaks or a JSON array. Here a quick scan finds places where a record ends, and the *parts* between
+them are decoded in parallel, by the same decoders as uploads. Spark cannot write raw bytes or read
+a range either, so files are reached through pyarrow, with the credentials of its environment.
+"""
+
+import codecs
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+
+from paireval.domain import PAIR_COLUMNS
+from paireval.operators.basics import Record, map_records, materialise, project
+from paireval.sources.decoding import FAULTS, FILE_FORMAT, Cells, cells_of, decode, explain
+from paireval.storage import reach
+
+PART_BYTES = 8 << 20
+
+_LONGEST_RECORD = 256 << 20
+_PARTS = """file_id BIGINT, uri STRING, format STRING, part INT, start BIGINT, stop BIGINT,
+    opening BINARY, closing BINARY"""
+_DECODED = """file_id BIGINT, part INT, row BIGINT, premise STRING, hypothesis STRING, label STRING,
+    columns ARRAY<STRING>, n_records BIGINT, error STRING"""
+
+
+def _delimited_record(separator: bytes) -> bytes:
+    field = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^%b\n]*+' % separator
+    return rb"%b(?:%b%b)*+\n" % (field, separator, field)
+
+
+# These patterns only find where records end; whether they are valid is for the decoders to say.
+_RECORDS = {
+    "csv": _delimited_record(b","),
+    "tsv": _delimited_record(b"\t"),
+    "jsonl": rb"[^\n]*+\n",
+    "json": rb'[\s\[]*+\{(?:[^"}]++|"(?:[^"\\]++|\\.)*+")*+\}\s*+,',
+}
+
+
+def restore_files(files: DataFrame, blocks: DataFrame) -> None:
+    """Write each ``file_id`` to its ``uri``: its blocks' ``content`` by ``block_no``, each once.
+
+    A file is streamed by one task, and appears only when it is whole. Without blocks it is empty.
+    """
+
+    def write(rows: Iterator[Record]) -> Iterator[Record]:
+        for uri, own_blocks in groupby(rows, itemgetter("uri")):
+            file_system, path = reach(uri)
+            file_system.create_dir(posixpath.dirname(path))
+            unfinished = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
+            with file_system.open_output_stream(unfinished, compression=None) as stream:
+                for _, copies in groupby(own_blocks, itemgetter("block_no")):
+                    stream.write(next(copies)["content"] or b"")
+            file_system.move(unfinished, path)
+            yield {"uri": uri}
+
+    rows = files.select("file_id", "uri").join(blocks, "file_id", "left")
+    in_order = rows.repartition("file_id").sortWithinPartitions("file_id", "block_no")
+    map_records(in_order, write, "uri STRING").count()
+
+
+def decode_in_parts(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Decode each ``file_id`` from its ``uri``, in the format that its ``path`` ends in.
+
+    Gives a row per record, with its ``part``, its ``row`` there and the three pair columns as text.
+    Each part has one more row, whose ``row`` is null: its columns and n_records, or an ``error``.
+    """
+
+    def divide(rows: Iterator[Record]) -> Iterator[Record]:
+        for file in rows:
+            with _opened(file["uri"]) as stream:
+                parts = _parts(stream, file["format"], part_bytes)
+                yield from ({**file, **part, "part": n} for n, part in enumerate(parts))
+
+    described = project(files, ["file_id", "uri"], format=FILE_FORMAT)
+    parts = materialise(map_records(_one_or_few_per_task(described), divide, _PARTS))
+    return map_records(_one_or_few_per_task(parts), _decode_parts, _DECODED)
+
+
+def _one_or_few_per_task(work: DataFrame) -> DataFrame:
+    """Each row stands for megabytes, which Spark cannot see."""
+    cores = work.sparkSession.sparkContext.defaultParallelism
+    return work.repartition(max(cores, work.count() // 16))
+
+
+def _opened(uri: str) -> pa.NativeFile:
+    file_system, path = reach(uri)
+    return file_system.open_input_file(path)
+
+
+def _parts(stream: pa.NativeFile, file_format: str, part_bytes: int) -> Iterator[Record]:
+    """Ranges of bytes or, for Parquet, of row groups. Faults are left for the decoding to meet."""
+    if file_format in _RECORDS:
+        yield from _text_parts(stream, file_format, part_bytes)
+        return
+    try:
+        n_groups = pq.read_metadata(stream).num_row_groups if file_format == "parquet" else 0
+    except FAULTS:
+        n_groups = 0
+    yield from ({"start": n, "stop": min(n + 1, n_groups)} for n in range(max(n_groups, 1)))
+
+
+def _text_parts(stream: pa.NativeFile, file_format: str, part_bytes: int) -> Iterator[Record]:
+    """Each with the ``opening`` and ``closing`` that make it a valid file by itself."""
+    record, is_array = _RECORDS[file_format], file_format == "json"
+    whole_records = re.compile(rb"(?:%b)?(?:%b)++" % (codecs.BOM_UTF8, record))
+    header = re.compile(rb"(?:%b)?(?:\r?\n)*+%b" % (codecs.BOM_UTF8, record))
+    start, opening, unplaced = 0, b"", stream.read(part_bytes)
+    while len(unplaced) <= _LONGEST_RECORD and (more := stream.read(part_bytes)):
+        if (found := whole_records.match(unplaced)) and (opening or header.match(unplaced)):
+            closing = b"{}]" if is_array else b""
+            yield dict(start=start, stop=start + found.end(), opening=opening, closing=closing)
+            openings = {"json": b"[{},", "jsonl": b"\n"}
+            opening = opening or openings.get(file_format) or header.match(unplaced)[0]
+            start, unplaced = start + found.end(), unplaced[found.end() :]
+        unplaced += more
+    yield dict(start=start, stop=stream.size(), opening=opening, closing=b"")
+
+
+def _decode_parts(parts: Iterator[Record]) -> Iterator[Record]:
+    for part in parts:
+        place, n_records = {"file_id": part["file_id"], "part": part["part"]}, 0
+        with _opened(part["uri"]) as stream:
+            if part["format"] == "parquet":
+                decoded = _parquet_cells(stream, part)
+            else:
+                decoded = _text_cells(_content(stream, part), part)
+            try:
+                for columns, records in decoded:
+                    at = {name: columns.index(name) for name in PAIR_COLUMNS if name in columns}
+                    for row, cells in enumerate(records, n_records):
+                        yield {**place, "row": row, **{name: cells[at[name]] for name in at}}
+                    n_records += len(records)
+            except FAULTS as error:
+                yield {**place, "error": explain(error)}
+            else:
+                yield {**place, "columns": columns, "n_records": n_records}
+
+
+def _content(stream: pa.NativeFile, part: Record) -> bytes | None:
+    size = part["stop"] - part["start"]
+    return stream.read_at(size, part["start"]) if size <= 2 * _LONGEST_RECORD else None
+
+
+def _text_cells(content: bytes | None, part: Record) -> Iterator[Cells]:
+    if content is None:
+        raise ValueError(f"the record at byte {part['start']} does not end")
+    opening, closing = part["opening"] or b"", part["closing"] or b""
+    columns, records = decode(part["format"], opening + content + closing)
+    if part["format"] == "json":
+        records = records[bool(opening) : len(records) - bool(closing)]
+    yield columns, records
+
+
+def _parquet_cells(stream: pa.NativeFile, part: Record) -> Iterator[Cells]:
+    file = pq.ParquetFile(stream)
+    yield file.schema_arrow.names, []
+    for group in range(part["start"], part["stop"]):
+        yield from map(cells_of, file.iter_batches(10_000, [group], use_threads=False))

@@ -27,7 +27,7 @@ def imported(tmp_path):
         path.write_bytes(encode_file(kind, header, records))
         flags += [f"--{split}", str(path)]
     data_dir = str(tmp_path / "data")
-    assert main(["import_corpus", data_dir, *flags, "--published-sizes", "6", "6", "6"]) == 0
+    assert main(["add_corpus", data_dir, *flags, "--published-sizes", "6", "6", "6"]) == 0
     return data_dir
 
 
@@ -38,7 +38,7 @@ def test_the_gate_passes_imported_files_until_a_check_fails(imported):
 
 
 def test_a_second_import_needs_another_corpus_and_gets_new_ids(imported, tmp_path, capsys):
-    again = ["import_corpus", imported, "--test", str(tmp_path / "test.jsonl")]
+    again = ["add_corpus", imported, "--test", str(tmp_path / "test.jsonl")]
     assert main(again) == 2
     assert "already has the splits ['test']" in capsys.readouterr().err
     assert main([*again, "--corpus", "second"]) == 0
@@ -51,7 +51,7 @@ def test_an_inbox_is_imported_once(tmp_path):
     inbox.mkdir()
     for name in ("first.csv", "second.csv"):
         (inbox / name).write_text("sent1,sent2,gold\na,b,e\n")
-        assert main(["import_uploads", data_dir, "--inbox", str(inbox)]) == 0
+        assert main(["add_uploads", data_dir, "--inbox", str(inbox)]) == 0
     assert main(["upload_verdicts", data_dir, "--save-result", str(tmp_path / "verdicts")]) == 0
     verdicts = parquet_rows(tmp_path / "verdicts")
     assert [row["status"] for row in verdicts] == ["ok", "ok"]
