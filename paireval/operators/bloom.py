@@ -17,6 +17,7 @@ _BITS = {
     f"word_{word}": f"shiftleft(1L, int(shiftright(xxhash64(key), {6 * word}) & 63))"
     for word in range(8)
 }
+_ALL_SET = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in _BITS.items())
 
 
 def blocks_for(n_keys: int) -> int:
@@ -34,5 +35,10 @@ def probe(pairs: DataFrame, blocks: DataFrame, n_blocks: int) -> DataFrame:
     """Add ``maybe_present``, which is true for every key that the filter was built from."""
     located = materialise(project(pairs, "*", block=f"pmod(key, {n_blocks}L)"))
     joined = salted_join(located, blocks, ["block"], "left", spread_by="pair_id")
-    all_set = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in _BITS.items())
-    return project(joined, pairs.columns, maybe_present=f"coalesce({all_set}, false)")
+    return project(joined, pairs.columns, maybe_present=f"coalesce({_ALL_SET}, false)")
+
+
+def screen(rows: DataFrame, blocks: DataFrame, n_blocks: int) -> DataFrame:
+    """The rows that may be present, found without a shuffle. The blocks must be few."""
+    located = project(rows, "*", block=f"pmod(key, {n_blocks}L)")
+    return located.join(blocks.hint("broadcast"), "block").where(_ALL_SET).select(rows.columns)

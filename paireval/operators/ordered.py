@@ -63,17 +63,21 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return with_preceding(rows, keys, order, idx=ROWS)
 
 
+def with_position_of_wide_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """As ``with_position``, for rows that are costly to compute.
+
+    The blocks are counted at once, from just the columns that takes. The plan that is returned
+    then computes the whole rows a single time, and shuffles them a single time.
+    """
+    return _numbered(rows, keys, order, wanted="true")
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first rows of each group, with their position ``idx``.
 
     Counting per block shows which blocks hold them, so all other rows are dropped at the scan.
     """
-    blocked, blocks = _with_blocks(rows, order)
-    totals = {"idx": ROWS}
-    leading = _before_blocks(blocked, keys, blocks, totals).where(f"idx < {limit}")
-    candidates = blocked.join(broadcast_if_small(leading), [*keys, *blocks])
-    placed = _add_within_blocks(candidates, [*keys, *blocks], order.columns, totals)
-    return placed.where(f"idx < {limit}").drop(*blocks)
+    return _numbered(rows, keys, order, wanted=f"idx < {limit}")
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order_by: str, limit: int) -> DataFrame:
@@ -86,6 +90,15 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order_by: str, limit: int) ->
     return project(rows, "*", place=place).where(f"place <= {limit}")
 
 
+def _numbered(rows: DataFrame, keys: Sequence[str], order: Order, wanted: str) -> DataFrame:
+    blocked, blocks = _with_blocks(rows, order)
+    totals = {"idx": ROWS}
+    starts = _before_blocks(blocked, keys, blocks, totals).where(wanted)
+    candidates = blocked.join(broadcast_if_small(starts), [*keys, *blocks])
+    placed = _add_within_blocks(candidates, [*keys, *blocks], order.columns, totals)
+    return placed.where(wanted).drop(*blocks)
+
+
 def _with_blocks(rows: DataFrame, order: Order) -> tuple[DataFrame, list[str]]:
     blocks = {f"_block_{level}": sql for level, sql in enumerate(order.blocks)}
     # Stating what the joins imply keeps the plan's branches alike, so they share one shuffle.

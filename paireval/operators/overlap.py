@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from paireval.domain import SPLITS
 from paireval.functions.text import digest
+from paireval.operators import bloom, joins
 from paireval.operators.basics import aggregate, materialise, project
-from paireval.operators.joins import salted_join
 
 PAIR_DIGEST = digest("premise", "hypothesis")
 PREMISE_DIGEST = digest("premise")
@@ -50,4 +50,23 @@ def matching_pairs(probes: DataFrame, others: DataFrame) -> DataFrame:
         n_matches="count(*)",
         first_match_id="min(pair_id)",
     )
-    return salted_join(keyed, matches, ["corpus", "key"], spread_by="pair_id").drop("key")
+    return joins.salted_join(keyed, matches, ["corpus", "key"], spread_by="pair_id").drop("key")
+
+
+def ids_also_among(many: DataFrame, fewer: DataFrame) -> DataFrame:
+    """The ``pair_id`` of each of many pairs whose texts occur among fewer of the same corpus.
+
+    The many are screened as they are read: by the digests of the fewer if those can be broadcast,
+    and else by a Bloom filter that can. Only what passes that is stored and joined.
+    """
+    identity = digest("corpus", "premise", "hypothesis")
+    known = materialise(project(fewer, identity=identity).distinct())
+    probes = project(many, "pair_id", identity=identity)
+    if (n_known := known.count()) <= joins.BROADCAST_ROWS:
+        return probes.join(known.hint("broadcast"), "identity", "left_semi").select("pair_id")
+    n_blocks = min(bloom.blocks_for(n_known), joins.BROADCAST_ROWS + 1)
+    blocks = bloom.build(project(known, key="xxhash64(identity)"), n_blocks)
+    candidates = bloom.screen(project(probes, "*", key="xxhash64(identity)"), blocks, n_blocks)
+    candidates = materialise(candidates.drop("key"))
+    found = joins.salted_join(candidates, known, ["identity"], "left_semi", spread_by="pair_id")
+    return found.select("pair_id")

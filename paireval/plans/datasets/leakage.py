@@ -21,6 +21,7 @@ from paireval.operators.overlap import (
     PAIR_DIGEST,
     SPLITS_SEEN,
     by_level,
+    ids_also_among,
     includes,
     matching_pairs,
     with_digests,
@@ -31,9 +32,9 @@ from paireval.sources.tables import Tables
 _SCREENING_KEY = "xxhash64(corpus, premise, hypothesis)"
 
 
-def pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_overlap(spark: SparkSession, data_dir: str, *, corpus: str | None = None) -> DataFrame:
     """Count the distinct pairs that every two splits share; any in train fail the corpus."""
-    pairs = Tables(spark, data_dir).pairs(normalised=True)
+    pairs = Tables(spark, data_dir, corpus).pairs(normalised=True)
     distinct = aggregate(pairs, ["corpus", PAIR_DIGEST], seen=SPLITS_SEEN)
     overlaps = ", ".join(
         f"""struct(
@@ -56,10 +57,10 @@ def pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def native_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def native_overlap(spark: SparkSession, data_dir: str, *, corpus: str | None = None) -> DataFrame:
     """Count the native rows whose premise, or whole pair, is also in each benchmark split."""
     keys = aggregate(
-        by_level(with_digests(Tables(spark, data_dir).pairs(normalised=True)), "split"),
+        by_level(with_digests(Tables(spark, data_dir, corpus).pairs(normalised=True)), "split"),
         ["corpus", "level", "key"],
         seen=SPLITS_SEEN,
         n_native=f"count_if(split = '{NATIVE_TEST}')",
@@ -79,22 +80,20 @@ def native_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpora.selectExpr("corpus", "inline(splits)")
 
 
-def contaminated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def contaminated_rows(
+    spark: SparkSession, data_dir: str, *, corpus: str | None = None
+) -> DataFrame:
     """List the evaluation rows whose pair is also in train, pointing to its first copy there."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, corpus)
     leaked = matching_pairs(
         tables.pairs(EVALUATION_SPLITS, normalised=True), tables.pairs([TRAIN], normalised=True)
     )
-    return project(
-        leaked, [
-            *CORPUS_SPLIT,
-            "pair_id",
-        ], n_train_rows="n_matches", first_train_id="first_match_id"
-    )
+    pointers = {"n_train_rows": "n_matches", "first_train_id": "first_match_id"}
+    return project(leaked, [*CORPUS_SPLIT, "pair_id"], **pointers)
 
 
 def decontaminate_train(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, corpus: str | None = None
 ) -> DataFrame:
     """Remove from train every copy of a pair that an evaluation set has, leaving those sets alone.
 
@@ -102,8 +101,8 @@ def decontaminate_train(
     and returns the kept ones. The search uses digests, so the texts stay where they are unless
     the leaked ids are too many to broadcast.
     """
-    tables = Tables(spark, data_dir)
-    leaked = matching_pairs(
+    tables = Tables(spark, data_dir, corpus)
+    leaked = ids_also_among(
         tables.pairs([TRAIN], normalised=True), tables.pairs(EVALUATION_SPLITS, normalised=True)
     )
     removals = broadcast_if_small(project(leaked, "pair_id", leaked="true"))

@@ -13,10 +13,14 @@ from paireval.sources.tables import Tables
 
 
 def script_ratio(
-    spark: SparkSession, data_dir: str, *, script: ScriptRule = ScriptRule()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    corpus: str | None = None,
+    script: ScriptRule = ScriptRule(),
 ) -> DataFrame:
     """Give the share of each text's letters in the expected script, to find untranslated rows."""
-    ratios = with_script_ratios(Tables(spark, data_dir).pairs(normalised=True), script)
+    ratios = with_script_ratios(Tables(spark, data_dir, corpus).pairs(normalised=True), script)
     return project(
         ratios,
         [*CORPUS_SPLIT, "pair_id", "premise_ratio", "hypothesis_ratio"],
@@ -25,29 +29,37 @@ def script_ratio(
 
 
 def script_stats(
-    spark: SparkSession, data_dir: str, *, script: ScriptRule = ScriptRule()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    corpus: str | None = None,
+    script: ScriptRule = ScriptRule(),
 ) -> DataFrame:
     """Verify on all rows that each split is written in the expected script."""
-    return script_statistics(Tables(spark, data_dir).pairs(normalised=True), CORPUS_SPLIT, script)
+    pairs = Tables(spark, data_dir, corpus).pairs(normalised=True)
+    return script_statistics(pairs, CORPUS_SPLIT, script)
 
 
 def sampled_script_gate(
     spark: SparkSession,
     data_dir: str,
     *,
+    corpus: str | None = None,
     script: ScriptRule = ScriptRule(),
     size: int = 3_000,
     seed: int = 42,
 ) -> DataFrame:
     """Verify each split's script on a repeatable sample; only the drawn texts are processed."""
-    drawn = sample_per_group(Tables(spark, data_dir).pairs(), CORPUS_SPLIT, size, seed)
+    drawn = sample_per_group(Tables(spark, data_dir, corpus).pairs(), CORPUS_SPLIT, size, seed)
     statistics = script_statistics(normalise(drawn), CORPUS_SPLIT, script)
     return statistics.withColumnRenamed("n_rows", "sampled_rows")
 
 
-def script_block_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def script_block_profile(
+    spark: SparkSession, data_dir: str, *, corpus: str | None = None
+) -> DataFrame:
     """Count each split's letters by block of 128 code points, to tell which script it holds."""
-    pairs = Tables(spark, data_dir).pairs(normalised=True)
+    pairs = Tables(spark, data_dir, corpus).pairs(normalised=True)
     runs = project(pairs, CORPUS_SPLIT, run=f"explode({letter_runs('premise || hypothesis')})")
     block_start = f"ascii(run) - ascii(run) % {SCRIPT_BLOCK_SIZE} AS block_start"
     blocks = aggregate(runs, [*CORPUS_SPLIT, block_start], n_letters="sum(length(run))")

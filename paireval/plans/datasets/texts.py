@@ -9,13 +9,13 @@ from paireval.operators.text import budget_shares, normalise, single_space, with
 from paireval.sources.tables import Tables
 
 
-def normalise_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalise_text(spark: SparkSession, data_dir: str, *, corpus: str | None = None) -> DataFrame:
     """Bring every text to NFC with single spaces, so that equal sentences compare equal.
 
     Case and zero-width characters stay, and null becomes empty. ``changed`` marks the pairs that
     differ from their source.
     """
-    pairs = Tables(spark, data_dir).pairs(spread=True)
+    pairs = Tables(spark, data_dir, corpus).pairs(spread=True)
     return project(
         normalise(project(pairs, "*", raw_premise="premise", raw_hypothesis="hypothesis")),
         ["split", "pair_id", *TEXT_COLUMNS],
@@ -23,14 +23,16 @@ def normalise_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def truncate_pairs(spark: SparkSession, data_dir: str, *, budget: int = LENGTH_BUDGET) -> DataFrame:
+def truncate_pairs(
+    spark: SparkSession, data_dir: str, *, corpus: str | None = None, budget: int = LENGTH_BUDGET
+) -> DataFrame:
     """Cut every pair to the model's budget of words, sparing the shorter text.
 
     The word counts are those before cutting.
     """
     premise_share, hypothesis_share = budget_shares("n_premise", "n_hypothesis", budget)
     return project(
-        with_word_counts(Tables(spark, data_dir).pairs(normalised=True)),
+        with_word_counts(Tables(spark, data_dir, corpus).pairs(normalised=True)),
         ["split", "pair_id"],
         premise=f"substring_index(premise, ' ', {premise_share})",
         hypothesis=f"substring_index(hypothesis, ' ', {hypothesis_share})",
@@ -40,13 +42,15 @@ def truncate_pairs(spark: SparkSession, data_dir: str, *, budget: int = LENGTH_B
     )
 
 
-def encode_pairs(spark: SparkSession, data_dir: str, *, budget: int = LENGTH_BUDGET) -> DataFrame:
+def encode_pairs(
+    spark: SparkSession, data_dir: str, *, corpus: str | None = None, budget: int = LENGTH_BUDGET
+) -> DataFrame:
     """Encode every pair as the sub-word ids of ``[CLS] premise [SEP] hypothesis [SEP]``.
 
     The ids are unpadded and at most ``budget``; the first ``first_segment`` of them belong to the
     premise. All splits are encoded alike.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, corpus)
     vocabulary = load_vocabulary(tables.read("subword_vocab"))
     encoded = with_encoding(tables.pairs(normalised=True), vocabulary, budget)
     return encoded.drop("corpus", "genre", *TEXT_COLUMNS)

@@ -12,12 +12,12 @@ from paireval.domain import (
 )
 from paireval.functions.labels import class_by_alias
 from paireval.functions.logits import argmax, is_usable, prediction
-from paireval.operators.basics import aggregate, materialise, project
-from paireval.operators.ordered import BY_PAIR_ID, with_position
-from paireval.operators.predictions import as_evidence, latest_attempts
-from paireval.plans.results.scored import read_scored_pairs
+from paireval.operators.basics import aggregate, project
+from paireval.operators.ordered import BY_PAIR_ID, with_position_of_wide_rows
+from paireval.operators.predictions import as_evidence, latest_attempts, scored_pairs
+from paireval.operators.text import normalise
 from paireval.sources import sinks
-from paireval.sources.keyed_table import KeyedTable, increments
+from paireval.sources.keyed_table import KeyedTable, id_ranges, increments
 from paireval.sources.tables import SCHEMAS, Tables
 from paireval.storage import output_folder
 
@@ -29,13 +29,13 @@ _NATIVE_PREDICTIONS_SCHEMA = (
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the evidence behind each score: texts, gold and predicted classes, and probabilities.
 
-    ``idx`` numbers an evaluation's pairs by ``pair_id``. The texts join on after the numbering.
+    ``idx`` numbers an evaluation's pairs by ``pair_id``.
     """
     tables = Tables(spark, data_dir)
-    scored = read_scored_pairs(tables).select(*EVALUATION, "pair_id", "gold", "predicted", "logits")
-    numbered = with_position(materialise(scored), EVALUATION, BY_PAIR_ID)
-    texts = tables.pairs(EVALUATION_SPLITS, normalised=True)
-    return as_evidence(numbered.join(texts, ["split", "pair_id"]), *EVALUATION, "pair_id", "idx")
+    labelled = tables.examples(EVALUATION_SPLITS).where("gold IS NOT NULL")
+    scored = scored_pairs(tables.read("model_logits"), normalise(labelled))
+    numbered = with_position_of_wide_rows(scored, EVALUATION, BY_PAIR_ID)
+    return as_evidence(numbered, *EVALUATION, "pair_id", "idx")
 
 
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +106,8 @@ def upsert_latest_logits(
 ) -> DataFrame:
     """Keep the highest attempt of every evaluation and pair, applying the logits in increments.
 
-    The table ``latest_logits`` has a folder per evaluation, and an increment rewrites only the
-    evaluations that it touches.
+    The table ``latest_logits`` has a folder per evaluation and range of pair ids. An increment adds
+    files to those that it touches, and rewrites nothing.
     """
     logits = Tables(spark, data_dir).read("model_logits")
     predictions = project(logits, "*", predicted_label=prediction("logits"))
@@ -117,7 +117,7 @@ def upsert_latest_logits(
         predictions.schema,
         keys=[*EVALUATION, "pair_id"],
         version=["attempt"],
-        folders={column: column for column in EVALUATION},
+        folders={column: column for column in EVALUATION} | id_ranges("pair_id", bits=24),
     )
     for increment in increments(predictions, "scored_at", n_increments):
         latest.merge(increment)

@@ -12,7 +12,6 @@ from paireval.operators.history import (
     validations,
     with_progress,
 )
-from paireval.operators.joins import salted_join
 from paireval.operators.ordered import BY_STEP, Order, Total, with_position, with_preceding
 from paireval.sources.tables import Tables
 
@@ -27,16 +26,15 @@ def early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     steps = validations(tables.read("trainer_log")).drop("eval_macro_f1", "eval_loss")
     runs = tables.read("training_runs").selectExpr("run_id", "patience")
-    steps = salted_join(materialise(steps), runs, ["run_id"], "left", spread_by="step")
     waiting = with_preceding(
-        materialise(with_progress(derive(steps, patience=PATIENCE))),
+        with_progress(steps),
         ["run_id"],
         BY_STEP,
         last_gain=Total("max", "IF(improved, struct(position, step, eval_accuracy), NULL)"),
     )
     out_of_patience = "NOT improved AND position - last_gain.position = patience"
     outcomes = aggregate(
-        waiting,
+        derive(waiting.join(runs, "run_id", "left"), patience=PATIENCE),
         ["run_id", "patience"],
         stop=f"min(struct(step, last_gain)) FILTER (WHERE {out_of_patience})",
         best=BEST_VALIDATION,
