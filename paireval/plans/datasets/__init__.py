@@ -1,5 +1,6 @@
 """Jobs that prepare and check the labelled pairs."""
 
+from paireval.plans.datasets.batches import export_model_batches
 from paireval.plans.datasets.checks import (
     bad_labels,
     empty_text_rows,
@@ -44,6 +45,7 @@ __all__ = [
     "duplicate_pairs",
     "empty_text_rows",
     "encode_pairs",
+    "export_model_batches",
     "export_splits",
     "first_n_cap",
     "label_distribution",

@@ -11,15 +11,13 @@ from paireval.operators.overlap import PAIR_DIGEST, PREMISE_DIGEST
 from paireval.operators.text import normalise
 from paireval.sources.tables import Tables
 
-# A HyperLogLog sketch of 2^16 registers has a standard error of 0.4%.
-_SKETCH_BITS = 16
-# Every task makes a sketch per split, so they are merged in this many parts before the whole.
-_MERGE_PARTS = 1024
+# The standard error is one over the square root of this, 0.4%.
+_REGISTERS = 1 << 16
 
 
-def unique_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_pairs(spark: SparkSession, data_dir: str, *, corpus: str | None = None) -> DataFrame:
     """Count each split's distinct pairs, as stored and once normalised, and distinct premises."""
-    pairs = Tables(spark, data_dir).pairs(spread=True)
+    pairs = Tables(spark, data_dir, corpus).pairs(spread=True)
     counts = aggregate(
         normalise(project(pairs, "*", raw_digest=PAIR_DIGEST)),
         CORPUS_SPLIT,
@@ -31,33 +29,48 @@ def unique_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(counts, "*", n_repeats="n_rows - unique_pairs")
 
 
-def approx_unique_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unique_pairs(
+    spark: SparkSession, data_dir: str, *, corpus: str | None = None
+) -> DataFrame:
     """Estimate distinct pairs and premises per split, and per corpus as split ``all``.
 
-    Only sketches are shuffled, and a corpus's estimate merges those of its splits.
+    A text's hash picks a register and a fraction, and each register keeps its smallest fraction.
+    With ``k`` registers in use, and the others counting as 1, the likeliest number of texts is
+    ``k`` over the mean fraction. Only registers are shuffled. They depend on nothing but the set of
+    texts, so neither copies nor the division of the input change an estimate.
     """
-    sketches = aggregate(
-        Tables(spark, data_dir).pairs(normalised=True),
-        [*CORPUS_SPLIT, f"spark_partition_id() % {_MERGE_PARTS} AS part"],
-        n_rows="count(*)",
-        pairs=f"hll_sketch_agg(xxhash64(premise, hypothesis), {_SKETCH_BITS})",
-        premises=f"hll_sketch_agg(xxhash64(premise), {_SKETCH_BITS})",
+    pairs = Tables(spark, data_dir, corpus).pairs(normalised=True)
+    hashes = "stack(2, true, xxhash64(premise, hypothesis), false, xxhash64(premise))"
+    hashed = pairs.selectExpr(*CORPUS_SPLIT, f"{hashes} AS (of_pair, hash)")
+    register = ["of_pair", f"pmod(hash, {_REGISTERS}) AS register"]
+    lowest = "min(shiftrightunsigned(hash, 32))"
+    of_splits = aggregate(hashed, [*CORPUS_SPLIT, *register], n="count(*)", lowest=lowest)
+    registers = aggregate(
+        project(of_splits, "*", scope="explode(array(split, 'all'))"),
+        ["corpus", "scope AS split", "of_pair", "register"],
+        n="sum(n)",
+        lowest="min(lowest)",
     )
+
+    def estimate(level: str) -> str:
+        in_use, fractions = f"count_if({level})", f"sum(IF({level}, lowest, 0)) / {1 << 32}"
+        return f"bigint(rint({_REGISTERS} * {in_use} / ({fractions} + {_REGISTERS} - {in_use})))"
+
     return aggregate(
-        project(sketches, "*", scope="explode(array(split, 'all'))"),
-        ["corpus", "scope AS split"],
-        n_rows="sum(n_rows)",
-        unique_pairs="hll_sketch_estimate(hll_union_agg(pairs))",
-        unique_premises="hll_sketch_estimate(hll_union_agg(premises))",
+        registers,
+        CORPUS_SPLIT,
+        n_rows="sum(IF(of_pair, n, 0))",
+        unique_pairs=estimate("of_pair"),
+        unique_premises=estimate("NOT of_pair"),
     )
 
 
-def duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_pairs(spark: SparkSession, data_dir: str, *, corpus: str | None = None) -> DataFrame:
     """List the pairs that repeat within a split, and flag those with conflicting labels.
 
     Copies are counted by digest, and only the first of each has its texts fetched.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, corpus)
     groups = aggregate(
         tables.examples(normalised=True),
         [*CORPUS_SPLIT, f"{PAIR_DIGEST} AS digest"],

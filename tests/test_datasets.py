@@ -2,6 +2,8 @@
 
 import hashlib
 from collections import Counter, defaultdict
+from itertools import batched, groupby
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,9 +12,10 @@ import pytest
 
 from paireval.operators.sampling import sample_per_group
 from paireval.plans import datasets
+from paireval.plans.datasets.gate import read_statistics
 from paireval.sources.tables import MissingColumnsError
 from tests.comparing import assert_same_rows, query, rows_of, stated_rows
-from tests.odd_tables import read_rows, write_tables
+from tests.odd_tables import add_rows, odd_tables, read_rows, write_tables
 from tests.outputs import json_documents, parquet_rows
 
 
@@ -34,11 +37,11 @@ def pair(pair_id, split, label=0):
 
 def test_the_gate_records_its_verdicts_and_the_bytes_it_saw(spark, odd_dir, out):
     datasets.verify_data(spark, odd_dir, out)
-    (verdict,) = json_documents(out / "gate" / "corpus=sound")
+    (verdict,) = json_documents(out / "gate" / "corpora" / "corpus=sound")
     assert verdict["corpus_passed"] and len(verdict["checks"]) == 5
     tables = ["benchmark_pairs", "native_pairs", "batch_manifest", "label_aliases"]
     files = [Path(odd_dir, f"{table}.parquet", "part-0.parquet") for table in tables]
-    assert {entry["sha256"] for entry in verdict["input_files"]} == {
+    assert {entry["sha256"] for entry in json_documents(out / "gate" / "input_files")} == {
         hashlib.sha256(file.read_bytes()).hexdigest() for file in files
     }
 
@@ -57,8 +60,75 @@ def test_a_rerun_replaces_the_statistics(spark, odd_dir, tmp_path, out):
     datasets.dataset_stats(spark, odd_dir, out)
     smaller = write_tables(tmp_path / "data", benchmark_pairs=[pair(1, "test")])
     assert datasets.dataset_stats(spark, smaller, out).count() == 1
-    (document,) = json_documents(out / "dataset_stats")
-    assert document["leakage"] == "PASS" and len(document["input_files"]) == 4
+    (document,) = json_documents(out / "dataset_stats" / "corpora")
+    assert document["leakage"] == "PASS"
+    assert len(json_documents(out / document["input_files_at"])) == document["n_input_files"] == 4
+
+
+def test_every_hash_of_many_files_on_a_mounted_file_system_is_saved(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path / "data")
+    for pair_id in range(150):
+        add_rows(data_dir, "benchmark_pairs", [pair(pair_id, "test")])
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.hashed.link./data", Path(data_dir).as_uri())
+    assert datasets.dataset_stats(spark, "viewfs://hashed/data", out).first().n_rows == 150
+    tables = ["benchmark_pairs", "native_pairs", "batch_manifest", "label_aliases"]
+    files = [file for table in tables for file in Path(data_dir, f"{table}.parquet").iterdir()]
+    saved = read_statistics(spark, str(out)).input_files.collect()
+    assert sorted(row.sha256 for row in saved) == sorted(
+        hashlib.sha256(file.read_bytes()).hexdigest() for file in files
+    )
+
+
+def test_copies_and_another_division_change_no_estimate(spark, tmp_path):
+    pairs = [pair(pair_id, "train") for pair_id in range(25_000)]
+    once = write_tables(tmp_path / "once", benchmark_pairs=pairs)
+    twice = write_tables(tmp_path / "twice", benchmark_pairs=pairs[::-1])
+    for start in range(7):
+        copies = ({**row, "pair_id": -1 - row["pair_id"]} for row in pairs[start::7])
+        add_rows(twice, "benchmark_pairs", copies)
+    estimates = rows_of(datasets.approx_unique_pairs(spark, once))
+    assert all(row["unique_pairs"] == pytest.approx(25_000, rel=0.03) for row in estimates)
+    doubled = [{**row, "n_rows": 50_000} for row in estimates]
+    assert_same_rows(datasets.approx_unique_pairs(spark, twice), doubled)
+
+
+def test_model_batches_hold_every_labelled_example_padded(spark, odd_dir, tmp_path, out):
+    def export(data_dir, **options):
+        sizes = {"train_batch_size": 8, "evaluation_batch_size": 5}
+        rows = rows_of(datasets.export_model_batches(spark, data_dir, out, **sizes, **options))
+        return sorted(rows, key=itemgetter("corpus", "split", "batch_no", "position"))
+
+    def train_order(rows):
+        return [row["pair_id"] for row in rows if row["split"] == "train"]
+
+    reseeded = export(odd_dir, seed=7)
+    rows = export(odd_dir)
+    examples = {row["pair_id"]: row for row in query("FROM examples", odd_dir)}
+    encodings = {row["pair_id"]: row for row in rows_of(datasets.encode_pairs(spark, odd_dir))}
+    gold = {pair_id: row["gold"] for pair_id, row in examples.items() if row["gold"] is not None}
+    assert sorted((row["pair_id"], row["label"]) for row in rows) == sorted(gold.items())
+    assert len(parquet_rows(out / "quarantine")) == len(examples) - len(gold)
+
+    n_batches, (padding, *_) = 0, (row["token_id"] for row in read_rows(odd_dir, "subword_vocab"))
+    for (_, split), members in groupby(rows, itemgetter("corpus", "split")):
+        members = list(members)
+        ids = [row["pair_id"] for row in members]
+        assert (ids == sorted(ids)) == (split != "train" or len(ids) == 1)
+        for batch_no, batch in enumerate(batched(members, 8 if split == "train" else 5)):
+            n_batches, width = n_batches + 1, max(row["n_tokens"] for row in batch)
+            for position, row in enumerate(batch):
+                tokens, first = itemgetter("token_ids", "first_segment")(encodings[row["pair_id"]])
+                blanks = [0] * (width - len(tokens))
+                assert (row["batch_no"], row["position"]) == (batch_no, position)
+                assert row["input_ids"] == tokens + [padding] * len(blanks)
+                assert row["attention_mask"] == [1] * row["n_tokens"] + blanks
+                assert row["token_type_ids"] == [0] * first + [1] * (len(tokens) - first) + blanks
+    assert len(parquet_rows(out / "batches")) == n_batches
+
+    reversed_tables = {name: table[::-1] for name, table in odd_tables().items()}
+    assert export(write_tables(tmp_path / "reversed", **reversed_tables)) == rows
+    assert train_order(reseeded) != train_order(rows)
 
 
 def test_an_export_accounts_for_every_row_and_a_rerun_leaves_none_behind(spark, tmp_path, out):
