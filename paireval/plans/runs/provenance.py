@@ -66,8 +66,10 @@ def schedule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from each run's step counts whether it saw the whole training split, for all epochs.
 
     A run's last logged step and epoch give its steps per epoch, and with its batch size the rows
-    per epoch. ``share_of_split`` well below 1 marks a smoke run, and ``share_of_epochs`` below 1 a
-    run that ended early. Figures are null where the record does not allow them.
+    per epoch. ``status`` compares those with the split: ``smoke`` for under 90% of it, ``full`` up
+    to 10% and a batch more than it, ``inconsistent`` beyond that, when the run cannot have trained
+    on this split as recorded, and ``unknown`` where the record does not tell. ``share_of_split`` is
+    given for the first two only. ``share_of_epochs`` below 1 marks a run that ended early.
     """
     tables = Tables(spark, data_dir)
     entries = tables.read("trainer_log").where(f"epoch > 0 AND {is_finite('epoch')}")
@@ -79,10 +81,17 @@ def schedule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sizes = broadcast_if_small(aggregate(tables.pairs([TRAIN]), ["corpus"], n_train="count(*)"))
     runs = tables.read("training_runs").join(sizes, "corpus", "left")
+    runs = runs.join(progress, "run_id", "left")
+    status = """CASE
+        WHEN rows_per_epoch IS NULL OR n_train IS NULL THEN 'unknown'
+        WHEN rows_per_epoch <= 0 OR rows_per_epoch > 1.1 * n_train + batch_size THEN 'inconsistent'
+        WHEN rows_per_epoch < 0.9 * n_train THEN 'smoke'
+        ELSE 'full'
+    END"""
+    runs = project(runs, "*", rows_per_epoch="steps_per_epoch * batch_size")
     return project(
-        runs.join(progress, "run_id", "left"),
-        ["run_id", "corpus", "n_train", "epochs_run"],
-        rows_per_epoch="steps_per_epoch * batch_size",
-        share_of_split="steps_per_epoch * batch_size / n_train",
+        project(runs, "*", status=status),
+        ["run_id", "corpus", "n_train", "epochs_run", "rows_per_epoch", "status"],
+        share_of_split="IF(status IN ('smoke', 'full'), least(rows_per_epoch / n_train, 1), NULL)",
         share_of_epochs="try_divide(epochs_run, max_epochs)",
     )

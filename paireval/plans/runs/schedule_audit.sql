@@ -11,6 +11,12 @@ sizes AS (
 SELECT
     run_id, corpus, n_train, epoch AS epochs_run,
     step::BIGINT * batch_size / epoch AS rows_per_epoch,
-    rows_per_epoch / n_train AS share_of_split,
+    CASE
+        WHEN rows_per_epoch IS NULL OR n_train IS NULL THEN 'unknown'
+        WHEN rows_per_epoch <= 0 OR rows_per_epoch > 1.1 * n_train + batch_size THEN 'inconsistent'
+        WHEN rows_per_epoch < 0.9 * n_train THEN 'smoke'
+        ELSE 'full'
+    END AS status,
+    if(status IN ('smoke', 'full'), least(rows_per_epoch / n_train, 1), NULL) AS share_of_split,
     epoch / nullif(max_epochs, 0) AS share_of_epochs
 FROM training_runs LEFT JOIN sizes USING (corpus) LEFT JOIN last_entries USING (run_id)
