@@ -5,7 +5,6 @@ Spark's own sources can neither write raw bytes nor read a range, so this goes t
 
 import hashlib
 import posixpath
-import re
 import uuid
 import zlib
 from dataclasses import dataclass
@@ -36,8 +35,7 @@ class ArchiveFolder:
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Self:
         """The folder that Spark would understand by a path or URI."""
-        uri = re.sub(r"\As3a:", "s3:", storage.qualified(spark, location))
-        return cls(*FileSystem.from_uri(uri))
+        return cls(*storage.reach(storage.qualified(spark, location)))
 
     def require_empty(self) -> None:
         """Refuse a folder that already holds anything."""

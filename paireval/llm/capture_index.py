@@ -22,8 +22,8 @@ from urllib.parse import quote, urlsplit
 from pyspark.sql import DataFrame
 
 from paireval.llm.archive_files import ArchiveFolder, MemberReader, MemberWriter
-from paireval.llm.frames import Record, map_records, settle
-from paireval.operators.basics import fetch_small, project
+from paireval.llm.frames import settle
+from paireval.operators.basics import Record, fetch_small, map_records, project
 
 BLOCK_LINES = 1000
 

@@ -24,8 +24,8 @@ from paireval.llm.capture_index import (
     url_key,
     write_index,
 )
-from paireval.llm.frames import Record, map_records, settle
-from paireval.operators.basics import aggregate, project
+from paireval.llm.frames import settle
+from paireval.operators.basics import Record, aggregate, map_records, project
 from paireval.operators.joins import salted_join
 
 FILE_BYTES = 1 << 30
