@@ -183,7 +183,10 @@ def _confident(
     wanted: int,
     seed: int,
 ) -> pa.Table:
-    """For each view as ``teacher``, a sample of the documents it is sure of, with its ``label``."""
+    """For each view as ``teacher``, a sample of the documents it is sure of, with its ``label``.
+
+    Where both views are sure and contradict each other, neither teaches.
+    """
 
     @F.arrow_udf(", ".join(f"{view} DOUBLE" for view in VIEWS))
     def beliefs(content: pa.Array, metadata: pa.Array) -> pa.Array:
@@ -192,8 +195,11 @@ def _confident(
 
     by_view = ", ".join(f"'{view}', belief.{view}" for view in VIEWS)
     judged = unlabelled.withColumn("belief", beliefs(*VIEWS))
-    judged = judged.selectExpr("doc_id", *VIEWS, f"stack(2, {by_view}) AS (teacher, p)")
-    sure = judged.where(f"greatest(p, 1 - p) >= {literal(float(confidence))}")
+    high, low = literal(float(confidence)), literal(1.0 - confidence)
+    both = ", ".join(f"belief.{view}" for view in VIEWS)
+    judged = judged.where(f"greatest({both}) < {high} OR least({both}) > {low}")
+    judged = judged.selectExpr("*", f"stack(2, {by_view}) AS (teacher, p)")
+    sure = judged.where(f"p >= {high} OR p <= {low}")
     n_sure = aggregate(sure, [], **{view: f"count_if(teacher = '{view}')" for view in VIEWS})
     cuts = [min(_DRAWS, _DRAWS * wanted // max(n, 1)) for n in n_sure.first()]
     draw = f"pmod(xxhash64({seed}, teacher, doc_id, content), {_DRAWS})"
