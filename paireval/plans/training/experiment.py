@@ -49,7 +49,8 @@ def reproduce_end_to_end(
     A corpus that fails the gate or lacks a benchmark split stops there, and its figures are null.
     The stages write ``gate`` and ``dataset_stats``; ``checkpoints`` and ``models``; ``test`` and
     ``native_test``; ``scorecards`` and ``reports``. Started again with the same output folder,
-    training resumes from its last checkpoints, and all results are replaced, even by none.
+    training resumes from its last checkpoints, and all results are replaced, even by none. The
+    model of a corpus that no longer passes is kept, but is not tested or reported.
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, out_dir, "reproduce_end_to_end")

@@ -46,10 +46,7 @@ class CorpusModels:
     def train(self, corpora: DataFrame, training: Training) -> Iterator[dict[str, Run]]:
         """Train and save a model for every ``corpus``, and yield the runs of each wave."""
         spark = self._tables.spark
-        # The list of corpora replaces the folder, so no model of an earlier run stays in it.
-        corpora = materialise(corpora.select("corpus"))
-        sinks.write(corpora, f"{self._folder}/models", "json")
-        waiting = corpora
+        waiting = corpora = materialise(corpora.select("corpus"))
         while wave := [row.corpus for row in waiting.orderBy("corpus").take(MODELS_PER_WAVE)]:
             examples = self._tables.examples([TRAIN, VALIDATION], spread=True)
             examples = normalise(examples.where(one_of("corpus", wave)))

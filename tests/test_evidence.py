@@ -115,4 +115,4 @@ def test_an_experiment_whose_gate_now_fails_leaves_no_old_results(spark, tmp_pat
     add_rows(data_dir, "benchmark_pairs", [{**sound, "pair_id": 10**9, "label": 7}])
     assert_same_rows(run(out), run(tmp_path / "fresh"))
     assert result_lines(out) == result_lines(tmp_path / "fresh")
-    assert not (out / "models" / "sound").exists()
+    assert not (out / "reports" / "corpus=sound").exists()
