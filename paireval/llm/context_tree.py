@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paireval.llm.frames import settle
+from paireval.llm.frames import one_task_each, settle
 from paireval.llm.tables import id_and_text
 from paireval.llm.tally import BLOCK_BYTES, Tally, ValuesOf
 from paireval.llm.texts import (
@@ -120,7 +120,8 @@ def _gram_costs(grams: DataFrame, depth: int) -> DataFrame:
         return pa.table({"node": keys, "zeros": counts[:, 0], "ones": counts[:, 1], "below": below})
 
     n_tasks = grams.count() // _GRAMS_PER_TASK + 1
-    branches = grams.withColumn("task", F.pmod(F.hash(branch("key")), n_tasks)).groupBy("task")
+    grams = grams.withColumn("task", F.pmod(F.hash(branch("key")), n_tasks))
+    branches = one_task_each(grams, "task", n_tasks)
     tips = branches.applyInArrow(weigh_branches, _TIPS)
     tips = aggregate(tips, ["node"], zeros="sum(zeros)", ones="sum(ones)", below="sum(below)")
     tips = fetch_small(tips, _MOST_TRUNK_TIPS, "the trunk of the context trees").sort_by("node")

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +13,7 @@ from paireval.operators.basics import materialise, project
 from paireval.operators.ordered import Order, Total, with_preceding
 
 _DRAWS = 1 << 62
+_MOST_TASKS = 100_000
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -26,6 +27,15 @@ def settle(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def one_task_each(rows: DataFrame, group: str, n_groups: int) -> GroupedData:
+    """Group by an INT column that counts from 0, with a task for each group.
+
+    Hashing would give some tasks several groups, and tie their number to a session setting. More
+    groups than a shuffle can have tasks are dealt out evenly.
+    """
+    return rows.repartitionById(min(n_groups, _MOST_TASKS), group).groupBy(group)
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int, seed: int) -> DataFrame:
     """The ``limit`` rows whose keys hash lowest. The rows are read twice."""
     draw = f"pmod(xxhash64({seed}, {key}), {_DRAWS})"

@@ -15,16 +15,16 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-from paireval.llm.frames import arrow_schema, settle
+from paireval.llm.frames import arrow_schema, one_task_each, settle
 from paireval.llm.texts import ROW_BYTES, SLICE_BYTES, run_starts, slices
 from paireval.operators.basics import project
 
 BLOCK_BYTES = 16 << 20
 
-_CELLS = "block BIGINT, shard BIGINT, keys BINARY, counts BINARY"
-_ANSWERS = "block BIGINT, keys BINARY, found BINARY"
+_CELLS = "block INT, shard INT, keys BINARY, counts BINARY"
+_ANSWERS = "block INT, keys BINARY, found BINARY"
 
 # Gives the keys of some documents, spread evenly over uint64, and what each counts for. A key that
 # counts 0 is only asked about.
@@ -37,7 +37,7 @@ ValuesOf = Callable[[np.ndarray], np.ndarray]
 class Tally:
     """Documents in blocks, and the cells of those blocks."""
 
-    blocks: DataFrame
+    blocks: GroupedData
     cells: DataFrame
     n_shards: int
 
@@ -47,7 +47,8 @@ class Tally:
         size = documents.selectExpr(f"sum(octet_length(text) + {ROW_BYTES}L)").first()[0] or 1
         cores = documents.sparkSession.sparkContext.defaultParallelism
         n_shards = max(math.ceil(size / block_bytes), min(cores, size // SLICE_BYTES))
-        blocks = project(documents, "*", block=f"pmod(xxhash64(doc_id, text), {n_shards})")
+        blocks = project(documents, "*", block=f"int(pmod(xxhash64(doc_id, text), {n_shards}))")
+        blocks = one_task_each(blocks, "block", n_shards)
         fields = arrow_schema(_CELLS)
 
         def count_block(block: pa.Table) -> pa.Table:
@@ -63,7 +64,7 @@ class Tally:
             }
             return pa.table(cells, schema=fields)
 
-        return cls(blocks, blocks.groupBy("block").applyInArrow(count_block, _CELLS), n_shards)
+        return cls(blocks, blocks.applyInArrow(count_block, _CELLS), n_shards)
 
     def settled(self) -> Self:
         """The same with its cells stored, for use in more than one Spark action."""
@@ -78,7 +79,8 @@ class Tally:
             enough = totals >= at_least
             return pa.table({"key": keys[enough].view(np.int64), "n": totals[enough]})
 
-        return self.cells.groupBy("shard").applyInArrow(sum_shard, "key BIGINT, n BIGINT")
+        shards = one_task_each(self.cells, "shard", self.n_shards)
+        return shards.applyInArrow(sum_shard, "key BIGINT, n BIGINT")
 
     def read_with(
         self, values: DataFrame, read: Callable[[pa.RecordBatch, ValuesOf], dict], schema: str
@@ -113,10 +115,11 @@ class Tally:
             results = (read(part, values_of) for part in slices(block.to_batches()))
             return pa.concat_tables(pa.table(result, schema=fields) for result in results)
 
-        shard = f"shiftright(shiftrightunsigned(key, 32) * {self.n_shards}, 32)"
-        known = project(values, "key", value="double(value)", shard=shard).groupBy("shard")
-        answers = self.cells.groupBy("shard").cogroup(known).applyInArrow(answer_shard, _ANSWERS)
-        answered = self.blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        shard = f"int(shiftright(shiftrightunsigned(key, 32) * {self.n_shards}, 32))"
+        known = project(values, "key", value="double(value)", shard=shard)
+        asked, known = (one_task_each(rows, "shard", self.n_shards) for rows in (self.cells, known))
+        answers = asked.cogroup(known).applyInArrow(answer_shard, _ANSWERS)
+        answered = self.blocks.cogroup(one_task_each(answers, "block", self.n_shards))
         return answered.applyInArrow(read_block, schema)
 
 
