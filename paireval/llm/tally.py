@@ -5,6 +5,9 @@ So the documents are dealt into *blocks*, and the key space is cut into as many
 adds up its own keys and sends each shard one *cell* with those that fall into it. A shard sums its
 cells, and can answer each with the values of its keys. However common a key is, it is sent once
 per block, and a shard receives about as much as a block sends.
+
+Cells shrink as the blocks grow in number. Beyond a few terabytes, raise ``block_bytes`` as far as
+tasks allow, which need about ten times that much memory, so that a cell still holds many keys.
 """
 
 import math
@@ -13,8 +16,8 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
 from paireval.llm.frames import arrow_schema, one_task_each, settle
@@ -106,11 +109,12 @@ class Tally:
             return pa.Table.from_pylist(answers, answer_fields)
 
         def read_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-            keys = pa.array(_joined(answers["keys"], np.uint64))
+            keys = pd.Index(_joined(answers["keys"], np.uint64))
+            # An absent key is found at -1.
             found = np.append(_joined(answers["found"], np.float64), 0.0)
 
             def values_of(asked: np.ndarray) -> np.ndarray:
-                return found[pc.index_in(pa.array(asked), keys).fill_null(len(keys)).to_numpy()]
+                return found[keys.get_indexer(asked)]
 
             results = (read(part, values_of) for part in slices(block.to_batches()))
             return pa.concat_tables(pa.table(result, schema=fields) for result in results)
