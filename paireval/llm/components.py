@@ -1,8 +1,8 @@
 """From the links that a similarity join finds to one row per member, without listing the pairs.
 
 The joins first collapse exact copies into *classes*, each with a ``digest``, its smallest id as
-``node`` and its number of ``copies``. They then compare classes in *tiles* of bounded size, such
-that any two classes meet in one tile at most. A tile returns a row per class, not per link.
+``node`` and its number of ``copies``. They then compare classes in *tiles* of bounded size. A
+tile returns a row per class, not per link. Links add up rightly if no two classes meet twice.
 """
 
 import math
@@ -36,12 +36,13 @@ class TileLinks:
         np.add.at(self._n_links, other, self._copies[one])
         self._roots = _united(self._roots, one, other)
 
-    def table(self) -> pa.Table:
-        """The classes that have links, as ``TILE_LINKS``."""
+    def table(self, *kept: str) -> pa.Table:
+        """The classes that have links, as ``TILE_LINKS`` and any further columns of theirs."""
         nodes = self._classes["node"].to_numpy()
         smallest = nodes.copy()
         np.minimum.at(smallest, self._roots, nodes)
         columns = dict(node=nodes, n_links=self._n_links, partner=smallest[self._roots])
+        columns |= {name: self._classes[name] for name in kept}
         return pa.table({"digest": self._classes["digest"], **columns}).filter(self._n_links > 0)
 
 

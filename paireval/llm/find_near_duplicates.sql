@@ -24,6 +24,5 @@ WITH RECURSIVE worded AS (
 SELECT doc_id,
     (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
     min(other) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = reached.doc_id) AS n_links,
     min(other) = doc_id AS kept
 FROM reached GROUP BY doc_id

@@ -2,13 +2,16 @@
 
 1. Every shingle is counted over the corpus. One that occurs once cannot add to any overlap, so a
    document goes on with its shared shingles only, and only if it has enough of them for a link.
-2. Documents with equal sets become one class. Classes are dealt into chunks of bounded size, by
-   their smallest shingle, so that similar ones mostly land together.
-3. Two sets that link have a common shingle among their rarest few. So a class is sent to a tile
-   with each chunk, its own included, in which one of those shingles is also among a set's rarest.
-4. A tile indexes the sets of one chunk, and searches it for those of the other with DivideSkip.
-
-Step 2 only saves work; step 3 alone decides which classes meet, and it loses no link.
+2. Documents with equal sets become one class. Classes fall into buckets by their smallest shingle,
+   so that similar ones mostly land together, and buckets are cut into chunks of bounded size.
+3. Two sets that link have a common shingle among their rarest few, their *prefixes*. So a class
+   meets the chunks of each bucket, its own included, in which a prefix overlaps with its own.
+4. Each meeting of two chunks is a tile. It indexes the sets of one, and searches that index for the
+   sets of the other with DivideSkip.
+
+A crowd of near copies would meet in very many tiles. So unless all links are to be counted, each
+class in a crowd is first searched for against the most typical one that it could link with. Those
+that do link form a *team*: they are connected already, and need not meet each other again.
 """
 
 import hashlib
@@ -25,32 +28,37 @@ from paireval.llm.frames import settle
 from paireval.llm.tables import id_and_text
 from paireval.llm.tally import BLOCK_BYTES, Tally, ValuesOf
 from paireval.llm.texts import SHINGLE_WORDS, Ragged, shingle_sets
-from paireval.operators.basics import aggregate, project
+from paireval.operators.basics import aggregate, derive, empty_frame, project
 from paireval.operators.joins import lookup_join, salted_join
 
 CHUNK_SETS = 512
 
 _CHUNK_SHINGLES = 1 << 20
-_SETS = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, shared ARRAY<BIGINT>"
+# A shingle marks a crowd if it is in the prefixes of this share of a chunk.
+_CROWD = 1 / 8
 # Counting needs fewer bits than comparing: a collision only makes a shingle look more common.
 _COUNTED_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
 
+_SETS = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, shared ARRAY<BIGINT>, typicality DOUBLE"
+_LINKS = f"{TILE_LINKS}, team BIGINT"
+
 
 def link_documents(
     documents: DataFrame,
     *,
     threshold: float = 0.8,
     shingle_words: int = SHINGLE_WORDS,
+    count_links: bool = False,
     chunk_sets: int = CHUNK_SETS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
-    Returns for every row: doc_id, n_shingles, n_links (the other rows that it links with),
-    component_id (the smallest doc_id that links lead to) and kept (whether that is its own).
-    A to Z are lower-cased, and shingles are compared by 64-bit hashes. ``chunk_sets`` and
-    ``block_bytes`` bound what a task holds and never change the result. Any number of exact copies
-    cost as much as one; counting the links among ``n`` different near copies takes ``n * n`` steps.
+    Returns for every row: doc_id, n_shingles, component_id (the smallest doc_id that links lead
+    to) and kept (whether that is its own). ``count_links`` adds n_links, the number of other rows
+    that it links with; that takes time by the square of a group of different near copies. A to Z
+    are lower-cased, and shingles are compared by 64-bit hashes. ``chunk_sets`` and ``block_bytes``
+    bound what a task holds and never change the result.
 
     A text shorter than a shingle is one shingle, and a long one is read whole. A similarity of
     exactly the threshold is a link. A null or wordless text links with nothing, and so does a row
@@ -66,16 +74,13 @@ def link_documents(
         ["digest"],
         node="min(doc_id)",
         copies="count(*)",
-        n_shingles="first(n_shingles)",
-        shared="first(shared)",
+        **{column: f"first({column})" for column in ("n_shingles", "shared", "typicality")},
     )
-    tiles = _in_tiles(_in_chunks(settle(classes), chunk_sets), similarity)
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, similarity)
-
-    links = tiles.groupBy("indexed_chunk", "asking_chunk").applyInArrow(search, TILE_LINKS)
-    return with_components(sets.drop("shared"), "doc_id", links)
+    join = _TiledJoin(settle(classes), similarity, chunk_sets)
+    in_teams = empty_frame(documents.sparkSession, _LINKS) if count_links else join.team_links()
+    links = in_teams.union(join.other_links(in_teams)).drop("team")
+    linked = with_components(sets.select("doc_id", "n_shingles", "digest"), "doc_id", links)
+    return linked if count_links else linked.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, links: DataFrame) -> DataFrame:
@@ -92,7 +97,11 @@ def drop_near_duplicates(documents: DataFrame, links: DataFrame) -> DataFrame:
 def _shared_sets(
     documents: DataFrame, similarity: Fraction, width: int, block_bytes: int
 ) -> DataFrame:
-    """The size of each set and, if it may have a link, its digest and shared part, rarest first."""
+    """The size of each set and, if it may have a link, its digest and shared part, rarest first.
+
+    ``typicality`` goes by the cosine between the set and the frequencies of all shingles. Among
+    near copies it is highest for the original.
+    """
 
     def counted_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         keys = np.concatenate(shingle_sets(batch["text"], width)) & _COUNTED_BITS
@@ -102,65 +111,121 @@ def _shared_sets(
         sets = shingle_sets(batch["text"], width)
         sizes = [len(shingles) for shingles in sets]
         counts = np.split(frequencies_of(np.concatenate(sets) & _COUNTED_BITS), np.cumsum(sizes))
-        digests, shared = [None] * len(sets), [None] * len(sets)
+        digests, shared, typicality = ([None] * len(sets) for _ in range(3))
         for row, doc_id in enumerate(batch["doc_id"].to_pylist()):
             n_shared = int(np.count_nonzero(counts[row]))
             if doc_id is not None and n_shared and n_shared >= similarity * sizes[row]:
                 digests[row] = hashlib.blake2b(sets[row], digest_size=16).digest()
                 by_rarity = np.argsort(counts[row], kind="stable")
                 shared[row] = sets[row][by_rarity[-n_shared:]].view(np.int64)
-        return dict(doc_id=batch["doc_id"], n_shingles=sizes, digest=digests, shared=shared)
+                typicality[row] = counts[row].sum() / math.sqrt(sizes[row])
+        described = {"digest": digests, "shared": shared, "typicality": typicality}
+        return {"doc_id": batch["doc_id"], "n_shingles": sizes, **described}
 
     tally = Tally.of(documents, counted_shingles, block_bytes)
     return tally.read_with(project(tally.totals(at_least=2), "key", value="n"), describe, _SETS)
 
 
-def _in_chunks(classes: DataFrame, chunk_sets: int) -> DataFrame:
-    """Add ``chunk``. Buckets are half full on average, and an overfull one is split by digest."""
-    n_buckets = 2 * classes.count() // chunk_sets + 1
-    classes = project(classes, "*", bucket=f"pmod(array_min(shared), {n_buckets})")
-    load = f"greatest(count(*) / {chunk_sets}, sum(size(shared)) / {_CHUNK_SHINGLES})"
-    overfull = aggregate(classes, ["bucket"], n_parts=f"ceil({load})").where("n_parts > 1")
-    classes = lookup_join(classes, overfull, ["bucket"], "left", spread_by="digest")
-    chunk = f"bucket + {n_buckets} * pmod(xxhash64(digest), coalesce(n_parts, 1))"
-    return project(classes, "*", chunk=chunk).drop("bucket", "n_parts")
-
-
-def _in_tiles(classes: DataFrame, similarity: Fraction) -> DataFrame:
-    """A copy of each class for every chunk in which it may have a partner."""
-    above, below = similarity.as_integer_ratio()
-    needed = f"(n_shingles * {above} + {below - 1}) div {below}"
-    rarest = f"explode(slice(shared, 1, int(size(shared) - {needed} + 1)))"
-    prefixes = project(classes, ["node", "chunk"], shingle=rarest)
-    holders = aggregate(prefixes, ["shingle", "chunk AS other"], n_holders="count(*)")
-    meetings = salted_join(prefixes, holders, ["shingle"], spread_by="node")
-    routes = meetings.where("other <> chunk OR n_holders > 1").select("node", "chunk", "other")
-    return project(
-        classes.join(routes.distinct(), ["node", "chunk"]),
-        classes.columns,
-        indexed_chunk="least(chunk, other)",
-        asking_chunk="greatest(chunk, other)",
-    )
+class _TiledJoin:
+    """Decides from outlines of the classes which must meet, and only then moves their sets."""
+
+    def __init__(self, classes: DataFrame, similarity: Fraction, chunk_sets: int) -> None:
+        self._classes, self._similarity, self._chunk_sets = classes, similarity, chunk_sets
+        above, below = similarity.as_integer_ratio()
+        needed = f"(n_shingles * {above} + {below - 1}) div {below}"
+        # Buckets are half a chunk on average, so that few have to be cut.
+        n_buckets = 2 * classes.count() // chunk_sets + 1
+        self._outlines = project(
+            classes,
+            ["digest", "typicality"],
+            prefix=f"slice(shared, 1, int(size(shared) - {needed} + 1))",
+            load=f"greatest(size(shared), {_CHUNK_SHINGLES // chunk_sets})",
+            bucket=f"pmod(array_min(shared), {n_buckets})",
+        )
+
+    def team_links(self) -> DataFrame:
+        """The links between the classes in crowds and their leaders; followers have a ``team``."""
+        prefixes = project(self._outlines, ["digest", "typicality"], shingle="explode(prefix)")
+        most_typical = "max(struct(typicality, digest))"
+        holders = aggregate(prefixes, ["shingle"], n="count(*)", top=most_typical)
+        crowds = settle(holders.where(f"n > {self._chunk_sets * _CROWD}"))
+        if crowds.isEmpty():
+            return empty_frame(crowds.sparkSession, _LINKS)
+
+        chunked = _in_chunks(self._outlines)
+        prefixes = project(chunked, ["digest", "chunk"], shingle="explode(prefix)")
+        in_crowds = lookup_join(prefixes, crowds, ["shingle"], spread_by="digest")
+        followers = aggregate(in_crowds, ["digest", "chunk"], leader="max(top).digest")
+        followers = project(followers, "*", team="xxhash64(leader)", tile="array(team, chunk)")
+        asking = project(followers, ["tile", "digest", "team"], indexed="false", asks="true")
+        leading = project(followers, "tile", digest="leader", indexed="true", asks="false")
+        routes = asking.unionByName(leading.distinct(), allowMissingColumns=True)
+        return settle(self._search(routes))
+
+    def other_links(self, team_links: DataFrame) -> DataFrame:
+        """The links between all classes that are not in the same team."""
+        teams = team_links.where("team IS NOT NULL").select("digest", "team")
+        outlines = self._outlines.join(teams, "digest", "left")
+        outlines = settle(derive(outlines, bucket="coalesce(team, bucket)"))
+        own = ["digest", "team", "bucket", "chunk"]
+        prefixes = project(_in_chunks(outlines), own, shingle="explode(prefix)")
+        holders = aggregate(prefixes, ["shingle", "bucket AS other"], n_holders="count(*)")
+        meetings = salted_join(prefixes, holders, ["shingle"], spread_by="digest")
+        meetings = meetings.where("other <> bucket OR n_holders > 1 AND team IS NULL")
+        visits = project(meetings, ["digest", "chunk"], bucket="other").distinct()
+        visits = lookup_join(visits, _overfull(outlines), ["bucket"], "left", spread_by="digest")
+        visits = project(visits, "*", part="explode(sequence(0L, coalesce(n_parts, 1) - 1))")
+        routes = project(
+            project(visits, "*", other="xxhash64(bucket, part)"),
+            "digest",
+            tile="array(least(chunk, other), greatest(chunk, other))",
+            indexed="chunk <= other",
+            asks="chunk >= other",
+            team="bigint(NULL)",
+        )
+        return self._search(routes)
+
+    def _search(self, routes: DataFrame) -> DataFrame:
+        """Send each class to a ``tile``, in which it is ``indexed``, ``asks``, or both."""
+        similarity = self._similarity
+
+        def search(tile: pa.Table) -> pa.Table:
+            return _search_tile(tile, similarity)
+
+        return self._classes.join(routes, "digest").groupBy("tile").applyInArrow(search, _LINKS)
+
+
+def _overfull(outlines: DataFrame) -> DataFrame:
+    """The buckets that must be cut, and into how many parts."""
+    n_parts = f"ceil(sum(load) / {_CHUNK_SHINGLES})"
+    return aggregate(outlines, ["bucket"], n_parts=n_parts).where("n_parts > 1")
+
+
+def _in_chunks(outlines: DataFrame) -> DataFrame:
+    outlines = lookup_join(outlines, _overfull(outlines), ["bucket"], "left", spread_by="digest")
+    part = "pmod(xxhash64(digest), coalesce(n_parts, 1))"
+    return project(outlines, "*", chunk=f"xxhash64(bucket, {part})")
 
 
 def _search_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
     tile = tile.sort_by("n_shingles")
-    sizes, chunks = tile["n_shingles"].to_numpy(), tile["chunk"].to_numpy()
-    shared = tile["shared"].combine_chunks()
+    sizes, shared = tile["n_shingles"].to_numpy(), tile["shared"].combine_chunks()
     sets = Ragged(shared.values.to_numpy(), shared.offsets.to_numpy()).lists()
-    indexed_chunk, asking_chunk = tile["indexed_chunk"][0].as_py(), tile["asking_chunk"][0].as_py()
-    indexed = np.flatnonzero(chunks == indexed_chunk)
-    index, indexed_sizes = InvertedIndex([sets[row] for row in indexed]), sizes[indexed]
-
+    is_indexed, asks = tile["indexed"].to_numpy(), tile["asks"].to_numpy()
+    indexed = np.flatnonzero(is_indexed)
     links = TileLinks(tile)
-    for place, row in enumerate(np.flatnonzero(chunks == asking_chunk)):
+    if not len(indexed):
+        return links.table("team")
+
+    index, indexed_sizes = InvertedIndex([sets[row] for row in indexed]), sizes[indexed]
+    for place, row in enumerate(np.flatnonzero(asks)):
         size = int(sizes[row])
         needed = math.ceil(size * similarity)
         first, stop = np.searchsorted(indexed_sizes, [needed, size // similarity + 1])
         # Within one chunk, a pair is found by the later of its two sets.
-        among = range(first, place if indexed_chunk == asking_chunk else stop)
+        among = range(first, place if is_indexed[row] else stop)
         found, overlaps = index.search(sets[row], needed, among)
         unions = size + indexed_sizes[found] - overlaps
         found = found[overlaps * similarity.denominator >= unions * similarity.numerator]
         links.add(np.full(len(found), row), indexed[found])
-    return links.table()
+    return links.table("team")

@@ -85,8 +85,7 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
-    links = link_documents(read_table(spark, data_dir, "documents"))
-    return links.select("doc_id", "n_shingles", "component_id", "n_links", "kept")
+    return link_documents(read_table(spark, data_dir, "documents"))
 
 
 def find_embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

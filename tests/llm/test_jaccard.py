@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from paireval.llm import jaccard
 from paireval.llm.components import connected_components
 from paireval.llm.divide_skip import InvertedIndex
 from paireval.llm.jaccard import drop_near_duplicates, link_documents
@@ -45,12 +46,14 @@ def corpus_with_copies():
     return [*map(document, range(len(texts)), texts), *odd, document(-5, edited(rng, long_text, 9))]
 
 
-def test_links_and_components_equal_brute_force_across_many_tiles(spark):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_links_and_components_equal_brute_force_across_many_tiles(spark, count_links):
     rows = corpus_with_copies()
     documents = frame(spark, rows)
-    links = link_documents(documents, chunk_sets=16, block_bytes=100_000)
+    links = link_documents(documents, count_links=count_links, chunk_sets=16, block_bytes=100_000)
     expected = brute_force(rows)
-    assert_same_rows(links, expected)
+    assert ("n_links" in links.columns) == count_links
+    assert_same_rows(links, [{name: row[name] for name in links.columns} for row in expected])
 
     kept = rows_of(drop_near_duplicates(documents, links))
     assert list(kept[0]) == documents.columns
@@ -61,11 +64,28 @@ def test_links_and_components_equal_brute_force_across_many_tiles(spark):
 def test_a_similarity_of_exactly_the_threshold_is_a_link(spark):
     texts = ["a b c d", "a b c d e f g", "k l m n", "k l m n o p q r"]
     rows = list(map(document, range(4), texts))
-    links = rows_of(link_documents(frame(spark, rows), threshold=0.5, shingle_words=2))
+    settings = {"threshold": 0.5, "shingle_words": 2, "count_links": True}
+    links = rows_of(link_documents(frame(spark, rows), **settings))
     assert {row["doc_id"]: row["component_id"] for row in links} == {0: 0, 1: 0, 2: 2, 3: 3}
     assert_same_rows(links, brute_force(rows, Fraction(1, 2), 2))
 
 
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    search, n_routes = jaccard._TiledJoin._search, []
+
+    def counting(join, routes):
+        n_routes.append(routes.count())
+        return search(join, routes)
+
+    monkeypatch.setattr(jaccard._TiledJoin, "_search", counting)
+    rng = random.Random(22)
+    original = prose(rng, 200)
+    texts = [*(edited(rng, original, rng.randint(1, 3)) for _ in range(3_000)), original]
+    links = link_documents(frame(spark, list(map(document, range(3_001), texts))), chunk_sets=32)
+    assert {row["component_id"] for row in rows_of(links)} == {0}
+    assert sum(n_routes) < 2 * len(texts)
+
+
 def test_the_threshold_must_be_a_similarity(spark):
     with pytest.raises(ValueError, match="threshold"):
         link_documents(frame(spark, []), threshold=0)
