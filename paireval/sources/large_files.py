@@ -44,6 +44,8 @@ _RECORDS = {
     "jsonl": rb"[^\n]*+\n",
     "json": rb'[\s\[]*+\{(?:[^"}]++|"(?:[^"\\]++|\\.)*+")*+\}\s*+,',
 }
+# What a later part needs in front of it, where that is not the file's own header.
+_OPENINGS = {"json": b"[{},", "jsonl": b"\n"}
 
 
 def restore_files(files: DataFrame, blocks: DataFrame) -> None:
@@ -112,17 +114,17 @@ def _parts(stream: pa.NativeFile, file_format: str, part_bytes: int) -> Iterator
 def _text_parts(stream: pa.NativeFile, file_format: str, part_bytes: int) -> Iterator[Record]:
     """Each with the ``opening`` and ``closing`` that make it a valid file by itself."""
     record, is_array = _RECORDS[file_format], file_format == "json"
-    whole_records = re.compile(rb"(?:%b)?(?:%b)++" % (codecs.BOM_UTF8, record))
-    header = re.compile(rb"(?:%b)?(?:\r?\n)*+%b" % (codecs.BOM_UTF8, record))
-    start, opening, unplaced = 0, b"", stream.read(part_bytes)
-    while len(unplaced) <= _LONGEST_RECORD and (more := stream.read(part_bytes)):
+    whole_records = re.compile(rb"(?:%b)++" % record)
+    header = re.compile(rb"(?:\r?\n)*+%b" % record)
+    start, opening = 0, b""
+    unplaced = stream.read(part_bytes + len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+    while len(unplaced) <= _LONGEST_RECORD and stream.tell() < stream.size():
         if (found := whole_records.match(unplaced)) and (opening or header.match(unplaced)):
-            closing = b"{}]" if is_array else b""
-            yield dict(start=start, stop=start + found.end(), opening=opening, closing=closing)
-            openings = {"json": b"[{},", "jsonl": b"\n"}
-            opening = opening or openings.get(file_format) or header.match(unplaced)[0]
-            start, unplaced = start + found.end(), unplaced[found.end() :]
-        unplaced += more
+            stop = stream.tell() - len(unplaced) + found.end()
+            yield dict(start=start, stop=stop, opening=opening, closing=b"{}]" if is_array else b"")
+            opening = opening or _OPENINGS.get(file_format) or header.match(unplaced)[0]
+            start, unplaced = stop, unplaced[found.end() :]
+        unplaced += stream.read(part_bytes)
     yield dict(start=start, stop=stream.size(), opening=opening, closing=b"")
 
 
