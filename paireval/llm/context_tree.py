@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from paireval.llm.frames import one_task_each, settle
 from paireval.llm.tables import id_and_text
-from paireval.llm.tally import BLOCK_BYTES, Tally, ValuesOf
+from paireval.llm.tally import LARGE_BLOCK_BYTES, Tally, ValuesOf
 from paireval.llm.texts import (
     ODD_MULTIPLIER,
     Ragged,
@@ -68,7 +68,7 @@ def code_lengths(
     *,
     learn_from: str = "true",
     depth: int = MAX_DEPTH,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = LARGE_BLOCK_BYTES,
 ) -> DataFrame:
     """Learn from the rows that meet an SQL condition, and code every text with the frozen model.
 

@@ -24,7 +24,9 @@ from paireval.llm.frames import arrow_schema, one_task_each, settle
 from paireval.llm.texts import ROW_BYTES, SLICE_BYTES, run_starts, slices
 from paireval.operators.basics import project
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+# Where every key needs an answer and most keys repeat, a larger block saves much shuffling.
+LARGE_BLOCK_BYTES = 16 << 20
 
 _CELLS = "block INT, shard INT, keys BINARY, counts BINARY"
 _ANSWERS = "block INT, keys BINARY, found BINARY"

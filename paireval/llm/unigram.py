@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from paireval.llm.frames import settle
 from paireval.llm.tables import id_and_text
-from paireval.llm.tally import BLOCK_BYTES, Tally, ValuesOf
+from paireval.llm.tally import LARGE_BLOCK_BYTES, Tally, ValuesOf
 from paireval.llm.texts import ODD_MULTIPLIER, Ragged, hashed_words
 from paireval.operators.basics import project
 
@@ -17,7 +17,7 @@ _SCORES = "doc_id BIGINT, text_hash BIGINT, n_tokens BIGINT, n_known BIGINT, sco
 
 
 def unigram_scores(
-    documents: DataFrame, *, learn_from: str = "true", block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, *, learn_from: str = "true", block_bytes: int = LARGE_BLOCK_BYTES
 ) -> DataFrame:
     """Score every text by how often its tokens occur in the rows that meet an SQL condition.
 
