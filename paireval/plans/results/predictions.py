@@ -32,7 +32,7 @@ def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ``idx`` numbers an evaluation's pairs by ``pair_id``.
     """
     tables = Tables(spark, data_dir)
-    labelled = tables.examples(EVALUATION_SPLITS).where("gold IS NOT NULL")
+    labelled = tables.examples(EVALUATION_SPLITS, spread=True).where("gold IS NOT NULL")
     scored = scored_pairs(tables.read("model_logits"), normalise(labelled))
     numbered = with_position_of_wide_rows(scored, EVALUATION, BY_PAIR_ID)
     return as_evidence(numbered, *EVALUATION, "pair_id", "idx")
