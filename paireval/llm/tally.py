@@ -6,22 +6,24 @@ adds up its own keys and sends each shard one *cell* with those that fall into i
 cells, and can answer each with the values of its keys. However common a key is, it is sent once
 per block, and a shard receives about as much as a block sends.
 
-Cells shrink as the blocks grow in number. Beyond a few terabytes, raise ``block_bytes`` as far as
-tasks allow, which need about ten times that much memory, so that a cell still holds many keys.
+Cells shrink as the blocks grow in number, until each is an ordinary row with one key. Tasks handle
+all their cells at once, so small ones cost only their room in the shuffle. Beyond a few terabytes,
+a larger ``block_bytes`` saves some of that; a task needs about ten times a block's size in memory.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
 from paireval.llm.frames import arrow_schema, one_task_each, settle
-from paireval.llm.texts import ROW_BYTES, SLICE_BYTES, run_starts, slices
+from paireval.llm.texts import ROW_BYTES, SLICE_BYTES, Ragged, bounds_of, run_starts, slices
 from paireval.operators.basics import project
 
 BLOCK_BYTES = 8 << 20
@@ -54,20 +56,11 @@ class Tally:
         n_shards = max(math.ceil(size / block_bytes), min(cores, size // SLICE_BYTES))
         blocks = project(documents, "*", block=f"int(pmod(xxhash64(doc_id, text), {n_shards}))")
         blocks = one_task_each(blocks, "block", n_shards)
-        fields = arrow_schema(_CELLS)
 
         def count_block(block: pa.Table) -> pa.Table:
             keys, counts = map(np.concatenate, zip(*map(keys_of, slices(block.to_batches()))))
             keys, counts = _sum_by_key(keys, counts, np.uint32)
-            shards = (keys >> 32) * np.uint64(n_shards) >> 32
-            starts = run_starts(shards)
-            cells = {
-                "block": [block["block"][0].as_py()] * len(starts),
-                "shard": shards[starts].tolist(),
-                "keys": [_packed(cell) for cell in np.split(keys, starts)[1:]],
-                "counts": [_packed(cell) for cell in np.split(counts, starts)[1:]],
-            }
-            return pa.table(cells, schema=fields)
+            return _cells(block["block"][0].as_py(), keys, counts, n_shards)
 
         return cls(blocks, blocks.applyInArrow(count_block, _CELLS), n_shards)
 
@@ -79,7 +72,8 @@ class Tally:
         """Each ``key`` whose total ``n`` over all documents reaches a number."""
 
         def sum_shard(cells: pa.Table) -> pa.Table:
-            keys, counts = _joined(cells["keys"], np.uint64), _joined(cells["counts"], np.uint32)
+            keys, _ = _unpacked(cells["keys"], np.uint64)
+            counts, _ = _unpacked(cells["counts"], np.uint32)
             keys, totals = _sum_by_key(keys, counts, np.int64)
             enough = totals >= at_least
             return pa.table({"key": keys[enough].view(np.int64), "n": totals[enough]})
@@ -90,30 +84,16 @@ class Tally:
     def read_with(
         self, values: DataFrame, read: Callable[[pa.RecordBatch, ValuesOf], dict], schema: str
     ) -> DataFrame:
-        """Go over the documents again, with a table of ``key`` and ``value`` at hand.
+        """Go over the documents again, with a table of one ``value`` per ``key`` at hand.
 
         ``read`` gets some documents and a way to look up their keys. It returns columns by name.
         """
-        answer_fields, fields = arrow_schema(_ANSWERS), arrow_schema(schema)
-
-        def answer_shard(cells: pa.Table, known: pa.Table) -> pa.Table:
-            if not len(known):
-                return answer_fields.empty_table()
-            keys = known["key"].to_numpy().view(np.uint64)
-            order = np.argsort(keys)
-            keys, found = keys[order], known["value"].to_numpy()[order]
-            answers = []
-            for block, cell in zip(cells["block"].to_pylist(), cells["keys"]):
-                asked = _unpacked(cell, np.uint64)
-                at = np.searchsorted(keys[:-1], asked)
-                at = at[keys[at] == asked]
-                answers.append(dict(block=block, keys=_packed(keys[at]), found=_packed(found[at])))
-            return pa.Table.from_pylist(answers, answer_fields)
+        fields = arrow_schema(schema)
 
         def read_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-            keys = pd.Index(_joined(answers["keys"], np.uint64))
+            keys = pd.Index(_unpacked(answers["keys"], np.uint64).values)
             # An absent key is found at -1.
-            found = np.append(_joined(answers["found"], np.float64), 0.0)
+            found = np.append(_unpacked(answers["found"], np.float64).values, 0.0)
 
             def values_of(asked: np.ndarray) -> np.ndarray:
                 return found[keys.get_indexer(asked)]
@@ -124,11 +104,40 @@ class Tally:
         shard = f"int(shiftright(shiftrightunsigned(key, 32) * {self.n_shards}, 32))"
         known = project(values, "key", value="double(value)", shard=shard)
         asked, known = (one_task_each(rows, "shard", self.n_shards) for rows in (self.cells, known))
-        answers = asked.cogroup(known).applyInArrow(answer_shard, _ANSWERS)
+        answers = asked.cogroup(known).applyInArrow(_answers, _ANSWERS)
         answered = self.blocks.cogroup(one_task_each(answers, "block", self.n_shards))
         return answered.applyInArrow(read_block, schema)
 
 
+def _cells(block: int, keys: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.Table:
+    """Cut the sorted keys of a block, and their counts, where the shards begin."""
+    shards = ((keys >> 32) * np.uint64(n_shards) >> 32).astype(np.int32)
+    starts = run_starts(shards)
+    bounds = np.append(starts, len(keys))
+    return pa.table(
+        {
+            "block": np.full(len(starts), block, np.int32),
+            "shard": shards[starts],
+            "keys": _packed(keys, bounds),
+            "counts": _packed(counts, bounds),
+        }
+    )
+
+
+def _answers(cells: pa.Table, known: pa.Table) -> pa.Table:
+    """For each cell of a shard, its keys that have a value. A cell without any gets no answer."""
+    asked = _unpacked(cells["keys"], np.uint64)
+    places = pd.Index(known["key"].to_numpy().view(np.uint64)).get_indexer(asked.values)
+    hits = np.flatnonzero(places >= 0)
+    bounds = np.searchsorted(hits, asked.bounds)
+    answers = {
+        "block": cells["block"],
+        "keys": _packed(asked.values[hits], bounds),
+        "found": _packed(known["value"].to_numpy()[places[hits]], bounds),
+    }
+    return pa.table(answers).filter(np.diff(bounds) > 0)
+
+
 def _sum_by_key(keys: np.ndarray, counts: np.ndarray, kind: type) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
@@ -136,15 +145,34 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray, kind: type) -> tuple[np.nd
     return keys[starts], np.add.reduceat(counts, starts, dtype=kind)
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which the shuffle compresses far better."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-
-
-def _unpacked(cell: pa.Scalar, kind: type) -> np.ndarray:
-    planes = np.frombuffer(cell.as_py(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return planes.T.ravel().view(kind)
-
-
-def _joined(cells: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.concatenate([np.empty(0, kind), *(_unpacked(cell, kind) for cell in cells)])
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each list as all first bytes, then all second bytes and so on, which compresses well."""
+    by_value = values.view(np.uint8).reshape(-1, values.itemsize)
+    content = np.empty(values.nbytes, np.uint8)
+    for byte, places in enumerate(_byte_places(bounds, values.itemsize)):
+        content[places] = by_value[:, byte]
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def _unpacked(cells: pa.ChunkedArray, kind: type) -> Ragged:
+    width = np.dtype(kind).itemsize
+    cells = cells.cast(pa.large_binary()).combine_chunks()
+    bounds = bounds_of(pc.binary_length(cells).to_numpy() // width)
+    together = pa.ListArray.from_arrays([0, len(cells)], cells)
+    (joined,) = pc.binary_join(together, pa.scalar(b"", cells.type))
+    content = np.frombuffer(joined.as_buffer(), np.uint8)
+    by_value = np.empty((bounds[-1], width), np.uint8)
+    for byte, places in enumerate(_byte_places(bounds, width)):
+        by_value[:, byte] = content[places]
+    return Ragged(by_value.ravel().view(kind), bounds)
+
+
+def _byte_places(bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Where packed lists hold the first byte of each value, then the second, and so on."""
+    sizes = np.diff(bounds)
+    places = np.arange(bounds[-1]) + np.repeat(bounds[:-1] * (width - 1), sizes)
+    steps = np.repeat(sizes.astype(np.int32), sizes)
+    for _ in range(width):
+        yield places
+        places += steps
