@@ -11,7 +11,7 @@ _STEPS_REMEMBERED = 10
 
 @dataclass(frozen=True)
 class Indicators:
-    """A sparse matrix in which a column holds either 0 or that column's ``scale``."""
+    """A sparse matrix to which each entry, repeats included, adds its column's ``scale``."""
 
     rows: np.ndarray
     columns: np.ndarray

@@ -1,8 +1,9 @@
 """A toxicity classifier: character n-grams scaled by naive Bayes log-count ratios.
 
-As in Wang and Manning (2012), a feature is the presence of an n-gram times the log of how much
-likelier that is in toxic than in clean documents, and a linear model is fitted on those features.
-N-grams lie within one word, with the spaces around it, and are known by 64-bit hashes.
+As in Wang and Manning (2012), each n-gram is scaled by the log of how much likelier it is in toxic
+than in clean documents, and a linear model is fitted on those features. Up to three occurrences
+count: abuse tends to recur, while a harmless word that resembles it mostly stands alone. N-grams
+lie within one word, with the spaces around it, and are known by 64-bit hashes.
 
 Only n-grams that clearly point to toxicity become features, and no weight is negative. So harmless
 text cannot dilute abuse, however much of it there is, and long texts gather little noise.
@@ -23,7 +24,6 @@ from paireval.llm.logistic import Indicators, Linear, fit_logistic, probability
 from paireval.llm.tables import id_and_text, usable_labels
 from paireval.llm.tally import Tally
 from paireval.llm.texts import (
-    BY_WHITE_SPACE,
     ODD_MULTIPLIER,
     Ragged,
     bounds_of,
@@ -31,18 +31,22 @@ from paireval.llm.texts import (
     counted,
     distinct,
     encoded,
+    folding,
     slices,
 )
 from paireval.operators.basics import aggregate, fetch_small, project
 from paireval.operators.joins import broadcast_if_small
 
-NGRAM_LENGTHS = (3, 5, 7, 9)
+NGRAM_LENGTHS = (2, 4, 6, 8)
 
+# White space and sentence marks end a word. Signs that may stand for a letter, like $ and *, do not.
+_BY_WORD_ENDS = folding(b'\t\n\v\f\r.,;:!?"()')
+_MOST_OCCURRENCES = 3
 _SMOOTHING = 1.0
-# A feature has a G statistic that chance reaches once in a thousand tries, and a ratio of e².
-_LEAST_EVIDENCE = 11.0
+# A feature has a G statistic that chance reaches once in ten thousand tries, and a ratio of e².
+_LEAST_EVIDENCE = 15.0
 _LEAST_LOG_RATIO = 2.0
-_PENALTY = 0.5
+_PENALTY = 5.0
 
 
 @dataclass(frozen=True)
@@ -54,13 +58,14 @@ class Ngrams:
     log_ratios: np.ndarray
 
     def features(self, texts: pa.Array) -> Indicators:
-        """A row for each text, with the ratios of the n-grams that it holds."""
+        """A row for each text, with the ratio of each n-gram times its counted occurrences."""
         known, entries = pa.array(self.hashes), []
         for hashes, bounds in _ngrams(texts, self.lengths):
             columns = pc.index_in(hashes, known)
             rows = np.searchsorted(bounds, np.flatnonzero(columns.is_valid()), "right") - 1
             entries.append(rows << 32 | columns.drop_null().to_numpy())
-        rows, columns = np.divmod(distinct(np.concatenate(entries)), 1 << 32)
+        entries, times = counted(np.concatenate(entries))
+        rows, columns = np.divmod(np.repeat(entries, np.minimum(times, _MOST_OCCURRENCES)), 1 << 32)
         return Indicators(rows, columns, len(texts), self.log_ratios)
 
 
@@ -100,6 +105,7 @@ def fit_toxicity(
     *,
     label_column: str = "toxic",
     ngram_lengths: Sequence[int] = NGRAM_LENGTHS,
+    miss_cost: float = 3.0,
     max_features: int = 65_536,
     max_fit_rows: int = 50_000,
     max_fit_entries: int = 3_000_000,
@@ -108,7 +114,8 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` marks, by doc_id, as toxic (1) or clean (0).
 
     The ratios are counted over all of them. The weights are fitted on a seeded sample of at most
-    ``max_fit_rows``, and of fewer if those would hold more than ``max_fit_entries`` features.
+    ``max_fit_rows``, and of fewer if those could hold more than ``max_fit_entries`` features.
+    In that fit, missing a toxic document costs as much as flagging ``miss_cost`` clean ones.
 
     Null and contradictory labels are ignored, as are those without a document. If the labels are
     too few to show any toxic n-gram, the model gives every text the same score below 0.5.
@@ -124,11 +131,12 @@ def fit_toxicity(
     if not len(telling):
         return ToxicityModel(ngrams, Linear(np.zeros(0), -math.log(2 + n_clean / (n_toxic + 1))))
 
-    n_entries = pc.sum(pc.add(telling["clean"], telling["toxic"])).as_py()
+    n_entries = _MOST_OCCURRENCES * pc.sum(pc.add(telling["clean"], telling["toxic"])).as_py()
     n_rows = min(max_fit_rows, max_fit_entries * (n_clean + n_toxic) // n_entries)
     sample = bounded_sample(labels, "doc_id", n_rows, seed).hint("broadcast")
     features, targets = _fetch_features(documents.join(sample, "doc_id"), ngrams, n_rows)
-    linear = fit_logistic(features, targets, penalty=_PENALTY, non_negative=True)
+    costs = np.where(targets, miss_cost, 1.0)
+    linear = fit_logistic(features, targets, importance=costs, penalty=_PENALTY, non_negative=True)
     return ToxicityModel(ngrams, linear)
 
 
@@ -188,7 +196,7 @@ def _fetch_features(sample: DataFrame, ngrams: Ngrams, limit: int) -> tuple[Indi
 
 def _ngrams(texts: pa.Array, lengths: Sequence[int]) -> Iterator[Ragged]:
     """For each length, the n-grams of the lower-cased texts. The lowest bit of a hash is 0."""
-    spaced = (text.translate(BY_WHITE_SPACE) for text in encoded(texts))
+    spaced = (text.translate(_BY_WORD_ENDS) for text in encoded(texts))
     lowered = [text.decode(errors="replace").lower() for text in spaced]
     bounds = bounds_of([len(text) + 1 for text in lowered])
     joined = " ".join(["", *lowered, " " * max(lengths)])

@@ -58,6 +58,23 @@ def test_toxicity_is_learnt_and_cannot_be_diluted(spark):
     assert len(held.columns) and held.scale[held.columns] == pytest.approx(ratio)
 
 
+def test_recurring_abuse_outweighs_a_lone_lookalike_whatever_its_punctuation(spark):
+    # The stem is made up for the test. One clean document in thirty has a harmless word with it.
+    rng, stem = random.Random(14), "grubnix"
+
+    def text_with(n_stems):
+        return " ".join([prose(rng, 40), *(stem + prose(rng, 1) for _ in range(n_stems))])
+
+    n_stems = [3 if doc_id % 6 == 0 else int(doc_id % 30 == 1) for doc_id in range(600)]
+    rows = [document(doc_id, text_with(n)) for doc_id, n in enumerate(n_stems)]
+    labels = [{"doc_id": doc_id, "toxic": int(n > 1)} for doc_id, n in enumerate(n_stems)]
+    model = fit_toxicity(frame(spark, rows), frame(spark, labels, LABELS))
+
+    texts = [text_with(1), text_with(3), f"{stem} " * 3, f'"{stem}",({stem})\n{stem}?!' * 50]
+    lone, recurring, plain, punctuated = model.linear(model.ngrams.features(pa.array(texts)))
+    assert lone < 0 < recurring and punctuated == pytest.approx(plain)
+
+
 def test_the_views_teach_each_other_and_tell_junk_from_prose(spark):
     rows, labels = labelled_corpus(1_500)
     documents = frame(spark, rows + odd_documents())
