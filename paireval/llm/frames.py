@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from paireval.operators import bloom, joins
 from paireval.operators.basics import materialise, project
 from paireval.operators.ordered import Order, Total, with_preceding
 
@@ -36,6 +37,21 @@ def one_task_each(rows: DataFrame, group: str, n_groups: int) -> GroupedData:
     return rows.repartitionById(min(n_groups, _MOST_TASKS), group).groupBy(group)
 
 
+def join_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Store the documents that have a row in ``labels``, by doc_id, together with that row.
+
+    The other texts are left behind as they are read: by the labels if those can be broadcast, and
+    else by a Bloom filter of bounded size. Only what passes that is shuffled.
+    """
+    labels = settle(labels)
+    if (n_labels := labels.count()) <= joins.BROADCAST_ROWS:
+        return settle(documents.join(labels.hint("broadcast"), "doc_id"))
+    n_blocks = min(bloom.blocks_for(n_labels), joins.BROADCAST_ROWS + 1)
+    blocks = bloom.build(project(labels, key="xxhash64(doc_id)"), n_blocks)
+    screened = bloom.screen(project(documents, "*", key="xxhash64(doc_id)"), blocks, n_blocks)
+    return settle(screened.drop("key").join(labels, "doc_id"))
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int, seed: int) -> DataFrame:
     """The ``limit`` rows whose keys hash lowest. The rows are read twice."""
     draw = f"pmod(xxhash64({seed}, {key}), {_DRAWS})"

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paireval.llm.frames import bounded_sample, settle
+from paireval.llm.frames import bounded_sample, join_labels, settle
 from paireval.llm.logistic import Indicators, Linear, fit_logistic, probability
 from paireval.llm.tables import id_and_text, usable_labels
 from paireval.llm.tally import Tally
@@ -35,7 +35,6 @@ from paireval.llm.texts import (
     slices,
 )
 from paireval.operators.basics import aggregate, fetch_small, project
-from paireval.operators.joins import broadcast_if_small
 
 NGRAM_LENGTHS = (2, 4, 6, 8)
 
@@ -120,9 +119,7 @@ def fit_toxicity(
     Null and contradictory labels are ignored, as are those without a document. If the labels are
     too few to show any toxic n-gram, the model gives every text the same score below 0.5.
     """
-    documents = id_and_text(documents)
-    labels = settle(usable_labels(labels, label_column).join(documents, "doc_id", "left_semi"))
-    labelled = documents.join(broadcast_if_small(labels), "doc_id")
+    labelled = join_labels(id_and_text(documents), usable_labels(labels, label_column))
     n_clean, n_toxic = labelled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
     telling = _telling_ngrams(_count_ngrams(labelled, ngram_lengths), n_clean, n_toxic)
     telling = fetch_small(settle(telling.limit(max_features)), max_features, "the n-grams")
@@ -133,8 +130,9 @@ def fit_toxicity(
 
     n_entries = _MOST_OCCURRENCES * pc.sum(pc.add(telling["clean"], telling["toxic"])).as_py()
     n_rows = min(max_fit_rows, max_fit_entries * (n_clean + n_toxic) // n_entries)
-    sample = bounded_sample(labels, "doc_id", n_rows, seed).hint("broadcast")
-    features, targets = _fetch_features(documents.join(sample, "doc_id"), ngrams, n_rows)
+    drawn = bounded_sample(labelled.select("doc_id").distinct(), "doc_id", n_rows, seed)
+    sample = labelled.join(drawn.hint("broadcast"), "doc_id")
+    features, targets = _fetch_features(sample, ngrams, n_rows)
     costs = np.where(targets, miss_cost, 1.0)
     linear = fit_logistic(features, targets, importance=costs, penalty=_PENALTY, non_negative=True)
     return ToxicityModel(ngrams, linear)

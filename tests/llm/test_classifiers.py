@@ -6,9 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from paireval.llm.frames import join_labels
 from paireval.llm.logistic import Indicators, fit_logistic, probability
 from paireval.llm.quality import fit_quality
 from paireval.llm.toxicity import fit_toxicity
+from paireval.operators import bloom, joins
+from paireval.operators.basics import project
 from tests.comparing import rows_of
 from tests.llm.corpora import (
     INSULTS,
@@ -75,6 +78,22 @@ def test_recurring_abuse_outweighs_a_lone_lookalike_whatever_its_punctuation(spa
     assert lone < 0 < recurring and punctuated == pytest.approx(plain)
 
 
+def test_labels_too_many_to_broadcast_move_only_their_own_texts(spark, monkeypatch):
+    screen, screened = bloom.screen, []
+
+    def watched(*arguments):
+        screened.append(screen(*arguments))
+        return screened[-1]
+
+    monkeypatch.setattr(bloom, "screen", watched)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 50)
+    documents = project(spark.range(20_000), doc_id="nullif(id div 2, 0)", text="string(id)")
+    labels = project(spark.range(0, 30_000, 100), doc_id="id", label="1")
+    labelled = sorted(int(row["text"]) for row in rows_of(join_labels(documents, labels)))
+    assert labelled == [2 * doc_id + copy for doc_id in range(100, 10_000, 100) for copy in (0, 1)]
+    assert screened[0].count() < 2 * len(labelled)
+
+
 def test_the_views_teach_each_other_and_tell_junk_from_prose(spark):
     rows, labels = labelled_corpus(1_500)
     documents = frame(spark, rows + odd_documents())
