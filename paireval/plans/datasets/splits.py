@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paireval.domain import CORPUS_SPLIT, PAIR_COLUMNS, TEXT_COLUMNS, TRAIN
 from paireval.functions.labels import class_by_number, class_name, example_fault
 from paireval.functions.literals import literal
-from paireval.operators.basics import concurrently, project
+from paireval.operators.basics import concurrently, fetch_small, project
 from paireval.operators.ordered import BY_PAIR_ID, first_rows, with_position
 from paireval.operators.sampling import sample_per_group
 from paireval.operators.text import normalise
@@ -16,6 +16,8 @@ from paireval.sources import sinks
 from paireval.sources.tables import Tables
 from paireval.storage import output_folder
 
+MAX_EXPORTED_SPLITS = 100_000
+
 _EXPORT_SCHEMA = "corpus STRING, split STRING, premise STRING, hypothesis STRING, label BIGINT"
 
 
@@ -39,9 +41,12 @@ def export_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Each corpus and split gets a folder in ``splits``, which replaces an earlier one only when it
     is complete. Rows with a bad label or an empty text go to ``quarantine`` as they were. Returns
-    the exported splits as read back.
+    the exported splits as read back. More than ``MAX_EXPORTED_SPLITS`` folders are refused before
+    anything is written.
     """
     tables = Tables(spark, data_dir)
+    splits = tables.read("benchmark_pairs").select(*CORPUS_SPLIT).distinct()
+    splits = fetch_small(splits, MAX_EXPORTED_SPLITS, "the list of splits").to_pylist()
     folder = output_folder(spark, out_dir, "export_splits")
     path = f"{folder}/splits"
     fault = example_fault(class_by_number("label"))
@@ -49,19 +54,17 @@ def export_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None
     rejected = project(tables.read("benchmark_pairs"), "*", reason=fault).dropna(subset="reason")
     exported = normalise(sound).selectExpr(*CORPUS_SPLIT, *PAIR_COLUMNS)
 
-    def write(part: DataFrame, to: str, **options) -> set[tuple[str, str]]:
-        seen = Observation()
-        observed = part.observe(seen, F.expr("collect_set(array(corpus, split)) AS splits"))
-        sinks.write(observed, to, **options)
-        return set(map(tuple, seen.get["splits"]))
-
-    written, faulty = concurrently(
+    seen = Observation()
+    observed = exported.observe(seen, F.expr("collect_set(array(corpus, split)) AS splits"))
+    concurrently(
         spark,
-        lambda: write(exported, path, by=CORPUS_SPLIT, keep_others=True),
-        lambda: write(rejected, f"{folder}/quarantine"),
+        lambda: sinks.write(observed, path, by=CORPUS_SPLIT, keep_others=True),
+        lambda: sinks.write(rejected, f"{folder}/quarantine"),
     )
-    for split in faulty - written:
-        sinks.write_no_rows(exported, path, dict(zip(CORPUS_SPLIT, split)))
+    written = set(map(tuple, seen.get["splits"]))
+    for split in splits:
+        if tuple(split.values()) not in written:
+            sinks.write_no_rows(exported, path, split)
     return read_exported_splits(spark, folder, written)
 
 

@@ -145,6 +145,14 @@ def test_an_export_accounts_for_every_row_and_a_rerun_leaves_none_behind(spark,
     assert parquet_rows(out / "splits") == [{"premise": "p4", "hypothesis": "h", "label": 0}]
 
 
+def test_an_export_of_too_many_splits_writes_nothing(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr("paireval.plans.datasets.splits.MAX_EXPORTED_SPLITS", 1)
+    data = write_tables(tmp_path / "data", benchmark_pairs=[pair(1, "train"), pair(2, "test")])
+    with pytest.raises(ValueError, match="the list of splits"):
+        datasets.export_splits(spark, data, out)
+    assert not out.exists()
+
+
 def test_decontaminated_training_data_passes_the_leakage_check(spark, odd_dir, tmp_path, out):
     pairs = read_rows(odd_dir, "benchmark_pairs")
     kept = {row.pair_id for row in datasets.decontaminate_train(spark, odd_dir, out).collect()}
