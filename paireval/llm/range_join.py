@@ -6,6 +6,10 @@ triangle inequality that cell's pivot is at most ``2r`` farther from it than its
 between the two cells is within ``r``. Only there is it sent as a *visitor*. Cells then join on
 their own: home with home, and home with visitors. Large cells are cut into tiles.
 
+A crowd of near copies shows as several pivots close together. Their centre replaces them and gets a
+*core*: a cell of all vectors within ``r / 2``. These link with each other without being compared,
+so a crowd costs time by its size. Only vectors within ``3r / 2`` of the centre need to visit it.
+
 How much this saves depends on the data. Clustered vectors visit few cells. Vectors that are spread
 evenly over many dimensions visit most, and the work then nears that of comparing all pairs.
 """
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 from paireval.llm.components import TILE_LINKS, TileLinks, with_components
 from paireval.llm.frames import bounded_sample, settle
 from paireval.operators.basics import aggregate, fetch_small, project
+from paireval.operators.joins import lookup_join
 
 CELL_ROWS = 2048
 MAX_PIVOTS = 4096
@@ -70,22 +75,30 @@ def link_vectors(
     )
     classes = settle(classes)
     n_pivots = min(max(math.ceil(classes.count() / cell_rows), _MIN_PIVOTS), max_pivots)
-    pivots = _draw_pivots(classes, n_pivots, seed)
+    pivots, n_cores = _with_crowds_merged(_draw_pivots(classes, n_pivots, seed), threshold)
 
     @F.arrow_udf("ARRAY<INT>")
     def cells(vectors: pa.Array) -> pa.Array:
-        return pa.array(cells_of(vectors, pivots, threshold), pa.list_(pa.int32()))
+        return pa.array(cells_of(vectors, pivots, threshold, n_cores), pa.list_(pa.int32()))
 
     def join(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, threshold)
 
-    tiles = _in_tiles(settle(classes.withColumn("cells", cells("embedding"))), cell_rows)
+    classes = settle(classes.withColumn("cells", cells("embedding")))
+    tiles = _in_tiles(classes, cell_rows)
     links = tiles.groupBy("cell", "home_part", "other_part").applyInArrow(join, TILE_LINKS)
+    if n_cores:
+        links = links.unionByName(_links_in_cores(classes))
     return with_components(members.drop("embedding"), "vec_id", links)
 
 
-def cells_of(vectors: pa.Array, pivots: np.ndarray, threshold: float) -> list[list[int]]:
-    """For each vector its home cell, followed by the cells that it visits."""
+def cells_of(
+    vectors: pa.Array, pivots: np.ndarray, threshold: float, n_cores: int = 0
+) -> list[list[int]]:
+    """For each vector its home cell, followed by the cells that it visits.
+
+    Pivot ``n`` has cell ``n``. If it is among the first ``n_cores``, its core is cell ``-1 - n``.
+    """
     radius = math.sqrt(2 - 2 * threshold) + _DISTANCE_MARGIN
     numbers = np.arange(len(pivots))
     cells = {}
@@ -94,17 +107,32 @@ def cells_of(vectors: pa.Array, pivots: np.ndarray, threshold: float) -> list[li
             width = min(matrix.shape[1], pivots.shape[1])
             cosines = _unit(matrix)[:, :width] @ pivots[:, :width].T
             homes, nearest = cosines.argmax(axis=1), cosines.max(axis=1, keepdims=True)
-            in_reach = _distance(cosines) <= _distance(nearest) + 2 * radius
+            distances = _distance(cosines)
+            in_reach = distances <= _distance(nearest) + 2 * radius
             pivot_gaps = _distance(pivots[homes] @ pivots.T) + _DISTANCE_MARGIN
             near_border = nearest - cosines <= radius * pivot_gaps
-            # Of two cells only one hosts the other; parity gives each about half of that work.
-            steps = numbers - homes[:, None]
-            hosts = (steps != 0) & ((steps > 0) == (steps % 2 == 0))
-            for row, home, visited in zip(rows, homes.tolist(), in_reach & near_border & hosts):
-                cells[start + row] = [home, *numbers[visited].tolist()]
+            visits = in_reach & near_border & _hosts(numbers, homes[:, None])
+            for row, home, visited, to_pivots in zip(rows, homes.tolist(), visits, distances):
+                plain = [home, *numbers[visited].tolist()]
+                cells[start + row] = _with_cores(plain, to_pivots[:n_cores], radius)
     return [cells[row] for row in range(len(vectors))]
 
 
+def _hosts(cells: np.ndarray, home: np.ndarray | int) -> np.ndarray:
+    """Of two cells only one hosts the other; parity gives each about half of that work."""
+    steps = cells - home
+    return (steps != 0) & ((steps > 0) == (steps % 2 == 0))
+
+
+def _with_cores(cells: list[int], to_centres: np.ndarray, radius: float) -> list[int]:
+    """A vector outside the cores also visits those in reach. One inside visits only other cores."""
+    in_reach = np.flatnonzero(to_centres <= 1.5 * radius)
+    if not len(in_reach) or to_centres.min() > radius / 2 - 2 * _DISTANCE_MARGIN:
+        return [*cells, *(-1 - in_reach).tolist()]
+    home = int(to_centres.argmin())
+    return [-1 - home, *(-1 - in_reach[_hosts(in_reach, home)]).tolist()]
+
+
 def _draw_pivots(classes: DataFrame, n_pivots: int, seed: int) -> np.ndarray:
     """Unit vectors; those shorter than the rest are filled up with zeros."""
     sample = bounded_sample(classes, "digest", n_pivots, seed)
@@ -115,8 +143,36 @@ def _draw_pivots(classes: DataFrame, n_pivots: int, seed: int) -> np.ndarray:
     return pivots
 
 
+def _with_crowds_merged(drawn: np.ndarray, threshold: float) -> tuple[np.ndarray, int]:
+    """The centres of pivots that lie close together, then the others; and the number of centres."""
+    # In many dimensions, vectors at r / 2 from a centre are about this far from each other.
+    close = math.sqrt(1 - threshold)
+    centres, lone = [], []
+    while len(drawn):
+        together = np.append(True, _distance(drawn[1:] @ drawn[0]) <= close)
+        centre = _unit(drawn[together].sum(axis=0, keepdims=True))
+        (centres if together[1:].any() else lone).append(centre)
+        drawn = drawn[~together]
+    return np.concatenate([*centres, *lone, drawn]), len(centres)
+
+
+def _links_in_cores(classes: DataFrame) -> DataFrame:
+    """Link each class in a core with all others of its length there, as ``TILE_LINKS``."""
+    members = project(
+        classes.where("cells[0] < 0"),
+        ["digest", "node", "copies"],
+        core="array(cells[0], size(embedding))",
+    )
+    cores = aggregate(members, ["core"], n_rows="sum(copies)", partner="min(node)")
+    members = lookup_join(members, cores, ["core"], spread_by="digest")
+    return project(members, ["digest", "node", "partner"], n_links="n_rows - copies")
+
+
 def _in_tiles(classes: DataFrame, cell_rows: int) -> DataFrame:
-    """Cut each cell into parts, those at home first, and pair each of those with every part."""
+    """Cut each cell into parts, those at home first, and pair each of those with every part.
+
+    In a core, the parts at home are paired with the visiting ones only.
+    """
     columns = ["digest", "node", "copies", "embedding"]
     placed = classes.selectExpr(*columns, "posexplode(cells) AS (visit, cell)")
     parts_of_cells = aggregate(
@@ -125,10 +181,12 @@ def _in_tiles(classes: DataFrame, cell_rows: int) -> DataFrame:
         n_home=f"ceil(count_if(visit = 0) / {_HOME_CELLS_PER_TILE * cell_rows})",
         n_visiting=f"ceil(count_if(visit > 0) / {_VISITING_CELLS_PER_TILE * cell_rows})",
     )
-    # There is one row per pivot at most.
-    placed = placed.join(parts_of_cells.where("n_home > 0").hint("broadcast"), "cell")
+    busy = parts_of_cells.where("n_home > 0 AND (cell >= 0 OR n_visiting > 0)")
+    # There are two rows per pivot at most.
+    placed = placed.join(busy.hint("broadcast"), "cell")
     part = "IF(visit = 0, pmod(hash(digest), n_home), n_home + pmod(hash(digest), n_visiting))"
-    met = "explode(sequence(0L, n_home + IF(visit = 0, n_visiting, 0) - 1))"
+    first_met = "IF(visit = 0 AND cell < 0, n_home, 0)"
+    met = f"explode(sequence({first_met}, n_home + IF(visit = 0, n_visiting, 0) - 1))"
     return project(
         project(project(placed, "*", part=part), "*", met=met),
         [*columns, "cell", "part"],

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from paireval.llm import jobs
+from paireval.llm import jobs, range_join
 from paireval.llm.range_join import cells_of, link_vectors
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import frame, linked_rows, stated_rows
@@ -78,6 +78,37 @@ def test_every_close_pair_meets_once_and_most_cells_are_not_visited():
     assert np.mean([len(own) for own in cells]) < 4
 
 
+def test_with_cores_close_pairs_still_meet_once_and_all_within_one_are_close():
+    vectors = unit(np.random.default_rng(33).normal(size=(600, 3)))
+    cells = cells_of(pa.array(vectors.tolist()), vectors[:60], 0.9, n_cores=40)
+    close = vectors @ vectors.T >= 0.9
+    for a, b in zip(*np.nonzero(np.triu(close, 1))):
+        (home_a, *visits_a), (home_b, *visits_b) = cells[a], cells[b]
+        assert (home_a == home_b) + (home_a in visits_b) + (home_b in visits_a) == 1
+    homes = np.array([own[0] for own in cells])
+    assert np.count_nonzero(homes < 0) > 150
+    assert close[(homes[:, None] == homes) & (homes < 0)].all()
+
+
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    in_tiles, tiles = range_join._in_tiles, []
+
+    def watched(*arguments):
+        tiles.append(in_tiles(*arguments))
+        return tiles[-1]
+
+    monkeypatch.setattr(range_join, "_in_tiles", watched)
+    rng = np.random.default_rng(34)
+    centre = unit(rng.normal(size=32))
+    crowd = (centre + 0.02 * rng.normal(size=(600, 32))).tolist()
+    fringe = (centre + 0.08 * rng.normal(size=(6, 32))).tolist()
+    longer = [[*vector, 0.0] for vector in crowd[:3]]
+    vectors = [*fringe, *crowd, *crowd[:20], *longer, *rng.normal(size=(20, 32)).tolist()]
+    rows = [{"vec_id": number, "embedding": vector} for number, vector in enumerate(vectors)]
+    assert_same_rows(link_vectors(frame(spark, rows, EMBEDDINGS), cell_rows=8), brute_force(rows))
+    assert tiles[0].count() < 2 * len(rows)
+
+
 def test_the_threshold_must_be_a_cosine(spark):
     with pytest.raises(ValueError, match="cosine"):
         link_vectors(frame(spark, [], EMBEDDINGS), threshold=1.5)
