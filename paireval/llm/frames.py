@@ -13,6 +13,9 @@ from paireval.operators import bloom, joins
 from paireval.operators.basics import materialise, project
 from paireval.operators.ordered import Order, Total, with_preceding
 
+# Tells equal rows apart. It is the same on every pass only over rows that were settled.
+POSITION = "monotonically_increasing_id()"
+
 _DRAWS = 1 << 62
 _MOST_TASKS = 100_000
 

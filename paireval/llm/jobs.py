@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paireval.llm.archive_files import ArchiveFolder
 from paireval.llm.context_tree import code_lengths
+from paireval.llm.frames import POSITION
 from paireval.llm.jaccard import link_documents
 from paireval.llm.licences import find_licences
 from paireval.llm.mixing import mix_sources
@@ -19,6 +20,7 @@ from paireval.llm.toxicity import fit_toxicity
 from paireval.llm.unigram import unigram_scores
 from paireval.llm.warc import fetch_pages, write_archive
 from paireval.operators.basics import project
+from paireval.operators.joins import salted_join
 from paireval.storage import output_folder
 
 __all__ = [
@@ -78,7 +80,8 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     base = project(base, counts, base_score="score", document=document)
     coded = code_lengths(documents, learn_from=learn_from)
     coded = project(coded, "*", held_out=_HELD_OUT_OF_LANGUAGE_MODEL, document=document)
-    return coded.join(base.dropDuplicates(["document"]), "document").select(
+    scores = salted_join(coded, base.dropDuplicates(["document"]), ["document"], spread_by=POSITION)
+    return scores.select(
         "doc_id", "held_out", *counts, "base_score", "score", "n_bytes", "bits_per_byte"
     )
 

@@ -22,14 +22,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
-from paireval.llm.frames import arrow_schema, one_task_each, settle
+from paireval.llm.frames import POSITION, arrow_schema, one_task_each, settle
 from paireval.llm.texts import ROW_BYTES, SLICE_BYTES, Ragged, bounds_of, run_starts, slices
-from paireval.operators.basics import project
+from paireval.operators.basics import aggregate, project
 
 BLOCK_BYTES = 8 << 20
 # Where every key needs an answer and most keys repeat, a larger block saves much shuffling.
 LARGE_BLOCK_BYTES = 16 << 20
 
+# The share of a block that the repeats of one row may take up before they are dealt apart.
+_REPEATS_SHARE = 1 / 4
+
 _CELLS = "block INT, shard INT, keys BINARY, counts BINARY"
 _ANSWERS = "block INT, keys BINARY, found BINARY"
 
@@ -51,11 +54,8 @@ class Tally:
     @classmethod
     def of(cls, documents: DataFrame, keys_of: KeysOf, block_bytes: int = BLOCK_BYTES) -> Self:
         """Deal out documents, which have doc_id, a text that is not null, and any other columns."""
-        size = documents.selectExpr(f"sum(octet_length(text) + {ROW_BYTES}L)").first()[0] or 1
-        cores = documents.sparkSession.sparkContext.defaultParallelism
-        n_shards = max(math.ceil(size / block_bytes), min(cores, size // SLICE_BYTES))
-        blocks = project(documents, "*", block=f"int(pmod(xxhash64(doc_id, text), {n_shards}))")
-        blocks = one_task_each(blocks, "block", n_shards)
+        dealt, n_shards = _in_blocks(documents, block_bytes)
+        blocks = one_task_each(dealt, "block", n_shards)
 
         def count_block(block: pa.Table) -> pa.Table:
             keys, counts = map(np.concatenate, zip(*map(keys_of, slices(block.to_batches()))))
@@ -109,6 +109,23 @@ class Tally:
         return answered.applyInArrow(read_block, schema)
 
 
+def _in_blocks(documents: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with a ``block`` that is the same on every pass, and the number of blocks.
+
+    A hash of the row gives that without storing anything, but keeps its repeats together. Where
+    those would overfill a block, rows are also dealt by their position, and that deal is stored.
+    """
+    row, load = "xxhash64(doc_id, text)", f"octet_length(text) + {ROW_BYTES}L"
+    loads = aggregate(documents, [row], total=f"sum({load})", once=f"max({load})")
+    size, repeats = loads.selectExpr("nvl(sum(total), 1)", "nvl(max(total - once), 0)").first()
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(size / block_bytes), min(cores, size // SLICE_BYTES))
+    if n_blocks == 1 or repeats <= block_bytes * _REPEATS_SHARE:
+        return project(documents, "*", block=f"int(pmod({row}, {n_blocks}))"), n_blocks
+    block = f"int(pmod(xxhash64({row}, {POSITION}), {n_blocks}))"
+    return settle(project(documents, "*", block=block)), n_blocks
+
+
 def _cells(block: int, keys: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.Table:
     """Cut the sorted keys of a block, and their counts, where the shards begin."""
     shards = ((keys >> 32) * np.uint64(n_shards) >> 32).astype(np.int32)

@@ -14,12 +14,7 @@ from paireval.operators.basics import project
 from tests.llm.corpora import document, frame, prose, words_of
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 1_000])
-def test_each_word_gets_its_corpus_count_whatever_the_blocks(spark, block_bytes):
-    rng = random.Random(30)
-    texts = [None, "", "unrepeated", *(prose(rng, rng.randint(1, 12)) for _ in range(40))]
-    documents = id_and_text(frame(spark, list(map(document, range(len(texts)), texts))))
-
+def counts_of_repeated_words(documents, block_bytes):
     def words(batch):
         keys = hashed_words(batch["text"]).values
         return keys, np.ones(len(keys), np.uint8)
@@ -30,13 +25,34 @@ def test_each_word_gets_its_corpus_count_whatever_the_blocks(spark, block_bytes)
 
     counted = tally.Tally.of(documents, words, block_bytes)
     repeated = project(counted.totals(at_least=2), "key", value="n")
-    found = counted.read_with(repeated, look_up, "doc_id BIGINT, counts ARRAY<DOUBLE>")
+    return counted.read_with(repeated, look_up, "doc_id BIGINT, counts ARRAY<DOUBLE>")
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 1_000])
+def test_each_word_gets_its_corpus_count_whatever_the_blocks(spark, block_bytes):
+    rng = random.Random(30)
+    texts = [None, "", "unrepeated", *(prose(rng, rng.randint(1, 12)) for _ in range(40))]
+    documents = id_and_text(frame(spark, list(map(document, range(len(texts)), texts))))
+    found = counts_of_repeated_words(documents, block_bytes)
 
     totals = Counter(word for text in texts for word in words_of(text))
     expected = [[totals[word] * (totals[word] > 1) for word in words_of(text)] for text in texts]
     assert dict(found.collect()) == dict(enumerate(expected))
 
 
+@pytest.mark.parametrize("repeated_id", [7, None])
+def test_a_row_that_makes_up_half_the_corpus_is_dealt_over_all_blocks(spark, repeated_id):
+    others = [document(doc_id, f"only{doc_id} again") for doc_id in range(100, 2_100)]
+    documents = id_and_text(frame(spark, [document(repeated_id, "once again")] * 2_000 + others))
+    dealt, n_blocks = tally._in_blocks(documents, block_bytes=140_000)
+    sizes = [row["count"] for row in dealt.groupBy("block").count().collect()]
+    assert len(sizes) == n_blocks == 8 and max(sizes) < 600
+
+    found = counts_of_repeated_words(documents, block_bytes=140_000).collect()
+    expected = {(repeated_id, 2_000, 4_000): 2_000} | {(r["doc_id"], 0, 4_000): 1 for r in others}
+    assert Counter((doc_id, *counts) for doc_id, counts in found) == expected
+
+
 @pytest.mark.parametrize("kind", [np.uint32, np.uint64, np.float64])
 @pytest.mark.parametrize("sizes", [[], [0], [1, 1, 1], [3, 0, 1, 700, 0]])
 def test_packed_lists_come_back_as_they_were(kind, sizes):
