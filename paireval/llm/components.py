@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from paireval.llm.frames import settle
+from paireval.llm.frames import POSITION, settle
 from paireval.operators.basics import aggregate, project
 from paireval.operators.joins import salted_join
 
@@ -58,7 +58,7 @@ def with_components(members: DataFrame, id_column: str, tile_links: DataFrame) -
     roots = connected_components(tile_links.select("node", "partner"))
     classes = classes.where("n_others > 0").join(roots, "node", "left")
     placed = project(
-        salted_join(members, classes, ["digest"], "left", spread_by=id_column),
+        salted_join(members, classes, ["digest"], "left", spread_by=POSITION),
         [column for column in members.columns if column != "digest"],
         n_links="coalesce(n_others, 0)",
         component_id=f"coalesce(root, node, {id_column})",

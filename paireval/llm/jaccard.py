@@ -29,7 +29,7 @@ from paireval.llm.tables import id_and_text
 from paireval.llm.tally import BLOCK_BYTES, Tally, ValuesOf
 from paireval.llm.texts import SHINGLE_WORDS, Ragged, shingle_sets
 from paireval.operators.basics import aggregate, derive, empty_frame, project
-from paireval.operators.joins import lookup_join, salted_join
+from paireval.operators.joins import broadcast_if_small, lookup_join, salted_join
 
 CHUNK_SETS = 512
 
@@ -87,11 +87,18 @@ def drop_near_duplicates(documents: DataFrame, links: DataFrame) -> DataFrame:
     """The first document of each component that ``link_documents`` found, with all its columns.
 
     Of rows that repeat a doc_id and a text, one stays; that also goes for rows without doc_id.
+    Only the rows that share a doc_id are grouped to find those, and by their text as well.
     """
-    rows = project(documents, doc_id="bigint(doc_id)", given="struct(*)")
-    rows = rows.join(links.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
-    copy = "row_number() OVER (PARTITION BY doc_id, md5(given.text) ORDER BY doc_id)"
-    return project(rows, "given", copy=copy).where("copy = 1").select("given.*")
+    # In an array a null doc_id is equal to itself, so it can be joined on.
+    identity = "array(bigint(doc_id)) AS identity"
+    rows = project(documents, identity, given="struct(*)")
+    fates = aggregate(links, [identity], kept="every(kept)", n_rows="count(*)")
+    fates = settle(fates.where("NOT kept OR n_rows > 1"))
+    unique = rows.join(broadcast_if_small(fates), "identity", "left_anti")
+    sharing = rows.join(broadcast_if_small(fates.where("kept")), "identity", "left_semi")
+    copy = "row_number() OVER (PARTITION BY given.doc_id, md5(given.text) ORDER BY given.doc_id)"
+    firsts = project(sharing, "given", copy=copy).where("copy = 1")
+    return unique.select("given.*").union(firsts.select("given.*"))
 
 
 def _shared_sets(

@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 
 from paireval.llm import jaccard
-from paireval.llm.components import connected_components
+from paireval.llm.components import TILE_LINKS, connected_components, with_components
 from paireval.llm.divide_skip import InvertedIndex
 from paireval.llm.jaccard import drop_near_duplicates, link_documents
+from paireval.operators import joins
+from paireval.operators.basics import aggregate, empty_frame, local_frame, project
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import document, edited, frame, linked_rows, odd_documents, prose, words_of
 
@@ -61,6 +63,33 @@ def test_links_and_components_equal_brute_force_across_many_tiles(spark, count_l
     assert {(row["doc_id"], row["text"]) for row in kept} == wanted and len(kept) == len(wanted)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_one_of_each_repeated_row_stays_however_the_fates_are_joined(
+    spark, monkeypatch, configure, broadcast_rows
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    staying = [(1, "a"), (3, "b"), (3, "c"), (None, "d"), (None, "e"), (None, None)]
+    going = [(2, "a"), (4, "b"), (4, "b"), (3, "b"), (None, "d"), (None, None)]
+    rows = [document(*row) for row in staying + going]
+    fates = [{"doc_id": row["doc_id"], "kept": row["doc_id"] not in (2, 4)} for row in rows]
+    links = local_frame(spark, fates, "doc_id BIGINT, kept BOOLEAN")
+    kept = drop_near_duplicates(frame(spark, rows), links)
+    assert_same_rows(kept.select(*rows[0]), rows[: len(staying)])
+
+
+def test_the_repeats_of_one_row_get_their_component_in_several_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "8")
+    members = project(spark.range(30_000), doc_id="7L", digest="X'01'")
+    placed = with_components(members, "doc_id", empty_frame(spark, TILE_LINKS))
+    placed = project(placed, ["n_links", "component_id"], task="spark_partition_id()")
+    by_task = rows_of(aggregate(placed, placed.columns, n="count(*)"))
+    assert {(row["n_links"], row["component_id"]) for row in by_task} == {(29_999, 7)}
+    assert sum(row["n"] for row in by_task) == 30_000 and max(row["n"] for row in by_task) < 10_000
+
+
 def test_a_similarity_of_exactly_the_threshold_is_a_link(spark):
     texts = ["a b c d", "a b c d e f g", "k l m n", "k l m n o p q r"]
     rows = list(map(document, range(4), texts))
