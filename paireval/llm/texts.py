@@ -43,6 +43,20 @@ class Ragged(NamedTuple):
         """The lists one by one."""
         return [self.values[start:stop] for start, stop in pairwise(self.bounds.tolist())]
 
+    def firsts(self) -> np.ndarray:
+        """The first value of each list, none of which may be empty."""
+        return self.values[self.bounds[:-1]]
+
+    def take(self, numbers: np.ndarray) -> "Ragged":
+        """The lists with these numbers."""
+        sizes = self.sizes()[numbers]
+        return Ragged(self.values[spans(self.bounds[numbers], sizes)], bounds_of(sizes))
+
+    def where(self, is_kept: np.ndarray) -> "Ragged":
+        """The same lists with only some of their values."""
+        kept = np.flatnonzero(is_kept)
+        return Ragged(self.values[kept], np.searchsorted(kept, self.bounds))
+
 
 def word_count(text: str) -> str:
     """SQL for the number of words in a text; 0 for null."""
@@ -120,6 +134,18 @@ def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers in some ranges, one range after another."""
+    bounds = bounds_of(sizes)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
+
+
+def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of each list of values, without a copy."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     is_new = np.ones(len(values), bool)

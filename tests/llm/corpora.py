@@ -28,7 +28,8 @@ INSULTS = ("zworpface", "grubnix", "flobwit", "mudzoggle")
 # Names that the operators use for columns of their own.
 CLASHING = """block shard key value digest node chunk label score kept size rank copy copies entry
     given queue pool payload content original page sketch learn text_hash metadata cells spans
-    _salt _range a.b""".split()
+    slot groups planes ids pieces tier offset start length vector trees code error _salt _range a.b
+    """.split()
 
 _SYLLABLES = "an be ca do er fi ha in lo me né on pa ri se tü".split()
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
