@@ -3,8 +3,12 @@
 Each takes a session and the folder. What happens to odd rows is stated with the operators.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from paireval.functions.literals import literal
+from paireval.llm.alignment import Aligner, index_links
 from paireval.llm.archive_files import ArchiveFolder
 from paireval.llm.context_tree import code_lengths
 from paireval.llm.frames import POSITION
@@ -12,24 +16,30 @@ from paireval.llm.jaccard import link_documents
 from paireval.llm.licences import find_licences
 from paireval.llm.mixing import mix_sources
 from paireval.llm.packing import pack_best_fit
+from paireval.llm.product_codes import compress_vectors
 from paireval.llm.quality import fit_quality
 from paireval.llm.range_join import link_vectors
 from paireval.llm.sketches import fingerprint_documents
 from paireval.llm.tables import FOLD, read_table
+from paireval.llm.tiered_packing import pack_in_tiers
+from paireval.llm.tokenizing import JsonTokenizer, PieceTokenizer, tokenizer_file
 from paireval.llm.toxicity import fit_toxicity
 from paireval.llm.unigram import unigram_scores
 from paireval.llm.warc import fetch_pages, write_archive
-from paireval.operators.basics import project
-from paireval.operators.joins import salted_join
+from paireval.operators.basics import aggregate, materialise, project
+from paireval.operators.joins import lookup_join, salted_join
 from paireval.storage import output_folder
 
 __all__ = [
+    "align_tokenizers",
     "archive_pages",
+    "compress_embeddings",
     "find_embedding_duplicates",
     "find_near_duplicates",
     "fingerprint_corpus",
     "mix_documents",
     "pack_documents",
+    "pack_tokens",
     "scan_licences",
     "score_language_model",
     "score_quality",
@@ -133,6 +143,64 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_best_fit(read_table(spark, data_dir, "documents"))
 
 
+def pack_tokens(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Pack the token ids of all documents into sequences of 1,024, 2,048 and 4,096, in steps.
+
+    Each document ends in id 2. Writes the ``sequences``, and returns every piece with the CRC-32
+    of its ids as they were read back, and the step and device, of eight, that train on it.
+    """
+    tokenizer = JsonTokenizer(tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+    documents = read_table(spark, data_dir, "documents")
+    packing = pack_in_tiers(documents, tokenizer, end_id=2, out_dir=out_dir)
+    own = ["doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"]
+    pieces = project(packing.pieces(), [*own, "sequence_id", "offset"])
+    placed = pieces.join(packing.steps(), "sequence_id")
+    return placed.select(*pieces.columns, "tier", "step", "device")
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every embedding a code of 16 bytes, from codebooks of 64 entries learnt in two rounds.
+
+    ``error`` is what the code loses, and ``label_error`` the same summed over the rows with that
+    label, the null label included. ``codebooks_sha256`` names the codebooks that the code needs.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    compressed = compress_vectors(embeddings, kept=("vec_id", "label"))
+    # In an array a null label is equal to itself, so it can be joined on.
+    codes = materialise(project(compressed.codes, ["vec_id", "code", "error"], kind="array(label)"))
+    errors = aggregate(codes, ["kind"], label_error="sum(error)")
+    components = ",".join(map(str, compressed.codebooks.ravel().tolist()))
+    return project(
+        lookup_join(codes, errors, ["kind"], spread_by=POSITION),
+        ["vec_id", "lower(hex(code)) AS code", "error", "label_error"],
+        codebooks_sha256=literal(hashlib.sha256(components.encode()).hexdigest()),
+    )
+
+
+def align_tokenizers(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align a byte-level BPE with a SentencePiece model, and say how typical each text's links are.
+
+    ``groups_sha256`` is the digest of a text's whole alignment, and empty if it has no tokens.
+    """
+    byte_level = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    aligner = Aligner(
+        JsonTokenizer(byte_level, leading_space=True, special_as_text=True),
+        PieceTokenizer(tokenizer_file("piece_bpe_32k.model", tokenizer_dir)),
+    )
+    digest = "IF(groups = '', '', sha2(groups, 256))"
+    index = index_links(read_table(spark, data_dir, "documents"), aligner, groups_as=digest)
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return project(index.scores(), ["doc_id", *counts, "groups AS groups_sha256", "n_exclusive"])
+
+
 def archive_pages(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write all pages to an indexed WARC archive, and prove it by fetching each through the index.
 

@@ -2,7 +2,7 @@
 
 * ``documents``: doc_id, text, lang, source, n_chars
 * ``labels``: doc_id, quality and toxic, each 0 or 1, for some of the documents
-* ``embeddings``: vec_id, embedding
+* ``embeddings``: vec_id, embedding, label
 * ``pages``: page_id, url, html
 """
 

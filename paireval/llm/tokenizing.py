@@ -30,7 +30,7 @@ _REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 48
 _WORDS_PER_CALL = 256
 
-_SPACE_SIGN = "▁"
+_SPACE_SIGN = "\u2581"
 # A run of white space may be one token, so no cut follows a byte that could be the end of any.
 _BLANKS = [_SPACE_SIGN, *filter(str.isspace, map(chr, range(0x3001)))]
 _ENDS_A_WORD = ~np.isin(np.arange(256), [blank.encode()[-1] for blank in _BLANKS])

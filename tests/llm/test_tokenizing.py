@@ -13,7 +13,7 @@ from paireval.llm.tokenizing import JsonTokenizer, PieceTokenizer, tokenizer_fil
 from tests.llm.corpora import odd_documents
 
 BITS = [
-    *" \n\t\r\v\x1c\x85\xa0 　▁​́",
+    *" \n\t\r\v\x1c\x85\xa0\u2003\u3000\u2581\u200b\u0301",
     *[" "] * 12,
     *"a É é 's 'll 12 3 ... ); Σ ΟΣ İ କି 中文 😀 word <s> <0x41> <|endoftext|> \x00".split(" "),
 ]
