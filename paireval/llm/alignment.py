@@ -10,10 +10,9 @@ bits gives the pairs' totals, and the same postings take those totals back to th
 common a pair is, it has one row per block.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from paireval.llm import pair_bitmaps
 from paireval.llm.frames import arrow_schema, settle
 from paireval.llm.tables import id_and_text
-from paireval.llm.texts import Ragged, bounds_of, slices
+from paireval.llm.texts import Ragged, large_slices
 from paireval.llm.tokenizing import Tokenizer
 from paireval.operators.basics import aggregate, derive, project
 from paireval.operators.joins import lookup_join
@@ -165,7 +164,7 @@ def align_tokens(documents: DataFrame, aligner: Aligner) -> DataFrame:
         return Ragged(numbers.astype(np.int32), ids.bounds).where(is_linked)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in large_slices(batches, _BLOCK_MEGABYTES):
             a, b, a_is_linked, b_is_linked = shared.value.align(part["text"])
             lists = (a, b, ends_of(a, a_is_linked), ends_of(b, b_is_linked))
             columns = [pa.ListArray.from_arrays(each.bounds, each.values) for each in lists]
@@ -190,8 +189,8 @@ def index_links(documents: DataFrame, aligner: Aligner, *, groups_as: str = "gro
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block = TaskContext.get().partitionId() << 32
-        for block, parts in enumerate(batched(slices(batches), _BLOCK_MEGABYTES), first_block):
-            for n_rows, columns in _index_block(parts, shared.value):
+        for block, rows in enumerate(large_slices(batches, _BLOCK_MEGABYTES), first_block):
+            for n_rows, columns in _index_block(rows, shared.value):
                 absent = {field.name: pa.nulls(n_rows, field.type) for field in fields}
                 yield pa.record_batch({**absent, **columns, "block": [block] * n_rows}, fields)
 
@@ -202,18 +201,15 @@ def index_links(documents: DataFrame, aligner: Aligner, *, groups_as: str = "gro
     )
 
 
-def _index_block(parts: Sequence[pa.RecordBatch], aligner: Aligner) -> Iterator[tuple[int, dict]]:
-    """The rows of a block, as their number and columns: its documents, and then its postings."""
-    postings = []
-    for part, first_slot in zip(parts, bounds_of([*map(len, parts)])):
-        aligned = aligner.align(part["text"])
-        a, b = aligned.a.where(aligned.a_is_linked), aligned.b.values[aligned.b_is_linked]
-        links = Ragged(a.values.astype(np.int64) * aligner.n_ids + b, a.bounds)
-        postings.append(pair_bitmaps.postings_of(links, first_slot))
-        sizes = {"n_a": aligned.a.sizes(), "n_b": aligned.b.sizes(), "n_groups": links.sizes()}
-        named = {"slot": first_slot + np.arange(len(part)), "doc_id": part["doc_id"]}
-        yield len(part), {**named, **sizes, "groups": aligner.spell(aligned)}
-    pairs, bitmaps = pair_bitmaps.bitmaps_of(postings)
+def _index_block(rows: pa.RecordBatch, aligner: Aligner) -> Iterator[tuple[int, dict]]:
+    """The entries of a block, as their number and columns: its documents, then its postings."""
+    aligned = aligner.align(rows["text"])
+    a, b = aligned.a.where(aligned.a_is_linked), aligned.b.values[aligned.b_is_linked]
+    links = Ragged(a.values.astype(np.int64) * aligner.n_ids + b, a.bounds)
+    sizes = {"n_a": aligned.a.sizes(), "n_b": aligned.b.sizes(), "n_groups": links.sizes()}
+    named = {"slot": np.arange(len(rows)), "doc_id": rows["doc_id"]}
+    yield len(rows), {**named, **sizes, "groups": aligner.spell(aligned)}
+    pairs, bitmaps = pair_bitmaps.bitmaps_of(links)
     yield len(pairs), {**dict(zip(_PAIR, np.divmod(pairs, aligner.n_ids))), **bitmaps}
 
 

@@ -9,7 +9,6 @@ rare key costs a few bytes, and Spark can count the bits of a bitmap without exp
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,23 +26,9 @@ _PLACE = np.dtype("<u2")
 _SLOT_BITS = 19
 
 
-class Postings(NamedTuple):
-    """Distinct pairs of a key and a slot, each as one number, and how often they occur."""
-
-    entries: np.ndarray
-    times: np.ndarray
-
-
-def postings_of(keys: Ragged, first_slot: int) -> Postings:
-    """The postings of some documents' keys, given the slot of the first."""
-    return Postings(*counted(keys.values << _SLOT_BITS | first_slot + keys.owners()))
-
-
-def bitmaps_of(postings: list[Postings]) -> tuple[np.ndarray, dict[str, pa.Array]]:
-    """The distinct keys of a block, and their ``BITMAPS``."""
-    entries, times = map(np.concatenate, zip(*postings))
-    order = np.argsort(entries, kind="stable")
-    entries, times = entries[order], times[order]
+def bitmaps_of(held: Ragged) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """The distinct keys of a block and their ``BITMAPS``, given the keys that each slot holds."""
+    entries, times = counted(held.values << _SLOT_BITS | held.owners())
     first_entries = run_starts(entries >> 3)
     keys, slots = np.divmod(entries[first_entries], 1 << _SLOT_BITS)
     first_bytes = run_starts(keys)

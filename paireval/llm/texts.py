@@ -5,7 +5,7 @@ on about a megabyte of text at a time. A longer text is never cut; it is worked
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -85,6 +85,11 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, stop - start)
 
 
+def large_slices(batches: Iterable[pa.RecordBatch], megabytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that hold several slices."""
+    return map(pa.concat_batches, batched(slices(batches), megabytes))
+
+
 def by_slice(texts: pa.Array, compute: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
     """Compute something for each of at least one text, a slice at a time."""
     parts = slices([pa.record_batch({"text": texts})])

@@ -17,7 +17,6 @@ import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame
 
 from paireval.llm.frames import POSITION, arrow_schema, with_running_totals
 from paireval.llm.tables import id_and_text
-from paireval.llm.texts import binaries, bounds_of, slices, spans
+from paireval.llm.texts import binaries, bounds_of, large_slices, spans
 from paireval.llm.tokenizing import Tokenizer
 from paireval.operators.basics import project
 from paireval.storage import output_folder
@@ -124,7 +123,7 @@ def pack_in_tiers(
     fields = arrow_schema(_SEQUENCES)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pool in batched(slices(batches), pool_megabytes):
+        for pool in large_slices(batches, pool_megabytes):
             yield pa.record_batch(_pack_pool(pool, shared.value, end_id, tiers), fields)
 
     sequences = id_and_text(documents).mapInArrow(pack, _SEQUENCES)
@@ -160,19 +159,17 @@ def plan_pool(sizes: Sequence[int], tiers: Sequence[int]) -> Iterator[list[Piece
 
 
 def _pack_pool(
-    pool: Sequence[pa.RecordBatch], tokenizer: Tokenizer, end_id: int, tiers: Sequence[int]
+    pool: pa.RecordBatch, tokenizer: Tokenizer, end_id: int, tiers: Sequence[int]
 ) -> dict[str, pa.Array | np.ndarray]:
-    encodings = [tokenizer.encode(part["text"]) for part in pool]
-    ids = np.concatenate([np.insert(own.values, own.bounds[1:], end_id) for own in encodings])
-    sizes = np.concatenate([own.sizes() for own in encodings]) + 1
+    texts = tokenizer.encode(pool["text"])
+    ids, sizes = np.insert(texts.values, texts.bounds[1:], end_id), texts.sizes() + 1
 
     plan = list(plan_pool(sizes.tolist(), tiers))
     lengths, documents, starts = np.array([piece for sequence in plan for piece in sequence]).T
     first_pieces, first_tokens = bounds_of([*map(len, plan)]), bounds_of(lengths)
     bounds = first_tokens[first_pieces]
     offsets = first_tokens[:-1] - np.repeat(bounds[:-1], np.diff(first_pieces))
-    doc_ids = pa.concat_arrays([part["doc_id"] for part in pool]).take(documents)
-    described = [doc_ids, starts, lengths, sizes[documents], offsets]
+    described = [pool["doc_id"].take(documents), starts, lengths, sizes[documents], offsets]
     pieces = pa.StructArray.from_arrays(described, _PIECE_FIELDS)
     packed = ids[spans(bounds_of(sizes)[documents] + starts, lengths)].astype(_ID)
     return {

@@ -10,15 +10,14 @@ A tokenizer holds the content of its file, so it can be broadcast and executors
 
 import os
 from abc import ABC, abstractmethod
-from array import array
-from collections.abc import Iterable
 from functools import cached_property
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -26,9 +25,10 @@ from paireval.llm.texts import Ragged, binaries, bounds_of, encoded
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 48
+_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
+_IDS = pa.large_list(pa.int32())
+_NO_WORDS = pa.record_batch({"word": pa.array([], pa.large_binary()), "ids": pa.array([], _IDS)})
 
 _SPACE_SIGN = "\u2581"
 # A run of white space may be one token, so no cut follows a byte that could be the end of any.
@@ -49,21 +49,18 @@ class Tokenizer(ABC):
     def __init__(self, path: str | Path, *, leading_space: bool, by_word: bool) -> None:
         self.leading_space = leading_space
         self._content, self._by_word = Path(path).read_bytes(), by_word
-        self._known: dict[bytes, bytes] = {}
+        self._known = _NO_WORDS
 
     def __getstate__(self) -> dict[str, Any]:
         """Only the file and the settings travel; each worker loads and remembers for itself."""
         settings = {name: value for name, value in vars(self).items() if name != "_model"}
-        return {**settings, "_known": {}}
+        return {**settings, "_known": _NO_WORDS}
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The 32-bit ids of each text, without special tokens. A null or empty one has none."""
         words, bounds = self._words(texts)
         words = words.dictionary_encode()
-        found = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False))
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        ids = np.frombuffer(b"".join(found), np.int32)
-        in_order = pa.LargeListArray.from_arrays(bounds_of(sizes), ids).take(words.indices)
+        in_order = self._ids_of(words.dictionary).take(words.indices)
         return Ragged(in_order.values.to_numpy(), in_order.offsets.to_numpy()[bounds])
 
     def input_of(self, texts: pa.Array) -> list[bytes]:
@@ -77,7 +74,7 @@ class Tokenizer(ABC):
         """The bytes of every token, by id."""
 
     @abstractmethod
-    def _encode(self, words: list[str]) -> Iterable[list[int]]:
+    def _encode(self, words: list[str]) -> list[list[int]]:
         """The ids of each stretch of input."""
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -92,18 +89,24 @@ class Tokenizer(ABC):
         cuts = np.flatnonzero(is_cut)
         return binaries(data, cuts), np.searchsorted(cuts, bounds)
 
-    def _ids_of(self, words: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        for places in batched((n for n, ids in enumerate(found) if ids is None), _WORDS_PER_CALL):
-            new = self._encode([words[place].decode(errors="replace") for place in places])
-            for place, ids in zip(places, new):
-                found[place] = array("i", ids).tobytes()
-                if len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._known[words[place]] = found[place]
-            if len(self._known) > _REMEMBERED_WORDS:
-                # Common words are met early, so it is the latest that make room.
-                self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
-        return found
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of some distinct words, which are then remembered."""
+        while self._known.nbytes > _REMEMBERED_BYTES:
+            # Common words are met early, so it is the latest that make room.
+            self._known = self._known.slice(0, len(self._known) * 3 // 4)
+        # Looking the many known words up among the few given ones keeps the hash table small.
+        given_as = pc.index_in(self._known["word"], words)
+        rows = np.full(len(words), -1)
+        rows[given_as.drop_null().to_numpy()] = np.flatnonzero(given_as.is_valid())
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+
+        texts = (word.decode(errors="replace") for word in new.to_numpy(zero_copy_only=False))
+        ids = [pa.array(self._encode(list(some)), _IDS) for some in batched(texts, _WORDS_PER_CALL)]
+        if ids:
+            learnt = pa.record_batch({"word": new, "ids": pa.concat_arrays(ids)})
+            self._known = pa.concat_batches([self._known, learnt])
+        return self._known["ids"].take(rows)
 
 
 class JsonTokenizer(Tokenizer):
@@ -146,8 +149,8 @@ class JsonTokenizer(Tokenizer):
         model.encode_special_tokens = self._special_as_text
         return model
 
-    def _encode(self, words: list[str]) -> Iterable[list[int]]:
-        return (each.ids for each in self._model.encode_batch_fast(words, add_special_tokens=False))
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        return [each.ids for each in self._model.encode_batch_fast(words, add_special_tokens=False)]
 
 
 class PieceTokenizer(Tokenizer):
@@ -170,5 +173,5 @@ class PieceTokenizer(Tokenizer):
     def _model(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self._content)
 
-    def _encode(self, words: list[str]) -> Iterable[list[int]]:
+    def _encode(self, words: list[str]) -> list[list[int]]:
         return self._model.encode([word.removeprefix(" ") for word in words], num_threads=1)

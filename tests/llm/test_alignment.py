@@ -93,11 +93,8 @@ def test_bitmaps_give_back_every_multiplicity():
     times = rng.geometric(0.4, (6, 50)) - 1
     times[2, 9], times[4] = 70_000, 0
     lists = [np.repeat(np.arange(6), own) for own in times.T]
-    postings = [
-        pair_bitmaps.postings_of(Ragged(np.concatenate(own), bounds_of([*map(len, own)])), first)
-        for first, own in ((0, lists[:13]), (13, lists[13:]))
-    ]
-    keys, bitmaps = pair_bitmaps.bitmaps_of(postings)
+    held = Ragged(np.concatenate(lists), bounds_of([*map(len, lists)]))
+    keys, bitmaps = pair_bitmaps.bitmaps_of(held)
     assert keys.tolist() == [0, 1, 2, 3, 5]
     each_alone = np.eye(len(keys), dtype=np.int64)
     assert np.array_equal(pair_bitmaps.sum_by_slot(pa.table(bitmaps), each_alone, 50), times[keys])

@@ -50,7 +50,7 @@ def test_json_tokenizers(name, as_input, by_word):
 
 
 def test_sentencepiece_whatever_is_remembered(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 500)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 20_000)
     tokenizer, texts = PieceTokenizer(tokenizer_file("piece_bpe_32k.model")), awkward_texts()
     expected = [*map(whole_pieces(), texts)]
     assert ids_of(tokenizer, texts) == ids_of(tokenizer, texts) == expected
