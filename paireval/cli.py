@@ -34,6 +34,7 @@ JOBS: dict[str, Job] = {
 # The rows of a job's result that make its command exit with status 1.
 _FAILURES = {
     "verify_data": "NOT passed",
+    "audit_corpus_files": "status <> 'ok'",
     "evaluate_benchmark_test": "status <> 'ok'",
     "evaluate_all_splits": "n_rejected > 0 OR NOT script_ok",
     "evaluate_native_files": "n_unmapped > 0",

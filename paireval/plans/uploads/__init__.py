@@ -1,6 +1,6 @@
 """Jobs that take in files as people hand them in."""
 
-from paireval.plans.uploads.corpus_files import import_corpus
+from paireval.plans.uploads.corpus_files import audit_corpus_files, import_corpus
 from paireval.plans.uploads.loading import (
     load_native_files,
     load_split_files,
@@ -10,6 +10,7 @@ from paireval.plans.uploads.loading import (
 from paireval.plans.uploads.reading import file_fingerprints, read_delimited_files, read_json_files
 
 __all__ = [
+    "audit_corpus_files",
     "file_fingerprints",
     "import_corpus",
     "load_native_files",

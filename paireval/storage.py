@@ -13,6 +13,7 @@ from urllib.parse import quote, urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from paireval.session import is_local
@@ -87,6 +88,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def behind_mounts(spark: SparkSession, folder: str) -> str:
+    """Create a folder, and return its URI on the file system that really holds it."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    return file_system.resolvePath(location).toUri().toASCIIString()
+
+
 def reach(uri: str) -> tuple[FileSystem, str]:
     """pyarrow's file system for a full URI, and the path in it. This works inside tasks too."""
     return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
@@ -104,6 +112,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def describe_file(spark: SparkSession, path: str) -> tuple[str, str, int]:
+    """A file's full path, the URI by which Spark's scans name it, and its size."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    full = status.getPath().toString()
+    return full, _hadoop_path(spark, full).toUri().toString(), status.getLen()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     file_system, location = _locate(spark, path)
@@ -127,6 +143,23 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         raise
 
 
+def read_parquet_footer(spark: SparkSession, path: str) -> tuple[int, list[tuple[str, str]]]:
+    """A Parquet file's number of rows, and the name and declaration of each of its columns.
+
+    Unlike Spark's inference this starts no job, and copes with any names and types. A file without
+    a valid footer is a ValueError.
+    """
+    source = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    source = source.fromPath(_hadoop_path(spark, path), spark._jsc.hadoopConfiguration())
+    try:
+        reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)
+    except (Py4JJavaError, PySparkException) as error:
+        raise ValueError("the file has no valid Parquet footer") from error
+    with closing(reader):
+        columns = reader.getFileMetaData().getSchema().getFields().toArray()
+        return reader.getRecordCount(), [(each.getName(), each.toString()) for each in columns]
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, creating its folder."""
     file_system, location = _locate(spark, path)
@@ -150,5 +183,9 @@ def _children(spark: SparkSession, folder: str) -> Sequence[Any]:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop_path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> Any:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

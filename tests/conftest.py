@@ -1,6 +1,7 @@
 """A local session and the data folders that the tests share."""
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -47,6 +48,19 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def mount(spark: SparkSession) -> Callable[[Path], str]:
+    """Gives a folder an address that only Hadoop's file systems can open."""
+
+    def mounted(folder: Path) -> str:
+        table = f"t{uuid.uuid4().hex}"
+        link = f"fs.viewfs.mounttable.{table}.link./mounted"
+        spark._jsc.hadoopConfiguration().set(link, folder.as_uri())
+        return f"viewfs://{table}/mounted"
+
+    return mounted
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About ten thousand pairs, enough for a model to learn from."""

@@ -1,5 +1,7 @@
 """Upserts, fingerprints, file readers and the shared folder."""
 
+import codecs
+import gzip
 import hashlib
 from types import SimpleNamespace
 
@@ -78,17 +80,37 @@ def test_a_table_keeps_its_layout(spark, table):
     assert merge(other, ("a", 1, 2)) == [("a", 1, 2)]
 
 
-def test_files_of_any_size_that_spark_can_hold_are_hashed(spark, tmp_path, configure):
-    contents = {"small.bin": b"abc", "a large 100%.gz": bytes(range(256)) * 300_000}
+def test_files_are_hashed_as_stored_whatever_they_hold(spark, tmp_path):
+    # Made-up contents: each meets another habit of the reader that streams them.
+    mark = codecs.BOM_UTF8
+    short = [b"abc", b"\n", b"\n\na\r\n\r", mark, mark + b"\n", mark + b"a", mark * 2, mark[:2]]
+    contents = {f"short [{n}]": content for n, content in enumerate(short)} | {
+        "a large 100%.gz": bytes(range(256)) * 30_000,
+        "true.csv.gz": gzip.compress(b"a\nb\n"),
+        "not.bz2": b"a\nb",
+        "NOT.ZSTD": mark + b"a\n",
+        "one line.json": b'{"a": "%b"},' % (b"x" * 1000) * 20_000,
+        "nowhere to cut": b"x" * 20_000_000,
+    }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     found = fingerprint_files(spark, [str(tmp_path)]).collect()
-    assert {row.size_bytes: row.sha256 for row in found} == {
-        len(content): hashlib.sha256(content).hexdigest() for content in contents.values()
+    assert {row.path.rpartition("/")[2]: (row.size_bytes, row.sha256) for row in found} == {
+        name: (len(content), hashlib.sha256(content).hexdigest())
+        for name, content in contents.items()
     }
-    configure("spark.sql.sources.binaryFile.maxLength", "100")
-    with pytest.raises(ValueError, match="large.*smaller parts"):
-        fingerprint_files(spark, [str(tmp_path)])
+
+
+@pytest.mark.slow
+def test_a_file_over_two_gigabytes_is_hashed_behind_a_mount(spark, tmp_path, mount):
+    with (tmp_path / "sparse.bin").open("w+b") as file:
+        for place in range(0, (1 << 31) + (1 << 22), 1 << 20):
+            file.seek(place)
+            file.write(b"%d\n" % place)
+        size, _ = file.tell(), file.seek(0)
+        expected = hashlib.file_digest(file, "sha256").hexdigest()
+    (found,) = fingerprint_files(spark, [mount(tmp_path)]).collect()
+    assert (found.size_bytes, found.sha256) == (size, expected) and size > 1 << 31
 
 
 @pytest.mark.parametrize("file_format", ["csv", "tsv", "jsonl", "json", "parquet"])
