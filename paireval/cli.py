@@ -10,12 +10,13 @@ from pathlib import Path
 from typing import Any, get_args, get_origin
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from paireval import streaming
 from paireval.plans import datasets, results, runs, scoring, training, uploads
 from paireval.plans.importing import add_corpus, add_uploads
 from paireval.session import build_session, describe_environment
+from paireval.sources.releases import Release
 from paireval.sources.tables import SCHEMAS, Tables
 from paireval.storage import write_record
 
@@ -40,9 +41,13 @@ _FAILURES = {
     "evaluate_native_files": "n_unmapped > 0",
     "predict_both_sets": "n_unmapped > 0",
     "publish_evidence": "NOT gate_passed",
+    "publish_results": "failure IS NOT NULL",
+    "republish_results": "failure IS NOT NULL",
     "reproduce_end_to_end": "NOT gate_passed",
 }
 
+_AS_RELEASE = "write a new release in the output folder, and publish it only if the job finishes"
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The status is 0 for success, 1 for failed checks and 2 for unusable input."""
@@ -52,11 +57,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options = _job_arguments(JOBS[name], {**_read_config(given.get("config")), **given})
         spark = build_session()
         Tables(spark, data_dir).check_columns(*SCHEMAS)
-        result = JOBS[name](spark, data_dir, **options)
-        if out_dir := options.get("out_dir"):
-            used = {key: asdict(v) if is_dataclass(v) else v for key, v in options.items()}
-            invocation = {"job": name, "data_dir": data_dir, **used, **describe_environment(spark)}
-            write_record(spark, f"{out_dir}/invocation.json", invocation)
+        if "as_release" not in given:
+            result = _run(spark, name, data_dir, options)
+        elif not options.get("out_dir"):
+            raise ValueError("--as-release needs --out-dir")
+        else:
+            with Release(spark, options["out_dir"]) as release:
+                result = _run(spark, name, data_dir, {**options, "out_dir": release.folder})
         if "save_result" in given:
             result.write.parquet(given["save_result"])
             result = spark.read.parquet(given["save_result"])
@@ -70,6 +77,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _run(spark: SparkSession, name: str, data_dir: str, options: Mapping[str, Any]) -> DataFrame:
+    result = JOBS[name](spark, data_dir, **options)
+    if out_dir := options.get("out_dir"):
+        used = {key: asdict(v) if is_dataclass(v) else v for key, v in options.items()}
+        invocation = {"job": name, "data_dir": data_dir, **used, **describe_environment(spark)}
+        write_record(spark, f"{out_dir}/invocation.json", invocation)
+    return result
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("paireval", description="Check and evaluate sentence pairs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -82,6 +98,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--config", help="a JSON or YAML file of options; flags override it")
         command.add_argument("--save-result", help="a new folder for the result, as Parquet")
         command.add_argument("--show", type=int, default=30, help="how many result rows to print")
+        if "out_dir" in inspect.signature(job).parameters:
+            command.add_argument("--as-release", action="store_true", help=_AS_RELEASE)
         for option, annotation, default in _options(job):
             flag = f"--{option.replace('_', '-')}"
             command.add_argument(flag, dest=option, **_flag_behaviour(annotation, default))

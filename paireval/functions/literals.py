@@ -28,6 +28,11 @@ def one_of(value: str, allowed: Iterable[Scalar]) -> str:
     return f"({value} IN ({choices}))" if choices else "false"
 
 
+def all_equal(values: Mapping[str, Scalar]) -> str:
+    """Whether each of some columns has its value; true if there are none."""
+    return " AND ".join(f"{name} = {literal(value)}" for name, value in values.items()) or "true"
+
+
 def mapped(key: str, mapping: Mapping[str, Scalar], value_type: str) -> str:
     """What the mapping gives for exactly this key, or null."""
     entries = ", ".join(f"{literal(name)}, {literal(value)}" for name, value in mapping.items())

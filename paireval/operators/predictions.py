@@ -9,6 +9,10 @@ from paireval.functions.labels import class_name
 from paireval.functions.logits import prediction, softmax
 from paireval.operators.basics import aggregate, project
 
+EVIDENCE_SCHEMA = f"""premise STRING, hypothesis STRING, gold_label_id INT, gold_label STRING,
+    pred_label_id INT, pred_label STRING, correct BOOLEAN,
+    {", ".join(f"prob_{name} DOUBLE" for name in CLASS_NAMES)}"""
+
 
 def latest_attempts(model_logits: DataFrame) -> DataFrame:
     """One row per evaluation and pair, with ``logits`` and ``predicted`` of its highest attempt.

@@ -1,7 +1,8 @@
 """The integrity gate that a corpus must pass before training, and the evidence it leaves.
 
 Evidence is saved as a set of JSON documents: one per corpus in ``corpora``, and one with the
-SHA-256 of each input file in ``input_files``. That is the layout for any number of files.
+SHA-256 of each input file in ``input_files``. That is the layout for any number of files. A run
+for one corpus replaces that corpus's document alone, and keeps its hashes apart from the others'.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from paireval.domain import BENCHMARK_SPLITS, CLASS_NAMES, NATIVE_TEST, SPLITS, TRAIN
+from paireval.functions.literals import literal
 from paireval.operators.basics import aggregate, concurrently, materialise, project
 from paireval.operators.integrity import profile_splits, run_checks
 from paireval.operators.script import passes
@@ -17,7 +19,7 @@ from paireval.settings import ScriptRule
 from paireval.sources import sinks
 from paireval.sources.fingerprints import FINGERPRINTS, fingerprint_files
 from paireval.sources.tables import Tables
-from paireval.storage import output_folder
+from paireval.storage import folder_name, output_folder
 
 _VERDICT_SCHEMA = """corpus STRING, corpus_passed BOOLEAN,
     checks ARRAY<STRUCT<check_name: STRING, violations: BIGINT, passed: BOOLEAN>>"""
@@ -41,7 +43,10 @@ _STATISTICS_SCHEMA = """
 
 
 class DocumentSet(NamedTuple):
-    """Saved evidence: a row for each corpus, and one for each file that it was read from."""
+    """Saved evidence: a row for each corpus, and one for each file that it was read from.
+
+    A file's ``run`` is ``all``, or ``for-`` and the name of a corpus that was redone by itself.
+    """
 
     corpora: DataFrame
     input_files: DataFrame
@@ -79,9 +84,11 @@ def dataset_stats(
     ``dataset_stats``. Returns the splits as read back from there.
     """
     folder = output_folder(spark, out_dir, "dataset_stats")
-    Inspection(Tables(spark, data_dir, corpus), folder, script).record_statistics()
+    tables = Tables(spark, data_dir, corpus)
+    Inspection(tables, folder, script).record_statistics()
+    saved = tables.own_rows(read_statistics(spark, folder).corpora)
     return project(
-        read_statistics(spark, folder).corpora.selectExpr("corpus", "inline(splits)"),
+        saved.selectExpr("corpus", "inline(splits)"),
         ["corpus", "split", "n_rows", "expected_rows", "labels.*", "unique_pairs"],
         pairs_in_train=f"shared_with.{TRAIN}",
         mean_ratio="script.mean_ratio",
@@ -112,6 +119,7 @@ class Inspection:
         self, tables: Tables, folder: str, script: ScriptRule, splits: Sequence[str] = SPLITS
     ) -> None:
         self._spark, self._folder, self._script = tables.spark, folder, script
+        self._scope = tables.scope
         sources = ["benchmark_pairs", "batch_manifest"]
         if NATIVE_TEST in splits:
             sources += filter(tables.has, ["native_pairs", "label_aliases"])
@@ -122,7 +130,7 @@ class Inspection:
             return materialise(profile_splits(examples, tables.read("batch_manifest"), script))
 
         def fingerprint() -> DataFrame:
-            return materialise(fingerprint_files(self._spark, list(map(tables.path, sources))))
+            return fingerprint_files(self._spark, list(map(tables.path, sources)))
 
         self.profile, self._input_files = concurrently(self._spark, profile, fingerprint)
 
@@ -165,17 +173,21 @@ class Inspection:
 
     def _write_documents(self, corpora: DataFrame, name: str) -> None:
         files, folder = self._input_files, f"{self._folder}/{name}"
-        inputs = {"n_input_files": f"{files.count()}L", "input_files_at": f"'{name}/input_files'"}
-        corpora = project(corpora, "*", **inputs)
+        run = f"for-{folder_name(*self._scope.values())}" if self._scope else "all"
+        hashes_at = literal(f"{name}/input_files/run={folder_name(run)}")
+        corpora = project(corpora, "*", n_input_files=f"{files.count()}L", input_files_at=hashes_at)
+        files = project(files, "*", run=literal(run))
+        own_corpus = {"by": ["corpus"], "only": self._scope}
+        own_run = {"by": ["run"], "only": self._scope and {"run": run}}
         concurrently(
             self._spark,
-            lambda: sinks.write(corpora, f"{folder}/corpora", "json", by=["corpus"]),
-            lambda: sinks.write(files, f"{folder}/input_files", "json"),
+            lambda: sinks.write(corpora, f"{folder}/corpora", "json", **own_corpus),
+            lambda: sinks.write(files, f"{folder}/input_files", "json", **own_run),
         )
 
 
 def _read_documents(spark: SparkSession, folder: str, schema: str) -> DocumentSet:
     return DocumentSet(
         sinks.read(spark, f"{folder}/corpora", schema, "json", by=["corpus"]),
-        sinks.read(spark, f"{folder}/input_files", FINGERPRINTS, "json"),
+        sinks.read(spark, f"{folder}/input_files", f"{FINGERPRINTS}, run STRING", "json"),
     )

@@ -99,7 +99,7 @@ def decontaminate_train(
 
     Writes the rows unchanged, by corpus, to ``train/outcome=kept`` and ``train/outcome=removed``,
     and returns the kept ones. The search uses digests, so the texts stay where they are unless
-    the leaked ids are too many to broadcast.
+    the leaked ids are too many to broadcast. Naming a corpus leaves the others' files alone.
     """
     tables = Tables(spark, data_dir, corpus)
     leaked = ids_also_among(
@@ -113,7 +113,7 @@ def decontaminate_train(
         outcome="IF(leaked, 'removed', 'kept')",
     )
     path = f"{storage.output_folder(spark, out_dir, 'decontaminate_train')}/train"
-    stored = sinks.write_and_read(assessed, path, by=["outcome", "corpus"])
+    stored = sinks.write_and_read(assessed, path, by=["outcome", "corpus"], only=tables.scope)
     return stored.where("outcome = 'kept'").drop("outcome")
 
 

@@ -89,6 +89,30 @@ model_answers AS (
     LEFT JOIN word_weights USING (form, split, pair_id)
     GROUP BY form, corpus, split, pair_id, gold
 ),
+test_scores AS (
+    SELECT
+        corpus, split,
+        count(*) FILTER (counts) AS n,
+        round_even((100 * avg(is_right::INT) FILTER (counts))::DECIMAL(18, 11), 2) AS accuracy,
+        CASE
+            WHEN n < count(*) THEN 'bad_rows'
+            WHEN round_even(avg(pair_ratio)::DECIMAL(18, 13), 4) < 0.9 THEN 'wrong_script'
+        END AS failure
+    FROM (
+        SELECT
+            corpus, split, pair_ratio,
+            e.gold IS NOT NULL AND NOT is_empty AS counts, e.gold = predicted AS is_right
+        FROM examples e JOIN model_answers USING (form, corpus, split, pair_id)
+    )
+    GROUP BY corpus, split
+),
+tested_corpora AS (
+    SELECT
+        corpus, native.failure, test.n AS n_test, coalesce(native.n, 0) AS n_native,
+        test.accuracy AS benchmark_accuracy, native.accuracy AS native_accuracy
+    FROM (FROM test_scores WHERE split = 'test') test
+    LEFT JOIN (FROM test_scores WHERE split = 'native_test') native USING (corpus)
+),
 -- The stored logits of outside models.
 attempts AS (
     SELECT

@@ -17,7 +17,7 @@ from paireval.sources.tables import Tables
 from paireval.storage import output_folder
 
 _METRICS_SCHEMA = f"run_id BIGINT, step INT, split STRING, {DOCUMENT_SCHEMA}"
-# Beyond this many documents to withdraw one by one, all must be rewritten.
+# Withdrawing more documents than this one by one is refused; a run over everything can do it.
 _MOST_WITHDRAWN = 10_000
 
 

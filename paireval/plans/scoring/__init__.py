@@ -6,6 +6,7 @@ from paireval.plans.scoring.evaluation import (
     publish_evidence,
 )
 from paireval.plans.scoring.pairs import normalisation_effect, sampled_accuracy, score_pairs
+from paireval.plans.scoring.publishing import publish_results, republish_results
 from paireval.plans.scoring.submission import evaluate_native_files, predict_both_sets
 
 __all__ = [
@@ -15,6 +16,8 @@ __all__ = [
     "normalisation_effect",
     "predict_both_sets",
     "publish_evidence",
+    "publish_results",
+    "republish_results",
     "sampled_accuracy",
     "score_pairs",
 ]

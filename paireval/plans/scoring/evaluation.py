@@ -64,14 +64,15 @@ class Evaluator:
         scored = materialise(scored)
         documents = self._documents(scored)
         evidence = as_evidence(scored.where("reason IS NULL"), "corpus", "pair_id")
+        own = {"by": ["corpus"], "only": self.tables.scope}
         writes = [
-            lambda: sinks.write_and_read(documents, f"{folder}/metrics", "json", by=["corpus"]),
-            lambda: sinks.write(evidence, f"{folder}/predictions", "csv", by=["corpus"]),
+            lambda: sinks.write_and_read(documents, f"{folder}/metrics", "json", **own),
+            lambda: sinks.write(evidence, f"{folder}/predictions", "csv", **own),
         ]
         if fault:
             rejected = scored.where("reason IS NOT NULL")
             reasons = rejected.selectExpr("corpus", "pair_id", "premise", "hypothesis", "reason")
-            writes.append(lambda: sinks.write(reasons, f"{folder}/quarantine"))
+            writes.append(lambda: sinks.write(reasons, f"{folder}/quarantine", **own))
         return concurrently(self.tables.spark, *writes)[0]
 
     def _documents(self, scored: DataFrame) -> DataFrame:
@@ -147,7 +148,8 @@ def evaluate_all_splits(
     """Evaluate a model on validation, test and native_test, or on the one split named.
 
     Examples without a gold label or with an empty text are rejected. Each split has a folder of
-    its own for ``predictions``, ``metrics`` and ``quarantine``, so redoing one spares the others.
+    its own for ``predictions``, ``metrics`` and ``quarantine``, by corpus. So redoing one split or
+    one corpus spares the others. ``publish_results`` also survives a run that fails midway.
     """
     if split not in (None, *EVALUATION_SPLITS):
         raise ValueError(f"The split must be one of {EVALUATION_SPLITS}, not {split!r}")

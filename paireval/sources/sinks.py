@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from paireval import storage
+from paireval.functions.literals import all_equal
 from paireval.operators.basics import empty_frame
 
 # RFC 4180 quoting, with padding, line breaks and microseconds left as they are.
@@ -25,6 +26,7 @@ _OPTIONS = {"parquet": {}, "csv": _CSV_OPTIONS, "json": {"ignoreNullFields": Fal
 
 # A CSV file with line breaks in its fields is read by a single task, so none may grow large.
 _CSV_RECORDS_PER_FILE = 500_000
+_EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write(
@@ -34,18 +36,29 @@ def write(
     *,
     by: Sequence[str] = (),
     keep_others: bool = False,
+    only: Mapping[str, object] | None = None,
 ) -> None:
     """Write rows in place of an earlier result, in one folder per value of the ``by`` columns.
 
     JSON holds one document per line. With ``keep_others`` only the folders that receive rows are
-    replaced, each once all its files are complete, and the rest stay untouched.
+    replaced, each once all its files are complete, and the rest stay untouched. ``only`` gives
+    values of ``by`` columns that all rows have; their folders that receive no rows are emptied.
+
+    A run that fails here loses the earlier result. Write into a ``Release`` where that matters.
     """
+    spark = rows.sparkSession
     options = dict(_OPTIONS[file_format])
-    options["partitionOverwriteMode"] = "dynamic" if keep_others else "static"
+    options["partitionOverwriteMode"] = "dynamic" if keep_others or only else "static"
     if file_format == "csv":
         options["maxRecordsPerFile"] = _CSV_RECORDS_PER_FILE
-    storage.claim(rows.sparkSession, path)
+    storage.claim(spark, path)
+    own = _folders(spark, path, by, only) if only else []
+    earlier = {folder: storage.child_names(spark, folder) for folder in own}
     rows.write.save(path, file_format, "overwrite", list(by) or None, **options)
+    for folder, names in earlier.items():
+        # Spark never gives a file the same name twice.
+        if storage.child_names(spark, folder) == names:
+            rows.drop(*by).limit(0).write.save(folder, file_format, "overwrite")
 
 
 def read(
@@ -69,11 +82,17 @@ def read(
 
 
 def write_and_read(
-    rows: DataFrame, path: str, file_format: str = "parquet", *, by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    *,
+    by: Sequence[str] = (),
+    only: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Write rows and go on from the files, so that what follows rests on what was saved."""
-    write(rows, path, file_format, by=by)
-    return read(rows.sparkSession, path, rows.schema, file_format, by=by)
+    """Write rows and go on from their files, so that what follows rests on what was saved."""
+    write(rows, path, file_format, by=by, only=only)
+    saved = read(rows.sparkSession, path, rows.schema, file_format, by=by)
+    return saved.where(all_equal(only)) if only else saved
 
 
 def write_no_rows(
@@ -81,9 +100,26 @@ def write_no_rows(
 ) -> None:
     """Replace one folder of a result, if it exists, by one without rows."""
     storage.claim(like.sparkSession, path)
-    for column, value in partition.items():
-        names = {unquote(name): name for name in storage.child_names(like.sparkSession, path)}
-        if f"{column}={value}" not in names:
-            return
-        path = f"{path}/{names[f'{column}={value}']}"
-    like.drop(*partition).limit(0).write.save(path, file_format, "overwrite")
+    for folder in _folders(like.sparkSession, path, list(partition), partition):
+        like.drop(*partition).limit(0).write.save(folder, file_format, "overwrite")
+
+
+def _folders(
+    spark: SparkSession, path: str, by: Sequence[str], wanted: Mapping[str, object]
+) -> list[str]:
+    """The innermost folders of a result that stand for the wanted values of some columns."""
+
+    def is_wanted(column: str, name: str) -> bool:
+        if column not in wanted:
+            return name.startswith(f"{column}=")
+        return unquote(name) == f"{column}={str(wanted[column]) or _EMPTY_FOLDER_VALUE}"
+
+    folders = [path]
+    for column in by:
+        folders = [
+            f"{folder}/{name}"
+            for folder in folders
+            for name in storage.child_names(spark, folder)
+            if is_wanted(column, name)
+        ]
+    return folders

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paireval import storage
 from paireval.domain import NATIVE_TEST, SPLITS
 from paireval.functions.labels import class_by_alias, class_by_number
-from paireval.functions.literals import literal, one_of
+from paireval.functions.literals import all_equal, one_of
 from paireval.operators.basics import concurrently, derive, empty_frame, fetch_small
 from paireval.operators.text import normalise
 from paireval.sources import aliases
@@ -66,13 +66,14 @@ class Tables:
     """Reads the tables of one data folder under their declared schemas.
 
     Given a ``corpus``, the rows of all others are left out at the scan. A filter on a job's result
-    cannot do that once texts have been normalised.
+    cannot do that once texts have been normalised. ``scope`` then names that corpus, so that a job
+    can replace its results alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str, corpus: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.corpus = corpus
+        self.scope = {} if corpus is None else {"corpus": corpus}
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -93,9 +94,13 @@ class Tables:
         by id, if the table is too small for its scan to occupy them. Larger tables are left alone.
         """
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        if self.corpus is not None and "corpus" in rows.columns:
-            rows = rows.where(f"corpus = {literal(self.corpus)}")
-        return self._spread(rows, name) if spread else rows
+        return self._spread(self.own_rows(rows), name) if spread else self.own_rows(rows)
+
+    def own_rows(self, rows: DataFrame) -> DataFrame:
+        """Without the rows of corpora that are left out."""
+        if self.scope and "corpus" in rows.columns:
+            return rows.where(all_equal(self.scope))
+        return rows
 
     def read_if_present(self, name: str) -> DataFrame:
         """A table that reads as no rows where it is absent."""

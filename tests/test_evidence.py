@@ -70,7 +70,7 @@ def test_a_page_shows_failed_checks_and_what_is_pending(spark, odd_dir, tmp_path
         "| test | 1 | 0 | 0.0000 | FAIL |",
         "| validation | 0 | 2,490 |",
         "into other splits: **FAIL**",
-        "all 4 input files are in `dataset_stats/input_files`",
+        "all 4 input files are in `dataset_stats/input_files/run=all`",
         f"| model | {data_dir}/frozen_model.parquet |",
         "length budget: 128 words",
     ):
