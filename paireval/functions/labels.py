@@ -4,13 +4,13 @@ import json
 from collections.abc import Mapping
 
 from paireval.domain import CLASS_NAMES, CLASSES
-from paireval.functions.literals import array_of, mapped, one_of
+from paireval.functions.literals import array_of, mapped
 from paireval.functions.text import folded, is_blank, trimmed
 
 
-def class_by_number(label: str) -> str:
+def class_by_number(label: str, n_classes: int = len(CLASSES)) -> str:
     """An integer label as a class; null if it is out of range."""
-    return f"IF({one_of(label, CLASSES)}, int({label}), NULL)"
+    return f"IF({label} >= 0 AND {label} < {n_classes}, int({label}), NULL)"
 
 
 def class_by_numeral(label: str) -> str:

@@ -17,6 +17,12 @@ def literal(value: Scalar) -> str:
     return f"{float(value)!r}D" if isinstance(value, float) else str(value)
 
 
+def quoted(text: str) -> str:
+    """Any text in quotes, for the places in a statement that take no expression."""
+    escaped = re.sub(r"['\\$]", lambda sign: f"\\u{ord(sign[0]):04x}", text)
+    return f"'{escaped}'"
+
+
 def array_of(values: Iterable[Scalar]) -> str:
     """An array of the values."""
     return f"array({', '.join(map(literal, values))})"

@@ -10,6 +10,14 @@ def is_usable(logits: str) -> str:
     return f"({finite} AND size({logits}) = {len(CLASSES)})"
 
 
+def all_finite(logits: str) -> str:
+    """Whether there are logits, however many, and all are finite."""
+    # A search that meets a null and finds nothing is null itself.
+    has_gaps = f"array_contains({logits}, float('NaN')) IS NOT false"
+    ends = (is_finite(f"{end}({logits})") for end in ("array_min", "array_max"))
+    return f"(NOT ({has_gaps}) AND {' AND '.join(ends)})"
+
+
 def argmax(logits: str) -> str:
     """The index, from 0, of the first highest logit."""
     return f"int(array_position({logits}, array_max({logits})) - 1)"

@@ -1,7 +1,8 @@
-"""Classification metrics for any number of evaluations at once.
+"""Metrics over the three classes of inference, for any number of evaluations at once.
 
 Predictions, rows with the classes ``gold`` and ``predicted``, are reduced to one confusion matrix
-per group before the shuffle. Every other figure is an expression over that matrix.
+per group before the shuffle. Every other figure is an expression over that matrix. For other label
+sets there is ``confusions``.
 """
 
 from collections.abc import Sequence
@@ -76,13 +77,6 @@ def with_scores(confusions: DataFrame) -> DataFrame:
     )
 
 
-def confusion_cells(summaries: DataFrame) -> DataFrame:
-    """One row per cell of each matrix, with its ``gold``, ``predicted`` and ``n_pairs``."""
-    cells = ", ".join(f"{g}, {p}, confusion[{g}][{p}]" for g in CLASSES for p in CLASSES)
-    stacked = f"stack({len(CLASSES) ** 2}, {cells}) AS (gold, predicted, n_pairs)"
-    return summaries.selectExpr("*", stacked)
-
-
 def macro_average(scores: str) -> str:
     """The mean of per-class scores over the classes that occur; the others score 0."""
     return f"try_divide({' + '.join(f'{scores}[{k}]' for k in CLASSES)}, size(observed))"

@@ -39,6 +39,17 @@ def scored_pairs(model_logits: DataFrame, examples: DataFrame) -> DataFrame:
     return usable.join(examples.where("gold IS NOT NULL"), ["split", "pair_id"])
 
 
+def latest_predictions(model_logits: DataFrame, examples: DataFrame, predicted: str) -> DataFrame:
+    """As ``scored_pairs`` for any label set, without the logits.
+
+    ``predicted`` is SQL for the class that an attempt's logits name, null if they are unusable.
+    """
+    keys = [*EVALUATION, "pair_id"]
+    latest = aggregate(model_logits, keys, predicted=f"max_by({predicted}, attempt)")
+    usable = latest.where("predicted IS NOT NULL")
+    return usable.join(examples.where("gold IS NOT NULL"), ["split", "pair_id"])
+
+
 def as_evidence(predictions: DataFrame, *leading: str) -> DataFrame:
     """The per-example table that backs a score: texts, classes, correctness and probabilities."""
     return project(

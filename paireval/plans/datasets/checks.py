@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paireval.domain import CLASSES, CORPUS_SPLIT, TEXT_COLUMNS
-from paireval.functions.labels import class_by_alias, class_by_map, class_name, integer_value
-from paireval.functions.literals import one_of
+from paireval.domain import CORPUS_SPLIT, TEXT_COLUMNS
+from paireval.functions.labels import class_by_alias, class_by_map, integer_value
 from paireval.functions.text import is_blank
 from paireval.operators.basics import aggregate, project
-from paireval.operators.metrics import class_counts
+from paireval.operators.confusions import whole_group, with_absent_classes
 from paireval.operators.ordered import top_rows
 from paireval.settings import DEFAULT_LABEL_MAP
 from paireval.sources.tables import Tables
@@ -15,26 +14,24 @@ from paireval.sources.tables import Tables
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how balanced each split is: every class's count and share of the labelled examples."""
-    counts = aggregate(
-        Tables(spark, data_dir).examples(),
-        CORPUS_SPLIT,
-        by_class=class_counts("gold"),
-        n_labelled="count(gold)",
-    )
+    tables = Tables(spark, data_dir)
+    # Unlabelled examples count nothing, but give their split its rows.
+    keys = [*CORPUS_SPLIT, "coalesce(gold, 0) AS label_id"]
+    counts = aggregate(tables.classified(), keys, n="count(gold)")
+    counts = with_absent_classes(counts, CORPUS_SPLIT, len(tables.label_set), n="0")
     return project(
-        counts.selectExpr("*", "posexplode(by_class) AS (label_id, n)"),
-        [*CORPUS_SPLIT, "label_id"],
-        label_name=class_name("label_id"),
-        n="n",
-        share="try_divide(n, n_labelled)",
+        tables.label_set.named(counts, label_name="label_id"),
+        [*CORPUS_SPLIT, "label_id", "label_name", "n"],
+        share=f"try_divide(n, sum(n) {whole_group(CORPUS_SPLIT)})",
     )
 
 
 def bad_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each benchmark split's null and out-of-range labels, and list the stray values."""
-    out_of_range = f"NOT {one_of('label', CLASSES)}"
+    tables = Tables(spark, data_dir)
+    out_of_range = f"label NOT BETWEEN 0 AND {len(tables.label_set) - 1}"
     counts = aggregate(
-        Tables(spark, data_dir).read("benchmark_pairs"),
+        tables.read("benchmark_pairs"),
         CORPUS_SPLIT,
         n_rows="count(*)",
         n_null="count_if(label IS NULL)",

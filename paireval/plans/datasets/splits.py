@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paireval.domain import CORPUS_SPLIT, PAIR_COLUMNS, TEXT_COLUMNS, TRAIN
-from paireval.functions.labels import class_by_number, class_name, example_fault
+from paireval.functions.labels import class_by_number, example_fault
 from paireval.functions.literals import literal
 from paireval.operators.basics import concurrently, fetch_small, project
 from paireval.operators.ordered import BY_PAIR_ID, first_rows, with_position
@@ -28,12 +28,9 @@ def combine_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     tables.check_columns("benchmark_pairs", "native_pairs")
-    return project(
-        with_position(tables.examples(), CORPUS_SPLIT, BY_PAIR_ID),
-        [*CORPUS_SPLIT, "pair_id", "idx", *TEXT_COLUMNS],
-        label_id="gold",
-        label_name=class_name("gold"),
-    )
+    numbered = with_position(tables.classified(), CORPUS_SPLIT, BY_PAIR_ID)
+    rows = project(numbered, [*CORPUS_SPLIT, "pair_id", "idx", *TEXT_COLUMNS], label_id="gold")
+    return tables.label_set.named(rows, label_name="label_id")
 
 
 def export_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,7 +46,7 @@ def export_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None
     splits = fetch_small(splits, MAX_EXPORTED_SPLITS, "the list of splits").to_pylist()
     folder = output_folder(spark, out_dir, "export_splits")
     path = f"{folder}/splits"
-    fault = example_fault(class_by_number("label"))
+    fault = example_fault(class_by_number("label", len(tables.label_set)))
     sound = tables.read("benchmark_pairs", spread=True).where(f"{fault} IS NULL")
     rejected = project(tables.read("benchmark_pairs"), "*", reason=fault).dropna(subset="reason")
     exported = normalise(sound).selectExpr(*CORPUS_SPLIT, *PAIR_COLUMNS)

@@ -1,5 +1,6 @@
 """Jobs that turn the stored logits of checkpoints into metrics, analyses and reports."""
 
+from paireval.plans.results.any_labels import evaluate_any_labels
 from paireval.plans.results.comparisons import compare_checkpoints, run_to_run_variation
 from paireval.plans.results.errors import (
     accuracy_by_leakage,
@@ -22,6 +23,7 @@ from paireval.plans.results.predictions import (
     export_native_predictions,
     prediction_table,
     rescoring_consistency,
+    store_aligned_predictions,
     upsert_latest_logits,
 )
 from paireval.plans.results.reports import final_report, metrics_documents, scorecard_display
@@ -37,6 +39,7 @@ __all__ = [
     "compare_checkpoints",
     "confident_errors",
     "confusion_matrix",
+    "evaluate_any_labels",
     "export_native_predictions",
     "final_report",
     "fit_temperature",
@@ -48,6 +51,7 @@ __all__ = [
     "run_to_run_variation",
     "scorecard_display",
     "select_on_validation",
+    "store_aligned_predictions",
     "top_confusions",
     "translationese_gap",
     "upsert_latest_logits",

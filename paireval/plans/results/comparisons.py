@@ -11,7 +11,7 @@ from paireval.domain import CLASSES, TEST_SPLITS
 from paireval.functions.numbers import percent
 from paireval.operators.basics import aggregate, project
 from paireval.plans.results.scored import read_scored_pairs, read_summaries
-from paireval.sources.tables import Tables
+from paireval.sources.aligned import open_tables
 
 _AGREEMENT_SCHEMA = """split STRING, run_a BIGINT, step_a INT, run_b BIGINT, step_b INT,
     n_shared BIGINT, n_agree BIGINT, only_a_right BIGINT, only_b_right BIGINT"""
@@ -24,7 +24,7 @@ def compare_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     evaluation, and a batch of such rows yields the counts for all evaluations as matrix products.
     """
     answers = aggregate(
-        read_scored_pairs(Tables(spark, data_dir)),
+        read_scored_pairs(open_tables(spark, data_dir)),
         ["split", "pair_id"],
         answers="collect_list(struct(run_id, step, predicted, predicted = gold AS correct))",
     )
@@ -45,7 +45,7 @@ def run_to_run_variation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A run is represented by its last evaluated step, and seeds are not part of the settings.
     """
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     finals = aggregate(
         read_summaries(tables, TEST_SPLITS), ["run_id", "split"], accuracy="max_by(accuracy, step)"
     )

@@ -11,35 +11,31 @@ from paireval.domain import (
     TEXT_COLUMNS,
     TRAIN,
 )
-from paireval.functions.labels import class_name
 from paireval.functions.numbers import percent
 from paireval.functions.text import folded, word_count
 from paireval.operators.basics import aggregate, project
 from paireval.operators.joins import broadcast_if_small
-from paireval.operators.metrics import confusion_cells
 from paireval.operators.ordered import top_rows
 from paireval.operators.overlap import by_level, with_digests
 from paireval.operators.predictions import scored_pairs
 from paireval.operators.script import is_pure, with_script_ratios
-from paireval.plans.results.scored import read_scored_pairs, read_summaries
+from paireval.plans.results.scored import read_class_scores, read_scored_pairs
 from paireval.settings import ScriptRule
-from paireval.sources.tables import Tables
+from paireval.sources.aligned import open_tables
 
 _COUNTS = {"n": "count(*)", "n_correct": "count_if(predicted = gold)"}
 
 
 def top_confusions(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataFrame:
     """Name each evaluation's commonest error patterns, with their share of the gold class."""
-    cells = confusion_cells(read_summaries(Tables(spark, data_dir)))
-    patterns = cells.where("gold <> predicted AND n_pairs > 0")
+    tables = open_tables(spark, data_dir)
+    cells = project(read_class_scores(tables), ["*", "inline(confusions)"])
+    patterns = cells.where("label_id <> predicted")
+    commonest = top_rows(patterns, EVALUATION, "n DESC, label_id, predicted", top)
     return project(
-        top_rows(patterns, EVALUATION, "n_pairs DESC, gold, predicted", top),
-        [*EVALUATION, "place"],
-        gold_label=class_name("gold"),
-        pred_label=class_name("predicted"),
-        n="n_pairs",
-        n_gold="gold_counts[gold]",
-        share="n_pairs / gold_counts[gold]",
+        tables.label_set.named(commonest, gold_label="label_id", pred_label="predicted"),
+        [*EVALUATION, "place", "gold_label", "pred_label", "n", "support AS n_gold"],
+        share="n / support",
     )
 
 
@@ -49,7 +45,7 @@ def confident_errors(spark: SparkSession, data_dir: str, *, top: int = 20) -> Da
     Confidence is the predicted class's logit minus the gold class's. Texts are fetched only for
     the rows that are kept.
     """
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     errors = project(
         read_scored_pairs(tables).where("predicted <> gold"),
         [*EVALUATION, "pair_id"],
@@ -69,7 +65,7 @@ def always_wrong_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     Such pairs are more likely mistranslated or mislabelled than hard.
     """
     verdicts = aggregate(
-        read_scored_pairs(Tables(spark, data_dir)),
+        read_scored_pairs(open_tables(spark, data_dir)),
         [*CORPUS_SPLIT, "pair_id", "gold AS gold_label_id"],
         pred_label_id="IF(min(predicted) = max(predicted), min(predicted), NULL)",
         n_runs="count(DISTINCT run_id)",
@@ -82,7 +78,7 @@ def accuracy_by_slice(
     spark: SparkSession, data_dir: str, *, script: ScriptRule = ScriptRule()
 ) -> DataFrame:
     """Break each accuracy down by pair length, by script purity and, on native sets, by genre."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     measured = project(
         with_script_ratios(tables.examples(EVALUATION_SPLITS, normalised=True), script),
         ["split", "pair_id", "gold"],
@@ -114,7 +110,7 @@ def accuracy_by_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     that fills a set is one row per evaluation. A seen pair has a seen premise, so the three
     exposures follow by subtraction.
     """
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     text_key = ["corpus", "level", "key"]
     in_train = by_level(with_digests(tables.pairs([TRAIN], normalised=True))).distinct()
     examples = with_digests(tables.examples(EVALUATION_SPLITS, normalised=True))

@@ -10,8 +10,8 @@ from paireval.functions.numbers import margin_points, percent, sampling_variance
 from paireval.operators.basics import project
 from paireval.operators.metrics import ALL_CLASSES
 from paireval.operators.predictions import side_by_side
-from paireval.plans.results.scored import read_summaries
-from paireval.sources.tables import Tables
+from paireval.plans.results.scored import read_accuracies, read_summaries
+from paireval.sources.aligned import open_tables
 
 _GAP = "benchmark.accuracy - native.accuracy"
 
@@ -23,7 +23,7 @@ def translationese_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     variances = (sampling_variance(f"{s}.n_correct", f"{s}.n") for s in ("benchmark", "native"))
     gaps = project(
-        _tested(Tables(spark, data_dir)),
+        _tested(read_accuracies(open_tables(spark, data_dir), TEST_SPLITS)),
         CHECKPOINT,
         benchmark_accuracy="benchmark.accuracy",
         native_accuracy="native.accuracy",
@@ -35,7 +35,8 @@ def translationese_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each gap to the classes that cause it; their contributions add up to the gap."""
-    both = _tested(Tables(spark, data_dir)).where("native IS NOT NULL")
+    summaries = read_summaries(open_tables(spark, data_dir), TEST_SPLITS)
+    both = _tested(summaries).where("native IS NOT NULL")
     shares = (percent(f"{s}.hits[label_id]", f"{s}.n") for s in ("benchmark", "native"))
     return project(
         project(both, "*", label_id=f"explode({ALL_CLASSES})"),
@@ -55,7 +56,8 @@ def bootstrap_gap_interval(
     The number of right answers in a resample with replacement is exactly binomial, so resamples
     are drawn from the counts, at a cost that does not depend on the size of the sets.
     """
-    both = _tested(Tables(spark, data_dir)).where("native IS NOT NULL")
+    accuracies = read_accuracies(open_tables(spark, data_dir), TEST_SPLITS)
+    both = _tested(accuracies).where("native IS NOT NULL")
     counts = f"""struct(
         shiftrightunsigned(xxhash64({seed}L, run_id, step), 1) AS seed,
         {resamples} AS resamples,
@@ -66,9 +68,8 @@ def bootstrap_gap_interval(
     return project(bounded, CHECKPOINT, gap=_GAP, gap_low="bounds[0]", gap_high="bounds[1]")
 
 
-def _tested(tables: Tables) -> DataFrame:
-    results = side_by_side(read_summaries(tables, TEST_SPLITS), CHECKPOINT)
-    return results.where("benchmark IS NOT NULL")
+def _tested(results: DataFrame) -> DataFrame:
+    return side_by_side(results, CHECKPOINT).where("benchmark IS NOT NULL")
 
 
 def _intervals(checkpoints: pa.Array) -> pa.Array:

@@ -1,17 +1,18 @@
-"""The standard metrics of every evaluation."""
+"""The standard metrics of every evaluation. The first four are for any label set."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paireval.domain import CHECKPOINT, CLASSES, EVALUATION, TEST, VALIDATION
+from paireval.domain import CHECKPOINT, EVALUATION, TEST, VALIDATION
 from paireval.functions.literals import literal
 from paireval.functions.logits import cross_entropy
 from paireval.functions.numbers import margin_points, percent, sampling_variance
 from paireval.models.calibration import fit_temperatures
 from paireval.operators import metrics
 from paireval.operators.basics import project
-from paireval.plans.results.scored import read_scored_pairs, read_summaries
+from paireval.operators.confusions import SCORES, whole_group
+from paireval.plans.results.scored import read_accuracies, read_class_scores, read_scored_pairs
 from paireval.settings import Target
-from paireval.sources.tables import Tables
+from paireval.sources.aligned import open_tables
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,43 +20,51 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``observed`` marks the cells left if the matrix covers only the classes that occur.
     """
+    occurs = "support + n_predicted > 0"
+    rows = project(
+        read_class_scores(open_tables(spark, data_dir)),
+        "*",
+        counts="map_from_entries(confusions)",
+        occurring=f"collect_list({occurs}) {whole_group(EVALUATION)}",
+    )
     return project(
-        metrics.confusion_cells(read_summaries(Tables(spark, data_dir))),
+        project(rows, ["*", "posexplode(occurring) AS (predicted, predicted_occurs)"]),
         EVALUATION,
-        gold_label_id="gold",
+        gold_label_id="label_id",
         pred_label_id="predicted",
-        n="n_pairs",
-        observed="array_contains(observed, gold) AND array_contains(observed, predicted)",
+        n="coalesce(counts[predicted], 0)",
+        observed=f"{occurs} AND predicted_occurs",
     )
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report precision, recall, F1 and support per class, then accuracy and the two averages."""
-    reports = project(read_summaries(Tables(spark, data_dir)), "*", report=metrics.class_report())
-
-    def row(name: str, scores: str) -> str:
-        return f"{name}, {scores}.precision, {scores}.recall, {scores}.f1, {scores}.support"
-
-    rows = [
-        *(row(f"report.classes[{k}].label", f"report.classes[{k}]") for k in CLASSES),
-        "'accuracy', NULL, NULL, n_correct / n, n",
-        row("'macro avg'", "report.macro_avg"),
-        row("'weighted avg'", "report.weighted_avg"),
+    tables = open_tables(spark, data_dir)
+    classes = tables.label_set.named(read_class_scores(tables), label_name="label_id")
+
+    def row(*values: str) -> str:
+        names = ("row_name", *(f"{score}_score" for score in SCORES), "support")
+        return f"struct({', '.join(f'{value} AS {name}' for value, name in zip(values, names))})"
+
+    own = row("label_name", *SCORES, "support")
+    overall = [
+        row("'accuracy'", "NULL", "NULL", "n_correct / n_examples", "n_examples"),
+        row("'macro avg'", *(f"macro_{score}" for score in SCORES), "n_examples"),
+        row("'weighted avg'", *(f"weighted_{score}" for score in SCORES), "n_examples"),
     ]
-    columns = "row_name, precision_score, recall_score, f1_score, support"
-    return reports.selectExpr(*EVALUATION, f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})")
+    is_last = f"label_id = {len(tables.label_set) - 1}"
+    rows = f"IF({is_last}, array({own}, {', '.join(overall)}), array({own}))"
+    return classes.selectExpr(*EVALUATION, f"inline({rows})")
 
 
 def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare predicted with gold class counts, and spot models that collapsed to one class."""
-    summaries = read_summaries(Tables(spark, data_dir))
+    group = whole_group(EVALUATION)
     return project(
-        project(summaries, "*", label_id=f"explode({metrics.ALL_CLASSES})"),
-        [*EVALUATION, "label_id"],
-        n_gold="gold_counts[label_id]",
-        n_predicted="predicted_counts[label_id]",
-        shift_pts=percent("predicted_counts[label_id] - gold_counts[label_id]", "n"),
-        collapsed="array_max(predicted_counts) = n AND array_max(gold_counts) < n",
+        read_class_scores(open_tables(spark, data_dir)),
+        [*EVALUATION, "label_id", "support AS n_gold", "n_predicted"],
+        shift_pts=percent("n_predicted - support", "n_examples"),
+        collapsed=f"max(n_predicted) {group} = n_examples AND max(support) {group} < n_examples",
     )
 
 
@@ -63,7 +72,7 @@ def accuracy_margin(spark: SparkSession, data_dir: str, *, target: Target = Targ
     """Give each accuracy with its 95% margin and, on test splits, its distance from the target."""
     on_test = f"IF(split = '{TEST}', accuracy, NULL)"
     return project(
-        read_summaries(Tables(spark, data_dir)),
+        read_accuracies(open_tables(spark, data_dir)),
         [*EVALUATION, "n", "n_correct", "accuracy"],
         margin_pts=margin_points(sampling_variance("n_correct", "n")),
         difference_pts=f"{on_test} - {literal(target.accuracy)}",
@@ -77,7 +86,7 @@ def select_on_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     The lowest step wins a tie. Scores are fractions, and test results never affect the choice.
     """
     summaries = metrics.summarise(
-        read_scored_pairs(Tables(spark, data_dir), [VALIDATION, TEST]),
+        read_scored_pairs(open_tables(spark, data_dir), [VALIDATION, TEST]),
         EVALUATION,
         eval_loss=f"avg({cross_entropy('logits', 'gold')})",
     )
@@ -97,4 +106,5 @@ def select_on_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the temperature, from 0.05 to 20, that best calibrates each checkpoint on validation."""
-    return fit_temperatures(read_scored_pairs(Tables(spark, data_dir), [VALIDATION]), CHECKPOINT)
+    validated = read_scored_pairs(open_tables(spark, data_dir), [VALIDATION])
+    return fit_temperatures(validated, CHECKPOINT)

@@ -9,6 +9,7 @@ from paireval.domain import (
     EVALUATION,
     EVALUATION_SPLITS,
     NATIVE_TEST,
+    TEXT_COLUMNS,
 )
 from paireval.functions.labels import class_by_alias
 from paireval.functions.logits import argmax, is_usable, prediction
@@ -17,6 +18,7 @@ from paireval.operators.ordered import BY_PAIR_ID, with_position_of_wide_rows
 from paireval.operators.predictions import as_evidence, latest_attempts, scored_pairs
 from paireval.operators.text import normalise
 from paireval.sources import sinks
+from paireval.sources.aligned import KEY, AlignedStore, AlignedTables, open_tables
 from paireval.sources.keyed_table import KeyedTable, id_ranges, increments
 from paireval.sources.tables import SCHEMAS, Tables
 from paireval.storage import output_folder
@@ -31,7 +33,7 @@ def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``idx`` numbers an evaluation's pairs by ``pair_id``.
     """
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     labelled = tables.examples(EVALUATION_SPLITS, spread=True).where("gold IS NOT NULL")
     scored = scored_pairs(tables.read("model_logits"), normalise(labelled))
     numbered = with_position_of_wide_rows(scored, EVALUATION, BY_PAIR_ID)
@@ -43,7 +45,7 @@ def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Its set is that split of the run's registered corpus; an unregistered run expects nothing.
     """
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     examples = tables.pairs(EVALUATION_SPLITS).selectExpr(*CORPUS_SPLIT, "pair_id")
     by_origin = aggregate(
         latest_attempts(tables.read("model_logits")).join(examples, ["split", "pair_id"], "left"),
@@ -71,10 +73,30 @@ def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(counts, "*", aligned="n_missing + n_unexpected + n_unusable = 0")
 
 
+def store_aligned_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, n_buckets: int | None = None
+) -> DataFrame:
+    """Store logits and examples bucketed by pair, so that analyses align them without a shuffle.
+
+    With the data folder as ``out_dir``, all jobs of this package use its ``aligned`` for as long as
+    that is up to date. A rerun appends just the new files of logits. Returns, from the store, every
+    pair's latest prediction beside its gold label; either is null where there is none.
+    """
+    folder = output_folder(spark, out_dir, "store_aligned_predictions")
+    store = AlignedStore(Tables(spark, data_dir), folder)
+    store.refresh(n_buckets)
+    tables = AlignedTables(store)
+    latest = latest_attempts(tables.read("model_logits"))
+    return project(
+        latest.join(tables.examples(EVALUATION_SPLITS), KEY, "left"),
+        [*EVALUATION, "pair_id", "corpus", "gold AS gold_label_id", "predicted AS pred_label_id"],
+    )
+
+
 def rescoring_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that rescoring changed nothing between each pair's first and last usable attempt."""
     attempts = project(
-        Tables(spark, data_dir).read("model_logits"),
+        open_tables(spark, data_dir).read("model_logits"),
         "*",
         usable_attempt=f"IF({is_usable('logits')}, attempt, NULL)",
     )
@@ -132,15 +154,19 @@ def export_native_predictions(
     Writes a folder per checkpoint in ``native_predictions`` and returns the rows as read back,
     which are the source values but for empty texts, which come back null.
     """
-    tables = Tables(spark, data_dir)
-    native = tables.read("native_pairs")
-    attempts = latest_attempts(tables.read("model_logits").where(f"split = '{NATIVE_TEST}'"))
-    rows = project(
-        attempts.join(native, "pair_id"),
-        [*CHECKPOINT, *native.columns],
-        gold=class_by_alias("label", tables.label_aliases),
-        predicted_label="predicted",
-    )
+    rows = native_predictions(open_tables(spark, data_dir))
     path = f"{output_folder(spark, out_dir, 'export_native_predictions')}/native_predictions"
     sinks.write(rows, path, "csv", by=CHECKPOINT)
     return sinks.read(spark, path, _NATIVE_PREDICTIONS_SCHEMA, "csv", by=CHECKPOINT)
+
+
+def native_predictions(tables: Tables) -> DataFrame:
+    """Each checkpoint's latest prediction for a native pair, after all of the pair's columns."""
+    attempts = latest_attempts(tables.read("model_logits").where(f"split = '{NATIVE_TEST}'"))
+    extra = ["genre", "annotator", "annotated_at"]
+    return project(
+        attempts.join(tables.collection([NATIVE_TEST]), KEY),
+        [*CHECKPOINT, "pair_id", "corpus", *TEXT_COLUMNS, "typed_label AS label", *extra],
+        gold=class_by_alias("typed_label", tables.label_aliases),
+        predicted_label="predicted",
+    )

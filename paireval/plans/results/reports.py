@@ -12,8 +12,8 @@ from paireval.operators.scorecards import DISPLAY_COLUMNS, as_scorecards, with_t
 from paireval.plans.results.scored import read_summaries
 from paireval.settings import Target
 from paireval.sources import sinks
+from paireval.sources.aligned import open_tables
 from paireval.sources.markdown import write_reports
-from paireval.sources.tables import Tables
 from paireval.storage import output_folder
 
 _METRICS_SCHEMA = f"run_id BIGINT, step INT, split STRING, {DOCUMENT_SCHEMA}"
@@ -35,7 +35,7 @@ def metrics_documents(
     A run over everything replaces all of ``metrics``. Naming a run, step or split rewrites only
     those documents, and withdraws any whose evaluation no longer has scored pairs.
     """
-    summaries = read_summaries(Tables(spark, data_dir))
+    summaries = read_summaries(open_tables(spark, data_dir))
     folder = output_folder(spark, out_dir, "metrics_documents")
     named = zip(EVALUATION, (run_id, step, split))
     chosen = " AND ".join(f"{key} = {literal(value)}" for key, value in named if value is not None)
@@ -58,7 +58,7 @@ def final_report(
     ``reports``, and ``without_benchmark``, the checkpoints that have only a native result. A rerun
     replaces all of these.
     """
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     folder = output_folder(spark, out_dir, "final_report")
     selections = best_validations(tables.read_if_present("trainer_log"))
     metrics, training = concurrently(
@@ -84,7 +84,7 @@ def scorecard_display(
     spark: SparkSession, data_dir: str, *, target: Target = Target()
 ) -> DataFrame:
     """Format each tested checkpoint's headline figures as the report shows them."""
-    documents = as_documents(read_summaries(Tables(spark, data_dir), TEST_SPLITS), *EVALUATION)
+    documents = as_documents(read_summaries(open_tables(spark, data_dir), TEST_SPLITS), *EVALUATION)
     cards = as_scorecards(side_by_side(documents, CHECKPOINT), target)
     return project(cards, CHECKPOINT, **DISPLAY_COLUMNS)
 

@@ -58,6 +58,11 @@ def files_under(spark: SparkSession, paths: Sequence[str]) -> list[StoredFile]:
     return [StoredFile(n, *facts) for n, facts in enumerate(zip(*found.to_pydict().values()))]
 
 
+def as_pattern(path: str) -> str:
+    """A path as Spark's readers need it, to which some signs are wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Ranges:
     """Reads files in ranges of ``range_bytes``. Every row carries its ``file_id``."""
 
@@ -86,7 +91,7 @@ class Ranges:
         **options: object,
     ) -> DataFrame:
         """Some ``columns``, given as SQL, of the rows that Spark reads from one or more files."""
-        paths = sorted({re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files})
+        paths = sorted({as_pattern(file.path) for file in files})
         rows = self._reading.read.load(paths, file_format, schema, **options)
         rows = project(rows.where(where), uri="_metadata.file_path", **columns)
         ids = local_frame(self.spark, [file._asdict() for file in files], _IDS)

@@ -10,9 +10,10 @@ from paireval import storage
 from paireval.domain import NATIVE_TEST, SPLITS
 from paireval.functions.labels import class_by_alias, class_by_number
 from paireval.functions.literals import all_equal, one_of
-from paireval.operators.basics import concurrently, derive, empty_frame, fetch_small
+from paireval.operators.basics import concurrently, derive, empty_frame, fetch_small, project
 from paireval.operators.text import normalise
 from paireval.sources import aliases
+from paireval.sources.label_sets import LabelSet
 
 SCHEMAS = {
     "benchmark_pairs": """pair_id BIGINT, batch_id BIGINT, corpus STRING, split STRING,
@@ -36,9 +37,15 @@ SCHEMAS = {
     "frozen_model": "word STRING, shared_weights ARRAY<DOUBLE>, novel_weights ARRAY<DOUBLE>",
     "subword_vocab": "token_id BIGINT, piece STRING",
     "pretrained_vectors": "piece STRING, vector ARRAY<FLOAT>",
+    "label_names": "label_id INT, label_name STRING",
     "label_aliases": "spelling STRING, label INT",
     "header_aliases": "spelling STRING, canonical STRING",
 }
+# Benchmark and native pairs as one table. A row's label is either a number or as it was typed.
+COLLECTION_SCHEMA = """corpus STRING, split STRING, pair_id BIGINT, premise STRING,
+    hypothesis STRING, genre STRING, annotator STRING, annotated_at TIMESTAMP, label BIGINT,
+    typed_label STRING"""
+_PAIR_COLUMNS = ("corpus", "split", "pair_id", "premise", "hypothesis", "genre")
 _OPTIONAL_COLUMNS = ("genre", "annotator", "annotated_at")
 
 _MAX_ALIASES = 1_000
@@ -131,6 +138,11 @@ class Tables:
 
         concurrently(self.spark, *(partial(check, name) for name in names if self.has(name)))
 
+    @cached_property
+    def label_set(self) -> LabelSet:
+        """The classes in ``label_names``; without that table, the three of inference."""
+        return LabelSet.of(self.read("label_names")) if self.has("label_names") else LabelSet()
+
     @cached_property
     def label_aliases(self) -> Mapping[str, int]:
         """The class of each accepted label spelling."""
@@ -148,33 +160,44 @@ class Tables:
 
         Columns: corpus, split, pair_id, premise, hypothesis and genre (native pairs only).
         """
-        return self._collection(splits, "int(NULL)", normalised, spread).drop("gold")
+        rows = project(self.collection(splits, spread=spread or normalised), _PAIR_COLUMNS)
+        return normalise(rows) if normalised else rows
 
     def examples(
         self, splits: Sequence[str] = SPLITS, *, normalised: bool = False, spread: bool = False
     ) -> DataFrame:
-        """As ``pairs``, with ``gold``: the class of the label, null if it has none."""
-        spellings = self.label_aliases if NATIVE_TEST in splits else {}
-        return self._collection(splits, class_by_alias("label", spellings), normalised, spread)
+        """As ``pairs``, with ``gold``: which of the three classes the label names, if any."""
+        if self.label_set != LabelSet():
+            raise ValueError("This job is for the three classes of inference, not for label_names")
+        rows = self.classified(splits, spread=spread or normalised)
+        return normalise(rows) if normalised else rows
+
+    def classified(self, splits: Sequence[str] = SPLITS, *, spread: bool = False) -> DataFrame:
+        """As ``pairs``, with ``gold``: which class of the label set the label names, if any."""
+        gold = class_by_number("gold", len(self.label_set))
+        return project(self.labels_as_given(splits, spread=spread), _PAIR_COLUMNS, gold=gold)
+
+    def labels_as_given(self, splits: Sequence[str], *, spread: bool = False) -> DataFrame:
+        """As ``pairs``, with ``gold``: any number as it is, and a typed label by its alias."""
+        typed = class_by_alias("typed_label", self.label_aliases if NATIVE_TEST in splits else {})
+        rows = self.collection(splits, spread=spread)
+        return project(rows, _PAIR_COLUMNS, gold=f"coalesce(label, {typed})")
+
+    def collection(self, splits: Sequence[str], *, spread: bool = False) -> DataFrame:
+        """Some splits with all their columns, under ``COLLECTION_SCHEMA``."""
+        rows = empty_frame(self.spark, COLLECTION_SCHEMA)
+        if translated := [split for split in splits if split != NATIVE_TEST]:
+            own = self.read("benchmark_pairs", spread=spread).where(one_of("split", translated))
+            rows = rows.unionByName(own.drop("batch_id"), allowMissingColumns=True)
+        if NATIVE_TEST in splits and self.has("native_pairs"):
+            own = self.read("native_pairs", spread=spread).withColumnRenamed("label", "typed_label")
+            rows = rows.unionByName(derive(own, split=f"'{NATIVE_TEST}'"), allowMissingColumns=True)
+        return rows
 
     def uploads(self) -> DataFrame:
         """The uploaded files, ready to be decoded."""
         return self.read("uploaded_files", spread=True)
 
-    def _collection(
-        self, splits: Sequence[str], native_gold: str, normalised: bool, spread: bool
-    ) -> DataFrame:
-        columns = ("corpus", "split", "pair_id", "premise", "hypothesis", "genre", "gold")
-        rows = self.read("benchmark_pairs", spread=spread or normalised)
-        rows = rows.where(one_of("split", [split for split in splits if split != NATIVE_TEST]))
-        rows = derive(rows, genre="string(NULL)", gold=class_by_number("label"))
-        rows = rows.selectExpr(*columns)
-        if NATIVE_TEST in splits and self.has("native_pairs"):
-            native = self.read("native_pairs", spread=spread or normalised)
-            native = derive(native, split=f"'{NATIVE_TEST}'", gold=native_gold)
-            rows = rows.union(native.selectExpr(*columns))
-        return normalise(rows) if normalised else rows
-
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
         size = self.size(name)
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK[name])

@@ -88,6 +88,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """As ``qualified``, without the escapes of a URI."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def behind_mounts(spark: SparkSession, folder: str) -> str:
     """Create a folder, and return its URI on the file system that really holds it."""
     file_system, location = _locate(spark, folder)
