@@ -7,6 +7,8 @@ from paireval.settings import ScriptRule
 _SPACE = r"\s\x1c-\x1f"
 _NEVER_SPACE = r"[\xa1-\x{167f}]"
 
+WORD = rf"(?U)[^{_SPACE}]+"
+
 SCRIPT_BLOCK_SIZE = 128
 # The blocks up to U+0FFF hold Latin, Greek, Cyrillic, Arabic and all the Indic scripts.
 _COMMON_BLOCKS = range(0, 0x1000, SCRIPT_BLOCK_SIZE)
@@ -53,7 +55,7 @@ def is_blank(text: str) -> str:
 
 def words(text: str) -> str:
     """The maximal runs without white space; null has none."""
-    return rf"regexp_extract_all(coalesce({text}, ''), r'(?U)[^{_SPACE}]+', 0)"
+    return f"regexp_extract_all(coalesce({text}, ''), r'{WORD}', 0)"
 
 
 def word_count(spaced: str) -> str:

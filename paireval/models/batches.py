@@ -23,6 +23,14 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
+class Gradient(NamedTuple):
+    """The weight ``rows`` that some examples touch, the ``slopes`` there, and the summed loss."""
+
+    rows: np.ndarray
+    slopes: np.ndarray
+    loss: float
+
+
 def as_bags(features: pa.ListArray) -> Bags:
     """Flatten a column of feature ids."""
     return Bags(features.flatten().to_numpy(), _row_of_each(features), len(features))
@@ -57,9 +65,10 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
-def logit_errors(logits: np.ndarray, gold: np.ndarray) -> np.ndarray:
-    """The gradient of each row's cross-entropy with respect to its logits."""
-    return np.exp(log_softmax(logits)) - np.eye(logits.shape[1])[gold]
+def loss_and_errors(logits: np.ndarray, gold: np.ndarray) -> tuple[float, np.ndarray]:
+    """The summed cross-entropy, and its gradient with respect to each row's logits."""
+    logarithms, is_gold = log_softmax(logits), np.eye(logits.shape[1], dtype=bool)[gold]
+    return -logarithms[is_gold].sum(), np.exp(logarithms) - is_gold
 
 
 def _row_of_each(lists: pa.ListArray) -> np.ndarray:

@@ -6,13 +6,12 @@ groups of tokens: the premise's, the hypothesis's that the premise shares, and i
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from paireval.domain import CLASS_NAMES
-from paireval.models.batches import Bags, logit_errors, sum_by
+from paireval.models.batches import Bags, Gradient, loss_and_errors, sum_by
 from paireval.models.subwords import with_tokens
 from paireval.operators.basics import project
 
@@ -34,8 +33,12 @@ class SubwordEncoder:
     width: int
     class_names: tuple[str, ...] = CLASS_NAMES
     origin: str = "random values"
+    token_budget: int | None = None
 
-    length_budget: ClassVar[str] = "none"
+    @property
+    def length_budget(self) -> str:
+        """How much of a pair the model reads."""
+        return f"{self.token_budget} tokens" if self.token_budget else "none"
 
     @property
     def vocabulary(self) -> dict[str, int]:
@@ -48,7 +51,7 @@ class SubwordEncoder:
             f"transform({tokens}, token -> int(token * {len(_GROUPS)} + {number}))"
             for number, tokens in enumerate(_GROUPS)
         )
-        tokenised = with_tokens(pairs, self.vocabulary, budget=None)
+        tokenised = with_tokens(pairs, self.vocabulary, self.token_budget)
         return project(tokenised, pairs.columns, features=f"concat({groups})")
 
     def initial_weights(self, seed: int) -> np.ndarray:
@@ -66,25 +69,29 @@ class SubwordEncoder:
         weights[list(rows.values())] = [vectors[piece] for piece in rows]
         return weights
 
+    def vector_shift(self, weights: np.ndarray, start: np.ndarray) -> float:
+        """The mean Euclidean distance of the token vectors from where they started."""
+        moves = self._layers(weights - start.astype(weights.dtype))[0]
+        return float(np.linalg.norm(moves, axis=1).mean())
+
     def logits(self, weights: np.ndarray, bags: Bags) -> np.ndarray:
         """The output of the head for each example."""
         *_, hidden = self._encode(weights, bags)
         return hidden @ self._layers(weights)[2].T
 
-    def gradient(
-        self, weights: np.ndarray, bags: Bags, gold: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The weight rows that a batch touches, and the gradient of its summed loss for each."""
+    def gradient(self, weights: np.ndarray, bags: Bags, gold: np.ndarray) -> Gradient:
+        """The summed loss of a batch, and its gradient."""
         _, hidden_layer, output_layer = self._layers(weights)
         tokens, pools, scales, inputs, hidden = self._encode(weights, bags)
-        errors = logit_errors(hidden @ output_layer.T, gold)
+        loss, errors = loss_and_errors(hidden @ output_layer.T, gold)
         at_hidden = (errors @ output_layer) * (1 - hidden**2)
         at_pools = (at_hidden @ hidden_layer[:-2].T).reshape(-1, self.width) * scales
         touched, positions = np.unique(tokens, return_inverse=True)
         at_embeddings = sum_by(positions, at_pools[pools], len(touched))
-        return (
+        return Gradient(
             np.concatenate([touched, np.arange(len(self.pieces), len(weights))]),
             np.concatenate([at_embeddings, inputs.T @ at_hidden, errors.T @ hidden]),
+            loss,
         )
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:

@@ -1,4 +1,4 @@
-"""Models that are applied but never changed. Scoring is a map: no pair is shuffled for it."""
+"""Models that are applied but never changed. Only a huge one needs pairs to be shuffled."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -15,7 +15,9 @@ from pyspark.sql.types import ArrayType, DoubleType
 from paireval.domain import CLASSES, LENGTH_BUDGET, TEXT_COLUMNS
 from paireval.functions.logits import prediction
 from paireval.models.batches import Words, as_lists, as_words, sum_by
-from paireval.operators.basics import fetch_small, project
+from paireval.operators.basics import aggregate, fetch_small, materialise, project
+from paireval.operators.joins import salted_join
+from paireval.operators.text import with_words
 
 _MAX_WORDS = 2_000_000
 
@@ -45,6 +47,7 @@ class WordWeightsModel:
 
     Each hypothesis word within the length budget adds its ``shared_weights`` if the premise has
     it too, and else its ``novel_weights``. Words that the table does not list add nothing.
+    The table is broadcast; one that has too many words for that is a ``TooManyRowsError``.
     """
 
     def __init__(self, weights: DataFrame, budget: int = LENGTH_BUDGET) -> None:
@@ -69,6 +72,36 @@ class WordWeightsModel:
         return pairs.withColumn("logits", word_logits(*TEXT_COLUMNS))
 
 
+class JoinedWeightsModel:
+    """The model of ``WordWeightsModel`` for a table of any size, which stays distributed.
+
+    The hypothesis words go to their weights by a join in which the common words are salted. A
+    pair's weights are added in the order of its words, so the logits are the same to the last bit.
+    """
+
+    def __init__(self, weights: DataFrame, budget: int = LENGTH_BUDGET) -> None:
+        self._weights, self._budget, self.length_budget = weights, budget, f"{budget} words"
+
+    def with_logits(self, pairs: DataFrame) -> DataFrame:
+        """Add ``logits``. The pairs are first stored in the shared folder, to number them."""
+        if pairs.isStreaming:
+            raise ValueError("A model that is too large to broadcast cannot score a stream")
+        rows = materialise(project(pairs, "*", _row="monotonically_increasing_id()"))
+        words = with_words(rows.select("_row", *TEXT_COLUMNS), self._budget)
+        words = project(words, ["*", "posexplode_outer(hypothesis_words) AS (place, word)"])
+        is_shared = "array_contains(premise_words, word)"
+        words = project(words, ["_row", "place", "coalesce(word, '') AS word"], is_shared=is_shared)
+        weighted = salted_join(words, self._weights.where("word <> ''"), ["word"], spread_by="_row")
+
+        zeros = f"array_repeat(0D, {len(CLASSES)})"
+        own = "struct(place, IF(is_shared, shared_weights, novel_weights) AS weights)"
+        added = f"(so_far, next) -> array({', '.join(f'so_far[{k}] + next[{k}]' for k in CLASSES)})"
+        in_order = f"sort_array(collect_list({own})).weights"
+        sums = aggregate(weighted, ["_row"], _sums=f"aggregate({in_order}, {zeros}, {added})")
+        scored = rows.join(sums, "_row", "left")
+        return project(scored, "*", logits=f"coalesce(_sums, {zeros})").drop("_row", "_sums")
+
+
 @dataclass(frozen=True)
 class BatchModel:
     """Wraps any Python model that works on texts.

@@ -7,10 +7,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from paireval.domain import CLASS_NAMES
-from paireval.models.batches import Bags, logit_errors, sum_by
+from paireval.models.batches import Bags, Gradient, loss_and_errors, sum_by
 from paireval.operators.basics import project
 from paireval.operators.text import with_words
 
+NOVEL_WORDS = "array_except(hypothesis_words, premise_words)"
+
 _WORD_SETS = {
     "shared": "array_intersect(hypothesis_words, premise_words)",
     "novel": "novel_words",
@@ -54,12 +56,8 @@ class WordClassifier:
 
     def with_terms(self, pairs: DataFrame) -> DataFrame:
         """Add ``terms``, a 32-bit hash of everything that the model sees of each pair."""
-        sets, measures = _VIEWS[self.view]
-        of_words = [f"transform({_WORD_SETS[name]}, w -> hash('{name}', w))" for name in sets]
-        of_measures = [f"hash('{name}', {_MEASURES[name]})" for name in measures]
-        terms = f"concat({', '.join(of_words)}, array({', '.join(of_measures)}))"
-        novel = "array_except(hypothesis_words, premise_words)"
-        worded = project(with_words(pairs, self.word_budget), "*", novel_words=novel)
+        worded = project(with_words(pairs, self.word_budget), "*", novel_words=NOVEL_WORDS)
+        terms = f"concat({', '.join(terms_of(self.view))})"
         return project(worded, pairs.drop("terms").columns, terms=terms)
 
     def with_features(self, pairs: DataFrame) -> DataFrame:
@@ -75,10 +73,16 @@ class WordClassifier:
         """The sum of each example's weight rows."""
         return sum_by(bags.rows, weights[bags.ids], bags.size)
 
-    def gradient(
-        self, weights: np.ndarray, bags: Bags, gold: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The weight rows that a batch touches, and the gradient of its summed loss for each."""
-        errors = logit_errors(self.logits(weights, bags), gold)
+    def gradient(self, weights: np.ndarray, bags: Bags, gold: np.ndarray) -> Gradient:
+        """The summed loss of a batch, and its gradient."""
+        loss, errors = loss_and_errors(self.logits(weights, bags), gold)
         touched, positions = np.unique(bags.ids, return_inverse=True)
-        return touched, sum_by(positions, errors[bags.rows], len(touched))
+        return Gradient(touched, sum_by(positions, errors[bags.rows], len(touched)), loss)
+
+
+def terms_of(view: str) -> tuple[str, str]:
+    """SQL for the hashes of a view's words, and for those of its measures."""
+    sets, measures = _VIEWS[view]
+    of_words = (f"transform({_WORD_SETS[name]}, w -> hash('{name}', w))" for name in sets)
+    of_measures = (f"hash('{name}', {_MEASURES[name]})" for name in measures)
+    return f"concat({', '.join(of_words)})", f"array({', '.join(of_measures)})"

@@ -1,8 +1,9 @@
-"""Trained models: applying them, saving them and loading any kind of saved model."""
+"""Trained models: fitting, applying and saving them, and loading any kind of saved model."""
 
 import io
 from collections.abc import Iterator, Mapping
-from dataclasses import asdict, dataclass
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
 from functools import cache
 from typing import Any, Self
 
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -17,26 +19,34 @@ from pyspark.sql.types import ArrayType, DoubleType
 from paireval import storage
 from paireval.models.batches import as_bags, as_lists
 from paireval.models.encoder import SubwordEncoder
-from paireval.models.frozen import PairModel, WordWeightsModel
+from paireval.models.frozen import JoinedWeightsModel, PairModel, WordWeightsModel
 from paireval.models.linear import WordClassifier
+from paireval.models.pipeline import PipelineClassifier
+from paireval.models.regression import convergence_of, softmax_regression
 from paireval.models.subwords import load_vocabulary
 from paireval.models.transformer import OnnxModel
+from paireval.operators.basics import TooManyRowsError
 from paireval.sources.tables import SCHEMAS, Tables
 
 Network = WordClassifier | SubwordEncoder
 
+PENALTY = 5.0
+
 _NETWORKS = {kind.__name__: kind for kind in (WordClassifier, SubwordEncoder)}
 _DESCRIPTION_FILE = "model.json"
 _WEIGHTS_FILE = "weights.npz"
 _MOST_BYTES_SHARED = 512 << 20
+# A table of word weights that takes up more is not even tried as a broadcast.
+_MOST_BYTES_FETCHED = 64 << 20
 
 
 @dataclass(frozen=True)
 class TrainedModel:
-    """A network with its weights."""
+    """A network with its weights and, if Spark ML found those, how that ``fit`` ended."""
 
     network: Network
     weights: np.ndarray
+    fit: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def length_budget(self) -> str:
@@ -50,7 +60,8 @@ class TrainedModel:
     def saved(self, spark: SparkSession, folder: str) -> Self:
         """Write the weights and a description with the class names, and read the model back."""
         storage.write_bytes(spark, f"{folder}/{_WEIGHTS_FILE}", pack(self.weights))
-        storage.write_record(spark, f"{folder}/{_DESCRIPTION_FILE}", describe(self.network))
+        description = {**describe(self.network), "fit": self.fit}
+        storage.write_record(spark, f"{folder}/{_DESCRIPTION_FILE}", description)
         return self.load(spark, folder)
 
     @classmethod
@@ -58,8 +69,9 @@ class TrainedModel:
         """Read what ``saved`` wrote."""
         saved = storage.read_record(spark, f"{folder}/{_DESCRIPTION_FILE}")
         fields = {name: tuple(v) if isinstance(v, list) else v for name, v in saved.items()}
-        network = _NETWORKS[fields.pop("kind")](**fields)
-        return cls(network, unpack(storage.read_bytes(spark, f"{folder}/{_WEIGHTS_FILE}")))
+        kind, fit = fields.pop("kind"), fields.pop("fit", {})
+        weights = unpack(storage.read_bytes(spark, f"{folder}/{_WEIGHTS_FILE}"))
+        return cls(_NETWORKS[kind](**fields), weights, fit)
 
 
 @dataclass(frozen=True)
@@ -77,6 +89,23 @@ class ModelPerGroup:
         return network.with_features(pairs).withColumn("logits", logits).drop("features")
 
 
+def fit_regression(
+    train: DataFrame, network: WordClassifier, penalty: float = PENALTY
+) -> TrainedModel:
+    """Fit the word classifier in one go, by ``softmax_regression``.
+
+    ``train`` has a class ``gold`` and the ``terms`` that the network gives. It is read several
+    times, so it should be materialised. Without rows, all weights are 0.
+    """
+    weights = network.initial_weights(seed=0)
+    if not (n_rows := train.count()):
+        return TrainedModel(network, weights)
+    hashing = HashingTF(numFeatures=network.n_features, inputCol="terms", outputCol="features")
+    fitted = softmax_regression(penalty, n_rows).fit(hashing.transform(train))
+    weights[:, : fitted.numClasses] = fitted.coefficientMatrix.toArray().T
+    return TrainedModel(network, weights, convergence_of(fitted))
+
+
 def share_weights(spark: SparkSession, models: Mapping[str, TrainedModel]) -> Broadcast:
     """Broadcast the packed weights of some models by name, unless they are too large for that."""
     packed = {name: pack(model.weights) for name, model in models.items()}
@@ -112,18 +141,28 @@ def load_model(tables: Tables, model: PairModel | str | None = None) -> PairMode
     """The model to score with: the one given, the one saved at a path, or the folder's own.
 
     A path holds a model that a training job saved, a Parquet table of word weights, or an ``.onnx``
-    file of a model that reads the data folder's ``subword_vocab``.
+    file of a model that reads the data folder's ``subword_vocab``. Word weights are broadcast if
+    they are few enough, and else joined.
     """
     if hasattr(model, "with_logits"):
         return model
     spark, path = tables.spark, model_origin(tables, model)
-    if not (storage.exists(spark, path) and storage.size_in_bytes(spark, path)):
+    if not (storage.exists(spark, path) and (size := storage.size_in_bytes(spark, path))):
         raise FileNotFoundError(f"There is no saved model at {path}: train one or name another")
     if path.endswith(".onnx"):
         return OnnxModel(path, load_vocabulary(tables.read("subword_vocab")))
     if not storage.is_file(spark, path) and storage.exists(spark, f"{path}/{_DESCRIPTION_FILE}"):
-        return TrainedModel.load(spark, path)
-    return WordWeightsModel(spark.read.schema(SCHEMAS["frozen_model"]).parquet(path))
+        kind = storage.read_record(spark, f"{path}/{_DESCRIPTION_FILE}")["kind"]
+        return (TrainedModel if kind in _NETWORKS else PipelineClassifier).load(spark, path)
+    if size <= _MOST_BYTES_FETCHED:
+        with suppress(TooManyRowsError):
+            return WordWeightsModel(read_word_weights(spark, path))
+    return JoinedWeightsModel(read_word_weights(spark, path))
+
+
+def read_word_weights(spark: SparkSession, path: str) -> DataFrame:
+    """A table like ``frozen_model``."""
+    return spark.read.schema(SCHEMAS["frozen_model"]).parquet(path)
 
 
 def describe(network: Network) -> dict[str, Any]:

@@ -19,6 +19,10 @@ Record = dict[str, Any]
 _RECORDS_PER_BATCH = 256
 
 
+class TooManyRowsError(ValueError):
+    """Something that was to be collected is too large for that."""
+
+
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, each given as ``name="SQL expression"``."""
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
@@ -61,7 +65,7 @@ def fetch_small(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Collect something that does not grow with the data, and fail if it proves to."""
     table = rows.limit(max_rows + 1).toArrow()
     if table.num_rows > max_rows:
-        raise ValueError(f"Too many rows in {what}: at most {max_rows:,} are supported")
+        raise TooManyRowsError(f"Too many rows in {what}: at most {max_rows:,} are supported")
     return table
 
 

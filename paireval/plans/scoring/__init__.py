@@ -5,7 +5,12 @@ from paireval.plans.scoring.evaluation import (
     evaluate_benchmark_test,
     publish_evidence,
 )
-from paireval.plans.scoring.pairs import normalisation_effect, sampled_accuracy, score_pairs
+from paireval.plans.scoring.pairs import (
+    normalisation_effect,
+    sampled_accuracy,
+    score_pairs,
+    score_pairs_by_join,
+)
 from paireval.plans.scoring.publishing import publish_results, republish_results
 from paireval.plans.scoring.submission import evaluate_native_files, predict_both_sets
 
@@ -20,4 +25,5 @@ __all__ = [
     "republish_results",
     "sampled_accuracy",
     "score_pairs",
+    "score_pairs_by_join",
 ]

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paireval.domain import CORPUS_SPLIT, EVALUATION_SPLITS, TEST
 from paireval.functions.numbers import percent
-from paireval.models.frozen import PairModel, predict
-from paireval.models.trained import load_model
+from paireval.models.frozen import JoinedWeightsModel, PairModel, predict
+from paireval.models.trained import load_model, model_origin, read_word_weights
 from paireval.operators.basics import aggregate
 from paireval.operators.metrics import class_counts
 from paireval.operators.sampling import sample_per_group
@@ -30,6 +30,18 @@ def score_pairs(
     return scored.selectExpr("split", "pair_id", "logits", "predicted AS predicted_label")
 
 
+def score_pairs_by_join(
+    spark: SparkSession, data_dir: str, *, corpus: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Score every pair with a table of word weights that no machine has to hold.
+
+    The result is that of ``score_pairs``, which takes this way by itself beyond two million words.
+    Use it directly where executors cannot spare the memory for a smaller table.
+    """
+    weights = read_word_weights(spark, model_origin(Tables(spark, data_dir), model))
+    return score_pairs(spark, data_dir, corpus=corpus, model=JoinedWeightsModel(weights))
+
+
 def sampled_accuracy(
     spark: SparkSession,
     data_dir: str,

@@ -31,7 +31,7 @@ _FIGURES = (
 _SELECTION = """corpus STRING, best_accuracy DOUBLE, selected_epoch DOUBLE,
     training STRUCT<
         n_train: BIGINT, n_validation: BIGINT, seed: BIGINT, epochs: INT, patience: INT,
-        learning_rate: DOUBLE, weight_decay: DOUBLE, updates_per_epoch: INT
+        learning_rate: DOUBLE, weight_decay: DOUBLE, batch_size: BIGINT
     >"""
 
 

@@ -1,6 +1,8 @@
 """The settings of an experiment, with defaults for three-class inference in Odia script."""
 
+import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 DEFAULT_LABEL_MAP = '{"entailment": 0, "neutral": 1, "contradiction": 2}'
 
@@ -23,13 +25,27 @@ class Target:
     tolerance: float = 2.0
 
 
+class Batching(NamedTuple):
+    """How some training rows are cut up: the rows in a batch, and the numbers of batches."""
+
+    n_rows: int
+    size: int
+    per_epoch: int
+    per_validation: int
+
+
 @dataclass(frozen=True)
 class Training:
     """How one model is trained.
 
-    An epoch is ``updates_per_epoch`` batches, each a Spark job over its share of all training rows;
-    more of them suit more data. ``patience`` is the number of validations in a row without a new
-    best accuracy after which training stops; None never stops early.
+    The weights take one update per ``batch_size`` rows. Each is a Spark job, so choose batches that
+    occupy the cluster. They are made smaller where an epoch would otherwise have fewer than
+    ``min_updates_per_epoch``, or no equal number between its validations.
+
+    With ``warm_up``, the learning rate rises to its peak over that share of the planned updates,
+    and then falls evenly to 0. ``max_gradient_norm`` limits the length of a batch's mean gradient.
+    ``patience`` is the number of validations in a row without a new best accuracy after which
+    training stops; None never stops early.
     """
 
     seed: int = 42
@@ -38,18 +54,35 @@ class Training:
     patience: int | None = 2
     learning_rate: float = 0.4
     weight_decay: float = 0.01
-    updates_per_epoch: int = 4
+    batch_size: int = 32_768
+    min_updates_per_epoch: int = 4
+    warm_up: float | None = None
+    max_gradient_norm: float | None = None
 
     def __post_init__(self) -> None:
-        for name in ("epochs", "validations_per_epoch", "updates_per_epoch"):
+        for name in ("epochs", "validations_per_epoch", "batch_size", "min_updates_per_epoch"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
-        if self.updates_per_epoch % self.validations_per_epoch:
-            raise ValueError("updates_per_epoch must be a multiple of validations_per_epoch")
         if self.patience is not None and self.patience < 1:
             raise ValueError("patience must be at least 1, or None")
+        if self.warm_up is not None and not 0 <= self.warm_up <= 1:
+            raise ValueError("warm_up must be a share from 0 to 1, or None")
+        if self.max_gradient_norm is not None and self.max_gradient_norm <= 0:
+            raise ValueError("max_gradient_norm must be above 0, or None")
+
+    def batching(self, n_rows: int) -> Batching:
+        """The batches of so many training rows."""
+        needed, n_validations = math.ceil(n_rows / self.batch_size), self.validations_per_epoch
+        per_validation = math.ceil(max(needed, self.min_updates_per_epoch) / n_validations)
+        per_epoch = per_validation * n_validations
+        size = self.batch_size if needed in (0, per_epoch) else math.ceil(n_rows / per_epoch)
+        return Batching(n_rows, size, per_epoch, per_validation)
 
-    @property
-    def updates_per_validation(self) -> int:
-        """How many batches lie between two validations."""
-        return self.updates_per_epoch // self.validations_per_epoch
+    def rate_at(self, update: int, n_rows: int) -> float:
+        """The learning rate of an update, counted from 1, in a run on so many rows."""
+        if self.warm_up is None:
+            return self.learning_rate
+        planned = self.epochs * self.batching(n_rows).per_epoch
+        peak = max(round(self.warm_up * planned), 1)
+        rising, falling = update / peak, (planned + 1 - update) / (planned + 1 - peak)
+        return self.learning_rate * min(rising, falling)

@@ -104,7 +104,7 @@ def test_an_experiment_whose_gate_now_fails_leaves_no_old_results(spark, tmp_pat
     data_dir = write_tables(tmp_path / "data", **tables)
 
     def run(folder):
-        short = Training(epochs=1, updates_per_epoch=1)
+        short = Training(epochs=1, min_updates_per_epoch=1)
         return rows_of(training.reproduce_end_to_end(spark, data_dir, folder, training=short))
 
     assert [row["corpus"] for row in run(out) if row["benchmark_accuracy"] is not None] == ["sound"]

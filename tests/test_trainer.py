@@ -8,12 +8,12 @@ import pyarrow as pa
 import pytest
 
 from paireval import storage
-from paireval.models import trained
+from paireval.models import trained, trainer
 from paireval.models.batches import as_bags, log_softmax
 from paireval.models.checkpoints import CheckpointStore, Run
 from paireval.models.encoder import SubwordEncoder
 from paireval.models.linear import WordClassifier
-from paireval.models.regression import fit_regression
+from paireval.models.shelves import Shelves
 from paireval.models.trainer import Trainer, train_one
 from paireval.operators.basics import derive
 from paireval.settings import Training
@@ -48,7 +48,8 @@ def test_gradients_match_finite_differences(network):
         return -log_softmax(network.logits(at, bags))[np.arange(3), gold].sum()
 
     analytic = np.zeros_like(weights)
-    rows, gradient = network.gradient(weights, bags, gold)
+    rows, gradient, summed_loss = network.gradient(weights, bags, gold)
+    assert summed_loss == pytest.approx(loss(weights))
     analytic[rows] = gradient
     for index in np.ndindex(weights.shape):
         nudge = np.zeros_like(weights)
@@ -124,10 +125,10 @@ def test_a_stop_while_a_checkpoint_is_written_over_repeats_no_epoch(
 
 def test_only_its_own_rows_and_settings_shape_a_model(spark, odd_dir, tmp_path, configure):
     examples = Tables(spark, odd_dir).examples()
-    settings = Training(epochs=1, validations_per_epoch=2, updates_per_epoch=2)
+    settings = Training(epochs=1, validations_per_epoch=2, min_updates_per_epoch=2)
     model_of = "IF(corpus = 'sound', 'own', 'other')"
-    with Trainer(examples, SMALL, settings, ["own", "other"], model_of) as trainer:
-        unbroken = trainer.fit(str(tmp_path / "a"))["own"]
+    with Trainer(examples, SMALL, settings, ["own", "other"], model_of) as both:
+        unbroken = both.fit(str(tmp_path / "a"))["own"]
     own = examples.where("corpus = 'sound'")
     other_seed = train_one(own, SMALL, replace(settings, seed=7), str(tmp_path / "c"))
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
@@ -144,7 +145,7 @@ def test_only_its_own_rows_and_settings_shape_a_model(spark, odd_dir, tmp_path,
 @pytest.mark.slow
 def test_the_number_of_partitions_does_not_change_the_model(spark, sample_dir, tmp_path):
     examples = Tables(spark, sample_dir).examples(["train", "validation"])
-    settings = Training(epochs=2, updates_per_epoch=2)
+    settings = Training(epochs=2, min_updates_per_epoch=2)
     few, many = (
         train_one(examples.repartition(n), SMALL, settings, str(tmp_path / str(n))) for n in (4, 64)
     )
@@ -153,12 +154,49 @@ def test_the_number_of_partitions_does_not_change_the_model(spark, sample_dir, t
     np.testing.assert_allclose(few.last_model.weights, many.last_model.weights, atol=1e-6)
 
 
+def test_updates_follow_the_rows_and_the_rate_follows_the_updates():
+    settings = Training(epochs=2, batch_size=32, learning_rate=1.8, warm_up=0.2)
+    sizes_and_numbers = [settings.batching(n_rows)[1:3] for n_rows in (10, 129, 10**9)]
+    assert sizes_and_numbers == [(3, 4), (32, 5), (32, 31_250_000)]
+    assert replace(settings, validations_per_epoch=2).batching(129)[1:] == (22, 6, 3)
+    rates = [settings.rate_at(update, 129) for update in range(1, 12)]
+    assert rates == pytest.approx([0.9, 1.8, 1.6, 1.4, 1.2, 1, 0.8, 0.6, 0.4, 0.2, 0])
+
+
+def test_a_long_gradient_is_shortened_to_the_limit():
+    def state_after(gradient, **settings):
+        run = Run.starting_at(np.zeros((1, 2)), SMALL, Training(**settings), 10, 0)
+        run.descend(np.array([0]), np.array([gradient]), n_examples=10)
+        return run.state.tolist()
+
+    assert state_after([30.0, 40.0], max_gradient_norm=1) == state_after([6.0, 8.0])
+    assert state_after([3.0, 4.0], max_gradient_norm=1) == state_after([3.0, 4.0])
+
+
+def test_every_row_is_in_one_batch_of_the_stated_size(spark):
+    rows = derive(spark.range(600), model="'m'", pair_id="id", gold="0", features="array(int(id))")
+    shelves = Shelves(rows, {"m": Training(batch_size=32).batching(600)}, seed=1)
+    batches = [[row.features[0] for row in shelves.read({"m": n}).collect()] for n in range(20)]
+    assert [len(batch) for batch in batches] == [32] * 18 + [24, 0]
+    assert sorted(sum(batches, [])) == list(range(600)) and max(batches[0]) > 300
+    assert not set(shelves.read({"m": 0}).inputFiles()) & set(shelves.read({"m": 18}).inputFiles())
+
+
+def test_it_does_not_matter_where_the_sums_are_added_up(spark, odd_dir, tmp_path, monkeypatch):
+    examples = Tables(spark, odd_dir).examples(["train"])
+    settings = Training(epochs=1, min_updates_per_epoch=2)
+    on_driver = train_one(examples, SMALL, settings, str(tmp_path / "a"))
+    monkeypatch.setattr(trainer, "_MOST_SUMS_COLLECTED", 0)
+    shuffled = train_one(examples, SMALL, settings, str(tmp_path / "b"))
+    np.testing.assert_allclose(on_driver.state, shuffled.state, atol=1e-6)
+
+
 def test_spark_ml_fits_the_weights_that_the_network_applies(spark, odd_dir):
     train = Tables(spark, odd_dir).examples(["train"]).where("gold IS NOT NULL")
-    weights = fit_regression(SMALL.with_terms(train), SMALL, penalty=50.0).weights
+    weights = trained.fit_regression(SMALL.with_terms(train), SMALL, penalty=50.0).weights
     rows = SMALL.with_features(train).toArrow()
     bags, gold = as_bags(rows["features"].combine_chunks()), rows["gold"].to_numpy()
-    touched, gradient = SMALL.gradient(weights, bags, gold)
+    touched, gradient, _ = SMALL.gradient(weights, bags, gold)
     assert np.abs(gradient).max() > 1 and np.abs(gradient + 50 * weights[touched]).max() < 0.1
 
 

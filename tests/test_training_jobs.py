@@ -1,6 +1,7 @@
 """The training jobs learn something that holds on held-out rows, and leave what they promise."""
 
 import json
+import math
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from paireval.models.head import RefittedModel
 from paireval.models.trained import TrainedModel, load_model
-from paireval.plans import datasets, runs, scoring, training
+from paireval.plans import datasets, datasets, runs, scoring, training
 from paireval.plans.training import per_corpus
 from paireval.settings import Training
 from paireval.sources.tables import Tables
@@ -42,7 +43,15 @@ def test_the_saved_model_is_the_selected_one(spark, sample_dir, out, job):
     assert selected == max(history, key=lambda epoch: epoch.eval_accuracy)
     assert selected.eval_accuracy > LEARNED
     assert selected.n_train == len(labelled(sample_dir, "train"))
-    assert json.loads((out / "train_results.json").read_text())["selected_epoch"] == selected.epoch
+    record = json.loads((out / "train_results.json").read_text())
+    assert record["selected_epoch"] == selected.epoch and record["n_parameters"]
+    if job is training.fine_tune_encoder:
+        per_epoch = math.ceil(selected.n_train / selected.batch_size)
+        assert all(row.step == row.epoch * per_epoch and row.vector_shift > 0 for row in history)
+        assert record["restored_best"]["eval_accuracy"] == selected.eval_accuracy
+        encoded = datasets.encode_pairs(spark, sample_dir)
+        ids = dict(encoded.select("pair_id", "token_ids").collect())
+        assert selected.n_tokens == sum(len(ids[n]) for n in labelled(sample_dir, "train"))
     summary, stop = runs.stage_stats(spark, out).first(), runs.early_stop(spark, out).first()
     assert (summary.selected_epoch, summary.selected_step) == (selected.epoch, stop.kept_step)
     assert summary.runtime_minutes > 0
@@ -68,16 +77,16 @@ def test_training_records_its_checks_and_sets_unlabelled_rows_aside(spark, odd_d
 def test_fine_tuning_can_start_from_given_embeddings(spark, odd_dir, tmp_path, out):
     path = tmp_path / "embeddings.parquet"
     pq.write_table(pa.table({"piece": ["a", "unlisted"], "vector": [[3.0, 4.0], [1.0, 0.0]]}), path)
-    still = Training(epochs=1, updates_per_epoch=1, learning_rate=0)
+    still = Training(epochs=1, min_updates_per_epoch=1, learning_rate=0)
     training.fine_tune_encoder(spark, odd_dir, out, training=still, embeddings=str(path))
     saved = TrainedModel.load(spark, str(out / "model"))
     assert (saved.network.width, saved.network.origin) == (2, str(path))
     assert saved.weights[saved.network.vocabulary["a"]].tolist() == [3, 4]
 
-    # A word far beyond any length budget still reaches the model.
-    endings = [{"premise": "4 " * 500 + ending, "hypothesis": "4"} for ending in ("4", "a")]
-    without, with_a = saved.with_logits(spark.createDataFrame(endings)).collect()
-    assert without.logits != with_a.logits
+    # Three markers and the hypothesis leave the premise 124 of the 128 tokens.
+    endings = [{"premise": "4 " * n + "a", "hypothesis": "4"} for n in (123, 124, 500)]
+    last_kept, first_cut, far_out = saved.with_logits(spark.createDataFrame(endings)).collect()
+    assert last_kept.logits != first_cut.logits == far_out.logits
 
     pq.write_table(pa.table({"piece": ["unlisted"], "vector": [[1.0, 0.0]]}), path)
     with pytest.raises(ValueError, match="no piece"):
