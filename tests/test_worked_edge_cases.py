@@ -8,9 +8,9 @@ from paireval.plans import datasets, results, scoring
 from tests.odd_tables import START, write_tables
 from tests.test_worked_examples import check, table
 
-KA = "କ"
+KA = "\u0b15"
 # One letter, and the letter and mark that it becomes in NFC.
-RRA, DDA_NUKTA = "ଡ଼", "ଡ଼"
+RRA, DDA_NUKTA = "\u0b5c", "\u0b21\u0b3c"
 
 
 def of_corpus(names, *rows):
@@ -27,20 +27,20 @@ def texts_dir(tmp_path_factory):
         tmp_path_factory.mktemp("texts"),
         benchmark_pairs=of_corpus(
             "pair_id split premise hypothesis label",
-            (5, "train", "a \x1cb", "x", 0),
+            (5, "train", "a\u00a0\x1cb", "x", 0),
             (3, "train", "a b ", "x", 2),
             (9, "train", "a b", "x", None),
-            (-7, "train", None, " 　", 7),
+            (-7, "train", None, " \u3000", 7),
             (8, "train", "", None, None),
             (1, "test", "a b", "x", 0),
-            (2, "test", "a␟", "b", 1),
-            (4, "test", "a", "␟b", 1),
+            (2, "test", "a\u241f", "b", 1),
+            (4, "test", "a", "\u241fb", 1),
         ),
         native_pairs=of_corpus(
             "pair_id premise hypothesis label",
             (20, RRA, "NA", " Entailment"),
             (21, DDA_NUKTA, "NA", "entailment"),
-            (22, "​", KA * 2, "1.5"),
+            (22, "\u200b", KA * 2, "1.5"),
             (23, "12", "\t", None),
             (24, "12", "13", ""),
             (25, "12", "14", " +07.00"),
@@ -51,9 +51,9 @@ def texts_dir(tmp_path_factory):
 def test_duplicate_pairs(spark, texts_dir):
     check(
         datasets.duplicate_pairs(spark, texts_dir),
-        ("c", "train", 3, "a b␟x", 3, [0, 2], True),
-        ("c", "train", -7, "␟", 2, [], False),
-        ("c", "native_test", 20, f"{DDA_NUKTA}␟NA", 2, [0], False),
+        ("c", "train", 3, "a b\u241fx", 3, [0, 2], True),
+        ("c", "train", -7, "\u241f", 2, [], False),
+        ("c", "native_test", 20, f"{DDA_NUKTA}\u241fNA", 2, [0], False),
     )
 
 
@@ -69,7 +69,7 @@ def test_empty_text_rows(spark, texts_dir):
 def test_first_n_cap(spark, texts_dir):
     check(
         datasets.first_n_cap(spark, texts_dir, size=2),
-        ("c", -7, 0, None, " 　", 7),
+        ("c", -7, 0, None, " \u3000", 7),
         ("c", 3, 1, "a b ", "x", 2),
     )
     everything = datasets.first_n_cap(spark, texts_dir).select("pair_id", "idx")
@@ -95,7 +95,7 @@ def test_normalise_text(spark, texts_dir):
         ("train", 9, "a b", "x", False),
         ("native_test", 20, DDA_NUKTA, "NA", True),
         ("native_test", 21, DDA_NUKTA, "NA", False),
-        ("native_test", 22, "​", KA * 2, False),
+        ("native_test", 22, "\u200b", KA * 2, False),
     )
 
 
@@ -137,7 +137,7 @@ def test_normalisation_effect(spark, tmp_path):
             "pair_id split hypothesis label",
             (1, "test", RRA, 1),
             (2, "test", f"{RRA} no", 2),
-            (3, "test", "　no\n", 1),
+            (3, "test", "\u3000no\n", 1),
             (4, "test", None, 0),
             (5, "test", RRA, None),
             (6, "train", RRA, 1),
