@@ -10,8 +10,10 @@ A tokenizer holds the content of its file, so it can be broadcast and executors
 
 import os
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cached_property
-from itertools import batched
+from itertools import batched, pairwise
+from operator import itemgetter
 from pathlib import Path
 from typing import Any
 
@@ -26,7 +28,7 @@ from paireval.llm.texts import Ragged, binaries, bounds_of, encoded
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _REMEMBERED_BYTES = 48 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 1024
 _IDS = pa.large_list(pa.int32())
 _NO_WORDS = pa.record_batch({"word": pa.array([], pa.large_binary()), "ids": pa.array([], _IDS)})
 
@@ -74,7 +76,7 @@ class Tokenizer(ABC):
         """The bytes of every token, by id."""
 
     @abstractmethod
-    def _encode(self, words: list[str]) -> list[list[int]]:
+    def _encode(self, words: Sequence[str]) -> pa.Array:
         """The ids of each stretch of input."""
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -102,8 +104,7 @@ class Tokenizer(ABC):
         rows[rows < 0] = len(self._known) + np.arange(len(new))
 
         texts = (word.decode(errors="replace") for word in new.to_numpy(zero_copy_only=False))
-        ids = [pa.array(self._encode(list(some)), _IDS) for some in batched(texts, _WORDS_PER_CALL)]
-        if ids:
+        if ids := list(map(self._encode, batched(texts, _WORDS_PER_CALL))):
             learnt = pa.record_batch({"word": new, "ids": pa.concat_arrays(ids)})
             self._known = pa.concat_batches([self._known, learnt])
         return self._known["ids"].take(rows)
@@ -149,8 +150,22 @@ class JsonTokenizer(Tokenizer):
         model.encode_special_tokens = self._special_as_text
         return model
 
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        return [each.ids for each in self._model.encode_batch_fast(words, add_special_tokens=False)]
+    def _encode(self, words: Sequence[str]) -> pa.Array:
+        """A call costs as much as a word, so words go together wherever they cannot merge."""
+        runs = [[words[0]]]
+        for before, word in pairwise(words):
+            if word[0] == " " and not before[-1].isspace():
+                runs[-1].append(word)
+            else:
+                runs.append([word])
+        ids, firsts = [], []
+        for run in runs:
+            encoding = self._model.encode("".join(run), add_special_tokens=False)
+            starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            firsts.append(len(ids) + np.searchsorted(starts, bounds_of([*map(len, run)])[:-1]))
+            ids += encoding.ids
+        bounds = np.concatenate([*firsts, [len(ids)]])
+        return pa.LargeListArray.from_arrays(bounds, pa.array(ids, _IDS.value_type))
 
 
 class PieceTokenizer(Tokenizer):
@@ -173,5 +188,6 @@ class PieceTokenizer(Tokenizer):
     def _model(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self._content)
 
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        return self._model.encode([word.removeprefix(" ") for word in words], num_threads=1)
+    def _encode(self, words: Sequence[str]) -> pa.Array:
+        bare = [word.removeprefix(" ") for word in words]
+        return pa.array(self._model.encode(bare, num_threads=1), _IDS)
