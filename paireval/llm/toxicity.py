@@ -34,11 +34,12 @@ from paireval.llm.texts import (
     folding,
     slices,
 )
+from paireval.operators import joins
 from paireval.operators.basics import aggregate, fetch_small, project
 
 NGRAM_LENGTHS = (2, 4, 6, 8)
 
-# White space and sentence marks end a word. Signs that may stand for a letter, like $ and *, do not.
+# White space and sentence marks end a word. Signs that may stand for letters, like $ and *, do not.
 _BY_WORD_ENDS = folding(b'\t\n\v\f\r.,;:!?"()')
 _MOST_OCCURRENCES = 3
 _SMOOTHING = 1.0
@@ -105,7 +106,6 @@ def fit_toxicity(
     label_column: str = "toxic",
     ngram_lengths: Sequence[int] = NGRAM_LENGTHS,
     miss_cost: float = 3.0,
-    max_features: int = 65_536,
     max_fit_rows: int = 50_000,
     max_fit_entries: int = 3_000_000,
     seed: int = 0,
@@ -116,23 +116,36 @@ def fit_toxicity(
     ``max_fit_rows``, and of fewer if those could hold more than ``max_fit_entries`` features.
     In that fit, missing a toxic document costs as much as flagging ``miss_cost`` clean ones.
 
+    Every n-gram with enough evidence is a feature. One that is not in the sample would get a weight
+    of exactly 0, so leaving it out changes no score and bounds the model by the sample. If the
+    features are too many to broadcast, a join finds those that the sample holds.
+
     Null and contradictory labels are ignored, as are those without a document. If the labels are
     too few to show any toxic n-gram, the model gives every text the same score below 0.5.
     """
     labelled = join_labels(id_and_text(documents), usable_labels(labels, label_column))
     n_clean, n_toxic = labelled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
     telling = _telling_ngrams(_count_ngrams(labelled, ngram_lengths), n_clean, n_toxic)
-    telling = fetch_small(settle(telling.limit(max_features)), max_features, "the n-grams")
-    hashes = telling["ngram"].to_numpy().view(np.uint64)
-    ngrams = Ngrams(ngram_lengths, hashes, telling["log_ratio"].to_numpy())
-    if not len(telling):
-        return ToxicityModel(ngrams, Linear(np.zeros(0), -math.log(2 + n_clean / (n_toxic + 1))))
-
-    n_entries = _MOST_OCCURRENCES * pc.sum(pc.add(telling["clean"], telling["toxic"])).as_py()
-    n_rows = min(max_fit_rows, max_fit_entries * (n_clean + n_toxic) // n_entries)
+    telling = settle(telling)
+    n_telling, n_held = telling.selectExpr("count(*)", "sum(clean + toxic)").first()
+    if not n_telling:
+        nothing = Ngrams(ngram_lengths, np.zeros(0, np.uint64), np.zeros(0))
+        return ToxicityModel(nothing, Linear(np.zeros(0), -math.log(2 + n_clean / (n_toxic + 1))))
+
+    n_rows = max_fit_entries * (n_clean + n_toxic) // (_MOST_OCCURRENCES * n_held)
+    n_rows = min(max_fit_rows, n_rows)
     drawn = bounded_sample(labelled.select("doc_id").distinct(), "doc_id", n_rows, seed)
     sample = labelled.join(drawn.hint("broadcast"), "doc_id")
+    if n_telling > joins.BROADCAST_ROWS:
+        telling = telling.join(_count_ngrams(sample, ngram_lengths), "ngram", "left_semi")
+    telling = fetch_small(telling, max(max_fit_entries, joins.BROADCAST_ROWS), "the n-grams")
+    telling = telling.sort_by("ngram")
+    hashes = telling["ngram"].to_numpy().view(np.uint64)
+    ngrams = Ngrams(ngram_lengths, hashes, telling["log_ratio"].to_numpy())
     features, targets = _fetch_features(sample, ngrams, n_rows)
+    held, columns = np.unique(features.columns, return_inverse=True)
+    ngrams = Ngrams(ngram_lengths, ngrams.hashes[held], ngrams.log_ratios[held])
+    features = Indicators(features.rows, columns, len(targets), ngrams.log_ratios)
     costs = np.where(targets, miss_cost, 1.0)
     linear = fit_logistic(features, targets, importance=costs, penalty=_PENALTY, non_negative=True)
     return ToxicityModel(ngrams, linear)
@@ -153,7 +166,7 @@ def _count_ngrams(labelled: DataFrame, lengths: Sequence[int]) -> DataFrame:
 
 
 def _telling_ngrams(counts: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
-    """The n-grams that point to toxicity, with their ``log_ratio``, the best attested first."""
+    """The n-grams that point to toxicity, with their ``log_ratio``."""
 
     def log_rate(holding: str, total: int) -> str:
         return f"ln(({holding} + {_SMOOTHING}D) / {total + 2 * _SMOOTHING}D)"
@@ -169,8 +182,7 @@ def _telling_ngrams(counts: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
         log_ratio=f"{log_rate('toxic', n_toxic)} - {log_rate('clean', n_clean)}",
         evidence=f"2 * ({apart} - ({log_likelihood('clean + toxic', n_clean + n_toxic)}))",
     )
-    telling = rated.where(f"log_ratio >= {_LEAST_LOG_RATIO} AND evidence >= {_LEAST_EVIDENCE}")
-    return telling.orderBy(F.desc("evidence"), "ngram")
+    return rated.where(f"log_ratio >= {_LEAST_LOG_RATIO} AND evidence >= {_LEAST_EVIDENCE}")
 
 
 def _fetch_features(sample: DataFrame, ngrams: Ngrams, limit: int) -> tuple[Indicators, np.ndarray]:

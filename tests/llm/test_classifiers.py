@@ -1,18 +1,23 @@
 """The quality and toxicity classifiers, on documents whose labels they did not see."""
 
+import math
 import random
+from collections import Counter
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from paireval.llm import quality as co_training
 from paireval.llm.frames import join_labels
-from paireval.llm.logistic import Indicators, fit_logistic, probability
+from paireval.llm.logistic import Indicators, Linear, fit_logistic, probability
 from paireval.llm.quality import fit_quality
 from paireval.llm.toxicity import fit_toxicity
 from paireval.operators import bloom, joins
 from paireval.operators.basics import project
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import (
     INSULTS,
     LABELS,
@@ -21,6 +26,7 @@ from tests.llm.corpora import (
     labelled_corpus,
     odd_documents,
     prose,
+    words_of,
 )
 
 # Null, out of range, contradictory, repeated and without a document.
@@ -61,6 +67,45 @@ def test_toxicity_is_learnt_and_cannot_be_diluted(spark):
     assert len(held.columns) and held.scale[held.columns] == pytest.approx(ratio)
 
 
+def test_the_features_are_those_of_a_plain_count_of_ngrams(spark):
+    def ngrams(text):
+        padded = [f" {word} " for word in text.lower().replace("!", "").split()]
+        return Counter(w[i : i + n] for w in padded for n in (4, 6) for i in range(len(w) - n + 1))
+
+    rows, labels = labelled_corpus(300)
+    sizes, holding = Counter(label["toxic"] for label in labels), [Counter(), Counter()]
+    for row, label in zip(rows, labels):
+        holding[label["toxic"]].update(set(ngrams(row["text"])))
+    ratios = {}
+    for ngram in holding[1]:
+        held, share = [own[ngram] for own in holding], sum(own[ngram] for own in holding) / 300
+        cells = [(held[k], share * sizes[k]) for k in (0, 1)]
+        cells += [(sizes[k] - held[k], (1 - share) * sizes[k]) for k in (0, 1)]
+        ratio = math.log((held[1] + 1) / (sizes[1] + 2) * (sizes[0] + 2) / (held[0] + 1))
+        if ratio >= 2 and 2 * sum(n * math.log(n / due) for n, due in cells if n) >= 15:
+            ratios[ngram] = ratio
+
+    model = fit_toxicity(frame(spark, rows), frame(spark, labels, LABELS), ngram_lengths=(4, 6))
+    assert sorted(model.ngrams.log_ratios) == pytest.approx(sorted(ratios.values()))
+    texts = [row["text"] for row in rows] + [f"{INSULTS[0]} " * 5]
+    summed = [sum(min(n, 3) * ratios.get(g, 0) for g, n in ngrams(text).items()) for text in texts]
+    assert model.ngrams.features(pa.array(texts)) @ np.ones(len(ratios)) == pytest.approx(summed)
+
+    undecided = replace(model, linear=Linear(np.zeros(len(ratios)), 0.0))
+    assert undecided.score(frame(spark, rows[:1])).collect() == [(0, 0.5, 1)]
+    assert undecided.drop_toxic(frame(spark, rows[:1])).isEmpty()
+
+
+def test_features_too_many_to_broadcast_change_no_score(spark, monkeypatch):
+    rows, labels = labelled_corpus(300)
+    documents, labels = frame(spark, rows), frame(spark, labels, LABELS)
+    broadcast = fit_toxicity(documents, labels, max_fit_rows=10)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 8)
+    joined = fit_toxicity(documents, labels, max_fit_rows=10)
+    assert 8 < len(joined.ngrams.hashes) == len(broadcast.ngrams.hashes)
+    assert_same_rows(joined.score(documents), rows_of(broadcast.score(documents)))
+
+
 def test_recurring_abuse_outweighs_a_lone_lookalike_whatever_its_punctuation(spark):
     # The stem is made up for the test. One clean document in thirty has a harmless word with it.
     rng, stem = random.Random(14), "grubnix"
@@ -117,6 +162,35 @@ def test_the_views_teach_each_other_and_tell_junk_from_prose(spark):
     assert metadata_error(scores) < metadata_error(alone)
 
 
+def test_a_round_teaches_exactly_the_documents_that_a_view_is_sure_of(spark):
+    rows, labels = labelled_corpus(500)
+    documents, given = frame(spark, rows), frame(spark, labels[:120], LABELS)
+    untaught = fit_quality(documents, given, rounds=0)
+    expected = Counter()
+    for row in rows_of(untaught.score(documents))[120:]:
+        beliefs = {view: row[f"{view}_score"] for view in co_training.VIEWS}
+        log_odds = np.array([[math.log(p / (1 - p)) for p in beliefs.values()]])
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-untaught.combined(log_odds)[0])))
+        sure = {view: p > 0.5 for view, p in beliefs.items() if max(p, 1 - p) >= 0.85}
+        if len(set(sure.values())) == 1:
+            expected.update(sure.keys())
+    assert fit_quality(documents, given, rounds=1, confidence=0.85).taught == [expected]
+
+
+def test_the_content_view_is_a_plain_count_of_bytes_and_words():
+    texts = [row["text"] for row in labelled_corpus(20)[0] + odd_documents()]
+    for text, found in zip(texts, co_training._content_shares(pa.array(texts)), strict=True):
+        raw, words = (text or "").encode(), words_of(text)
+        by_byte, pairs = Counter(min(byte, 128) for byte in raw), list(pairwise(words))
+        n_bytes, n_words = max(len(raw), 1), max(len(words), 1)
+        repeats = [len(each) - len(set(each)) for each in (words, pairs)]
+        repeats.append(sum(first == second for first, second in pairs))
+        measures = [*(n / n_words for n in repeats), len(words) / n_bytes, n_words**-0.5]
+        assert found[:129] ** 2 == pytest.approx([by_byte[byte] / n_bytes for byte in range(129)])
+        assert sum(found[129:-5] ** 2) == pytest.approx(len(words) / n_words)
+        assert found[-5:] == pytest.approx(measures)
+
+
 def test_without_labels_nothing_is_rejected(spark):
     documents, labels = frame(spark, odd_documents()), frame(spark, [], LABELS)
     quality = fit_quality(documents, labels, rounds=1).score(documents)
