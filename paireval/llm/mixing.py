@@ -4,17 +4,21 @@ Each source is a queue of its documents in shuffled order, repeated for as many
 allowed. A document's virtual finish time is the number of words in its queue up to its end, divided
 by the source's share of the mix. All queues are range-sorted into one stream by finish time, and
 the stream is cut at the budget. Any beginning of that stream has the proportions of the whole.
+
+The document in which a source reaches its target is queued as two pieces, cut there. Otherwise a
+long one would finish too late, and its source would lose all that it still had to give.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paireval.functions.literals import array_of, literal, mapped
 from paireval.llm.frames import settle, with_running_totals
-from paireval.llm.texts import word_count
-from paireval.operators.basics import aggregate, project
+from paireval.llm.texts import first_words, word_count
+from paireval.operators.basics import aggregate, derive, project
 from paireval.operators.joins import lookup_join
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -29,8 +33,9 @@ class Mix:
     """The outcome of ``mix_sources``.
 
     ``sources`` has source, source_size, weight and target. ``stream`` has a row for each time that
-    a document is taken: doc_id, source, epoch (from 0), size, finish_time and first_word, its place
-    in the mix. ``sizes`` has the input rows' doc_id, source and size.
+    a document, or a piece of it, is taken: doc_id, source, epoch (from 0), size, n_words (of the
+    piece), repeats (of the row), finish_time and first_word, its place in the mix. ``sizes`` has
+    the input rows' doc_id, source and size.
     """
 
     sources: DataFrame
@@ -39,25 +44,33 @@ class Mix:
     seed: int
 
     def usage(self) -> DataFrame:
-        """For every input row: doc_id, size, source_size, target, taken (words), source, copies."""
-        rows = project(self.sizes.join(self._copies(), "entry", "left"), "*", queue=_QUEUE)
+        """For every input row: doc_id, size, source_size, target, taken (words) and source."""
+        taken = self._taken().drop("size")
+        rows = project(self.sizes.join(taken, "entry", "left"), "*", queue=_QUEUE)
         targets = project(self.sources, ["source_size", "target"], queue=_QUEUE)
         return project(
             lookup_join(rows, targets, ["queue"], spread_by="entry"),
-            ["doc_id", "size", "source_size", "target"],
-            taken="size * coalesce(copies, 0)",
-            source="source",
-            copies="coalesce(copies, 0)",
+            ["doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"],
         )
 
     def take_from(self, documents: DataFrame) -> DataFrame:
-        """The mixed documents with all their columns, each as often as the mix takes it."""
+        """The mixed documents with all their columns, each as often as the mix takes it.
+
+        Where it takes only a beginning, the text ends after that word, and n_chars follows suit.
+        """
         rows = project(documents, entry=_entry(self.seed), given="struct(*)")
-        taken = rows.join(self._copies(), "entry")
-        return project(taken, "given", epoch="explode(sequence(1L, copies))").select("given.*")
+        rows = rows.join(self._taken(), "entry")
+        rows = project(rows, "*", owed="explode(sequence(taken, 1, -size))")
+        beginning = first_words("given.text", "owed")
+        rows = project(rows, "given", text=f"IF(owed < size, {beginning}, NULL)")
+        given = F.col("given").withField("text", F.coalesce("text", "given.text"))
+        if "n_chars" in documents.columns:
+            n_chars = F.length("text").cast(documents.schema["n_chars"].dataType)
+            given = given.withField("n_chars", F.coalesce(n_chars, "given.n_chars"))
+        return rows.select(given.alias("given")).select("given.*")
 
-    def _copies(self) -> DataFrame:
-        return aggregate(self.stream, ["entry"], copies="count(*)")
+    def _taken(self) -> DataFrame:
+        return aggregate(self.stream, ["entry"], size="max(size)", taken="sum(n_words)")
 
 
 def mix_sources(
@@ -68,18 +81,18 @@ def mix_sources(
     max_epochs: int = 3,
     seed: int = 0,
 ) -> Mix:
-    """Mix whole documents so that the words of each ``source`` come near its weight's share.
+    """Mix documents so that each ``source`` has its weight's share of the words.
 
     ``weights`` go by name, with 0 for sources that are not named. A sequence is instead dealt out
     repeatedly over the sources in code point order, with null last. The budget is ``budget_share``
     of all words. A source's target stops at ``max_epochs`` times its size, and the excess goes to
-    the others by weight. A source falls short of its target by less than one document, and what
-    the sources leave that way is shared out likewise. Equal input gives an equal mix.
+    the others by weight. Every source gets its target, rounded down, of which at most one document
+    is only a beginning; the few words left go to whatever is next. Equal input gives an equal mix.
 
-    A null source is a source of its own. Null and wordless texts are never taken; long ones are
-    taken whole or not at all. Equal finish times go by source. Rows that repeat a doc_id, a source
-    and a text all count, and are taken together; doc_id may be null. Other columns are ignored,
-    and no rows give an empty mix.
+    A null source is a source of its own. Null and wordless texts are never taken; a text longer
+    than its source's target is cut at that target. Equal finish times go by source. Rows that
+    repeat a doc_id, a source and a text all count, and are taken and cut alike; doc_id may be null.
+    Other columns are ignored, and no rows give an empty mix.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("A mix needs a budget that is not negative, and at least one epoch")
@@ -95,23 +108,32 @@ def mix_sources(
     level = _words_per_weight(sources, capacity, budget)
     sources = project(sources, "*", target=f"least({capacity}, weight * {literal(level)})")
 
-    entries = aggregate(sizes.where("size > 0"), ["entry", "doc_id", "source"], size="sum(size)")
-    entries = with_running_totals(entries, [*_BY_SOURCE, "entry.draw", "doc_id"], ahead="size")
+    entries = aggregate(sizes.where("size > 0"), sizes.columns, repeats="count(*)")
+    shuffled = [*_BY_SOURCE, "entry.draw", "doc_id"]
+    entries = with_running_totals(entries, shuffled, ahead="size * repeats")
     served = project(sources.where("target > 0"), "*", queue=_QUEUE).drop("source")
     queues = lookup_join(project(entries, "*", queue=_QUEUE), served, ["queue"], spread_by="entry")
     queues = project(queues, "*", epoch=f"explode(sequence(0, {max_epochs - 1}))")
-    queued = "(epoch * source_size + ahead - source_start + size)"
-    queues = project(
-        queues,
-        ["entry", "doc_id", "source", "epoch", "size", "rank"],
-        queued=queued,
-        finish_time=f"{queued} / target * {literal(budget)}",
-    )
-    stream = with_running_totals(queues, ["finish_time", "rank", "queued"], first_word="size")
-    stream = stream.where(f"first_word + size <= {literal(budget)}").drop("rank", "queued")
+    pieces = _in_pieces(project(queues, "*", before="epoch * source_size + ahead - source_start"))
+    finish_time = f"queued / target * {literal(budget)}"
+    turn = ["entry", "doc_id", "source", "epoch", "size", "n_words", "repeats"]
+    pieces = project(pieces, [*turn, "rank", "queued", "target"], finish_time=finish_time)
+    in_turn = ["finish_time", "rank", "queued"]
+    stream = with_running_totals(pieces, in_turn, first_word="n_words * repeats")
+    excess = f"greatest(n_words - ({int(budget)}L - first_word) div repeats, 0)"
+    stream = derive(stream, n_words=f"n_words - {excess}", queued=f"queued - {excess} * repeats")
+    stream = project(stream.where("n_words > 0"), [*turn, "first_word"], finish_time=finish_time)
     return Mix(sources.drop("rank", "source_start"), stream, sizes, seed)
 
 
+def _in_pieces(queues: DataFrame) -> DataFrame:
+    """Cut at the targets. A piece has ``n_words``, and its queue ``queued`` words up to its end."""
+    cut = "greatest(least((floor(target) - before) div repeats, size), 0)"
+    sides = "stack(2, cut, cut, size - cut, size) AS (n_words, stop)"
+    pieces = project(project(queues, "*", cut=cut), ["*", sides]).where("n_words > 0")
+    return project(pieces, "*", queued="before + stop * repeats")
+
+
 def _entry(seed: int) -> str:
     """What tells a document from all others; ``draw`` is also its place in the shuffle."""
     draw = f"xxhash64({seed}, bigint(doc_id), string(text))"

@@ -68,6 +68,11 @@ def word_list(text: str) -> str:
     return f"regexp_extract_all(coalesce({text}, ''), {WORD_PATTERN}, 0)"
 
 
+def first_words(text: str, n_words: str) -> str:
+    """SQL for a text up to the end of one of its words."""
+    return rf"regexp_extract({text}, concat(r'\A(?:\s*+\S++){{', {n_words}, '}}+'), 0)"
+
+
 def folding(separators: bytes) -> bytes:
     """A byte translation that lower-cases A to Z and turns the separators into spaces."""
     return bytes(_SPACE if byte in separators else byte for byte in bytes(range(256)).lower())

@@ -45,10 +45,12 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, out):
 
     size = {row["doc_id"]: len(words_of(row["text"])) for row in rows}
     assert Counter(piece["doc_id"] for piece in pieces) == ids["mixing"]
-    assert all(piece["n_words"] == size[piece["doc_id"]] for piece in pieces)
+    cut = Counter(piece["source"] for piece in pieces if piece["n_words"] != size[piece["doc_id"]])
+    assert max(cut.values()) == 1
+    assert sum(p["n_words"] for p in pieces) == sum(map(size.get, ids["near_duplicates"]))
     assert len({(piece["bin_id"], piece["doc_id"]) for piece in pieces}) == len(pieces)
     words = {s: sum(p["n_words"] for p in pieces if p["source"] == s) for s in ("books", "web")}
-    assert 2.4 < words["books"] / words["web"] < 2.6
+    assert 2.49 < words["books"] / words["web"] < 2.51
 
 
 def test_every_stage_takes_odd_rows_and_no_rows(spark, tmp_path):
@@ -68,3 +70,17 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, tmp_path):
     assert len(unique) == len(odd) - 2
     assert mixed and all(words_of(row["text"]) for row in mixed)
     assert sum(p["n_words"] for p in pieces) == sum(len(words_of(row["text"])) for row in odd)
+
+
+def test_trained_filters_take_odd_rows_and_treat_repeats_alike(spark, tmp_path):
+    rows, labels = labelled_corpus(300)
+    odd = odd_documents()
+    labels += [{"doc_id": row["doc_id"], "quality": None, "toxic": 0} for row in odd]
+    frame(spark, labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    documents, given = frame(spark, rows + odd), Counter(tuple(row.values()) for row in odd)
+    for stage in (corpus_pipeline.keep_good_quality, corpus_pipeline.drop_toxic):
+        kept = stage(spark, documents, tmp_path)
+        counts = Counter(map(tuple, kept.select(*rows[0]).collect()))
+        assert kept.dtypes == documents.dtypes and 200 < counts.total() < 300
+        assert all(counts[row] in (0, n) for row, n in given.items())
+    assert given <= counts
