@@ -4,25 +4,28 @@
    document goes on with its shared shingles only, and only if it has enough of them for a link.
 2. Documents with equal sets become one class. Classes fall into buckets by their smallest shingle,
    so that similar ones mostly land together, and buckets are cut into chunks of bounded size.
-3. Two sets that link have a common shingle among their rarest few, their *prefixes*. So a class
-   meets the chunks of each bucket, its own included, in which a prefix overlaps with its own.
+3. Two sets that link have a common shingle among their rarest few, their *prefixes*, and enough
+   shingles after it. So a class meets the chunks of each bucket, its own included, where a prefix
+   overlaps with its own early enough for the sizes there.
 4. Each meeting of two chunks is a tile. It indexes the sets of one, and searches that index for the
    sets of the other with DivideSkip.
 
-A crowd of near copies would meet in very many tiles. So unless all links are to be counted, each
-class in a crowd is first searched for against the most typical one that it could link with. Those
-that do link form a *team*: they are connected already, and need not meet each other again.
+A crowd of near copies would meet in very many tiles. So unless all links are to be counted, most of
+it is first connected into a *team*, whose members need not meet each other again. Each class in a
+crowd is searched for against the most typical one. Where that leaves many *strays*, as among pages
+from one template, they are searched for among random others for as long as that thins them out.
 """
 
 import hashlib
 import math
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from paireval.llm.components import TILE_LINKS, TileLinks, with_components
+from paireval.llm.components import TILE_LINKS, TileLinks, connected_components, with_components
 from paireval.llm.divide_skip import InvertedIndex
 from paireval.llm.frames import settle
 from paireval.llm.tables import id_and_text
@@ -36,6 +39,8 @@ CHUNK_SETS = 512
 _CHUNK_SHINGLES = 1 << 20
 # A shingle marks a crowd if it is in the prefixes of this share of a chunk.
 _CROWD = 1 / 8
+# A round that leaves more than this share of the strays is the last.
+_STALLED = 3 / 4
 # Counting needs fewer bits than comparing: a collision only makes a shingle look more common.
 _COUNTED_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
 
@@ -77,8 +82,8 @@ def link_documents(
         **{column: f"first({column})" for column in ("n_shingles", "shared", "typicality")},
     )
     join = _TiledJoin(settle(classes), similarity, chunk_sets)
-    in_teams = empty_frame(documents.sparkSession, _LINKS) if count_links else join.team_links()
-    links = in_teams.union(join.other_links(in_teams)).drop("team")
+    in_crowds, teams = join.no_teams() if count_links else join.form_teams()
+    links = in_crowds.union(join.other_links(teams)).drop("team")
     linked = with_components(sets.select("doc_id", "n_shingles", "digest"), "doc_id", links)
     return linked if count_links else linked.drop("n_links")
 
@@ -144,41 +149,68 @@ class _TiledJoin:
         n_buckets = 2 * classes.count() // chunk_sets + 1
         self._outlines = project(
             classes,
-            ["digest", "typicality"],
+            ["digest", "node", "n_shingles", "typicality"],
+            n_shared="size(shared)",
             prefix=f"slice(shared, 1, int(size(shared) - {needed} + 1))",
             load=f"greatest(size(shared), {_CHUNK_SHINGLES // chunk_sets})",
             bucket=f"pmod(array_min(shared), {n_buckets})",
         )
 
-    def team_links(self) -> DataFrame:
-        """The links between the classes in crowds and their leaders; followers have a ``team``."""
+    def no_teams(self) -> tuple[DataFrame, DataFrame]:
+        """What ``form_teams`` gives without any crowd."""
+        links = empty_frame(self._classes.sparkSession, _LINKS)
+        return links, links.select("digest", "team")
+
+    def form_teams(self) -> tuple[DataFrame, DataFrame]:
+        """Some links within crowds, and the ``team`` of each class that they join to one."""
         prefixes = project(self._outlines, ["digest", "typicality"], shingle="explode(prefix)")
         most_typical = "max(struct(typicality, digest))"
         holders = aggregate(prefixes, ["shingle"], n="count(*)", top=most_typical)
         crowds = settle(holders.where(f"n > {self._chunk_sets * _CROWD}"))
         if crowds.isEmpty():
-            return empty_frame(crowds.sparkSession, _LINKS)
+            return self.no_teams()
 
         chunked = _in_chunks(self._outlines)
-        prefixes = project(chunked, ["digest", "chunk"], shingle="explode(prefix)")
+        own = ["digest", "node", "load", "chunk"]
+        prefixes = project(chunked, own, shingle="explode(prefix)")
         in_crowds = lookup_join(prefixes, crowds, ["shingle"], spread_by="digest")
-        followers = aggregate(in_crowds, ["digest", "chunk"], leader="max(top).digest")
+        followers = settle(aggregate(in_crowds, own, leader="max(top).digest"))
         followers = project(followers, "*", team="xxhash64(leader)", tile="array(team, chunk)")
         asking = project(followers, ["tile", "digest", "team"], indexed="false", asks="true")
         leading = project(followers, "tile", digest="leader", indexed="true", asks="false")
         routes = asking.unionByName(leading.distinct(), allowMissingColumns=True)
-        return settle(self._search(routes))
-
-    def other_links(self, team_links: DataFrame) -> DataFrame:
+        links = settle(self._search(routes))
+
+        teams = links.where("team IS NOT NULL").select("digest", "team")
+        members = project(followers, ["digest", "node", "load"], crowd="team")
+        n_before = math.inf
+        for seed in count():
+            standing = members.join(teams, "digest", "left")
+            parts = {"n_parts": _n_parts("load"), "n_tiles": _n_parts("nvl2(team, 0, load)")}
+            unsettled = settle(aggregate(standing, ["crowd"], **parts).where("n_tiles > 1"))
+            n_tiles = unsettled.selectExpr("sum(n_tiles)").first()[0]
+            if not n_tiles or n_tiles > _STALLED * n_before:
+                return links, teams
+            standing = lookup_join(standing, unsettled, ["crowd"], spread_by="digest")
+            links = links.union(settle(self._search(_random_tiles(standing, seed))))
+            teams, n_before = self._largest_teams(members, links), n_tiles
+
+    def other_links(self, teams: DataFrame) -> DataFrame:
         """The links between all classes that are not in the same team."""
-        teams = team_links.where("team IS NOT NULL").select("digest", "team")
         outlines = self._outlines.join(teams, "digest", "left")
         outlines = settle(derive(outlines, bucket="coalesce(team, bucket)"))
-        own = ["digest", "team", "bucket", "chunk"]
-        prefixes = project(_in_chunks(outlines), own, shingle="explode(prefix)")
-        holders = aggregate(prefixes, ["shingle", "bucket AS other"], n_holders="count(*)")
+        above, below = self._similarity.as_integer_ratio()
+        prefixes = project(
+            project(_in_chunks(outlines), ["*", "posexplode(prefix) AS (place, shingle)"]),
+            ["digest", "team", "bucket", "chunk", "shingle", "n_shingles"],
+            # The largest set that this one could link with, if they share no rarer shingle.
+            reach=f"(n_shared - place) * {above + below}L div {above} - n_shingles",
+        )
+        sizes = {"smallest": "min(n_shingles)", "farthest": "max(reach)"}
+        holders = aggregate(prefixes, ["shingle", "bucket AS other"], n_holders="count(*)", **sizes)
         meetings = salted_join(prefixes, holders, ["shingle"], spread_by="digest")
         meetings = meetings.where("other <> bucket OR n_holders > 1 AND team IS NULL")
+        meetings = meetings.where("smallest <= reach AND n_shingles <= farthest")
         visits = project(meetings, ["digest", "chunk"], bucket="other").distinct()
         visits = lookup_join(visits, _overfull(outlines), ["bucket"], "left", spread_by="digest")
         visits = project(visits, "*", part="explode(sequence(0L, coalesce(n_parts, 1) - 1))")
@@ -192,6 +224,17 @@ class _TiledJoin:
         )
         return self._search(routes)
 
+    def _largest_teams(self, members: DataFrame, links: DataFrame) -> DataFrame:
+        """Each crowd's largest component. A small one would cost more meetings than it saves."""
+        roots = connected_components(links.select("node", "partner"))
+        placed = members.join(roots, "node", "left")
+        placed = project(placed, ["digest", "crowd"], team="xxhash64(coalesce(root, node))")
+        sizes = aggregate(placed, ["crowd", "team"], n="count(*)")
+        sizes = sizes.where(f"n > {self._chunk_sets * _CROWD}")
+        largest = aggregate(sizes, ["crowd"], team="max(struct(n, team)).team")
+        in_teams = lookup_join(placed, largest, ["crowd", "team"], "left_semi", spread_by="digest")
+        return settle(in_teams.select("digest", "team"))
+
     def _search(self, routes: DataFrame) -> DataFrame:
         """Send each class to a ``tile``, in which it is ``indexed``, ``asks``, or both."""
         similarity = self._similarity
@@ -202,10 +245,25 @@ class _TiledJoin:
         return self._classes.join(routes, "digest").groupBy("tile").applyInArrow(search, _LINKS)
 
 
+def _random_tiles(members: DataFrame, seed: int) -> DataFrame:
+    """Deal each crowd's strays to its ``n_tiles``, and give every tile a random part of its team.
+
+    A stray is dealt twice, so that what one tile connects is also connected with the others.
+    """
+    dealt = project(members, "*", deal="explode(array(0, 1))")
+    part = f"pmod(xxhash64({seed}, deal, digest), nvl2(team, n_parts, n_tiles))"
+    dealt = project(dealt, "*", part=part).where("part < n_tiles")
+    roles = {"indexed": "true", "asks": "true", "team": "bigint(NULL)"}
+    return project(dealt, "digest", tile="array(crowd, deal, part)", **roles)
+
+
+def _n_parts(load: str) -> str:
+    return f"ceil(sum({load}) / {_CHUNK_SHINGLES})"
+
+
 def _overfull(outlines: DataFrame) -> DataFrame:
     """The buckets that must be cut, and into how many parts."""
-    n_parts = f"ceil(sum(load) / {_CHUNK_SHINGLES})"
-    return aggregate(outlines, ["bucket"], n_parts=n_parts).where("n_parts > 1")
+    return aggregate(outlines, ["bucket"], n_parts=_n_parts("load")).where("n_parts > 1")
 
 
 def _in_chunks(outlines: DataFrame) -> DataFrame:

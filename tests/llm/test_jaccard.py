@@ -99,7 +99,9 @@ def test_a_similarity_of_exactly_the_threshold_is_a_link(spark):
     assert_same_rows(links, brute_force(rows, Fraction(1, 2), 2))
 
 
-def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+@pytest.fixture
+def n_routes(monkeypatch):
+    """How many sets each search has sent to its tiles."""
     search, n_routes = jaccard._TiledJoin._search, []
 
     def counting(join, routes):
@@ -107,6 +109,34 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
         return search(join, routes)
 
     monkeypatch.setattr(jaccard._TiledJoin, "_search", counting)
+    return n_routes
+
+
+def templated_pages(n_pages):
+    """Each differs from the template in three distant words, and links with few of the rest."""
+    rng = random.Random(23)
+    for doc_id in range(n_pages):
+        words = [f"w{place}" for place in range(200)]
+        for third in range(3):
+            words[rng.randrange(5, 60) + 65 * third] = f"own{doc_id}"
+        yield document(doc_id, " ".join(words))
+
+
+@pytest.mark.slow
+def test_strays_that_join_a_team_in_rounds_leave_the_components_exact(spark, n_routes):
+    rows = [*templated_pages(700)]
+    links = link_documents(frame(spark, rows), chunk_sets=160)
+    assert_same_rows(links, [{c: row[c] for c in links.columns} for row in brute_force(rows)])
+    assert len(n_routes) > 2 and 1 < links.where("kept").count() < 100
+
+
+@pytest.mark.slow
+def test_templated_pages_are_each_sent_to_a_few_tiles(spark, n_routes):
+    assert link_documents(frame(spark, [*templated_pages(8_000)])).where("kept").count() == 1
+    assert sum(n_routes) < 6 * 8_000
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, n_routes):
     rng = random.Random(22)
     original = prose(rng, 200)
     texts = [*(edited(rng, original, rng.randint(1, 3)) for _ in range(3_000)), original]
