@@ -6,6 +6,7 @@ it still tells whether a paragraph lies in a book. The union of sketches is the
 union, and a sketch can be thinned to any larger scale without the text.
 
 Sketches are sorted arrays of BIGINT. Only those of one scale and shingle width can be compared.
+That of a short text may be empty and then says nothing, so a *fingerprint* adds the words' digest.
 """
 
 from pyspark.sql import DataFrame
@@ -22,13 +23,19 @@ _LARGEST_HASH = (1 << 63) - 1
 
 def sketch_of(text: str, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> str:
     """SQL for the sketch of a text. Case and the kind of white space make no difference."""
+    return f"{fingerprint_of(text, scale, shingle_words)}.sketch"
+
+
+def fingerprint_of(text: str, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> str:
+    """SQL for a text's ``sketch`` together with a ``digest`` of all its words."""
     following = "".join(f", get(words, i + {offset})" for offset in range(1, shingle_words))
     first_words = f"slice(words, 1, greatest(size(words) - {shingle_words - 1}, 1))"
     hashes = f"transform({first_words}, (w, i) -> shiftrightunsigned(xxhash64(w{following}), 1))"
     sketch = f"sort_array(array_distinct({thinned(hashes, scale)}))"
+    both = f"struct(xxhash64(words) AS digest, {sketch} AS sketch)"
     # As the argument of a lambda the words are made once, not once for every shingle.
     words = f"transform({word_list(f'lower({text})')}, word -> xxhash64(word))"
-    return f"transform(array({words}), words -> {sketch})[0]"
+    return f"transform(array({words}), words -> {both})[0]"
 
 
 def thinned(sketch: str, scale: int) -> str:
@@ -42,32 +49,35 @@ def merged(sketch: str, other: str) -> str:
 
 
 def containment(sketch: str, other: str) -> str:
-    """SQL for the estimated share of one text's shingles that another has too.
+    """SQL for the estimated share of one text's shingles that another has too; 0 if empty."""
+    return f"(size(array_intersect({sketch}, {other})) / greatest(size({sketch}), 1))"
 
-    An empty sketch gives 1 against another empty one, and otherwise 0.
-    """
-    share = f"size(array_intersect({sketch}, {other})) / size({sketch})"
-    return f"IF(size({sketch}) > 0, {share}, double(size({other}) = 0))"
+
+def likeness(fingerprint: str, other: str) -> str:
+    """SQL for 1 if two texts have the same words, and else the containment of their sketches."""
+    contained = containment(f"{fingerprint}.sketch", f"{other}.sketch")
+    return f"IF({fingerprint}.digest = {other}.digest, 1D, {contained})"
 
 
-def spelt(sketch: str) -> str:
-    """SQL for a sketch as text: sixteen hexadecimal digits for each hash."""
-    return f"lower(array_join(transform({sketch}, kept -> lpad(hex(kept), 16, '0')), ''))"
+def spelt(fingerprint: str) -> str:
+    """SQL for a fingerprint as text: sixteen hexadecimal digits for the digest and each hash."""
+    hashes = f"array_prepend({fingerprint}.sketch, {fingerprint}.digest)"
+    return f"lower(array_join(transform({hashes}, kept -> lpad(hex(kept), 16, '0')), ''))"
 
 
 def fingerprint_documents(
     documents: DataFrame, *, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """For every row: doc_id, its ``sketch``, and the same as text, the ``fingerprint``.
+    """For every row: doc_id, its ``sketch``, and its ``fingerprint`` as text.
 
     Equal texts have equal fingerprints, and long texts are read whole. A text shorter than a
     shingle is one shingle. A null or wordless text has an empty sketch, and so may one of not many
     more than ``scale`` words. Repeated rows and rows without doc_id each get their row. Other
     columns are ignored, and no rows give no rows.
     """
-    sketch = sketch_of("text", scale, shingle_words)
-    sketches = project(id_and_text(documents), "doc_id", sketch=sketch)
-    return project(sketches, "*", fingerprint=spelt("sketch"))
+    own = fingerprint_of("text", scale, shingle_words)
+    rows = project(id_and_text(documents), "doc_id", own=own)
+    return project(rows, ["doc_id", "own.sketch"], fingerprint=spelt("own"))
 
 
 def containment_in_corpus(sketches: DataFrame, corpus: DataFrame) -> DataFrame:

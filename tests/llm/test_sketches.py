@@ -7,7 +7,7 @@ import pytest
 from paireval.llm import sketches
 from paireval.operators.basics import local_frame, project
 from tests.comparing import rows_of
-from tests.llm.corpora import document, frame, odd_documents, prose, words_of
+from tests.llm.corpora import document, edited, frame, odd_documents, prose, words_of
 
 
 def test_at_scale_one_a_sketch_has_every_shingle_of_odd_texts(spark):
@@ -18,7 +18,7 @@ def test_at_scale_one_a_sketch_has_every_shingle_of_odd_texts(spark):
         words = words_of((row["text"] or "").lower())
         shingles = {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} - {()}
         assert (result["doc_id"], len(result["sketch"])) == (row["doc_id"], len(shingles))
-        assert result["fingerprint"] == "".join(f"{h:016x}" for h in sorted(result["sketch"]))
+        assert result["fingerprint"][16:] == "".join(f"{h:016x}" for h in sorted(result["sketch"]))
     assert found[4]["fingerprint"] == found[5]["fingerprint"] != found[3]["fingerprint"]
 
 
@@ -48,11 +48,35 @@ def test_sketches_thin_merge_and_estimate_containment(spark):
     ).first()
     assert facts.thins and facts.merges
     assert facts.share_kept == pytest.approx(1 / sketches.SCALE, abs=0.01)
-    assert (facts.excerpt_in_book, facts.none_in_book, facts.none_in_none) == (1, 0, 1)
+    assert (facts.excerpt_in_book, facts.none_in_book, facts.none_in_none) == (1, 0, 0)
     assert facts.book_in_excerpt == pytest.approx(0.05, abs=0.02)
     assert facts.half_in_book == pytest.approx(0.5, abs=0.1)
 
 
+def test_likeness_is_the_exact_containment_at_scale_one_and_near_it_otherwise(spark):
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    rng = random.Random(7)
+    texts = [prose(rng, 3_000) for _ in range(6)]
+    pairs = [{"a": text, "b": edited(rng, text, 150 * n)[:9_000]} for n, text in enumerate(texts)]
+    exact = [len(shingles(p["a"]) & shingles(p["b"])) / len(shingles(p["a"])) for p in pairs]
+    rows = local_frame(spark, pairs, "a STRING, b STRING")
+    for scale, error in ((1, 1e-12), (sketches.SCALE, 0.07)):
+        both = project(rows, **{side: sketches.fingerprint_of(side, scale) for side in "ab"})
+        found = project(both, likeness=sketches.likeness("a", "b")).collect()
+        assert [row.likeness for row in found] == pytest.approx(exact, abs=error)
+
+
+def test_texts_too_short_for_a_sketch_are_alike_only_if_their_words_are_equal(spark):
+    pairs = [("a", "b"), ("a b", "b a"), ("a", ""), ("A\tb", "a b"), (" ", None)]
+    rows = spark.createDataFrame(pairs, "a STRING, b STRING")
+    both = project(rows, **{side: sketches.fingerprint_of(side, scale=10**9) for side in "ab"})
+    found = both.selectExpr("size(a.sketch)", sketches.likeness("a", "b")).collect()
+    assert found == [(0, 0), (0, 0), (0, 0), (0, 1), (0, 1)]
+
+
 def test_a_text_is_found_in_a_corpus_that_holds_its_parts(spark):
     rng = random.Random(9)
     first, second, unseen = (prose(rng, 600) for _ in range(3))
