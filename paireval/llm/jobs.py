@@ -138,9 +138,14 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).usage()
 
 
-def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 words, keeping equal texts apart."""
-    return pack_best_fit(read_table(spark, data_dir, "documents"))
+def pack_documents(spark: SparkSession, data_dir: str, *, near_copies: bool = False) -> DataFrame:
+    """Pack all documents into sequences of 2,048 words, keeping equal texts apart.
+
+    For a corpus that has not been deduplicated, ``near_copies`` first finds those, at several times
+    the cost of packing, and keeps them apart as well.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    return pack_best_fit(documents, components=link_documents(documents) if near_copies else None)
 
 
 def pack_tokens(

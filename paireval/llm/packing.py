@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from paireval.llm.frames import settle
 from paireval.llm.texts import word_count, word_list
-from paireval.operators.basics import aggregate, project
+from paireval.operators.basics import aggregate, derive, project
 
 CAPACITY = 2048
 MAX_PER_SOURCE = 2
@@ -47,13 +47,15 @@ def pack_best_fit(
     capacity: int = CAPACITY,
     max_per_source: int | None = MAX_PER_SOURCE,
     cluster: str = "xxhash64(text)",
+    components: DataFrame | None = None,
     pool_pieces: int = POOL_PIECES,
 ) -> DataFrame:
     """Place every word of every document in bins of ``capacity`` words.
 
     A bin holds one piece of a cluster at most, and ``max_per_source`` pieces of a ``source``: 1
     keeps equal sources wholly apart, and None sets no limit. ``cluster`` is an integer SQL
-    expression, such as the component_id of a near-duplicate join; by default it joins equal texts.
+    expression that by default joins equal texts. Given the ``components`` of a near-duplicate join,
+    a document's component_id takes its place, so that near copies are kept apart too.
 
     Returns a row for each piece: doc_id, text_hash, copy, first_word and n_words (its span of the
     text), source, cluster_id, bin_id (unique, with gaps) and bin_offset (the words before it).
@@ -73,7 +75,12 @@ def pack_best_fit(
         cluster_id=f"bigint({cluster})",
         size=word_count("text"),
     )
-    sized = settle(aggregate(sized, sized.columns, copies="count(*)")).where("size > 0")
+    sized = aggregate(sized, sized.columns, copies="count(*)")
+    if components is not None:
+        found = aggregate(components, ["doc_id"], component_id="min(component_id)")
+        sized = sized.join(found, "doc_id", "left")
+        sized = derive(sized, cluster_id="coalesce(component_id, cluster_id)")
+    sized = settle(sized).where("size > 0")
     n_pieces = sized.selectExpr(f"sum(copies * ceil(size / {capacity}))").first()[0] or 1
     pieces = project(sized, "*", copy="explode(sequence(0L, copies - 1))")
     pieces = project(pieces, "*", first_word=f"explode(sequence(0L, size - 1, {capacity}L))")

@@ -6,9 +6,10 @@ from itertools import accumulate
 
 import pytest
 
+from paireval.llm import jobs
 from paireval.llm.packing import best_fit, pack_best_fit, packed_sequences
 from tests.comparing import rows_of
-from tests.llm.corpora import document, frame, odd_documents, prose, words_of
+from tests.llm.corpora import document, edited, frame, odd_documents, prose, words_of
 
 
 @pytest.mark.parametrize("max_per_source", [1, 2, None])
@@ -66,3 +67,16 @@ def test_bins_keep_their_constraints_and_hold_every_word_once(spark):
 def test_a_bin_needs_room(spark):
     with pytest.raises(ValueError, match="room"):
         pack_best_fit(frame(spark, []), capacity=0)
+
+
+def test_near_copies_are_kept_apart_if_asked(spark, tmp_path):
+    rng = random.Random(17)
+    texts = [edited(rng, text, 1) for text in (prose(rng, 200), prose(rng, 200)) for _ in range(3)]
+    rows = [document(doc_id, text, None) for doc_id, text in enumerate(texts)]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def families_by_bin(**options):
+        pieces = jobs.pack_documents(spark, tmp_path, **options).collect()
+        return sorted(Counter((piece.bin_id, piece.doc_id // 3) for piece in pieces).values())
+
+    assert families_by_bin() == [3, 3] and families_by_bin(near_copies=True) == [1] * 6
