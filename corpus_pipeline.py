@@ -46,7 +46,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights: a document is returned from zero to three times.
 
-    A null source is a source of its own. Rows without words go. Repeated rows are taken together.
+    The copy with which a source reaches its target ends at that word. A null source is a source of
+    its own. Rows without words go. Repeated rows are taken alike, and ties in time go by source.
     """
     return mix_sources(docs, SOURCE_WEIGHTS).take_from(docs)
 
@@ -56,6 +57,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Repeated rows, such as those that the mix made, never share a sequence. Only texts longer than
     a sequence are cut. Rows without words have no pieces, and a null source conflicts with nothing.
+    Of equally tight sequences, the oldest is taken.
     """
     return pack_best_fit(docs)
 
