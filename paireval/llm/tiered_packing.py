@@ -25,14 +25,16 @@ from pyspark.sql import DataFrame
 
 from paireval.llm.frames import POSITION, arrow_schema, with_running_totals
 from paireval.llm.tables import id_and_text
-from paireval.llm.texts import binaries, bounds_of, large_slices, spans
+from paireval.llm.texts import binaries, bounds_of, large_slices
 from paireval.llm.tokenizing import Tokenizer
 from paireval.operators.basics import project
 from paireval.storage import output_folder
 
 TIERS = (1024, 2048, 4096)
-POOL_MEGABYTES = 8
+POOL_MEGABYTES = 4
 
+# A reader unpacks thousands of sequences at once, unless a row group ends first.
+_ROW_GROUP_BYTES = 4 << 20
 _ID = np.dtype("<u4")
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = f"""tier INT, n_tokens INT, attention_cost BIGINT, ids BINARY,
@@ -129,7 +131,7 @@ def pack_in_tiers(
     sequences = id_and_text(documents).mapInArrow(pack, _SEQUENCES)
     sequences = project(sequences, "*", sequence_id=POSITION)
     path = f"{output_folder(spark, out_dir, 'pack_in_tiers')}/sequences"
-    sequences.write.parquet(path, compression="zstd")
+    sequences.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
     return Packing(spark.read.schema(sequences.schema).parquet(path), tiers)
 
 
@@ -171,11 +173,12 @@ def _pack_pool(
     offsets = first_tokens[:-1] - np.repeat(bounds[:-1], np.diff(first_pieces))
     described = [pool["doc_id"].take(documents), starts, lengths, sizes[documents], offsets]
     pieces = pa.StructArray.from_arrays(described, _PIECE_FIELDS)
-    packed = ids[spans(bounds_of(sizes)[documents] + starts, lengths)].astype(_ID)
+    places = bounds_of(sizes)[documents] + starts
+    packed = np.concatenate([ids[place : place + length] for place, length in zip(places, lengths)])
     return {
         "tier": np.take(tiers, np.searchsorted(tiers, np.diff(bounds))),
         "n_tokens": np.diff(bounds),
         "attention_cost": np.add.reduceat(lengths**2, first_pieces[:-1]),
-        "ids": binaries(packed, bounds),
+        "ids": binaries(packed.view(_ID), bounds),
         "pieces": pa.ListArray.from_arrays(first_pieces, pieces),
     }
