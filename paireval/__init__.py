@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # The helpers that run inside tasks travel with the job, so executors need no installation.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from paireval.domain import CLASSES, LENGTH_BUDGET, TEXT_COLUMNS
 from paireval.functions.logits import prediction
 from paireval.models.batches import Words, as_lists, as_words, sum_by
-from paireval.operators.basics import aggregate, fetch_small, materialise, project
+from paireval.operators.basics import aggregate, derive, fetch_small, materialise, project
 from paireval.operators.joins import salted_join
 from paireval.operators.text import with_words
 
@@ -99,7 +99,7 @@ class JoinedWeightsModel:
         in_order = f"sort_array(collect_list({own})).weights"
         sums = aggregate(weighted, ["_row"], _sums=f"aggregate({in_order}, {zeros}, {added})")
         scored = rows.join(sums, "_row", "left")
-        return project(scored, "*", logits=f"coalesce(_sums, {zeros})").drop("_row", "_sums")
+        return derive(scored, logits=f"coalesce(_sums, {zeros})").drop("_row", "_sums")
 
 
 @dataclass(frozen=True)

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from paireval import storage
 from paireval.domain import EVALUATION_SPLITS
 from paireval.functions.literals import literal, one_of, quoted
-from paireval.operators.basics import concurrently, materialise, project
+from paireval.operators.basics import concurrently, fetch_small, materialise, project
 from paireval.sources import sinks
-from paireval.sources.ranges import as_pattern
+from paireval.sources.ranges import MOST_FILES, as_pattern
 from paireval.sources.releases import Published, Release
 from paireval.sources.tables import COLLECTION_SCHEMA, SCHEMAS, Tables
 
@@ -95,7 +95,8 @@ class AlignedStore:
         return storage.read_record(self._spark, f"{self._folder}/layout.json")["n_buckets"]
 
     def _append(self, files: DataFrame) -> None:
-        if paths := [as_pattern(file.path) for file in files.collect()]:
+        paths = fetch_small(files, MOST_FILES, "the list of new files")["path"].to_pylist()
+        if paths := list(map(as_pattern, paths)):
             with self._taking_in(files):
                 self._insert("logits", self._spark.read.schema(_PARTS["logits"]).parquet(*paths))
 

@@ -7,7 +7,7 @@ range. They still run in the caller's session, on any file system that it reache
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import NamedTuple
@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from paireval import storage
-from paireval.operators.basics import fetch_small, local_frame, project
+from paireval.operators.basics import local_frame, project
 
 RANGE_BYTES = 32 << 20
 WHOLE_FILES = 1 << 60
@@ -50,12 +50,11 @@ def locate(spark: SparkSession, paths: Mapping[int, str]) -> list[StoredFile]:
         return [StoredFile(file_id, *facts) for file_id, facts in zip(paths, found)]
 
 
-def files_under(spark: SparkSession, paths: Sequence[str]) -> list[StoredFile]:
+def files_under(spark: SparkSession, paths: Sequence[str]) -> Iterator[StoredFile]:
     """Every data file at or under some paths; empty and hidden files hold no data."""
     listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    listing = listing.select("path", "_metadata.file_path", "length")
-    found = fetch_small(listing, MOST_FILES, "the list of files")
-    return [StoredFile(n, *facts) for n, facts in enumerate(zip(*found.to_pydict().values()))]
+    listing = listing.select("path", "_metadata.file_path", "length").hint("rebalance")
+    return (StoredFile(n, *facts) for n, facts in enumerate(listing.toLocalIterator()))
 
 
 def as_pattern(path: str) -> str:
