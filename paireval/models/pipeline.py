@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from typing import Any, ClassVar, Self
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -82,8 +83,21 @@ def fit_pipeline(
         VectorAssembler(inputCols=["weighted", "measured"], outputCol="features"),
         softmax_regression(penalty, train.count()),
     ]
-    fitted = Pipeline(stages=stages).fit(_texts(train, gold="gold"))
-    return PipelineClassifier(fitted, convergence_of(fitted.stages[-1]))
+    *features, regression = Pipeline(stages=stages).fit(_texts(train, gold="gold")).stages
+    fitted = PipelineModel([*features, _without_summary(train.sparkSession, regression)])
+    return PipelineClassifier(fitted, convergence_of(regression))
+
+
+def _without_summary(
+    spark: SparkSession, regression: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """A fresh fit refers to its session, which tasks cannot always be sent; a copy does not."""
+    scratch = storage.OwnFolder(spark, storage.shared_folder(spark), "regression")
+    try:
+        regression.save(scratch.path)
+        return LogisticRegressionModel.load(scratch.path)
+    finally:
+        scratch.remove()
 
 
 def _texts(pairs: DataFrame, /, **more: str) -> DataFrame:

@@ -7,6 +7,8 @@ import random
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDFModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from paireval.models import frozen, regression
 from paireval.models.frozen import JoinedWeightsModel, WordWeightsModel
@@ -54,6 +56,8 @@ def test_a_model_beyond_the_broadcast_limit_is_joined(spark, odd_dir, monkeypatc
 def test_the_pipeline_weighs_words_by_their_rarity_in_training(spark, tmp_path, monkeypatch):
     rows = [("a", "a x", 0), ("a", "a x", 0), ("a", "a\u3000y", 1), (None, None, 1)]
     train = spark.createDataFrame(rows, PAIRS)
+    # From its first observation on, a session cannot be serialised.
+    train.observe(Observation(), F.count("*")).collect()
     model = fit_pipeline(train, penalty=0.01, n_features=64)
     (idf,) = (stage for stage in model.pipeline.stages if isinstance(stage, IDFModel))
     assert sorted(filter(None, idf.idf)) == pytest.approx([math.log(5 / 4), math.log(5 / 3)])
