@@ -9,7 +9,7 @@
    device waits long for another.
 
 The first two happen in *pools* of a few megabytes of neighbouring documents, as those are read: a
-text is encoded once and never shuffled. Every sequence but the last of a pool is exactly full. The
+text is encoded once and never shuffled. Only a pool's first and last sequence may need padding. The
 steps are formed over all pools, by a range sort of a few numbers per sequence.
 """
 
@@ -146,9 +146,11 @@ def plan_pool(sizes: Sequence[int], tiers: Sequence[int]) -> Iterator[list[Piece
         for start in range(0, size, tiers[-1]):
             route(Piece(min(size - start, tiers[-1]), document, start))
 
+    # The padding that cannot be avoided goes to the first window, of which it is the least part.
+    padding = -sum(sizes) % tiers[0]
     for tier, own in zip(reversed(tiers), reversed(waiting)):
         while own:
-            sequence, gap = [], tier
+            sequence, gap, padding = [], tier - padding, 0
             for queue in reversed(waiting):
                 while n_fitting := bisect_left(queue, (gap + 1,)):
                     sequence.append(queue.pop(n_fitting - 1))
