@@ -1,7 +1,11 @@
 """The vocabulary that all jobs share: classes, splits and the columns that name things."""
 
+# The classes of a data folder that names none of its own.
 CLASS_NAMES = ("entailment", "neutral", "contradiction")
-CLASSES = range(len(CLASS_NAMES))
+N_CLASSES = len(CLASS_NAMES)
+# Up to this many classes, expressions have a term for each, which Spark compiles. Beyond it they
+# work on whole arrays, so that plans stay small. The results are the same.
+FEW_CLASSES = 8
 
 TRAIN = "train"
 VALIDATION = "validation"

@@ -1,21 +1,28 @@
 """The ways to read a label as a class, and the names of classes."""
 
 import json
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 
-from paireval.domain import CLASS_NAMES, CLASSES
+from paireval.domain import FEW_CLASSES, N_CLASSES
 from paireval.functions.literals import array_of, mapped
 from paireval.functions.text import folded, is_blank, trimmed
 
+# Other columns begin like those of the classes and end in these words.
+_TAKEN_NAMES = {"empty", "examples", "rows", "unlabelled"}
 
-def class_by_number(label: str, n_classes: int = len(CLASSES)) -> str:
+
+def class_by_number(label: str, n_classes: int) -> str:
     """An integer label as a class; null if it is out of range."""
     return f"IF({label} >= 0 AND {label} < {n_classes}, int({label}), NULL)"
 
 
-def class_by_numeral(label: str) -> str:
+def class_by_numeral(label: str, n_classes: int = N_CLASSES) -> str:
     """The class of a label written exactly like ``1`` or ``1.0``, else null."""
-    numerals = {f"{number}{ending}": number for number in CLASSES for ending in ("", ".0")}
+    if n_classes > FEW_CLASSES:
+        digits = rf"regexp_extract({label}, r'\A(0|[1-9][0-9]{{0,8}})(\.0)?\z', 1)"
+        return class_by_number(f"try_cast({digits} AS INT)", n_classes)
+    numerals = {f"{k}{ending}": k for k in range(n_classes) for ending in ("", ".0")}
     return mapped(label, numerals, "INT")
 
 
@@ -24,13 +31,13 @@ def class_by_alias(label: str, aliases: Mapping[str, int]) -> str:
     return mapped(folded(label), aliases, "INT")
 
 
-def class_by_map(label: str, label_map: str) -> str:
+def class_by_map(label: str, label_map: str, n_classes: int = N_CLASSES) -> str:
     """The class that a JSON object gives for exactly this label, else null."""
     mapping = json.loads(label_map)
     if not isinstance(mapping, dict) or any(
-        type(value) is not int or value not in CLASSES for value in mapping.values()
+        type(value) is not int or value not in range(n_classes) for value in mapping.values()
     ):
-        raise ValueError(f"A label map is a JSON object with values in {list(CLASSES)}")
+        raise ValueError(f"A label map is a JSON object with values from 0 to {n_classes - 1}")
     return mapped(label, mapping, "INT")
 
 
@@ -40,9 +47,16 @@ def integer_value(label: str) -> str:
     return f"try_cast({digits} AS INT)"
 
 
-def class_name(class_id: str) -> str:
+def class_name(class_id: str, classes: Sequence[str]) -> str:
     """The name of a class; null stays null."""
-    return f"get({array_of(CLASS_NAMES)}, {class_id})"
+    return f"get({array_of(classes)}, {class_id})"
+
+
+def class_columns(prefix: str, classes: Sequence[str]) -> list[str]:
+    """A column for each class, as in ``prob_neutral``; by id unless all names suit a column."""
+    plain = {name.lower() for name in classes if re.fullmatch(r"\w+", name, re.ASCII)}
+    endings = classes if len(plain - _TAKEN_NAMES) == len(classes) else range(len(classes))
+    return [f"{prefix}_{ending}" for ending in endings]
 
 
 def example_fault(gold: str = "gold") -> str:

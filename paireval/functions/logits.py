@@ -1,13 +1,17 @@
 """From a model's raw outputs, an array with one logit per class, to classes and probabilities."""
 
-from paireval.domain import CLASSES
+from paireval.domain import FEW_CLASSES
+from paireval.functions.arrays import bound, total
 from paireval.functions.numbers import is_finite
 
 
-def is_usable(logits: str) -> str:
+def is_usable(logits: str, n_classes: int) -> str:
     """Whether there is exactly one logit per class and all are finite."""
-    finite = " AND ".join(is_finite(f"get({logits}, {k})") for k in CLASSES)
-    return f"({finite} AND size({logits}) = {len(CLASSES)})"
+    if n_classes > FEW_CLASSES:
+        finite = all_finite(logits)
+    else:
+        finite = " AND ".join(is_finite(f"get({logits}, {k})") for k in range(n_classes))
+    return f"({finite} AND size({logits}) = {n_classes})"
 
 
 def all_finite(logits: str) -> str:
@@ -23,19 +27,44 @@ def argmax(logits: str) -> str:
     return f"int(array_position({logits}, array_max({logits})) - 1)"
 
 
-def prediction(logits: str) -> str:
+def prediction(logits: str, n_classes: int) -> str:
     """The predicted class; null unless the logits are usable."""
-    return f"IF({is_usable(logits)}, {argmax(logits)}, NULL)"
+    return f"IF({is_usable(logits, n_classes)}, {argmax(logits)}, NULL)"
 
 
-def softmax(logits: str) -> str:
+def picked_logits(pick: str, order: str, n_classes: int) -> str:
+    """The aggregate ``max_by`` or ``min_by`` of the column ``logits``, as doubles.
+
+    A few are picked one by one because fixed-width values aggregate in a hash table, whereas an
+    array forces a sort.
+    """
+    if n_classes > FEW_CLASSES:
+        return f"CAST({pick}(logits, {order}) AS ARRAY<DOUBLE>)"
+    picked = (f"double({pick}(get(logits, {k}), {order}))" for k in range(n_classes))
+    return f"array({', '.join(picked)})"
+
+
+def softmax(logits: str, n_classes: int) -> str:
     """The class probabilities, finite however large the logits."""
-    odds = [f"exp({logits}[{k}] - array_max({logits}))" for k in CLASSES]
-    total = " + ".join(odds)
-    return f"array({', '.join(f'{each} / ({total})' for each in odds)})"
+    if n_classes > FEW_CLASSES:
+        shares = bound("whole", total("odds"), "transform(odds, own -> own / whole)")
+        return bound("odds", _odds(logits, "1"), shares)
+    odds = [f"exp({logits}[{k}] - array_max({logits}))" for k in range(n_classes)]
+    whole = " + ".join(odds)
+    return f"array({', '.join(f'{each} / ({whole})' for each in odds)})"
 
 
-def cross_entropy(logits: str, gold: str, temperature: str = "1") -> str:
+def cross_entropy(logits: str, gold: str, n_classes: int, temperature: str = "1") -> str:
     """Minus the natural logarithm of the gold class's probability, finite for finite logits."""
-    odds = (f"exp(({logits}[{k}] - array_max({logits})) / {temperature})" for k in CLASSES)
-    return f"(ln({' + '.join(odds)}) + (array_max({logits}) - {logits}[{gold}]) / {temperature})"
+    highest = f"array_max({logits})"
+    if n_classes > FEW_CLASSES:
+        whole = total(_odds(logits, temperature))
+    else:
+        odds = (f"exp(({logits}[{k}] - {highest}) / {temperature})" for k in range(n_classes))
+        whole = " + ".join(odds)
+    return f"(ln({whole}) + ({highest} - {logits}[{gold}]) / {temperature})"
+
+
+def _odds(logits: str, temperature: str) -> str:
+    odds = f"transform({logits}, logit -> exp((logit - highest) / {temperature}))"
+    return bound("highest", f"array_max({logits})", odds)

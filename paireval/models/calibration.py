@@ -24,10 +24,10 @@ _HIGHEST_TEMPERATURE = 20.0
 _NODES = chebyshev.chebpts2(64)
 
 
-def fit_temperatures(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fit_temperatures(examples: DataFrame, keys: Sequence[str], n_classes: int) -> DataFrame:
     """Per group of rows with ``logits`` and ``gold``: n, loss_before, loss_after, temperature."""
     rows = materialise(examples.selectExpr(*keys, "logits", "gold"))
-    mean_loss = f"avg({cross_entropy('logits', 'gold', 'temperature')})"
+    mean_loss = f"avg({cross_entropy('logits', 'gold', n_classes, 'temperature')})"
     tried = project(rows, "*", temperature=f"explode({array_of(_HIGHEST_TEMPERATURE**_NODES)})")
     curves = aggregate(
         aggregate(tried, [*keys, "temperature"], loss=mean_loss),
@@ -39,7 +39,7 @@ def fit_temperatures(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
         rows.join(broadcast_if_small(minima), list(keys)),
         [*keys, "temperature"],
         n="count(*)",
-        loss_before=f"avg({cross_entropy('logits', 'gold')})",
+        loss_before=f"avg({cross_entropy('logits', 'gold', n_classes)})",
         loss=mean_loss,
     )
     return project(

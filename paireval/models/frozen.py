@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from paireval.domain import CLASSES, LENGTH_BUDGET, TEXT_COLUMNS
+from paireval.domain import LENGTH_BUDGET, N_CLASSES, TEXT_COLUMNS
+from paireval.functions.arrays import added
 from paireval.functions.logits import prediction
 from paireval.models.batches import Words, as_lists, as_words, sum_by
 from paireval.operators.basics import aggregate, derive, fetch_small, materialise, project
 from paireval.operators.joins import salted_join
 from paireval.operators.text import with_words
 
+# With more classes, the words are fewer in proportion.
 _MAX_WORDS = 2_000_000
 
 
@@ -32,13 +34,13 @@ class PairModel(Protocol):
         """Add ``logits``, one double per class, from ``premise`` and ``hypothesis``."""
 
 
-def predict(model: PairModel, pairs: DataFrame) -> DataFrame:
+def predict(model: PairModel, pairs: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """Add ``logits`` and the class ``predicted``. It works on streams too.
 
     Unusable logits are an error, because leaving those pairs out would flatter the model.
     """
     failure = "raise_error('The model must give one finite logit per class')"
-    predicted = f"coalesce({prediction('logits')}, {failure})"
+    predicted = f"coalesce({prediction('logits', n_classes)}, {failure})"
     return project(model.with_logits(pairs), "*", predicted=predicted)
 
 
@@ -50,12 +52,15 @@ class WordWeightsModel:
     The table is broadcast; one that has too many words for that is a ``TooManyRowsError``.
     """
 
-    def __init__(self, weights: DataFrame, budget: int = LENGTH_BUDGET) -> None:
-        table = fetch_small(weights, _MAX_WORDS, "the model")
-        matrices = [
-            pc.list_flatten(table[column]).to_numpy().reshape(-1, len(CLASSES))
-            for column in ("novel_weights", "shared_weights")
-        ]
+    def __init__(
+        self, weights: DataFrame, budget: int = LENGTH_BUDGET, n_classes: int = N_CLASSES
+    ) -> None:
+        most_words = _MAX_WORDS * N_CLASSES // max(n_classes, N_CLASSES)
+        table = fetch_small(weights, most_words, "the model")
+        lists = [table["novel_weights"], table["shared_weights"]]
+        if any((pc.list_value_length(own).to_numpy() != n_classes).any() for own in lists):
+            raise ValueError(f"The model must have {n_classes} weights in a list, one per class")
+        matrices = [pc.list_flatten(own).to_numpy().reshape(-1, n_classes) for own in lists]
         context = weights.sparkSession.sparkContext
         self._table = context.broadcast((table["word"].combine_chunks(), np.stack(matrices)))
         self._budget, self.length_budget = budget, f"{budget} words"
@@ -79,8 +84,11 @@ class JoinedWeightsModel:
     pair's weights are added in the order of its words, so the logits are the same to the last bit.
     """
 
-    def __init__(self, weights: DataFrame, budget: int = LENGTH_BUDGET) -> None:
+    def __init__(
+        self, weights: DataFrame, budget: int = LENGTH_BUDGET, n_classes: int = N_CLASSES
+    ) -> None:
         self._weights, self._budget, self.length_budget = weights, budget, f"{budget} words"
+        self._n_classes = n_classes
 
     def with_logits(self, pairs: DataFrame) -> DataFrame:
         """Add ``logits``. The pairs are first stored in the shared folder, to number them."""
@@ -93,11 +101,11 @@ class JoinedWeightsModel:
         words = project(words, ["_row", "place", "coalesce(word, '') AS word"], is_shared=is_shared)
         weighted = salted_join(words, self._weights.where("word <> ''"), ["word"], spread_by="_row")
 
-        zeros = f"array_repeat(0D, {len(CLASSES)})"
+        zeros = f"array_repeat(0D, {self._n_classes})"
         own = "struct(place, IF(is_shared, shared_weights, novel_weights) AS weights)"
-        added = f"(so_far, next) -> array({', '.join(f'so_far[{k}] + next[{k}]' for k in CLASSES)})"
+        add = f"(so_far, next) -> {added('so_far', 'next')}"
         in_order = f"sort_array(collect_list({own})).weights"
-        sums = aggregate(weighted, ["_row"], _sums=f"aggregate({in_order}, {zeros}, {added})")
+        sums = aggregate(weighted, ["_row"], _sums=f"aggregate({in_order}, {zeros}, {add})")
         scored = rows.join(sums, "_row", "left")
         return derive(scored, logits=f"coalesce(_sums, {zeros})").drop("_row", "_sums")
 

@@ -9,16 +9,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from paireval.domain import CLASSES
 from paireval.functions.literals import literal
 from paireval.models.batches import log_softmax
 from paireval.models.frozen import PairModel
 from paireval.operators.basics import aggregate, derive, materialise
 from paireval.storage import read_record
 
-_INPUTS = [f"logit_{k}" for k in CLASSES]
-_SHAPE = (len(CLASSES), 1 + len(CLASSES))
-_N_PARAMETERS = _SHAPE[0] * _SHAPE[1]
+# The Hessian grows by the fourth power of the classes, and has about a million entries for these.
+MOST_HEAD_CLASSES = 32
+
 _CLOSE_ENOUGH = 1e-11
 _MAX_PASSES = 200
 
@@ -43,12 +42,12 @@ class RefittedModel:
         layer = read_record(pairs.sparkSession, self.head_file)["layer"]
         logits = []
         for row in layer:
-            products = (f"{literal(row['weights'][k])} * logits[{k}]" for k in CLASSES)
+            products = (f"{literal(own)} * logits[{k}]" for k, own in enumerate(row["weights"]))
             logits.append(" + ".join([literal(row["bias"]), *products]))
         return derive(self.base.with_logits(pairs), logits=f"array({', '.join(logits)})")
 
 
-def fit_head(examples: DataFrame, weight_decay: float) -> Head | None:
+def fit_head(examples: DataFrame, weight_decay: float, n_classes: int) -> Head | None:
     """Minimise mean cross-entropy plus ``weight_decay / 2`` times the squares of all parameters.
 
     Examples have ``logits`` and ``gold``; without any there is no head. Equal examples are counted
@@ -57,24 +56,27 @@ def fit_head(examples: DataFrame, weight_decay: float) -> Head | None:
     """
     if weight_decay <= 0:
         raise ValueError("weight_decay must be positive, or the minimum is not unique")
-    inputs = [f"logits[{k}] AS {name}" for k, name in zip(CLASSES, _INPUTS)]
+    if n_classes > MOST_HEAD_CLASSES:
+        raise ValueError(f"A head can be refitted for at most {MOST_HEAD_CLASSES} classes")
+    inputs = [f"logits[{k}] AS logit_{k}" for k in range(n_classes)]
     points = materialise(aggregate(examples, [*inputs, "gold"], n="count(*)"))
     n_train = points.selectExpr("sum(n)").first()[0]
     if not n_train:
         return None
 
-    best = Head(n_train, np.zeros(_SHAPE), np.inf)
-    step = np.zeros(_N_PARAMETERS)
+    best = Head(n_train, np.zeros((n_classes, 1 + n_classes)), np.inf)
+    shape, step = best.parameters.shape, np.zeros(best.parameters.size)
     for _ in range(_MAX_PASSES):
         trial = best.parameters.ravel() - step
-        loss, gradient, hessian = np.split(_sums(points, trial) / n_train, [1, 1 + _N_PARAMETERS])
+        means = _sums(points, trial.reshape(shape)) / n_train
+        loss, gradient, hessian = np.split(means, [1, 1 + len(trial)])
         objective = float(loss[0] + weight_decay / 2 * trial @ trial)
         if objective > best.objective + _CLOSE_ENOUGH:
             step /= 2
             continue
-        best = Head(n_train, trial.reshape(_SHAPE), objective)
+        best = Head(n_train, trial.reshape(shape), objective)
         gradient = gradient + weight_decay * trial
-        hessian = hessian.reshape(_N_PARAMETERS, -1) + weight_decay * np.eye(_N_PARAMETERS)
+        hessian = hessian.reshape(len(trial), -1) + weight_decay * np.eye(len(trial))
         step = np.linalg.solve(hessian, gradient)
         if gradient @ step / 2 < _CLOSE_ENOUGH:
             return best
@@ -83,19 +85,20 @@ def fit_head(examples: DataFrame, weight_decay: float) -> Head | None:
 
 def _sums(points: DataFrame, parameters: np.ndarray) -> np.ndarray:
     partials = points.mapInArrow(partial(_partial_sums, parameters), "term BIGINT, value DOUBLE")
-    totals = aggregate(partials, ["term"], value="sum(value)").collect()
-    return np.array([value for _, value in sorted(totals)])
+    totals = aggregate(partials, ["term"], value="sum(value)").toArrow()
+    return totals.sort_by("term")["value"].to_numpy()
 
 
 def _partial_sums(
     parameters: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per batch: the loss, its gradient and its Hessian, flattened into numbered terms."""
-    identity = np.eye(len(CLASSES))
+    identity = np.eye(len(parameters))
     for batch in batches:
-        x = np.column_stack([np.ones(len(batch)), *(batch[name].to_numpy() for name in _INPUTS)])
+        inputs = (batch[f"logit_{k}"].to_numpy() for k in range(len(parameters)))
+        x = np.column_stack([np.ones(len(batch)), *inputs])
         truth, n = identity[batch["gold"].to_numpy()], batch["n"].to_numpy()[:, None]
-        log_p = log_softmax(x @ parameters.reshape(_SHAPE).T)
+        log_p = log_softmax(x @ parameters.T)
         p = np.exp(log_p)
         covariance = p[:, :, None] * (identity - p[:, None, :])
         hessian = np.einsum("rkl,ri,rj->kilj", covariance, n * x, x, optimize=True)

@@ -1,7 +1,7 @@
 """Softmax regression over hashed words, the classifier that most training jobs use."""
 
-from dataclasses import dataclass
-from typing import Literal
+from dataclasses import dataclass, replace
+from typing import Literal, Self
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,6 +13,9 @@ from paireval.operators.text import with_words
 
 NOVEL_WORDS = "array_except(hypothesis_words, premise_words)"
 
+# Every task holds the weights and their gradient, 24 MB each at this size.
+_MOST_WEIGHTS = 3 << 20
+
 _WORD_SETS = {
     "shared": "array_intersect(hypothesis_words, premise_words)",
     "novel": "novel_words",
@@ -49,6 +52,11 @@ class WordClassifier:
     class_names: tuple[str, ...] = CLASS_NAMES
     n_features: int = 1 << 18
 
+    def for_classes(self, class_names: tuple[str, ...]) -> Self:
+        """This network for a label set. For a large one, words are hashed to fewer features."""
+        n_features = min(self.n_features, _MOST_WEIGHTS // len(class_names))
+        return replace(self, class_names=class_names, n_features=n_features)
+
     @property
     def length_budget(self) -> str:
         """How much of a pair the model reads."""

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from paireval import storage
-from paireval.domain import CLASSES, TEXT_COLUMNS
+from paireval.domain import CLASS_NAMES, TEXT_COLUMNS
 from paireval.functions.text import WORD
 from paireval.models.linear import NOVEL_WORDS, terms_of
 from paireval.models.regression import convergence_of, softmax_regression
@@ -34,6 +34,7 @@ class PipelineClassifier:
 
     pipeline: PipelineModel
     fit: Mapping[str, Any] = field(default_factory=dict)
+    class_names: tuple[str, ...] = CLASS_NAMES
 
     length_budget: ClassVar[str] = "none"
 
@@ -41,14 +42,15 @@ class PipelineClassifier:
         """Add ``logits``; a class that training never reached gets 0."""
         scored = self.pipeline.transform(_texts(pairs, given="struct(*)"))
         scored = scored.select("given", vector_to_array("rawPrediction").alias("raw"))
-        logits = ", ".join(f"coalesce(get(raw, {k}), 0D)" for k in CLASSES)
-        return project(scored, "given.*", logits=f"array({logits})")
+        unreached = f"array_repeat(0D, {len(self.class_names)} - size(raw))"
+        return project(scored, "given.*", logits=f"concat(raw, {unreached})")
 
     def saved(self, spark: SparkSession, folder: str) -> Self:
         """Write the pipeline to a new subfolder, name that in ``model.json``, and read it back."""
         own = storage.OwnFolder(spark, folder, "pipeline").path
         self.pipeline.save(own)
         description = {"kind": "PipelineModel", "folder": own.rpartition("/")[2], "fit": self.fit}
+        description["class_names"] = self.class_names
         storage.write_record(spark, f"{folder}/model.json", description)
         return self.load(spark, folder)
 
@@ -56,11 +58,15 @@ class PipelineClassifier:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what ``saved`` wrote."""
         saved = storage.read_record(spark, f"{folder}/model.json")
-        return cls(PipelineModel.load(f"{folder}/{saved['folder']}"), saved["fit"])
+        class_names = tuple(saved.get("class_names", CLASS_NAMES))
+        return cls(PipelineModel.load(f"{folder}/{saved['folder']}"), saved["fit"], class_names)
 
 
 def fit_pipeline(
-    train: DataFrame, penalty: float = PENALTY, n_features: int = 1 << 16
+    train: DataFrame,
+    penalty: float = PENALTY,
+    n_features: int = 1 << 16,
+    class_names: tuple[str, ...] = CLASS_NAMES,
 ) -> PipelineClassifier:
     """Learn the document frequencies and the weights, both from these pairs alone.
 
@@ -85,7 +91,7 @@ def fit_pipeline(
     ]
     *features, regression = Pipeline(stages=stages).fit(_texts(train, gold="gold")).stages
     fitted = PipelineModel([*features, _without_summary(train.sparkSession, regression)])
-    return PipelineClassifier(fitted, convergence_of(regression))
+    return PipelineClassifier(fitted, convergence_of(regression), class_names)
 
 
 def _without_summary(

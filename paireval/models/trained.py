@@ -53,6 +53,11 @@ class TrainedModel:
         """How much of a pair the model reads."""
         return self.network.length_budget
 
+    @property
+    def class_names(self) -> tuple[str, ...]:
+        """What its logits stand for."""
+        return self.network.class_names
+
     def with_logits(self, pairs: DataFrame) -> DataFrame:
         """Add ``logits``."""
         return ModelPerGroup({"all": self}, "'all'").with_logits(pairs)
@@ -142,7 +147,8 @@ def load_model(tables: Tables, model: PairModel | str | None = None) -> PairMode
 
     A path holds a model that a training job saved, a Parquet table of word weights, or an ``.onnx``
     file of a model that reads the data folder's ``subword_vocab``. Word weights are broadcast if
-    they are few enough, and else joined.
+    they are few enough, and else joined. A model that was trained for other classes than the data
+    folder's, or for another order of them, is refused.
     """
     if hasattr(model, "with_logits"):
         return model
@@ -150,14 +156,18 @@ def load_model(tables: Tables, model: PairModel | str | None = None) -> PairMode
     if not (storage.exists(spark, path) and (size := storage.size_in_bytes(spark, path))):
         raise FileNotFoundError(f"There is no saved model at {path}: train one or name another")
     if path.endswith(".onnx"):
-        return OnnxModel(path, load_vocabulary(tables.read("subword_vocab")))
+        vocabulary = load_vocabulary(tables.read("subword_vocab"))
+        return OnnxModel(path, vocabulary, n_classes=tables.n_classes)
     if not storage.is_file(spark, path) and storage.exists(spark, f"{path}/{_DESCRIPTION_FILE}"):
         kind = storage.read_record(spark, f"{path}/{_DESCRIPTION_FILE}")["kind"]
-        return (TrainedModel if kind in _NETWORKS else PipelineClassifier).load(spark, path)
+        saved = (TrainedModel if kind in _NETWORKS else PipelineClassifier).load(spark, path)
+        if saved.class_names != tables.classes:
+            raise ValueError(f"{path} was trained for other classes than those of {tables.folder}")
+        return saved
     if size <= _MOST_BYTES_FETCHED:
         with suppress(TooManyRowsError):
-            return WordWeightsModel(read_word_weights(spark, path))
-    return JoinedWeightsModel(read_word_weights(spark, path))
+            return WordWeightsModel(read_word_weights(spark, path), n_classes=tables.n_classes)
+    return JoinedWeightsModel(read_word_weights(spark, path), n_classes=tables.n_classes)
 
 
 def read_word_weights(spark: SparkSession, path: str) -> DataFrame:

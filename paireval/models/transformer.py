@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from paireval.domain import CLASSES, LENGTH_BUDGET
+from paireval.domain import LENGTH_BUDGET, N_CLASSES
 from paireval.models.batches import as_lists
 from paireval.models.subwords import PADDING, with_encoding
 
@@ -31,6 +31,7 @@ class OnnxModel:
     vocabulary: Mapping[str, int]
     batch_size: int = 128
     token_budget: int = LENGTH_BUDGET
+    n_classes: int = N_CLASSES
 
     @property
     def length_budget(self) -> str:
@@ -41,14 +42,14 @@ class OnnxModel:
         """Add ``logits``. Pairs of similar length share a batch, which keeps padding short."""
         pairs.sparkSession.sparkContext.addFile(self.path)
         file_name, size = PurePosixPath(self.path).name, self.batch_size
-        padding_id = self.vocabulary[PADDING]
+        padding_id, n_classes = self.vocabulary[PADDING], self.n_classes
 
         @F.arrow_udf(ArrayType(DoubleType()))
         def run_model(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             session = _open(SparkFiles.get(file_name))
             wanted = [each.name for each in session.get_inputs()]
             for token_ids, first_segment in batches:
-                logits = np.zeros((len(token_ids), len(CLASSES)))
+                logits = np.zeros((len(token_ids), n_classes))
                 by_length = np.argsort(token_ids.value_lengths().to_numpy(), kind="stable")
                 for rows in np.split(by_length, range(size, len(by_length), size)):
                     inputs = _padded(token_ids.take(rows), first_segment.take(rows), padding_id)

@@ -1,9 +1,12 @@
 """The facts about each split that the integrity gate rests on, and its checks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paireval.domain import CLASS_NAMES, CORPUS_SPLIT, NATIVE_TEST, SPLITS, TRAIN
+from paireval.domain import CORPUS_SPLIT, FEW_CLASSES, NATIVE_TEST, SPLITS, TRAIN
+from paireval.functions.labels import class_columns
 from paireval.functions.literals import array_of, literal
 from paireval.functions.numbers import percent
 from paireval.operators.basics import aggregate, project
@@ -17,18 +20,22 @@ def published_sizes(manifest: DataFrame) -> DataFrame:
     return aggregate(manifest, CORPUS_SPLIT, expected_rows="sum(expected_rows)")
 
 
-def profile_splits(examples: DataFrame, manifest: DataFrame, script: ScriptRule) -> DataFrame:
+def profile_splits(
+    examples: DataFrame, manifest: DataFrame, script: ScriptRule, classes: Sequence[str]
+) -> DataFrame:
     """Sizes, labels, script and overlaps of every split, from one pass over normalised examples.
 
     ``shared_with_<split>`` counts the distinct pairs that that split of the corpus has too, and
     ``shared_with_any`` those in any other. A split that only the manifest knows has nothing but
-    ``expected_rows``.
+    ``expected_rows``. Many classes are counted apart, from the labels alone, or else every distinct
+    pair would carry a count for each through the shuffle.
     """
+    columns, are_few = list(enumerate(class_columns("n", classes))), len(classes) <= FEW_CLASSES
     pure = literal(script.pure_above)
     n_pure = f"count_if(premise_ratio > {pure}) + count_if(hypothesis_ratio > {pure})"
     of_rows = {
         "n_rows": "count(*)",
-        **{f"n_{name}": f"count_if(gold = {k})" for k, name in enumerate(CLASS_NAMES)},
+        **{name: f"count_if(gold = {k})" for k, name in columns if are_few},
         "n_unlabelled": "count_if(gold IS NULL)",
         "n_empty": "count_if(is_empty)",
         "mean_ratio": MEAN_RATIO,
@@ -57,6 +64,10 @@ def profile_splits(examples: DataFrame, manifest: DataFrame, script: ScriptRule)
     )
     carried = {name: f"max({name}) FILTER (WHERE key IS NULL)" for name in of_rows}
     profile = aggregate(by_split, CORPUS_SPLIT, **carried, **of_distinct_pairs)
+    if not are_few:
+        by_class = aggregate(examples, [*CORPUS_SPLIT, "gold"], n="count(*)")
+        counts = {name: f"sum(IF(gold = {k}, n, 0))" for k, name in columns}
+        profile = profile.join(aggregate(by_class, CORPUS_SPLIT, **counts), list(CORPUS_SPLIT))
     return profile.join(published_sizes(manifest), list(CORPUS_SPLIT), "full")
 
 

@@ -1,23 +1,25 @@
-"""Metrics over the three classes of inference, for any number of evaluations at once.
+"""Metrics as one row or document per evaluation, for any number of evaluations at once.
 
 Predictions, rows with the classes ``gold`` and ``predicted``, are reduced to one confusion matrix
-per group before the shuffle. Every other figure is an expression over that matrix. For other label
-sets there is ``confusions``.
+per group before the shuffle. Every other figure is an expression over that matrix. For label sets
+whose matrix would not fit in a row there is ``confusions``.
 """
 
 from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from paireval.domain import CLASSES
-from paireval.functions.labels import class_name
+from paireval.domain import FEW_CLASSES
+from paireval.functions.arrays import added, bound, dense, total
 from paireval.functions.literals import array_of, literal
 from paireval.functions.numbers import percent, rounded
 from paireval.operators.basics import aggregate, project
 from paireval.settings import Target
 
-ALL_CLASSES = array_of(CLASSES)
+# A whole confusion matrix of this many classes takes up 32 MB.
+MOST_MATRIX_CLASSES = 2_000
 
 _SCORES = ("precision", "recall", "f1")
 _SCORES_TYPE = "precision: DOUBLE, recall: DOUBLE, f1: DOUBLE, support: BIGINT"
@@ -31,18 +33,53 @@ DOCUMENT_SCHEMA = f"""n_examples BIGINT, accuracy DOUBLE, macro_f1 DOUBLE,
     confusion ARRAY<ARRAY<BIGINT>>, gold_counts ARRAY<BIGINT>, predicted_counts ARRAY<BIGINT>"""
 
 
-def class_counts(class_id: str, where: str = "true") -> str:
+def class_counts(class_id: str, n_classes: int) -> str:
     """The aggregate that counts rows by class, as an array in class order."""
-    return f"array({', '.join(f'count_if({where} AND {class_id} = {k})' for k in CLASSES)})"
+    return f"array({', '.join(f'count_if({class_id} = {k})' for k in range(n_classes))})"
 
 
-def summarise(predictions: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """One row per group with its ``confusion`` (rows by gold), its scores and further measures.
+def summarise(
+    predictions: DataFrame, keys: Sequence[str], classes: Sequence[str], /, **measures: str
+) -> DataFrame:
+    """One row per group with its ``confusion``, ``class_names``, scores and further measures.
 
     Rows without a gold label or a prediction enter the further measures only.
     """
-    rows = ", ".join(class_counts("predicted", f"gold = {gold}") for gold in CLASSES)
-    return with_scores(aggregate(predictions, keys, confusion=f"array({rows})", **measures))
+    matrices = count_confusions(predictions, keys, len(classes), "1", **measures)
+    return with_scores(project(matrices, "*", class_names=array_of(classes)))
+
+
+def count_confusions(
+    predictions: DataFrame, keys: Sequence[str], n_classes: int, weight: str, /, **measures: str
+) -> DataFrame:
+    """Per group, the measures and ``confusion``: the sums of a whole ``weight``, rows by gold.
+
+    With many classes only the cells that occur are counted and shuffled, in the same pass as the
+    measures. The matrix is filled in afterwards.
+    """
+    if n_classes > MOST_MATRIX_CLASSES:
+        raise ValueError(
+            f"This job keeps whole confusion matrices, of at most {MOST_MATRIX_CLASSES:,} classes: "
+            "class_report and top_confusions take more"
+        )
+    if n_classes <= FEW_CLASSES:
+        cell = f"coalesce(sum(IF(gold = {{}} AND predicted = {{}}, {weight}, 0)), 0)"
+        classes = range(n_classes)
+        rows = (f"array({', '.join(cell.format(g, p) for p in classes)})" for g in classes)
+        return aggregate(predictions, keys, confusion=f"array({', '.join(rows)})", **measures)
+
+    placed = project(predictions, "*", _place=f"gold * {n_classes} + predicted")
+    of_both = {"_is_whole": "grouping(_place) = 1", "_n": f"sum({weight})", **measures}
+    cells_and_wholes = placed.groupingSets([[*keys, "_place"], list(keys)], *keys, "_place").agg(
+        *(F.expr(sql).alias(name) for name, sql in of_both.items())
+    )
+    cells = "collect_list(struct(_place AS place, _n AS n)) FILTER (WHERE _place IS NOT NULL)"
+    carried = {name: f"first({name}) FILTER (WHERE _is_whole)" for name in measures}
+    groups = aggregate(cells_and_wholes, keys, _cells=f"sort_array({cells})", **carried)
+    starts = f"sequence(1, {n_classes**2}, {n_classes})"
+    rows = f"transform({starts}, start -> slice(flat, start, {n_classes}))"
+    matrix = bound("flat", dense("_cells", n_classes**2), rows)
+    return project(groups, [*keys, f"{matrix} AS confusion", *measures])
 
 
 def with_scores(confusions: DataFrame) -> DataFrame:
@@ -52,22 +89,24 @@ def with_scores(confusions: DataFrame) -> DataFrame:
     class_f1, where division by zero gives 0. ``observed`` lists the classes that occur. Totals:
     n, n_correct, and the unrounded percentages accuracy and macro_f1, null if n is 0.
     """
+    add_row = f"(sums, cells) -> {added('sums', 'cells')}"
     counts = project(
         confusions,
         "*",
-        gold_counts=_per_class(" + ".join(f"confusion[k][{other}]" for other in CLASSES)),
-        predicted_counts=_per_class(" + ".join(f"confusion[{other}][k]" for other in CLASSES)),
-        hits=_per_class("confusion[k][k]"),
+        gold_counts=f"transform(confusion, cells -> {total('cells', '0L')})",
+        predicted_counts=f"aggregate(confusion, array_repeat(0L, size(confusion)), {add_row})",
+        hits="transform(confusion, (cells, k) -> cells[k])",
     )
+    either = added("gold_counts", "predicted_counts")
     classes = project(
         counts,
         "*",
-        n=" + ".join(f"gold_counts[{k}]" for k in CLASSES),
-        n_correct=" + ".join(f"hits[{k}]" for k in CLASSES),
-        observed=f"filter({ALL_CLASSES}, k -> gold_counts[k] + predicted_counts[k] > 0)",
-        class_precision=_per_class("hits[k] / greatest(predicted_counts[k], 1)"),
-        class_recall=_per_class("hits[k] / greatest(gold_counts[k], 1)"),
-        class_f1=_per_class("2 * hits[k] / greatest(gold_counts[k] + predicted_counts[k], 1)"),
+        n=total("gold_counts", "0L"),
+        n_correct=total("hits", "0L"),
+        observed=f"filter(transform({either}, (times, k) -> IF(times > 0, k, -1)), k -> k >= 0)",
+        class_precision="zip_with(hits, predicted_counts, (hit, of) -> hit / greatest(of, 1))",
+        class_recall="zip_with(hits, gold_counts, (hit, of) -> hit / greatest(of, 1))",
+        class_f1=f"zip_with(hits, {either}, (hit, of) -> 2 * hit / greatest(of, 1))",
     )
     return project(
         classes,
@@ -79,12 +118,13 @@ def with_scores(confusions: DataFrame) -> DataFrame:
 
 def macro_average(scores: str) -> str:
     """The mean of per-class scores over the classes that occur; the others score 0."""
-    return f"try_divide({' + '.join(f'{scores}[{k}]' for k in CLASSES)}, size(observed))"
+    return f"try_divide({total(scores)}, size(observed))"
 
 
 def weighted_average(scores: str) -> str:
     """The mean of per-class scores, each weighted by its class's support."""
-    return f"try_divide({' + '.join(f'{scores}[{k}] * gold_counts[{k}]' for k in CLASSES)}, n)"
+    weighted = f"zip_with({scores}, gold_counts, (score, support) -> score * support)"
+    return f"try_divide({total(weighted)}, n)"
 
 
 def class_report() -> str:
@@ -92,9 +132,9 @@ def class_report() -> str:
     of_class = ", ".join(f"class_{score}[k] AS {score}" for score in _SCORES)
     macro = ", ".join(f"{macro_average(f'class_{score}')} AS {score}" for score in _SCORES)
     weighted = ", ".join(f"{weighted_average(f'class_{score}')} AS {score}" for score in _SCORES)
-    one_class = f"struct({class_name('k')} AS label, {of_class}, gold_counts[k] AS support)"
+    one_class = f"struct(class_names[k] AS label, {of_class}, gold_counts[k] AS support)"
     return f"""struct(
-        {_per_class(one_class)} AS classes,
+        transform(sequence(0, size(confusion) - 1), k -> {one_class}) AS classes,
         struct({macro}, n AS support) AS macro_avg,
         struct({weighted}, n AS support) AS weighted_avg
     )"""
@@ -142,7 +182,3 @@ def is_within_tolerance(accuracy: str, target: Target) -> str:
     """The condition that an accuracy is close enough to the target, the ends included."""
     centre, tolerance = Decimal(str(target.accuracy)), Decimal(str(target.tolerance))
     return f"({accuracy} BETWEEN {centre - tolerance}D AND {centre + tolerance}D)"
-
-
-def _per_class(value_for_k: str) -> str:
-    return f"transform({ALL_CLASSES}, k -> {value_for_k})"

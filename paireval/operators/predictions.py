@@ -4,43 +4,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from paireval.domain import CLASS_NAMES, CLASSES, EVALUATION, NATIVE_TEST, TEST
-from paireval.functions.labels import class_name
-from paireval.functions.logits import prediction, softmax
+from paireval.domain import EVALUATION, NATIVE_TEST, TEST
+from paireval.functions.labels import class_columns, class_name
+from paireval.functions.logits import picked_logits, prediction, softmax
 from paireval.operators.basics import aggregate, project
 
-EVIDENCE_SCHEMA = f"""premise STRING, hypothesis STRING, gold_label_id INT, gold_label STRING,
-    pred_label_id INT, pred_label STRING, correct BOOLEAN,
-    {", ".join(f"prob_{name} DOUBLE" for name in CLASS_NAMES)}"""
 
-
-def latest_attempts(model_logits: DataFrame) -> DataFrame:
+def latest_attempts(model_logits: DataFrame, n_classes: int) -> DataFrame:
     """One row per evaluation and pair, with ``logits`` and ``predicted`` of its highest attempt.
 
-    ``predicted`` is null if that attempt is unusable. The logits are picked one by one because
-    fixed-width values aggregate in a hash table, whereas an array would force a sort.
+    ``predicted`` is null if that attempt is unusable. Logits are shuffled only if they are read.
     """
-    logits = ", ".join(f"double(max_by(get(logits, {k}), attempt))" for k in CLASSES)
     return aggregate(
         model_logits,
         [*EVALUATION, "pair_id"],
-        logits=f"array({logits})",
-        predicted=f"max_by({prediction('logits')}, attempt)",
+        logits=picked_logits("max_by", "attempt", n_classes),
+        predicted=f"max_by({prediction('logits', n_classes)}, attempt)",
     )
 
 
-def scored_pairs(model_logits: DataFrame, examples: DataFrame) -> DataFrame:
+def scored_pairs(model_logits: DataFrame, examples: DataFrame, n_classes: int) -> DataFrame:
     """The rows that count towards a score, with all columns of their example.
 
     A pair counts once per evaluation, if its highest attempt is usable and it is an example of
     that split with a gold label.
     """
-    usable = latest_attempts(model_logits).where("predicted IS NOT NULL")
+    usable = latest_attempts(model_logits, n_classes).where("predicted IS NOT NULL")
     return usable.join(examples.where("gold IS NOT NULL"), ["split", "pair_id"])
 
 
 def latest_predictions(model_logits: DataFrame, examples: DataFrame, predicted: str) -> DataFrame:
-    """As ``scored_pairs`` for any label set, without the logits.
+    """As ``scored_pairs`` where the classes are not known beforehand, without the logits.
 
     ``predicted`` is SQL for the class that an attempt's logits name, null if they are unusable.
     """
@@ -50,17 +44,24 @@ def latest_predictions(model_logits: DataFrame, examples: DataFrame, predicted:
     return usable.join(examples.where("gold IS NOT NULL"), ["split", "pair_id"])
 
 
-def as_evidence(predictions: DataFrame, *leading: str) -> DataFrame:
+def evidence_schema(classes: Sequence[str]) -> str:
+    """The columns that ``as_evidence`` puts after the leading ones."""
+    probabilities = ", ".join(f"{column} DOUBLE" for column in class_columns("prob", classes))
+    return f"""premise STRING, hypothesis STRING, gold_label_id INT, gold_label STRING,
+        pred_label_id INT, pred_label STRING, correct BOOLEAN, {probabilities}"""
+
+
+def as_evidence(predictions: DataFrame, classes: Sequence[str], *leading: str) -> DataFrame:
     """The per-example table that backs a score: texts, classes, correctness and probabilities."""
     return project(
-        project(predictions, "*", probabilities=softmax("logits")),
+        project(predictions, "*", probabilities=softmax("logits", len(classes))),
         [*leading, "premise", "hypothesis"],
         gold_label_id="gold",
-        gold_label=class_name("gold"),
+        gold_label=class_name("gold", classes),
         pred_label_id="predicted",
-        pred_label=class_name("predicted"),
+        pred_label=class_name("predicted", classes),
         correct="gold = predicted",
-        **{f"prob_{name}": f"probabilities[{k}]" for k, name in enumerate(CLASS_NAMES)},
+        **{name: f"probabilities[{k}]" for k, name in enumerate(class_columns("prob", classes))},
     )
 
 

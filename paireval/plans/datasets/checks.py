@@ -17,8 +17,8 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     # Unlabelled examples count nothing, but give their split its rows.
     keys = [*CORPUS_SPLIT, "coalesce(gold, 0) AS label_id"]
-    counts = aggregate(tables.classified(), keys, n="count(gold)")
-    counts = with_absent_classes(counts, CORPUS_SPLIT, len(tables.label_set), n="0")
+    counts = aggregate(tables.examples(), keys, n="count(gold)")
+    counts = with_absent_classes(counts, CORPUS_SPLIT, tables.n_classes, n="0")
     return project(
         tables.label_set.named(counts, label_name="label_id"),
         [*CORPUS_SPLIT, "label_id", "label_name", "n"],
@@ -29,7 +29,7 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def bad_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each benchmark split's null and out-of-range labels, and list the stray values."""
     tables = Tables(spark, data_dir)
-    out_of_range = f"label NOT BETWEEN 0 AND {len(tables.label_set) - 1}"
+    out_of_range = f"label NOT BETWEEN 0 AND {tables.n_classes - 1}"
     counts = aggregate(
         tables.read("benchmark_pairs"),
         CORPUS_SPLIT,
@@ -86,7 +86,7 @@ def label_spellings(
         spellings,
         "*",
         by_alias=class_by_alias("spelling", tables.label_aliases),
-        by_map=class_by_map("spelling", label_map),
+        by_map=class_by_map("spelling", tables.label_set.label_map(label_map), tables.n_classes),
         by_integer=integer_value("spelling"),
     )
 
@@ -95,8 +95,10 @@ def unmapped_labels(
     spark: SparkSession, data_dir: str, *, label_map: str = DEFAULT_LABEL_MAP, examples: int = 5
 ) -> DataFrame:
     """Count each corpus's native labels that a JSON label map misses, and show the first few."""
-    unmapped = f"{class_by_map('label', label_map)} IS NULL"
-    native = Tables(spark, data_dir).read("native_pairs").selectExpr("corpus", "pair_id", "label")
+    tables = Tables(spark, data_dir)
+    label_map = tables.label_set.label_map(label_map)
+    unmapped = f"{class_by_map('label', label_map, tables.n_classes)} IS NULL"
+    native = tables.read("native_pairs").selectExpr("corpus", "pair_id", "label")
     counts = aggregate(
         native,
         ["corpus"],

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from paireval.domain import BENCHMARK_SPLITS, CLASS_NAMES, NATIVE_TEST, SPLITS, TRAIN
+from paireval.functions.labels import class_columns
 from paireval.functions.literals import literal
 from paireval.operators.basics import aggregate, concurrently, materialise, project
 from paireval.operators.integrity import profile_splits, run_checks
@@ -28,9 +29,7 @@ _STATISTICS_SCHEMA = """
     corpus STRING,
     splits ARRAY<STRUCT<
         split: STRING, n_rows: BIGINT, expected_rows: BIGINT, n_empty: BIGINT, unique_pairs: BIGINT,
-        labels: STRUCT<
-            n_entailment: BIGINT, n_neutral: BIGINT, n_contradiction: BIGINT, n_unlabelled: BIGINT
-        >,
+        labels: STRUCT<{class_counts}, n_unlabelled: BIGINT>,
         script: STRUCT<mean_ratio: DOUBLE, min_ratio: DOUBLE, pct_pure: DOUBLE, passed: BOOLEAN>,
         shared_with: STRUCT<train: BIGINT, validation: BIGINT, test: BIGINT, native_test: BIGINT>
     >>,
@@ -86,7 +85,7 @@ def dataset_stats(
     folder = output_folder(spark, out_dir, "dataset_stats")
     tables = Tables(spark, data_dir, corpus)
     Inspection(tables, folder, script).record_statistics()
-    saved = tables.own_rows(read_statistics(spark, folder).corpora)
+    saved = tables.own_rows(read_statistics(spark, folder, tables.classes).corpora)
     return project(
         saved.selectExpr("corpus", "inline(splits)"),
         ["corpus", "split", "n_rows", "expected_rows", "labels.*", "unique_pairs"],
@@ -95,9 +94,13 @@ def dataset_stats(
     )
 
 
-def read_statistics(spark: SparkSession, out_dir: str) -> DocumentSet:
+def read_statistics(
+    spark: SparkSession, out_dir: str, classes: Sequence[str] = CLASS_NAMES
+) -> DocumentSet:
     """The documents that ``dataset_stats`` saved in an output folder."""
-    return _read_documents(spark, f"{out_dir}/dataset_stats", _STATISTICS_SCHEMA)
+    counts = ", ".join(f"{column}: BIGINT" for column in class_columns("n", classes))
+    schema = _STATISTICS_SCHEMA.format(class_counts=counts)
+    return _read_documents(spark, f"{out_dir}/dataset_stats", schema)
 
 
 def read_verdicts(spark: SparkSession, out_dir: str) -> DocumentSet:
@@ -105,9 +108,11 @@ def read_verdicts(spark: SparkSession, out_dir: str) -> DocumentSet:
     return _read_documents(spark, f"{out_dir}/gate", _VERDICT_SCHEMA)
 
 
-def read_evidence(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_evidence(
+    spark: SparkSession, out_dir: str, classes: Sequence[str] = CLASS_NAMES
+) -> DataFrame:
     """Each corpus with its saved statistics and verdict together, as the struct ``integrity``."""
-    statistics, verdicts = read_statistics(spark, out_dir), read_verdicts(spark, out_dir)
+    statistics, verdicts = read_statistics(spark, out_dir, classes), read_verdicts(spark, out_dir)
     both = statistics.corpora.join(verdicts.corpora, "corpus")
     return project(both, "corpus", integrity="struct(*)")
 
@@ -119,7 +124,7 @@ class Inspection:
         self, tables: Tables, folder: str, script: ScriptRule, splits: Sequence[str] = SPLITS
     ) -> None:
         self._spark, self._folder, self._script = tables.spark, folder, script
-        self._scope = tables.scope
+        self._scope, self._classes = tables.scope, tables.classes
         sources = ["benchmark_pairs", "batch_manifest"]
         if NATIVE_TEST in splits:
             sources += filter(tables.has, ["native_pairs", "label_aliases"])
@@ -127,7 +132,8 @@ class Inspection:
 
         def profile() -> DataFrame:
             examples = tables.examples(splits, normalised=True)
-            return materialise(profile_splits(examples, tables.read("batch_manifest"), script))
+            manifest = tables.read("batch_manifest")
+            return materialise(profile_splits(examples, manifest, script, tables.classes))
 
         def fingerprint() -> DataFrame:
             return fingerprint_files(self._spark, list(map(tables.path, sources)))
@@ -147,7 +153,7 @@ class Inspection:
 
     def record_statistics(self) -> None:
         """Write each corpus's statistics."""
-        label_counts = ", ".join(f"n_{name}" for name in (*CLASS_NAMES, "unlabelled"))
+        label_counts = ", ".join([*class_columns("n", self._classes), "n_unlabelled"])
         shared = ", ".join(f"IF(split = '{s}', NULL, shared_with_{s}) AS {s}" for s in SPLITS)
         script_passed = passes("mean_ratio", self._script)
 

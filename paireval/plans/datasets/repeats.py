@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paireval.domain import CORPUS_SPLIT
+from paireval.domain import CORPUS_SPLIT, FEW_CLASSES
 from paireval.functions.text import pair_key
 from paireval.operators.basics import aggregate, project
 from paireval.operators.joins import broadcast_if_small
-from paireval.operators.metrics import ALL_CLASSES
 from paireval.operators.overlap import PAIR_DIGEST, PREMISE_DIGEST
 from paireval.operators.text import normalise
 from paireval.sources.tables import Tables
@@ -71,12 +70,17 @@ def duplicate_pairs(spark: SparkSession, data_dir: str, *, corpus: str | None =
     Copies are counted by digest, and only the first of each has its texts fetched.
     """
     tables = Tables(spark, data_dir, corpus)
+    if tables.n_classes <= FEW_CLASSES:
+        seen = "coalesce(bit_or(shiftleft(1, gold)), 0)"
+        listed = f"filter(sequence(0, {FEW_CLASSES - 1}), k -> getbit(classes_seen, k) = 1)"
+    else:
+        seen, listed = "collect_set(gold)", "sort_array(classes_seen)"
     groups = aggregate(
         tables.examples(normalised=True),
         [*CORPUS_SPLIT, f"{PAIR_DIGEST} AS digest"],
         pair_id="min(pair_id)",
         n_rows="count(*)",
-        classes_seen="coalesce(bit_or(shiftleft(1, gold)), 0)",
+        classes_seen=seen,
     )
     repeated = broadcast_if_small(groups.where("n_rows > 1").drop("corpus", "digest"))
     return project(
@@ -85,6 +89,6 @@ def duplicate_pairs(spark: SparkSession, data_dir: str, *, corpus: str | None =
         first_pair_id="pair_id",
         pair_key=pair_key("premise", "hypothesis"),
         n_rows="n_rows",
-        gold_labels=f"filter({ALL_CLASSES}, k -> getbit(classes_seen, k) = 1)",
-        conflicting="bit_count(classes_seen) > 1",
+        gold_labels=listed,
+        conflicting=f"size({listed}) > 1",
     )

@@ -28,7 +28,7 @@ def combine_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     tables.check_columns("benchmark_pairs", "native_pairs")
-    numbered = with_position(tables.classified(), CORPUS_SPLIT, BY_PAIR_ID)
+    numbered = with_position(tables.examples(), CORPUS_SPLIT, BY_PAIR_ID)
     rows = project(numbered, [*CORPUS_SPLIT, "pair_id", "idx", *TEXT_COLUMNS], label_id="gold")
     return tables.label_set.named(rows, label_name="label_id")
 
@@ -46,7 +46,7 @@ def export_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None
     splits = fetch_small(splits, MAX_EXPORTED_SPLITS, "the list of splits").to_pylist()
     folder = output_folder(spark, out_dir, "export_splits")
     path = f"{folder}/splits"
-    fault = example_fault(class_by_number("label", len(tables.label_set)))
+    fault = example_fault(class_by_number("label", tables.n_classes))
     sound = tables.read("benchmark_pairs", spread=True).where(f"{fault} IS NULL")
     rejected = project(tables.read("benchmark_pairs"), "*", reason=fault).dropna(subset="reason")
     exported = normalise(sound).selectExpr(*CORPUS_SPLIT, *PAIR_COLUMNS)

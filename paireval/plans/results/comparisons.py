@@ -7,10 +7,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from paireval.domain import CLASSES, TEST_SPLITS
+from paireval.domain import TEST_SPLITS
 from paireval.functions.numbers import percent
 from paireval.operators.basics import aggregate, project
-from paireval.plans.results.scored import read_scored_pairs, read_summaries
+from paireval.plans.results.scored import read_accuracies, read_scored_pairs
 from paireval.sources.aligned import open_tables
 
 _AGREEMENT_SCHEMA = """split STRING, run_a BIGINT, step_a INT, run_b BIGINT, step_b INT,
@@ -47,7 +47,7 @@ def run_to_run_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     finals = aggregate(
-        read_summaries(tables, TEST_SPLITS), ["run_id", "split"], accuracy="max_by(accuracy, step)"
+        read_accuracies(tables, TEST_SPLITS), ["run_id", "split"], accuracy="max_by(accuracy, step)"
     )
     settings = ["corpus", "learning_rate", "weight_decay", "batch_size"]
     spread = {
@@ -87,10 +87,14 @@ def _agreements(pairs: pa.ListArray) -> dict[str, np.ndarray]:
         cells[rows, columns] = marked
         return cells
 
+    # A pair's different answers are numbered from 0, so the work does not grow with the classes.
+    opinions = np.unique((rows << 32) + predicted, return_inverse=True)[1]
+    opinions -= np.minimum.reduceat(opinions, np.unique(rows, return_index=True)[1])[rows]
     scored, right, wrong = matrix(True), matrix(correct), matrix(~correct)
+    alike = (opinions == number for number in np.unique(opinions))
     products = {
         "n_shared": scored.T @ scored,
-        "n_agree": sum(said.T @ said for said in (matrix(predicted == k) for k in CLASSES)),
+        "n_agree": sum(said.T @ said for said in map(matrix, alike)),
         "only_a_right": right.T @ wrong,
         "only_b_right": wrong.T @ right,
     }

@@ -96,7 +96,8 @@ def accuracy_by_slice(
         'script', IF(is_pure, 'pure', 'mixed'),
         'genre', IF(split = '{NATIVE_TEST}', IF(genre <> '', genre, 'unknown'), NULL)
     ) AS (dimension, slice_name)"""
-    sliced = scored_pairs(tables.read("model_logits"), measured).selectExpr("*", slices)
+    scored = scored_pairs(tables.read("model_logits"), measured, tables.n_classes)
+    sliced = scored.selectExpr("*", slices)
     counts = aggregate(
         sliced.where("slice_name IS NOT NULL"), [*EVALUATION, "dimension", "slice_name"], **_COUNTS
     )
@@ -114,7 +115,7 @@ def accuracy_by_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     text_key = ["corpus", "level", "key"]
     in_train = by_level(with_digests(tables.pairs([TRAIN], normalised=True))).distinct()
     examples = with_digests(tables.examples(EVALUATION_SPLITS, normalised=True))
-    scored = scored_pairs(tables.read("model_logits"), examples)
+    scored = scored_pairs(tables.read("model_logits"), examples, tables.n_classes)
     per_key = aggregate(
         by_level(scored, *EVALUATION, "gold", "predicted"), [*EVALUATION, *text_key], **_COUNTS
     )

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from paireval.domain import CHECKPOINT, TEST_SPLITS
 from paireval.functions.numbers import margin_points, percent, sampling_variance
 from paireval.operators.basics import project
-from paireval.operators.metrics import ALL_CLASSES
 from paireval.operators.predictions import side_by_side
-from paireval.plans.results.scored import read_accuracies, read_summaries
+from paireval.plans.results.scored import read_accuracies, read_class_scores
 from paireval.sources.aligned import open_tables
 
 _GAP = "benchmark.accuracy - native.accuracy"
@@ -35,15 +34,16 @@ def translationese_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each gap to the classes that cause it; their contributions add up to the gap."""
-    summaries = read_summaries(open_tables(spark, data_dir), TEST_SPLITS)
-    both = _tested(summaries).where("native IS NOT NULL")
-    shares = (percent(f"{s}.hits[label_id]", f"{s}.n") for s in ("benchmark", "native"))
+    classes = read_class_scores(open_tables(spark, data_dir), TEST_SPLITS)
+    classes = classes.select(*CHECKPOINT, "split", "label_id", "f1", "hits", "n_examples")
+    both = side_by_side(classes, [*CHECKPOINT, "label_id"])
+    shares = (percent(f"{s}.hits", f"{s}.n_examples") for s in ("benchmark", "native"))
     return project(
-        project(both, "*", label_id=f"explode({ALL_CLASSES})"),
+        both.where("benchmark IS NOT NULL AND native IS NOT NULL"),
         [*CHECKPOINT, "label_id"],
-        benchmark_f1="benchmark.class_f1[label_id]",
-        native_f1="native.class_f1[label_id]",
-        f1_gap="benchmark.class_f1[label_id] - native.class_f1[label_id]",
+        benchmark_f1="benchmark.f1",
+        native_f1="native.f1",
+        f1_gap="benchmark.f1 - native.f1",
         gap_contribution=" - ".join(shares),
     )
 

@@ -1,4 +1,4 @@
-"""The standard metrics of every evaluation. The first four are for any label set."""
+"""The standard metrics of every evaluation."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +52,7 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
         row("'macro avg'", *(f"macro_{score}" for score in SCORES), "n_examples"),
         row("'weighted avg'", *(f"weighted_{score}" for score in SCORES), "n_examples"),
     ]
-    is_last = f"label_id = {len(tables.label_set) - 1}"
+    is_last = f"label_id = {tables.n_classes - 1}"
     rows = f"IF({is_last}, array({own}, {', '.join(overall)}), array({own}))"
     return classes.selectExpr(*EVALUATION, f"inline({rows})")
 
@@ -85,10 +85,12 @@ def select_on_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The lowest step wins a tie. Scores are fractions, and test results never affect the choice.
     """
+    tables = open_tables(spark, data_dir)
     summaries = metrics.summarise(
-        read_scored_pairs(open_tables(spark, data_dir), [VALIDATION, TEST]),
+        read_scored_pairs(tables, [VALIDATION, TEST]),
         EVALUATION,
-        eval_loss=f"avg({cross_entropy('logits', 'gold')})",
+        tables.classes,
+        eval_loss=f"avg({cross_entropy('logits', 'gold', tables.n_classes)})",
     )
     on_test = f"IF(split = '{TEST}', n_correct / n, NULL)"
     paired = project(summaries, "*", on_test=f"max({on_test}) OVER (PARTITION BY run_id, step)")
@@ -106,5 +108,5 @@ def select_on_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the temperature, from 0.05 to 20, that best calibrates each checkpoint on validation."""
-    validated = read_scored_pairs(open_tables(spark, data_dir), [VALIDATION])
-    return fit_temperatures(validated, CHECKPOINT)
+    tables = open_tables(spark, data_dir)
+    return fit_temperatures(read_scored_pairs(tables, [VALIDATION]), CHECKPOINT, tables.n_classes)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paireval.domain import (
     CHECKPOINT,
-    CLASSES,
     CORPUS_SPLIT,
     EVALUATION,
     EVALUATION_SPLITS,
@@ -12,7 +11,7 @@ from paireval.domain import (
     TEXT_COLUMNS,
 )
 from paireval.functions.labels import class_by_alias
-from paireval.functions.logits import argmax, is_usable, prediction
+from paireval.functions.logits import argmax, is_usable, picked_logits, prediction
 from paireval.operators.basics import aggregate, project
 from paireval.operators.ordered import BY_PAIR_ID, with_position_of_wide_rows
 from paireval.operators.predictions import as_evidence, latest_attempts, scored_pairs
@@ -35,9 +34,9 @@ def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     labelled = tables.examples(EVALUATION_SPLITS, spread=True).where("gold IS NOT NULL")
-    scored = scored_pairs(tables.read("model_logits"), normalise(labelled))
+    scored = scored_pairs(tables.read("model_logits"), normalise(labelled), tables.n_classes)
     numbered = with_position_of_wide_rows(scored, EVALUATION, BY_PAIR_ID)
-    return as_evidence(numbered, *EVALUATION, "pair_id", "idx")
+    return as_evidence(numbered, tables.classes, *EVALUATION, "pair_id", "idx")
 
 
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +46,9 @@ def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     examples = tables.pairs(EVALUATION_SPLITS).selectExpr(*CORPUS_SPLIT, "pair_id")
+    latest = latest_attempts(tables.read("model_logits"), tables.n_classes)
     by_origin = aggregate(
-        latest_attempts(tables.read("model_logits")).join(examples, ["split", "pair_id"], "left"),
+        latest.join(examples, ["split", "pair_id"], "left"),
         [*EVALUATION, "corpus AS origin"],
         n="count(*)",
         n_unusable="count_if(predicted IS NULL)",
@@ -86,7 +86,7 @@ def store_aligned_predictions(
     store = AlignedStore(Tables(spark, data_dir), folder)
     store.refresh(n_buckets)
     tables = AlignedTables(store)
-    latest = latest_attempts(tables.read("model_logits"))
+    latest = latest_attempts(tables.read("model_logits"), tables.n_classes)
     return project(
         latest.join(tables.examples(EVALUATION_SPLITS), KEY, "left"),
         [*EVALUATION, "pair_id", "corpus", "gold AS gold_label_id", "predicted AS pred_label_id"],
@@ -95,26 +95,18 @@ def store_aligned_predictions(
 
 def rescoring_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that rescoring changed nothing between each pair's first and last usable attempt."""
-    attempts = project(
-        open_tables(spark, data_dir).read("model_logits"),
-        "*",
-        usable_attempt=f"IF({is_usable('logits')}, attempt, NULL)",
-    )
-
-    def logits_of(pick: str) -> str:
-        picked = (f"double({pick}(get(logits, {k}), usable_attempt))" for k in CLASSES)
-        return f"array({', '.join(picked)})"
-
+    tables = open_tables(spark, data_dir)
+    usable_attempt = f"IF({is_usable('logits', tables.n_classes)}, attempt, NULL)"
     pairs = aggregate(
-        attempts,
+        project(tables.read("model_logits"), "*", usable_attempt=usable_attempt),
         [*EVALUATION, "pair_id"],
         rescored="min(usable_attempt) < max(usable_attempt)",
-        earliest=logits_of("min_by"),
-        latest=logits_of("max_by"),
+        earliest=picked_logits("min_by", "usable_attempt", tables.n_classes),
+        latest=picked_logits("max_by", "usable_attempt", tables.n_classes),
     )
-    changes = ", ".join(f"abs(latest[{k}] - earliest[{k}])" for k in CLASSES)
+    changes = "zip_with(latest, earliest, (new, old) -> abs(new - old))"
     return aggregate(
-        project(pairs, "*", change=f"IF(rescored, greatest({changes}), NULL)"),
+        project(pairs, "*", change=f"IF(rescored, array_max({changes}), NULL)"),
         EVALUATION,
         n_rescored="count_if(rescored)",
         n_logits_changed="count_if(change > 0)",
@@ -131,8 +123,9 @@ def upsert_latest_logits(
     The table ``latest_logits`` has a folder per evaluation and range of pair ids. An increment adds
     files to those that it touches, and rewrites nothing.
     """
-    logits = Tables(spark, data_dir).read("model_logits")
-    predictions = project(logits, "*", predicted_label=prediction("logits"))
+    tables = Tables(spark, data_dir)
+    predicted = prediction("logits", tables.n_classes)
+    predictions = project(tables.read("model_logits"), "*", predicted_label=predicted)
     latest = KeyedTable(
         spark,
         f"{output_folder(spark, out_dir, 'upsert_latest_logits')}/latest_logits",
@@ -162,7 +155,8 @@ def export_native_predictions(
 
 def native_predictions(tables: Tables) -> DataFrame:
     """Each checkpoint's latest prediction for a native pair, after all of the pair's columns."""
-    attempts = latest_attempts(tables.read("model_logits").where(f"split = '{NATIVE_TEST}'"))
+    logits = tables.read("model_logits").where(f"split = '{NATIVE_TEST}'")
+    attempts = latest_attempts(logits, tables.n_classes)
     extra = ["genre", "annotator", "annotated_at"]
     return project(
         attempts.join(tables.collection([NATIVE_TEST]), KEY),

@@ -6,42 +6,33 @@ from pyspark.sql import DataFrame
 
 from paireval.domain import EVALUATION, EVALUATION_SPLITS
 from paireval.functions.literals import one_of
-from paireval.functions.logits import all_finite, argmax
 from paireval.functions.numbers import percent
 from paireval.operators.basics import aggregate
 from paireval.operators.confusions import count_cells, score_classes
 from paireval.operators.metrics import summarise
-from paireval.operators.predictions import latest_predictions, scored_pairs
+from paireval.operators.predictions import scored_pairs
 from paireval.sources.tables import Tables
 
 
 def read_scored_pairs(tables: Tables, splits: Sequence[str] = EVALUATION_SPLITS) -> DataFrame:
     """The predictions that count in the evaluations of some splits, beside their examples."""
     logits = tables.read("model_logits").where(one_of("split", splits))
-    return scored_pairs(logits, tables.examples(splits))
+    return scored_pairs(logits, tables.examples(splits), tables.n_classes)
 
 
 def read_summaries(tables: Tables, splits: Sequence[str] = EVALUATION_SPLITS) -> DataFrame:
     """The confusion matrix and scores of every evaluation that has scored pairs."""
-    return summarise(read_scored_pairs(tables, splits), EVALUATION)
-
-
-def read_predictions(tables: Tables, splits: Sequence[str] = EVALUATION_SPLITS) -> DataFrame:
-    """As ``read_scored_pairs`` for the data folder's own label set, without the logits."""
-    is_usable = f"{all_finite('logits')} AND size(logits) = {len(tables.label_set)}"
-    logits = tables.read("model_logits").where(one_of("split", splits))
-    predicted = f"IF({is_usable}, {argmax('logits')}, NULL)"
-    return latest_predictions(logits, tables.classified(splits), predicted)
+    return summarise(read_scored_pairs(tables, splits), EVALUATION, tables.classes)
 
 
 def read_accuracies(tables: Tables, splits: Sequence[str] = EVALUATION_SPLITS) -> DataFrame:
-    """``n``, ``n_correct`` and the percentage ``accuracy`` of every evaluation, for any classes."""
+    """``n``, ``n_correct`` and the percentage ``accuracy`` of every evaluation."""
     n, n_correct = "count(*)", "count_if(gold = predicted)"
     measures = {"n": n, "n_correct": n_correct, "accuracy": percent(n_correct, n)}
-    return aggregate(read_predictions(tables, splits), EVALUATION, **measures)
+    return aggregate(read_scored_pairs(tables, splits), EVALUATION, **measures)
 
 
-def read_class_scores(tables: Tables) -> DataFrame:
+def read_class_scores(tables: Tables, splits: Sequence[str] = EVALUATION_SPLITS) -> DataFrame:
     """The counts and scores of every evaluation, for each class of the label set."""
-    cells = count_cells(read_predictions(tables), EVALUATION)
-    return score_classes(cells, EVALUATION, len(tables.label_set))
+    cells = count_cells(read_scored_pairs(tables, splits), EVALUATION)
+    return score_classes(cells, EVALUATION, tables.n_classes)

@@ -60,10 +60,11 @@ class Evaluator:
         assessed = project(examples, "*", reason=fault or "string(NULL)")
         sound = with_script_ratios(normalise(assessed.where("reason IS NULL")), self.script)
         faulty = normalise(assessed.where("reason IS NOT NULL"))
-        scored = predict(self.model, sound).unionByName(faulty, allowMissingColumns=True)
-        scored = materialise(scored)
+        classes = self.tables.classes
+        scored = predict(self.model, sound, len(classes))
+        scored = materialise(scored.unionByName(faulty, allowMissingColumns=True))
         documents = self._documents(scored)
-        evidence = as_evidence(scored.where("reason IS NULL"), "corpus", "pair_id")
+        evidence = as_evidence(scored.where("reason IS NULL"), classes, "corpus", "pair_id")
         own = {"by": ["corpus"], "only": self.tables.scope}
         writes = [
             lambda: sinks.write_and_read(documents, f"{folder}/metrics", "json", **own),
@@ -80,7 +81,7 @@ class Evaluator:
         test_accuracy = f"IF(split = '{TEST}', {rounded('accuracy', 2)}, NULL)"
         budget = getattr(self.model, "length_budget", "the model's own")
         return as_documents(
-            summarise(scored, CORPUS_SPLIT, **measures),
+            summarise(scored, CORPUS_SPLIT, self.tables.classes, **measures),
             *CORPUS_SPLIT,
             n_rejected="n_rejected",
             script=f"struct(mean_ratio, {passes('mean_ratio', self.script)} AS passed)",
@@ -199,7 +200,8 @@ def publish_evidence(
         inspection.record_statistics,
     )
     cards = as_scorecards(side_by_side(benchmark.union(native), ["corpus"]), target)
-    saved = write_reports(cards.join(read_evidence(spark, folder), "corpus"), ["corpus"], folder)
+    evidence = read_evidence(spark, folder, tables.classes)
+    saved = write_reports(cards.join(evidence, "corpus"), ["corpus"], folder)
 
     def passed(check: str) -> str:
         return f"exists(integrity.checks, each -> each.check_name = '{check}' AND each.passed)"

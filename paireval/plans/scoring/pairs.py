@@ -26,7 +26,7 @@ def score_pairs(
     folder's ``frozen_model``. The other scoring jobs take it alike.
     """
     tables = Tables(spark, data_dir, corpus)
-    scored = predict(load_model(tables, model), tables.pairs(normalised=True))
+    scored = predict(load_model(tables, model), tables.pairs(normalised=True), tables.n_classes)
     return scored.selectExpr("split", "pair_id", "logits", "predicted AS predicted_label")
 
 
@@ -38,8 +38,10 @@ def score_pairs_by_join(
     The result is that of ``score_pairs``, which takes this way by itself beyond two million words.
     Use it directly where executors cannot spare the memory for a smaller table.
     """
-    weights = read_word_weights(spark, model_origin(Tables(spark, data_dir), model))
-    return score_pairs(spark, data_dir, corpus=corpus, model=JoinedWeightsModel(weights))
+    tables = Tables(spark, data_dir)
+    weights = read_word_weights(spark, model_origin(tables, model))
+    joined = JoinedWeightsModel(weights, n_classes=tables.n_classes)
+    return score_pairs(spark, data_dir, corpus=corpus, model=joined)
 
 
 def sampled_accuracy(
@@ -53,12 +55,13 @@ def sampled_accuracy(
     """Spot-check a model on a repeatable sample of each corpus's raw test rows."""
     tables = Tables(spark, data_dir)
     test = tables.examples([TEST]).where("gold IS NOT NULL")
+    sample = sample_per_group(test, ["corpus"], size, seed)
     spot_checks = aggregate(
-        predict(load_model(tables, model), sample_per_group(test, ["corpus"], size, seed)),
+        predict(load_model(tables, model), sample, tables.n_classes),
         ["corpus"],
         sampled_rows="count(*)",
         accuracy=percent("count_if(predicted = gold)", "count(*)"),
-        predicted_counts=class_counts("predicted"),
+        predicted_counts=class_counts("predicted", tables.n_classes),
     )
     return aggregate(test, ["corpus"], n_test="count(*)").join(spot_checks, "corpus")
 
@@ -74,11 +77,11 @@ def normalisation_effect(
     tables = Tables(spark, data_dir, corpus)
     frozen = load_model(tables, model)
     examples = tables.examples(EVALUATION_SPLITS).where("gold IS NOT NULL")
-    raw = predict(frozen, examples).withColumnsRenamed(
+    raw = predict(frozen, examples, tables.n_classes).withColumnsRenamed(
         {"logits": "raw_logits", "predicted": "raw_predicted"}
     )
     return aggregate(
-        predict(frozen, normalise(raw)),
+        predict(frozen, normalise(raw), tables.n_classes),
         CORPUS_SPLIT,
         n="count(*)",
         n_logits_changed="count_if(NOT logits <=> raw_logits)",

@@ -4,17 +4,18 @@ A release has ``test`` and ``native_test``, each with ``predictions``, ``metrics
 ``quarantine``, and the ``scorecards`` and ``reports`` that were built from those saved metrics.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paireval.domain import NATIVE_TEST, TEST, TEST_SPLITS
+from paireval.domain import CLASS_NAMES, NATIVE_TEST, TEST, TEST_SPLITS
 from paireval.functions.labels import example_fault
 from paireval.models.frozen import PairModel
 from paireval.operators.basics import aggregate, project
 from paireval.operators.joins import broadcast_if_small
 from paireval.operators.metrics import DOCUMENT_SCHEMA
-from paireval.operators.predictions import EVIDENCE_SCHEMA, side_by_side
+from paireval.operators.predictions import evidence_schema, side_by_side
 from paireval.operators.scorecards import as_scorecards
 from paireval.plans.scoring.evaluation import Evaluator
 from paireval.settings import ScriptRule, Target
@@ -50,7 +51,7 @@ def publish_results(
     place = output_folder(spark, out_dir, "publish_results")
     splits = [TEST] if without_native else TEST_SPLITS
     _release(Evaluator.of(tables, model, script, target), place, _corpora(tables, TEST), *splits)
-    return tables.own_rows(summarise_published(Published(spark, place)))
+    return tables.own_rows(summarise_published(Published(spark, place), tables.classes))
 
 
 def republish_results(
@@ -73,12 +74,14 @@ def republish_results(
     evaluator, tested = Evaluator.of(tables, model, script, target), _corpora(tables, TEST)
     _release(evaluator, place, tested, TEST)
     _release(evaluator, place, tested.intersect(_corpora(tables, NATIVE_TEST)), *TEST_SPLITS)
-    return tables.own_rows(summarise_published(Published(spark, place)))
+    return tables.own_rows(summarise_published(Published(spark, place), tables.classes))
 
 
-def published_predictions(published: Published, split: str) -> DataFrame:
-    """Every corpus's current predictions for a test split."""
-    schema = f"corpus STRING, pair_id BIGINT, {EVIDENCE_SCHEMA}"
+def published_predictions(
+    published: Published, split: str, classes: Sequence[str] = CLASS_NAMES
+) -> DataFrame:
+    """Every corpus's current predictions for a test split, given the classes that they are of."""
+    schema = f"corpus STRING, pair_id BIGINT, {evidence_schema(classes)}"
     return published.read(f"{split}/predictions", schema, "csv")
 
 
@@ -87,11 +90,12 @@ def published_metrics(published: Published, split: str) -> DataFrame:
     return published.read(f"{split}/metrics", f"corpus STRING, {DOCUMENT_SCHEMA}", "json")
 
 
-def summarise_published(published: Published) -> DataFrame:
+def summarise_published(published: Published, classes: Sequence[str] = CLASS_NAMES) -> DataFrame:
     """Each corpus's release_no and latest failure, and a figure from each of its current files."""
     found = published.corpora
     for split in TEST_SPLITS:
-        sizes = aggregate(published_predictions(published, split), ["corpus"], n="count(*)")
+        predictions = published_predictions(published, split, classes)
+        sizes = aggregate(predictions, ["corpus"], n="count(*)")
         scores = published_metrics(published, split).join(sizes, "corpus", "left")
         scores = project(scores, "corpus", **{split: "struct(n, accuracy)"})
         found = found.join(scores, "corpus", "left")

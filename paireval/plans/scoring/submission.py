@@ -40,19 +40,20 @@ def predict_both_sets(
     frozen = load_model(tables, model)
     folder = output_folder(spark, out_dir, "predict_both_sets")
     test = tables.read("benchmark_pairs").where(f"split = '{TEST}'")
-    test = project(test, "*", gold=class_by_number("label"))
+    test = project(test, "*", gold=class_by_number("label", tables.n_classes))
     native = tables.read_if_present("native_pairs")
-    native = project(native, "*", gold=class_by_map("label", label_map))
+    label_map = tables.label_set.label_map(label_map)
+    native = project(native, "*", gold=class_by_map("label", label_map, tables.n_classes))
     coverage = aggregate(
         native, ["corpus"], n_native="count(*)", n_unmapped="count_if(gold IS NULL)"
     )
 
     def score(examples: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
-        scored = materialise(predict(frozen, examples))
+        scored = materialise(predict(frozen, examples, tables.n_classes))
         # Folders go by a copy of the corpus, so that the files keep every source column.
         predictions = project(scored, columns, predicted_label="predicted", of_corpus="corpus")
         sinks.write(predictions, f"{folder}/predictions_{name}", "csv", by=["of_corpus"])
-        return as_results(summarise(scored, ["corpus"]), "corpus")
+        return as_results(summarise(scored, ["corpus"], tables.classes), "corpus")
 
     def benchmark_half() -> DataFrame:
         results = score(test.where("gold IS NOT NULL"), "benchmark", PAIR_COLUMNS)
@@ -112,13 +113,17 @@ def evaluate_native_files(
     tables = Tables(spark, data_dir)
     frozen = load_model(tables, model)
     folder = output_folder(spark, out_dir, "evaluate_native_files")
-    reading = Reading.named([premise_column, hypothesis_column, label_column], label_map)
+    columns = [premise_column, hypothesis_column, label_column]
+    reading = Reading.named(columns, tables.label_set.label_map(label_map), tables.n_classes)
+
+    def score(examples: DataFrame, *keys: str) -> DataFrame:
+        return summarise(predict(frozen, examples, tables.n_classes), keys, tables.classes)
 
     def benchmark_accuracy() -> float | None:
         path = benchmark_result or f"{folder}/benchmark_result"
         if benchmark_result is None:
             test = tables.examples([TEST]).where("gold IS NOT NULL")
-            sinks.write(as_results(summarise(predict(frozen, test), [])), path, "json")
+            sinks.write(as_results(score(test)), path, "json")
         return _saved_accuracy(spark, path)
 
     files, baseline = concurrently(
@@ -129,8 +134,7 @@ def evaluate_native_files(
     benchmark = "double(NULL)" if baseline is None else literal(baseline)
     comparison = {"benchmark_accuracy": benchmark, "gap": f"{benchmark} - accuracy"}
     records = project(records_of(files.where(ACCEPTED), "file_id", "path"), "*", gold="label")
-    summaries = summarise(predict(frozen, records), ["file_id", "path"])
-    results = as_results(summaries, "file_id", "path", **comparison)
+    results = as_results(score(records, "file_id", "path"), "file_id", "path", **comparison)
     saved, _ = concurrently(
         spark,
         lambda: sinks.write_and_read(results, f"{folder}/native_results", "json"),

@@ -78,7 +78,8 @@ def reproduce_end_to_end(
     benchmark, native = concurrently(spark, *(partial(test_on, split) for split in TEST_SPLITS))
     cards = as_scorecards(side_by_side(benchmark.union(native), ["corpus"]), target)
     cards = with_training(cards, local_frame(spark, selections, _SELECTION), "corpus")
-    saved = write_reports(cards.join(read_evidence(spark, folder), "corpus"), ["corpus"], folder)
+    evidence = read_evidence(spark, folder, tables.classes)
+    saved = write_reports(cards.join(evidence, "corpus"), ["corpus"], folder)
     return corpora.join(saved.selectExpr("corpus", *_FIGURES), "corpus", "left")
 
 

@@ -39,7 +39,8 @@ class CorpusModels:
     """The models in an output folder's ``models``. As a ``PairModel``, each scores its corpus."""
 
     def __init__(self, tables: Tables, folder: str, network: WordClassifier) -> None:
-        self._tables, self._folder, self._network = tables, folder, network
+        self._tables, self._folder = tables, folder
+        self._network = network.for_classes(tables.classes)
         self._waves: list[list[str]] = []
         self.length_budget = network.length_budget
 
@@ -142,7 +143,7 @@ def zero_shot_transfer(
     for runs in models.train(_trainable_corpora(tables), training):
         asked = project(test, "*", source_corpus=f"explode({array_of(runs)})")
         answers = project(
-            predict(models.load(list(runs), "source_corpus"), asked),
+            predict(models.load(list(runs), "source_corpus"), asked, tables.n_classes),
             ["source_corpus", "pair_id", "corpus"],
             label="gold",
             zero_shot="source_corpus <> corpus",

@@ -22,7 +22,8 @@ def load_split_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes the normalised records to ``accepted`` and the other files' reasons to ``quarantine``.
     """
     folder = output_folder(spark, out_dir, "load_split_files")
-    return _load(Tables(spark, data_dir), Reading.strict(), folder)
+    tables = Tables(spark, data_dir)
+    return _load(tables, Reading.strict(tables.n_classes), folder)
 
 
 def load_native_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

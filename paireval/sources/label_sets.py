@@ -1,5 +1,6 @@
 """The classes of a task, as a dimension table that a data folder may bring along."""
 
+import json
 from dataclasses import dataclass
 from typing import Self
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from paireval.domain import CLASS_NAMES
 from paireval.operators.basics import fetch_small, local_frame
+from paireval.settings import DEFAULT_LABEL_MAP
 
 MOST_CLASSES = 500_000
 
@@ -29,6 +31,24 @@ class LabelSet:
     def __len__(self) -> int:
         return len(self.names)
 
+    def spellings(self) -> dict[str, int]:
+        """The class of each lower-case name and of each id, as in ``1`` or ``1.0``.
+
+        A name comes before an id that is spelt alike. Names that differ only in case or padding
+        cannot be told apart, so they stand for no class.
+        """
+        ids = {f"{k}{ending}": k for k in range(len(self)) for ending in ("", ".0")}
+        names: dict[str, int | None] = {}
+        for number, name in enumerate(name.strip().lower() for name in self.names):
+            names[name] = None if name in names else number
+        return {text: number for text, number in (ids | names).items() if number is not None}
+
+    def label_map(self, given: str | None) -> str | None:
+        """A JSON label map, where the default one stands for the names of these classes."""
+        if given != DEFAULT_LABEL_MAP:
+            return given
+        return json.dumps({name: number for number, name in enumerate(self.names)})
+
     def named(self, rows: DataFrame, /, **columns: str) -> DataFrame:
         """Add the names of classes, each given as ``new_column="column of ids"``."""
         for new, ids in columns.items():

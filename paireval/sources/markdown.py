@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paireval.domain import CLASS_NAMES, SPLITS
+from paireval.domain import SPLITS
 from paireval.operators.basics import project
 from paireval.operators.scorecards import DISPLAY_COLUMNS, PENDING
 from paireval.sources import sinks
@@ -16,6 +16,8 @@ from paireval.sources import sinks
 Card = Mapping[str, Any]
 
 _PROVENANCE = ("model", "source", "preprocessing")
+# A wider confusion matrix is shown as a list of its mistakes.
+_WIDEST_MATRIX = 12
 
 
 def write_reports(cards: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
@@ -101,18 +103,26 @@ def _selection(card: Card) -> str:
 def _breakdown(result: Card | None) -> list[str]:
     if result is None or not result["n_examples"]:
         return [PENDING]
+    classes = result["class_report"]["classes"]
+    names = [" ".join(row["label"].split()).replace("|", r"\|") for row in classes]
     scores = (
-        [row["label"], *(f"{row[s]:.2%}" for s in ("precision", "recall", "f1")), f"{n:,}"]
-        for row, n in zip(result["class_report"]["classes"], result["gold_counts"])
+        [name, *(f"{row[s]:.2%}" for s in ("precision", "recall", "f1")), f"{row['support']:,}"]
+        for name, row in zip(names, classes)
     )
-    counts = (
-        [name, *(f"{n:,}" for n in row)] for name, row in zip(CLASS_NAMES, result["confusion"])
-    )
-    return [
-        _table(["Class", "Precision", "Recall", "F1", "Support"], scores),
-        "Confusion matrix, with gold classes in rows and predicted classes in columns:",
-        _table(["Gold", *CLASS_NAMES], counts),
-    ]
+    header = ["Class", "Precision", "Recall", "F1", "Support"]
+    return [_table(header, scores), *_confusions(names, result["confusion"])]
+
+
+def _confusions(names: Sequence[str], matrix: Sequence[Sequence[int]]) -> list[str]:
+    if len(names) <= _WIDEST_MATRIX:
+        counts = ([name, *(f"{n:,}" for n in row)] for name, row in zip(names, matrix))
+        return [
+            "Confusion matrix, with gold classes in rows and predicted classes in columns:",
+            _table(["Gold", *names], counts),
+        ]
+    cells = ((-n, g, p) for g, row in enumerate(matrix) for p, n in enumerate(row) if n and g != p)
+    mistakes = ([names[gold], names[guess], f"{-n:,}"] for n, gold, guess in sorted(cells))
+    return ["All mistakes, the commonest first:", _table(["Gold", "Predicted", "Pairs"], mistakes)]
 
 
 def _verdict(passed: bool) -> str:

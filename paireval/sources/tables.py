@@ -143,10 +143,26 @@ class Tables:
         """The classes in ``label_names``; without that table, the three of inference."""
         return LabelSet.of(self.read("label_names")) if self.has("label_names") else LabelSet()
 
+    @property
+    def classes(self) -> tuple[str, ...]:
+        """The names of the classes, by id."""
+        return self.label_set.names
+
+    @property
+    def n_classes(self) -> int:
+        """How many classes there are, and so how many logits a pair has."""
+        return len(self.label_set)
+
     @cached_property
     def label_aliases(self) -> Mapping[str, int]:
-        """The class of each accepted label spelling."""
-        return self._aliases("label_aliases", aliases.LABEL_ALIASES)
+        """The class of each accepted label spelling; those of no class are left out."""
+        return {text: k for text, k in self._spellings.items() if k in range(self.n_classes)}
+
+    @cached_property
+    def _spellings(self) -> Mapping[str, int]:
+        is_own = self.label_set != LabelSet()
+        default = self.label_set.spellings() if is_own else aliases.LABEL_ALIASES
+        return self._aliases("label_aliases", default)
 
     @cached_property
     def header_aliases(self) -> Mapping[str, str]:
@@ -166,20 +182,15 @@ class Tables:
     def examples(
         self, splits: Sequence[str] = SPLITS, *, normalised: bool = False, spread: bool = False
     ) -> DataFrame:
-        """As ``pairs``, with ``gold``: which of the three classes the label names, if any."""
-        if self.label_set != LabelSet():
-            raise ValueError("This job is for the three classes of inference, not for label_names")
-        rows = self.classified(splits, spread=spread or normalised)
-        return normalise(rows) if normalised else rows
-
-    def classified(self, splits: Sequence[str] = SPLITS, *, spread: bool = False) -> DataFrame:
         """As ``pairs``, with ``gold``: which class of the label set the label names, if any."""
-        gold = class_by_number("gold", len(self.label_set))
-        return project(self.labels_as_given(splits, spread=spread), _PAIR_COLUMNS, gold=gold)
+        given = self.labels_as_given(splits, spread=spread or normalised)
+        rows = project(given, _PAIR_COLUMNS, gold=class_by_number("gold", self.n_classes))
+        return normalise(rows) if normalised else rows
 
     def labels_as_given(self, splits: Sequence[str], *, spread: bool = False) -> DataFrame:
         """As ``pairs``, with ``gold``: any number as it is, and a typed label by its alias."""
-        typed = class_by_alias("typed_label", self.label_aliases if NATIVE_TEST in splits else {})
+        has_typed = NATIVE_TEST in splits and self.has("native_pairs")
+        typed = class_by_alias("typed_label", self._spellings if has_typed else {})
         rows = self.collection(splits, spread=spread)
         return project(rows, _PAIR_COLUMNS, gold=f"coalesce(label, {typed})")
 
@@ -207,5 +218,6 @@ class Tables:
     def _aliases(self, name: str, default: Mapping) -> Mapping:
         if not self.has(name):
             return default
-        spellings, meanings = fetch_small(self.read(name), _MAX_ALIASES, name).to_pydict().values()
+        most = max(_MAX_ALIASES, 3 * len(default))
+        spellings, meanings = fetch_small(self.read(name), most, name).to_pydict().values()
         return dict(zip(spellings, meanings))

@@ -63,11 +63,12 @@ def stream_score_pairs(
     """Score native pairs as they arrive, appending class and probabilities to ``predictions``."""
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, out_dir, "stream_score_pairs")
+    pairs = normalise(tables.stream("native_pairs"))
     predictions = project(
-        predict(load_model(tables, model), normalise(tables.stream("native_pairs"))),
+        predict(load_model(tables, model), pairs, tables.n_classes),
         ["pair_id", "corpus"],
-        pred_label=class_name("predicted"),
-        probabilities=softmax("logits"),
+        pred_label=class_name("predicted", tables.classes),
+        probabilities=softmax("logits", tables.n_classes),
     )
     run_streams(spark, folder, every, predictions=appending(predictions, f"{folder}/predictions"))
     return sinks.read(spark, f"{folder}/predictions", predictions.schema)
@@ -91,7 +92,7 @@ def stream_split_gate(
         with_script_ratios(_benchmark_stream(tables), script),
         CORPUS_SPLIT,
         n_rows="count(*)",
-        n_bad_labels=f"count_if({class_by_number('label')} IS NULL)",
+        n_bad_labels=f"count_if({class_by_number('label', tables.n_classes)} IS NULL)",
         n_empty="count_if(premise = '' OR hypothesis = '')",
         mean_ratio=MEAN_RATIO,
     )

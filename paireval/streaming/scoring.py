@@ -1,18 +1,20 @@
 """Following the logits of evaluations while they are written."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from paireval.domain import CLASSES, EVALUATION, EVALUATION_SPLITS
+from paireval.domain import EVALUATION, EVALUATION_SPLITS
+from paireval.functions.arrays import added
 from paireval.functions.literals import one_of
 from paireval.functions.logits import prediction
 from paireval.functions.times import utc_date, utc_hour
-from paireval.operators.basics import aggregate, materialise, project
-from paireval.operators.metrics import class_counts, with_scores
+from paireval.operators.basics import aggregate, derive, materialise, project
+from paireval.operators.metrics import class_counts, count_confusions, with_scores
 from paireval.sources.keyed_table import KeyedTable, id_ranges
 from paireval.sources.tables import Tables
 from paireval.storage import output_folder
@@ -22,7 +24,6 @@ _ATTEMPT = (*EVALUATION, "pair_id", "attempt")
 
 # One state row covers 16,384 consecutive pair ids of one evaluation, which bounds its size.
 _RANGE_BITS = 14
-_LATEST = np.dtype([("offset", "<u2"), ("attempt", "<i4"), ("predicted", "i1")])
 _UNUSABLE = -1
 
 _CHANGES = "run_id BIGINT, step INT, split STRING, pair_id BIGINT, predicted INT, change INT"
@@ -35,9 +36,9 @@ def stream_running_metrics(
 ) -> DataFrame:
     """Keep each evaluation's accuracy and confusion matrix current in ``running_metrics``.
 
-    The state remembers each pair's highest attempt in seven bytes. A higher attempt takes back
-    what the pair counted for before, and a lower or repeated one changes nothing. A batch reads
-    only the labels in its own range of pair ids.
+    The state remembers each pair's highest attempt in seven bytes, or ten beyond 128 classes. A
+    higher attempt takes back what the pair counted for before, and a lower or repeated one changes
+    nothing. A batch reads only the labels in its own range of pair ids.
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, out_dir, "stream_running_metrics")
@@ -48,8 +49,11 @@ def stream_running_metrics(
         offset=f"pmod(pair_id, {1 << _RANGE_BITS})",
         predicted=f"coalesce(predicted, {_UNUSABLE})",
     )
+    class_id = "i1" if tables.n_classes <= 128 else "<i4"
+    record = np.dtype([("offset", "<u2"), ("attempt", "<i4"), ("predicted", class_id)])
+    follow = partial(_changed_predictions, record)
     changes = attempts.groupBy(*EVALUATION, "id_range").applyInPandasWithState(
-        _changed_predictions, _CHANGES, "latest BINARY", "update", GroupStateTimeout.NoTimeout
+        follow, _CHANGES, "latest BINARY", "update", GroupStateTimeout.NoTimeout
     )
     path = f"{folder}/running_metrics"
     metrics = KeyedTable(spark, path, _METRICS, EVALUATION, ["batch_id"], id_ranges("run_id"))
@@ -57,7 +61,7 @@ def stream_running_metrics(
     def update(batch: DataFrame) -> None:
         batch = materialise(batch)
         labelled = batch.join(labels_in_reach(tables, batch), ["split", "pair_id"])
-        metrics.merge(_updated_metrics(metrics.read_folders_of(batch), labelled))
+        metrics.merge(_updated_metrics(metrics.read_folders_of(batch), labelled, tables.n_classes))
 
     run_streams(spark, folder, every, running_metrics=updating(changes, update))
     return metrics.read().where("n > 0").drop("batch_id")
@@ -80,12 +84,13 @@ def stream_scoring_health(
     It needs no labels. Repeated rows count once, and a late row counts in the hour it was scored.
     """
     folder = output_folder(spark, out_dir, "stream_scoring_health")
+    tables = Tables(spark, data_dir)
     hours = aggregate(
-        _attempts(Tables(spark, data_dir)).dropDuplicates(list(_ATTEMPT)),
+        _attempts(tables).dropDuplicates(list(_ATTEMPT)),
         ["run_id", f"{utc_hour('scored_at')} AS hour_start"],
         n_rows="count(*)",
         n_unusable="count_if(predicted IS NULL)",
-        predicted_counts=class_counts("predicted"),
+        predicted_counts=class_counts("predicted", tables.n_classes),
     )
     by_week = {"week": f"trunc({utc_date('hour_start')}, 'week')"}
     health = versioned_table(hours, f"{folder}/hourly_health", ["run_id", "hour_start"], by_week)
@@ -94,18 +99,18 @@ def stream_scoring_health(
 
 
 def _attempts(tables: Tables) -> DataFrame:
-    logits = tables.stream("model_logits")
-    attempts = project(logits, [*_ATTEMPT, "scored_at"], predicted=prediction("logits"))
+    logits, predicted = tables.stream("model_logits"), prediction("logits", tables.n_classes)
+    attempts = project(logits, [*_ATTEMPT, "scored_at"], predicted=predicted)
     return thin_copies(attempts, _ATTEMPT)
 
 
 def _changed_predictions(
-    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+    record: np.dtype, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Keep the highest attempts of one id range; yield -1 for each it drops and 1 for each new."""
-    before = latest = np.frombuffer(state.get[0] if state.exists else b"", _LATEST)
+    before = latest = np.frombuffer(state.get[0] if state.exists else b"", record)
     for rows in arrivals:
-        arrived = np.rec.fromarrays([rows[name] for name in _LATEST.names], dtype=_LATEST)
+        arrived = np.rec.fromarrays([rows[name] for name in record.names], dtype=record)
         known = np.concatenate([latest, arrived])
         known = known[np.argsort(known["attempt"])[::-1]]
         latest = known[np.unique(known["offset"], return_index=True)[1]]
@@ -122,16 +127,10 @@ def _changed_predictions(
         yield pd.DataFrame(dict(zip(EVALUATION, evaluation)) | changed)
 
 
-def _updated_metrics(current: DataFrame, changes: DataFrame) -> DataFrame:
+def _updated_metrics(current: DataFrame, changes: DataFrame, n_classes: int) -> DataFrame:
     """Add a batch's changes to the matrices, except to those that have had that batch already."""
-
-    def matrix(cell: str) -> str:
-        rows = (", ".join(cell.format(g=g, p=p) for p in CLASSES) for g in CLASSES)
-        return f"array({', '.join(f'array({row})' for row in rows)})"
-
-    added = matrix("sum(IF(gold = {g} AND predicted = {p}, change, 0))")
     earlier = project(current, EVALUATION, earlier="confusion", applied="batch_id")
-    due = aggregate(changes, [*EVALUATION, "batch_id"], added=added)
+    due = count_confusions(changes, [*EVALUATION, "batch_id"], n_classes, "change")
     due = due.join(earlier, list(EVALUATION), "left").where("(applied >= batch_id) IS NOT TRUE")
-    confusion = matrix("coalesce(earlier[{g}][{p}], 0) + added[{g}][{p}]")
-    return with_scores(project(due, "*", confusion=confusion))
+    together = f"zip_with(earlier, confusion, (old, new) -> {added('old', 'new')})"
+    return with_scores(derive(due, confusion=f"coalesce({together}, confusion)"))

@@ -71,11 +71,15 @@ def add_rows(folder: Path | str, table: str, rows: Iterable[dict[str, Any]]) ->
     pq.write_table(pa.Table.from_pylist(list(rows), schema), parts / name)
 
 
-def write_tables(folder: Path | str, **tables: Rows) -> str:
-    """Write a data folder. Tables not given are empty, or for the fixed ones small and standard."""
+def write_tables(folder: Path | str, **tables: Rows | None) -> str:
+    """Write a data folder. Tables not given are empty, or for the fixed ones small and standard.
+
+    A table given as None is left out.
+    """
     fixed = _fixed_tables(random.Random(0))
     for table in SCHEMAS:
-        add_rows(folder, table, tables.get(table, fixed.get(table, [])))
+        if (rows := tables.get(table, fixed.get(table, []))) is not None:
+            add_rows(folder, table, rows)
     return str(folder)
 
 

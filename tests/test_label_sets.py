@@ -106,5 +106,8 @@ def test_classes_taken_from_the_data(spark, tmp_path, out):
 def test_label_sets_that_a_job_cannot_use_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="from 0, each once"):
         results.class_report(spark, folder_of(tmp_path / "gap", [], [(0, "no"), (2, "yes")]))
-    with pytest.raises(ValueError, match="three classes"):
+    with pytest.raises(ValueError, match="2 weights in a list, one per class"):
         scoring.evaluate_all_splits(spark, folder_of(tmp_path / "two", [], [(0, "no"), (1, "yes")]))
+    vast = folder_of(tmp_path / "vast", [], [(k, f"c{k}") for k in range(2_001)])
+    with pytest.raises(ValueError, match="at most 2,000 classes"):
+        results.metrics_documents(spark, vast)
