@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from paireval import storage
 from paireval.functions.literals import all_equal
-from paireval.operators.basics import empty_frame
+from paireval.operators.basics import empty_frame, materialise
 
 # RFC 4180 quoting, with padding, line breaks and microseconds left as they are.
 _CSV_OPTIONS = {
@@ -44,7 +44,8 @@ def write(
     replaced, each once all its files are complete, and the rest stay untouched. ``only`` gives
     values of ``by`` columns that all rows have; their folders that receive no rows are emptied.
 
-    A run that fails here loses the earlier result. Write into a ``Release`` where that matters.
+    An earlier result stays until all new rows have been computed, so bad data or a failing model
+    cannot cost it. A crash while they are copied into place still can: for that, use a ``Release``.
     """
     spark = rows.sparkSession
     options = dict(_OPTIONS[file_format])
@@ -52,6 +53,9 @@ def write(
     if file_format == "csv":
         options["maxRecordsPerFile"] = _CSV_RECORDS_PER_FILE
     storage.claim(spark, path)
+    if not (by and (keep_others or only)) and storage.exists(spark, path):
+        # Spark would clear the folder before it computes the first row.
+        rows = materialise(rows)
     own = _folders(spark, path, by, only) if only else []
     earlier = {folder: storage.child_names(spark, folder) for folder in own}
     rows.write.save(path, file_format, "overwrite", list(by) or None, **options)

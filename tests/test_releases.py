@@ -149,3 +149,17 @@ def test_redoing_one_corpus_spares_others_and_leaves_nothing_stale(spark, tmp_pa
     assert sorted(redone) == sorted(job(spark, after, fresh, corpus=corpus).collect())
     assert untouched and others() == untouched and own(out) == own(fresh)
     assert hashes.items() <= contents(out).items()
+
+
+@pytest.mark.parametrize("by", [[], ["part"]])
+def test_rows_that_fail_to_compute_spare_the_earlier_result(spark, out, by):
+    def write(value):
+        sinks.write(spark.range(9).selectExpr(value, "id % 2 AS part"), str(out), "json", by=by)
+
+    write("id")
+    earlier = result_lines(out)
+    with pytest.raises(Exception, match="a bad row"):
+        write("IF(id = 7, raise_error('a bad row'), -id) AS id")
+    assert result_lines(out) == earlier
+    write("0 AS id")
+    assert [json.loads(line)["id"] for _, line in result_lines(out)] == [0] * 9
