@@ -17,6 +17,7 @@ import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 
 from paireval.llm.frames import POSITION, arrow_schema, with_running_totals
 from paireval.llm.tables import id_and_text
-from paireval.llm.texts import binaries, bounds_of, large_slices
+from paireval.llm.texts import binaries, bounds_of, large_slices, spans
 from paireval.llm.tokenizing import Tokenizer
 from paireval.operators.basics import project
 from paireval.storage import output_folder
@@ -35,10 +36,14 @@ POOL_MEGABYTES = 4
 
 # A reader unpacks thousands of sequences at once, unless a row group ends first.
 _ROW_GROUP_BYTES = 4 << 20
+_SEQUENCES_AT_ONCE = 64
 _ID = np.dtype("<u4")
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = f"""tier INT, n_tokens INT, attention_cost BIGINT, ids BINARY,
     pieces ARRAY<STRUCT<{", ".join(f"{name}: BIGINT" for name in _PIECE_FIELDS)}>>"""
+_PLACE = ("turn", "step", "device", "sequence_id")
+_INPUTS = """turn BIGINT, step BIGINT, device INT, sequence_id BIGINT, input_ids ARRAY<INT>,
+    position_ids ARRAY<INT>, segment_ids ARRAY<INT>"""
 
 
 class Piece(NamedTuple):
@@ -97,6 +102,16 @@ class Packing:
         )
         return project(steps, "*", turn=f"xxhash64({seed}, step)")
 
+    def model_inputs(self, pad_id: int, n_devices: int = 8, seed: int = 0) -> DataFrame:
+        """Every sequence as a trainer takes it, sorted by turn, step, device and sequence_id.
+
+        ``input_ids`` are padded to the tier. ``position_ids`` count from 0 in each piece, and
+        ``segment_ids`` number the pieces from 1, so that attention can stay within them. Padding
+        has 0 in both. Only the packed ids are shuffled; the arrays are made afterwards.
+        """
+        placed = self.sequences.join(self.steps(n_devices, seed).select(*_PLACE), "sequence_id")
+        return placed.orderBy(*_PLACE).mapInArrow(partial(_as_inputs, pad_id), _INPUTS)
+
 
 def pack_in_tiers(
     documents: DataFrame,
@@ -162,6 +177,24 @@ def plan_pool(sizes: Sequence[int], tiers: Sequence[int]) -> Iterator[list[Piece
             yield sequence
 
 
+def _as_inputs(pad_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in pa.table(batch).to_batches(_SEQUENCES_AT_ONCE):
+            bounds = bounds_of(rows["tier"].to_numpy())
+            lengths = rows["pieces"].flatten().field("length").to_numpy()
+            n_pieces = rows["pieces"].value_lengths().to_numpy()
+            inputs = np.zeros((3, bounds[-1]), np.int32)
+            inputs[0] = pad_id
+            inputs[:, spans(bounds[:-1], rows["n_tokens"].to_numpy())] = (
+                np.frombuffer(b"".join(rows["ids"].to_pylist()), _ID),
+                spans(np.zeros_like(lengths), lengths),
+                np.repeat(spans(np.ones_like(n_pieces), n_pieces), lengths),
+            )
+            lists = (pa.ListArray.from_arrays(bounds, values) for values in inputs)
+            names = [*_PLACE, "input_ids", "position_ids", "segment_ids"]
+            yield pa.record_batch([*rows.select(_PLACE).columns, *lists], names)
+
+
 def _pack_pool(
     pool: pa.RecordBatch, tokenizer: Tokenizer, end_id: int, tiers: Sequence[int]
 ) -> dict[str, pa.Array | np.ndarray]:
