@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paireval.functions.numbers import is_finite
@@ -51,6 +52,19 @@ class ProductCodes:
         entries = self.codebooks[np.arange(len(code)), list(code)]
         return (entries.ravel() + 0.5) / self.scale
 
+    def with_vectors(self, coded: DataFrame) -> DataFrame:
+        """Add the ``embedding`` that each ``code`` stands for; a null code gives null."""
+        entries = (self.codebooks + 0.5) / self.scale
+
+        @F.arrow_udf("ARRAY<DOUBLE>")
+        def decoded(codes: pa.Array) -> pa.Array:
+            parts = np.frombuffer(b"".join(codes.drop_null().to_pylist()), np.uint8)
+            vectors = entries[np.arange(len(entries)), parts.reshape(-1, len(entries))]
+            sizes = pc.binary_length(codes).fill_null(0).to_numpy() * entries.shape[2]
+            return pa.ListArray.from_arrays(bounds_of(sizes), vectors.ravel(), mask=codes.is_null())
+
+        return coded.withColumn("embedding", decoded("code"))
+
 
 def compress_vectors(
     embeddings: DataFrame,

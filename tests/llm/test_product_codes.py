@@ -91,6 +91,15 @@ def test_odd_vectors_in_any_blocks(spark, n_rows, n_partitions):
     assert np.abs(compressed.decode(codes[-1])[:7] - vectors[1]).max() < 0.03
 
 
+def test_stored_codes_are_decoded_by_the_tasks(spark):
+    vectors = (np.random.default_rng(2).integers(-99, 99, (5, 6)) + 0.5) / 256
+    rows = [{"vec_id": n, "embedding": vector} for n, vector in enumerate(vectors.tolist())]
+    compressed = compress_vectors(frame(spark, rows, SCHEMA), n_parts=3, rounds=0)
+    coded = compressed.codes.selectExpr("vec_id", "IF(vec_id = 1, NULL, code) AS code").coalesce(1)
+    rows[1]["embedding"] = None
+    assert_same_rows(compressed.with_vectors(coded).drop("code"), rows)
+
+
 def test_the_job_on_the_sample_with_some_labels_missing(spark, sample_dir, tmp_path):
     rows = read_rows(sample_dir, "embeddings")
     for row in rows[::9]:
