@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from paireval.functions.arrays import total
 from paireval.llm import pair_bitmaps
 from paireval.llm.frames import arrow_schema, settle
 from paireval.llm.tables import id_and_text
@@ -174,6 +175,24 @@ def align_tokens(documents: DataFrame, aligner: Aligner) -> DataFrame:
     return id_and_text(documents).mapInArrow(align, schema)
 
 
+def carry_over(aligned: DataFrame, values: str = "a_values") -> DataFrame:
+    """Add ``b_values`` to rows of ``align_tokens`` that have a number for each token of A.
+
+    A group's numbers are added up and shared equally among its tokens of B, so log-probabilities
+    keep their sum over every group. A null number makes its group's null, and a null list gives
+    null. A list that is not as long as ``a_ids`` is an error. Nothing is shuffled.
+    """
+    a_start, b_start = (f"coalesce(get({side}_ends, n - 1), 0)" for side in "ab")
+    amount = total(f"slice(`{values}`, {a_start} + 1, a_ends[n] - {a_start})")
+    shares = f"array_repeat({amount} / (b_end - {b_start}), b_end - {b_start})"
+    carried = f"""CASE
+        WHEN `{values}` IS NULL THEN NULL
+        WHEN size(`{values}`) <> size(a_ids) THEN raise_error('Each token of A needs one number')
+        ELSE flatten(transform(b_ends, (b_end, n) -> {shares}))
+    END"""
+    return derive(aligned, b_values=carried)
+
+
 def index_links(documents: DataFrame, aligner: Aligner, *, groups_as: str = "groups") -> LinkIndex:
     """Align every text, and store an inverted index of its links in the shared folder.
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from paireval.llm import jobs, pair_bitmaps
-from paireval.llm.alignment import Aligner, align_tokens, index_links
+from paireval.llm.alignment import Aligner, align_tokens, carry_over, index_links
 from paireval.llm.texts import Ragged, bounds_of
 from paireval.llm.tokenizing import JsonTokenizer, PieceTokenizer, tokenizer_file
 from paireval.operators import joins
@@ -126,6 +126,18 @@ def test_the_ids_and_group_ends_of_each_document(spark, aligner, corpus):
     assert_same_rows(align_tokens(frame(spark, corpus), aligner), expected)
 
 
+def test_numbers_are_carried_over_group_by_group(spark):
+    schema = "a_ids ARRAY<INT>, a_ends ARRAY<INT>, b_ends ARRAY<INT>, a_values ARRAY<DOUBLE>"
+    groups = {"a_ids": [5, 6, 7], "a_ends": [2, 3], "b_ends": [1, 3]}
+    rows = [{**groups, "a_values": own} for own in ([-1.0, -2.0, -5.0], [None, 1.0, 1.0], None)]
+    rows.append(dict.fromkeys([*groups, "a_values"], []))
+    carried = [[-3.0, -2.5, -2.5], [None, 0.5, 0.5], None, []]
+    expected = [{**row, "b_values": own} for row, own in zip(rows, carried)]
+    assert_same_rows(carry_over(frame(spark, rows, schema)).select(*expected[0]), expected)
+    with pytest.raises(Exception, match="needs one number"):
+        carry_over(frame(spark, [{**groups, "a_values": [1.0]}], schema)).collect()
+
+
 def test_the_job_reports_a_digest_of_the_groups(spark, aligner, sample_dir):
     _, scores = plain_index(read_rows(sample_dir, "documents"), aligner)
     found = rows_of(jobs.align_tokenizers(spark, sample_dir))
