@@ -13,6 +13,7 @@ below a context of ``depth - 2`` bytes; tasks weigh the branches. What remains a
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,14 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paireval.llm.frames import one_task_each, settle
-from paireval.llm.tables import id_and_text
-from paireval.llm.tally import LARGE_BLOCK_BYTES, Tally, ValuesOf
+from paireval.llm.tally import LARGE_BLOCK_BYTES, CountModel, Fitted, score_jointly
 from paireval.llm.texts import (
     ODD_MULTIPLIER,
     Ragged,
     bounds_of,
-    counted,
-    distinct,
     eight_byte_windows,
     encoded,
     run_starts,
@@ -45,7 +43,6 @@ _GRAMS_PER_TASK = 100_000
 _LOG_GAMMA_OF_HALVES = np.array([math.lgamma(n / 2) for n in range(1, 4097)])
 
 _TIPS = "node BIGINT, zeros BIGINT, ones BIGINT, below DOUBLE"
-_SCORES = "doc_id BIGINT, text_hash BIGINT, n_bytes BIGINT, bits DOUBLE"
 
 
 class _Nodes(NamedTuple):
@@ -68,12 +65,14 @@ def code_lengths(
     *,
     learn_from: str = "true",
     depth: int = MAX_DEPTH,
+    beside: Sequence[CountModel] = (),
     block_bytes: int = LARGE_BLOCK_BYTES,
 ) -> DataFrame:
     """Learn from the rows that meet an SQL condition, and code every text with the frozen model.
 
     A text is its UTF-8 with A to Z lower-cased, and an end mark. Returns for every row: doc_id,
-    text_hash, n_bytes (with the end mark), bits, bits_per_byte and score (log10 probability).
+    n_bytes (with the end mark), bits, bits_per_byte and score (log10 probability). The models
+    ``beside`` it, such as a baseline, share its passes over the texts and add their columns.
 
     A null text is empty and costs just its end mark; a long one is read whole. With nothing to
     learn from, a byte costs eight bits. Repeated rows and rows without doc_id each count and each
@@ -82,28 +81,18 @@ def code_lengths(
     if not 1 <= depth <= MAX_DEPTH:
         raise ValueError(f"The depth must be from 1 to {MAX_DEPTH} bytes, not {depth}")
 
-    def counted_grams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        keys = _gram_keys(batch["text"], depth)
-        learn = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), keys.sizes())
-        (learnt, counts), only_asked = counted(keys.values[learn]), distinct(keys.values[~learn])
-        return np.concatenate([learnt, only_asked]), np.pad(counts, (0, len(only_asked)))
-
-    def code(batch: pa.RecordBatch, bits_of: ValuesOf) -> dict:
-        keys = _gram_keys(batch["text"], depth)
-        return {
-            "doc_id": batch["doc_id"],
-            "text_hash": batch["text_hash"],
-            "n_bytes": keys.sizes(),
-            "bits": np.add.reduceat(bits_of(keys.values), keys.bounds[:-1]),
-        }
-
-    documents = id_and_text(documents, learn=f"({learn_from}) IS TRUE", text_hash="xxhash64(text)")
-    tally = Tally.of(documents, counted_grams, block_bytes).settled()
-    costs = _gram_costs(settle(tally.totals(at_least=0)), depth)
-    coded = settle(tally.read_with(costs, code, _SCORES))
+    def fit(grams: DataFrame) -> Fitted:
+        return Fitted(_gram_costs(grams, depth), _summed_costs, "n_bytes BIGINT, bits DOUBLE")
+
+    models = [*beside, CountModel(partial(_gram_keys, depth=depth), fit)]
+    coded = score_jointly(documents, models, learn_from=learn_from, block_bytes=block_bytes)
     return project(coded, "*", bits_per_byte="bits / n_bytes", score="-bits * log10(2)")
 
 
+def _summed_costs(costs: Ragged) -> dict:
+    return {"n_bytes": costs.sizes(), "bits": np.add.reduceat(costs.values, costs.bounds[:-1])}
+
+
 def _gram_costs(grams: DataFrame, depth: int) -> DataFrame:
     """From the training count ``n`` of each gram's ``key`` to its code length, as ``value``."""
     n_branch_levels = min(_BRANCH_LEVELS, depth)

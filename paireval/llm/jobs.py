@@ -24,10 +24,10 @@ from paireval.llm.tables import FOLD, read_table
 from paireval.llm.tiered_packing import pack_in_tiers
 from paireval.llm.tokenizing import JsonTokenizer, PieceTokenizer, tokenizer_file
 from paireval.llm.toxicity import fit_toxicity
-from paireval.llm.unigram import unigram_scores
+from paireval.llm.unigram import UNIGRAMS
 from paireval.llm.warc import fetch_pages, write_archive
 from paireval.operators.basics import aggregate, materialise, project
-from paireval.operators.joins import lookup_join, salted_join
+from paireval.operators.joins import lookup_join
 from paireval.storage import output_folder
 
 __all__ = [
@@ -85,12 +85,9 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read_table(spark, data_dir, "documents")
     learn_from = f"NOT {_HELD_OUT_OF_LANGUAGE_MODEL}"
-    document, counts = "array(doc_id, text_hash)", ["n_tokens", "n_known", "train_tokens"]
-    base = unigram_scores(documents, learn_from=learn_from)
-    base = project(base, counts, base_score="score", document=document)
-    coded = code_lengths(documents, learn_from=learn_from)
-    coded = project(coded, "*", held_out=_HELD_OUT_OF_LANGUAGE_MODEL, document=document)
-    scores = salted_join(coded, base.dropDuplicates(["document"]), ["document"], spread_by=POSITION)
+    coded = code_lengths(documents, learn_from=learn_from, beside=[UNIGRAMS])
+    scores = project(coded, "*", held_out=_HELD_OUT_OF_LANGUAGE_MODEL)
+    counts = ["n_tokens", "n_known", "train_tokens"]
     return scores.select(
         "doc_id", "held_out", *counts, "base_score", "score", "n_bytes", "bits_per_byte"
     )

@@ -9,21 +9,36 @@ per block, and a shard receives about as much as a block sends.
 Cells shrink as the blocks grow in number, until each is an ordinary row with one key. Tasks handle
 all their cells at once, so small ones cost only their room in the shuffle. Beyond a few terabytes,
 a larger ``block_bytes`` saves some of that; a task needs about ten times a block's size in memory.
+
+``Tally`` deals the texts out by a hash, once to count and once to read, and stores nothing. Models
+that need a value for every key use ``score_jointly``, in which the texts travel only once.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from typing import Self
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 
 from paireval.llm.frames import POSITION, arrow_schema, one_task_each, settle
-from paireval.llm.texts import ROW_BYTES, SLICE_BYTES, Ragged, bounds_of, run_starts, slices
+from paireval.llm.tables import id_and_text
+from paireval.llm.texts import (
+    ROW_BYTES,
+    SLICE_BYTES,
+    Ragged,
+    bounds_of,
+    counted,
+    distinct,
+    run_starts,
+    slices,
+)
 from paireval.operators.basics import aggregate, project
 
 BLOCK_BYTES = 8 << 20
@@ -35,6 +50,9 @@ _REPEATS_SHARE = 1 / 4
 
 _CELLS = "block INT, shard INT, keys BINARY, counts BINARY"
 _ANSWERS = "block INT, keys BINARY, found BINARY"
+# A compressed table: either some rows of a block, or all its cells for one model.
+_ROWS_AND_CELLS = "block BIGINT, has_rows BOOLEAN, content BINARY"
+_MODEL_CELLS = "block BIGINT, shard INT, keys BINARY, counts BINARY, model INT"
 
 # Gives the keys of some documents, spread evenly over uint64, and what each counts for. A key that
 # counts 0 is only asked about.
@@ -64,10 +82,6 @@ class Tally:
 
         return cls(blocks, blocks.applyInArrow(count_block, _CELLS), n_shards)
 
-    def settled(self) -> Self:
-        """The same with its cells stored, for use in more than one Spark action."""
-        return replace(self, cells=settle(self.cells))
-
     def totals(self, at_least: int) -> DataFrame:
         """Each ``key`` whose total ``n`` over all documents reaches a number."""
 
@@ -109,6 +123,170 @@ class Tally:
         return answered.applyInArrow(read_block, schema)
 
 
+class Fitted(NamedTuple):
+    """A ``value`` for each ``key``, and how the values of some texts' keys become their columns."""
+
+    values: DataFrame
+    score: Callable[[Ragged], dict]
+    schema: str
+
+
+class CountModel(NamedTuple):
+    """The keys of each text, spread evenly over uint64, and a fit to each ``key``'s total ``n``."""
+
+    keys_of: Callable[[pa.Array], Ragged]
+    fit: Callable[[DataFrame], Fitted]
+
+
+def score_jointly(
+    documents: DataFrame,
+    models: Sequence[CountModel],
+    *,
+    learn_from: str = "true",
+    block_bytes: int = LARGE_BLOCK_BYTES,
+) -> DataFrame:
+    """Fit models to the rows that meet an SQL condition, and give every doc_id all their columns.
+
+    One pass counts for all models. Its blocks are runs of neighbouring rows, which are stored
+    compressed and shuffled once, to meet their answers. Those carry no keys: a block knows its own.
+
+    A null text is empty, and a long one is read whole. Repeated rows and rows without doc_id each
+    count and each get their row. A null condition is false. Other columns are ignored, and no rows
+    give no rows.
+    """
+    documents = id_and_text(documents, learn=f"({learn_from}) IS TRUE")
+    (size,) = documents.selectExpr(f"nvl(sum(octet_length(text) + {ROW_BYTES}L), 1)").first()
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(math.ceil(size / block_bytes), min(cores, size // SLICE_BYTES))
+    keyings = [model.keys_of for model in models]
+    count = partial(_rows_and_cells, keyings, block_bytes, n_shards, arrow_schema(_ROWS_AND_CELLS))
+    stored = settle(documents.coalesce(n_shards).mapInArrow(count, _ROWS_AND_CELLS))
+
+    cells = stored.where("NOT has_rows").mapInArrow(_expanded, _MODEL_CELLS)
+    shards = one_task_each(cells, "shard", n_shards)
+    totals = settle(shards.applyInArrow(_totals_by_model, "model INT, key BIGINT, n BIGINT"))
+    fits = [own.fit(totals.where(f"model = {n}").drop("model")) for n, own in enumerate(models)]
+    shard = f"int(shiftright(shiftrightunsigned(key, 32) * {n_shards}, 32))"
+    values = (
+        project(fit.values, "key", value="double(value)", model=str(number), shard=shard)
+        for number, fit in enumerate(fits)
+    )
+    known = one_task_each(reduce(DataFrame.union, values), "shard", n_shards)
+    asked = one_task_each(cells.drop("counts"), "shard", n_shards).cogroup(known)
+    answers = asked.applyInArrow(_whole_answers, "block BIGINT, model INT, shard INT, found BINARY")
+
+    # Both sides come from one table, and Spark must be able to tell their columns apart.
+    texts = stored.where("has_rows").toDF(*stored.columns)
+    sides = [side.repartition(n_shards, "block").groupBy("block") for side in (texts, answers)]
+    schema = ", ".join(["doc_id BIGINT", *(fit.schema for fit in fits)])
+    fields, scorings = arrow_schema(schema), [fit.score for fit in fits]
+
+    def score_block(block: pa.Table, answered: pa.Table) -> pa.Table:
+        parts = list(_expanded(block.to_batches()))
+        results = [{"doc_id": part["doc_id"]} for part in parts]
+        for number, (keys_of, score) in enumerate(zip(keyings, scorings)):
+            found = _unpacked(_of_model(answered, number).sort_by("shard")["found"], np.float64)
+            for result, own in zip(results, _values_in_order(parts, keys_of, found.values)):
+                result.update(score(own))
+        return pa.concat_tables(pa.table(result, schema=fields) for result in results)
+
+    return sides[0].cogroup(sides[1]).applyInArrow(score_block, schema)
+
+
+def _rows_and_cells(
+    keyings: Sequence[Callable[[pa.Array], Ragged]],
+    block_bytes: int,
+    n_shards: int,
+    fields: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    first_block = TaskContext.get().partitionId() << 32
+    for block, parts in enumerate(_runs(slices(batches), block_bytes), first_block):
+        for part in parts:
+            yield pa.record_batch([[block], [True], [_compressed(part)]], schema=fields)
+        for model, keys_of in enumerate(keyings):
+            keys, counts = map(np.concatenate, zip(*(_learnt(part, keys_of) for part in parts)))
+            cells = _cells(0, *_sum_by_key(keys, counts, np.uint32), n_shards)
+            cells = cells.set_column(0, "block", [np.full(len(cells), block, np.int64)])
+            cells = cells.append_column("model", [np.full(len(cells), model, np.int32)])
+            yield pa.record_batch([[block], [False], [_compressed(cells)]], schema=fields)
+
+
+def _runs(parts: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """Neighbouring slices that together just fill a block."""
+    run, load = [], 0
+    for part in parts:
+        run.append(part)
+        if (load := load + part["text"].nbytes + ROW_BYTES * len(part)) >= block_bytes:
+            yield run
+            run, load = [], 0
+    if run:
+        yield run
+
+
+def _compressed(rows: pa.RecordBatch | pa.Table) -> bytes:
+    content = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(content, rows.schema, options=options) as stream:
+        stream.write(rows)
+    return content.getvalue().to_pybytes()
+
+
+def _expanded(stored: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for content in (content for batch in stored for content in batch["content"]):
+        yield from pa.ipc.open_stream(content.as_py())
+
+
+def _learnt(
+    rows: pa.RecordBatch, keys_of: Callable[[pa.Array], Ragged]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of some rows with their counts; those of rows that teach nothing count 0."""
+    keys = keys_of(rows["text"])
+    learn = np.repeat(rows["learn"].to_numpy(zero_copy_only=False), keys.sizes())
+    (learnt, counts), only_asked = counted(keys.values[learn]), distinct(keys.values[~learn])
+    return np.concatenate([learnt, only_asked]), np.pad(counts, (0, len(only_asked)))
+
+
+def _of_model(table: pa.Table, model: int) -> pa.Table:
+    return table.filter(table["model"].to_numpy() == model)
+
+
+def _totals_by_model(cells: pa.Table) -> pa.Table:
+    totals = []
+    for model in distinct(cells["model"].to_numpy()):
+        own = _of_model(cells, model)
+        keys, counts = _unpacked(own["keys"], np.uint64), _unpacked(own["counts"], np.uint32)
+        keys, n = _sum_by_key(keys.values, counts.values, np.int64)
+        totals.append({"model": np.full(len(n), model), "key": keys.view(np.int64), "n": n})
+    return pa.concat_tables(map(pa.table, totals))
+
+
+def _whole_answers(cells: pa.Table, known: pa.Table) -> pa.Table:
+    """For each cell of a shard, the values of all its keys in their order; 0 for no value."""
+    answers = []
+    for model in distinct(cells["model"].to_numpy()):
+        own, values = _of_model(cells, model), _of_model(known, model)
+        asked = _unpacked(own["keys"], np.uint64)
+        places = pd.Index(values["key"].to_numpy().view(np.uint64)).get_indexer(asked.values)
+        found = _packed(np.append(values["value"].to_numpy(), 0.0)[places], asked.bounds)
+        answers.append(own.select(["block", "model", "shard"]).append_column("found", found))
+    return pa.concat_tables(answers)
+
+
+def _values_in_order(
+    parts: Sequence[pa.RecordBatch], keys_of: Callable[[pa.Array], Ragged], found: np.ndarray
+) -> Iterator[Ragged]:
+    """The values of each slice's keys, given those of the block's distinct keys, ascending."""
+    numbered, uniques = [], []
+    for keys in (keys_of(part["text"]) for part in parts):
+        numbers, unique = pd.factorize(keys.values)
+        numbered.append(Ragged(numbers.astype(np.int32), keys.bounds))
+        uniques.append(unique)
+    ascending = pd.Index(distinct(np.concatenate(uniques)))
+    for (numbers, bounds), unique in zip(numbered, uniques):
+        yield Ragged(found[ascending.get_indexer(unique)][numbers], bounds)
+
+
 def _in_blocks(documents: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """The rows with a ``block`` that is the same on every pass, and the number of blocks.
 

@@ -1,4 +1,12 @@
-"""Word frequencies as a language model: the baseline that a model with context is held against."""
+"""Word frequencies as a language model: the baseline that a model with context is held against.
+
+The tokens are the words, with A to Z lower-cased, and then one end token, which is all that an
+empty text has. One that was seen ``c`` times among ``N`` tokens of ``V`` kinds has the probability
+``(c + 0.5) / (N + 0.5 * (V + 1))``.
+
+``UNIGRAMS`` is this model for ``score_jointly``. Its columns are n_tokens, n_known (those seen),
+train_tokens (``N``) and base_score (log10 of the text's probability).
+"""
 
 import math
 
@@ -6,56 +14,34 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from paireval.llm.frames import settle
-from paireval.llm.tables import id_and_text
-from paireval.llm.tally import LARGE_BLOCK_BYTES, Tally, ValuesOf
+from paireval.llm.tally import CountModel, Fitted
 from paireval.llm.texts import ODD_MULTIPLIER, Ragged, hashed_words
 from paireval.operators.basics import project
 
 _END_TOKEN = np.uint64(ODD_MULTIPLIER)
-_SCORES = "doc_id BIGINT, text_hash BIGINT, n_tokens BIGINT, n_known BIGINT, score DOUBLE"
-
-
-def unigram_scores(
-    documents: DataFrame, *, learn_from: str = "true", block_bytes: int = LARGE_BLOCK_BYTES
-) -> DataFrame:
-    """Score every text by how often its tokens occur in the rows that meet an SQL condition.
-
-    The tokens are the words, with A to Z lower-cased, and then one end token. One that was seen
-    ``c`` times among ``N`` tokens of ``V`` kinds has the probability
-    ``(c + 0.5) / (N + 0.5 * (V + 1))``. Returns for every row: doc_id, text_hash, n_tokens, n_known
-    (those seen), score (log10 of the probability) and train_tokens (``N``).
-
-    A null text is empty and has just its end token; a long one is read whole. Repeated rows and
-    rows without doc_id each count and each get their row. A null condition is false. Other columns
-    are ignored, and no rows give no rows.
-    """
-    documents = id_and_text(documents, learn=f"({learn_from}) IS TRUE", text_hash="xxhash64(text)")
-    tally = Tally.of(documents, _counted_tokens, block_bytes).settled()
-    vocabulary = settle(tally.totals(at_least=1))
+_SCORES = "n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE"
+
+
+def _tokens(texts: pa.Array) -> Ragged:
+    words, bounds = hashed_words(texts)
+    return Ragged(np.insert(words, bounds[1:], _END_TOKEN), bounds + np.arange(len(bounds)))
+
+
+def _fit(totals: DataFrame) -> Fitted:
+    vocabulary = totals.where("n > 0")
     n_kinds, n_tokens = vocabulary.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
     log_total = math.log10(n_tokens + 0.5 * (n_kinds + 1))
 
-    def score(batch: pa.RecordBatch, counts_of: ValuesOf) -> dict:
-        tokens = _tokens(batch["text"])
-        counts, starts = counts_of(tokens.values), tokens.bounds[:-1]
+    def score(counts: Ragged) -> dict:
+        starts = counts.bounds[:-1]
         return {
-            "doc_id": batch["doc_id"],
-            "text_hash": batch["text_hash"],
-            "n_tokens": tokens.sizes(),
-            "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-            "score": np.add.reduceat(np.log10(counts + 0.5) - log_total, starts),
+            "n_tokens": counts.sizes(),
+            "n_known": np.add.reduceat(counts.values > 0, starts, dtype=np.int64),
+            "train_tokens": np.full(len(starts), n_tokens),
+            "base_score": np.add.reduceat(np.log10(counts.values + 0.5) - log_total, starts),
         }
 
-    scores = tally.read_with(project(vocabulary, "key", value="n"), score, _SCORES)
-    return settle(project(scores, "*", train_tokens=f"{n_tokens}L"))
-
-
-def _tokens(texts: pa.Array) -> Ragged:
-    words, bounds = hashed_words(texts)
-    return Ragged(np.insert(words, bounds[1:], _END_TOKEN), bounds + np.arange(len(bounds)))
+    return Fitted(project(vocabulary, "key", value="n"), score, _SCORES)
 
 
-def _counted_tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    tokens = _tokens(batch["text"])
-    return tokens.values, np.repeat(batch["learn"].to_numpy(zero_copy_only=False), tokens.sizes())
+UNIGRAMS = CountModel(_tokens, _fit)

@@ -9,6 +9,8 @@ import pytest
 
 from paireval.llm import jobs
 from paireval.llm.context_tree import code_lengths
+from paireval.llm.tally import score_jointly
+from paireval.llm.unigram import UNIGRAMS
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import document, frame, odd_documents, prose, words_of
 
@@ -103,6 +105,22 @@ def test_the_job_gives_the_unigram_baseline_and_finds_noise_costly(spark, tmp_pa
     assert all(row["score"] < 0 for row in scores)
 
 
+def test_scores_are_the_same_for_any_blocks_and_beside_another_model(spark, configure):
+    rng = random.Random(12)
+    rows = [*(document(number, prose(rng, 30)) for number in range(50)), document(50, None)]
+    documents = frame(spark, rows + [rows[0]] * 30).coalesce(1)
+    alone = sorted(code_lengths(documents).select("doc_id", "bits").collect())
+    baseline = sorted(score_jointly(documents, [UNIGRAMS]).collect())
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    together = sorted(code_lengths(documents, beside=[UNIGRAMS], block_bytes=6_000).collect())
+    assert [(row.doc_id, row.bits) for row in together] == alone
+    assert [row[:5] for row in together] == baseline
+
+
+def test_no_rows_give_no_scores(spark):
+    assert code_lengths(frame(spark, []), beside=[UNIGRAMS]).collect() == []
+
+
 def test_the_depth_is_bounded(spark):
     with pytest.raises(ValueError, match="depth"):
         code_lengths(frame(spark, []), depth=6)
