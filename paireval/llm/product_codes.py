@@ -11,14 +11,16 @@ import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paireval import storage
 from paireval.functions.numbers import is_finite
 from paireval.llm.cover_tree import CoverTree
 from paireval.llm.frames import settle
@@ -65,6 +67,37 @@ class ProductCodes:
 
         return coded.withColumn("embedding", decoded("code"))
 
+    def encode(self, embeddings: DataFrame, block_components: int = BLOCK_COMPONENTS) -> DataFrame:
+        """Rows like ``codes`` for further vectors. The codebooks stay, so stored codes stay valid.
+
+        Odd rows fare as in ``compress_vectors``. A vector that is longer than the codebooks' is
+        refused, and so is any vector if they were learnt from no rows.
+        """
+        rows, coded = _usable(embeddings, self.codes.columns[:-2])
+        length, magnitude = _extent(rows)
+        if length is None:
+            return empty_frame(rows.sparkSession, coded)
+        n_parts, n_entries, width = self.codebooks.shape
+        if not n_entries or length > n_parts * width:
+            raise ValueError(f"The codebooks have no entries for vectors of {length} components")
+        grid = _Grid(self.scale, n_parts, width)
+        grid.require_room(max(magnitude, np.abs(self.codebooks).max() / self.scale))
+        return _encode(_plant(rows, grid, block_components), self.codebooks, coded)
+
+    def save(self, folder: str) -> None:
+        """Write ``codes`` to a new subfolder, and then the codebooks, which mark it as complete."""
+        self.codes.write.parquet(f"{folder}/codes")
+        entries = {"shape": self.codebooks.shape, "components": self.codebooks.ravel().tolist()}
+        record = {"scale": self.scale, **entries}
+        storage.write_record(self.codes.sparkSession, f"{folder}/codebooks.json", record)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """What ``save`` wrote, with any codes that were appended since."""
+        record = storage.read_record(spark, f"{folder}/codebooks.json")
+        codebooks = np.array(record["components"], np.int64).reshape(record["shape"])
+        return cls(spark.read.parquet(f"{folder}/codes"), codebooks, record["scale"])
+
 
 def compress_vectors(
     embeddings: DataFrame,
@@ -91,26 +124,18 @@ def compress_vectors(
     """
     if n_parts < 1 or not 1 <= n_entries <= _MOST_ENTRIES:
         raise ValueError(f"A code needs a part, and a codebook 1 to {_MOST_ENTRIES} entries")
-    rows = project(
-        embeddings,
-        "vec_id",
-        kept=f"struct({', '.join(f'`{column}`' for column in kept)})",
-        vector="CAST(embedding AS ARRAY<DOUBLE>)",
-    ).where(f"vector IS NOT NULL AND {_IS_USABLE}")
-    coded = StructType([*rows.schema["kept"].dataType]).add("code", "binary").add("error", "long")
-    largest = "max(greatest(array_max(vector), -array_min(vector), 0))"
+    rows, coded = _usable(embeddings, kept)
     seeds, (length, magnitude) = concurrently(
         rows.sparkSession,
         rows.orderBy(rows.vec_id.asc_nulls_last(), "vector").limit(n_entries).toArrow,
-        rows.selectExpr("max(size(vector))", largest).first,
+        lambda: _extent(rows),
     )
     if not len(seeds):
         nothing = np.zeros((n_parts, 0, 0), np.int64)
         return ProductCodes(empty_frame(rows.sparkSession, coded), nothing, scale)
 
     grid = _Grid(scale, n_parts, width=max(math.ceil(length / n_parts), 1))
-    if 2 * (scale * magnitude + 1) * math.sqrt(length) >= 2**31.5:
-        raise ValueError(f"Components of {magnitude:g} are too large for a scale of {scale:g}")
+    grid.require_room(magnitude, length)
     forests = settle(_plant(rows, grid, block_components))
     codebooks = grid.parts_of(seeds["vector"].combine_chunks())
     for _ in range(rounds):
@@ -118,12 +143,38 @@ def compress_vectors(
     return ProductCodes(_encode(forests, codebooks, coded), codebooks, scale)
 
 
+def _usable(embeddings: DataFrame, kept: Sequence[str]) -> tuple[DataFrame, StructType]:
+    """vec_id, ``kept`` and ``vector`` of the rows that get a code, and the schema of the codes."""
+    rows = project(
+        embeddings,
+        "vec_id",
+        kept=f"struct({', '.join(f'`{column}`' for column in kept)})",
+        vector="CAST(embedding AS ARRAY<DOUBLE>)",
+    ).where(f"vector IS NOT NULL AND {_IS_USABLE}")
+    coded = StructType([*rows.schema["kept"].dataType]).add("code", "binary").add("error", "long")
+    return rows, coded
+
+
+def _extent(rows: DataFrame) -> tuple[int | None, float | None]:
+    """The most components of a vector, and the largest of all in absolute value."""
+    largest = "max(greatest(array_max(vector), -array_min(vector), 0))"
+    return rows.selectExpr("max(size(vector))", largest).first()
+
+
 @dataclass(frozen=True)
 class _Grid:
     scale: float
     n_parts: int
     width: int
 
+    def require_room(self, magnitude: float, length: int | None = None) -> None:
+        """Refuse components so large that the error of a vector could overflow 64 bits."""
+        length = self.n_parts * self.width if length is None else length
+        if 2 * (self.scale * magnitude + 1) * math.sqrt(length) >= 2**31.5:
+            raise ValueError(
+                f"Components of {magnitude:g} are too large for a scale of {self.scale:g}"
+            )
+
     def parts_of(self, vectors: pa.Array) -> np.ndarray:
         """The integer components by part, vector and position."""
         matrix = np.zeros((len(vectors), self.n_parts * self.width), np.int64)

@@ -11,7 +11,7 @@ import pytest
 
 from paireval.llm import jobs
 from paireval.llm.cover_tree import CoverTree
-from paireval.llm.product_codes import compress_vectors
+from paireval.llm.product_codes import ProductCodes, compress_vectors
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import frame
 from tests.odd_tables import read_rows
@@ -123,3 +123,27 @@ def test_no_usable_vector_and_one_that_is_too_large(spark):
     assert compress_vectors(unusable).codes.collect() == []
     with pytest.raises(ValueError, match="too large"):
         compress_vectors(frame(spark, [{"vec_id": 1, "embedding": [1e30]}], SCHEMA))
+
+
+def test_saved_codebooks_encode_later_vectors_as_exact_comparison_does(spark, tmp_path):
+    def embeddings(vectors):
+        return frame(spark, [{"vec_id": n, "embedding": v} for n, v in enumerate(vectors)], SCHEMA)
+
+    first, later = np.random.default_rng(1).normal(size=(2, 200, 6))
+    learnt = compress_vectors(embeddings(first.tolist()), n_parts=3, n_entries=9)
+    learnt.save(str(tmp_path))
+    loaded = ProductCodes.load(spark, str(tmp_path))
+    codes = sorted(loaded.codes.collect())
+    assert codes == sorted(learnt.codes.collect())
+    assert codes == sorted(loaded.encode(embeddings(first.tolist())).collect())
+
+    later[0, 2:] = 0
+    given = embeddings([later[0, :2].tolist(), *later[1:].tolist(), None, [math.nan], [None]])
+    parts = np.split(np.floor(256 * later).astype(int), 3, axis=1)
+    entries, errors = map(np.column_stack, zip(*map(nearest, parts, learnt.codebooks)))
+    found = [(list(row.code), row.error) for row in sorted(loaded.encode(given, 300).collect())]
+    assert found == list(zip(entries.tolist(), errors.sum(axis=1).tolist()))
+    assert loaded.encode(embeddings([None])).collect() == []
+    for vector, complaint in (([0.0] * 7, "7 components"), ([1e9], "too large")):
+        with pytest.raises(ValueError, match=complaint):
+            loaded.encode(embeddings([vector]))
