@@ -10,7 +10,7 @@ bits gives the pairs' totals, and the same postings take those totals back to th
 common a pair is, it has one row per block.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -136,15 +136,49 @@ class LinkIndex:
         n_links counts them all, n_best those whose pair is a best one, and n_exclusive those whose
         pair no other row has. count_sum adds up their pairs' numbers of links in the corpus.
         """
-        weights = project(self.pairs(), _PAIR, weights=f"array({', '.join(_SCORES.values())})")
+        return self._sum_over_links(self.pairs(), _SCORES)
+
+    def documents_with(self, pairs: DataFrame) -> DataFrame:
+        """The doc_id of each row that links one of some pairs of a_id and b_id, with those n_links.
+
+        A pair that is named twice counts once, and one with a null id matches nothing.
+        """
+        sums = self._sum_over_links(pairs.select(*_PAIR).distinct(), {"n_links": "1L"})
+        return sums.where("n_links > 0").select("doc_id", "n_links")
+
+    def vocabulary_map(self) -> DataFrame:
+        """For each linked b_id the a_id that best stands for it, say to take over its embedding.
+
+        Of equally good ones that is the lowest. ``share`` is its part of the b_id's n_links, and
+        n_documents counts the rows in which the b_id has any link, by merging its pairs' bitmaps.
+        """
+
+        def merge(postings: pa.Table) -> pa.Table:
+            b_ids, counts = pair_bitmaps.count_merged(postings, postings["b_id"].to_numpy())
+            return pa.table({"b_id": b_ids.astype(np.int32), "n": counts})
+
+        blocks = self.postings.select("block", "b_id", "places", "documents").groupBy("block")
+        merged = blocks.applyInArrow(merge, "b_id INT, n BIGINT")
+        best = aggregate(
+            self.pairs(),
+            ["b_id"],
+            a_id="min(a_id) FILTER (WHERE is_best)",
+            share="max(n_links) / sum(n_links)",
+            n_links="sum(n_links)",
+        )
+        return best.join(aggregate(merged, ["b_id"], n_documents="sum(n)"), "b_id")
+
+    def _sum_over_links(self, pairs: DataFrame, terms: Mapping[str, str]) -> DataFrame:
+        """Every document with sums over its links of some terms, which are SQL on ``pairs``."""
+        weights = project(pairs, _PAIR, weights=f"array({', '.join(terms.values())})")
         weighted = lookup_join(self.postings.drop("documents"), weights, _PAIR, spread_by="block")
-        scored = project(self.documents, _DOCUMENT, **dict.fromkeys(_SCORES, "bigint(NULL)"))
+        scored = project(self.documents, _DOCUMENT, **dict.fromkeys(terms, "bigint(NULL)"))
 
         def score(documents: pa.Table, postings: pa.Table) -> pa.Table:
-            weights = pc.list_flatten(postings["weights"]).to_numpy().reshape(-1, len(_SCORES)).T
+            weights = pc.list_flatten(postings["weights"]).to_numpy().reshape(-1, len(terms)).T
             sums = pair_bitmaps.sum_by_slot(postings, weights, len(documents))
             own = [*documents.select(_DOCUMENT).columns, *sums[:, documents["slot"].to_numpy()]]
-            return pa.table(own, names=[*_DOCUMENT, *_SCORES])
+            return pa.table(own, names=[*_DOCUMENT, *terms])
 
         # Both sides come from one table, and Spark must be able to tell their columns apart.
         documents = self.documents.toDF(*self.documents.columns)

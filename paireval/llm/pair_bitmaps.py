@@ -60,6 +60,19 @@ def sum_by_slot(bitmaps: pa.Table, weights: np.ndarray, n_slots: int) -> np.ndar
     return sums
 
 
+def count_merged(bitmaps: pa.Table, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """OR a block's bitmaps by group, and give each distinct group with its number of documents."""
+    places = _values(bitmaps["places"], _PLACE)
+    cells = np.repeat(groups.astype(np.int64), places.sizes()) << _SLOT_BITS | places.values
+    order = np.argsort(cells)
+    first_bytes = run_starts(cells[order])
+    held = _values(bitmaps["documents"], np.dtype(np.uint8)).values[order]
+    n_bits = np.bitwise_count(np.bitwise_or.reduceat(held, first_bytes))
+    owners = cells[order[first_bytes]] >> _SLOT_BITS
+    starts = run_starts(owners)
+    return owners[starts], np.add.reduceat(n_bits, starts, dtype=np.int64)
+
+
 def _set_bits(bitmaps: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each plane, the row and the slot of all its bits."""
     depths = pc.list_value_length(bitmaps["planes"]).to_numpy()

@@ -156,3 +156,21 @@ def test_a_corpus_without_tokens(spark, aligner, rows):
 def test_both_tokenizers_must_see_the_same_bytes(aligner):
     with pytest.raises(ValueError, match="space"):
         Aligner(JsonTokenizer(tokenizer_file(BYTE_LEVEL)), aligner.b)
+
+
+def test_the_index_maps_the_vocabulary_and_finds_the_documents_of_pairs(spark, aligner, corpus):
+    links = [[(a[-1], b[-1]) for a, b in own] for own in plain_groups(corpus, aligner)]
+    n_links = Counter(link for own in links for link in own)
+    of_b = Counter(b for own in links for _, b in own)
+    n_documents = Counter(b for own in links for b in {b for _, b in own})
+    best = {b: a for a, b in sorted(n_links, key=lambda link: (n_links[link], -link[0]))}
+    index = index_links(frame(spark, corpus).repartition(3), aligner)
+    expected = [(b, a, n_links[a, b] / of_b[b], of_b[b], n_documents[b]) for b, a in best.items()]
+    assert sorted(map(tuple, index.vocabulary_map().collect())) == sorted(expected)
+
+    (common, _), *_, (rare, _) = n_links.most_common()
+    for wanted in ([common, rare, rare, (None, 1)], [rare]):
+        found = index.documents_with(spark.createDataFrame(wanted, "a_id INT, b_id INT"))
+        counts = ((row["doc_id"], sum(p in wanted for p in own)) for row, own in zip(corpus, links))
+        assert Counter(map(tuple, found.collect())) == Counter(row for row in counts if row[1])
+    assert index_links(frame(spark, []), aligner).vocabulary_map().collect() == []
