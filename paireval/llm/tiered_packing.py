@@ -18,17 +18,17 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from paireval.llm.frames import POSITION, arrow_schema, with_running_totals
 from paireval.llm.tables import id_and_text
 from paireval.llm.texts import binaries, bounds_of, large_slices, spans
 from paireval.llm.tokenizing import Tokenizer
-from paireval.operators.basics import project
+from paireval.operators.basics import aggregate, project
 from paireval.storage import output_folder
 
 TIERS = (1024, 2048, 4096)
@@ -66,6 +66,12 @@ class Packing:
     sequences: DataFrame
     tiers: Sequence[int]
 
+    @classmethod
+    def load(cls, spark: SparkSession, out_dir: str, tiers: Sequence[int] = TIERS) -> Self:
+        """What ``pack_in_tiers`` wrote with these tiers. It gives the same steps as it did then."""
+        sequences = spark.read.schema(f"{_SEQUENCES}, sequence_id BIGINT")
+        return cls(sequences.parquet(f"{out_dir}/sequences"), sorted(set(tiers)))
+
     def pieces(self) -> DataFrame:
         """A row for each piece: doc_id, start, length, doc_tokens, offset, sequence_id and ids."""
         pieces = project(self.sequences, ["inline(pieces)", "sequence_id", "ids"])
@@ -83,6 +89,8 @@ class Packing:
             raise ValueError("A step needs at least one device")
         costs = self.sequences.select("sequence_id", "tier", "attention_cost")
         counts = dict(costs.groupBy("tier").count().collect())
+        if unknown := sorted(counts.keys() - self.tiers):
+            raise ValueError(f"The sequences were packed with further tiers: {unknown}")
         layouts, n_sequences, n_steps = [], 0, 0
         for tier in self.tiers:
             count, per_step = counts.get(tier, 0), n_devices * (self.tiers[-1] // tier)
@@ -102,14 +110,41 @@ class Packing:
         )
         return project(steps, "*", turn=f"xxhash64({seed}, step)")
 
-    def model_inputs(self, pad_id: int, n_devices: int = 8, seed: int = 0) -> DataFrame:
+    def waste(self, n_devices: int = 8) -> DataFrame:
+        """For each tier in use: n_steps, n_sequences, n_tokens, and two shares of wasted work.
+
+        ``padding`` is the part of its windows that holds no token. ``waiting`` is the part of its
+        steps that devices spend waiting for the slowest one, going by attention cost.
+        """
+        sizes = self.sequences.select("sequence_id", "n_tokens")
+        placed = project(self.steps(n_devices).join(sizes, "sequence_id"), "*", n_sequences="1L")
+        sums = {name: f"sum({name})" for name in ("n_sequences", "n_tokens")}
+        cost = "double(sum(attention_cost))"
+        devices = aggregate(placed, ["tier", "step", "device"], **sums, cost=cost)
+        steps = aggregate(devices, ["tier", "step"], **sums, cost="sum(cost)", slowest="max(cost)")
+        return aggregate(
+            steps,
+            ["tier"],
+            n_steps="count(*)",
+            **sums,
+            padding="1 - sum(n_tokens) / (tier * sum(n_sequences))",
+            waiting=f"1 - sum(cost) / ({n_devices} * sum(slowest))",
+        )
+
+    def model_inputs(
+        self, pad_id: int, n_devices: int = 8, seed: int = 0, *, after_turn: int | None = None
+    ) -> DataFrame:
         """Every sequence as a trainer takes it, sorted by turn, step, device and sequence_id.
 
         ``input_ids`` are padded to the tier. ``position_ids`` count from 0 in each piece, and
         ``segment_ids`` number the pieces from 1, so that attention can stay within them. Padding
-        has 0 in both. Only the packed ids are shuffled; the arrays are made afterwards.
+        has 0 in both. Only the packed ids are shuffled; the arrays are made afterwards. A trainer
+        that stopped gets the remaining steps by giving its last finished turn as ``after_turn``.
         """
-        placed = self.sequences.join(self.steps(n_devices, seed).select(*_PLACE), "sequence_id")
+        steps = self.steps(n_devices, seed).select(*_PLACE)
+        if after_turn is not None:
+            steps = steps.where(steps.turn > after_turn)
+        placed = self.sequences.join(steps, "sequence_id")
         return placed.orderBy(*_PLACE).mapInArrow(partial(_as_inputs, pad_id), _INPUTS)
 
 
