@@ -38,6 +38,7 @@ _FAILURES = {
     "audit_corpus_files": "status <> 'ok'",
     "evaluate_benchmark_test": "status <> 'ok'",
     "evaluate_all_splits": "n_rejected > 0 OR NOT script_ok",
+    "evaluate_corpus_files": "reason IS NOT NULL",
     "evaluate_native_files": "n_unmapped > 0",
     "predict_both_sets": "n_unmapped > 0",
     "publish_evidence": "NOT gate_passed",

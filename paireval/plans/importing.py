@@ -7,10 +7,12 @@ from pyspark.sql.types import StructType
 
 from paireval.domain import BENCHMARK_SPLITS, CORPUS_SPLIT, NATIVE_TEST, SPLITS
 from paireval.functions.labels import integer_value
-from paireval.functions.literals import literal
+from paireval.functions.literals import array_of, literal
+from paireval.functions.times import utc_timestamp
 from paireval.operators.basics import aggregate, derive, local_frame, materialise
 from paireval.sources.files import read_splits
-from paireval.sources.tables import SCHEMAS, Tables
+from paireval.sources.ranges import RANGE_BYTES
+from paireval.sources.tables import OPTIONAL_COLUMNS, SCHEMAS, Tables
 
 _BATCH_ID = "xxhash64(corpus, split)"
 
@@ -25,12 +27,15 @@ def add_corpus(
     test: str | None = None,
     native: str | None = None,
     published_sizes: Sequence[int] = (),
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Add split files to a data folder as one corpus, and count the rows added to each split.
 
     Files are Parquet, CSV, TSV, JSON or JSON lines. Rows are stored as they are, for the gate to
     assess; a benchmark label that is no whole number becomes null. ``published_sizes`` are those of
-    train, validation and test. A split that the corpus already has is refused.
+    train, validation and test. A split that the corpus already has is refused. Native pairs keep
+    their genre, annotator and annotated_at; a time is in UTC unless it names a zone, and one that
+    is not written as in ISO 8601 becomes null.
     """
     paths = {split: path for split, path in zip(SPLITS, (train, validation, test, native)) if path}
     if not paths:
@@ -48,11 +53,14 @@ def add_corpus(
     if repeated := sorted(paths.keys() & set(present)):
         raise ValueError(f"The corpus {corpus!r} already has the splits {repeated}")
 
+    options = {"also": OPTIONAL_COLUMNS, "numbered": True, "range_bytes": range_bytes}
+    split_no = f"array_position({array_of(SPLITS)}, split) - 1"
     rows = materialise(
         derive(
-            read_splits(spark, paths, tables.header_aliases),
+            read_splits(spark, paths, tables.header_aliases, **options),
             corpus=literal(corpus),
-            pair_id=f"{first_id} + monotonically_increasing_id()",
+            pair_id=f"{first_id} + {len(SPLITS)} * idx + {split_no}",
+            annotated_at=utc_timestamp("annotated_at"),
         )
     )
     benchmark = rows.where(f"split <> '{NATIVE_TEST}'")

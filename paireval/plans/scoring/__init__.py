@@ -12,11 +12,16 @@ from paireval.plans.scoring.pairs import (
     score_pairs_by_join,
 )
 from paireval.plans.scoring.publishing import publish_results, republish_results
-from paireval.plans.scoring.submission import evaluate_native_files, predict_both_sets
+from paireval.plans.scoring.submission import (
+    evaluate_corpus_files,
+    evaluate_native_files,
+    predict_both_sets,
+)
 
 __all__ = [
     "evaluate_all_splits",
     "evaluate_benchmark_test",
+    "evaluate_corpus_files",
     "evaluate_native_files",
     "normalisation_effect",
     "predict_both_sets",

@@ -2,12 +2,14 @@
 
 import json
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paireval.domain import PAIR_COLUMNS, TEST
+from paireval.domain import CORPUS_SPLIT, PAIR_COLUMNS, TEST
 from paireval.functions.labels import class_by_map, class_by_number
 from paireval.functions.literals import literal
+from paireval.functions.numbers import percent
 from paireval.models.frozen import PairModel, predict
 from paireval.models.trained import load_model
 from paireval.operators.basics import aggregate, concurrently, materialise, project
@@ -17,6 +19,10 @@ from paireval.operators.metrics import as_results, summarise
 from paireval.settings import DEFAULT_LABEL_MAP, Target
 from paireval.sources import sinks
 from paireval.sources.decoding import decode_files
+from paireval.sources.given_files import borrowed_files, chosen_reading
+from paireval.sources.ranges import RANGE_BYTES
+from paireval.sources.releases import Release
+from paireval.sources.split_files import SplitFiles
 from paireval.sources.tables import Tables
 from paireval.storage import exists, output_folder
 
@@ -150,6 +156,72 @@ def evaluate_native_files(
     return project(joined, counts.columns, native_accuracy="accuracy", **comparison)
 
 
+def evaluate_corpus_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files: Sequence[str] = (),
+    model: PairModel | str | None = None,
+    columns: Sequence[str] = (),
+    label_map: str | None = None,
+    benchmark_result: str | None = None,
+    range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
+    """Score files of any size where they lie, and give each one's gap to its corpus's test files.
+
+    Give your own ``files`` as CORPUS:SPLIT:PATH; otherwise those of ``corpus_files`` are scored.
+    ``columns`` may name the premise, hypothesis and label columns, and a JSON ``label_map`` the
+    labels; by default any known spelling will do. A file with a ``reason`` against it is not
+    scored. ``benchmark_result`` is the path of a saved result to compare with instead.
+
+    Publishes one release, whole or not at all: ``predictions`` as CSV beside the source columns,
+    ``results`` with class reports, every file's verdict in ``files``, and ``bad_labels``.
+    """
+    tables = Tables(spark, data_dir)
+    frozen = load_model(tables, model)
+    reading = chosen_reading(tables, columns, label_map, allow_empty_text=True)
+    saved = benchmark_result and _saved_accuracy(spark, benchmark_result)
+    place = output_folder(spark, out_dir, "evaluate_corpus_files")
+    with borrowed_files(tables, files) as (listed, stored), Release(spark, place) as release:
+        split_files = SplitFiles(spark, stored, range_bytes, reading=reading, keep_others=True)
+        assessment = split_files.assess()
+        records = split_files.records(assessment.file_ids())
+        examples = project(records, "*", gold=reading.class_of("label"))
+        scored = materialise(predict(frozen, examples, tables.n_classes).drop("logits"))
+        scored = scored.join(listed.hint("broadcast"), "file_id")
+        predictions = project(
+            scored,
+            [*CORPUS_SPLIT, "file_id", "idx", *PAIR_COLUMNS, "to_json(others) AS others", "gold"],
+            predicted_label="predicted",
+        )
+        summaries = materialise(summarise(scored, listed.columns, tables.classes))
+        compared = _with_benchmark(summaries, benchmark_result is None, saved)
+        gap = {"benchmark_accuracy": "benchmark_accuracy", "gap": "benchmark_accuracy - accuracy"}
+        results = as_results(compared, *listed.columns, **gap)
+        verdicts, folder = listed.join(assessment.verdicts, "file_id"), release.folder
+        concurrently(
+            spark,
+            partial(sinks.write, results, f"{folder}/results", "json"),
+            partial(sinks.write, predictions, f"{folder}/predictions", "csv", by=CORPUS_SPLIT),
+            partial(sinks.write, verdicts, f"{folder}/files", "json"),
+            partial(sinks.write, assessment.bad_labels, f"{folder}/bad_labels", "json"),
+        )
+    scores = project(compared, ["file_id", "accuracy"], **gap, confusion="confusion")
+    outcomes = verdicts.select("file_id", *CORPUS_SPLIT, "reason", "n_records")
+    return outcomes.join(scores, "file_id", "left")
+
+
+def _with_benchmark(summaries: DataFrame, is_own: bool, saved: float | None) -> DataFrame:
+    """Add ``benchmark_accuracy``: that of the corpus's own test files together, or a saved one."""
+    if not is_own:
+        accuracy = "double(NULL)" if saved is None else literal(saved)
+        return project(summaries, "*", benchmark_accuracy=accuracy)
+    pooled = percent("sum(n_correct)", "sum(n)")
+    tests = aggregate(summaries.where(f"split = '{TEST}'"), ["corpus"], benchmark_accuracy=pooled)
+    return summaries.join(tests, "corpus", "left")
+
+
 def _saved_accuracy(spark: SparkSession, path: str) -> float | None:
     """The accuracy in the one result at a path: a JSON document, array or lines, or a folder."""
     if not exists(spark, path):

@@ -1,6 +1,11 @@
 """Jobs that take in files as people hand them in."""
 
-from paireval.plans.uploads.corpus_files import audit_corpus_files, import_corpus
+from paireval.plans.uploads.corpus_files import (
+    audit_corpus_files,
+    import_corpus,
+    import_handmade_corpus,
+    profile_corpus_files,
+)
 from paireval.plans.uploads.loading import (
     load_native_files,
     load_split_files,
@@ -13,8 +18,10 @@ __all__ = [
     "audit_corpus_files",
     "file_fingerprints",
     "import_corpus",
+    "import_handmade_corpus",
     "load_native_files",
     "load_split_files",
+    "profile_corpus_files",
     "read_delimited_files",
     "read_json_files",
     "upload_verdicts",

@@ -1,16 +1,21 @@
 """Reading pairs from files of any size with Spark's own readers."""
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paireval import storage
-from paireval.domain import NATIVE_TEST, PAIR_COLUMNS
+from paireval.domain import N_CLASSES, NATIVE_TEST, PAIR_COLUMNS
 from paireval.functions.literals import literal
-from paireval.operators.basics import project
+from paireval.functions.text import folded
+from paireval.functions.times import utc_text
+from paireval.operators.basics import concurrently, project
+from paireval.operators.conform import Reading
 from paireval.sources.aliases import HEADER_ALIASES
+from paireval.sources.ranges import RANGE_BYTES, locate
+from paireval.sources.split_files import SplitFiles
 from paireval.sources.tables import require_columns
 
 _DELIMITED = {"format": "csv", "header": True, "multiLine": True, "escape": '"'}
@@ -22,6 +27,7 @@ _READERS = {
     "jsonl": _JSON,
     "json": {**_JSON, "multiLine": True},
 }
+_UNSPLITTABLE = {f".{name}" for name, options in _READERS.items() if options.get("multiLine")}
 
 
 def read_file(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
@@ -39,25 +45,70 @@ def read_file(spark: SparkSession, path: str, file_format: str | None = None) ->
 
 
 def select_pair_columns(
-    rows: DataFrame, source: str, aliases: Mapping[str, str] | None = None
+    rows: DataFrame, source: str, aliases: Mapping[str, str] | None = None, also: Sequence[str] = ()
 ) -> DataFrame:
-    """Only premise, hypothesis and label, as text. With aliases, any spelling of them will do."""
-    names = [aliases.get(name.strip().lower(), name) if aliases else name for name in rows.columns]
+    """Premise, hypothesis and label, as text. With aliases, any spelling of them will do.
+
+    ``also`` names optional columns in lower case; any case and padding will do for those.
+    """
+    lowered = [name.strip().lower() for name in rows.columns]
+    names = [*map(aliases.get, lowered, rows.columns)] if aliases else rows.columns
     require_columns(names, PAIR_COLUMNS, source)
     if ambiguous := [column for column in PAIR_COLUMNS if names.count(column) > 1]:
         raise ValueError(f"{source} has several columns for {ambiguous}: {rows.columns}")
-    numbered = rows.toDF(*(f"column_{position}" for position in range(len(names))))
-    return project(numbered, **{c: f"string(column_{names.index(c)})" for c in PAIR_COLUMNS})
+    texts = [
+        utc_text(f"unix_micros(column_{n})") if kind == "timestamp" else f"string(column_{n})"
+        for n, (_, kind) in enumerate(rows.dtypes)
+    ]
+    return project(
+        rows.toDF(*(f"column_{position}" for position in range(len(names)))),
+        **{c: texts[names.index(c)] for c in PAIR_COLUMNS},
+        **{c: texts[lowered.index(c)] if c in lowered else "string(NULL)" for c in also},
+    )
+
+
+def read_pairs(
+    spark: SparkSession,
+    path: str,
+    aliases: Mapping[str, str] | None = None,
+    also: Sequence[str] = (),
+    range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
+    """The columns of ``select_pair_columns``, and an ``idx`` that is unique once they are stored.
+
+    A single CSV, TSV or JSON file, which Spark would give to one task, is read in parallel ranges,
+    and ``idx`` is then a record's place in it. One that is not a flat, well-formed table with the
+    three columns is left to ``read_file``, which forgives nested values and stray quotes.
+    """
+    if PurePosixPath(path).suffix.lower() in _UNSPLITTABLE and storage.is_file(spark, path):
+        reading = Reading.tolerant(aliases, {}) if aliases else Reading.strict(N_CLASSES)
+        stored = locate(spark, {0: path})
+        file = SplitFiles(spark, stored, range_bytes, reading=reading, keep_others=True)
+        if has_columns := file.assess().file_ids("n_bad_records IS NOT NULL"):
+            first = "get(filter(others, cell -> {} = {}), 0).value"
+            others = {name: first.format(folded("cell.name"), literal(name)) for name in also}
+            return project(file.records(has_columns), PAIR_COLUMNS, **others, idx="idx")
+    pairs = select_pair_columns(read_file(spark, path), path, aliases, also)
+    return project(pairs, "*", idx="monotonically_increasing_id()")
 
 
 def read_splits(
-    spark: SparkSession, paths: Mapping[str, str], aliases: Mapping[str, str] = HEADER_ALIASES
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    aliases: Mapping[str, str] = HEADER_ALIASES,
+    *,
+    also: Sequence[str] = (),
+    numbered: bool = False,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
-    """Files by split name as one collection. Only ``native_test`` may respell its columns."""
+    """Files by split name as one collection. Only ``native_test`` may respell its columns.
+
+    Rows are as from ``read_pairs``, with their ``split``, and with ``idx`` if ``numbered``.
+    """
 
     def read_split(split: str) -> DataFrame:
-        rows = read_file(spark, paths[split])
-        pairs = select_pair_columns(rows, paths[split], aliases if split == NATIVE_TEST else None)
-        return project(pairs, "*", split=literal(split))
+        spellings = aliases if split == NATIVE_TEST else None
+        pairs = read_pairs(spark, paths[split], spellings, also, range_bytes)
+        return project(pairs if numbered else pairs.drop("idx"), "*", split=literal(split))
 
-    return reduce(DataFrame.union, map(read_split, paths))
+    return reduce(DataFrame.union, concurrently(spark, *(partial(read_split, s) for s in paths)))

@@ -76,6 +76,7 @@ class Ranges:
             "spark.sql.files.maxPartitionNum": (1 << 31) - 1,
             "spark.sql.files.ignoreCorruptFiles": "false",
             "spark.sql.caseSensitive": "true",
+            "spark.sql.legacy.parquet.nanosAsLong": "true",
         }
         for name, value in settings.items():
             self._reading.conf.set(name, str(value))

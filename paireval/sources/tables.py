@@ -46,7 +46,7 @@ COLLECTION_SCHEMA = """corpus STRING, split STRING, pair_id BIGINT, premise STRI
     hypothesis STRING, genre STRING, annotator STRING, annotated_at TIMESTAMP, label BIGINT,
     typed_label STRING"""
 _PAIR_COLUMNS = ("corpus", "split", "pair_id", "premise", "hypothesis", "genre")
-_OPTIONAL_COLUMNS = ("genre", "annotator", "annotated_at")
+OPTIONAL_COLUMNS = ("genre", "annotator", "annotated_at")
 
 _MAX_ALIASES = 1_000
 _SMALLEST_FILE_SPLIT = 4 << 20
@@ -128,7 +128,7 @@ class Tables:
 
         def check(name: str) -> None:
             declared = (field.split()[0] for field in SCHEMAS[name].split(","))
-            required = [column for column in declared if column not in _OPTIONAL_COLUMNS]
+            required = [column for column in declared if column not in OPTIONAL_COLUMNS]
             try:
                 require_columns(self.spark.read.parquet(self.path(name)).columns, required, name)
             except AnalysisException as error:
