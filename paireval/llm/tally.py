@@ -175,9 +175,11 @@ def score_jointly(
     asked = one_task_each(cells.drop("counts"), "shard", n_shards).cogroup(known)
     answers = asked.applyInArrow(_whole_answers, "block BIGINT, model INT, shard INT, found BINARY")
 
+    texts = stored.where("has_rows")
+    seat, n_seats = _seating(texts)
     # Both sides come from one table, and Spark must be able to tell their columns apart.
-    texts = stored.where("has_rows").toDF(*stored.columns)
-    sides = [side.repartition(n_shards, "block").groupBy("block") for side in (texts, answers)]
+    sides = (project(side.toDF(*side.columns), "*", seat=seat) for side in (texts, answers))
+    sides = [one_task_each(side, "seat", n_seats) for side in sides]
     schema = ", ".join(["doc_id BIGINT", *(fit.schema for fit in fits)])
     fields, scorings = arrow_schema(schema), [fit.score for fit in fits]
 
@@ -193,6 +195,14 @@ def score_jointly(
     return sides[0].cogroup(sides[1]).applyInArrow(score_block, schema)
 
 
+def _seating(blocks: DataFrame) -> tuple[str, int]:
+    """SQL that gives each block a small number of its own, and a bound on those numbers."""
+    partition, place = "shiftright(block, 32)", f"(block & {(1 << 32) - 1}L)"
+    extents = (f"nvl(max({number}), 0) + 1" for number in (partition, place))
+    n_partitions, n_places = blocks.selectExpr(*extents).first()
+    return f"int({place} * {n_partitions} + {partition})", n_places * n_partitions
+
+
 def _rows_and_cells(
     keyings: Sequence[Callable[[pa.Array], Ragged]],
     block_bytes: int,
