@@ -157,7 +157,7 @@ def pack_tokens(
     Each document ends in id 2. Writes the ``sequences``, and returns every piece with the CRC-32
     of its ids as they were read back, and the step and device, of eight, that train on it.
     """
-    tokenizer = JsonTokenizer(tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+    tokenizer = JsonTokenizer(tokenizer_file("word_bpe_49k.json", tokenizer_dir), by_mark=True)
     documents = read_table(spark, data_dir, "documents")
     packing = pack_in_tiers(documents, tokenizer, end_id=2, out_dir=out_dir)
     own = ["doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"]

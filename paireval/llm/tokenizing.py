@@ -36,6 +36,9 @@ _SPACE_SIGN = "\u2581"
 # A run of white space may be one token, so no cut follows a byte that could be the end of any.
 _BLANKS = [_SPACE_SIGN, *filter(str.isspace, map(chr, range(0x3001)))]
 _ENDS_A_WORD = ~np.isin(np.arange(256), [blank.encode()[-1] for blank in _BLANKS])
+# A text is cut between two bytes if what the first ends and what the second follows share a bit.
+_WORD, _LETTERS = 1, 2
+_ENDS = bytes(_WORD * int(_ENDS_A_WORD[n]) | _LETTERS * bytes([n]).isalpha() for n in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -48,8 +51,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class Tokenizer(ABC):
     """A vocabulary and its rules. With ``leading_space`` it encodes a space and then the text."""
 
-    def __init__(self, path: str | Path, *, leading_space: bool, by_word: bool) -> None:
+    def __init__(
+        self, path: str | Path, *, leading_space: bool, by_word: bool, by_mark: bool = False
+    ) -> None:
         self.leading_space = leading_space
+        self._gaps, marks = (" \n", ".,;:!?") if by_mark else (" ", "")
+        signs = map(chr, range(256))
+        self._follows = bytes(_WORD * (s in self._gaps) | _LETTERS * (s in marks) for s in signs)
         self._content, self._by_word = Path(path).read_bytes(), by_word
         self._known = _NO_WORDS
 
@@ -82,10 +90,13 @@ class Tokenizer(ABC):
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, each with the space before it, and where each text's begin."""
         inputs = self.input_of(texts)
-        data, bounds = np.frombuffer(b"".join(inputs), np.uint8), bounds_of([*map(len, inputs)])
+        joined, bounds = b"".join(inputs), bounds_of([*map(len, inputs)])
+        data = np.frombuffer(joined, np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            is_cut[1:-1] = (data[1:] == ord(" ")) & _ENDS_A_WORD[data[:-1]]
+            ends = np.frombuffer(joined.translate(_ENDS), np.uint8)
+            follows = np.frombuffer(joined.translate(self._follows), np.uint8)
+            is_cut[1:-1] = ends[:-1] & follows[1:]
             is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
@@ -114,6 +125,8 @@ class JsonTokenizer(Tokenizer):
     """A file of the ``tokenizers`` library.
 
     With ``special_as_text``, the name of a special token within a text is ordinary text.
+    ``by_mark`` also cuts before a line break, and between a letter and a punctuation mark, which
+    leaves far fewer distinct words. It suits a tokenizer that always splits in those places.
     """
 
     def __init__(
@@ -123,8 +136,9 @@ class JsonTokenizer(Tokenizer):
         leading_space: bool = False,
         special_as_text: bool = False,
         by_word: bool = True,
+        by_mark: bool = False,
     ) -> None:
-        super().__init__(path, leading_space=leading_space, by_word=by_word)
+        super().__init__(path, leading_space=leading_space, by_word=by_word, by_mark=by_mark)
         self._special_as_text = special_as_text
 
     @cached_property
@@ -154,7 +168,7 @@ class JsonTokenizer(Tokenizer):
         """A call costs as much as a word, so words go together wherever they cannot merge."""
         runs = [[words[0]]]
         for before, word in pairwise(words):
-            if word[0] == " " and not before[-1].isspace():
+            if word[0] in self._gaps and not before[-1].isspace():
                 runs[-1].append(word)
             else:
                 runs.append([word])

@@ -62,3 +62,13 @@ def test_the_folder_must_be_known(monkeypatch):
     monkeypatch.delenv(tokenizing.FOLDER_VARIABLE)
     with pytest.raises(ValueError, match="TOKENIZER_DIR"):
         tokenizer_file("any.json")
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_cuts_at_marks_and_line_breaks_change_no_id(name):
+    rng = random.Random(6)
+    bits = [*".,;:!?'\n\n\r\t  aZ7é\u0301\u037eΣİ\xa0", "'s", "'ll", "word", "<|endoftext|>"]
+    mixed = ("".join(rng.choices(bits, k=rng.randint(1, 14))) for _ in range(8000))
+    texts = [*awkward_texts(), *mixed]
+    found = JsonTokenizer(tokenizer_file(name), by_mark=True).encode(pa.array(texts))
+    assert [ids.tolist() for ids in found.lists()] == list(map(whole_json(name), texts))
