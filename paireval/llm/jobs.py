@@ -22,7 +22,7 @@ from paireval.llm.range_join import link_vectors
 from paireval.llm.sketches import fingerprint_documents
 from paireval.llm.tables import FOLD, read_table
 from paireval.llm.tiered_packing import pack_in_tiers
-from paireval.llm.tokenizing import JsonTokenizer, PieceTokenizer, tokenizer_file
+from paireval.llm.tokenizing import JsonTokenizer, PieceTokenizer, WordEndTokenizer, tokenizer_file
 from paireval.llm.toxicity import fit_toxicity
 from paireval.llm.unigram import UNIGRAMS
 from paireval.llm.warc import fetch_pages, write_archive
@@ -157,7 +157,7 @@ def pack_tokens(
     Each document ends in id 2. Writes the ``sequences``, and returns every piece with the CRC-32
     of its ids as they were read back, and the step and device, of eight, that train on it.
     """
-    tokenizer = JsonTokenizer(tokenizer_file("word_bpe_49k.json", tokenizer_dir), by_mark=True)
+    tokenizer = WordEndTokenizer(tokenizer_file("word_bpe_49k.json", tokenizer_dir))
     documents = read_table(spark, data_dir, "documents")
     packing = pack_in_tiers(documents, tokenizer, end_id=2, out_dir=out_dir)
     own = ["doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"]

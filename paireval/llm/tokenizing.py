@@ -12,7 +12,7 @@ import os
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import batched, compress, pairwise
 from operator import itemgetter
 from pathlib import Path
 from typing import Any
@@ -29,6 +29,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 1024
+_LOADED = ("_model", "_merges")
 _IDS = pa.large_list(pa.int32())
 _NO_WORDS = pa.record_batch({"word": pa.array([], pa.large_binary()), "ids": pa.array([], _IDS)})
 
@@ -63,7 +64,7 @@ class Tokenizer(ABC):
 
     def __getstate__(self) -> dict[str, Any]:
         """Only the file and the settings travel; each worker loads and remembers for itself."""
-        settings = {name: value for name, value in vars(self).items() if name != "_model"}
+        settings = {name: value for name, value in vars(self).items() if name not in _LOADED}
         return {**settings, "_known": _NO_WORDS}
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -182,6 +183,39 @@ class JsonTokenizer(Tokenizer):
         return pa.LargeListArray.from_arrays(bounds, pa.array(ids, _IDS.value_type))
 
 
+class WordEndTokenizer(JsonTokenizer):
+    """A BPE file that lower-cases, drops white space and marks the last token of each word.
+
+    Most of a tokenizer's time goes into normalising, splitting and tracking offsets. A word of
+    ASCII letters needs none of that, so it goes straight to the merges.
+    """
+
+    def __init__(self, path: str | Path) -> None:
+        super().__init__(path, by_mark=True)
+        if not (suffix := getattr(self._model.model, "end_of_word_suffix", None)):
+            raise ValueError(f"{path} does not mark the ends of words")
+        entries = (self._model.id_to_token(n) or "" for n in range(self._model.get_vocab_size()))
+        self._is_last = np.array([entry.endswith(suffix) for entry in entries])
+
+    @cached_property
+    def _merges(self) -> tokenizers.Tokenizer:
+        merges = tokenizers.Tokenizer(self._model.model)
+        merges.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+        return merges
+
+    def _encode(self, words: Sequence[str]) -> pa.Array:
+        bare = pc.ascii_ltrim(pa.array(words), self._gaps)
+        is_plain = pc.ascii_is_alpha(bare).to_numpy(zero_copy_only=False)
+        plain = " ".join(compress(words, is_plain.tolist())).lower()
+        (encoding,) = self._merges.encode_batch_fast([plain], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        bounds = np.append(0, np.flatnonzero(self._is_last[ids]) + 1)
+        found = [pa.LargeListArray.from_arrays(bounds, ids)]
+        if others := [words[n] for n in np.flatnonzero(~is_plain)]:
+            found.append(super()._encode(others))
+        return pa.concat_arrays(found).take(np.argsort(np.argsort(~is_plain, stable=True)))
+
+
 class PieceTokenizer(Tokenizer):
     """A SentencePiece model, which puts a space in front of a text by itself."""
 

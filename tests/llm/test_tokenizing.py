@@ -9,7 +9,7 @@ import tokenizers
 from pyspark import cloudpickle
 
 from paireval.llm import tokenizing
-from paireval.llm.tokenizing import JsonTokenizer, PieceTokenizer, tokenizer_file
+from paireval.llm.tokenizing import JsonTokenizer, PieceTokenizer, WordEndTokenizer, tokenizer_file
 from tests.llm.corpora import odd_documents
 
 BITS = [
@@ -64,11 +64,27 @@ def test_the_folder_must_be_known(monkeypatch):
         tokenizer_file("any.json")
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_cuts_at_marks_and_line_breaks_change_no_id(name):
+def marked_texts():
     rng = random.Random(6)
     bits = [*".,;:!?'\n\n\r\t  aZ7é\u0301\u037eΣİ\xa0", "'s", "'ll", "word", "<|endoftext|>"]
     mixed = ("".join(rng.choices(bits, k=rng.randint(1, 14))) for _ in range(8000))
-    texts = [*awkward_texts(), *mixed]
+    return [*awkward_texts(), *mixed]
+
+
+@pytest.mark.parametrize("texts", [marked_texts(), ["Only PLAIN\nwords"], ["é 12"], [None, ""]])
+def test_plain_words_get_the_same_ids_straight_from_the_merges(texts):
+    name = "word_bpe_49k.json"
+    found = WordEndTokenizer(tokenizer_file(name)).encode(pa.array(texts))
+    assert [ids.tolist() for ids in found.lists()] == list(map(whole_json(name), texts))
+
+
+def test_a_vocabulary_without_word_ends_cannot_take_that_way():
+    with pytest.raises(ValueError, match="ends of words"):
+        WordEndTokenizer(tokenizer_file("byte_bpe_50k.json"))
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_cuts_at_marks_and_line_breaks_change_no_id(name):
+    texts = marked_texts()
     found = JsonTokenizer(tokenizer_file(name), by_mark=True).encode(pa.array(texts))
     assert [ids.tolist() for ids in found.lists()] == list(map(whole_json(name), texts))
