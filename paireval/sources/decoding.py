@@ -29,6 +29,9 @@ FAULTS = (ValueError, OverflowError, RecursionError, OSError, csv.Error, pa.Arro
 # Valid UTF-8 never decodes to a lone surrogate, so one can stand in for another character.
 _STAND_IN = "\ud800"
 _LARGEST_FIELD = 2**31 - 1
+# Decoded files are handed on as soon as they reach either amount.
+_FILES_AT_ONCE = 256
+_BYTES_AT_ONCE = 1 << 20
 
 _DECODED_FIELDS = pa.struct(
     {
@@ -84,12 +87,25 @@ def explain(fault: Exception) -> str:
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        files = zip(batch["format"].to_pylist(), batch["content"])
-        decoded = pa.concat_arrays([_decode(kind, content.as_py()) for kind, content in files])
-        kept = batch.drop_columns("content")
-        names = [*kept.column_names, *_DECODED_FIELDS.names]
-        yield pa.record_batch([*kept.columns, *decoded.flatten()], names=names)
+    for batch in batches:
+        waiting = batch.drop_columns("content")
+        names = [*waiting.column_names, *_DECODED_FIELDS.names]
+        for decoded in _decode_in_groups(batch):
+            kept, waiting = waiting.slice(0, len(decoded)), waiting.slice(len(decoded))
+            yield pa.record_batch([*kept.columns, *decoded.flatten()], names=names)
+
+
+def _decode_in_groups(files: pa.RecordBatch) -> Iterator[pa.StructArray]:
+    """Groups go by decoded size, which for a compressed file is many times that of its content."""
+    group, n_bytes = [], 0
+    for kind, content in zip(files["format"].to_pylist(), files["content"]):
+        group.append(_decode(kind, content.as_py()))
+        n_bytes += group[-1].get_total_buffer_size()
+        if len(group) == _FILES_AT_ONCE or n_bytes >= _BYTES_AT_ONCE:
+            yield pa.concat_arrays(group)
+            group, n_bytes = [], 0
+    if group:
+        yield pa.concat_arrays(group)
 
 
 def _decode(file_format: str, content: bytes | None) -> pa.StructArray:
