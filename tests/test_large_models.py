@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paireval.models import frozen, regression
 from paireval.models.frozen import JoinedWeightsModel, WordWeightsModel
+from paireval.models.linear import WordClassifier
 from paireval.models.pipeline import PipelineClassifier, fit_pipeline
 from paireval.models.trained import load_model
 from paireval.operators import joins
@@ -88,3 +89,14 @@ def test_a_pipeline_that_wins_is_saved_and_scores_like_any_model(spark, sample_d
     tested = tested.join(scoring.score_pairs(spark, sample_dir, model=folder), "pair_id")
     accuracy = tested.selectExpr("100 * avg(int(gold = predicted_label))").first()[0]
     assert accuracy == pytest.approx(winner.test_accuracy) and accuracy > 50
+
+
+def test_the_pipeline_fits_on_stored_terms_without_the_texts(spark):
+    rows = [("a", "a x", 0), ("a b", "a x b", 0), ("a", "a\u3000y b", 1), (None, None, 2)]
+    train, network = spark.createDataFrame(rows, PAIRS).coalesce(1), WordClassifier()
+    terms = network.with_terms(train).select("gold", "terms")
+    model = fit_pipeline(terms, penalty=0.01, n_features=64)
+    from_texts = model.pipeline.transform(train.fillna(""))
+    stored = network.with_measures_apart(terms)
+    assert from_texts.select(stored.columns).collect() == stored.collect()
+    assert [row.prediction for row in from_texts.collect()] == [0, 0, 1, 2]
