@@ -11,6 +11,7 @@ from paireval.functions.numbers import percent
 from paireval.models.checkpoints import Run
 from paireval.models.frozen import predict
 from paireval.models.linear import WordClassifier
+from paireval.models.matrices import StoredMatrix
 from paireval.models.trained import ModelPerGroup, TrainedModel
 from paireval.models.trainer import Trainer, save_selected
 from paireval.operators.basics import (
@@ -42,6 +43,7 @@ class CorpusModels:
         self._tables, self._folder = tables, folder
         self._network = network.for_classes(tables.classes)
         self._waves: list[list[str]] = []
+        self._left_in_files: dict[str, TrainedModel] = {}
         self.length_budget = network.length_budget
 
     def train(self, corpora: DataFrame, training: Training) -> Iterator[dict[str, Run]]:
@@ -54,16 +56,16 @@ class CorpusModels:
             with Trainer(examples, self._network, training, wave, model_of="corpus") as trainer:
                 runs = trainer.fit(self._folder)
             saves = (partial(save_selected, spark, runs[name], self._place(name)) for name in wave)
-            concurrently(spark, *saves)
+            for name, model in zip(wave, concurrently(spark, *saves)):
+                if isinstance(model.weights, StoredMatrix):
+                    self._left_in_files[name] = model
             self._waves.append(wave)
             yield runs
             waiting = corpora.where(f"corpus > {literal(wave[-1])}")
 
     def load(self, corpora: Sequence[str], choice: str) -> ModelPerGroup:
         """The saved models of a wave; ``choice`` is SQL for the one that scores a row."""
-        paths = {corpus: f"{self._place(corpus)}/model" for corpus in corpora}
-        models = {name: TrainedModel.load(self._tables.spark, at) for name, at in paths.items()}
-        return ModelPerGroup(models, choice)
+        return ModelPerGroup({corpus: self._saved_model(corpus) for corpus in corpora}, choice)
 
     def with_logits(self, pairs: DataFrame) -> DataFrame:
         """The pairs of the corpora that have a model, with its ``logits``."""
@@ -76,6 +78,10 @@ class CorpusModels:
         no_rows = project(pairs.limit(0), "*", logits="CAST(NULL AS ARRAY<DOUBLE>)")
         return reduce(DataFrame.union, scored, no_rows)
 
+    def _saved_model(self, corpus: str) -> TrainedModel:
+        path = f"{self._place(corpus)}/model"
+        return self._left_in_files.get(corpus) or TrainedModel.load(self._tables.spark, path)
+
     def _place(self, corpus: str) -> str:
         return f"{self._folder}/models/{folder_name(corpus)}"
 
