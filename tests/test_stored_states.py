@@ -92,3 +92,11 @@ def test_transfer_keeps_its_models_off_the_driver(
     sources = {row.source_corpus for row in rows}
     assert len(list(out.glob("models/*/model/weights.npz"))) == len(sources) > 1
     assert {row.predicted_label for row in rows} == {0, 1, 2}
+
+
+def test_recorded_runs_are_checkpointed_without_the_driver(spark, odd_dir, out, matrices_on_driver):
+    log = training.record_training_runs(spark, odd_dir, out, training=TWO_EPOCHS).collect()
+    assert matrices_on_driver == [] and {row.epoch for row in log} == {1, 2}
+    # Equal times show that nothing was trained again.
+    restored = training.record_training_runs(spark, odd_dir, out, training=TWO_EPOCHS).collect()
+    assert sorted(restored) == sorted(log)
