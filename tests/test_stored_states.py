@@ -100,3 +100,14 @@ def test_recorded_runs_are_checkpointed_without_the_driver(spark, odd_dir, out,
     # Equal times show that nothing was trained again.
     restored = training.record_training_runs(spark, odd_dir, out, training=TWO_EPOCHS).collect()
     assert sorted(restored) == sorted(log)
+
+
+def test_the_whole_experiment_keeps_its_models_off_the_driver(
+    spark, odd_dir, out, matrices_on_driver
+):
+    rows = training.reproduce_end_to_end(spark, odd_dir, out, training=TWO_EPOCHS).collect()
+    assert matrices_on_driver == []
+    assert [row.corpus for row in rows if row.benchmark_accuracy is not None] == ["sound"]
+    best = unpack((out / "checkpoints" / "sound" / "best" / "state.npz").read_bytes())
+    saved = TrainedModel.load(spark, str(out / "models" / "sound" / "model"))
+    assert saved.weights.any() and np.array_equal(saved.weights, best[:, :3])
