@@ -9,7 +9,7 @@ import pytest
 
 from paireval import storage
 from paireval.operators.basics import local_frame
-from paireval.sources import keyed_table, sinks
+from paireval.sources import fingerprints, keyed_table, sinks
 from paireval.sources.files import read_file, read_splits
 from paireval.sources.fingerprints import fingerprint_files
 from paireval.sources.keyed_table import KeyedTable, hash_buckets
@@ -101,6 +101,26 @@ def test_files_are_hashed_as_stored_whatever_they_hold(spark, tmp_path):
     }
 
 
+def test_files_are_hashed_whole_where_scans_are_split(spark, tmp_path, mount, monkeypatch):
+    # Made-up contents with every terminator throughout, as compressed data has them.
+    lines = b"".join(b"{%d}\0\n" % n for n in range(500))
+    contents = {
+        "table.parquet": lines,
+        "UPPER.CSV": codecs.BOM_UTF8 + lines + b"unterminated",
+        "not.bz2": lines,
+        "no extension": codecs.BOM_UTF8 + lines,
+        "long lines": b"x" * 2500 + b"\n\n" + lines + b"z" * 1500,
+        "short.txt": b"a\n",
+    } | {f"dump.{n:03}": lines[n:] for n in range(8)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    monkeypatch.setattr(fingerprints, "WHOLE_FILES", 1000)
+    found = fingerprint_files(spark, [mount(tmp_path)]).collect()
+    assert {row.path.rpartition("/")[2]: row.sha256 for row in found} == {
+        name: hashlib.sha256(content).hexdigest() for name, content in contents.items()
+    }
+
+
 @pytest.mark.slow
 def test_a_file_over_two_gigabytes_is_hashed_behind_a_mount(spark, tmp_path, mount):
     with (tmp_path / "sparse.bin").open("w+b") as file:

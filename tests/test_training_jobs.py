@@ -1,8 +1,10 @@
 """The training jobs learn something that holds on held-out rows, and leave what they promise."""
 
+import hashlib
 import json
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from paireval.models.trained import TrainedModel, load_model
 from paireval.plans import datasets, datasets, runs, scoring, training
 from paireval.plans.training import per_corpus
 from paireval.settings import Training
+from paireval.sources import fingerprints
 from paireval.sources.tables import Tables
 from tests.comparing import assert_same_rows, query, rows_of, stated_rows
 from tests.odd_tables import read_rows, write_tables
@@ -196,6 +199,19 @@ def test_native_pairs_outscore_translated_ones_out_of_fold(spark, sample_dir, ou
     assert reported["area_under_roc"] == pytest.approx(area, abs=1e-9)
 
 
+def test_the_experiment_hashes_its_inputs_where_scans_are_split(spark, odd_dir, out, monkeypatch):
+    monkeypatch.setattr(fingerprints, "WHOLE_FILES", 4000)
+    once = Training(epochs=1, min_updates_per_epoch=1)
+    rows = training.reproduce_end_to_end(spark, odd_dir, out, training=once).collect()
+    assert [row.corpus for row in rows if row.benchmark_accuracy is not None] == ["sound"]
+    tables = "benchmark_pairs", "batch_manifest", "native_pairs", "label_aliases"
+    files = [file for name in tables for file in Path(odd_dir, f"{name}.parquet").iterdir()]
+    assert max(file.stat().st_size for file in files) > fingerprints.WHOLE_FILES
+    assert {entry["sha256"] for entry in json_documents(out / "gate" / "input_files")} == {
+        hashlib.sha256(file.read_bytes()).hexdigest() for file in files
+    }
+
+
 def test_the_experiment_carries_on_only_with_corpora_that_pass(spark, sample_dir, out):
     corpora = training.reproduce_end_to_end(spark, sample_dir, out).collect()
     verdicts = {
