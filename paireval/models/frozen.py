Score each test set in one scan in publish_evidence

Symptom: The benchmark and native pairs were each scanned three times for one report.
Evidence: Beside the gate's scan, every evaluation scanned its table once for sound examples and again for faulty ones. On 0.08 GB the test split's stage alone read 2,005,060 rows of a table of 1,002,530.
Fix: With a model that accepts blank pairs, as broadcast word weights do, faulty examples keep their texts aside and pass through the same scan as blanks, whose scores are dropped. Other models keep the two scans. No model sees a faulty example's text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 862 -> 760 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.27 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3529 -> 2730 s, shuffle 3.68 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 18.23 -> 13.63 GB, longest task 42 -> 35 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 936 -> 723 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.26 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -27,7 +27,9 @@ _MAX_WORDS = 2_000_000
 class PairModel(Protocol):
     """Anything that scores pairs. Jobs that take a ``model`` accept any such object.
 
-    It may have a text ``length_budget``, which saved metrics then record.
+    It may have a text ``length_budget``, which saved metrics then record. If a pair of empty texts
+    costs it next to nothing and cannot make it fail, it may set ``accepts_blanks``. An evaluation
+    then gives it such a pair in place of each faulty example, and so reads its examples only once.
     """
 
     def with_logits(self, pairs: DataFrame) -> DataFrame:
@@ -52,6 +54,8 @@ class WordWeightsModel:
     The table is broadcast; one that has too many words for that is a ``TooManyRowsError``.
     """
 
+    accepts_blanks = True
+
     def __init__(
         self, weights: DataFrame, budget: int = LENGTH_BUDGET, n_classes: int = N_CLASSES
     ) -> None:

@@ -6,13 +6,13 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paireval.domain import CORPUS_SPLIT, EVALUATION_SPLITS, TEST, TEST_SPLITS
+from paireval.domain import CORPUS_SPLIT, EVALUATION_SPLITS, TEST, TEST_SPLITS, TEXT_COLUMNS
 from paireval.functions.labels import example_fault
 from paireval.functions.literals import literal
 from paireval.functions.numbers import rounded
 from paireval.models.frozen import PairModel, predict
 from paireval.models.trained import load_model, model_origin
-from paireval.operators.basics import aggregate, concurrently, materialise, project
+from paireval.operators.basics import aggregate, concurrently, derive, materialise, project
 from paireval.operators.integrity import published_sizes
 from paireval.operators.joins import broadcast_if_small
 from paireval.operators.metrics import against_target, as_documents, summarise
@@ -58,11 +58,8 @@ class Evaluator:
         ``fault`` is SQL for a reason to quarantine an example, which the model then never sees.
         """
         assessed = project(examples, "*", reason=fault or "string(NULL)")
-        sound = with_script_ratios(normalise(assessed.where("reason IS NULL")), self.script)
-        faulty = normalise(assessed.where("reason IS NOT NULL"))
         classes = self.tables.classes
-        scored = predict(self.model, sound, len(classes))
-        scored = materialise(scored.unionByName(faulty, allowMissingColumns=True))
+        scored = materialise(self._scored(assessed))
         documents = self._documents(scored)
         evidence = as_evidence(scored.where("reason IS NULL"), classes, "corpus", "pair_id")
         own = {"by": ["corpus"], "only": self.tables.scope}
@@ -76,6 +73,30 @@ class Evaluator:
             writes.append(lambda: sinks.write(reasons, f"{folder}/quarantine", **own))
         return concurrently(self.tables.spark, *writes)[0]
 
+    def _scored(self, assessed: DataFrame) -> DataFrame:
+        """All examples, normalised. Those without a ``reason`` have script ratios and a score."""
+
+        def score(pairs: DataFrame) -> DataFrame:
+            with_ratios = with_script_ratios(pairs, self.script)
+            return predict(self.model, with_ratios, self.tables.n_classes)
+
+        if not getattr(self.model, "accepts_blanks", False):
+            sound = normalise(assessed.where("reason IS NULL"))
+            faulty = normalise(assessed.where("reason IS NOT NULL"))
+            return score(sound).unionByName(faulty, allowMissingColumns=True)
+
+        # Faulty examples keep their texts aside and pass as blanks, which spares a second scan.
+        aside = {f"faulty_{text}": f"IF(reason IS NULL, NULL, {text})" for text in TEXT_COLUMNS}
+        blanks = {text: f"IF(reason IS NULL, {text}, '')" for text in TEXT_COLUMNS}
+        shown = derive(project(normalise(assessed), "*", **aside), **blanks)
+        scored = score(shown)
+        added = (name for name in scored.columns if name not in shown.columns)
+        return derive(
+            scored,
+            **{text: f"coalesce(faulty_{text}, {text})" for text in TEXT_COLUMNS},
+            **{name: f"IF(reason IS NULL, {name}, NULL)" for name in added},
+        ).drop(*aside)
+
     def _documents(self, scored: DataFrame) -> DataFrame:
         measures = {"n_rejected": "count(reason)", "mean_ratio": MEAN_RATIO}
         test_accuracy = f"IF(split = '{TEST}', {rounded('accuracy', 2)}, NULL)"

@@ -2,11 +2,12 @@
 
 import json
 
+from paireval.models.frozen import WordWeightsModel
 from paireval.plans import datasets, results, scoring, training
 from paireval.settings import Training
 from tests.comparing import assert_same_rows, rows_of, stated_rows
 from tests.odd_tables import START, add_rows, odd_tables, write_tables
-from tests.outputs import csv_rows, json_documents, page, result_lines
+from tests.outputs import csv_rows, json_documents, page, parquet_rows, result_lines
 
 
 def test_published_evidence_agrees_with_the_gate_and_the_evaluation(spark, odd_dir, out):
@@ -116,3 +117,30 @@ def test_an_experiment_whose_gate_now_fails_leaves_no_old_results(spark, tmp_pat
     assert_same_rows(run(out), run(tmp_path / "fresh"))
     assert result_lines(out) == result_lines(tmp_path / "fresh")
     assert not (out / "reports" / "corpus=sound").exists()
+
+
+def test_faulty_examples_count_alike_as_blanks_and_set_apart(spark, tmp_path, monkeypatch):
+    pair = {"batch_id": 0, "corpus": "c", "split": "test", "premise": "କ", "hypothesis": "h"}
+    pairs = [
+        {**pair, "pair_id": 1, "label": 0},
+        {**pair, "pair_id": None, "label": 1},
+        {**pair, "pair_id": 2, "label": None, "premise": " not  labelled "},
+        {**pair, "pair_id": 3, "label": 0, "premise": None},
+        {**pair, "pair_id": 4, "label": 0, "hypothesis": " ", "corpus": "all faulty"},
+        {**pair, "pair_id": 5, "label": 2, "corpus": None},
+    ]
+    data_dir = write_tables(tmp_path / "data", benchmark_pairs=pairs * 2)
+    blanks, apart = tmp_path / "blanks", tmp_path / "apart"
+    scoring.evaluate_all_splits(spark, data_dir, blanks, split="test")
+    monkeypatch.setattr(WordWeightsModel, "accepts_blanks", False)
+    scoring.evaluate_all_splits(spark, data_dir, apart, split="test")
+
+    for name in ("test/metrics", "test/predictions"):
+        assert result_lines(blanks / name) == result_lines(apart / name) != []
+    rejected = [
+        {"pair_id": 2, "premise": "not labelled", "hypothesis": "h", "reason": "bad_label"},
+        {"pair_id": 3, "premise": "", "hypothesis": "h", "reason": "empty_text"},
+        {"pair_id": 4, "premise": "କ", "hypothesis": "", "reason": "empty_text"},
+    ]
+    for folder in (blanks, apart):
+        assert_same_rows(parquet_rows(folder / "test/quarantine"), rejected * 2)
