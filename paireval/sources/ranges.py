Read each text file once in import_corpus

Symptom: An import read every CSV, TSV and JSON file twice and repeated much of its work on their records.
Fix: Store what the first scan reads and number the records from there. JSON lines and files with multi-line records are stored with their fields split; the latter take a second compressed copy in the shared folder.
Effect: at 1 GB of input CPU 1069 -> 1034 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.01 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2972 -> 3064 s, shuffle 3.72 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 26.48 -> 17.92 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 887 -> 935 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.01 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -87,13 +87,12 @@ class Ranges:
         file_format: str,
         schema: str,
         columns: Mapping[str, str],
-        where: str = "true",
         **options: object,
     ) -> DataFrame:
         """Some ``columns``, given as SQL, of the rows that Spark reads from one or more files."""
         paths = sorted({as_pattern(file.path) for file in files})
         rows = self._reading.read.load(paths, file_format, schema, **options)
-        rows = project(rows.where(where), uri="_metadata.file_path", **columns)
+        rows = project(rows, uri="_metadata.file_path", **columns)
         ids = local_frame(self.spark, [file._asdict() for file in files], _IDS)
         # A join belongs to the session of its left side.
         return ids.hint("broadcast").join(rows, "uri").drop("uri")
@@ -103,18 +102,23 @@ class Ranges:
         files: Sequence[StoredFile],
         terminator: str,
         longest: int,
-        where: str = "true",
+        counted: str | None = None,
         **options: object,
     ) -> DataFrame:
         """The bytes between terminators as ``value``, with their ``range`` and ``line`` in it.
 
+        Given a condition ``counted``, ``place`` numbers just the range's pieces that meet it.
+
         The reader drops a leading byte order mark, and any piece of ``longest`` bytes or more. It
         does not tell whether the last piece had a terminator. ``ends_of`` recovers all three facts.
         """
         columns = {"range": "_metadata.file_block_start", "line": _ROW_IN_RANGE, "value": "value"}
+        if counted:
+            # The id advances only for the rows in which it is evaluated.
+            columns["place"] = f"IF({counted}, {_ROW_IN_RANGE}, NULL)"
         options["mapreduce.input.linerecordreader.line.maxlength"] = longest
         options["lineSep"] = terminator
-        return self.scan(files, "text", "value STRING", columns, where, **options)
+        return self.scan(files, "text", "value STRING", columns, **options)
 
 
 class Ends(NamedTuple):
